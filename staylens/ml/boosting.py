@@ -1,0 +1,234 @@
+"""Gradient-boosted trees under logistic loss, limited by depth or by leaf count.
+
+MLlib's boosting is first-order and has neither a leaf limit nor a curvature limit, so it cannot fit these
+models. Rows are binned once to a byte per feature. How the work is then divided depends on their size:
+
+* In general the rows stay partitioned, and each tree level is one scan that sums histograms for a whole
+  group of fits.
+* Binned rows within ``replicate_bytes`` are instead sent to every task, like the small side of a join, and
+  the fits are divided among the tasks. The trees are the same, without hundreds of tiny jobs.
+"""
+
+import pickle
+from collections.abc import Iterator
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staylens.functions.probability import sigmoid
+from staylens.functions.vectors import feature_names, vector_function
+from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
+from staylens.ml.blocks import Block, Blocks, concatenate, pack, unpack
+from staylens.ml.boosting_steps import BoostingFit, GrowingTree, HistogramLayout, TreeRows
+from staylens.ml.logistic import logistic
+from staylens.ml.trees import learn_bins, walk
+from staylens.ml.weighting import class_sizes, class_weights
+
+# One matrix per tree, with a row of feature, threshold, left child, value and gain for each node.
+Ensemble = list[np.ndarray]
+
+# Bounds the histograms of a scan, and the running margins that are cached with each row.
+_FITS_PER_SCAN = 48
+_TREES_PER_CHECKPOINT = 8
+
+
+def _boost_by_scans(blocks: Blocks, layout: HistogramLayout, fits: list[BoostingFit]) -> list[Ensemble]:
+    ensembles = [[] for _ in fits]
+    cached = [blocks.map(lambda block: block | {"margins": np.zeros((len(fits), len(block["lot"])))})]
+    try:
+        for tree_no in range(max(fit.rounds for fit in fits)):
+            trees = {index: GrowingTree(fit, layout, tree_no) for index, fit in enumerate(fits) if tree_no < fit.rounds}
+            while asked := {index: (tree.so_far(), tree.wanted) for index, tree in trees.items() if tree.wanted}:
+                for index, sums in zip(asked, _sum_histograms(cached[-1], asked, fits, tree_no, layout.bins)):
+                    trees[index].grow(sums)
+            for index, tree in trees.items():
+                ensembles[index].append(tree.finished())
+            if len(cached) > 1:
+                cached.pop(0).release()
+            cached.append(_add_to_margins(cached[-1], trees, checkpoint=(tree_no + 1) % _TREES_PER_CHECKPOINT == 0))
+    finally:
+        for each in cached:
+            each.release()
+    return ensembles
+
+
+def _sum_histograms(blocks: Blocks, asked: dict, fits: list[BoostingFit], tree_no: int, bins: int) -> list[np.ndarray]:
+    def histograms(block: Block) -> list[np.ndarray]:
+        return [
+            TreeRows(block, block["margins"][index], fits[index], tree_no, bins).histograms(tree, nodes)
+            for index, (tree, nodes) in asked.items()
+        ]
+
+    return blocks.reduce(histograms, lambda left, right: list(map(np.add, left, right)))
+
+
+def _add_to_margins(blocks: Blocks, trees: dict[int, GrowingTree], checkpoint: bool) -> Blocks:
+    grown = {index: (tree.so_far(), tree.values()) for index, tree in trees.items()}
+
+    def add(block: Block) -> Block:
+        margins = block["margins"].copy()
+        for index, (tree, values) in grown.items():
+            margins[index] += values[walk(tree, block["codes"])]
+        return block | {"margins": margins}
+
+    return blocks.map(add, checkpoint)
+
+
+def _boost_on_replicas(blocks: Blocks, layout: HistogramLayout, fits: list[BoostingFit]) -> list[Ensemble]:
+    lanes = min(len(fits), blocks.frame.sparkSession.sparkContext.defaultParallelism)
+    # Dealing out the fits from costly to cheap gives every lane a similar load.
+    by_cost = sorted(enumerate(fits), key=lambda entry: -entry[1].rounds * (entry[1].leaves or entry[1].max_depth))
+
+    def boost(rows: Block, fit: BoostingFit) -> Iterator[np.ndarray]:
+        rows = {name: values[rows["fold"] != fit.left_out] for name, values in rows.items()}
+        margin = np.zeros(len(rows["lot"]))
+        for tree_no in range(fit.rounds):
+            tree, tree_rows = GrowingTree(fit, layout, tree_no), TreeRows(rows, margin, fit, tree_no, layout.bins)
+            while tree.wanted:
+                tree.grow(tree_rows.histograms(tree.so_far(), tree.wanted))
+            margin += tree.values()[tree_rows.leaves(tree.so_far())]
+            yield tree.finished()
+
+    def run_lane(replica: pa.Table) -> pa.Table:
+        rows, lane = concatenate(list(unpack(replica.to_batches()))), replica["lane"][0].as_py()
+        return pa.Table.from_batches([pack((index, list(boost(rows, fit)))) for index, fit in by_cost[lane::lanes]])
+
+    replicas = blocks.frame.selectExpr("packed", f"explode(sequence(0, {lanes - 1})) AS lane")
+    fitted = replicas.repartitionById(lanes, "lane").groupBy("lane").applyInArrow(run_lane, "packed binary")
+    ensembles = dict(pickle.loads(row.packed) for row in fitted.collect())
+    return [ensembles[index] for index in range(len(fits))]
+
+
+def _running_margins(ensemble: Ensemble, points: np.ndarray) -> Iterator[np.ndarray]:
+    """The points' log odds before the first tree and after each one."""
+    margin = np.zeros(len(points))
+    yield margin
+    for nodes in ensemble:
+        feature, threshold, left, value, _ = np.ascontiguousarray(nodes.T)
+        tree = {"feature": feature.astype(int), "threshold": threshold, "left": left.astype(int)}
+        margin = margin + value[walk(tree, points)]
+        yield margin
+
+
+class BoostedTreesModel(ClassifierModel):
+    names = Setting([], "names of the features")
+    trees = Setting([], "each tree's nodes as feature, threshold, left child (0 for a leaf), value and gain")
+    margin_col = Setting(None, "column for the summed log odds, if they are wanted")
+
+    def splits(self) -> list[tuple[str, float]]:
+        """The feature and gain of every split."""
+        return [(self["names"][int(feature)], gain) for tree in self["trees"] for feature, _, left, _, gain in tree if left]
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        ensemble = [np.array(tree, float) for tree in self["trees"]]
+
+        def tree_margin(points: np.ndarray) -> np.ndarray:
+            *_, margin = _running_margins(ensemble, points)
+            return margin
+
+        margin = self["margin_col"] or "_margin"
+        summed = rows.withColumn(margin, vector_function(tree_margin, False)(self["features_col"]))
+        return summed.withColumn(self["probability_col"], sigmoid(F.col(margin))).drop("_margin")
+
+
+class BoostedTreesClassifier(Classifier):
+    """Boosted trees of limited depth, with row and column sampling."""
+
+    rounds = Setting(20, "number of trees")
+    learning_rate = Setting(0.3, "share of its best value that each leaf gets")
+    max_depth = Setting(3, "most splits on a path, or None")
+    leaves = Setting(None, "most leaves of a tree, or None")
+    min_child_weight = Setting(1.0, "least summed loss curvature in a leaf")
+    min_leaf_rows = Setting(0, "fewest training rows in a leaf")
+    l2 = Setting(1.0, "ridge penalty on the leaf values")
+    row_share = Setting(1.0, "share of the rows drawn for each tree when bagging is on")
+    bagging = Setting(True, "whether rows are drawn at all")
+    tree_columns = Setting(1.0, "share of the features drawn for each tree")
+    level_columns = Setting(1.0, "share of a tree's features drawn for each level")
+    weighted = Setting(False, "whether the classes are weighted")
+    weighting = Setting("ratio", "the class weights if so: balanced or ratio")
+    bins = Setting(64, "most bins of a feature; the same for all candidates of a search")
+    replicate_bytes = Setting(32 << 20, "largest size of binned rows that is sent to every task")
+
+    def _fit_all(self, rows: DataFrame) -> BoostedTreesModel:
+        ((ensemble,),), _ = self._fit_many(rows, [self], [NO_FOLD])
+        names = feature_names(rows, self["features_col"])
+        return BoostedTreesModel(names=names, trees=[nodes.tolist() for nodes in ensemble])
+
+    def _score_out_of_fold(self, rows: DataFrame, variants: list[Self], folds: int) -> DataFrame:
+        ensembles, places = self._fit_many(rows, variants, list(range(folds)))
+        # The grid bounds the number and size of the trees, whatever the number of rows.
+        shared = rows.sparkSession.sparkContext.broadcast(ensembles)
+        wanted = [(place, variant["rounds"]) for place, variant in zip(places, variants)]
+
+        def boosted_scores(points: np.ndarray, fold: np.ndarray) -> np.ndarray:
+            margins = np.empty((len(points), len(wanted)))
+            for number, fitted in enumerate(shared.value):
+                held_out, needed = points[fold == number], set(wanted)
+                stages = {
+                    (place, trees): margin
+                    for place, ensemble in enumerate(fitted)
+                    for trees, margin in enumerate(_running_margins(ensemble, held_out))
+                    if (place, trees) in needed
+                }
+                margins[fold == number] = np.transpose([stages[stage] for stage in wanted])
+            return logistic(margins)
+
+        return rows.withColumn("scores", vector_function(boosted_scores, True)(self["features_col"], "fold"))
+
+    def _fit_many(self, rows: DataFrame, variants: list[Self], left_out: list[int]) -> tuple[list[list], list[int]]:
+        """For each left-out fold the distinct ensembles, and each variant's place among them.
+
+        Variants that differ only in ``rounds`` share the longest one's ensemble.
+        """
+        recipes, longest = [variant._recipe() for variant in variants], {}
+        for recipe, variant in zip(recipes, variants):
+            longest[recipe] = max(longest.get(recipe, 0), variant["rounds"])
+        with Blocks.of(rows.select(*self._training_columns())) as blocks:
+            edges, count = learn_bins(blocks, self["bins"])
+            layout = HistogramLayout(edges, self["bins"])
+            fits = [
+                fit._replace(left_out=fold, class_weights=tuple(class_weights(sizes, weighting)), rounds=trees)
+                for fold, sizes in zip(left_out, class_sizes(blocks, left_out)[0])
+                for (fit, weighting), trees in longest.items()
+            ]
+            with blocks.map(layout.encode) as binned:
+                if count * len(edges) <= self["replicate_bytes"]:
+                    fitted = _boost_on_replicas(binned, layout, fits)
+                else:
+                    groups = (fits[start : start + _FITS_PER_SCAN] for start in range(0, len(fits), _FITS_PER_SCAN))
+                    fitted = [ensemble for group in groups for ensemble in _boost_by_scans(binned, layout, group)]
+        places = {recipe: place for place, recipe in enumerate(longest)}
+        by_fold = [fitted[start : start + len(longest)] for start in range(0, len(fitted), len(longest))]
+        return by_fold, [places[recipe] for recipe in recipes]
+
+    def _recipe(self) -> tuple[BoostingFit, str]:
+        """The settings that shape each tree, and the name of the class weights."""
+        if not (self["max_depth"] or self["leaves"]):
+            raise ValueError("Limit the trees by max_depth or by leaves.")
+        fixed = {"left_out": NO_FOLD, "class_weights": (1.0, 1.0), "rounds": 0}
+        fixed["row_share"] = self["row_share"] if self["bagging"] else 1.0
+        fit = BoostingFit(**fixed, **{name: self[name] for name in BoostingFit._fields if name not in fixed})
+        return fit, self["weighting"] if self["weighted"] else "none"
+
+
+class LeafwiseTreesClassifier(BoostedTreesClassifier):
+    """Class-balanced boosted trees that keep splitting the leaf with the greatest gain, at any depth."""
+
+    def __init__(self, **settings):
+        super().__init__(**settings)
+        self._setDefault(
+            rounds=30,
+            learning_rate=0.1,
+            max_depth=None,
+            leaves=8,
+            min_child_weight=0.001,
+            min_leaf_rows=20,
+            l2=0.0,
+            bagging=False,
+            weighted=True,
+            weighting="balanced",
+        )

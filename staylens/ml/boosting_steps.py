@@ -1,0 +1,207 @@
+"""The two halves of growing one boosted tree: rows give histograms, and summed histograms give splits.
+
+Gains and leaf values are the second-order ones of Chen and Guestrin (2016); histograms, sibling subtraction
+and best-first growth follow Ke et al. (2017).
+"""
+
+import heapq
+from typing import NamedTuple
+
+import numpy as np
+
+from staylens.ml.blocks import Block
+from staylens.ml.logistic import logistic
+from staylens.ml.trees import Tree, to_bins, uniform, walk
+
+_LEAST_GAIN = 1e-6
+# Slopes are rounded to this grid. Their sums are then exact, so partitioning cannot change a tree.
+_SLOPE_GRID = 2.0**20
+
+
+class BoostingFit(NamedTuple):
+    """All that determines one ensemble; see ``BoostedTreesClassifier`` for the settings."""
+
+    left_out: int
+    class_weights: tuple[float, float]
+    rounds: int
+    learning_rate: float
+    max_depth: int | None
+    leaves: int | None
+    min_child_weight: float
+    min_leaf_rows: int
+    l2: float
+    row_share: float
+    tree_columns: float
+    level_columns: float
+    seed: int
+
+
+class HistogramLayout:
+    """Maps features to histogram columns. Flags share a column, one bit each, which more than halves the work."""
+
+    def __init__(self, edges: list[np.ndarray], bins: int):
+        self.edges, self.bins = edges, bins
+        self._wide = [feature for feature, cuts in enumerate(edges) if len(cuts) > 1]
+        flags, bits = [feature for feature, cuts in enumerate(edges) if len(cuts) == 1], bins.bit_length() - 1
+        self._bundles = [flags[start : start + bits] for start in range(0, len(flags), bits)]
+        self._bit_is_clear = 1.0 - ((np.arange(bins)[:, None] >> np.arange(bits)) & 1)
+        self._at_or_below = np.triu(np.ones((bins, bins)))
+        self.split_feature = np.concatenate([np.repeat(self._wide, bins), flags]).astype(int)
+        self.split_bin = np.concatenate([np.tile(np.arange(bins), len(self._wide)), np.zeros(len(flags), int)])
+
+    def encode(self, block: Block) -> Block:
+        """Replace a block's ``points`` by their bins (``codes``) and their histogram ``cells``."""
+        codes = to_bins(block.pop("points"), self.edges)
+        bundled = [codes[:, bundle] @ (1 << np.arange(len(bundle))) for bundle in self._bundles]
+        return block | {"codes": codes, "cells": np.column_stack([codes[:, self._wide], *bundled]).astype(np.uint8)}
+
+    def left_sums(self, histograms: np.ndarray) -> np.ndarray:
+        """What each possible split sends left, by figure and node. One more entry holds the node's total."""
+        shape, wide = (*histograms.shape[:2], -1), len(self._wide)
+        numbers = (histograms[:, :, :wide] @ self._at_or_below).reshape(shape)
+        flags = (histograms[:, :, wide:] @ self._bit_is_clear).reshape(shape)
+        used = len(self.split_feature) - numbers.shape[2]
+        return np.concatenate([numbers, flags[:, :, :used], histograms[:, :, 0].sum(axis=2, keepdims=True)], axis=2)
+
+
+class TreeRows:
+    """A block's rows while one tree is grown on them."""
+
+    def __init__(self, block: Block, margin: np.ndarray, fit: BoostingFit, tree_no: int, bins: int):
+        self._block, self._bins, self._counts_rows = block, bins, fit.min_leaf_rows > 0
+        self._used = block["fold"] != fit.left_out
+        if fit.row_share < 1:
+            self._used &= uniform(block["lot"], tree_no) < fit.row_share
+        probability = logistic(margin)
+        weight = np.multiply(fit.class_weights, _SLOPE_GRID).take(block["label"])
+        slopes = np.column_stack([weight * (probability - block["label"]), weight * probability * (1 - probability)])
+        # Gradient and curvature travel as one complex number, so that a single addition sums both.
+        self._slopes = (np.rint(slopes) / _SLOPE_GRID).view(complex).ravel()
+        self._position = None
+
+    def leaves(self, tree: Tree) -> np.ndarray:
+        """Each row's leaf in the tree as grown so far."""
+        self._position = walk(tree, self._block["codes"], self._position)
+        return self._position
+
+    def histograms(self, tree: Tree, nodes: list[int]) -> np.ndarray:
+        """Summed gradient, curvature and, if needed, rows; indexed by figure, node, column and bin."""
+        offsets = np.full(len(tree["left"]), -1)
+        offsets[nodes] = np.arange(len(nodes)) * self._bins
+        offsets = offsets[self.leaves(tree)]
+        rows = np.flatnonzero((offsets >= 0) & self._used)
+        cells, slopes = np.add(self._block["cells"].take(rows, axis=0).T, offsets[rows], order="C"), self._slopes[rows]
+        sums = np.zeros((len(cells), len(nodes) * self._bins), complex)
+        for column, column_cells in zip(sums, cells):
+            np.add.at(column, column_cells, slopes)
+        figures = [sums.real, sums.imag]
+        if self._counts_rows:
+            figures.append([np.bincount(column_cells, minlength=sums.shape[1]) for column_cells in cells])
+        return np.array(figures).reshape(len(figures), len(cells), len(nodes), self._bins).swapaxes(1, 2)
+
+
+class GrowingTree:
+    """A tree that grows by one level whenever it is given the histograms of its ``wanted`` nodes.
+
+    Under a leaf limit, every leaf that is among the best so far is split at once, and a split that is later
+    outranked is undone. That gives the tree of splitting one leaf at a time, in far fewer scans.
+    """
+
+    def __init__(self, fit: BoostingFit, layout: HistogramLayout, tree_no: int):
+        self._fit, self._layout, self._depth = fit, layout, 0
+        self._random = np.random.default_rng([fit.seed, tree_no])
+        self._features = self._draw(np.arange(len(layout.edges)), fit.tree_columns)
+        self._split, self._left, self._gain, self._value = [0], [0], [0.0], [0.0]
+        self._chosen, self._siblings, self._parent_sums = [], [], None
+        self.wanted = [0]
+
+    def so_far(self) -> Tree:
+        split = np.array(self._split)
+        feature, threshold = self._layout.split_feature[split], self._layout.split_bin[split]
+        return {"feature": feature, "threshold": threshold, "left": np.array(self._left)}
+
+    def grow(self, histograms: np.ndarray) -> None:
+        fit, level = self._fit, self.wanted + self._siblings
+        sums = self._layout.left_sums(histograms)
+        if self._siblings:
+            sums = np.concatenate([sums, self._parent_sums - sums], axis=1)
+        best, gains = self._best_splits(sums)
+        for node, split, gain in zip(level, best.tolist(), gains.tolist()):
+            self._split[node], self._gain[node] = split, gain
+        if not self._depth:
+            self._value[0] = float(self._leaf_values(sums[:, 0, -1]))
+        self._depth += 1
+        self._chosen = self._best_first()
+
+        left = sums[:, np.arange(len(level)), best]
+        sides = np.stack([left, sums[:, :, -1] - left], axis=2)
+        values, lighter = self._leaf_values(sides).tolist(), sides[-1].argmin(axis=1).tolist()
+        chosen, parents = set(self._chosen), []
+        last = self._chosen[-1] if chosen and len(chosen) + 1 == fit.leaves else None
+        self.wanted, self._siblings = [], []
+        for index, node in enumerate(level):
+            if node not in chosen:
+                continue
+            first = self._left[node] = len(self._left)
+            self._split += [0, 0]
+            self._left += [0, 0]
+            self._gain += [0.0, 0.0]
+            self._value += values[index]
+            if self._depth != fit.max_depth and node != last:
+                # Only the lighter child is counted; its sibling is what remains of the parent.
+                parents.append(index)
+                self.wanted.append(first + lighter[index])
+                self._siblings.append(first + 1 - lighter[index])
+        self._parent_sums = sums[:, parents]
+
+    def values(self) -> np.ndarray:
+        """The log odds at each node of ``so_far``; nodes under an undone split repeat its value."""
+        values, chosen = list(self._value), set(self._chosen)
+        for node, first in enumerate(self._left):
+            if first and node not in chosen:
+                values[first] = values[first + 1] = values[node]
+        return np.array(values)
+
+    def finished(self) -> np.ndarray:
+        """The final nodes as rows of feature, unbinned threshold, left child, value and gain."""
+        listed, chosen, nodes = [0], set(self._chosen), []
+        for node in listed:
+            if node in chosen:
+                feature = self._layout.split_feature[self._split[node]]
+                threshold = self._layout.edges[feature][self._layout.split_bin[self._split[node]]]
+                nodes.append((feature, threshold, len(listed), 0.0, self._gain[node]))
+                listed += [self._left[node], self._left[node] + 1]
+            else:
+                nodes.append((0, 0.0, 0, self._value[node], 0.0))
+        return np.array(nodes)
+
+    def _best_splits(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        fit, right = self._fit, left[:, :, -1:] - left
+        offered = np.zeros(len(self._layout.edges), bool)
+        offered[self._draw(self._features, fit.level_columns)] = True
+        allowed = np.minimum(left[1], right[1]) >= max(fit.min_child_weight, 1 / _SLOPE_GRID)
+        if fit.min_leaf_rows:
+            allowed &= np.minimum(left[2], right[2]) >= fit.min_leaf_rows
+        allowed[:, :-1] &= offered[self._layout.split_feature]
+        merit = self._merit(left) + self._merit(right)
+        gains = (merit - merit[:, -1:]) * allowed
+        return gains[:, :-1].argmax(axis=1), gains.max(axis=1)
+
+    def _best_first(self) -> list[int]:
+        """The nodes to split, in the order in which growth by one leaf at a time would take them."""
+        chosen, leaves = [], [(-self._gain[0], 0)]
+        while leaves and -leaves[0][0] > _LEAST_GAIN and len(chosen) + 1 != self._fit.leaves:
+            chosen.append(heapq.heappop(leaves)[1])
+            if first := self._left[chosen[-1]]:
+                heapq.heappush(leaves, (-self._gain[first], first))
+                heapq.heappush(leaves, (-self._gain[first + 1], first + 1))
+        return chosen
+
+    def _merit(self, sums: np.ndarray) -> np.ndarray:
+        return np.square(sums[0]) / (sums[1] + (self._fit.l2 or 1e-12))
+
+    def _leaf_values(self, sums: np.ndarray) -> np.ndarray:
+        return -self._fit.learning_rate * sums[0] / (sums[1] + (self._fit.l2 or 1e-12))
+
+    def _draw(self, features: np.ndarray, share: float) -> np.ndarray:
+        return features if share >= 1 else self._random.permutation(features)[: max(1, int(share * len(features)))]

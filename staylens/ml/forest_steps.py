@@ -1,0 +1,170 @@
+"""The steps of growing a forest's tree: rows give class counts per bin, and summed counts give Gini splits.
+
+Every draw is a hash of the row or of the node's path. A node therefore splits the same way whether its rows
+lie in one task or in many, and cutting a tree short gives the tree that a larger ``min_split`` would grow.
+"""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+from staylens.ml.blocks import Block
+from staylens.ml.trees import Tree, scramble, uniform, walk
+
+# How often a bootstrap draws a row is Poisson with mean 1. Over 15 copies has odds of 1e-14.
+_COPIES_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(15)])
+
+# A row's draw is twice its copies plus its label, in 5 bits. Counts are of rows, stayer and leaver copies.
+_DRAW_BITS, _BIN_BITS = 5, 8
+_COUNTS_OF_DRAW = np.array([(1, draw // 2 * (1 - draw % 2), draw // 2 * (draw % 2)) for draw in range(32)]).T
+
+
+class SplitRules(NamedTuple):
+    features: int
+    candidates: int
+    class_weights: np.ndarray
+    min_split: int
+
+
+def bootstrap(block: Block, left_out: int, tree_no: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bins and the draws of the rows in a tree's sample."""
+    copies = np.searchsorted(_COPIES_AT_MOST, uniform(block["lot"], tree_no))
+    drawn = np.flatnonzero((copies > 0) & (block["fold"] != left_out))
+    return block["codes"].take(drawn, axis=0), (2 * copies + block["label"])[drawn].astype(np.uint8)
+
+
+def total_counts(draws: np.ndarray) -> np.ndarray:
+    return _COUNTS_OF_DRAW @ np.bincount(draws, minlength=1 << _DRAW_BITS)
+
+
+def count_cells(
+    codes: np.ndarray, draws: np.ndarray, slots: np.ndarray, candidates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The occupied cells, numbered by open node (``slot``), candidate feature and bin, and their counts."""
+    per_node, shift = candidates.shape[1], _BIN_BITS + _DRAW_BITS
+    kind = np.int32 if candidates.size << shift < 2**31 else np.int64
+    keys = codes.ravel()[candidates.T.take(slots, axis=1) + np.arange(len(slots)) * codes.shape[1]].astype(kind)
+    keys <<= _DRAW_BITS
+    keys += ((slots * per_node << shift) + draws).astype(kind)
+    keys += np.arange(per_node, dtype=kind)[:, None] << shift
+    keys = np.sort(keys, axis=None)
+    runs = _run_starts(keys)
+    cells, repeats = keys[runs] >> _DRAW_BITS, np.diff(runs, append=len(keys))
+    counts = _COUNTS_OF_DRAW.take(keys[runs] & (1 << _DRAW_BITS) - 1, axis=1) * repeats
+    starts = _run_starts(cells)
+    ends = np.append(starts[1:], len(cells)) - 1
+    return cells[starts].astype(np.int64), np.diff(counts.cumsum(axis=1).take(ends, axis=1), prepend=0)
+
+
+def best_splits(cells: np.ndarray, counts: np.ndarray, rules: SplitRules) -> np.ndarray:
+    """For each node that can be split, a row of its slot, the best candidate, the threshold and the left counts."""
+    starts = _run_starts(cells >> _BIN_BITS)
+    lengths = np.diff(starts, append=len(cells))
+    running = np.zeros((3, len(cells) + 1), np.int64)
+    np.cumsum(counts, axis=1, out=running[:, 1:])
+    # A cut follows every cell but the last of its candidate.
+    cuts = np.delete(np.arange(len(cells)), starts + lengths - 1)
+    if not cuts.size:
+        return np.empty((0, 6), np.int64)
+    middle = running.take(cuts + 1, axis=1)
+    left = middle - running.take(np.repeat(starts, lengths - 1), axis=1)
+    right = running.take(np.repeat(starts + lengths, lengths - 1), axis=1) - middle
+
+    def purity(side: np.ndarray) -> np.ndarray:
+        stayers, leavers = side[1] * rules.class_weights[0], side[2] * rules.class_weights[1]
+        return (stayers * stayers + leavers * leavers) / (stayers + leavers)
+
+    merit, slots = purity(left) + purity(right), slot_of(cells[cuts], rules)
+    nodes = _run_starts(slots)
+    best = np.flatnonzero(merit == np.repeat(np.maximum.reduceat(merit, nodes), np.diff(nodes, append=len(slots))))
+    best = best[_run_starts(slots[best])]
+    below, above = cells[cuts[best]], cells[cuts[best] + 1]
+    threshold = (below + above - 1) // 2 % (1 << _BIN_BITS)
+    return np.column_stack([slots[best], (below >> _BIN_BITS) % rules.candidates, threshold, left[:, best].T])
+
+
+def slot_of(cells: np.ndarray, rules: SplitRules) -> np.ndarray:
+    return (cells >> _BIN_BITS) // rules.candidates
+
+
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+
+
+class GrowingTree:
+    """A tree that grows level by level. ``open`` lists the nodes that are still to be split."""
+
+    def __init__(self, key: int, counts: np.ndarray, rules: SplitRules):
+        self.rules, self.keys, self.counts = rules, np.array([key], np.uint64), np.array([counts])
+        self.nodes = {name: np.zeros(1, np.intp) for name in ("feature", "threshold", "left")}
+        self.open = np.flatnonzero(self.can_split(self.counts, rules.min_split))
+        self._draw_candidates(np.zeros(len(self.open), int))
+
+    @staticmethod
+    def can_split(counts: np.ndarray, min_split: int) -> np.ndarray:
+        return (counts[:, 0] >= min_split) & (counts[:, 1] > 0) & (counts[:, 2] > 0)
+
+    def slots(self) -> np.ndarray:
+        """Each node's place in ``open``, or -1."""
+        slots = np.full(len(self.keys), -1)
+        slots[self.open] = np.arange(len(self.open))
+        return slots
+
+    def split(self, splits: np.ndarray) -> None:
+        """Apply ``best_splits``. A node whose candidates were all constant stays open and draws the next ones."""
+        slots, left = splits[:, 0], splits[:, 3:]
+        parents, first = self.open[slots], len(self.keys)
+        self.nodes["feature"][parents] = self.candidates[slots, splits[:, 1]]
+        self.nodes["threshold"][parents] = splits[:, 2]
+        self.nodes["left"][parents] = first + 2 * np.arange(len(parents))
+        children = np.hstack([left, self.counts[parents] - left]).reshape(-1, 3)
+        self.nodes = {name: np.append(field, np.zeros(len(children), np.intp)) for name, field in self.nodes.items()}
+        self.keys = np.append(self.keys, scramble(self.keys[parents, None], np.arange(2)))
+        self.counts = np.vstack([self.counts, children])
+
+        tried = self._tried + self.rules.candidates
+        again = tried < self.rules.features
+        again[slots] = False
+        fresh = first + np.flatnonzero(self.can_split(children, self.rules.min_split))
+        self.open = np.append(self.open[again], fresh)
+        self._draw_candidates(np.append(tried[again], np.zeros(len(fresh), int)))
+
+    def finished(self) -> Tree:
+        """The tree in compact form, with each node's ``rows`` and weighted leaver share (``value``)."""
+        weights = self.counts[:, 1:] * self.rules.class_weights
+        value = np.divide(weights[:, 1], weights.sum(axis=1), out=np.full(len(weights), 0.5), where=weights.any(axis=1))
+        kinds = {"feature": np.uint16, "threshold": np.uint8, "left": np.int32}
+        compact = {name: field.astype(kinds[name]) for name, field in self.nodes.items()}
+        return compact | {"value": value.astype(np.float32), "rows": self.counts[:, 0].astype(np.float32)}
+
+    def _draw_candidates(self, tried: np.ndarray) -> None:
+        features, self._tried = self.rules.features, tried
+        order = scramble(self.keys[self.open, None], np.arange(features) + 2).argsort(axis=1)
+        self.candidates = np.take_along_axis(order, (tried[:, None] + np.arange(self.rules.candidates)) % features, 1)
+
+
+def grow_subtree(key: int, codes: np.ndarray, draws: np.ndarray, rules: SplitRules) -> Tree:
+    """Grow everything below a node whose rows fit in one task."""
+    tree, position = GrowingTree(key, total_counts(draws), rules), None
+    while tree.open.size:
+        position = walk(tree.nodes, codes, position)
+        slots = tree.slots()[position]
+        busy = np.flatnonzero(slots >= 0)
+        codes, draws, position = codes.take(busy, axis=0), draws[busy], position[busy]
+        tree.split(best_splits(*count_cells(codes, draws, slots[busy], tree.candidates), rules))
+    return tree.finished()
+
+
+def leaf_values(tree: Tree, codes: np.ndarray, min_splits: list[int]) -> np.ndarray:
+    """Each row's value under each ``min_split``: that of the first node on its path with fewer rows."""
+    inner = np.flatnonzero(tree["left"])
+    parent = np.zeros(len(tree["left"]), np.intp)
+    parent[tree["left"][inner]] = parent[tree["left"][inner] + 1] = inner
+    leaves, values = walk(tree, codes), []
+    for min_split in min_splits:
+        stop = leaves.copy()
+        while (climbing := np.flatnonzero((tree["rows"][parent[stop]] < min_split) & (stop > 0))).size:
+            stop[climbing] = parent[stop[climbing]]
+        values.append(tree["value"][stop])
+    return np.column_stack(values).astype(float)

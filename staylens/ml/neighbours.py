@@ -1,0 +1,87 @@
+"""Classification by the vote of the nearest training rows."""
+
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from staylens.functions.vectors import to_vectors
+from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting, StageWithTables
+from staylens.ml.neighbour_index import NeighbourIndex
+from staylens.storage import materialise
+
+# Votes that are equal but for rounding error must tie when folds are ranked by them.
+_VOTE_DECIMALS = 9
+
+
+def votes(neighbours: str, rules: list[tuple[int, str]], decimals: int | None = None) -> Column:
+    """The leaver share among the first k neighbours, for each rule of k and ``uniform`` or ``distance``.
+
+    Under ``distance`` each weighs one over its distance; neighbours at distance 0, if any, vote alone.
+    """
+    if unknown := {weights for _, weights in rules} - {"uniform", "distance"}:
+        raise ValueError(f"Unknown neighbour weights: {sorted(unknown)}.")
+    widest = max(k for k, _ in rules)
+
+    def neighbour_votes(lists: pa.Array) -> pa.Array:
+        found, lengths = lists.flatten(), lists.value_lengths().to_numpy()
+        present = np.arange(max(widest, lengths.max(initial=0))) < lengths[:, None]
+        distance, left = np.full(present.shape, np.inf), np.zeros(present.shape)
+        distance[present], left[present] = found.field("distance"), found.field("label").to_numpy(False)
+        inverse = np.divide(1, distance, out=(distance == 0).astype(float), where=distance[:, :1] > 0)
+        shares = {
+            name: (weight * left).cumsum(axis=1) / weight.cumsum(axis=1)
+            for name, weight in (("uniform", present), ("distance", inverse))
+        }
+        scores = np.column_stack([shares[weights][:, k - 1] for k, weights in rules])
+        return to_vectors(scores if decimals is None else scores.round(decimals))
+
+    return F.arrow_udf(neighbour_votes, "array<double>")(neighbours)
+
+
+class NeighboursModel(StageWithTables, ClassifierModel):
+    """Holds the indexed training rows. Scoring is a join with them, so a stream must apply it per batch."""
+
+    table_names = ("members", "cells")
+
+    neighbours = Setting(60, "number of voting neighbours; at most the number that was fitted")
+    weights = Setting("uniform", "uniform or distance")
+    tiers = Setting(1, "depth of the index")
+
+    def with_votes(self, rows: DataFrame, **weights: str) -> DataFrame:
+        """Add one column for each ``name=weights`` from a single search."""
+        index = NeighbourIndex(self.tables["members"], self.tables["cells"], self["tiers"], self["neighbours"])
+        rows = materialise(rows.withColumn("_row", F.monotonically_increasing_id()))
+        queries = rows.select(F.col("_row").alias("id"), F.col(self["features_col"]).alias("point"), F.lit(NO_FOLD).alias("fold"))
+        shares = votes("neighbours", [(self["neighbours"], kind) for kind in weights.values()])
+        voted = index.search(queries.where("point IS NOT NULL")).select(F.col("id").alias("_row"), shares.alias("_votes"))
+        columns = {name: F.col("_votes")[place] for place, name in enumerate(weights)}
+        return rows.join(voted, "_row", "left").withColumns(columns).drop("_row", "_votes")
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        return self.with_votes(rows, **{self["probability_col"]: self["weights"]})
+
+
+class NeighboursClassifier(Classifier):
+    """Scores a row by the share of leavers among its nearest training rows."""
+
+    neighbours = Setting(60, "number of voting neighbours")
+    weights = Setting("uniform", "uniform, or distance to weigh each neighbour by one over its distance")
+
+    def _fit_all(self, rows: DataFrame) -> NeighboursModel:
+        index = NeighbourIndex.build(self._points(rows), self["neighbours"])
+        tables = {"members": index.members, "cells": index.cells}
+        return NeighboursModel(tables, neighbours=self["neighbours"], weights=self["weights"], tiers=index.tiers)
+
+    def _score_out_of_fold(self, rows: DataFrame, variants: list[Self], folds: int) -> DataFrame:
+        # One search at the largest k, in which every row skips its own fold, serves all variants and folds.
+        rules, points = [(variant["neighbours"], variant["weights"]) for variant in variants], self._points(rows)
+        found = NeighbourIndex.build(points, max(k for k, _ in rules)).search(points)
+        scores = found.select(F.col("id").alias(self["key_col"]), votes("neighbours", rules, _VOTE_DECIMALS).alias("scores"))
+        return rows.join(scores, self["key_col"], "left")
+
+    def _points(self, rows: DataFrame) -> DataFrame:
+        names = {"key_col": "id", "features_col": "point", "label_col": "label"}
+        return rows.select(*(F.col(self[setting]).alias(name) for setting, name in names.items()), "fold")

@@ -1,0 +1,26 @@
+"""Class weights for fits that each leave out a different fold."""
+
+import numpy as np
+
+from staylens.ml.blocks import Block, Blocks
+
+
+def class_sizes(blocks: Blocks, left_out: list[int]) -> tuple[np.ndarray, int]:
+    """The stayers and leavers outside each of the given folds, and the number of features."""
+
+    def count(block: Block) -> tuple[np.ndarray, int]:
+        sizes = [np.bincount(block["label"][block["fold"] != fold], minlength=2) for fold in left_out]
+        return np.array(sizes), block["points"].shape[1]
+
+    return blocks.reduce(count, lambda left, right: (left[0] + right[0], left[1]))
+
+
+def class_weights(sizes: np.ndarray, weighting: str) -> np.ndarray:
+    """The weight of a stayer and of a leaver."""
+    stayers, leavers = np.maximum(sizes, 1)
+    choices = {
+        "balanced": [sizes.sum() / (2 * stayers), sizes.sum() / (2 * leavers)],
+        "ratio": [1.0, stayers / leavers],
+        "none": [1.0, 1.0],
+    }
+    return np.array(choices[weighting])

@@ -1,0 +1,64 @@
+"""First looks at the customer table: its size, and chosen rows and columns."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staylens.operators import columns, counts
+from staylens.operators.ranking import top_rows
+from staylens.plans.profiling import with_derived_columns
+from staylens.queries.inputs import subscribers
+from staylens.schema import ATTRIBUTES, KEY, LABEL
+from staylens.sources.tables import load
+
+
+def preview_subscribers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The attributes of the first five customers by key."""
+    attributes, _ = columns.split_label(subscribers(spark, sf_dir), KEY, LABEL)
+    return top_rows(attributes, [KEY], 5, rank="row_no").selectExpr(KEY, "row_no", *ATTRIBUTES)
+
+
+def table_shape(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many customers and attributes there are to learn from."""
+    return counts.table_shape(subscribers(spark, sf_dir).drop(KEY, LABEL))
+
+
+def distinct_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact number of nulls and of distinct values in each attribute."""
+    return counts.distinct_counts(subscribers(spark, sf_dir), ATTRIBUTES)
+
+
+def split_label(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The keyed attributes without the outcome, as they may be handed to a model."""
+    return columns.split_label(subscribers(spark, sf_dir), KEY, LABEL)[0]
+
+
+def select_by_role(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer's numeric attributes, chosen by column type."""
+    return columns.select_by_role(subscribers(spark, sf_dir), columns.NUMERIC, KEY, LABEL)
+
+
+def select_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer's billing terms, in table order."""
+    terms = [KEY, "contract", "paperless_billing", "payment_method", "monthly_charges"]
+    return columns.select_columns(subscribers(spark, sf_dir), terms)
+
+
+def select_by_description(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer's internet add-ons, found through the data dictionary."""
+    described = columns.with_descriptions(subscribers(spark, sf_dir), load(spark, sf_dir, "column_notes"))
+    addons = columns.columns_described_by(described, "internet service", exclude=["internet_service"])
+    return columns.select_columns(described, [KEY, *addons])
+
+
+def filter_class(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The customers who left."""
+    return columns.filter_class(subscribers(spark, sf_dir), LABEL, True)
+
+
+def drop_missing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The customers with a value in every attribute."""
+    return columns.drop_missing(subscribers(spark, sf_dir), ATTRIBUTES)
+
+
+def derived_subscriber_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer's add-on count, lifetime average charge, charge drift and premium flag."""
+    return with_derived_columns(subscribers(spark, sf_dir)).drop(*ATTRIBUTES, LABEL)

@@ -1,0 +1,73 @@
+"""Raw exports and uploads: checking, cleaning and merging them."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.ml.cleaner import TableCleaner
+from staylens.operators.cleaning import RawLines, detect_flags
+from staylens.operators.columns import role_of
+from staylens.operators.counts import approx_distinct_counts
+from staylens.plans.cleaning import clean_archives, clean_export, list_export_faults, upsert_customers
+from staylens.queries.inputs import subscribers, subscribers_as_csv
+from staylens.schema import ATTRIBUTES, CUSTOMER_COLUMNS, KEY, LABEL
+from staylens.sources.archives import UnpackedArchives
+from staylens.sources.csv_files import read_csv
+from staylens.sources.tables import load, small_table, table_path, write_table
+from staylens.storage import scratch_folder
+
+
+def clean_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sound export lines, typed, as read back from the published CSV."""
+    return clean_export(spark, table_path(sf_dir, "subscriber_exports"), scratch_folder(spark))
+
+
+def clean_archives_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sound lines of all readable uploads, typed, as read back from the published CSV."""
+    return clean_archives(spark, table_path(sf_dir, "export_archives"), scratch_folder(spark))
+
+
+def archive_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each upload can be read, and how many of its lines are malformed or not yet billed."""
+    unpacked = UnpackedArchives(load(spark, sf_dir, "export_archives"), CUSTOMER_COLUMNS)
+    return unpacked.audit(blank_totals=("total_charges", " "))
+
+
+def export_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each export value that does not parse, with its line."""
+    return list_export_faults(spark, table_path(sf_dir, "subscriber_exports"), scratch_folder(spark))
+
+
+def detect_flag_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which raw columns are two-valued without their placeholders. Gender stays open to further values."""
+    return detect_flags(load(spark, sf_dir, "subscriber_exports"), [*ATTRIBUTES, LABEL], never=["gender"])
+
+
+def clean_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sound export lines, typed by a cleaner that learns from the data which columns are flags."""
+    sound = RawLines(load(spark, sf_dir, "subscriber_exports")).sound().drop("line_id", "exported_at")
+    return TableCleaner().fit(sound).transform(sound)
+
+
+def approx_export_distincts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """About how many distinct values each raw column has, which shows keys, flags and polluted columns."""
+    return approx_distinct_counts(load(spark, sf_dir, "subscriber_exports"), CUSTOMER_COLUMNS)
+
+
+def infer_column_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The type and modelling role of each column of the clean CSV, when it is read without a schema."""
+    inferred = read_csv(spark, subscribers_as_csv(spark, sf_dir))
+    roles = {field.name: role_of(field.dataType) for field in inferred.schema} | {KEY: "key", LABEL: "label"}
+    columns = [
+        (name, number, "integer" if kind == "bigint" else kind, roles[name])
+        for number, (name, kind) in enumerate(inferred.dtypes)
+    ]
+    described = small_table(spark, columns, "column_name string, column_no int, data_type string, role string")
+    return described.withColumn("row_count", inferred.select(F.count("*")).scalar())
+
+
+def upsert_subscribers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A stored copy of the customer base after the export is merged into it."""
+    folder = scratch_folder(spark)
+    write_table(subscribers(spark, sf_dir), f"{folder}/customers")
+    export = table_path(sf_dir, "subscriber_exports")
+    return upsert_customers(spark, export, f"{folder}/customers", f"{folder}/quarantine")

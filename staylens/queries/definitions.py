@@ -1,0 +1,16 @@
+"""Plain SQL statements of the queries' results, in DuckDB's dialect, over views named after the tables."""
+
+import re
+from pathlib import Path
+
+_FOLDER = Path(__file__).parent / "sql"
+
+
+def sql_definitions() -> dict[str, str]:
+    """Each definition by its query's name. ``{name}`` in a file stands for the subquery in ``shared/name.sql``."""
+    return {path.stem: _expanded(path) for path in sorted(_FOLDER.glob("*.sql"))}
+
+
+def _expanded(path: Path) -> str:
+    statement = path.read_text(encoding="utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda part: f"(\n{_expanded(_FOLDER / 'shared' / f'{part[1]}.sql')})", statement)

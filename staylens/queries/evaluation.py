@@ -1,0 +1,107 @@
+"""How well the logged scores foretold who left."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.operators import evaluation
+from staylens.operators.cleaning import RawLines
+from staylens.operators.columns import drop_missing
+from staylens.operators.evaluation import RankedScores
+from staylens.operators.joins import join_on_key
+from staylens.operators.ranking import rank_by_score
+from staylens.plans.evaluation import compare_models, evaluate_scores, latest_scores
+from staylens.queries.inputs import subscribers
+from staylens.schema import KEY, LABEL
+from staylens.sources.tables import load, table_path
+from staylens.storage import materialise, scratch_folder
+
+_BY_MODEL = ("model_name",)
+
+
+def evaluation_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's headline figures, after its full evaluation has been written."""
+    return evaluate_scores(spark, table_path(sf_dir, "past_scores"), scratch_folder(spark))
+
+
+def roc_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's ROC curve, with a point for every distinct score."""
+    return _ranked(spark, sf_dir).roc_curve()
+
+
+def roc_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's exact AUC over all its logged scores."""
+    return _ranked(spark, sf_dir).auc()
+
+
+def model_auc_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The models ranked by AUC on the same customers, so that none profits from easier cases."""
+    return compare_models(_scores(spark, sf_dir))
+
+
+def confusion_by_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's confusion counts at every fifth percent, from which to choose a decision threshold."""
+    thresholds = [percent / 100 for percent in range(5, 100, 5)]
+    counts = evaluation.confusion_matrices(_scores(spark, sf_dir), "probability", LABEL, thresholds, _BY_MODEL)
+    return counts.selectExpr("model_name", "int(round(threshold * 100)) AS threshold_pct", "tp", "fp", "fn", "tn")
+
+
+def precision_recall_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's precision, recall, F1 and average precision, which the many stayers cannot flatter."""
+    summary = _ranked(spark, sf_dir).summary()
+    return summary.select("model_name", "precision_score", "recall_score", "f1_score", "average_precision")
+
+
+def score_deciles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each logged score with its risk decile within its model."""
+    scores = _scores(spark, sf_dir).select("score_id", "model_name", "probability")
+    return evaluation.with_decile(scores, "probability", _BY_MODEL)
+
+
+def gain_and_lift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of leavers that each model reaches with each further tenth of the customers."""
+    return _ranked(spark, sf_dir).gain_and_lift()
+
+
+def approx_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's AUC to within 0.001, from one scan."""
+    return evaluation.approx_auc(_scores(spark, sf_dir), "probability", LABEL, _BY_MODEL)
+
+
+def approx_gain(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's sketched decile cut-offs, and the exact gain from contacting everyone above them."""
+    return evaluation.approx_gain(_scores(spark, sf_dir), "probability", LABEL, _BY_MODEL)
+
+
+def auc_by_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's AUC within each contract, which shows what it knows beyond the contract itself."""
+    scores = drop_missing(_scores(spark, sf_dir), ["probability", LABEL]).drop("scored_at")
+    joined = join_on_key(scores, subscribers(spark, sf_dir).select(KEY, "contract"), [KEY])
+    return RankedScores(materialise(joined.drop(KEY, "score_id")), "probability", LABEL, ["model_name", "contract"]).auc()
+
+
+def scores_with_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every logged score with its customer's contract, tenure and monthly charge, if the customer is known."""
+    logged, terms = ["score_id", KEY, "model_name", "probability"], ["contract", "tenure", "monthly_charges"]
+    profiles = subscribers(spark, sf_dir).select(KEY, F.lit(True).alias("is_known"), *terms)
+    joined = join_on_key(_scores(spark, sf_dir).select(*logged), profiles, [KEY])
+    return joined.selectExpr(*logged, "is_known IS NOT NULL AS is_known", *terms)
+
+
+def risk_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All customers in the order of their latest risk under the stacked model."""
+    latest = latest_scores(_scores(spark, sf_dir).where("model_name = 'stack'"))
+    return rank_by_score(latest.select(KEY, "score_id", "probability"), "probability", KEY)
+
+
+def tenure_baseline_lift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The gain and lift of contacting the newest customers first: the baseline that a model has to beat."""
+    customers = RawLines(load(spark, sf_dir, "subscriber_exports")).latest(["tenure", LABEL])
+    return RankedScores(materialise(customers.selectExpr("-double(tenure) AS score", LABEL)), "score", LABEL).gain_and_lift()
+
+
+def _scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return load(spark, sf_dir, "past_scores")
+
+
+def _ranked(spark: SparkSession, sf_dir: str) -> RankedScores:
+    return RankedScores(_scores(spark, sf_dir), "probability", LABEL, _BY_MODEL)

@@ -1,0 +1,75 @@
+"""Preparing customers for training: splits, weights and features."""
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.ml.features import FeatureBuilder, OneHotEncoder, StandardScaler, feature_rows
+from staylens.ml.function_stage import FunctionStage, flags_as_integers, true_count
+from staylens.operators.columns import drop_missing
+from staylens.operators.sampling import in_holdout, with_class_weights, with_exact_holdout, with_folds
+from staylens.plans.training import labelled
+from staylens.queries.inputs import subscribers
+from staylens.schema import ADDONS, CATEGORIES, FLAGS, KEY, LABEL, NUMBERS
+from staylens.session import map_concurrently, spread
+from staylens.sources.models import load_model, save_model
+from staylens.storage import scratch_folder
+
+
+def holdout_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labelled customers, exactly a fifth of them held out."""
+    return with_exact_holdout(_outcomes(spark, sf_dir), KEY)
+
+
+def stratified_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labelled customers in five folds of the same class mix."""
+    return with_folds(_outcomes(spark, sf_dir), KEY, LABEL)
+
+
+def class_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labelled customers with weights under which leavers and stayers count equally."""
+    return with_class_weights(_outcomes(spark, sf_dir), LABEL)
+
+
+def scale_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The numbers, standardised by the training rows alone."""
+    usable, train = _usable_and_train(spark, sf_dir)
+    scaler = StandardScaler(columns=list(NUMBERS)).fit(train)
+    return scaler.transform(usable).select(KEY, "is_holdout", *scaler.names)
+
+
+def one_hot_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer's indicator for every level that the training rows show."""
+    usable, train = _usable_and_train(spark, sf_dir)
+    encoded = OneHotEncoder(columns=list(CATEGORIES)).fit(train).transform(spread(usable))
+    return feature_rows(encoded, [KEY], indicator="indicators").withColumn("indicator", F.col("indicator").cast("int"))
+
+
+def fit_engineered_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer's value of every feature, under the scaled and the unscaled transform."""
+    usable, train = _usable_and_train(spark, sf_dir)
+    builders = [FeatureBuilder(output_col="scaled"), FeatureBuilder(output_col="unscaled", scale=False)]
+    both = PipelineModel(map_concurrently(spark, lambda builder: builder.fit(train), builders)).transform(spread(usable))
+    values = feature_rows(both, [KEY, "is_holdout"], scaled_value="scaled", unscaled_value="unscaled")
+    return values.select(KEY, "feature", "feature_no", "is_holdout", "scaled_value", "unscaled_value")
+
+
+def custom_feature_stage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Integer flags and an add-on count, from two row functions that were saved as stages and reloaded."""
+    stages = [
+        # The retired mailbox add-on still counts wherever an older table has it.
+        FunctionStage.of(true_count, names=[*ADDONS, "mailbox_plus"], output="addon_count"),
+        FunctionStage.of(flags_as_integers, exclude=[LABEL]),
+    ]
+    folder = scratch_folder(spark)
+    save_model(PipelineModel(stages), folder)
+    return load_model(spark, folder).transform(subscribers(spark, sf_dir)).selectExpr(KEY, *FLAGS, "addon_count")
+
+
+def _outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return drop_missing(subscribers(spark, sf_dir), [LABEL]).select(KEY, LABEL)
+
+
+def _usable_and_train(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    usable = labelled(subscribers(spark, sf_dir))
+    return usable.withColumn("is_holdout", in_holdout(KEY)), usable.where(~in_holdout(KEY))

@@ -1,0 +1,122 @@
+"""Fitting classifiers on the training customers and scoring the holdout."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.ml import stacking
+from staylens.ml.features import FeatureBuilder
+from staylens.ml.importance import split_importance, split_table, top_features, weight_importance, weight_table
+from staylens.ml.logistic import LogisticClassifier
+from staylens.ml.neighbour_index import APPROXIMATE_REACH, knn_join
+from staylens.operators.columns import drop_missing
+from staylens.plans import training
+from staylens.plans.evaluation import latest_scores
+from staylens.plans.model_choices import classifiers
+from staylens.queries.inputs import split_subscribers, subscribers, subscribers_as_csv
+from staylens.schema import KEY, LABEL
+from staylens.session import spread
+from staylens.sources.models import load_features, load_model, save_model
+from staylens.sources.tables import load, table_path
+from staylens.storage import scratch_folder
+
+
+def logistic_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Holdout probabilities from the class-balanced elastic-net logistic classifier."""
+    return _holdout_scores(spark, sf_dir, "logistic")
+
+
+def forest_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Holdout probabilities from the class-balanced random forest."""
+    return _holdout_scores(spark, sf_dir, "forest")
+
+
+def boosted_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Holdout probabilities from depth-limited boosted trees."""
+    return _holdout_scores(spark, sf_dir, "boosted")
+
+
+def leafwise_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Holdout probabilities from leaf-limited boosted trees."""
+    return _holdout_scores(spark, sf_dir, "leafwise")
+
+
+def ridge_logistic_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The named weights of the class-balanced ridge classifier, ranked by size."""
+    model = LogisticClassifier().fit(_with_saved_features(spark, sf_dir)[0])
+    weights = weight_table(spark, model)
+    ranks = top_features(weight_importance(weights), len(model["weights"]))
+    return weights.join(ranks, "feature", "left").selectExpr(
+        "feature", f"{model['training_rows']}L AS training_rows", "weight", "rank_no"
+    )
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten training customers most like each holdout customer."""
+    train, holdout = _with_saved_features(spark, sf_dir)
+    return knn_join(holdout, train, 10, KEY, LABEL)
+
+
+def approx_nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten training customers close to each holdout customer, from a search of only the nearest cells."""
+    train, holdout = _with_saved_features(spark, sf_dir)
+    return knn_join(holdout, train, 10, KEY, LABEL, reach=APPROXIMATE_REACH).drop(f"neighbour_{LABEL}")
+
+
+def neighbour_vote_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Holdout probabilities from the vote of sixty neighbours, equal and weighted by nearness."""
+    train, holdout = _with_saved_features(spark, sf_dir)
+    model = classifiers()["neighbours"].fit(train)
+    return model.with_votes(holdout, uniform_probability="uniform", distance_probability="distance").drop("features")
+
+
+def out_of_fold_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each training customer's probability from five classifiers that were fitted without them."""
+    matrix = training.training_matrix(split_subscribers(spark, sf_dir)[0], load_features(spark, sf_dir))
+    return stacking.out_of_fold_scores(classifiers(), matrix).select(KEY, "model_name", LABEL, "fold", "probability")
+
+
+def blend_past_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The weights with which a stack would blend the five models' latest logged probabilities."""
+    outcomes = drop_missing(subscribers(spark, sf_dir), [LABEL]).select(KEY, LABEL)
+    logged = load(spark, sf_dir, "past_scores").drop(LABEL).where(F.col("model_name").isin(*classifiers()))
+    blend = stacking.fit_blend(latest_scores(logged).join(outcomes, KEY), list(classifiers()), LogisticClassifier())
+    final = blend.stages[-1]
+    return weight_table(spark, final).selectExpr("feature AS term", "weight", f"{final['training_rows']}L AS training_rows")
+
+
+def model_save_and_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Holdout probabilities from a ridge model as fitted, and from the same model saved and reloaded."""
+    train, holdout = split_subscribers(spark, sf_dir)
+    fitted, folder = training.fit_ridge_model(train), scratch_folder(spark)
+    save_model(fitted, folder)
+    scored = fitted.transform(holdout).withColumnRenamed("probability", "probability_fitted").drop("features")
+    rescored = load_model(spark, folder).transform(scored)
+    return rescored.selectExpr(KEY, LABEL, "probability_fitted", "probability AS probability_reloaded")
+
+
+def trained_top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten features on which freshly fitted leaf-limited trees split most often."""
+    train, _ = split_subscribers(spark, sf_dir)
+    model = classifiers()["leafwise"].fit(FeatureBuilder(scale=False).fit(train).transform(train))
+    return top_features(split_importance(split_table(spark, model)))
+
+
+def train_stack_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Holdout probabilities from the five classifiers and their stack, as saved and reloaded."""
+    return training.train_stack(spark, subscribers_as_csv(spark, sf_dir), scratch_folder(spark))
+
+
+def export_to_lift_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Holdout probabilities and risk deciles from a model trained straight from the raw export."""
+    return training.train_from_export(spark, table_path(sf_dir, "subscriber_exports"), scratch_folder(spark))
+
+
+def _with_saved_features(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    """The training and the holdout customers under the saved feature transform."""
+    features = load_features(spark, sf_dir)
+    return [features.transform(spread(part)).select(KEY, LABEL, "features") for part in split_subscribers(spark, sf_dir)]
+
+
+def _holdout_scores(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    train, holdout = _with_saved_features(spark, sf_dir)
+    return classifiers()[name].fit(train).transform(holdout).drop("features")

@@ -1,0 +1,123 @@
+"""Distributions of the customer base, and how they relate to churn."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staylens.functions.customer import charge_drift
+from staylens.operators.columns import drop_missing, melt, with_descriptions
+from staylens.operators.quantiles import approx_quartiles
+from staylens.operators.ranking import running_share, with_midrank
+from staylens.plans import profiling
+from staylens.queries.inputs import subscribers, subscribers_as_csv
+from staylens.schema import KEY, LABEL, NUMBERS
+from staylens.sources.json_files import write_dictionary
+from staylens.sources.tables import load
+from staylens.storage import scratch_folder
+
+
+def profile_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The column overview, after the whole profile has been written."""
+    dictionary = scratch_folder(spark)
+    write_dictionary(load(spark, sf_dir, "column_notes"), dictionary)
+    return profiling.profile_customers(spark, subscribers_as_csv(spark, sf_dir), dictionary, scratch_folder(spark))
+
+
+def service_dependencies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The use of each flag that the dictionary ties to phone or internet service."""
+    return profiling.service_dependencies(with_descriptions(subscribers(spark, sf_dir), load(spark, sf_dir, "column_notes")))
+
+
+def class_balance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many customers left and stayed, which tells how much the classes need weighting."""
+    return profiling.class_balance(subscribers(spark, sf_dir))
+
+
+def value_frequencies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The number of customers at each value of each category and flag."""
+    return profiling.value_frequencies(subscribers(spark, sf_dir))
+
+
+def value_churn_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The leavers and stayers at each value of each category and flag."""
+    return profiling.value_churn_counts(subscribers(spark, sf_dir))
+
+
+def premium_segment_churn(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The leavers and stayers among long-standing customers on costly plans, and among all others."""
+    return profiling.premium_segment_churn(subscribers(spark, sf_dir))
+
+
+def senior_churn_shares(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Senior and other leavers and stayers, each as a share of all customers."""
+    return profiling.senior_churn_shares(subscribers(spark, sf_dir))
+
+
+def leavers_by_tenure(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The leavers at each tenure and the share of all leavers gone by then, which shows how early to act."""
+    outcomes = drop_missing(subscribers(spark, sf_dir), [LABEL]).selectExpr("tenure", f"int({LABEL}) AS leavers")
+    return running_share(outcomes, "leavers", "tenure")
+
+
+def number_densities(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The density curve of each number."""
+    return profiling.number_densities(subscribers(spark, sf_dir))
+
+
+def number_densities_by_churn(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The density curves of each number and of charge drift, for leavers and for stayers."""
+    return profiling.number_densities_by_churn(subscribers(spark, sf_dir))
+
+
+def charge_density_by_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The density curve of monthly charges under each contract."""
+    return profiling.charge_density_by_contract(subscribers(spark, sf_dir))
+
+
+def tenure_charge_density(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where leavers and stayers gather on the plane of tenure and monthly charges."""
+    return profiling.tenure_charge_density(subscribers(spark, sf_dir))
+
+
+def charge_violins_by_senior(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly charges by senior status and churn, to see whether price explains why seniors leave."""
+    return profiling.charge_violins_by_senior(subscribers(spark, sf_dir))
+
+
+def charge_boxes_by_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Box summaries of monthly charges by contract and churn."""
+    return profiling.charge_boxes_by_contract(subscribers(spark, sf_dir))
+
+
+def charge_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The customers who pay unusually much or little for their contract and outcome."""
+    return profiling.charge_outliers(subscribers(spark, sf_dir))
+
+
+def addon_boxes_by_premium(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Box summaries of the add-on count, to see whether premium customers get more for their money."""
+    return profiling.addon_boxes_by_premium(subscribers(spark, sf_dir))
+
+
+def approx_number_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sketched quartiles of each number by contract and churn."""
+    numbers = melt(subscribers(spark, sf_dir), NUMBERS, "DOUBLE", keep=["contract", LABEL])
+    return approx_quartiles(numbers, "value", ["column_name", "contract", LABEL])
+
+
+def churn_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every number, flag and category level, ranked from the most protective to the most risky."""
+    return profiling.churn_correlations(subscribers(spark, sf_dir))
+
+
+def feature_correlation_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The correlations of all numbers, flags and category levels with each other."""
+    return profiling.feature_correlation_matrix(subscribers(spark, sf_dir))
+
+
+def charge_drift_midranks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer's rank by how far their charge has risen, with ties averaged."""
+    return with_midrank(subscribers(spark, sf_dir).select(KEY, charge_drift().alias("charge_drift")), "charge_drift")
+
+
+def charge_drift_rank_test(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the charges of leavers had risen by more or less than those of stayers."""
+    return profiling.charge_drift_rank_test(subscribers(spark, sf_dir))

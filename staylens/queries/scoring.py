@@ -1,0 +1,76 @@
+"""Applying the saved models to customers and to scoring requests."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staylens.functions.probability import predicts_leaving
+from staylens.ml.importance import importance_report
+from staylens.operators.columns import melt
+from staylens.plans.scoring import build_requests, contact_list, read_requests, score_customers, score_requests
+from staylens.queries.inputs import subscribers
+from staylens.schema import CATEGORIES, KEY
+from staylens.session import spread
+from staylens.sources.models import load_features, load_model, read_tree_table
+from staylens.sources.requests import invalid_requests, request_items
+from staylens.sources.tables import load, table_path, write_table
+from staylens.storage import scratch_folder
+
+
+def score_subscribers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer's prediction from the saved logistic model, as published."""
+    return score_customers(spark, table_path(sf_dir, "subscribers"), sf_dir, scratch_folder(spark))
+
+
+def score_saved_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer's log odds and prediction from the saved boosted trees."""
+    features = load_features(spark, sf_dir)
+    trees = read_tree_table(spark, sf_dir, features.names).using(margin_col="margin", probability_col="churn_probability")
+    scored = trees.transform(features.transform(spread(subscribers(spark, sf_dir))))
+    return scored.select(KEY, "margin", "churn_probability", predicts_leaving("churn_probability").alias("churn_result"))
+
+
+def saved_top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten features that the saved logistic model and the saved trees lean on most."""
+    return importance_report(load(spark, sf_dir, "model_weights"), load(spark, sf_dir, "model_trees").where("NOT is_leaf"))
+
+
+def promotion_contact_list(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The riskiest fifth of the current customers, in the order in which to make them an offer."""
+    return contact_list(load_model(spark, sf_dir), subscribers(spark, sf_dir))
+
+
+def build_score_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every customer as a scoring payload, as published."""
+    return build_requests(spark, table_path(sf_dir, "subscribers"), scratch_folder(spark))
+
+
+def decode_requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The customers inside the valid requests, typed."""
+    return request_items(_requests(spark, sf_dir))
+
+
+def request_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The requests that cannot be decoded and why, after they were set aside with their payloads."""
+    stored = write_table(invalid_requests(_requests(spark, sf_dir)), scratch_folder(spark))
+    return stored.select("request_id", "caller_id", "reason")
+
+
+def unseen_request_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each caller's category levels that the saved model has never seen, and so ignores without complaint."""
+    sender = ["caller_id", "request_id"]
+    levels = melt(request_items(_requests(spark, sf_dir), sender), CATEGORIES, "STRING", keep=sender, value="level")
+    is_known = F.concat("column_name", F.lit("_"), "level").isin(load_features(spark, sf_dir).names)
+    return (
+        levels.where(~is_known)
+        .groupBy("caller_id", "column_name", "level")
+        .agg(F.count("*").alias("item_count"), F.count_distinct("request_id").alias("request_count"))
+    )
+
+
+def score_requests_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved logistic model's answer to every item of the valid requests, as published."""
+    return score_requests(spark, table_path(sf_dir, "score_requests"), sf_dir, scratch_folder(spark))
+
+
+def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_requests(spark, table_path(sf_dir, "score_requests"))

@@ -1,0 +1,63 @@
+"""Customer segments, freshly learned or as saved with a model."""
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from staylens.functions.customer import is_complete
+from staylens.ml.kmeans import KMeans, fit_clusterings, refine_centres
+from staylens.plans import segmentation
+from staylens.queries.inputs import subscribers, subscribers_as_csv
+from staylens.schema import KEY, LABEL, NUMBERS
+from staylens.sources.models import load_features
+from staylens.storage import materialise, scratch_folder
+
+
+def segment_subscribers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every complete customer's segment, with as many segments as the elbow rule suggests."""
+    return segmentation.segment_customers(spark, subscribers_as_csv(spark, sf_dir), scratch_folder(spark))
+
+
+def kmeans_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every complete customer's segment out of eight, and the distance to its centre."""
+    customers = segmentation.with_clustering_features(subscribers(spark, sf_dir))
+    return KMeans().fit(customers).transform(customers).select(KEY, "segment", "distance")
+
+
+def segment_count_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The k-means loss for 4 to 26 segments, with the elbow marked."""
+    customers = segmentation.with_clustering_features(subscribers(spark, sf_dir))
+    return segmentation.loss_curve(spark, fit_clusterings(customers, segmentation.SEGMENT_COUNTS))
+
+
+def centre_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every complete customer's nearest saved centre and the distances to all of them."""
+    features = load_features(spark, sf_dir)
+    distances = (f"distances[{number}] AS distance_{number}" for number in range(len(features["centres"])))
+    return features.with_segments(subscribers(spark, sf_dir).where(is_complete())).selectExpr(KEY, "segment", *distances)
+
+
+def refine_saved_centres(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved centres after up to twenty Lloyd steps on today's customers; segments keep their numbers."""
+    features = load_features(spark, sf_dir)
+    base = features.without_engineering()
+    refined = refine_centres(base.transform(subscribers(spark, sf_dir)), np.array(features["centres"]), passes=20)
+    return segmentation.centre_table(spark, base.names, refined.means, refined.members)
+
+
+def segment_churn_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The leavers and stayers in each saved segment."""
+    return segmentation.segment_churn_counts(_in_saved_segments(spark, sf_dir))
+
+
+def segment_value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The make-up of each saved segment by every category and flag."""
+    return segmentation.segment_value_counts(_in_saved_segments(spark, sf_dir))
+
+
+def segment_violins(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The density and quartiles of each number by saved segment and churn."""
+    return segmentation.segment_violins(materialise(_in_saved_segments(spark, sf_dir).select("segment", LABEL, *NUMBERS)))
+
+
+def _in_saved_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return load_features(spark, sf_dir).with_segments(subscribers(spark, sf_dir).where(is_complete()))

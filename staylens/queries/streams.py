@@ -1,0 +1,52 @@
+"""What the streaming jobs leave behind once a whole table has been replayed through them, with restarts."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staylens.plans.training import fit_stack
+from staylens.queries.inputs import split_subscribers, subscribers
+from staylens.schema import ATTRIBUTES, KEY, LABEL
+from staylens.sources.models import save_model
+from staylens.sources.tables import load, read_table
+from staylens.storage import scratch_folder
+from staylens.streaming import tracking
+from staylens.streaming.replay import replay
+from staylens.streaming.scoring import read_answers, serve_requests
+from staylens.streaming.segments import track_segments
+
+
+def score_requests_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The answers of the saved logistic model to the stream of requests."""
+    return read_answers(spark, replay(load(spark, sf_dir, "score_requests"), serve_requests, model=sf_dir))
+
+
+def stream_trained_stack(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The answers of a freshly trained and saved stack to the stream of requests."""
+    model = scratch_folder(spark)
+    save_model(fit_stack(split_subscribers(spark, sf_dir)[0]), model)
+    answers = read_answers(spark, replay(load(spark, sf_dir, "score_requests"), serve_requests, model=model))
+    return answers.selectExpr(
+        "request_id", "item_no", "churn_probability IS NOT NULL AS is_complete", "churn_result", "churn_probability"
+    )
+
+
+def stream_clean_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer's latest clean state from the stream of export lines."""
+    output = replay(load(spark, sf_dir, "subscriber_exports"), tracking.track_customers)
+    return tracking.customer_table(output).read(spark).selectExpr(KEY, "line_id", *ATTRIBUTES, LABEL)
+
+
+def stream_latest_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each customer's current risk under each model from the stream of scores."""
+    output = replay(load(spark, sf_dir, "past_scores"), tracking.track_latest_scores)
+    return tracking.latest_score_table(output).read(spark)
+
+
+def stream_daily_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's confusion counts per day from the stream of scores."""
+    output = replay(load(spark, sf_dir, "past_scores"), tracking.track_daily_confusion)
+    return tracking.daily_confusion_table(output).read(spark)
+
+
+def stream_minibatch_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved segment centres after they have followed the stream of customers."""
+    return read_table(spark, replay(subscribers(spark, sf_dir), track_segments, model=sf_dir))

@@ -1,0 +1,70 @@
+"""Parameter searches: running them, and reading those saved by other markets."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from staylens.ml.features import FeatureBuilder
+from staylens.operators.selection import best_candidates, fold_scores, mark_elbows
+from staylens.plans.evaluation import search_bands
+from staylens.plans.model_choices import NEEDS_SCALING
+from staylens.plans.training import search_and_save, training_matrix, tune_and_stack
+from staylens.queries.inputs import split_subscribers, subscribers_as_csv
+from staylens.sources.models import load_features
+from staylens.sources.tables import load
+from staylens.storage import scratch_folder
+
+
+def tune_logistic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fold AUCs of 12 penalties for the logistic classifier."""
+    return _search(spark, sf_dir, "logistic")
+
+
+def tune_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fold AUCs of 36 ways to let neighbours vote."""
+    return _search(spark, sf_dir, "neighbours").select("neighbours", "weights", "fold", "auc", "is_best")
+
+
+def tune_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fold AUCs of 16 random forests."""
+    return _search(spark, sf_dir, "forest")
+
+
+def tune_boosted(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fold AUCs of 1,152 settings of depth-limited boosting."""
+    return _search(spark, sf_dir, "boosted")
+
+
+def tune_leafwise(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fold AUCs of 504 settings of leaf-limited boosting."""
+    return _search(spark, sf_dir, "leafwise")
+
+
+def tune_and_stack_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Holdout AUC, confusion counts, gain and lift of the five tuned classifiers and their stack."""
+    return tune_and_stack(spark, subscribers_as_csv(spark, sf_dir), scratch_folder(spark))
+
+
+def search_fold_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The saved searches with one row per candidate and fold."""
+    scores = fold_scores(load(spark, sf_dir, "past_searches"), ["candidate_id", "search_id", "model_name"])
+    return scores.select("candidate_id", "fold", "search_id", "model_name", "auc")
+
+
+def search_best_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The winner of each saved search."""
+    return best_candidates(search_fold_scores(spark, sf_dir), "candidate_id", ["search_id", "model_name"])
+
+
+def search_score_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the AUC of each saved search moves with its two main parameters."""
+    return search_bands(load(spark, sf_dir, "past_searches"))
+
+
+def sweep_elbows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The curvature and the elbow of each saved clustering loss curve."""
+    return mark_elbows(load(spark, sf_dir, "past_sweeps"), by=["sweep_id"], decimals=6)
+
+
+def _search(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    train, _ = split_subscribers(spark, sf_dir)
+    features = load_features(spark, sf_dir) if name in NEEDS_SCALING else FeatureBuilder(scale=False).fit(train)
+    return search_and_save(name, features, training_matrix(train, features), scratch_folder(spark)).results
