@@ -94,16 +94,16 @@ class Classifier(Stage, Estimator):
     probability_col = Setting("probability", "column that the fitted model adds")
     seed = Setting(SEED, "seed of the random choices")
 
-    def score_out_of_fold(self, rows: DataFrame, candidates: Sequence[dict], folds: int) -> DataFrame:
-        """Score each row by fits that left out its ``fold``.
+    def score_out_of_fold(self, rows: DataFrame, candidates: Sequence[dict], folds: int | list[int]) -> DataFrame:
+        """Score each row by fits that left out its ``fold``; ``folds`` is their number, or a list of some.
 
         Returns the key, the label, ``fold`` and ``scores``, an array with one probability per candidate.
         ``rows`` is read several times and should be materialised.
         """
         variants = [self.using(**candidate) for candidate in candidates]
-        return self._score_out_of_fold(self._usable(rows), variants, folds).select(
-            self["key_col"], self["label_col"], "fold", "scores"
-        )
+        rows, left_out = self._usable(rows), list(range(folds)) if isinstance(folds, int) else folds
+        scored = self._score_out_of_fold(rows, rows.where(F.col("fold").isin(left_out)), variants, left_out)
+        return scored.select(self["key_col"], self["label_col"], "fold", "scores")
 
     def _fit(self, rows: DataFrame) -> ClassifierModel:
         model = self._fit_all(self._usable(rows).withColumn("fold", F.lit(0)))
@@ -114,8 +114,8 @@ class Classifier(Stage, Estimator):
         """Fit on every row."""
 
     @abstractmethod
-    def _score_out_of_fold(self, rows: DataFrame, variants: list[Self], folds: int) -> DataFrame:
-        """``rows`` with ``scores``."""
+    def _score_out_of_fold(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
+        """Fit on ``rows`` without each of the folds, and add ``scores`` to ``held_out``, the rows of those folds."""
 
     def _usable(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(self["label_col"]).isNotNull() & F.col(self["features_col"]).isNotNull())

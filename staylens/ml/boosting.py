@@ -158,15 +158,15 @@ class BoostedTreesClassifier(Classifier):
         names = feature_names(rows, self["features_col"])
         return BoostedTreesModel(names=names, trees=[nodes.tolist() for nodes in ensemble])
 
-    def _score_out_of_fold(self, rows: DataFrame, variants: list[Self], folds: int) -> DataFrame:
-        ensembles, places = self._fit_many(rows, variants, list(range(folds)))
+    def _score_out_of_fold(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
+        ensembles, places = self._fit_many(rows, variants, folds)
         # The grid bounds the number and size of the trees, whatever the number of rows.
         shared = rows.sparkSession.sparkContext.broadcast(ensembles)
         wanted = [(place, variant["rounds"]) for place, variant in zip(places, variants)]
 
         def boosted_scores(points: np.ndarray, fold: np.ndarray) -> np.ndarray:
             margins = np.empty((len(points), len(wanted)))
-            for number, fitted in enumerate(shared.value):
+            for number, fitted in zip(folds, shared.value):
                 held_out, needed = points[fold == number], set(wanted)
                 stages = {
                     (place, trees): margin
@@ -177,7 +177,7 @@ class BoostedTreesClassifier(Classifier):
                 margins[fold == number] = np.transpose([stages[stage] for stage in wanted])
             return logistic(margins)
 
-        return rows.withColumn("scores", vector_function(boosted_scores, True)(self["features_col"], "fold"))
+        return held_out.withColumn("scores", vector_function(boosted_scores, True)(self["features_col"], "fold"))
 
     def _fit_many(self, rows: DataFrame, variants: list[Self], left_out: list[int]) -> tuple[list[list], list[int]]:
         """For each left-out fold the distinct ensembles, and each variant's place among them.

@@ -43,7 +43,7 @@ class Feature(NamedTuple):
 
 def learn_scales(rows: DataFrame, numbers: Sequence[str]) -> list[Feature]:
     """Standardised features from each column's mean and population deviation; a constant column is only centred."""
-    figures = (f"struct(avg(double({name})), stddev_pop({name}))" for name in map(quoted, numbers))
+    figures = (f"struct(avg(double({n})), IF(min({n}) < max({n}), stddev_pop({n}), 1D))" for n in map(quoted, numbers))
     learned = rows.selectExpr(*figures).first() if numbers else []
     return [Feature(name, None, mean or 0.0, deviation or 1.0) for name, (mean, deviation) in zip(numbers, learned)]
 

@@ -235,7 +235,7 @@ class ForestClassifier(Classifier):
     def _fit_all(self, rows: DataFrame) -> ForestModel:
         return self._grow(rows, [NO_FOLD])
 
-    def _score_out_of_fold(self, rows: DataFrame, variants: list[Self], folds: int) -> DataFrame:
+    def _score_out_of_fold(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
         # Variants that differ only in trees and min_split are cut from one forest, the largest and deepest.
         families = {}
         for index, variant in enumerate(variants):
@@ -244,10 +244,10 @@ class ForestClassifier(Classifier):
         for number, members in enumerate(families.values()):
             cuts = [(variants[index]["trees"], variants[index]["min_split"]) for index in members]
             trees, min_splits = zip(*cuts)
-            forest = variants[members[0]].using(trees=max(trees), min_split=min(min_splits))._grow(rows, list(range(folds)))
-            rows = forest.with_scores(rows, "fold", cuts, f"_scores{number}")
+            forest = variants[members[0]].using(trees=max(trees), min_split=min(min_splits))._grow(rows, folds)
+            held_out = forest.with_scores(held_out, "fold", cuts, f"_scores{number}")
             scores |= {index: f"_scores{number}[{place}]" for place, index in enumerate(members)}
-        return rows.withColumn("scores", F.expr(f"array({', '.join(scores[index] for index in sorted(scores))})"))
+        return held_out.withColumn("scores", F.expr(f"array({', '.join(scores[index] for index in sorted(scores))})"))
 
     def _grow(self, rows: DataFrame, left_out: list[int]) -> ForestModel:
         with Blocks.of(rows.select(*self._training_columns())) as blocks:
@@ -264,6 +264,7 @@ class ForestClassifier(Classifier):
         size, crown = pieces.selectExpr("sum(length(packed))", f"max(IF(node = {_CROWN}, length(packed), 0))").first()
         return ForestModel(
             {"pieces": pieces},
+            features_col=self["features_col"],
             edges=[cuts.tolist() for cuts in edges],
             trees=self["trees"],
             size_bytes=size,

@@ -140,17 +140,17 @@ class LogisticClassifier(Classifier):
         names = feature_names(rows, self["features_col"])
         return LogisticModel(names=names, weights=weights, intercept=intercept, training_rows=int(sizes.sum()))
 
-    def _score_out_of_fold(self, rows: DataFrame, variants: list[Self], folds: int) -> DataFrame:
-        fitted, _ = self._fit_many(rows, variants, list(range(folds)))
+    def _score_out_of_fold(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
+        fitted, _ = self._fit_many(rows, variants, folds)
 
         def logistic_scores(points: np.ndarray, fold: np.ndarray) -> np.ndarray:
             margins = np.empty((len(points), fitted.shape[1]))
-            for number, weights in enumerate(fitted):
+            for number, weights in zip(folds, fitted):
                 # Unlike a matrix product, einsum gives equal rows equal scores wherever they lie in a batch.
                 margins[fold == number] = np.einsum("rf,cf->rc", points[fold == number], weights[:, :-1]) + weights[:, -1]
             return logistic(margins)
 
-        return rows.withColumn("scores", vector_function(logistic_scores, True)(self["features_col"], "fold"))
+        return held_out.withColumn("scores", vector_function(logistic_scores, True)(self["features_col"], "fold"))
 
     def _fit_many(self, rows: DataFrame, variants: list[Self], left_out: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """The weights, indexed by left-out fold, variant and feature; and each fold's class sizes."""

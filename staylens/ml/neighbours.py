@@ -75,12 +75,12 @@ class NeighboursClassifier(Classifier):
         tables = {"members": index.members, "cells": index.cells}
         return NeighboursModel(tables, neighbours=self["neighbours"], weights=self["weights"], tiers=index.tiers)
 
-    def _score_out_of_fold(self, rows: DataFrame, variants: list[Self], folds: int) -> DataFrame:
+    def _score_out_of_fold(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
         # One search at the largest k, in which every row skips its own fold, serves all variants and folds.
-        rules, points = [(variant["neighbours"], variant["weights"]) for variant in variants], self._points(rows)
-        found = NeighbourIndex.build(points, max(k for k, _ in rules)).search(points)
+        rules = [(variant["neighbours"], variant["weights"]) for variant in variants]
+        found = NeighbourIndex.build(self._points(rows), max(k for k, _ in rules)).search(self._points(held_out))
         scores = found.select(F.col("id").alias(self["key_col"]), votes("neighbours", rules, _VOTE_DECIMALS).alias("scores"))
-        return rows.join(scores, self["key_col"], "left")
+        return held_out.join(scores, self["key_col"], "left")
 
     def _points(self, rows: DataFrame) -> DataFrame:
         names = {"key_col": "id", "features_col": "point", "label_col": "label"}

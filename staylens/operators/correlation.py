@@ -15,9 +15,11 @@ from staylens.operators.columns import drop_missing, melt
 def target_correlations(rows: DataFrame, names: Sequence[str], label: str) -> DataFrame:
     """The correlation ``r`` of each number or flag (``feature``) with the label, over ``pairs`` rows."""
     values = melt(rows.withColumn("_y", F.col(label).cast("double")), names, "DOUBLE", ["_y"], name="feature")
-    return values.groupBy("feature").agg(
-        F.expr("regr_count(_y, value) AS pairs"),
-        F.expr("try_divide(regr_sxy(_y, value), sqrt(regr_sxx(_y, value) * regr_syy(_y, value))) AS r"),
+    paired = values.selectExpr("feature", "IF(_y IS NULL, NULL, value) AS x", "IF(value IS NULL, NULL, _y) AS y")
+    # Extremes tell a constant exactly; its computed variance is often a little above zero.
+    r = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    return paired.groupBy("feature").agg(
+        F.expr("count(x) AS pairs"), F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {r}, NULL) AS r")
     )
 
 

@@ -106,7 +106,7 @@ def joint_density(
     grids = Summary(
         _with_share(extents, ())
         .selectExpr("*", "try_divide(_covar, _stddev_x * _stddev_y) AS _rho")
-        .where(f"1 - _rho * _rho > {double(_SINGULAR)}")
+        .where(f"_min_x < _max_x AND _min_y < _max_y AND 1 - _rho * _rho > {double(_SINGULAR)}")
         .selectExpr(
             *groups,
             "_rho",

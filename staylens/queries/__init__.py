@@ -2,5 +2,5 @@
 
 Each takes a session and ``sf_dir``, a folder that holds the tables as ``<name>.parquet``, and returns a
 DataFrame. Those that run a job give it a new output folder under ``spark.checkpoint.dir``. Where SQL can
-state a result, ``sql/<query>.sql`` states it for DuckDB, and the tests compare the two.
+state a result, ``<query>.sql`` beside the query states it for DuckDB, and the tests compare the two.
 """

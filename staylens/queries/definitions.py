@@ -3,14 +3,15 @@
 import re
 from pathlib import Path
 
-_FOLDER = Path(__file__).parent / "sql"
+_QUERIES = Path(__file__).parent
+_SHARED = _QUERIES / "shared"
 
 
 def sql_definitions() -> dict[str, str]:
     """Each definition by its query's name. ``{name}`` in a file stands for the subquery in ``shared/name.sql``."""
-    return {path.stem: _expanded(path) for path in sorted(_FOLDER.glob("*.sql"))}
+    return {path.stem: _expanded(path) for path in sorted(_QUERIES.glob("*/*.sql")) if path.parent != _SHARED}
 
 
 def _expanded(path: Path) -> str:
     statement = path.read_text(encoding="utf-8")
-    return re.sub(r"\{([a-z_]+)\}", lambda part: f"(\n{_expanded(_FOLDER / 'shared' / f'{part[1]}.sql')})", statement)
+    return re.sub(r"\{([a-z_]+)\}", lambda part: f"(\n{_expanded(_SHARED / f'{part[1]}.sql')})", statement)

@@ -9,7 +9,7 @@ from staylens.operators.columns import drop_missing
 from staylens.operators.evaluation import confusion_counts
 from staylens.operators.joins import latest_per_key
 from staylens.schema import EXPORT_SCHEMA, KEY, LABEL, SCORE_SCHEMA
-from staylens.storage import materialise, write_version
+from staylens.storage import materialise
 from staylens.streaming.keyed_table import KeyedTable
 from staylens.streaming.runner import Pace, read_stream, start
 
@@ -18,6 +18,10 @@ def customer_table(output: str) -> KeyedTable:
     return KeyedTable(f"{output}/customers", [KEY])
 
 
+def faulty_line_table(output: str) -> KeyedTable:
+    return KeyedTable(f"{output}/quarantine", ["line_id"])
+
+
 def latest_score_table(output: str) -> KeyedTable:
     return KeyedTable(output, [KEY, "model_name"])
 
@@ -34,7 +38,7 @@ def track_customers(spark: SparkSession, source: str, output: str, progress: str
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         lines = RawLines(materialise(changed.drop("_faulty_line")))
-        write_version(spark, f"{output}/quarantine", batch_id, lines.rejected().write.parquet)
+        faulty_line_table(output).upsert(lines.rejected(), batch_id)
         customer_table(output).upsert(lines.accepted(keep=EXPORT_ORDER), batch_id)
 
     return start(latest_per_key(keyed, [KEY, "_faulty_line"], EXPORT_ORDER), write_batch, progress, pace)
