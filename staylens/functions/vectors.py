@@ -26,6 +26,11 @@ def as_mllib_vector(rows: DataFrame, column: str = "features") -> DataFrame:
     return rows.withColumn(column, array_to_vector(column).alias(column, metadata=rows.schema[column].metadata))
 
 
+def having_vector(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose vector is not null. A plain filter would be pushed down and compute every vector twice."""
+    return rows.withColumn("_once", F.explode(F.when(F.col(column).isNotNull(), F.array(F.lit(0))))).drop("_once")
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()

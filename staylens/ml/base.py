@@ -10,6 +10,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultP
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staylens.functions.vectors import having_vector
 from staylens.schema import KEY, LABEL, SEED
 
 # The fold to leave out when a fit is to see every row.
@@ -118,7 +119,7 @@ class Classifier(Stage, Estimator):
         """Fit on ``rows`` without each of the folds, and add ``scores`` to ``held_out``, the rows of those folds."""
 
     def _usable(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(self["label_col"]).isNotNull() & F.col(self["features_col"]).isNotNull())
+        return having_vector(rows.where(F.col(self["label_col"]).isNotNull()), self["features_col"])
 
     def _training_columns(self) -> list[Column]:
         return [

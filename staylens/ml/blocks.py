@@ -32,8 +32,13 @@ def pack(value: object) -> pa.RecordBatch:
     return pa.record_batch({"packed": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
 
 
-def concatenate(blocks: list[Block]) -> Block:
-    return {name: np.concatenate([block[name] for block in blocks]) for name in blocks[0]}
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal entries begins in arrays that are sorted together."""
+    changes = np.zeros(len(keys[0]), bool)
+    changes[:1] = True
+    for key in keys:
+        changes[1:] |= key[1:] != key[:-1]
+    return changes.nonzero()[0]
 
 
 class Blocks:

@@ -9,6 +9,7 @@ models. Rows are binned once to a byte per feature. How the work is then divided
   the fits are divided among the tasks. The trees are the same, without hundreds of tiny jobs.
 """
 
+import itertools
 import pickle
 from collections.abc import Iterator
 from typing import Self
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from staylens.functions.probability import sigmoid
 from staylens.functions.vectors import feature_names, vector_function
 from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
-from staylens.ml.blocks import Block, Blocks, concatenate, pack, unpack
-from staylens.ml.boosting_steps import BoostingFit, GrowingTree, HistogramLayout, TreeRows
+from staylens.ml.blocks import Block, Blocks, pack, unpack
+from staylens.ml.boosting_steps import BoostingFit, GrowingTree, HistogramLayout, Leaves, TreeRows
 from staylens.ml.logistic import logistic
 from staylens.ml.trees import learn_bins, walk
 from staylens.ml.weighting import class_sizes, class_weights
@@ -33,6 +34,8 @@ Ensemble = list[np.ndarray]
 # Bounds the histograms of a scan, and the running margins that are cached with each row.
 _FITS_PER_SCAN = 48
 _TREES_PER_CHECKPOINT = 8
+# Small batches go down several trees together, in arrays that still fit the processor's cache.
+_PATHS_AT_ONCE = 12_000
 
 
 def _boost_by_scans(blocks: Blocks, layout: HistogramLayout, fits: list[BoostingFit]) -> list[Ensemble]:
@@ -41,7 +44,7 @@ def _boost_by_scans(blocks: Blocks, layout: HistogramLayout, fits: list[Boosting
     try:
         for tree_no in range(max(fit.rounds for fit in fits)):
             trees = {index: GrowingTree(fit, layout, tree_no) for index, fit in enumerate(fits) if tree_no < fit.rounds}
-            while asked := {index: (tree.so_far(), tree.wanted) for index, tree in trees.items() if tree.wanted}:
+            while asked := {index: (tree.splits, tree.wanted) for index, tree in trees.items() if tree.wanted}:
                 for index, sums in zip(asked, _sum_histograms(cached[-1], asked, fits, tree_no, layout.bins)):
                     trees[index].grow(sums)
             for index, tree in trees.items():
@@ -58,20 +61,20 @@ def _boost_by_scans(blocks: Blocks, layout: HistogramLayout, fits: list[Boosting
 def _sum_histograms(blocks: Blocks, asked: dict, fits: list[BoostingFit], tree_no: int, bins: int) -> list[np.ndarray]:
     def histograms(block: Block) -> list[np.ndarray]:
         return [
-            TreeRows(block, block["margins"][index], fits[index], tree_no, bins).histograms(tree, nodes)
-            for index, (tree, nodes) in asked.items()
+            TreeRows(block, block["margins"][index], fits[index], tree_no, bins).histograms(splits, nodes)
+            for index, (splits, nodes) in asked.items()
         ]
 
     return blocks.reduce(histograms, lambda left, right: list(map(np.add, left, right)))
 
 
 def _add_to_margins(blocks: Blocks, trees: dict[int, GrowingTree], checkpoint: bool) -> Blocks:
-    grown = {index: (tree.so_far(), tree.values()) for index, tree in trees.items()}
+    grown = {index: (tree.splits, tree.values()) for index, tree in trees.items()}
 
     def add(block: Block) -> Block:
         margins = block["margins"].copy()
-        for index, (tree, values) in grown.items():
-            margins[index] += values[walk(tree, block["codes"])]
+        for index, (splits, values) in grown.items():
+            margins[index] += Leaves(block).log_odds(splits, values)
         return block | {"margins": margins}
 
     return blocks.map(add, checkpoint)
@@ -83,17 +86,18 @@ def _boost_on_replicas(blocks: Blocks, layout: HistogramLayout, fits: list[Boost
     by_cost = sorted(enumerate(fits), key=lambda entry: -entry[1].rounds * (entry[1].leaves or entry[1].max_depth))
 
     def boost(rows: Block, fit: BoostingFit) -> Iterator[np.ndarray]:
-        rows = {name: values[rows["fold"] != fit.left_out] for name, values in rows.items()}
+        rows = {name: values.compress(rows["fold"] != fit.left_out, axis=-1) for name, values in rows.items()}
         margin = np.zeros(len(rows["lot"]))
         for tree_no in range(fit.rounds):
             tree, tree_rows = GrowingTree(fit, layout, tree_no), TreeRows(rows, margin, fit, tree_no, layout.bins)
             while tree.wanted:
-                tree.grow(tree_rows.histograms(tree.so_far(), tree.wanted))
-            margin += tree.values()[tree_rows.leaves(tree.so_far())]
+                tree.grow(tree_rows.histograms(tree.splits, tree.wanted))
+            margin += tree_rows.leaves.log_odds(tree.splits, tree.values())
             yield tree.finished()
 
     def run_lane(replica: pa.Table) -> pa.Table:
-        rows, lane = concatenate(list(unpack(replica.to_batches()))), replica["lane"][0].as_py()
+        parts, lane = list(unpack(replica.to_batches())), replica["lane"][0].as_py()
+        rows = {name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]}
         return pa.Table.from_batches([pack((index, list(boost(rows, fit)))) for index, fit in by_cost[lane::lanes]])
 
     replicas = blocks.frame.selectExpr("packed", f"explode(sequence(0, {lanes - 1})) AS lane")
@@ -106,11 +110,14 @@ def _running_margins(ensemble: Ensemble, points: np.ndarray) -> Iterator[np.ndar
     """The points' log odds before the first tree and after each one."""
     margin = np.zeros(len(points))
     yield margin
-    for nodes in ensemble:
-        feature, threshold, left, value, _ = np.ascontiguousarray(nodes.T)
-        tree = {"feature": feature.astype(int), "threshold": threshold, "left": left.astype(int)}
-        margin = margin + value[walk(tree, points)]
-        yield margin
+    for trees in itertools.batched(ensemble, 1 + _PATHS_AT_ONCE // (1 + len(points))):
+        sizes = list(map(len, trees))
+        roots, (feature, threshold, left, value, _) = np.cumsum(sizes) - sizes, np.vstack(trees).T.copy()
+        left = np.where(left > 0, left + roots.repeat(sizes), 0)
+        joined = {"feature": feature.astype(int), "threshold": threshold, "left": left.astype(int)}
+        for leaves in walk(joined, points, roots[:, None]):
+            margin = margin + value.take(leaves)
+            yield margin
 
 
 class BoostedTreesModel(ClassifierModel):

@@ -5,13 +5,17 @@ and best-first growth follow Ke et al. (2017).
 """
 
 import heapq
+import itertools
 from typing import NamedTuple
 
 import numpy as np
 
 from staylens.ml.blocks import Block
 from staylens.ml.logistic import logistic
-from staylens.ml.trees import Tree, to_bins, uniform, walk
+from staylens.ml.trees import to_bins, uniform
+
+# A node, its feature, the last bin that goes left, and its left child, which the right one follows.
+Split = tuple[int, int, int, int]
 
 _LEAST_GAIN = 1e-6
 # Slopes are rounded to this grid. Their sums are then exact, so partitioning cannot change a tree.
@@ -46,57 +50,72 @@ class HistogramLayout:
         self._bundles = [flags[start : start + bits] for start in range(0, len(flags), bits)]
         self._bit_is_clear = 1.0 - ((np.arange(bins)[:, None] >> np.arange(bits)) & 1)
         self._at_or_below = np.triu(np.ones((bins, bins)))
-        self.split_feature = np.concatenate([np.repeat(self._wide, bins), flags]).astype(int)
-        self.split_bin = np.concatenate([np.tile(np.arange(bins), len(self._wide)), np.zeros(len(flags), int)])
+        # Every possible split, as a feature and the last bin that goes left.
+        self.cuts = [*itertools.product(self._wide, range(bins)), *itertools.product(flags, [0])]
+        self.cut_features = np.array([feature for feature, _ in self.cuts])
 
     def encode(self, block: Block) -> Block:
-        """Replace a block's ``points`` by their bins (``codes``) and their histogram ``cells``."""
-        codes = to_bins(block.pop("points"), self.edges)
-        bundled = [codes[:, bundle] @ (1 << np.arange(len(bundle))) for bundle in self._bundles]
-        return block | {"codes": codes, "cells": np.column_stack([codes[:, self._wide], *bundled]).astype(np.uint8)}
+        """Replace a block's ``points`` by each feature's bins (``codes``) and each column's ``cells``."""
+        codes = to_bins(block.pop("points"), self.edges).T.copy()
+        bundled = [(1 << np.arange(len(bundle))) @ codes[bundle] for bundle in self._bundles]
+        return block | {"codes": codes, "cells": np.vstack([codes[self._wide], *bundled]).astype(np.uint8)}
 
     def left_sums(self, histograms: np.ndarray) -> np.ndarray:
         """What each possible split sends left, by figure and node. One more entry holds the node's total."""
         shape, wide = (*histograms.shape[:2], -1), len(self._wide)
         numbers = (histograms[:, :, :wide] @ self._at_or_below).reshape(shape)
         flags = (histograms[:, :, wide:] @ self._bit_is_clear).reshape(shape)
-        used = len(self.split_feature) - numbers.shape[2]
+        used = len(self.cuts) - numbers.shape[2]
         return np.concatenate([numbers, flags[:, :, :used], histograms[:, :, 0].sum(axis=2, keepdims=True)], axis=2)
 
 
+class Leaves:
+    """Which of a block's rows lie in each leaf of a growing tree."""
+
+    def __init__(self, block: Block):
+        self._codes, self._masks = block["codes"], {0: np.ones(len(block["lot"]), bool)}
+
+    def after(self, splits: list[Split]) -> dict[int, np.ndarray]:
+        for node, feature, threshold, first in splits[len(self._masks) - 1 :]:
+            inside = self._masks.pop(node)
+            self._masks[first] = inside & (self._codes[feature] <= threshold)
+            self._masks[first + 1] = inside ^ self._masks[first]
+        return self._masks
+
+    def log_odds(self, splits: list[Split], values: np.ndarray) -> np.ndarray:
+        """Each row's value, given one for every node."""
+        numbers = np.arange(len(values), dtype=np.min_scalar_type(len(values)))
+        return values.take(sum(mask.view(np.uint8) * numbers[node] for node, mask in self.after(splits).items()))
+
+
 class TreeRows:
     """A block's rows while one tree is grown on them."""
 
     def __init__(self, block: Block, margin: np.ndarray, fit: BoostingFit, tree_no: int, bins: int):
-        self._block, self._bins, self._counts_rows = block, bins, fit.min_leaf_rows > 0
+        self.leaves, self._cells, self._bins, self._counts_rows = Leaves(block), block["cells"], bins, fit.min_leaf_rows > 0
         self._used = block["fold"] != fit.left_out
         if fit.row_share < 1:
             self._used &= uniform(block["lot"], tree_no) < fit.row_share
         probability = logistic(margin)
-        weight = np.multiply(fit.class_weights, _SLOPE_GRID).take(block["label"])
+        weight = np.multiply(fit.class_weights, _SLOPE_GRID).take(block["label"]) * self._used
         slopes = np.column_stack([weight * (probability - block["label"]), weight * probability * (1 - probability)])
         # Gradient and curvature travel as one complex number, so that a single addition sums both.
-        self._slopes = (np.rint(slopes) / _SLOPE_GRID).view(complex).ravel()
-        self._position = None
+        self._slopes = (np.rint(slopes) * (1 / _SLOPE_GRID)).view(complex).ravel()
 
-    def leaves(self, tree: Tree) -> np.ndarray:
-        """Each row's leaf in the tree as grown so far."""
-        self._position = walk(tree, self._block["codes"], self._position)
-        return self._position
-
-    def histograms(self, tree: Tree, nodes: list[int]) -> np.ndarray:
+    def histograms(self, splits: list[Split], nodes: list[int]) -> np.ndarray:
         """Summed gradient, curvature and, if needed, rows; indexed by figure, node, column and bin."""
-        offsets = np.full(len(tree["left"]), -1)
-        offsets[nodes] = np.arange(len(nodes)) * self._bins
-        offsets = offsets[self.leaves(tree)]
-        rows = np.flatnonzero((offsets >= 0) & self._used)
-        cells, slopes = np.add(self._block["cells"].take(rows, axis=0).T, offsets[rows], order="C"), self._slopes[rows]
+        cells, slopes, counted = self._cells, self._slopes, None if self._used.all() else self._used
+        if splits:
+            masks = self.leaves.after(splits)
+            members = [(masks[node] & self._used).nonzero()[0] for node in nodes]
+            rows, offsets = np.concatenate(members), (np.arange(len(nodes)) * self._bins).repeat(list(map(len, members)))
+            cells, slopes, counted = cells.take(rows, axis=1) + offsets, slopes.take(rows), None
         sums = np.zeros((len(cells), len(nodes) * self._bins), complex)
         for column, column_cells in zip(sums, cells):
             np.add.at(column, column_cells, slopes)
         figures = [sums.real, sums.imag]
         if self._counts_rows:
-            figures.append([np.bincount(column_cells, minlength=sums.shape[1]) for column_cells in cells])
+            figures.append([np.bincount(column_cells, counted, sums.shape[1]) for column_cells in cells])
         return np.array(figures).reshape(len(figures), len(cells), len(nodes), self._bins).swapaxes(1, 2)
 
 
@@ -113,13 +132,9 @@ class GrowingTree:
         self._features = self._draw(np.arange(len(layout.edges)), fit.tree_columns)
         self._split, self._left, self._gain, self._value = [0], [0], [0.0], [0.0]
         self._chosen, self._siblings, self._parent_sums = [], [], None
+        self.splits: list[Split] = []
         self.wanted = [0]
 
-    def so_far(self) -> Tree:
-        split = np.array(self._split)
-        feature, threshold = self._layout.split_feature[split], self._layout.split_bin[split]
-        return {"feature": feature, "threshold": threshold, "left": np.array(self._left)}
-
     def grow(self, histograms: np.ndarray) -> None:
         fit, level = self._fit, self.wanted + self._siblings
         sums = self._layout.left_sums(histograms)
@@ -143,6 +158,7 @@ class GrowingTree:
             if node not in chosen:
                 continue
             first = self._left[node] = len(self._left)
+            self.splits.append((node, *self._layout.cuts[self._split[node]], first))
             self._split += [0, 0]
             self._left += [0, 0]
             self._gain += [0.0, 0.0]
@@ -155,7 +171,7 @@ class GrowingTree:
         self._parent_sums = sums[:, parents]
 
     def values(self) -> np.ndarray:
-        """The log odds at each node of ``so_far``; nodes under an undone split repeat its value."""
+        """The log odds at each node; nodes under an undone split repeat its value."""
         values, chosen = list(self._value), set(self._chosen)
         for node, first in enumerate(self._left):
             if first and node not in chosen:
@@ -167,9 +183,8 @@ class GrowingTree:
         listed, chosen, nodes = [0], set(self._chosen), []
         for node in listed:
             if node in chosen:
-                feature = self._layout.split_feature[self._split[node]]
-                threshold = self._layout.edges[feature][self._layout.split_bin[self._split[node]]]
-                nodes.append((feature, threshold, len(listed), 0.0, self._gain[node]))
+                feature, last_bin = self._layout.cuts[self._split[node]]
+                nodes.append((feature, self._layout.edges[feature][last_bin], len(listed), 0.0, self._gain[node]))
                 listed += [self._left[node], self._left[node] + 1]
             else:
                 nodes.append((0, 0.0, 0, self._value[node], 0.0))
@@ -182,7 +197,7 @@ class GrowingTree:
         allowed = np.minimum(left[1], right[1]) >= max(fit.min_child_weight, 1 / _SLOPE_GRID)
         if fit.min_leaf_rows:
             allowed &= np.minimum(left[2], right[2]) >= fit.min_leaf_rows
-        allowed[:, :-1] &= offered[self._layout.split_feature]
+        allowed[:, :-1] &= offered[self._layout.cut_features]
         merit = self._merit(left) + self._merit(right)
         gains = (merit - merit[:, -1:]) * allowed
         return gains[:, :-1].argmax(axis=1), gains.max(axis=1)

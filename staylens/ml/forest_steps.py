@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from staylens.ml.blocks import Block
+from staylens.ml.blocks import Block, run_starts
 from staylens.ml.trees import Tree, scramble, uniform, walk
 
 # How often a bootstrap draws a row is Poisson with mean 1. Over 15 copies has odds of 1e-14.
@@ -49,17 +49,17 @@ def count_cells(
     keys += ((slots * per_node << shift) + draws).astype(kind)
     keys += np.arange(per_node, dtype=kind)[:, None] << shift
     keys = np.sort(keys, axis=None)
-    runs = _run_starts(keys)
+    runs = run_starts(keys)
     cells, repeats = keys[runs] >> _DRAW_BITS, np.diff(runs, append=len(keys))
     counts = _COUNTS_OF_DRAW.take(keys[runs] & (1 << _DRAW_BITS) - 1, axis=1) * repeats
-    starts = _run_starts(cells)
+    starts = run_starts(cells)
     ends = np.append(starts[1:], len(cells)) - 1
     return cells[starts].astype(np.int64), np.diff(counts.cumsum(axis=1).take(ends, axis=1), prepend=0)
 
 
 def best_splits(cells: np.ndarray, counts: np.ndarray, rules: SplitRules) -> np.ndarray:
     """For each node that can be split, a row of its slot, the best candidate, the threshold and the left counts."""
-    starts = _run_starts(cells >> _BIN_BITS)
+    starts = run_starts(cells >> _BIN_BITS)
     lengths = np.diff(starts, append=len(cells))
     running = np.zeros((3, len(cells) + 1), np.int64)
     np.cumsum(counts, axis=1, out=running[:, 1:])
@@ -76,9 +76,9 @@ def best_splits(cells: np.ndarray, counts: np.ndarray, rules: SplitRules) -> np.
         return (stayers * stayers + leavers * leavers) / (stayers + leavers)
 
     merit, slots = purity(left) + purity(right), slot_of(cells[cuts], rules)
-    nodes = _run_starts(slots)
+    nodes = run_starts(slots)
     best = np.flatnonzero(merit == np.repeat(np.maximum.reduceat(merit, nodes), np.diff(nodes, append=len(slots))))
-    best = best[_run_starts(slots[best])]
+    best = best[run_starts(slots[best])]
     below, above = cells[cuts[best]], cells[cuts[best] + 1]
     threshold = (below + above - 1) // 2 % (1 << _BIN_BITS)
     return np.column_stack([slots[best], (below >> _BIN_BITS) % rules.candidates, threshold, left[:, best].T])
@@ -88,10 +88,6 @@ def slot_of(cells: np.ndarray, rules: SplitRules) -> np.ndarray:
     return (cells >> _BIN_BITS) // rules.candidates
 
 
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-
-
 class GrowingTree:
     """A tree that grows level by level. ``open`` lists the nodes that are still to be split."""
 
@@ -146,7 +142,7 @@ class GrowingTree:
 
 def grow_subtree(key: int, codes: np.ndarray, draws: np.ndarray, rules: SplitRules) -> Tree:
     """Grow everything below a node whose rows fit in one task."""
-    tree, position = GrowingTree(key, total_counts(draws), rules), None
+    tree, position = GrowingTree(key, total_counts(draws), rules), 0
     while tree.open.size:
         position = walk(tree.nodes, codes, position)
         slots = tree.slots()[position]

@@ -12,7 +12,7 @@ from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.vectors import centre_distances
+from staylens.functions.vectors import centre_distances, having_vector
 from staylens.ml.base import Setting, Stage
 from staylens.ml.blocks import Blocks
 from staylens.schema import KEY, SEED
@@ -107,14 +107,14 @@ def fit_clusterings(
 ) -> list[Clustering]:
     """One converged clustering of the non-null vectors for every k."""
     points = rows.select(F.col(features).alias("points"), F.xxhash64(key, F.lit(seed)).alias("lot"))
-    with Blocks.of(points.where("points IS NOT NULL")) as blocks:
+    with Blocks.of(having_vector(points, "points")) as blocks:
         sample, _ = blocks.sample(_SEEDING_ROWS)
         return lloyd(blocks, [starting_centres(sample, k, seed) for k in ks], MOST_PASSES, TOLERANCE)
 
 
 def refine_centres(rows: DataFrame, centres: np.ndarray, passes: int, features: str = "features") -> Clustering:
     """Run Lloyd's algorithm from given centres. A centre that attracts no row stays where it is."""
-    with Blocks.of(rows.select(F.col(features).alias("points")).where("points IS NOT NULL")) as blocks:
+    with Blocks.of(having_vector(rows, features).select(F.col(features).alias("points"))) as blocks:
         if not blocks.frame.count():
             return Clustering(centres, 0.0, np.zeros(len(centres), np.int64), centres)
         return lloyd(blocks, [centres], passes, tolerance=0)[0]

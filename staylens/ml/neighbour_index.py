@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.vectors import to_matrix, to_vectors
+from staylens.functions.vectors import having_vector, to_matrix, to_vectors
 from staylens.ml.base import NO_FOLD
 from staylens.ml.kmeans import squared_distances, starting_centres
 from staylens.operators.joins import Summary, cogroup_in_lanes
@@ -102,7 +102,7 @@ def knn_join(
 
     def points(rows: DataFrame, fold: int, *carried: F.Column) -> DataFrame:
         chosen = rows.select(F.col(key).alias("id"), F.col(features).alias("point"), F.lit(fold).alias("fold"), *carried)
-        return chosen.where("point IS NOT NULL")
+        return having_vector(chosen, "point")
 
     index = NeighbourIndex.build(points(members, 0, F.col(label).alias("label")), k)
     return (

@@ -43,15 +43,15 @@ def uniform(keys: np.ndarray, salt: int) -> np.ndarray:
     return (scramble(keys, salt) >> 11) * 2.0**-53
 
 
-def walk(tree: Tree, rows: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-    """The leaf that each row of the matrix reaches, from the root or from its ``start`` node."""
+def walk(tree: Tree, rows: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
+    """The leaf that each row of the matrix reaches from ``start``: one node, one per row, or a column of several."""
     feature, threshold, left = tree["feature"], tree["threshold"], tree["left"]
-    values, is_inner = rows.ravel(), left > 0
-    position = np.zeros(len(rows), np.intp) if start is None else start.copy()
-    moving = np.flatnonzero(is_inner[position])
+    values, is_inner, reached = rows.ravel(), left > 0, np.zeros(len(rows), np.intp) + start
+    position, offsets = reached.ravel(), np.broadcast_to(np.arange(len(rows)) * rows.shape[1], reached.shape).ravel()
+    moving = is_inner.take(position).nonzero()[0]
     while moving.size:
-        node = position[moving]
-        node = np.add(left[node], values[moving * rows.shape[1] + feature[node]] > threshold[node], dtype=np.intp)
-        position[moving] = node
-        moving = moving.compress(is_inner[node])
-    return position
+        node = position.take(moving)
+        goes_right = values.take(offsets.take(moving) + feature.take(node)) > threshold.take(node)
+        position[moving] = node = np.add(left.take(node), goes_right, dtype=np.intp)
+        moving = moving.compress(is_inner.take(node))
+    return reached

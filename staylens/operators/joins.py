@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.sql import quoted
+from staylens.session import task_count
 from staylens.storage import materialise
 
 BROADCAST_ROWS = 50_000
@@ -98,7 +99,9 @@ def cogroup_in_lanes(
     lanes = Summary(visitors.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {lane_rows})) AS _lanes")))
     left = lanes.attach(visitors, on).withColumn("_lane", F.expr(f"int(pmod(xxhash64({visitor_id}), _lanes))"))
     right = lanes.attach(hosts, on).withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
-    grouped = [side.drop("_lanes").groupBy(*on, "_lane") for side in (left, right)]
+    # The work is heavy for its bytes, so the partitions are fixed rather than left to be merged by size.
+    tasks = task_count(visitors.sparkSession)
+    grouped = [side.drop("_lanes").repartition(tasks, *on, "_lane").groupBy(*on, "_lane") for side in (left, right)]
     return grouped[0].cogroup(grouped[1]).applyInArrow(meet, schema)
 
 

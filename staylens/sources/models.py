@@ -1,12 +1,18 @@
 """Saved models: Spark ML folders, and the flat tables in which models are exchanged with other markets."""
 
+from functools import partial
+from operator import call
+
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from staylens.ml.boosting import BoostedTreesModel
 from staylens.ml.features import Feature, FeatureModel
 from staylens.ml.logistic import INTERCEPT, LogisticModel
 from staylens.schema import ADDONS, ATTRIBUTES, CATEGORIES, FLAGS, NUMBERS
+from staylens.session import map_concurrently
 from staylens.sources.tables import load, table_path
 from staylens.storage import current, exists, publish
 
@@ -16,15 +22,24 @@ MOST_MODEL_ROWS = 1_000_000
 
 def save_model(model: Transformer, folder: str) -> None:
     """Publish a fitted model, replacing the earlier one. A stream that is serving that one is not disturbed."""
-    whole = model if isinstance(model, PipelineModel) else PipelineModel([model])
-    publish(SparkSession.active(), folder, whole.save)
+    spark, whole = SparkSession.active(), model if isinstance(model, PipelineModel) else PipelineModel([model])
+
+    def write(path: str) -> None:
+        # The same files as ``whole.save(path)``, which would run one small job after another.
+        listing = {"stageUids": [stage.uid for stage in whole.stages], "language": "Python"}
+        parts = [partial(stage.save, place) for stage, place in zip(whole.stages, _stage_paths(path, listing))]
+        parts.append(partial(DefaultParamsWriter.saveMetadata, whole, path, spark, paramMap=listing))
+        map_concurrently(spark, call, parts)
+
+    publish(spark, folder, write)
 
 
 def load_model(spark: SparkSession, location: str) -> PipelineModel:
     """A feature transform with its classifier, from ``save_model`` or from a folder of model tables."""
     path = current(spark, location)
     if exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path)
+        stages = _stage_paths(path, DefaultParamsReader.loadMetadata(path, spark)["paramMap"])
+        return PipelineModel(map_concurrently(spark, lambda place: DefaultParamsReader.loadParamsInstance(place, spark), stages))
     features = load_features(spark, location)
     return PipelineModel([features, read_weight_table(spark, path, features.names)])
 
@@ -33,7 +48,7 @@ def load_features(spark: SparkSession, location: str) -> FeatureModel:
     """Only the feature transform of a saved model."""
     path = current(spark, location)
     if exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path).stages[0]
+        return load_model(spark, path).stages[0]
     if not exists(spark, table_path(path, "model_inputs")):
         raise FileNotFoundError(f"There is no saved model at {location}.")
     return read_feature_table(spark, path)
@@ -79,6 +94,11 @@ def read_tree_table(spark: SparkSession, folder: str, names: list[str]) -> Boost
     return BoostedTreesModel(names=names, trees=trees)
 
 
+def _stage_paths(path: str, listing: dict) -> list[str]:
+    uids = listing["stageUids"]
+    return [PipelineSharedReadWrite.getStagePath(uid, index, len(uids), f"{path}/stages") for index, uid in enumerate(uids)]
+
+
 def _feature_of(row: Row) -> Feature:
     if row.feature in ATTRIBUTES:
         return Feature(row.feature, None, row.mean, row.deviation)
