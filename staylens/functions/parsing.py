@@ -1,13 +1,18 @@
-"""Parsers for raw billing values.
+"""Parsers for raw billing values. Each takes a column name and gives SQL. Case matters and nothing is trimmed."""
 
-Each takes a column name and gives the SQL of its clean value, which is null for anything that is not of the
-expected form. Case matters and nothing is trimmed.
-"""
+from typing import NamedTuple
 
 from staylens.functions.sql import quoted
 
-INTEGER = r"r'\A-?[0-9]+\z'"
-PLAIN_DECIMAL = r"r'\A-?[0-9]+(\.[0-9]+)?\z'"
+_INTEGER = r"r'\A-?[0-9]+\z'"
+_PLAIN_DECIMAL = r"r'\A-?[0-9]+(\.[0-9]+)?\z'"
+
+
+class Parsed(NamedTuple):
+    """Whether a non-null raw value has the expected form, and its clean value if so. Null stays null."""
+
+    is_valid: str
+    value: str
 
 
 def is_placeholder(name: str) -> str:
@@ -15,27 +20,30 @@ def is_placeholder(name: str) -> str:
     return f"(startswith({quoted(name)}, 'No ') AND {quoted(name)} != 'No ')"
 
 
-def category(name: str) -> str:
-    return f"IF({is_placeholder(name)}, 'No', {quoted(name)})"
+def category(name: str) -> Parsed:
+    return Parsed("true", f"IF({is_placeholder(name)}, 'No', {quoted(name)})")
 
 
-def yes_no(name: str) -> str:
+def yes_no(name: str) -> Parsed:
     raw = quoted(name)
-    return f"CASE WHEN {raw} = 'Yes' THEN true WHEN {raw} = 'No' OR {is_placeholder(name)} THEN false END"
+    return Parsed(f"({raw} = 'Yes' OR {raw} = 'No' OR {is_placeholder(name)})", f"({raw} = 'Yes')")
 
 
-def one_zero(name: str) -> str:
-    return f"CASE CAST({quoted(name)} AS STRING) WHEN '1' THEN true WHEN '0' THEN false END"
+def one_zero(name: str) -> Parsed:
+    raw = f"string({quoted(name)})"
+    return Parsed(f"({raw} IN ('1', '0'))", f"({raw} = '1')")
 
 
-def integer(name: str) -> str:
-    return f"IF({quoted(name)} RLIKE {INTEGER}, try_cast({quoted(name)} AS BIGINT), NULL)"
+def integer(name: str) -> Parsed:
+    value = f"try_cast({quoted(name)} AS BIGINT)"
+    return Parsed(f"({quoted(name)} RLIKE {_INTEGER} AND {value} IS NOT NULL)", value)
 
 
-def decimal(name: str) -> str:
-    return f"IF({quoted(name)} RLIKE {PLAIN_DECIMAL}, try_cast({quoted(name)} AS DOUBLE), NULL)"
+def decimal(name: str) -> Parsed:
+    return Parsed(f"({quoted(name)} RLIKE {_PLAIN_DECIMAL})", f"try_cast({quoted(name)} AS DOUBLE)")
 
 
-def amount(name: str) -> str:
+def amount(name: str) -> Parsed:
     """A decimal, or 0 for the single space that billing writes before the first invoice."""
-    return f"IF({quoted(name)} = ' ', 0D, {decimal(name)})"
+    is_blank, number = f"{quoted(name)} = ' '", decimal(name)
+    return Parsed(f"({is_blank} OR {number.is_valid})", f"IF({is_blank}, 0D, {number.value})")

@@ -1,17 +1,19 @@
 """What the stages have in common."""
 
+import json
 from abc import abstractmethod
 from collections.abc import Sequence
 from typing import Any, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLWritable, MLWriter
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.vectors import having_vector
 from staylens.schema import KEY, LABEL, SEED
+from staylens.storage import write_file
 
 # The fold to leave out when a fit is to see every row.
 NO_FOLD = -1
@@ -28,11 +30,15 @@ class Setting(Param):
         self.name = name
 
 
-class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
-    """A stage whose settings are keyword arguments, read as ``stage["name"]`` and saved as JSON."""
+class Stage(Params, MLReadable, MLWritable):
+    """A stage whose settings are keyword arguments, read as ``stage["name"]``, and saved in Spark ML's format.
 
-    def __init__(self, **settings: Any):
+    Learned state that grows with the data is not a setting. It is kept in ``tables``, which are saved as Parquet.
+    """
+
+    def __init__(self, tables: dict[str, DataFrame] | None = None, **settings: Any):
         super().__init__()
+        self.tables = tables or {}
         self._setDefault(**{setting.name: setting.default for setting in self.params})
         self._set(**settings)
 
@@ -43,36 +49,43 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
         """A copy with some settings changed."""
         return self.copy({self.getParam(name): value for name, value in settings.items()})
 
+    def write(self) -> MLWriter:
+        return _StageWriter(self)
 
-class StageWithTables(Stage):
-    """A stage whose learned state grows with the data, and so lives in DataFrames saved as Parquet."""
-
-    table_names: tuple[str, ...] = ()
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _StageReader(cls)
 
-    def __init__(self, tables: dict[str, DataFrame] | None = None, **settings: Any):
-        super().__init__(**settings)
-        self.tables = tables or {}
 
-    def write(self) -> DefaultParamsWriter:
-        return _TableWriter(self)
+def save_metadata(spark: SparkSession, stage: Params, path: str, settings: dict, **others: Any) -> None:
+    """Write the file that Spark ML loads a stage from. Its own writer would run a Python job for this one line."""
+    metadata = {
+        "class": f"{type(stage).__module__}.{type(stage).__name__}",
+        "sparkVersion": spark.version,
+        "uid": stage.uid,
+        "paramMap": settings,
+        "defaultParamMap": {},
+    }
+    write_file(spark, f"{path}/metadata/part-00000", json.dumps(metadata | others))
 
-    @classmethod
-    def read(cls) -> DefaultParamsReader:
-        return _TableReader(cls)
 
+class _StageWriter(MLWriter):
+    def __init__(self, stage: Stage):
+        super().__init__()
+        self.stage = stage
 
-class _TableWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
-        super().saveImpl(path)
-        for name, table in self.instance.tables.items():
+        for name, table in self.stage.tables.items():
             table.write.parquet(f"{path}/{name}")
+        settings = {setting.name: value for setting, value in self.stage.extractParamMap().items()}
+        save_metadata(self.sparkSession, self.stage, path, settings, tables=list(self.stage.tables))
 
 
-class _TableReader(DefaultParamsReader):
-    def load(self, path: str) -> StageWithTables:
-        stage = super().load(path)
-        stage.tables = {name: self.sparkSession.read.parquet(f"{path}/{name}") for name in stage.table_names}
-        return stage
+class _StageReader(DefaultParamsReader):
+    def load(self, path: str) -> Stage:
+        metadata = self.loadMetadata(path, self.sparkSession)
+        tables = {name: self.sparkSession.read.parquet(f"{path}/{name}") for name in metadata["tables"]}
+        return self.cls(tables, **metadata["paramMap"])._resetUid(metadata["uid"])
 
 
 class ClassifierModel(Stage, Model):
@@ -103,7 +116,7 @@ class Classifier(Stage, Estimator):
         """
         variants = [self.using(**candidate) for candidate in candidates]
         rows, left_out = self._usable(rows), list(range(folds)) if isinstance(folds, int) else folds
-        scored = self._score_out_of_fold(rows, rows.where(F.col("fold").isin(left_out)), variants, left_out)
+        scored = self._score_folds(rows, rows.where(F.col("fold").isin(left_out)), variants, left_out)
         return scored.select(self["key_col"], self["label_col"], "fold", "scores")
 
     def _fit(self, rows: DataFrame) -> ClassifierModel:
@@ -115,7 +128,7 @@ class Classifier(Stage, Estimator):
         """Fit on every row."""
 
     @abstractmethod
-    def _score_out_of_fold(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
+    def _score_folds(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
         """Fit on ``rows`` without each of the folds, and add ``scores`` to ``held_out``, the rows of those folds."""
 
     def _usable(self, rows: DataFrame) -> DataFrame:

@@ -99,15 +99,3 @@ class Blocks:
         if not summaries:
             raise ValueError("There are no rows to learn from.")
         return reduce(merge, summaries)
-
-    def sample(self, size: int) -> tuple[np.ndarray, int]:
-        """The ``points`` of the ``size`` rows with the lowest ``lot``, and the number of all rows."""
-
-        def lowest(lots: np.ndarray, points: np.ndarray, count: int) -> tuple:
-            chosen = np.argsort(lots, kind="stable")[:size]
-            return lots[chosen], points[chosen], count
-
-        def merge(left: tuple, right: tuple) -> tuple:
-            return lowest(np.concatenate([left[0], right[0]]), np.vstack([left[1], right[1]]), left[2] + right[2])
-
-        return self.reduce(lambda block: lowest(block["lot"], block["points"], len(block["lot"])), merge)[1:]

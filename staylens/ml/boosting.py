@@ -25,8 +25,8 @@ from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
 from staylens.ml.blocks import Block, Blocks, pack, unpack
 from staylens.ml.boosting_steps import BoostingFit, GrowingTree, HistogramLayout, Leaves, TreeRows
 from staylens.ml.logistic import logistic
-from staylens.ml.trees import learn_bins, walk
-from staylens.ml.weighting import class_sizes, class_weights
+from staylens.ml.outline import outline
+from staylens.ml.trees import SAMPLED_PER_BIN, learn_bins, walk
 
 # One matrix per tree, with a row of feature, threshold, left child, value and gain for each node.
 Ensemble = list[np.ndarray]
@@ -39,11 +39,17 @@ _PATHS_AT_ONCE = 12_000
 
 
 def _boost_by_scans(blocks: Blocks, layout: HistogramLayout, fits: list[BoostingFit]) -> list[Ensemble]:
+    groups = itertools.batched(fits, _FITS_PER_SCAN)
+    return [ensemble for group in groups for ensemble in _boost_together(blocks, layout, list(group))]
+
+
+def _boost_together(blocks: Blocks, layout: HistogramLayout, fits: list[BoostingFit]) -> list[Ensemble]:
     ensembles = [[] for _ in fits]
     cached = [blocks.map(lambda block: block | {"margins": np.zeros((len(fits), len(block["lot"])))})]
     try:
         for tree_no in range(max(fit.rounds for fit in fits)):
-            trees = {index: GrowingTree(fit, layout, tree_no) for index, fit in enumerate(fits) if tree_no < fit.rounds}
+            unfinished = (index for index, fit in enumerate(fits) if tree_no < fit.rounds)
+            trees = {index: GrowingTree(fits[index], layout, tree_no) for index in unfinished}
             while asked := {index: (tree.splits, tree.wanted) for index, tree in trees.items() if tree.wanted}:
                 for index, sums in zip(asked, _sum_histograms(cached[-1], asked, fits, tree_no, layout.bins)):
                     trees[index].grow(sums)
@@ -82,8 +88,6 @@ def _add_to_margins(blocks: Blocks, trees: dict[int, GrowingTree], checkpoint: b
 
 def _boost_on_replicas(blocks: Blocks, layout: HistogramLayout, fits: list[BoostingFit]) -> list[Ensemble]:
     lanes = min(len(fits), blocks.frame.sparkSession.sparkContext.defaultParallelism)
-    # Dealing out the fits from costly to cheap gives every lane a similar load.
-    by_cost = sorted(enumerate(fits), key=lambda entry: -entry[1].rounds * (entry[1].leaves or entry[1].max_depth))
 
     def boost(rows: Block, fit: BoostingFit) -> Iterator[np.ndarray]:
         rows = {name: values.compress(rows["fold"] != fit.left_out, axis=-1) for name, values in rows.items()}
@@ -98,7 +102,8 @@ def _boost_on_replicas(blocks: Blocks, layout: HistogramLayout, fits: list[Boost
     def run_lane(replica: pa.Table) -> pa.Table:
         parts, lane = list(unpack(replica.to_batches())), replica["lane"][0].as_py()
         rows = {name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]}
-        return pa.Table.from_batches([pack((index, list(boost(rows, fit)))) for index, fit in by_cost[lane::lanes]])
+        own = range(lane, len(fits), lanes)
+        return pa.Table.from_batches([pack((index, list(boost(rows, fits[index])))) for index in own])
 
     replicas = blocks.frame.selectExpr("packed", f"explode(sequence(0, {lanes - 1})) AS lane")
     fitted = replicas.repartitionById(lanes, "lane").groupBy("lane").applyInArrow(run_lane, "packed binary")
@@ -127,7 +132,8 @@ class BoostedTreesModel(ClassifierModel):
 
     def splits(self) -> list[tuple[str, float]]:
         """The feature and gain of every split."""
-        return [(self["names"][int(feature)], gain) for tree in self["trees"] for feature, _, left, _, gain in tree if left]
+        nodes = itertools.chain(*self["trees"])
+        return [(self["names"][int(feature)], gain) for feature, _, left, _, gain in nodes if left]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         ensemble = [np.array(tree, float) for tree in self["trees"]]
@@ -137,7 +143,7 @@ class BoostedTreesModel(ClassifierModel):
             return margin
 
         margin = self["margin_col"] or "_margin"
-        summed = rows.withColumn(margin, vector_function(tree_margin, False)(self["features_col"]))
+        summed = rows.withColumn(margin, vector_function(tree_margin, returns_vector=False)(self["features_col"]))
         return summed.withColumn(self["probability_col"], sigmoid(F.col(margin))).drop("_margin")
 
 
@@ -165,7 +171,7 @@ class BoostedTreesClassifier(Classifier):
         names = feature_names(rows, self["features_col"])
         return BoostedTreesModel(names=names, trees=[nodes.tolist() for nodes in ensemble])
 
-    def _score_out_of_fold(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
+    def _score_folds(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
         ensembles, places = self._fit_many(rows, variants, folds)
         # The grid bounds the number and size of the trees, whatever the number of rows.
         shared = rows.sparkSession.sparkContext.broadcast(ensembles)
@@ -184,7 +190,8 @@ class BoostedTreesClassifier(Classifier):
                 margins[fold == number] = np.transpose([stages[stage] for stage in wanted])
             return logistic(margins)
 
-        return held_out.withColumn("scores", vector_function(boosted_scores, True)(self["features_col"], "fold"))
+        scores = vector_function(boosted_scores, returns_vector=True)
+        return held_out.withColumn("scores", scores(self["features_col"], "fold"))
 
     def _fit_many(self, rows: DataFrame, variants: list[Self], left_out: list[int]) -> tuple[list[list], list[int]]:
         """For each left-out fold the distinct ensembles, and each variant's place among them.
@@ -195,22 +202,22 @@ class BoostedTreesClassifier(Classifier):
         for recipe, variant in zip(recipes, variants):
             longest[recipe] = max(longest.get(recipe, 0), variant["rounds"])
         with Blocks.of(rows.select(*self._training_columns())) as blocks:
-            edges, count = learn_bins(blocks, self["bins"])
-            layout = HistogramLayout(edges, self["bins"])
-            fits = [
-                fit._replace(left_out=fold, class_weights=tuple(class_weights(sizes, weighting)), rounds=trees)
-                for fold, sizes in zip(left_out, class_sizes(blocks, left_out)[0])
-                for (fit, weighting), trees in longest.items()
+            seen = outline(blocks, SAMPLED_PER_BIN * self["bins"], left_out)
+            layout = HistogramLayout(learn_bins(seen.sample, self["bins"]), self["bins"])
+            by_fold = [
+                [
+                    fit._replace(left_out=fold, class_weights=tuple(seen.class_weights(fold, weighting)), rounds=trees)
+                    for (fit, weighting), trees in longest.items()
+                ]
+                for fold in left_out
             ]
+            # In this order, fits that share scans end together, and fits dealt to tasks load them evenly.
+            fits = sorted(itertools.chain(*by_fold), key=lambda fit: -fit.rounds * (fit.leaves or fit.max_depth))
+            is_small = seen.rows * len(layout.edges) <= self["replicate_bytes"]
             with blocks.map(layout.encode) as binned:
-                if count * len(edges) <= self["replicate_bytes"]:
-                    fitted = _boost_on_replicas(binned, layout, fits)
-                else:
-                    groups = (fits[start : start + _FITS_PER_SCAN] for start in range(0, len(fits), _FITS_PER_SCAN))
-                    fitted = [ensemble for group in groups for ensemble in _boost_by_scans(binned, layout, group)]
+                fitted = dict(zip(fits, (_boost_on_replicas if is_small else _boost_by_scans)(binned, layout, fits)))
         places = {recipe: place for place, recipe in enumerate(longest)}
-        by_fold = [fitted[start : start + len(longest)] for start in range(0, len(fitted), len(longest))]
-        return by_fold, [places[recipe] for recipe in recipes]
+        return [[fitted[fit] for fit in own] for own in by_fold], [places[recipe] for recipe in recipes]
 
     def _recipe(self) -> tuple[BoostingFit, str]:
         """The settings that shape each tree, and the name of the class weights."""

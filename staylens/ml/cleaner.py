@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from staylens.functions import parsing
 from staylens.functions.sql import quoted, text
 from staylens.ml.base import Setting, Stage
-from staylens.operators.columns import CATEGORICAL, NUMERIC, columns_with_role, require_columns
+from staylens.operators.cleaning import collapse_placeholders
+from staylens.operators.columns import CATEGORICAL, NUMERIC, columns_with_role, melt, require_columns
 from staylens.schema import KEY
 
 _PARSERS = {"yes_no": parsing.yes_no, "one_zero": parsing.one_zero, "amount": parsing.amount}
+_FLAG_PAIRS = {frozenset({"Yes", "No"}): "yes_no", frozenset({"1", "0"}): "one_zero"}
 
 
 class TableCleanerModel(Stage, Model):
@@ -28,9 +30,10 @@ class TableCleanerModel(Stage, Model):
 
         def cleaned(name: str) -> str:
             if name not in parsers:
-                return parsing.category(name) if name in texts else quoted(name)
+                return parsing.category(name).value if name in texts else quoted(name)
             failure = f"raise_error(concat('Invalid ', {text(name)}, ': ', {quoted(name)}))"
-            return f"IF({quoted(name)} IS NULL, NULL, coalesce({_PARSERS[parsers[name]](name)}, {failure}))"
+            parsed = _PARSERS[parsers[name]](name)
+            return f"IF({quoted(name)} IS NULL OR {parsed.is_valid}, {parsed.value}, {failure})"
 
         ordered = sorted(rows.columns, key=lambda name: (name != self["key_col"], name in self["flags"]))
         return rows.selectExpr(*(f"{cleaned(name)} AS {quoted(name)}" for name in ordered))
@@ -45,13 +48,12 @@ class TableCleaner(Stage, Estimator):
 
     def _fit(self, rows: DataFrame) -> TableCleanerModel:
         others = [self["key_col"], *self["keep_text"], *self["amounts"]]
-        trials = [(name, "yes_no") for name in columns_with_role(rows, CATEGORICAL, exclude=others)]
-        trials += [(name, "one_zero") for name in columns_with_role(rows, CATEGORICAL, NUMERIC, exclude=others)]
-
-        def is_flag(name: str, parser: str) -> str:
-            value = _PARSERS[parser](name)
-            return f"count({value}) = count({quoted(name)}) AND min({value}) != max({value})"
-
-        verdicts = rows.selectExpr(*(is_flag(*trial) for trial in trials)).first() if trials else []
-        flags = dict(trial for trial, holds in zip(trials, verdicts) if holds)
+        names, flags = columns_with_role(rows, CATEGORICAL, NUMERIC, exclude=others), {}
+        if names:
+            values = collapse_placeholders(melt(rows, names, "STRING").dropna(), exclude=["column_name"])
+            # All other values count as one, so at most five per column are collected.
+            token = "IF(value IN ('Yes', 'No', '1', '0'), value, 'other') AS token"
+            seen = values.selectExpr("column_name", token).distinct().collect()
+            found = {name: frozenset(row.token for row in seen if row.column_name == name) for name in names}
+            flags = {name: _FLAG_PAIRS[pair] for name, pair in found.items() if pair in _FLAG_PAIRS}
         return TableCleanerModel(key_col=self["key_col"], flags=flags, amounts=self["amounts"])

@@ -3,8 +3,8 @@
 Nodes with many rows form each tree's crown. They are split by scans in which Spark sums class counts per
 bin. As soon as a node is small enough, its rows are shuffled to one task, which grows the subtree below it.
 
-Such a forest grows with the data, so it is kept as a table of crowns and subtrees. MLlib's forest holds all
-nodes in the application, scans once per level, and cannot stop on the size of the node being split.
+MLlib's forest instead scans once for every level, holds all nodes in the application, and cannot stop on the
+size of the node being split.
 """
 
 import itertools
@@ -18,208 +18,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.vectors import to_matrix, to_vectors, vector_function
-from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting, StageWithTables
-from staylens.ml.blocks import Block, Blocks, pack, unpack
+from staylens.functions.vectors import to_vectors
+from staylens.ml.base import NO_FOLD, Classifier, Setting
+from staylens.ml.blocks import Block, Blocks, unpack
+from staylens.ml.forest_model import CROWN, CROWN_BYTES, PIECE_KEY, PIECE_SCHEMA, Cut, ForestModel, piece
 from staylens.ml.forest_steps import (
     GrowingTree,
     SplitRules,
     best_splits,
     bootstrap,
+    can_split,
     count_cells,
     grow_subtree,
-    leaf_values,
+    rows_by_leaf,
     slot_of,
     total_counts,
 )
-from staylens.ml.trees import Tree, learn_bins, scramble, to_bins, walk
-from staylens.ml.weighting import class_sizes, class_weights
-from staylens.operators.joins import cogroup_in_lanes
+from staylens.ml.outline import outline
+from staylens.ml.trees import SAMPLED_PER_BIN, learn_bins, scramble, to_bins, walk
 from staylens.session import task_count
 from staylens.storage import materialise
 
-# A tree is known by the fold that it left out and its number.
-TreeId = tuple[int, int]
+# Each tree's crown, by the fold that the tree leaves out and its number.
+Crowns = dict[tuple[int, int], GrowingTree]
 
-# A subtree's node is the leaf of the crown that it hangs from.
-_PIECE = "fold bigint, tree bigint, node bigint, packed binary"
-_PIECE_KEY = ("fold", "tree", "node")
-_CROWN = -1
+# A generous estimate of what a crown takes while it grows, for each full subtree below it.
+_CROWN_BYTES_PER_SUBTREE = 128
+_ROWS_PER_GROWING_TASK = 2_000_000
 
-# Trees are handled in groups whose crowns are expected to stay below this, which bounds what is broadcast.
-_CROWN_NODES = 2_000_000
-_CROWN_NODE_BYTES = 15
-_ROWS_PER_GROWING_TASK = 5_000_000
-_ROWS_PER_SCORING_LANE = 500_000
-
-
-def _piece(tree_id: TreeId, node: int, content: object) -> pa.RecordBatch:
-    return pa.record_batch({"fold": [tree_id[0]], "tree": [tree_id[1]], "node": [node], "packed": pack(content)[0]})
-
-
-def _grow_crowns(blocks: Blocks, crowns: dict[TreeId, GrowingTree]) -> None:
-    """Split the open nodes of all crowns, a level per scan. Only one best split per node is collected."""
-    rules = {fold: crown.rules for (fold, _), crown in crowns.items()}
-
-    def choose(node: pa.Table) -> pa.Table:
-        node = node.sort_by("cell")
-        counts = np.array([node[name].to_numpy() for name in ("n", "stayers", "leavers")])
-        splits = best_splits(node["cell"].to_numpy(), counts, rules[node["fold"][0].as_py()])
-        return node.select(["fold", "tree"]).slice(0, len(splits)).append_column("split", to_vectors(splits))
-
-    while growing := {tree_id: crown for tree_id, crown in crowns.items() if crown.open.size}:
-        splits = _sum_cells(blocks, growing).groupBy("fold", "tree", "slot")
-        found = {tree_id: [] for tree_id in growing}
-        for row in splits.applyInArrow(choose, "fold bigint, tree bigint, split array<bigint>").collect():
-            found[row.fold, row.tree].append(row.split)
-        for tree_id, crown in growing.items():
-            crown.split(np.array(sorted(found[tree_id]), np.int64).reshape(-1, 6))
-
-
-def _sum_cells(blocks: Blocks, crowns: dict[TreeId, GrowingTree]) -> DataFrame:
-    asked = {tree_id: (crown.nodes, crown.slots(), crown.candidates, crown.rules) for tree_id, crown in crowns.items()}
-
-    def cells_of(block: Block) -> Iterator[pa.RecordBatch]:
-        for (fold, tree), (nodes, slots, candidates, rules) in asked.items():
-            codes, draws = bootstrap(block, fold, tree)
-            slots = slots[walk(nodes, codes)]
-            if (busy := slots >= 0).any():
-                cells, counts = count_cells(codes[busy], draws[busy], slots[busy], candidates)
-                keys = [np.full(len(cells), fold), np.full(len(cells), tree), slot_of(cells, rules), cells]
-                yield pa.record_batch([*keys, *counts], ["fold", "tree", "slot", "cell", "n", "stayers", "leavers"])
-
-    cells = blocks.emit(cells_of, "fold bigint, tree bigint, slot bigint, cell bigint, n bigint, stayers bigint, leavers bigint")
-    return cells.groupBy("fold", "tree", "slot", "cell").agg(*(F.sum(n).alias(n) for n in ("n", "stayers", "leavers")))
-
-
-def _grow_subtrees(blocks: Blocks, crowns: dict[TreeId, GrowingTree], rules: dict[int, SplitRules]) -> DataFrame:
-    """Shuffle the rows of each crown leaf that is to be split further to one task, and grow it there."""
-    routes, shuffled = {}, 0
-    for (fold, tree), crown in crowns.items():
-        grows = crown.can_split(crown.counts, rules[fold].min_split) & (crown.counts[:, 0] < crown.rules.min_split)
-        routes[fold, tree] = crown.nodes, crown.keys, grows
-        shuffled += int(crown.counts[grows, 0].sum())
-
-    def deal(block: Block) -> Iterator[pa.RecordBatch]:
-        for tree_id, (nodes, keys, grows) in routes.items():
-            codes, draws = bootstrap(block, *tree_id)
-            parts = [
-                _piece(tree_id, leaf, (keys[leaf], codes.take(rows, axis=0), draws[rows]))
-                for leaf, rows in _rows_by_leaf(nodes, codes)
-                if grows[leaf]
-            ]
-            if parts:
-                yield pa.concat_batches(parts)
-
-    def grow(node: pa.Table) -> pa.Table:
-        fold, tree, leaf = (node[name][0].as_py() for name in _PIECE_KEY)
-        keys, codes, draws = zip(*unpack(node.to_batches()))
-        subtree = grow_subtree(keys[0], np.vstack(codes), np.concatenate(draws), rules[fold])
-        return pa.Table.from_batches([_piece((fold, tree), leaf, subtree)])
-
-    tasks = max(task_count(blocks.frame.sparkSession), shuffled // _ROWS_PER_GROWING_TASK)
-    return blocks.emit(deal, _PIECE).repartition(tasks, *_PIECE_KEY).groupBy(*_PIECE_KEY).applyInArrow(grow, _PIECE)
-
-
-def _rows_by_leaf(crown: Tree, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    leaves = walk(crown, codes)
-    order = leaves.argsort(kind="stable")
-    reached, starts = np.unique(leaves[order], return_index=True)
-    return zip(reached.tolist(), np.split(order, starts[1:]))
-
-
-def _collect_pieces(pieces: DataFrame) -> dict[tuple[int, int, int], Tree]:
-    table = pieces.toArrow()
-    return dict(zip(zip(*(table[name].to_pylist() for name in _PIECE_KEY)), unpack(table.to_batches())))
-
-
-class ForestModel(StageWithTables, ClassifierModel):
-    """Scores by the mean over the trees of the weighted leaver share in a row's leaf."""
-
-    table_names = ("pieces",)
-
-    edges = Setting([], "upper bin edges of each feature")
-    trees = Setting(0, "number of trees")
-    size_bytes = Setting(0, "size of all pieces")
-    crown_bytes = Setting(0, "size of the largest crown")
-    broadcast_bytes = Setting(128 << 20, "largest forest that is sent to every task; a larger one is joined")
-
-    def _transform(self, rows: DataFrame) -> DataFrame:
-        scored = self.with_scores(rows.withColumn("_fold", F.lit(NO_FOLD)), "_fold", [(self["trees"], 0)], "_scores")
-        return scored.withColumn(self["probability_col"], F.col("_scores")[0]).drop("_fold", "_scores")
-
-    def with_scores(self, rows: DataFrame, fold: str, cuts: list[tuple[int, int]], output: str) -> DataFrame:
-        """Add a score for each cut of the forest that left out the row's fold: its first trees, under a min_split."""
-        score = self._score_by_broadcast if self["size_bytes"] <= self["broadcast_bytes"] else self._score_by_join
-        return score(rows, fold, cuts, output)
-
-    def _score_by_broadcast(self, rows: DataFrame, fold: str, cuts: list[tuple[int, int]], output: str) -> DataFrame:
-        shared = rows.sparkSession.sparkContext.broadcast(_collect_pieces(self.tables["pieces"]))
-        edges, votes = list(map(np.array, self["edges"])), _voter(cuts)
-
-        def forest_scores(points: np.ndarray, folds: np.ndarray) -> np.ndarray:
-            pieces, sums = shared.value, np.zeros((len(points), len(cuts)))
-            for number in np.unique(folds):
-                codes = to_bins(points[folds == number], edges)
-                part = np.zeros((len(codes), len(cuts)))
-                for tree in range(max(trees for trees, _ in cuts)):
-                    crown = pieces[number, tree, _CROWN]
-                    for leaf, reached in _rows_by_leaf(crown, codes):
-                        part[reached] += votes(pieces.get((number, tree, leaf), crown), tree, codes.take(reached, axis=0))
-                sums[folds == number] = part
-            return sums / [trees for trees, _ in cuts]
-
-        return rows.withColumn(output, vector_function(forest_scores, True)(self["features_col"], fold))
-
-    def _score_by_join(self, rows: DataFrame, fold: str, cuts: list[tuple[int, int]], output: str) -> DataFrame:
-        rows, votes = materialise(rows.withColumn("_row", F.monotonically_increasing_id())), _voter(cuts)
-        points = rows.select(self["features_col"], fold, "_row").where(F.col(self["features_col"]).isNotNull())
-        together = max(1, _CROWN_NODES * _CROWN_NODE_BYTES // self["crown_bytes"])
-        visitors = [self._route(points, group) for group in itertools.batched(range(self["trees"]), together)]
-
-        def meet(visiting: pa.Table, subtree: pa.Table) -> pa.Table:
-            tree = visiting["tree"][0].as_py()
-            ending = {name: np.zeros(1, int) for name in ("feature", "threshold", "left", "rows")}
-            piece = next(unpack(subtree.to_batches()), ending | {"value": visiting["value"].to_numpy()})
-            codes = np.frombuffer(b"".join(visiting["codes"].to_pylist()), np.uint8).reshape(len(visiting), -1)
-            return pa.table({"_row": visiting["_row"], "votes": to_vectors(votes(piece, tree, codes))})
-
-        met = cogroup_in_lanes(
-            reduce(DataFrame.union, visitors),
-            self.tables["pieces"],
-            _PIECE_KEY,
-            "_row",
-            meet,
-            "_row bigint, votes array<double>",
-            _ROWS_PER_SCORING_LANE,
-        )
-        means = ", ".join(f"sum(votes[{index}]) / {trees}" for index, (trees, _) in enumerate(cuts))
-        return rows.join(met.groupBy("_row").agg(F.expr(f"array({means})").alias(output)), "_row", "left").drop("_row")
-
-    def _route(self, points: DataFrame, trees: tuple[int, ...]) -> DataFrame:
-        """One row per point and tree, with the crown leaf that it reaches and that leaf's own value."""
-        chosen = self.tables["pieces"].where(f"node = {_CROWN} AND tree BETWEEN {trees[0]} AND {trees[-1]}")
-        crowns, edges = points.sparkSession.sparkContext.broadcast(_collect_pieces(chosen)), list(map(np.array, self["edges"]))
-
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                binned, folds, ids = to_bins(to_matrix(batch[0]), edges), batch[1].to_numpy(), batch[2].to_numpy()
-                for (fold, tree, _), crown in crowns.value.items():
-                    codes = binned[folds == fold]
-                    leaves = walk(crown, codes)
-                    keys = [np.full(len(leaves), fold), np.full(len(leaves), tree), leaves]
-                    as_bytes = pa.Array.from_buffers(pa.binary(codes.shape[1]), len(codes), [None, pa.py_buffer(codes.tobytes())])
-                    carried = [ids[folds == fold], as_bytes.cast(pa.binary()), crown["value"][leaves]]
-                    yield pa.record_batch([*keys, *carried], [*_PIECE_KEY, "_row", "codes", "value"])
-
-        return points.mapInArrow(route, "fold bigint, tree bigint, node bigint, _row bigint, codes binary, value float")
-
-
-def _voter(cuts: list[tuple[int, int]]):
-    """A function that gives one tree's vote on each row under each cut; 0 where the cut lacks the tree."""
-    trees, min_splits = np.transpose(cuts)
-    distinct, columns = np.unique(min_splits, return_inverse=True)
-    return lambda piece, tree, codes: leaf_values(piece, codes, distinct)[:, columns] * (tree < trees)
+_CELL_KEY = ("fold", "tree", "slot", "cell")
+_CELL_COUNTS = ("n", "stayers", "leavers")
 
 
 class ForestClassifier(Classifier):
@@ -230,56 +58,120 @@ class ForestClassifier(Classifier):
     split_features = Setting(None, "candidate features per split; by default the square root of all")
     weighting = Setting("balanced", "class weights: balanced, ratio or none")
     bins = Setting(256, "most bins of a feature")
-    subtree_rows = Setting(200_000, "most rows that one task grows a subtree from")
+    subtree_rows = Setting(100_000, "most rows that one task grows a subtree from; it does not change the forest")
 
     def _fit_all(self, rows: DataFrame) -> ForestModel:
         return self._grow(rows, [NO_FOLD])
 
-    def _score_out_of_fold(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
+    def _score_folds(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
         # Variants that differ only in trees and min_split are cut from one forest, the largest and deepest.
-        families = {}
+        families, scores = {}, [""] * len(variants)
         for index, variant in enumerate(variants):
-            families.setdefault((variant["split_features"], variant["weighting"], variant["bins"]), []).append(index)
-        scores = {}
+            shared = tuple(variant[name] for name in ("split_features", "weighting", "bins", "seed"))
+            families.setdefault(shared, []).append(index)
         for number, members in enumerate(families.values()):
-            cuts = [(variants[index]["trees"], variants[index]["min_split"]) for index in members]
+            cuts = [Cut(variants[index]["trees"], variants[index]["min_split"]) for index in members]
             trees, min_splits = zip(*cuts)
-            forest = variants[members[0]].using(trees=max(trees), min_split=min(min_splits))._grow(rows, folds)
-            held_out = forest.with_scores(held_out, "fold", cuts, f"_scores{number}")
-            scores |= {index: f"_scores{number}[{place}]" for place, index in enumerate(members)}
-        return held_out.withColumn("scores", F.expr(f"array({', '.join(scores[index] for index in sorted(scores))})"))
+            largest = variants[members[0]].using(trees=max(trees), min_split=min(min_splits))
+            held_out = largest._grow(rows, folds).with_scores(held_out, "fold", cuts, f"_scores{number}")
+            for place, index in enumerate(members):
+                scores[index] = f"_scores{number}[{place}]"
+        return held_out.withColumn("scores", F.expr(f"array({', '.join(scores)})"))
 
     def _grow(self, rows: DataFrame, left_out: list[int]) -> ForestModel:
         with Blocks.of(rows.select(*self._training_columns())) as blocks:
-            edges, count = learn_bins(blocks, self["bins"])
+            seen = outline(blocks, SAMPLED_PER_BIN * self["bins"], left_out)
+            edges = learn_bins(seen.sample, self["bins"])
             candidates = min(self["split_features"] or math.isqrt(len(edges)), len(edges))
             rules = {
-                fold: SplitRules(len(edges), candidates, class_weights(sizes, self["weighting"]), self["min_split"])
-                for fold, sizes in zip(left_out, class_sizes(blocks, left_out)[0])
+                fold: SplitRules(len(edges), candidates, seen.class_weights(fold, self["weighting"]), self["min_split"])
+                for fold in left_out
             }
-            together = max(1, _CROWN_NODES * self["subtree_rows"] // (4 * count))
+            crown_bytes = _CROWN_BYTES_PER_SUBTREE * math.ceil(seen.rows / self["subtree_rows"])
+            trees = itertools.product(left_out, range(self["trees"]))
+            groups = itertools.batched(trees, max(1, CROWN_BYTES // crown_bytes))
             with blocks.map(lambda block: {"codes": to_bins(block.pop("points"), edges)} | block) as binned:
-                groups = itertools.batched(itertools.product(left_out, range(self["trees"])), together)
                 pieces = reduce(DataFrame.union, (self._grow_group(binned, group, rules) for group in groups))
-        size, crown = pieces.selectExpr("sum(length(packed))", f"max(IF(node = {_CROWN}, length(packed), 0))").first()
+        sizes = pieces.selectExpr("sum(length(packed))", f"max(IF(node = {CROWN}, length(packed), 0))").first()
         return ForestModel(
             {"pieces": pieces},
             features_col=self["features_col"],
             edges=[cuts.tolist() for cuts in edges],
             trees=self["trees"],
-            size_bytes=size,
-            crown_bytes=crown * len(left_out),
+            size_bytes=sizes[0],
+            crown_bytes=sizes[1] * len(left_out),
         )
 
-    def _grow_group(self, blocks: Blocks, tree_ids: tuple[TreeId, ...], rules: dict[int, SplitRules]) -> DataFrame:
-        roots = blocks.reduce(lambda block: np.array([total_counts(bootstrap(block, *tree_id)[1]) for tree_id in tree_ids]))
-        keys = scramble(np.array([self["seed"]]), np.array([tree for _, tree in tree_ids]))
+    def _grow_group(self, blocks: Blocks, trees: tuple[tuple[int, int], ...], rules: dict) -> DataFrame:
+        roots = blocks.reduce(lambda block: np.array([total_counts(bootstrap(block, *tree)[1]) for tree in trees]))
+        keys = scramble(np.array([self["seed"]]), np.array([number for _, number in trees]))
         too_large = max(self["subtree_rows"] + 1, self["min_split"])
         crowns = {
-            tree_id: GrowingTree(key, counts, rules[tree_id[0]]._replace(min_split=too_large))
-            for tree_id, key, counts in zip(tree_ids, keys, roots)
+            (fold, number): GrowingTree(key, counts, rules[fold]._replace(min_split=too_large))
+            for (fold, number), key, counts in zip(trees, keys, roots)
         }
-        _grow_crowns(blocks, crowns)
-        tops = pa.Table.from_batches([_piece(tree_id, _CROWN, crown.finished()) for tree_id, crown in crowns.items()])
-        tops = blocks.frame.sparkSession.createDataFrame(tops.combine_chunks(), _PIECE)
-        return materialise(_grow_subtrees(blocks, crowns, rules).union(tops))
+        while growing := {tree: crown for tree, crown in crowns.items() if crown.open.size}:
+            _split_open_nodes(blocks, growing, rules)
+        tops = pa.table(pa.concat_batches([piece(*tree, CROWN, crown.finished()) for tree, crown in crowns.items()]))
+        subtrees = _grow_subtrees(blocks, crowns, rules)
+        return materialise(subtrees.union(subtrees.sparkSession.createDataFrame(tops).coalesce(1)))
+
+
+def _split_open_nodes(blocks: Blocks, crowns: Crowns, rules: dict[int, SplitRules]) -> None:
+    """Grow the crowns by one level in one scan. Only each node's best split is collected."""
+    asked = {tree: (crown.nodes, crown.slots(), crown.candidates) for tree, crown in crowns.items()}
+
+    def count(block: Block) -> Iterator[pa.RecordBatch]:
+        for (fold, tree), (nodes, slot_of_node, candidates) in asked.items():
+            codes, draws = bootstrap(block, fold, tree)
+            slots = slot_of_node[walk(nodes, codes)]
+            if (busy := slots >= 0).any():
+                cells, counts = count_cells(codes[busy], draws[busy], slots[busy], candidates)
+                key = [np.full(len(cells), fold), np.full(len(cells), tree), slot_of(cells, rules[fold]), cells]
+                yield pa.record_batch([*key, *counts], [*_CELL_KEY, *_CELL_COUNTS])
+
+    def choose(node: pa.Table) -> pa.Table:
+        node = node.sort_by("cell")
+        counts = np.array([node[name].to_numpy() for name in _CELL_COUNTS])
+        splits = best_splits(node["cell"].to_numpy(), counts, rules[node["fold"][0].as_py()])
+        return node.select(["fold", "tree"]).slice(0, len(splits)).append_column("split", to_vectors(splits))
+
+    chosen = (
+        blocks.emit(count, ", ".join(f"{name} bigint" for name in (*_CELL_KEY, *_CELL_COUNTS)))
+        .groupBy(*_CELL_KEY)
+        .agg(*(F.sum(name).alias(name) for name in _CELL_COUNTS))
+        .groupBy("fold", "tree", "slot")
+        .applyInArrow(choose, "fold bigint, tree bigint, split array<bigint>")
+    )
+    splits = {tree: [] for tree in crowns}
+    for row in chosen.collect():
+        splits[row.fold, row.tree].append(row.split)
+    for tree, crown in crowns.items():
+        crown.split(sorted(splits[tree]))
+
+
+def _grow_subtrees(blocks: Blocks, crowns: Crowns, rules: dict[int, SplitRules]) -> DataFrame:
+    """Shuffle the rows of each crown leaf that is to be split further to one task, and grow it there."""
+    routes, shuffled = {}, 0
+    for (fold, tree), crown in crowns.items():
+        # A large leaf holds rows that no feature parts, such as copies. It is final, and they are not moved.
+        grows = can_split(crown.counts, rules[fold]) & ~can_split(crown.counts, crown.rules)
+        routes[fold, tree] = crown.nodes, crown.keys, grows
+        shuffled += int(crown.counts[grows, 0].sum())
+
+    def deal(block: Block) -> Iterator[pa.RecordBatch]:
+        for tree, (nodes, keys, grows) in routes.items():
+            codes, draws = bootstrap(block, *tree)
+            for leaf, rows in rows_by_leaf(nodes, codes):
+                if grows[leaf]:
+                    yield piece(*tree, leaf, (keys[leaf], codes.take(rows, axis=0), draws[rows]))
+
+    def grow(dealt: pa.Table) -> pa.Table:
+        fold, tree, leaf = (dealt[name][0].as_py() for name in PIECE_KEY)
+        keys, codes, draws = zip(*unpack(dealt.to_batches()))
+        subtree = grow_subtree(keys[0], np.vstack(codes), np.concatenate(draws), rules[fold])
+        return pa.table(piece(fold, tree, leaf, subtree))
+
+    tasks = max(task_count(blocks.frame.sparkSession), shuffled // _ROWS_PER_GROWING_TASK)
+    dealt = blocks.emit(deal, PIECE_SCHEMA).repartition(tasks, *PIECE_KEY)
+    return dealt.groupBy(*PIECE_KEY).applyInArrow(grow, PIECE_SCHEMA)

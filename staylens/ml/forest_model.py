@@ -1,0 +1,136 @@
+"""A fitted random forest, kept as a table of pieces: each tree's crown, and the subtrees below its leaves.
+
+A forest within ``broadcast_bytes`` is sent to every task. For a larger one, rows go down the crowns and are
+then shuffled to the subtrees that they reach.
+"""
+
+import itertools
+from collections.abc import Callable, Iterator
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from staylens.functions.vectors import to_matrix, to_vectors, vector_function
+from staylens.ml.base import NO_FOLD, ClassifierModel, Setting
+from staylens.ml.blocks import pack, unpack
+from staylens.ml.forest_steps import leaf_values, rows_by_leaf, single_leaf
+from staylens.ml.trees import Tree, to_bins, walk
+from staylens.operators.joins import cogroup_in_lanes
+from staylens.storage import materialise
+
+# A piece is known by the fold that its tree left out, the tree's number, and the crown leaf it hangs from.
+PIECE_KEY = ("fold", "tree", "node")
+PIECE_SCHEMA = "fold bigint, tree bigint, node bigint, packed binary"
+CROWN = -1
+
+# Crowns grow with the data, so trees are handled in groups whose crowns fit this size.
+CROWN_BYTES = 32 << 20
+
+_ROWS_PER_LANE = 500_000
+
+
+class Cut(NamedTuple):
+    """The smaller forest within a larger one: its first trees, each stopped at nodes with too few rows."""
+
+    trees: int
+    min_split: int
+
+
+def piece(fold: int, tree: int, node: int, content: object) -> pa.RecordBatch:
+    return pa.record_batch({"fold": [fold], "tree": [tree], "node": [node], "packed": pack(content)["packed"]})
+
+
+class ForestModel(ClassifierModel):
+    """Scores by the mean over the trees of the weighted leaver share in a row's leaf."""
+
+    edges = Setting([], "upper bin edges of each feature")
+    trees = Setting(0, "number of trees")
+    size_bytes = Setting(0, "size of all pieces")
+    crown_bytes = Setting(0, "most bytes in the crowns of one tree number")
+    broadcast_bytes = Setting(128 << 20, "largest forest that is sent to every task")
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        whole = Cut(self["trees"], min_split=0)
+        scored = self.with_scores(rows.withColumn("_fold", F.lit(NO_FOLD)), "_fold", [whole], "_scores")
+        return scored.withColumn(self["probability_col"], F.col("_scores")[0]).drop("_fold", "_scores")
+
+    def with_scores(self, rows: DataFrame, fold: str, cuts: list[Cut], output: str) -> DataFrame:
+        """Add one score per cut, from the trees that left out the row's fold."""
+        is_small = self["size_bytes"] <= self["broadcast_bytes"]
+        return (self._score_by_broadcast if is_small else self._score_by_join)(rows, fold, cuts, output)
+
+    def _score_by_broadcast(self, rows: DataFrame, fold: str, cuts: list[Cut], output: str) -> DataFrame:
+        pieces, edges, votes = _broadcast(self.tables["pieces"]), list(map(np.array, self["edges"])), _voter(cuts)
+        tree_counts = np.array([cut.trees for cut in cuts])
+
+        def summed_votes(left_out: int, codes: np.ndarray) -> np.ndarray:
+            sums = np.zeros((len(codes), len(tree_counts)))
+            for tree in range(tree_counts.max()):
+                crown = pieces.value[left_out, tree, CROWN]
+                for leaf, reached in rows_by_leaf(crown, codes):
+                    below = pieces.value.get((left_out, tree, leaf), crown)
+                    sums[reached] += votes(below, tree, codes.take(reached, axis=0))
+            return sums
+
+        def forest_scores(points: np.ndarray, folds: np.ndarray) -> np.ndarray:
+            codes, sums = to_bins(points, edges), np.empty((len(points), len(tree_counts)))
+            for left_out in np.unique(folds):
+                sums[folds == left_out] = summed_votes(left_out, codes[folds == left_out])
+            return sums / tree_counts
+
+        return rows.withColumn(output, vector_function(forest_scores, returns_vector=True)(self["features_col"], fold))
+
+    def _score_by_join(self, rows: DataFrame, fold: str, cuts: list[Cut], output: str) -> DataFrame:
+        rows, votes = materialise(rows.withColumn("_row", F.monotonically_increasing_id())), _voter(cuts)
+        points = rows.select("_row", F.col(self["features_col"]).alias("point"), F.col(fold).alias("fold"))
+        groups = itertools.batched(range(self["trees"]), max(1, CROWN_BYTES // self["crown_bytes"]))
+        visitors = reduce(DataFrame.union, (self._down_the_crowns(points.dropna(), trees) for trees in groups))
+
+        def meet(visiting: pa.Table, subtree: pa.Table) -> pa.Table:
+            below = next(unpack(subtree.to_batches()), single_leaf(visiting["value"][0].as_py()))
+            codes = np.frombuffer(b"".join(visiting["codes"].to_numpy()), np.uint8).reshape(len(visiting), -1)
+            cast = votes(below, visiting["tree"][0].as_py(), codes)
+            return pa.table({"_row": visiting["_row"], "votes": to_vectors(cast)})
+
+        schema = "_row bigint, votes array<double>"
+        met = cogroup_in_lanes(visitors, self.tables["pieces"], PIECE_KEY, "_row", meet, schema, _ROWS_PER_LANE)
+        means = ", ".join(f"sum(votes[{index}]) / {cut.trees}" for index, cut in enumerate(cuts))
+        scores = met.groupBy("_row").agg(F.expr(f"array({means})").alias(output))
+        return rows.join(scores, "_row", "left").drop("_row")
+
+    def _down_the_crowns(self, points: DataFrame, trees: tuple[int, ...]) -> DataFrame:
+        """One row per point and tree, with its bins, the crown leaf that it reaches and that leaf's own value."""
+        crowns = _broadcast(self.tables["pieces"].where(f"node = {CROWN} AND tree BETWEEN {trees[0]} AND {trees[-1]}"))
+        edges = list(map(np.array, self["edges"]))
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                codes = to_bins(to_matrix(batch["point"]), edges)
+                as_bytes = pa.array(map(bytes, codes), pa.binary())
+                for (fold, tree, _), crown in crowns.value.items():
+                    own = batch["fold"].to_numpy() == fold
+                    leaves = walk(crown, codes[own])
+                    key = [np.full(len(leaves), fold), np.full(len(leaves), tree), leaves]
+                    carried = [batch["_row"].filter(own), as_bytes.filter(own), crown["value"][leaves]]
+                    yield pa.record_batch([*key, *carried], [*PIECE_KEY, "_row", "codes", "value"])
+
+        return points.mapInArrow(route, "fold bigint, tree bigint, node bigint, _row bigint, codes binary, value float")
+
+
+def _broadcast(pieces: DataFrame) -> Broadcast:
+    """Pieces by key. The caller has checked their size."""
+    table = pieces.toArrow()
+    keys = zip(*(table[name].to_pylist() for name in PIECE_KEY))
+    return pieces.sparkSession.sparkContext.broadcast(dict(zip(keys, unpack(table.to_batches()))))
+
+
+def _voter(cuts: list[Cut]) -> Callable[[Tree, int, np.ndarray], np.ndarray]:
+    """A function that gives a piece's vote on each row under each cut; 0 where the cut lacks its tree."""
+    tree_counts, min_splits = np.transpose(cuts)
+    distinct, columns = np.unique(min_splits, return_inverse=True)
+    return lambda nodes, tree, codes: leaf_values(nodes, codes, distinct)[:, columns] * (tree < tree_counts)

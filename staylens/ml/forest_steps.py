@@ -5,9 +5,11 @@ lie in one task or in many, and cutting a tree short gives the tree that a large
 """
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from staylens.ml.blocks import Block, run_starts
 from staylens.ml.trees import Tree, scramble, uniform, walk
@@ -18,6 +20,7 @@ _COPIES_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in
 # A row's draw is twice its copies plus its label, in 5 bits. Counts are of rows, stayer and leaver copies.
 _DRAW_BITS, _BIN_BITS = 5, 8
 _COUNTS_OF_DRAW = np.array([(1, draw // 2 * (1 - draw % 2), draw // 2 * (draw % 2)) for draw in range(32)]).T
+_SPLIT_FIELDS = 6
 
 
 class SplitRules(NamedTuple):
@@ -66,7 +69,7 @@ def best_splits(cells: np.ndarray, counts: np.ndarray, rules: SplitRules) -> np.
     # A cut follows every cell but the last of its candidate.
     cuts = np.delete(np.arange(len(cells)), starts + lengths - 1)
     if not cuts.size:
-        return np.empty((0, 6), np.int64)
+        return np.empty((0, _SPLIT_FIELDS), np.int64)
     middle = running.take(cuts + 1, axis=1)
     left = middle - running.take(np.repeat(starts, lengths - 1), axis=1)
     right = running.take(np.repeat(starts + lengths, lengths - 1), axis=1) - middle
@@ -88,27 +91,29 @@ def slot_of(cells: np.ndarray, rules: SplitRules) -> np.ndarray:
     return (cells >> _BIN_BITS) // rules.candidates
 
 
+def can_split(counts: np.ndarray, rules: SplitRules) -> np.ndarray:
+    """Which nodes have enough rows, and of both classes."""
+    return (counts[:, 0] >= rules.min_split) & (counts[:, 1] > 0) & (counts[:, 2] > 0)
+
+
 class GrowingTree:
     """A tree that grows level by level. ``open`` lists the nodes that are still to be split."""
 
     def __init__(self, key: int, counts: np.ndarray, rules: SplitRules):
         self.rules, self.keys, self.counts = rules, np.array([key], np.uint64), np.array([counts])
         self.nodes = {name: np.zeros(1, np.intp) for name in ("feature", "threshold", "left")}
-        self.open = np.flatnonzero(self.can_split(self.counts, rules.min_split))
+        self.open = np.flatnonzero(can_split(self.counts, rules))
         self._draw_candidates(np.zeros(len(self.open), int))
 
-    @staticmethod
-    def can_split(counts: np.ndarray, min_split: int) -> np.ndarray:
-        return (counts[:, 0] >= min_split) & (counts[:, 1] > 0) & (counts[:, 2] > 0)
-
     def slots(self) -> np.ndarray:
         """Each node's place in ``open``, or -1."""
         slots = np.full(len(self.keys), -1)
         slots[self.open] = np.arange(len(self.open))
         return slots
 
-    def split(self, splits: np.ndarray) -> None:
+    def split(self, splits: ArrayLike) -> None:
         """Apply ``best_splits``. A node whose candidates were all constant stays open and draws the next ones."""
+        splits = np.asarray(splits, np.int64).reshape(-1, _SPLIT_FIELDS)
         slots, left = splits[:, 0], splits[:, 3:]
         parents, first = self.open[slots], len(self.keys)
         self.nodes["feature"][parents] = self.candidates[slots, splits[:, 1]]
@@ -122,7 +127,7 @@ class GrowingTree:
         tried = self._tried + self.rules.candidates
         again = tried < self.rules.features
         again[slots] = False
-        fresh = first + np.flatnonzero(self.can_split(children, self.rules.min_split))
+        fresh = first + np.flatnonzero(can_split(children, self.rules))
         self.open = np.append(self.open[again], fresh)
         self._draw_candidates(np.append(tried[again], np.zeros(len(fresh), int)))
 
@@ -152,6 +157,17 @@ def grow_subtree(key: int, codes: np.ndarray, draws: np.ndarray, rules: SplitRul
     return tree.finished()
 
 
+def single_leaf(value: float) -> Tree:
+    return dict.fromkeys(("feature", "threshold", "left", "rows"), np.zeros(1, int)) | {"value": np.array([value])}
+
+
+def rows_by_leaf(tree: Tree, codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    leaves = walk(tree, codes)
+    order = leaves.argsort(kind="stable")
+    starts = run_starts(leaves[order])
+    return zip(leaves[order[starts]].tolist(), np.split(order, starts[1:]))
+
+
 def leaf_values(tree: Tree, codes: np.ndarray, min_splits: list[int]) -> np.ndarray:
     """Each row's value under each ``min_split``: that of the first node on its path with fewer rows."""
     inner = np.flatnonzero(tree["left"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staylens.functions.vectors import centre_distances, having_vector
 from staylens.ml.base import Setting, Stage
 from staylens.ml.blocks import Blocks
+from staylens.ml.outline import outline
 from staylens.schema import KEY, SEED
 
 SEGMENTS = 8
@@ -108,7 +109,7 @@ def fit_clusterings(
     """One converged clustering of the non-null vectors for every k."""
     points = rows.select(F.col(features).alias("points"), F.xxhash64(key, F.lit(seed)).alias("lot"))
     with Blocks.of(having_vector(points, "points")) as blocks:
-        sample, _ = blocks.sample(_SEEDING_ROWS)
+        sample = outline(blocks, _SEEDING_ROWS).sample
         return lloyd(blocks, [starting_centres(sample, k, seed) for k in ks], MOST_PASSES, TOLERANCE)
 
 

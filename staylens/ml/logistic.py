@@ -15,7 +15,7 @@ from staylens.functions.sql import double, quoted
 from staylens.functions.vectors import feature_names, vector_function
 from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
 from staylens.ml.blocks import Block, Blocks
-from staylens.ml.weighting import class_sizes, class_weights
+from staylens.ml.outline import Outline, outline
 
 INTERCEPT = "intercept"
 
@@ -124,7 +124,8 @@ class LogisticModel(ClassifierModel):
     def _transform(self, rows: DataFrame) -> DataFrame:
         vector = quoted(self["features_col"])
         products = [f"{double(weight)} * {vector}[{index}]" for index, weight in enumerate(self["weights"])]
-        return rows.withColumn(self["probability_col"], sigmoid(F.expr(" + ".join([double(self["intercept"]), *products]))))
+        log_odds = F.expr(" + ".join([double(self["intercept"]), *products]))
+        return rows.withColumn(self["probability_col"], sigmoid(log_odds))
 
 
 class LogisticClassifier(Classifier):
@@ -135,30 +136,33 @@ class LogisticClassifier(Classifier):
     weighting = Setting("balanced", "class weights: balanced, ratio or none")
 
     def _fit_all(self, rows: DataFrame) -> LogisticModel:
-        fitted, sizes = self._fit_many(rows, [self], [NO_FOLD])
+        fitted, count = self._fit_many(rows, [self], [NO_FOLD])
         *weights, intercept = fitted[0, 0].tolist()
         names = feature_names(rows, self["features_col"])
-        return LogisticModel(names=names, weights=weights, intercept=intercept, training_rows=int(sizes.sum()))
+        return LogisticModel(names=names, weights=weights, intercept=intercept, training_rows=count)
 
-    def _score_out_of_fold(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
+    def _score_folds(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
         fitted, _ = self._fit_many(rows, variants, folds)
 
         def logistic_scores(points: np.ndarray, fold: np.ndarray) -> np.ndarray:
             margins = np.empty((len(points), fitted.shape[1]))
             for number, weights in zip(folds, fitted):
                 # Unlike a matrix product, einsum gives equal rows equal scores wherever they lie in a batch.
-                margins[fold == number] = np.einsum("rf,cf->rc", points[fold == number], weights[:, :-1]) + weights[:, -1]
+                products = np.einsum("rf,cf->rc", points[fold == number], weights[:, :-1])
+                margins[fold == number] = products + weights[:, -1]
             return logistic(margins)
 
-        return held_out.withColumn("scores", vector_function(logistic_scores, True)(self["features_col"], "fold"))
+        scores = vector_function(logistic_scores, returns_vector=True)
+        return held_out.withColumn("scores", scores(self["features_col"], "fold"))
 
-    def _fit_many(self, rows: DataFrame, variants: list[Self], left_out: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The weights, indexed by left-out fold, variant and feature; and each fold's class sizes."""
+    def _fit_many(self, rows: DataFrame, variants: list[Self], left_out: list[int]) -> tuple[np.ndarray, int]:
+        """The weights, indexed by left-out fold, variant and feature; and the number of rows."""
         with Blocks.of(rows.select(*self._training_columns())) as blocks:
-            sizes, width = class_sizes(blocks, left_out)
-            problems = [
-                _Problem(fold, each["c"] * class_weights(size, each["weighting"]), each["l1_ratio"], 1 - each["l1_ratio"])
-                for fold, size in zip(left_out, sizes)
-                for each in variants
-            ]
-            return _solve(blocks, problems, width).reshape(len(left_out), len(variants), -1), sizes
+            seen = outline(blocks, 1, left_out)
+            problems = [variant._problem(seen, fold) for fold in left_out for variant in variants]
+            weights = _solve(blocks, problems, width=seen.sample.shape[1])
+        return weights.reshape(len(left_out), len(variants), -1), seen.rows
+
+    def _problem(self, seen: Outline, left_out: int) -> _Problem:
+        class_weights = self["c"] * seen.class_weights(left_out, self["weighting"])
+        return _Problem(left_out, class_weights, l1=self["l1_ratio"], l2=1 - self["l1_ratio"])

@@ -13,35 +13,29 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.vectors import having_vector, to_matrix, to_vectors
 from staylens.ml.base import NO_FOLD
-from staylens.ml.kmeans import squared_distances, starting_centres
+from staylens.ml.kmeans import starting_centres
+from staylens.ml.neighbour_steps import assign, find_nearest, go_home, go_within_radius, measure_radius
 from staylens.operators.joins import Summary, cogroup_in_lanes
 from staylens.storage import materialise
 
-# Visiting only the cells within this share of the radius finds well over nine in ten true neighbours.
-APPROXIMATE_REACH = 0.25
+# The cells within this share of the radius are a fraction of all it reaches, and hold nearly all neighbours.
+APPROXIMATE_REACH = 0.4
 
-_CELL_ROWS = 1024
+CELL_ROWS = 1_536
+MOST_CHILDREN = 512
+# A cell of this many times the intended size is parted again.
 _CROWDED = 8
-_MOST_CHILDREN = 512
 _SAMPLED_PER_CHILD = 32
-_LANE_ROWS = 8192
-_CHUNK_ROWS = 128
-
-_DECIMALS = 6
-_ROUNDING = 2 * 10.0**-_DECIMALS
-# Squared distances by matrix product are off by less than this share of a row's largest one.
-_PRODUCT_ERROR = 1e-12
-
-Router = Callable[[pa.Table, pa.Table], pa.Table]
+_LANE_ROWS = 8_192
 
 
 class NeighbourIndex(NamedTuple):
-    """``members`` by ``cell``, and ``cells``: for each tier and parted cell its children's pivot, size and reach."""
+    """``members`` by ``cell``, and ``cells``: for each tier and parted cell, its children's pivot, size and extent."""
 
     members: DataFrame
     cells: DataFrame
@@ -49,25 +43,23 @@ class NeighbourIndex(NamedTuple):
     k: int
 
     @classmethod
-    def build(cls, members: DataFrame, k: int, cell_rows: int | None = None, most_children: int = _MOST_CHILDREN) -> Self:
+    def build(cls, members: DataFrame, k: int, cell_rows: int = 0, most_children: int = MOST_CHILDREN) -> Self:
         """Index rows of ``id``, ``point``, ``label`` and ``fold`` for searches of up to ``k`` neighbours."""
-        cell_rows = cell_rows or max(_CELL_ROWS, 10 * k)
-        # Of many equal points only the first k can be anyone's neighbours, and no pivot could part the rest.
-        copies = Window.partitionBy("_hash", "_second_hash", "fold").orderBy("id")
-        members = materialise(
-            members.selectExpr("*", "xxhash64(point) AS _hash", "xxhash64(1, point) AS _second_hash")
-            .withColumn("_copy", F.row_number().over(copies))
-            .where(f"_copy <= {k}")
-            .selectExpr("'' AS cell", "id", "point", "label", "fold", "0D AS gap")
-        )
-        crowded, tiers = Summary(members.groupBy("cell").agg(F.count("*").alias("size"))), []
-        while not (tiers and crowded.is_empty):
-            pivots = materialise(_choose_pivots(crowded.attach(members, ["cell"]), cell_rows, most_children, len(tiers)))
-            members = materialise(_descend(members, pivots, len(tiers), _assign))
-            extents = members.groupBy(F.col("cell").alias("child")).agg(F.count("*").alias("size"), F.max("gap").alias("reach"))
-            tiers.append(materialise(pivots.join(extents, "child").withColumn("tier", F.lit(len(tiers)))))
-            too_large = f"size > {_CROWDED * cell_rows} AND siblings > 0"
-            crowded = Summary(tiers[-1].where(too_large).selectExpr("child AS cell", "size"))
+        cell_rows, tiers = cell_rows or max(CELL_ROWS, 10 * k), []
+        members = materialise(_without_surplus_copies(members, k).selectExpr("'' AS cell", "*", "0D AS gap"))
+        crowded = Summary(members.groupBy("cell").agg(F.count("*").alias("size")))
+        if crowded.is_empty:
+            raise ValueError("There are no rows to find neighbours among.")
+        while not crowded.is_empty:
+            tier = len(tiers)
+            pivots = Summary(_choose_pivots(crowded.attach(members, ["cell"]), cell_rows, most_children, tier))
+            members = materialise(_descend(members, pivots.frame, tier, assign))
+            children = members.groupBy(F.col("cell").alias("child")).agg(
+                F.count("*").alias("size"), F.max("gap").alias("extent"), F.lit(tier).alias("tier")
+            )
+            tiers.append(Summary(pivots.attach(children, ["child"])).frame)
+            too_large = tiers[-1].where(f"size > {_CROWDED * cell_rows} AND has_siblings")
+            crowded = Summary(too_large.selectExpr("child AS cell", "size"))
         return cls(members.drop("gap"), reduce(DataFrame.union, tiers), len(tiers), k)
 
     def search(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
@@ -77,36 +69,38 @@ class NeighbourIndex(NamedTuple):
         beyond that share of the radius, which makes the search approximate; distances stay true.
         """
         queries = queries.selectExpr("'' AS cell", "id", "point", "fold", "0D AS radius")
-        schema, query_id = queries.schema.simpleString(), queries.schema["id"].dataType.simpleString()
-        neighbour = f"struct<distance: double, id: {self.members.schema['id'].dataType.simpleString()}, label: boolean>"
+        at_home = self._route(queries, partial(go_home, k=self.k))
+        bounded = self._visit(at_home, measure_radius, queries.schema.simpleString()).withColumn("cell", F.lit(""))
 
-        at_home = self._route(queries, partial(_go_home, k=self.k))
-        bounded = self._meet(at_home, partial(_measure_radius, k=self.k), schema).withColumn("cell", F.lit(""))
-        visiting = self._route(bounded, partial(_go_within_radius, k=self.k, reach=reach))
-        found = self._meet(visiting, partial(_find_nearest, k=self.k), f"id {query_id}, found array<{neighbour}>")
-        return found.groupBy("id").agg(F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {self.k}) AS neighbours"))
+        query_id, member_id = (rows.schema["id"].dataType.simpleString() for rows in (queries, self.members))
+        schema = f"id {query_id}, found array<struct<distance: double, id: {member_id}, label: boolean>>"
+        visiting = self._route(bounded, partial(go_within_radius, k=self.k, reach=reach))
+        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, self.k)
+        return self._visit(visiting, find_nearest, schema).groupBy("id").agg(nearest.alias("neighbours"))
 
-    def _route(self, rows: DataFrame, router: Router) -> DataFrame:
+    def _route(self, rows: DataFrame, router: Callable) -> DataFrame:
         for tier in range(self.tiers):
             rows = _descend(rows, self.cells.where(f"tier = {tier}"), tier, router)
         return rows
 
-    def _meet(self, queries: DataFrame, meet: Router, schema: str) -> DataFrame:
-        return cogroup_in_lanes(queries, self.members, ["cell"], "id", lambda left, right: meet(left, right), schema, _LANE_ROWS)
+    def _visit(self, queries: DataFrame, step: Callable, schema: str) -> DataFrame:
+        return cogroup_in_lanes(queries, self.members, ["cell"], "id", partial(step, k=self.k), schema, _LANE_ROWS)
+
+
+def as_points(rows: DataFrame, key: str, features: str, fold: Column, label: str | None = None) -> DataFrame:
+    """The rows that have a vector, in the form that the index takes."""
+    labels = [F.col(label).alias("label")] if label else []
+    points = rows.select(F.col(key).alias("id"), F.col(features).alias("point"), fold.alias("fold"), *labels)
+    return having_vector(points, "point")
 
 
 def knn_join(
     queries: DataFrame, members: DataFrame, k: int, key: str, label: str, features: str = "features", reach: float = 1.0
 ) -> DataFrame:
     """One row per query and each of its ``k`` nearest members: rank, the member's key and label, and distance."""
-
-    def points(rows: DataFrame, fold: int, *carried: F.Column) -> DataFrame:
-        chosen = rows.select(F.col(key).alias("id"), F.col(features).alias("point"), F.lit(fold).alias("fold"), *carried)
-        return having_vector(chosen, "point")
-
-    index = NeighbourIndex.build(points(members, 0, F.col(label).alias("label")), k)
+    index = NeighbourIndex.build(as_points(members, key, features, F.lit(0), label), k)
     return (
-        index.search(points(queries, NO_FOLD), reach)
+        index.search(as_points(queries, key, features, F.lit(NO_FOLD)), reach)
         .selectExpr("id", "posexplode(neighbours) AS (place, found)")
         .select(
             F.col("id").alias(key),
@@ -118,121 +112,54 @@ def knn_join(
     )
 
 
+def _without_surplus_copies(members: DataFrame, k: int) -> DataFrame:
+    """Of many equal points only the first k can be anyone's neighbours, and no pivot could part the rest."""
+    copies = Window.partitionBy("_hash", "_second_hash", "fold").orderBy("id")
+    return (
+        members.selectExpr("*", "xxhash64(point) AS _hash", "xxhash64(1, point) AS _second_hash")
+        .withColumn("_copy", F.row_number().over(copies))
+        .where(f"_copy <= {k}")
+        .select(*members.columns)
+    )
+
+
 def _choose_pivots(members: DataFrame, cell_rows: int, most_children: int, tier: int) -> DataFrame:
     """Pivots for each crowded cell, from a bounded sample of it. They decide the speed, never the result."""
 
     def choose(sample: pa.Table) -> pa.Table:
         cell, points = sample["cell"][0].as_py(), np.unique(to_matrix(sample["point"]), axis=0)
-        pivots = starting_centres(points, min(sample["children"][0].as_py(), len(points)), seed=tier, restarts=1)
-        names = {"cell": [cell] * len(pivots), "child": [f"{cell}/{number}" for number in range(len(pivots))]}
-        return pa.table(names | {"pivot": to_vectors(pivots), "siblings": [len(pivots) - 1] * len(pivots)})
+        count = min(sample["children"][0].as_py(), len(points))
+        return pa.table(
+            {
+                "cell": [cell] * count,
+                "child": [f"{cell}/{number}" for number in range(count)],
+                "pivot": to_vectors(starting_centres(points, count, seed=tier, restarts=1)),
+                "has_siblings": [count > 1] * count,
+            }
+        )
 
     return (
         members.withColumn("children", F.expr(f"least(ceil(size / {cell_rows}), {most_children})"))
         .where(f"pmod(xxhash64(id, {tier}), size) < children * {_SAMPLED_PER_CHILD}")
         .groupBy("cell")
-        .applyInArrow(choose, "cell string, child string, pivot array<double>, siblings bigint")
+        .applyInArrow(choose, "cell string, child string, pivot array<double>, has_siblings boolean")
     )
 
 
-def _descend(rows: DataFrame, children: DataFrame, tier: int, router: Router) -> DataFrame:
-    """Move rows from cells that were parted on this tier into children. Rows of other cells stay."""
+def _descend(rows: DataFrame, children: DataFrame, tier: int, router: Callable) -> DataFrame:
+    """Move rows from the cells that were parted on this tier into children. Rows of other cells stay."""
 
     def route(some: pa.Table, choices: pa.Table) -> pa.Table:
         return router(some, choices.sort_by("child")) if len(choices) else some
 
     if tier:
-        return cogroup_in_lanes(rows, children, ["cell"], "id", lambda some, choices: route(some.drop("_lane"), choices), rows.schema.simpleString(), _LANE_ROWS)
-    # The first tier is one cell's children, so it is small enough to go with the tasks.
-    top = children.toArrow()
-    return rows.mapInArrow(lambda batches: (part for batch in batches for part in route(pa.table(batch), top).to_batches()), rows.schema)
-
-
-def _moved(rows: pa.Table, children: pa.Table, chosen: np.ndarray, **changes: np.ndarray) -> pa.Table:
-    columns = dict(zip(rows.column_names, rows.columns)) | {"cell": children["child"].take(chosen)} | changes
-    return pa.table(columns)
-
-
-def _assign(members: pa.Table, children: pa.Table) -> pa.Table:
-    points, pivots = to_matrix(members["point"]), to_matrix(children["pivot"])
-    nearest = squared_distances(points, pivots).argmin(axis=1)
-    return _moved(members, children, nearest, gap=np.linalg.norm(points - pivots[nearest], axis=1))
-
-
-def _homes(squares: np.ndarray, children: pa.Table, k: int) -> np.ndarray:
-    """The nearest child among those large enough to hold k members outside any one fold."""
-    sizes = children["size"].to_numpy()
-    return np.where(sizes >= min(2 * k, sizes.max()), squares, np.inf).argmin(axis=1)
-
-
-def _go_home(queries: pa.Table, children: pa.Table, k: int) -> pa.Table:
-    squares = squared_distances(to_matrix(queries["point"]), to_matrix(children["pivot"]))
-    return _moved(queries, children, _homes(squares, children, k))
-
-
-def _go_within_radius(queries: pa.Table, children: pa.Table, k: int, reach: float) -> pa.Table:
-    """Send each query to every child that two lower bounds on its members' distance fail to rule out."""
-    pivots, radius = to_matrix(children["pivot"]), reach * queries["radius"].to_numpy()[:, None]
-    squares = squared_distances(to_matrix(queries["point"]), pivots)
-    error, nearest = _PRODUCT_ERROR * squares.max(axis=1, keepdims=True), squares.argmin(axis=1)
-    # A child's members lie within its reach of its pivot, and on its side of the plane to any other pivot.
-    meets_ball = squares - error <= np.square(radius + children["reach"].to_numpy())
-    spacing = np.sqrt(squared_distances(pivots, pivots)[nearest] + error)
-    crosses_plane = np.isinf(radius) | (squares - squares.min(axis=1, keepdims=True) - error <= 2 * spacing * np.nan_to_num(radius, posinf=0))
-    visits = meets_ball & crosses_plane
-    visits[np.arange(len(visits)), _homes(squares, children, k)] = True
-    visitor, child = np.nonzero(visits)
-    return _moved(queries.take(visitor), children, child)
-
-
-def _chunked_squares(queries: pa.Table, members: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For a few queries at a time: their squared distances, infinite within their own fold, and the error bound."""
-    points, others = to_matrix(queries["point"]), to_matrix(members["point"])
-    origin = others.mean(axis=0)
-    points, others = points - origin, others - origin
-    lengths, other_lengths = np.square(points).sum(axis=1), np.square(others).sum(axis=1)
-    left, right = np.column_stack([points, lengths]), np.vstack([-2 * others.T, np.ones(len(others))])
-    folds, fold_of = np.unique(queries["fold"].to_numpy(), return_inverse=True)
-    bases = np.where(folds[:, None] == members["fold"].to_numpy(), np.inf, other_lengths)
-    for start in range(0, len(points), _CHUNK_ROWS):
-        chunk = slice(start, start + _CHUNK_ROWS)
-        squares = left[chunk] @ right
-        squares += bases[fold_of[chunk]]
-        yield chunk, squares, _PRODUCT_ERROR * (lengths[chunk] + other_lengths.max())
-
-
-def _kth_radius(squares: np.ndarray, error: np.ndarray, k: int) -> np.ndarray:
-    """A radius that surely holds k members and all that tie with them once rounded; infinite if there are fewer."""
-    if squares.shape[1] < k:
-        return np.full(len(squares), np.inf)
-    return np.sqrt(np.maximum(np.partition(squares, k - 1, axis=1)[:, k - 1] + error, 0)) + _ROUNDING
-
-
-def _measure_radius(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    radius = np.full(len(queries), np.inf)
-    for chunk, squares, error in _chunked_squares(queries, members) if len(members) else ():
-        radius[chunk] = _kth_radius(squares, error, k)
-    return queries.drop(["radius", "_lane"]).append_column("radius", [radius])
-
-
-def _find_nearest(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each query's nearest k members of this cell that lie within its radius."""
-    members, radii = members.sort_by("id").combine_chunks(), queries["radius"].to_numpy()
-    pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(members):
-        points, others = to_matrix(queries["point"]), to_matrix(members["point"])
-        for chunk, squares, error in _chunked_squares(queries, members):
-            radius = np.minimum(radii[chunk], _kth_radius(squares, error, k))
-            query, member = np.divmod(np.flatnonzero(squares < (np.square(radius) + error)[:, None]), len(others))
-            # The few remaining pairs are measured directly, so a distance never depends on its cell or batch.
-            gaps = points[chunk][query] - others[member]
-            distance = np.sqrt(np.square(gaps, out=gaps).sum(axis=1)).round(_DECIMALS)
-            order = np.lexsort((distance, query))
-            best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-            pairs.append((query[best] + chunk.start, member[best], distance[best]))
-    query, member, distance = map(np.concatenate, zip(*pairs))
-    answered, starts = np.unique(query, return_index=True)
-    fields = [distance, *(members[name].take(member).combine_chunks() for name in ("id", "label"))]
-    found = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
-    offsets = np.append(starts, len(query)).astype(np.int32)
-    return pa.table({"id": queries["id"].take(answered), "found": pa.ListArray.from_arrays(offsets, found)})
+        return cogroup_in_lanes(rows, children, ["cell"], "id", route, rows.schema.simpleString(), _LANE_ROWS)
+
+    # The first tier holds the children of one cell, which are few enough to go with the tasks.
+    first_tier = children.toArrow()
+
+    def route_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from route(pa.table(batch), first_tier).to_batches(_LANE_ROWS)
+
+    return rows.mapInArrow(route_in_place, rows.schema)

@@ -1,0 +1,104 @@
+"""What one task does in a nearest-neighbour join: route rows among a cell's children, or search one cell."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from staylens.functions.vectors import to_matrix
+from staylens.ml.blocks import run_starts
+from staylens.ml.kmeans import squared_distances
+
+_DECIMALS = 6
+_ROUNDING = 2 * 10.0**-_DECIMALS
+# Squared distances by matrix product are off by less than this share of the squared lengths involved.
+_PRODUCT_ERROR = 1e-12
+_CHUNK_ROWS = 64
+
+
+def assign(members: pa.Table, children: pa.Table) -> pa.Table:
+    """Move each member to the child with the nearest pivot, noting its ``gap`` to that pivot."""
+    points, pivots = to_matrix(members["point"]), to_matrix(children["pivot"])
+    nearest = squared_distances(points, pivots).argmin(axis=1)
+    gaps = np.linalg.norm(points - pivots[nearest], axis=1)
+    return _with_columns(members, cell=children["child"].take(nearest), gap=gaps)
+
+
+def go_home(queries: pa.Table, children: pa.Table, k: int) -> pa.Table:
+    squares = squared_distances(to_matrix(queries["point"]), to_matrix(children["pivot"]))
+    return _with_columns(queries, cell=children["child"].take(_homes(squares, children, k)))
+
+
+def go_within_radius(queries: pa.Table, children: pa.Table, k: int, reach: float) -> pa.Table:
+    """Send each query home, and to every child that two lower bounds on its members' distance fail to rule out."""
+    pivots, radius = to_matrix(children["pivot"]), reach * queries["radius"].to_numpy()[:, None]
+    squares = squared_distances(to_matrix(queries["point"]), pivots)
+    error = _PRODUCT_ERROR * squares.max(axis=1, keepdims=True) + _ROUNDING**2
+    # A child's members lie within its extent of its pivot, and on its side of the plane to any other pivot.
+    meets_ball = squares - error <= np.square(radius + children["extent"].to_numpy())
+    spacing = np.sqrt(squared_distances(pivots, pivots)[squares.argmin(axis=1)] + error)
+    crosses_plane = squares - squares.min(axis=1, keepdims=True) - error <= 2 * spacing * radius
+    visits = meets_ball & crosses_plane
+    visits[np.arange(len(visits)), _homes(squares, children, k)] = True
+    visitor, child = visits.nonzero()
+    return _with_columns(queries.take(visitor), cell=children["child"].take(child))
+
+
+def measure_radius(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Give each query a ``radius`` that holds k of these members."""
+    radii = [_kth_radius(squares, error, k) for _, squares, error in _chunked_squares(queries, members)]
+    return _with_columns(queries, radius=np.concatenate(radii))
+
+
+def find_nearest(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """For each query with members of this cell within its radius: the nearest k of them, as ``found``."""
+    members, radii, pairs = members.sort_by("id"), queries["radius"].to_numpy(), []
+    points, others = to_matrix(queries["point"]), to_matrix(members["point"])
+    for chunk, squares, error in _chunked_squares(queries, members):
+        inside = squares < (np.square(radii[chunk]) + error)[:, None]
+        many = np.flatnonzero(inside.sum(axis=1, dtype=np.int32) > 2 * k)
+        inside[many] = squares[many] < (np.square(_kth_radius(squares[many], error[many], k)) + error[many])[:, None]
+        query, member = np.divmod(np.flatnonzero(inside), len(others))
+        # The few remaining pairs are measured directly, so a distance never depends on its cell or batch.
+        gaps = points[chunk].take(query, axis=0) - others.take(member, axis=0)
+        distance = np.sqrt(np.square(gaps, out=gaps).sum(axis=1)).round(_DECIMALS)
+        best = np.lexsort((distance, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
+        pairs.append((query[best] + chunk.start, member[best], distance[best]))
+    query, member, distance = map(np.concatenate, zip(*pairs))
+    fields = [distance, *(members[name].take(member).combine_chunks() for name in ("id", "label"))]
+    found, starts = pa.StructArray.from_arrays(fields, ["distance", "id", "label"]), run_starts(query)
+    offsets = np.append(starts, len(query)).astype(np.int32)
+    return pa.table({"id": queries["id"].take(query[starts]), "found": pa.ListArray.from_arrays(offsets, found)})
+
+
+def _with_columns(rows: pa.Table, **changes: object) -> pa.Table:
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | changes)
+
+
+def _homes(squares: np.ndarray, children: pa.Table, k: int) -> np.ndarray:
+    """The nearest child among those large enough to hold k members outside any one fold."""
+    sizes = children["size"].to_numpy()
+    return np.where(sizes >= min(2 * k, sizes.max()), squares, np.inf).argmin(axis=1)
+
+
+def _chunked_squares(queries: pa.Table, members: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For a few queries at a time: their squared distances, infinite within their own fold, and the error bound."""
+    points, others = to_matrix(queries["point"]), to_matrix(members["point"])
+    points, others = points - others.mean(axis=0), others - others.mean(axis=0)
+    lengths, other_lengths = np.square(points).sum(axis=1), np.square(others).sum(axis=1)
+    left, right = np.column_stack([points, lengths]), np.vstack([-2 * others.T, np.ones(len(others))])
+    folds, fold_of = np.unique(queries["fold"].to_numpy(), return_inverse=True)
+    bases = np.where(folds[:, None] == members["fold"].to_numpy(), np.inf, other_lengths)
+    errors = _PRODUCT_ERROR * (lengths + other_lengths.max())
+    for start in range(0, len(points), _CHUNK_ROWS):
+        chunk = slice(start, start + _CHUNK_ROWS)
+        squares = left[chunk] @ right
+        squares += bases[fold_of[chunk]] if len(folds) > 1 else bases
+        yield chunk, squares, errors[chunk]
+
+
+def _kth_radius(squares: np.ndarray, error: np.ndarray, k: int) -> np.ndarray:
+    """A radius that surely holds k members and all that tie with them once rounded; infinite if there are fewer."""
+    if squares.shape[1] < k:
+        return np.full(len(squares), np.inf)
+    return np.sqrt(np.maximum(np.partition(squares, k - 1, axis=1)[:, k - 1] + error, 0)) + _ROUNDING

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.vectors import to_vectors
-from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting, StageWithTables
-from staylens.ml.neighbour_index import NeighbourIndex
+from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
+from staylens.ml.neighbour_index import NeighbourIndex, as_points
 from staylens.storage import materialise
 
 # Votes that are equal but for rounding error must tie when folds are ranked by them.
@@ -41,11 +41,9 @@ def votes(neighbours: str, rules: list[tuple[int, str]], decimals: int | None =
     return F.arrow_udf(neighbour_votes, "array<double>")(neighbours)
 
 
-class NeighboursModel(StageWithTables, ClassifierModel):
+class NeighboursModel(ClassifierModel):
     """Holds the indexed training rows. Scoring is a join with them, so a stream must apply it per batch."""
 
-    table_names = ("members", "cells")
-
     neighbours = Setting(60, "number of voting neighbours; at most the number that was fitted")
     weights = Setting("uniform", "uniform or distance")
     tiers = Setting(1, "depth of the index")
@@ -54,9 +52,9 @@ class NeighboursModel(StageWithTables, ClassifierModel):
         """Add one column for each ``name=weights`` from a single search."""
         index = NeighbourIndex(self.tables["members"], self.tables["cells"], self["tiers"], self["neighbours"])
         rows = materialise(rows.withColumn("_row", F.monotonically_increasing_id()))
-        queries = rows.select(F.col("_row").alias("id"), F.col(self["features_col"]).alias("point"), F.lit(NO_FOLD).alias("fold"))
+        found = index.search(as_points(rows, "_row", self["features_col"], F.lit(NO_FOLD)))
         shares = votes("neighbours", [(self["neighbours"], kind) for kind in weights.values()])
-        voted = index.search(queries.where("point IS NOT NULL")).select(F.col("id").alias("_row"), shares.alias("_votes"))
+        voted = found.select(F.col("id").alias("_row"), shares.alias("_votes"))
         columns = {name: F.col("_votes")[place] for place, name in enumerate(weights)}
         return rows.join(voted, "_row", "left").withColumns(columns).drop("_row", "_votes")
 
@@ -75,13 +73,13 @@ class NeighboursClassifier(Classifier):
         tables = {"members": index.members, "cells": index.cells}
         return NeighboursModel(tables, neighbours=self["neighbours"], weights=self["weights"], tiers=index.tiers)
 
-    def _score_out_of_fold(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
+    def _score_folds(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
         # One search at the largest k, in which every row skips its own fold, serves all variants and folds.
         rules = [(variant["neighbours"], variant["weights"]) for variant in variants]
         found = NeighbourIndex.build(self._points(rows), max(k for k, _ in rules)).search(self._points(held_out))
-        scores = found.select(F.col("id").alias(self["key_col"]), votes("neighbours", rules, _VOTE_DECIMALS).alias("scores"))
+        shares = votes("neighbours", rules, _VOTE_DECIMALS)
+        scores = found.select(F.col("id").alias(self["key_col"]), shares.alias("scores"))
         return held_out.join(scores, self["key_col"], "left")
 
     def _points(self, rows: DataFrame) -> DataFrame:
-        names = {"key_col": "id", "features_col": "point", "label_col": "label"}
-        return rows.select(*(F.col(self[setting]).alias(name) for setting, name in names.items()), "fold")
+        return as_points(rows, self["key_col"], self["features_col"], F.col("fold"), self["label_col"])

@@ -2,20 +2,17 @@
 
 import numpy as np
 
-from staylens.ml.blocks import Blocks
-
 # One array per field, indexed by node. Node 0 is the root. ``left`` is 0 for a leaf, and the right child
 # follows the left one. A row goes left when its ``feature`` is at or below the ``threshold``.
 Tree = dict[str, np.ndarray]
 
-_SAMPLED_PER_BIN = 32
+SAMPLED_PER_BIN = 32
 
 
-def learn_bins(blocks: Blocks, bins: int) -> tuple[list[np.ndarray], int]:
-    """Each feature's upper bin edges, which are its candidate thresholds, and the number of rows."""
+def learn_bins(sample: np.ndarray, bins: int) -> list[np.ndarray]:
+    """Each feature's upper bin edges, which are its candidate thresholds."""
     if not 2 <= bins <= 256:
         raise ValueError("There must be between 2 and 256 bins.")
-    sample, count = blocks.sample(_SAMPLED_PER_BIN * bins)
 
     def edges(values: np.ndarray) -> np.ndarray:
         distinct = np.unique(values)
@@ -24,7 +21,7 @@ def learn_bins(blocks: Blocks, bins: int) -> tuple[list[np.ndarray], int]:
         # A flag too rare for the sample looks constant. Its one edge still parts it in the full table.
         return (distinct[:-1] + distinct[1:]) / 2 if len(distinct) > 1 else np.where(distinct == 1, 0.5, distinct)
 
-    return [edges(values) for values in sample.T], count
+    return [edges(values) for values in sample.T]
 
 
 def to_bins(points: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:

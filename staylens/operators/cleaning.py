@@ -25,22 +25,21 @@ class RawLines:
     def __init__(self, lines: DataFrame):
         self.lines = require_columns(lines, CUSTOMER_COLUMNS)
         textual = columns_with_role(lines, CATEGORICAL)
-        parsers = dict.fromkeys([*FLAGS, LABEL], parsing.yes_no)
+        parsers = dict.fromkeys(CATEGORIES, parsing.category) | dict.fromkeys([*FLAGS, LABEL], parsing.yes_no)
         parsers |= {"senior_citizen": parsing.one_zero, "total_charges": parsing.amount}
         numbers = {"tenure": parsing.integer, "monthly_charges": parsing.decimal}
         parsers |= {name: parser for name, parser in numbers.items() if name in textual}
 
-        self._values = {name: parsing.category(name) for name in CATEGORIES}
-        self._values |= {name: parser(name) for name, parser in parsers.items()}
-        self._faults = {KEY: f"{KEY} IS NULL"}
-        self._faults |= {name: f"({name} IS NOT NULL AND {self._values[name]} IS NULL)" for name in parsers}
+        self._values = {name: parser(name).value for name, parser in parsers.items()}
+        self._checks = {KEY: f"{KEY} IS NOT NULL"}
+        self._checks |= {name: f"({name} IS NULL OR {parser(name).is_valid})" for name, parser in parsers.items()}
 
-    def is_faulty(self) -> Column:
-        return F.expr(" OR ".join(self._faults.values()))
+    def is_sound(self) -> Column:
+        return F.expr(" AND ".join(self._checks.values()))
 
     def sound(self) -> DataFrame:
         """The lines without a fault, still raw."""
-        return self.lines.where(~self.is_faulty())
+        return self.lines.where(self.is_sound())
 
     def accepted(self, keep: Sequence[str] = ()) -> DataFrame:
         """The sound lines as typed customers, followed by the ``keep`` columns."""
@@ -50,11 +49,11 @@ class RawLines:
     def rejected(self) -> DataFrame:
         """The faulty lines as they came, with their ``faults`` and a readable ``reason``."""
         faults = ", ".join(
-            f"IF({is_faulty}, struct({text(name)} AS column_name, string({name}) AS raw_value), NULL)"
-            for name, is_faulty in self._faults.items()
+            f"IF({passes}, NULL, struct({text(name)} AS column_name, string({name}) AS raw_value))"
+            for name, passes in self._checks.items()
         )
         return (
-            self.lines.where(self.is_faulty())
+            self.lines.where(~self.is_sound())
             .selectExpr("*", f"array_compact(array({faults})) AS faults")
             .selectExpr("*", "concat('invalid ', array_join(faults.column_name, ', ')) AS reason")
         )
@@ -68,7 +67,7 @@ class RawLines:
 def collapse_placeholders(rows: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """Turn ``No internet service`` and the like into ``No`` in every text column."""
     names = columns_with_role(rows, CATEGORICAL, exclude=exclude)
-    return rows.withColumns({name: F.expr(parsing.category(name)) for name in names})
+    return rows.withColumns({name: F.expr(parsing.category(name).value) for name in names})
 
 
 def detect_flags(rows: DataFrame, names: Sequence[str], never: Sequence[str] = ()) -> DataFrame:

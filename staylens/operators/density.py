@@ -7,8 +7,11 @@ wide, which tasks do before the shuffle, and only the cells meet the grid.
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from staylens.functions.sql import double, quoted
 from staylens.operators.columns import drop_missing
@@ -22,7 +25,8 @@ _TERMS = 12
 
 # In two dimensions a cell stands at its centre of mass, which is off by under 0.3% of the kernel's peak.
 _PLANE_CELLS = 10
-_PLANE_REACH = 5
+_PLANE_REACH = 6
+_STRIP_COLUMNS = 25
 _SINGULAR = 1e-12
 
 
@@ -129,29 +133,40 @@ def joint_density(
         )
         .groupBy(*by, "_column", "_row")
         .agg(*map(F.expr, ["count(*) AS _n", "avg(_a) AS _a", "avg(_b) AS _b"]))
-        .repartition(task_count(rows.sparkSession), *by, "_column")
     )
 
-    def nearby(centre: str, reach: str, step: str) -> str:
-        ends = (f"floor(({centre} - {reach}) / {step})", f"ceil(({centre} + {reach}) / {step})")
-        return f"explode(sequence({', '.join(f'int(least(greatest({end}, 0), {points - 1}))' for end in ends)}))"
+    def on_grid(strip: pa.Table) -> pa.Table:
+        masses = pa.array([_spread_cells(strip, points).ravel()])
+        return pa.table({name: strip[name][:1] for name in by} | {"_masses": masses})
 
-    masses = (
+    summed = (
         grids.attach(cells, by)
-        .selectExpr("*", f"{nearby('_a', _PLANE_REACH, '_dx')} AS x_no")
-        .selectExpr("*", "x_no * _dx - _a AS _u", "_b + _rho * _u AS _ridge")
-        .selectExpr("*", f"_width * sqrt(greatest({_PLANE_REACH**2} - _u * _u, 0)) AS _reach")
-        .selectExpr("*", f"{nearby('_ridge', '_reach', '_dy')} AS y_no")
-        .selectExpr(*groups, "x_no", "y_no", "_n * exp(-(_u * _u + pow((y_no * _dy - _ridge) / _width, 2)) / 2) AS _mass")
+        .withColumn("_strip", F.expr(f"_column div {_STRIP_COLUMNS}"))
+        .repartition(task_count(rows.sparkSession), *by, "_strip")
+        .groupBy(*by, "_strip")
+        .applyInArrow(on_grid, StructType([values.schema[name] for name in by]).add("_masses", ArrayType(DoubleType())))
+        .selectExpr(*groups, "posexplode(_masses) AS (_spot, _mass)")
+        .groupBy(*by, F.expr(f"int(_spot div {points}) AS x_no"), F.expr(f"_spot % {points} AS y_no"))
+        .agg(F.sum("_mass").alias("_mass"))
     )
-    axis = f"explode(sequence(0, {points - 1}))"
-    blank = grids.frame.selectExpr(*groups, f"{axis} AS x_no").selectExpr("*", f"{axis} AS y_no", "0D AS _mass")
-    summed = masses.unionByName(blank).groupBy(*by, "x_no", "y_no").agg(F.sum("_mass").alias("_mass"))
     return grids.attach(summed, by).selectExpr(
         *groups, "x_no", "y_no", *(f"_{a}0 + {a}_no * _d{a} * _h{a} AS {a}" for a in "xy"), "_mass * _scale AS density"
     )
 
 
+def _spread_cells(cells: pa.Table, points: int) -> np.ndarray:
+    """The summed kernels of some cells on the whole grid. Each touches only the grid points within its reach."""
+    rho, width, x_step, y_step = (cells[name][0].as_py() for name in ("_rho", "_width", "_dx", "_dy"))
+    xs, ys, masses = np.arange(points) * x_step, np.arange(points) * y_step, np.zeros((points, points))
+    for count, a, b in zip(*(cells[name].to_pylist() for name in ("_n", "_a", "_b"))):
+        near_x = slice(*xs.searchsorted([a - _PLANE_REACH, a + _PLANE_REACH]))
+        near_y = slice(*ys.searchsorted([b - _PLANE_REACH, b + _PLANE_REACH]))
+        along = xs[near_x, None] - a
+        across = (ys[near_y] - b - rho * along) / width
+        masses[near_x, near_y] += count * np.exp(-(along**2 + across**2) / 2)
+    return masses
+
+
 def _with_share(groups: DataFrame, within: Sequence[str] | None) -> DataFrame:
     """Add ``_share``: each group's part of the rows ``_n`` among the groups that agree in ``within``."""
     if within is None:

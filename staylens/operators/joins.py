@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from staylens.functions.sql import quoted
@@ -94,15 +94,17 @@ def cogroup_in_lanes(
 
     The visitors of a busy key are cut into lanes of about ``lane_rows``, each with its own copy of the hosts.
     """
-    on = list(on)
     visitors = materialise(visitors)
     lanes = Summary(visitors.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {lane_rows})) AS _lanes")))
-    left = lanes.attach(visitors, on).withColumn("_lane", F.expr(f"int(pmod(xxhash64({visitor_id}), _lanes))"))
-    right = lanes.attach(hosts, on).withColumn("_lane", F.expr("explode(sequence(0, _lanes - 1))"))
-    # The work is heavy for its bytes, so the partitions are fixed rather than left to be merged by size.
-    tasks = task_count(visitors.sparkSession)
-    grouped = [side.drop("_lanes").repartition(tasks, *on, "_lane").groupBy(*on, "_lane") for side in (left, right)]
-    return grouped[0].cogroup(grouped[1]).applyInArrow(meet, schema)
+
+    def in_lanes(side: DataFrame, lane: str) -> GroupedData:
+        laned = lanes.attach(side, on).selectExpr(*map(quoted, side.columns), f"{lane} AS _lane")
+        # The work is heavy for its bytes, so the partitions are fixed rather than left to be merged by size.
+        return laned.repartition(task_count(side.sparkSession), *on, "_lane").groupBy(*on, "_lane")
+
+    visiting = in_lanes(visitors, f"int(pmod(xxhash64({quoted(visitor_id)}), _lanes))")
+    together = visiting.cogroup(in_lanes(hosts, "explode(sequence(0, _lanes - 1))"))
+    return together.applyInArrow(lambda left, right: meet(left.drop("_lane"), right.drop("_lane")), schema)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -11,14 +11,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.sql import quoted
+from staylens.functions.sql import double, quoted
 from staylens.operators.columns import drop_missing
-from staylens.operators.joins import Summary, join_on_key
+from staylens.operators.joins import BROADCAST_ROWS, Summary, join_on_key
 from staylens.session import task_count
 from staylens.storage import materialise
 
 _RANGES_PER_TASK = 4
 _MOST_RANGES = 20_000
+_SKETCHED_SHARE = 0.01
 
 
 def running_totals(
@@ -50,7 +51,7 @@ def running_totals(
         )
     )
     so_far = (
-        f"PARTITION BY {', '.join([*groups, '_range'])} ORDER BY {quoted(value)} {direction} NULLS FIRST "
+        f"PARTITION BY {', '.join(['_range', *groups])} ORDER BY {quoted(value)} {direction} NULLS FIRST "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     )
     accumulated = ranged.unionByName(openers, allowMissingColumns=True).selectExpr(
@@ -66,7 +67,9 @@ def running_totals(
 def _range_limits(rows: DataFrame, value: str) -> list[float]:
     """Limits that cut the values into similar shares. They decide the balance, never the result."""
     ranges = min(_RANGES_PER_TASK * task_count(rows.sparkSession), _MOST_RANGES)
-    cuts = rows.approxQuantile(quoted(value), [step / ranges for step in range(1, ranges)], 0.25 / ranges)
+    shares = [step / ranges for step in range(1, ranges)]
+    sketch = f"percentile_approx(double({quoted(value)}), array({', '.join(map(double, shares))}), {4 * ranges})"
+    cuts = rows.sample(_SKETCHED_SHARE, seed=0).selectExpr(f"{sketch} AS cuts").first().cuts or []
     return [-math.inf, *sorted({0.0, *filter(math.isfinite, cuts)}), math.inf]
 
 
@@ -102,11 +105,12 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], by: Sequence[s
         )
     )
     group = Window.partitionBy(*(F.col("_run")[name] for name in by)).orderBy("_run._part")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = ordered.groupBy("_run").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     shifts = runs.select(
         "_run",
         (F.sum("size").over(group) - F.col("last")).alias("_shift"),
-        F.sum("size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("group_size"),
+        F.sum("size").over(whole_group).alias("group_size"),
     )
     shifted = Summary(shifts).attach(ordered, ["_run"])
     return shifted.selectExpr(*map(quoted, rows.columns), "_serial + _shift AS position", "group_size")
@@ -118,6 +122,14 @@ def rank_by_score(rows: DataFrame, score: Column | str, key: str, top_share: flo
     return ranked.withColumnRenamed("position", "risk_rank").drop("group_size")
 
 
+def rank_groups(groups: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``rank_no`` to a table with one row per group, which is usually, but need not be, small."""
+    summary = Summary(groups)
+    if summary.is_small:
+        return top_rows(summary.frame, order, BROADCAST_ROWS)
+    return with_position(summary.frame, order).selectExpr(*map(quoted, groups.columns), "int(position) AS rank_no")
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: str = "rank_no") -> DataFrame:
     """The first ``count`` rows, numbered from 1. Each task passes on only its own best."""
     return rows.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)))

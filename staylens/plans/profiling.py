@@ -24,13 +24,13 @@ from staylens.operators.counts import cross_counts, distinct_counts, joint_share
 from staylens.operators.density import density, joint_density, violin_stats
 from staylens.operators.evaluation import RankedScores
 from staylens.operators.quantiles import box_stats, outliers
-from staylens.operators.ranking import with_position
+from staylens.operators.ranking import rank_groups
 from staylens.plans.reports import write_report
 from staylens.schema import CUSTOMER_SCHEMA, KEY, LABEL
 from staylens.sources.csv_files import read_csv
 from staylens.sources.json_files import read_dictionary
 from staylens.sources.tables import small_table, write_table
-from staylens.storage import materialise, scratch_folder
+from staylens.storage import scratch_folder
 
 # Each service that other columns depend on, and the condition under which a customer lacks it.
 SERVICES = {"phone service": "NOT phone_service", "internet service": "internet_service = 'No'"}
@@ -133,9 +133,8 @@ def addon_boxes_by_premium(customers: DataFrame) -> DataFrame:
 
 def churn_correlations(customers: DataFrame) -> DataFrame:
     direct = target_correlations(customers, attributes(customers, NUMERIC, BINARY), LABEL)
-    every = materialise(direct.union(level_correlations(customers, attributes(customers, CATEGORICAL), LABEL)))
-    ranked = with_position(every, [F.round("r", 9).asc_nulls_last(), "feature"])
-    return ranked.selectExpr("feature", "pairs", "r", "int(position) AS rank_no")
+    levels = level_correlations(customers, attributes(customers, CATEGORICAL), LABEL)
+    return rank_groups(direct.union(levels), [F.round("r", 9).asc_nulls_last(), "feature"])
 
 
 def feature_correlation_matrix(customers: DataFrame) -> DataFrame:

@@ -11,12 +11,14 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from typing import Self
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.functions.sql import quoted
+from staylens.functions.sql import quoted, text
 from staylens.session import spread
 from staylens.storage import materialise
 
@@ -39,65 +41,72 @@ class UnpackedArchives:
     """
 
     def __init__(self, archives: DataFrame, columns: Sequence[str]):
-        self.columns = columns = list(columns)
+        columns = list(columns)
 
         def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                types = [batch.column(0).type, pa.string(), pa.int64(), pa.list_(pa.string())]
                 records = (
                     (archive_id, *record)
-                    for archive_id, content in zip(batch.column(0).to_pylist(), batch.column(1))
+                    for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"])
                     for record in _archive_records(content.as_py(), columns)
                 )
                 for chunk in itertools.batched(records, _BATCH_LINES):
-                    arrays = [pa.array(values, kind) for values, kind in zip(zip(*chunk), types)]
-                    yield pa.record_batch(arrays, ["archive_id", "status", "line_no", "fields"])
+                    yield _as_batch(chunk, batch["archive_id"].type, columns)
 
         id_type = archives.schema["archive_id"].dataType.simpleString()
+        fields = ", ".join(f"{quoted(name)} string" for name in columns)
         self.records = spread(archives.select("archive_id", "zip_bytes")).mapInArrow(
-            unpack, f"archive_id {id_type}, status string, line_no bigint, fields array<string>"
+            unpack, f"archive_id {id_type}, status string, line_no bigint, loose_fields array<string>, {fields}"
         )
-        self._is_whole = f"(line_no IS NOT NULL AND size(fields) = {len(columns)})"
 
-    def materialised(self) -> "UnpackedArchives":
+    def materialised(self) -> Self:
         """Unpack once for several outputs."""
         self.records = materialise(self.records)
         return self
 
     def lines(self) -> DataFrame:
         """The records with the right number of fields, as text columns. An empty field is null."""
-        fields = (f"nullif(fields[{index}], '') AS {quoted(name)}" for index, name in enumerate(self.columns))
-        return self.records.where(self._is_whole).selectExpr("archive_id", "line_no", *fields)
+        return self.records.where("line_no IS NOT NULL AND loose_fields IS NULL").drop("status", "loose_fields")
 
     def malformed(self) -> DataFrame:
-        return self.records.where(f"line_no IS NOT NULL AND NOT {self._is_whole}").selectExpr(
-            "archive_id", "line_no", "fields", "'wrong field count' AS reason"
-        )
+        misfits = self.records.where("loose_fields IS NOT NULL")
+        return misfits.selectExpr("archive_id", "line_no", "loose_fields AS fields", "'wrong field count' AS reason")
 
     def skipped(self) -> DataFrame:
         return self.records.where("status != 'ok'").selectExpr("archive_id", "status AS reason")
 
     def audit(self, **value_counts: tuple[str, str]) -> DataFrame:
         """Each archive's status and line counts. ``name=(column, value)`` also counts lines with that value."""
-        counts = {"line_count": F.count("line_no"), "malformed_count": F.count("line_no") - F.count_if(F.expr(self._is_whole))}
+        counts = {"line_count": "count(line_no)", "malformed_count": "count(loose_fields)"}
         for name, (column, value) in value_counts.items():
-            counts[name] = F.count_if(F.expr(self._is_whole) & (F.get("fields", self.columns.index(column)) == value))
+            counts[name] = f"count_if({quoted(column)} = {text(value)})"
         return self.records.groupBy("archive_id", "status").agg(
-            *(F.when(F.col("status") == "ok", count).alias(name) for name, count in counts.items())
+            *(F.expr(f"IF(status = 'ok', {count}, NULL) AS {name}") for name, count in counts.items())
         )
 
 
 def _archive_records(content: bytes | None, columns: list[str]) -> Iterator[tuple]:
-    """An archive's status, then each of its records with the fields in the order of ``columns``."""
-    status, header = _inspect(content, columns)
-    yield status, None, None
+    """Status, line number, the fields of a malformed record, and those of a whole one in the order of ``columns``."""
+    (status, header), blank = _inspect(content, columns), [""] * len(columns)
+    yield status, None, None, blank
     if status != "ok":
         return
     order = [header.index(name) for name in columns]
-    with zipfile.ZipFile(io.BytesIO(content)) as archive, _open_text(archive) as text:
-        records = filter(None, itertools.islice(csv.reader(text), 1, None))
+    with zipfile.ZipFile(io.BytesIO(content)) as archive, _open_text(archive) as stream:
+        records = filter(None, itertools.islice(csv.reader(stream), 1, None))
         for line_no, fields in enumerate(records, start=1):
-            yield status, line_no, [fields[index] for index in order] if len(fields) == len(order) else fields
+            if len(fields) == len(order):
+                yield status, line_no, None, [fields[index] for index in order]
+            else:
+                yield status, line_no, fields, blank
+
+
+def _as_batch(records: Sequence[tuple], id_type: pa.DataType, columns: list[str]) -> pa.RecordBatch:
+    kinds = [id_type, pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.string())]
+    *leading, whole = (pa.array(values, kind) for values, kind in zip(zip(*records), kinds))
+    fields = (pc.list_element(whole, index) for index in range(len(columns)))
+    filled = [pc.if_else(pc.equal(field, ""), None, field) for field in fields]
+    return pa.record_batch([*leading, *filled], ["archive_id", "status", "line_no", "loose_fields", *columns])
 
 
 def _inspect(content: bytes | None, columns: list[str]) -> tuple[str, list[str]]:
@@ -112,9 +121,9 @@ def _inspect(content: bytes | None, columns: list[str]) -> tuple[str, list[str]]
     if len(_files(archive)) != 1:
         return "not_one_file", []
     try:
-        with _open_text(archive) as text:
-            header = next(csv.reader(text), [])
-            while text.read(_CHUNK):
+        with _open_text(archive) as stream:
+            header = next(csv.reader(stream), [])
+            while stream.read(_CHUNK):
                 pass
     except UnicodeDecodeError:
         return "bad_header", []

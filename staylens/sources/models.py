@@ -5,9 +5,10 @@ from operator import call
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.pipeline import PipelineSharedReadWrite
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from staylens.ml.base import save_metadata
 from staylens.ml.boosting import BoostedTreesModel
 from staylens.ml.features import Feature, FeatureModel
 from staylens.ml.logistic import INTERCEPT, LogisticModel
@@ -21,15 +22,17 @@ MOST_MODEL_ROWS = 1_000_000
 
 
 def save_model(model: Transformer, folder: str) -> None:
-    """Publish a fitted model, replacing the earlier one. A stream that is serving that one is not disturbed."""
+    """Publish a fitted model, replacing the earlier one without disturbing a stream that is serving it.
+
+    Each version is a folder that ``PipelineModel.load`` reads; here the stages are handled side by side.
+    """
     spark, whole = SparkSession.active(), model if isinstance(model, PipelineModel) else PipelineModel([model])
 
     def write(path: str) -> None:
-        # The same files as ``whole.save(path)``, which would run one small job after another.
         listing = {"stageUids": [stage.uid for stage in whole.stages], "language": "Python"}
-        parts = [partial(stage.save, place) for stage, place in zip(whole.stages, _stage_paths(path, listing))]
-        parts.append(partial(DefaultParamsWriter.saveMetadata, whole, path, spark, paramMap=listing))
-        map_concurrently(spark, call, parts)
+        places = zip(whole.stages, _stage_paths(path, listing))
+        map_concurrently(spark, call, [partial(stage.save, place) for stage, place in places])
+        save_metadata(spark, whole, path, listing)
 
     publish(spark, folder, write)
 
@@ -39,7 +42,7 @@ def load_model(spark: SparkSession, location: str) -> PipelineModel:
     path = current(spark, location)
     if exists(spark, f"{path}/metadata"):
         stages = _stage_paths(path, DefaultParamsReader.loadMetadata(path, spark)["paramMap"])
-        return PipelineModel(map_concurrently(spark, lambda place: DefaultParamsReader.loadParamsInstance(place, spark), stages))
+        return PipelineModel(map_concurrently(spark, partial(DefaultParamsReader.loadParamsInstance, sc=spark), stages))
     features = load_features(spark, location)
     return PipelineModel([features, read_weight_table(spark, path, features.names)])
 

@@ -13,6 +13,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,7 +64,7 @@ def write_version(spark: SparkSession, folder: str, number: int, write: Callable
         return str(complete[0].getPath().getParent())
     path = f"{folder}/v{number:08d}-{uuid.uuid4().hex[:8]}"
     write(path)
-    files.create(_locate(spark, f"{path}/{_COMPLETE}")[1]).close()
+    write_file(spark, f"{path}/{_COMPLETE}", "")
     return path
 
 
@@ -83,6 +84,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def write_file(spark: SparkSession, location: str, content: str) -> None:
+    """Create one small file, which must not exist yet."""
+    files, path = _locate(spark, location)
+    with closing(files.create(path, False)) as stream:
+        stream.write(content.encode())
+
+
 def move(spark: SparkSession, source: str, target: str) -> bool:
     """Rename a folder; false if there is none."""
     files, path = _locate(spark, source)

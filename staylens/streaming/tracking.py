@@ -34,7 +34,7 @@ def track_customers(spark: SparkSession, source: str, output: str, progress: str
     """Keep each customer's newest sound export line, cleaned, in ``customers``; faulty lines go to ``quarantine``."""
     raw = RawLines(read_stream(spark, source, EXPORT_SCHEMA, pace))
     # Each faulty line is a key of its own, so that it passes through the same state and displaces nothing.
-    keyed = raw.lines.withColumn("_faulty_line", F.when(raw.is_faulty(), F.col("line_id")))
+    keyed = raw.lines.withColumn("_faulty_line", F.when(~raw.is_sound(), F.col("line_id")))
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         lines = RawLines(materialise(changed.drop("_faulty_line")))

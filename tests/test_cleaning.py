@@ -28,7 +28,8 @@ from tests.support import assert_same_rows, database, tuples
 )
 def test_parsers(spark, parser, cases):
     raw = small_table(spark, [(value,) for value in [*cases, None]], "`raw value` string")
-    assert dict(tuples(raw.selectExpr("*", parser("raw value")))) == cases | {None: None}
+    is_valid, value = parser("raw value")
+    assert dict(tuples(raw.selectExpr("*", f"IF({is_valid}, {value}, NULL)"))) == cases | {None: None}
 
 
 def test_sql_text_carries_any_value(spark):

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.ml import forest
+from staylens.ml import forest, forest_model
 from staylens.ml.forest import ForestClassifier
 from staylens.ml.forest_steps import SplitRules, bootstrap, grow_subtree
 from staylens.sources.models import load_model, save_model
@@ -58,7 +58,8 @@ def test_the_forest_is_the_same_however_it_is_grown_stored_and_applied(spark, sa
     save_model(in_pieces, str(tmp_path))
     np.testing.assert_array_equal(column_by_key(load_model(spark, str(tmp_path)).transform(gappy), "probability"), expected)
 
-    monkeypatch.setattr(forest, "_CROWN_NODES", 1)
+    for module in (forest, forest_model):
+        monkeypatch.setattr(module, "CROWN_BYTES", 1)
     for model in (in_pieces, classifier.fit(rows)):
         np.testing.assert_array_equal(column_by_key(model.using(broadcast_bytes=0).transform(gappy), "probability"), expected)
     assert expected[0] is None

@@ -5,6 +5,7 @@ from pyspark.ml import clustering
 from staylens.functions.vectors import as_mllib_vector
 from staylens.ml import blocks
 from staylens.ml.kmeans import KMeans, fit_clusterings, refine_centres
+from staylens.ml.outline import outline
 from staylens.plans.segmentation import segment_customers
 from staylens.queries.inputs import subscribers_as_csv
 from staylens.queries.segments import kmeans_segments, refine_saved_centres, segment_count_sweep
@@ -19,7 +20,7 @@ def test_summaries_of_many_partitions_are_merged_in_a_tree(spark, monkeypatch):
     rows = spark.range(100, numPartitions=7).where("id >= 20").selectExpr("-id AS lot", "array(double(id)) AS points")
     with blocks.Blocks.of(rows) as cached:
         assert cached.reduce(lambda block: block["points"].sum()) == sum(range(20, 100))
-        assert cached.sample(3)[0].tolist() == [[99], [98], [97]]
+        assert outline(cached, 3).sample.tolist() == [[99], [98], [97]]
     assert not cached.frame.is_cached
 
 
