@@ -23,6 +23,7 @@ JOBS = (
     segmentation.segment_customers,
     training.train_from_export,
     training.train_stack,
+    training.tune_classifier,
     training.tune_and_stack,
     evaluation.evaluate_scores,
     scoring.build_requests,
@@ -48,7 +49,7 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in list(inspect.signature(job).parameters.values())[1:]:
             option = "--" + argument.name.replace("_", "-")
             if argument.annotation is str:
-                command.add_argument(option, required=True, metavar="LOCATION")
+                command.add_argument(option, required=True)
             elif argument.annotation is bool:
                 command.add_argument(option, action="store_true")
             elif argument.annotation is Pace:
@@ -61,7 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, master = options.pop("job"), options.pop("master")
+    job = options.pop("job")
+    master = options.pop("master")
     session = spark or get_session(master)
     try:
         result = job(session, **options)

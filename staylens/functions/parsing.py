@@ -45,5 +45,6 @@ def decimal(name: str) -> Parsed:
 
 def amount(name: str) -> Parsed:
     """A decimal, or 0 for the single space that billing writes before the first invoice."""
-    is_blank, number = f"{quoted(name)} = ' '", decimal(name)
+    is_blank = f"{quoted(name)} = ' '"
+    number = decimal(name)
     return Parsed(f"({is_blank} OR {number.is_valid})", f"IF({is_blank}, 0D, {number.value})")

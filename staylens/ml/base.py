@@ -115,7 +115,8 @@ class Classifier(Stage, Estimator):
         ``rows`` is read several times and should be materialised.
         """
         variants = [self.using(**candidate) for candidate in candidates]
-        rows, left_out = self._usable(rows), list(range(folds)) if isinstance(folds, int) else folds
+        rows = self._usable(rows)
+        left_out = list(range(folds)) if isinstance(folds, int) else folds
         scored = self._score_folds(rows, rows.where(F.col("fold").isin(left_out)), variants, left_out)
         return scored.select(self["key_col"], self["label_col"], "fold", "scores")
 

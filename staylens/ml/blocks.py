@@ -5,6 +5,7 @@ few reach the application, however many partitions there are.
 """
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import Self
@@ -60,6 +61,8 @@ class Blocks:
                     }
                 )
 
+        # Equal plans share one cache entry, and the first of two concurrent fits to finish would drop it.
+        as_block.__name__ += f"_{uuid.uuid4().hex}"
         frame = rows.mapInArrow(as_block, "packed binary").persist()
         return cls(frame, frame.rdd.getNumPartitions())
 
@@ -94,7 +97,8 @@ class Blocks:
         remaining = self.partitions
         while remaining > _FAN_IN:
             remaining = -(-remaining // _FAN_IN)
-            partial = partial.repartition(remaining).mapInArrow(lambda batches: merged(unpack(batches)), "packed binary")
+            gathered = partial.repartition(remaining)
+            partial = gathered.mapInArrow(lambda batches: merged(unpack(batches)), "packed binary")
         summaries = [pickle.loads(row.packed) for row in partial.collect()]
         if not summaries:
             raise ValueError("There are no rows to learn from.")

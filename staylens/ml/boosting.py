@@ -1,123 +1,39 @@
 """Gradient-boosted trees under logistic loss, limited by depth or by leaf count.
 
 MLlib's boosting is first-order and has neither a leaf limit nor a curvature limit, so it cannot fit these
-models. Rows are binned once to a byte per feature. How the work is then divided depends on their size:
-
-* In general the rows stay partitioned, and each tree level is one scan that sums histograms for a whole
-  group of fits.
-* Binned rows within ``replicate_bytes`` are instead sent to every task, like the small side of a join, and
-  the fits are divided among the tasks. The trees are the same, without hundreds of tiny jobs.
+models. Rows are binned once to a byte per feature, and trees are grown from histograms of those bins.
 """
 
 import itertools
-import pickle
 from collections.abc import Iterator
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.probability import sigmoid
 from staylens.functions.vectors import feature_names, vector_function
 from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
-from staylens.ml.blocks import Block, Blocks, pack, unpack
-from staylens.ml.boosting_steps import BoostingFit, GrowingTree, HistogramLayout, Leaves, TreeRows
+from staylens.ml.blocks import Blocks
+from staylens.ml.boosting_scans import Ensemble, fit_ensembles
+from staylens.ml.boosting_steps import BoostingFit, HistogramLayout
 from staylens.ml.logistic import logistic
 from staylens.ml.outline import outline
 from staylens.ml.trees import SAMPLED_PER_BIN, learn_bins, walk
 
-# One matrix per tree, with a row of feature, threshold, left child, value and gain for each node.
-Ensemble = list[np.ndarray]
-
-# Bounds the histograms of a scan, and the running margins that are cached with each row.
-_FITS_PER_SCAN = 48
-_TREES_PER_CHECKPOINT = 8
 # Small batches go down several trees together, in arrays that still fit the processor's cache.
 _PATHS_AT_ONCE = 12_000
 
 
-def _boost_by_scans(blocks: Blocks, layout: HistogramLayout, fits: list[BoostingFit]) -> list[Ensemble]:
-    groups = itertools.batched(fits, _FITS_PER_SCAN)
-    return [ensemble for group in groups for ensemble in _boost_together(blocks, layout, list(group))]
-
-
-def _boost_together(blocks: Blocks, layout: HistogramLayout, fits: list[BoostingFit]) -> list[Ensemble]:
-    ensembles = [[] for _ in fits]
-    cached = [blocks.map(lambda block: block | {"margins": np.zeros((len(fits), len(block["lot"])))})]
-    try:
-        for tree_no in range(max(fit.rounds for fit in fits)):
-            unfinished = (index for index, fit in enumerate(fits) if tree_no < fit.rounds)
-            trees = {index: GrowingTree(fits[index], layout, tree_no) for index in unfinished}
-            while asked := {index: (tree.splits, tree.wanted) for index, tree in trees.items() if tree.wanted}:
-                for index, sums in zip(asked, _sum_histograms(cached[-1], asked, fits, tree_no, layout.bins)):
-                    trees[index].grow(sums)
-            for index, tree in trees.items():
-                ensembles[index].append(tree.finished())
-            if len(cached) > 1:
-                cached.pop(0).release()
-            cached.append(_add_to_margins(cached[-1], trees, checkpoint=(tree_no + 1) % _TREES_PER_CHECKPOINT == 0))
-    finally:
-        for each in cached:
-            each.release()
-    return ensembles
-
-
-def _sum_histograms(blocks: Blocks, asked: dict, fits: list[BoostingFit], tree_no: int, bins: int) -> list[np.ndarray]:
-    def histograms(block: Block) -> list[np.ndarray]:
-        return [
-            TreeRows(block, block["margins"][index], fits[index], tree_no, bins).histograms(splits, nodes)
-            for index, (splits, nodes) in asked.items()
-        ]
-
-    return blocks.reduce(histograms, lambda left, right: list(map(np.add, left, right)))
-
-
-def _add_to_margins(blocks: Blocks, trees: dict[int, GrowingTree], checkpoint: bool) -> Blocks:
-    grown = {index: (tree.splits, tree.values()) for index, tree in trees.items()}
-
-    def add(block: Block) -> Block:
-        margins = block["margins"].copy()
-        for index, (splits, values) in grown.items():
-            margins[index] += Leaves(block).log_odds(splits, values)
-        return block | {"margins": margins}
-
-    return blocks.map(add, checkpoint)
-
-
-def _boost_on_replicas(blocks: Blocks, layout: HistogramLayout, fits: list[BoostingFit]) -> list[Ensemble]:
-    lanes = min(len(fits), blocks.frame.sparkSession.sparkContext.defaultParallelism)
-
-    def boost(rows: Block, fit: BoostingFit) -> Iterator[np.ndarray]:
-        rows = {name: values.compress(rows["fold"] != fit.left_out, axis=-1) for name, values in rows.items()}
-        margin = np.zeros(len(rows["lot"]))
-        for tree_no in range(fit.rounds):
-            tree, tree_rows = GrowingTree(fit, layout, tree_no), TreeRows(rows, margin, fit, tree_no, layout.bins)
-            while tree.wanted:
-                tree.grow(tree_rows.histograms(tree.splits, tree.wanted))
-            margin += tree_rows.leaves.log_odds(tree.splits, tree.values())
-            yield tree.finished()
-
-    def run_lane(replica: pa.Table) -> pa.Table:
-        parts, lane = list(unpack(replica.to_batches())), replica["lane"][0].as_py()
-        rows = {name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]}
-        own = range(lane, len(fits), lanes)
-        return pa.Table.from_batches([pack((index, list(boost(rows, fits[index])))) for index in own])
-
-    replicas = blocks.frame.selectExpr("packed", f"explode(sequence(0, {lanes - 1})) AS lane")
-    fitted = replicas.repartitionById(lanes, "lane").groupBy("lane").applyInArrow(run_lane, "packed binary")
-    ensembles = dict(pickle.loads(row.packed) for row in fitted.collect())
-    return [ensembles[index] for index in range(len(fits))]
-
-
 def _running_margins(ensemble: Ensemble, points: np.ndarray) -> Iterator[np.ndarray]:
     """The points' log odds before the first tree and after each one."""
     margin = np.zeros(len(points))
     yield margin
     for trees in itertools.batched(ensemble, 1 + _PATHS_AT_ONCE // (1 + len(points))):
         sizes = list(map(len, trees))
-        roots, (feature, threshold, left, value, _) = np.cumsum(sizes) - sizes, np.vstack(trees).T.copy()
+        roots = np.cumsum(sizes) - sizes
+        feature, threshold, left, value, _ = np.vstack(trees).T.copy()
         left = np.where(left > 0, left + roots.repeat(sizes), 0)
         joined = {"feature": feature.astype(int), "threshold": threshold, "left": left.astype(int)}
         for leaves in walk(joined, points, roots[:, None]):
@@ -163,8 +79,8 @@ class BoostedTreesClassifier(Classifier):
     level_columns = Setting(1.0, "share of a tree's features drawn for each level")
     weighted = Setting(False, "whether the classes are weighted")
     weighting = Setting("ratio", "the class weights if so: balanced or ratio")
-    bins = Setting(64, "most bins of a feature; the same for all candidates of a search")
-    replicate_bytes = Setting(32 << 20, "largest size of binned rows that is sent to every task")
+    bins = Setting(64, "most bins of a feature")
+    replicate_bytes = Setting(32 << 20, "most bytes of binned rows that are ever sent to a task; 0 always scans")
 
     def _fit_all(self, rows: DataFrame) -> BoostedTreesModel:
         ((ensemble,),), _ = self._fit_many(rows, [self], [NO_FOLD])
@@ -180,7 +96,8 @@ class BoostedTreesClassifier(Classifier):
         def boosted_scores(points: np.ndarray, fold: np.ndarray) -> np.ndarray:
             margins = np.empty((len(points), len(wanted)))
             for number, fitted in zip(folds, shared.value):
-                held_out, needed = points[fold == number], set(wanted)
+                held_out = points[fold == number]
+                needed = set(wanted)
                 stages = {
                     (place, trees): margin
                     for place, ensemble in enumerate(fitted)
@@ -198,24 +115,25 @@ class BoostedTreesClassifier(Classifier):
 
         Variants that differ only in ``rounds`` share the longest one's ensemble.
         """
-        recipes, longest = [variant._recipe() for variant in variants], {}
+        if any(variant["bins"] != self["bins"] for variant in variants):
+            raise ValueError("All candidates of a search share one binning, so bins cannot be searched.")
+        recipes = [variant._recipe() for variant in variants]
+        longest = {}
         for recipe, variant in zip(recipes, variants):
             longest[recipe] = max(longest.get(recipe, 0), variant["rounds"])
         with Blocks.of(rows.select(*self._training_columns())) as blocks:
             seen = outline(blocks, SAMPLED_PER_BIN * self["bins"], left_out)
             layout = HistogramLayout(learn_bins(seen.sample, self["bins"]), self["bins"])
-            by_fold = [
-                [
-                    fit._replace(left_out=fold, class_weights=tuple(seen.class_weights(fold, weighting)), rounds=trees)
-                    for (fit, weighting), trees in longest.items()
-                ]
-                for fold in left_out
+            binned = blocks.map(layout.encode, checkpoint=True)
+        by_fold = [
+            [
+                fit._replace(left_out=fold, class_weights=tuple(seen.class_weights(fold, weighting)), rounds=trees)
+                for (fit, weighting), trees in longest.items()
             ]
-            # In this order, fits that share scans end together, and fits dealt to tasks load them evenly.
-            fits = sorted(itertools.chain(*by_fold), key=lambda fit: -fit.rounds * (fit.leaves or fit.max_depth))
-            is_small = seen.rows * len(layout.edges) <= self["replicate_bytes"]
-            with blocks.map(layout.encode) as binned:
-                fitted = dict(zip(fits, (_boost_on_replicas if is_small else _boost_by_scans)(binned, layout, fits)))
+            for fold in left_out
+        ]
+        with binned:
+            fitted = fit_ensembles(binned, seen.rows, layout, sum(by_fold, []), self["replicate_bytes"])
         places = {recipe: place for place, recipe in enumerate(longest)}
         return [[fitted[fit] for fit in own] for own in by_fold], [places[recipe] for recipe in recipes]
 

@@ -1,0 +1,141 @@
+"""Running many boosting fits on binned rows.
+
+The rows stay partitioned, and each tree level is one scan that sums histograms for a whole group of fits.
+Only rows that are smaller than the histograms those scans would move are sent to the fits instead, like the
+small side of a join, and the fits are divided among the tasks. The trees are the same either way.
+"""
+
+import itertools
+import pickle
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+
+from staylens.ml.blocks import Block, Blocks, pack, unpack
+from staylens.ml.boosting_steps import Addition, BlockRows, BoostingFit, GrowingTree, HistogramLayout, Question
+
+# One matrix per tree, with a row of feature, threshold, left child, value and gain for each node.
+Ensemble = list[np.ndarray]
+
+# About the least that one fit's scans move in histograms, from each partition.
+_HISTOGRAM_BYTES_PER_FIT = 2 << 20
+# Bounds the histograms of a scan, and the running margins that are cached with each row.
+_FITS_PER_SCAN = 48
+_TREES_PER_CHECKPOINT = 8
+
+
+def fit_ensembles(
+    blocks: Blocks, row_count: int, layout: HistogramLayout, fits: Sequence[BoostingFit], replicate_bytes: int
+) -> dict[BoostingFit, Ensemble]:
+    # In this order, fits that share scans end together, and fits that are dealt to tasks load them evenly.
+    by_cost = sorted(fits, key=lambda fit: (-(fit.leaves or fit.max_depth), fit.min_child_weight, fit.min_leaf_rows))
+    families = {}
+    for fit in by_cost:
+        families.setdefault(fit.family, []).append(fit)
+    if row_count * len(layout.edges) <= min(replicate_bytes, _HISTOGRAM_BYTES_PER_FIT * len(fits)):
+        return dict(_fit_on_replicas(blocks, layout, list(families.values())))
+    fitted = {}
+    for group in itertools.batched(itertools.chain(*families.values()), _FITS_PER_SCAN):
+        with closing(_PartitionedRows(blocks, group, layout.bins)) as rows:
+            fitted.update(_boost(rows, layout, group))
+    return fitted
+
+
+class _Rows(Protocol):
+    """Training rows with their running margins under each fit."""
+
+    def histograms(self, questions: list[Question], tree_no: int) -> list[np.ndarray]: ...
+
+    def add(self, additions: list[Addition]) -> None: ...
+
+
+class _PartitionedRows:
+    """``BlockRows`` for a whole table: each question is one scan, and the margins are cached beside the rows."""
+
+    def __init__(self, blocks: Blocks, fits: Sequence[BoostingFit], bins: int):
+        self._rows_of = lambda block: BlockRows(block, fits, bins)
+        self._blocks = blocks
+        self._cached: list[Blocks] = []
+        self._trees = 0
+
+    def histograms(self, questions: list[Question], tree_no: int) -> list[np.ndarray]:
+        rows_of = self._rows_of
+        return self._blocks.reduce(
+            lambda block: rows_of(block).histograms(questions, tree_no),
+            lambda left, right: list(map(np.add, left, right)),
+        )
+
+    def add(self, additions: list[Addition]) -> None:
+        rows_of = self._rows_of
+
+        def with_trees_added(block: Block) -> Block:
+            rows = rows_of(block)
+            rows.add(additions)
+            return block | {"margins": rows.margins}
+
+        self._trees += 1
+        self._blocks = self._blocks.map(with_trees_added, checkpoint=self._trees % _TREES_PER_CHECKPOINT == 0)
+        self._cached.append(self._blocks)
+        # The newest margins are computed by the next scan, from the ones before them.
+        if len(self._cached) > 2:
+            self._cached.pop(0).release()
+
+    def close(self) -> None:
+        for blocks in reversed(self._cached):
+            blocks.release()
+
+
+def _boost(rows: _Rows, layout: HistogramLayout, fits: Sequence[BoostingFit]) -> list[tuple[BoostingFit, Ensemble]]:
+    """Grow the ensembles side by side.
+
+    Fits that differ only in their least leaf size grow one tree together until that limit first matters.
+    On a large table it seldom does.
+    """
+    ensembles = [[] for _ in fits]
+    teams = [list(team) for _, team in itertools.groupby(range(len(fits)), key=lambda index: fits[index].family)]
+    for tree_no in range(max(fit.rounds for fit in fits)):
+        waiting = [team for team in teams if tree_no < fits[team[0]].rounds]
+        additions = []
+        while waiting:
+            trees = {team[0]: GrowingTree(fits[team[0]], layout, tree_no) for team in waiting}
+            _grow(rows, trees, tree_no)
+            for team, tree in zip(waiting, trees.values()):
+                additions.append(Addition([i for i in team if tree.suits(fits[i])], tree.splits, tree.values()))
+                nodes = tree.finished()
+                for index in additions[-1].fits:
+                    ensembles[index].append(nodes)
+            waiting = [rest for team in waiting if (rest := [i for i in team if len(ensembles[i]) == tree_no])]
+        rows.add(additions)
+        teams = [addition.fits for addition in additions]
+    return list(zip(fits, ensembles))
+
+
+def _grow(rows: _Rows, trees: dict[int, GrowingTree], tree_no: int) -> None:
+    while questions := [Question(fit, tree.splits, tree.wanted) for fit, tree in trees.items() if tree.wanted]:
+        for question, histograms in zip(questions, rows.histograms(questions, tree_no)):
+            trees[question.fit].grow(histograms)
+
+
+def _fit_on_replicas(
+    blocks: Blocks, layout: HistogramLayout, families: list[list[BoostingFit]]
+) -> Iterator[tuple[BoostingFit, Ensemble]]:
+    lanes = min(len(families), blocks.frame.sparkSession.sparkContext.defaultParallelism)
+
+    def fit_family(parts: list[Block], family: list[BoostingFit]) -> pa.RecordBatch:
+        used = np.concatenate([part["fold"] for part in parts]) != family[0].left_out
+        block = {name: np.hstack([part[name] for part in parts]).compress(used, axis=-1) for name in parts[0]}
+        fitted = _boost(BlockRows(block, family, layout.bins), layout, family)
+        return pack([(tuple(fit), ensemble) for fit, ensemble in fitted])
+
+    def run_lane(replica: pa.Table) -> pa.Table:
+        parts = list(unpack(replica.to_batches()))
+        own = families[replica["lane"][0].as_py() :: lanes]
+        return pa.Table.from_batches([fit_family(parts, family) for family in own])
+
+    replicas = blocks.frame.selectExpr("packed", f"explode(sequence(0, {lanes - 1})) AS lane")
+    fitted = replicas.repartitionById(lanes, "lane").groupBy("lane").applyInArrow(run_lane, "packed binary")
+    for row in fitted.collect():
+        yield from ((BoostingFit(*fit), ensemble) for fit, ensemble in pickle.loads(row.packed))

@@ -6,6 +6,8 @@ and best-first growth follow Ke et al. (2017).
 
 import heapq
 import itertools
+from collections.abc import Sequence
+from operator import lt
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +41,27 @@ class BoostingFit(NamedTuple):
     level_columns: float
     seed: int
 
+    @property
+    def family(self) -> "BoostingFit":
+        """What fits have in common that differ only in their least leaf size."""
+        return self._replace(min_child_weight=0, min_leaf_rows=0)
+
+
+class Question(NamedTuple):
+    """Asks for the histograms of some ``nodes`` of the tree that one fit has grown so far."""
+
+    fit: int
+    splits: list[Split]
+    nodes: list[int]
+
+
+class Addition(NamedTuple):
+    """A finished tree, with a value for each node, and the fits whose margins it is added to."""
+
+    fits: list[int]
+    splits: list[Split]
+    values: np.ndarray
+
 
 class HistogramLayout:
     """Maps features to histogram columns. Flags share a column, one bit each, which more than halves the work."""
@@ -46,7 +69,8 @@ class HistogramLayout:
     def __init__(self, edges: list[np.ndarray], bins: int):
         self.edges, self.bins = edges, bins
         self._wide = [feature for feature, cuts in enumerate(edges) if len(cuts) > 1]
-        flags, bits = [feature for feature, cuts in enumerate(edges) if len(cuts) == 1], bins.bit_length() - 1
+        flags = [feature for feature, cuts in enumerate(edges) if len(cuts) == 1]
+        bits = bins.bit_length() - 1
         self._bundles = [flags[start : start + bits] for start in range(0, len(flags), bits)]
         self._bit_is_clear = 1.0 - ((np.arange(bins)[:, None] >> np.arange(bits)) & 1)
         self._at_or_below = np.triu(np.ones((bins, bins)))
@@ -62,18 +86,20 @@ class HistogramLayout:
 
     def left_sums(self, histograms: np.ndarray) -> np.ndarray:
         """What each possible split sends left, by figure and node. One more entry holds the node's total."""
-        shape, wide = (*histograms.shape[:2], -1), len(self._wide)
+        shape = (*histograms.shape[:2], -1)
+        wide = len(self._wide)
         numbers = (histograms[:, :, :wide] @ self._at_or_below).reshape(shape)
         flags = (histograms[:, :, wide:] @ self._bit_is_clear).reshape(shape)
         used = len(self.cuts) - numbers.shape[2]
         return np.concatenate([numbers, flags[:, :, :used], histograms[:, :, 0].sum(axis=2, keepdims=True)], axis=2)
 
 
-class Leaves:
+class _Leaves:
     """Which of a block's rows lie in each leaf of a growing tree."""
 
     def __init__(self, block: Block):
-        self._codes, self._masks = block["codes"], {0: np.ones(len(block["lot"]), bool)}
+        self._codes = block["codes"]
+        self._masks = {0: np.ones(len(block["lot"]), bool)}
 
     def after(self, splits: list[Split]) -> dict[int, np.ndarray]:
         for node, feature, threshold, first in splits[len(self._masks) - 1 :]:
@@ -88,11 +114,13 @@ class Leaves:
         return values.take(sum(mask.view(np.uint8) * numbers[node] for node, mask in self.after(splits).items()))
 
 
-class TreeRows:
+class _TreeRows:
     """A block's rows while one tree is grown on them."""
 
     def __init__(self, block: Block, margin: np.ndarray, fit: BoostingFit, tree_no: int, bins: int):
-        self.leaves, self._cells, self._bins, self._counts_rows = Leaves(block), block["cells"], bins, fit.min_leaf_rows > 0
+        self.leaves = _Leaves(block)
+        self._cells, self._bins = block["cells"], bins
+        self._counts_rows = fit.min_leaf_rows > 0
         self._used = block["fold"] != fit.left_out
         if fit.row_share < 1:
             self._used &= uniform(block["lot"], tree_no) < fit.row_share
@@ -104,12 +132,17 @@ class TreeRows:
 
     def histograms(self, splits: list[Split], nodes: list[int]) -> np.ndarray:
         """Summed gradient, curvature and, if needed, rows; indexed by figure, node, column and bin."""
-        cells, slopes, counted = self._cells, self._slopes, None if self._used.all() else self._used
+        cells = self._cells
+        slopes = self._slopes
+        counted = None if self._used.all() else self._used
         if splits:
             masks = self.leaves.after(splits)
             members = [(masks[node] & self._used).nonzero()[0] for node in nodes]
-            rows, offsets = np.concatenate(members), (np.arange(len(nodes)) * self._bins).repeat(list(map(len, members)))
-            cells, slopes, counted = cells.take(rows, axis=1) + offsets, slopes.take(rows), None
+            rows = np.concatenate(members)
+            offsets = (np.arange(len(nodes)) * self._bins).repeat(list(map(len, members)))
+            cells = cells.take(rows, axis=1) + offsets
+            slopes = slopes.take(rows)
+            counted = None
         sums = np.zeros((len(cells), len(nodes) * self._bins), complex)
         for column, column_cells in zip(sums, cells):
             np.add.at(column, column_cells, slopes)
@@ -119,6 +152,25 @@ class TreeRows:
         return np.array(figures).reshape(len(figures), len(cells), len(nodes), self._bins).swapaxes(1, 2)
 
 
+class BlockRows:
+    """A block's rows, with their running log odds (``margins``) under each of several fits."""
+
+    def __init__(self, block: Block, fits: Sequence[BoostingFit], bins: int):
+        self._block, self._fits, self._bins = block, fits, bins
+        self._growing: dict[int, _TreeRows] = {}
+        self.margins = np.zeros((len(fits), len(block["lot"]))) + block.get("margins", 0)
+
+    def histograms(self, questions: list[Question], tree_no: int) -> list[np.ndarray]:
+        for fit in {question.fit for question in questions} - self._growing.keys():
+            self._growing[fit] = _TreeRows(self._block, self.margins[fit], self._fits[fit], tree_no, self._bins)
+        return [self._growing[fit].histograms(splits, nodes) for fit, splits, nodes in questions]
+
+    def add(self, additions: list[Addition]) -> None:
+        for fits, splits, values in additions:
+            leaves = self._growing.pop(fits[0]).leaves if fits[0] in self._growing else _Leaves(self._block)
+            self.margins[fits] += leaves.log_odds(splits, values)
+
+
 class GrowingTree:
     """A tree that grows by one level whenever it is given the histograms of its ``wanted`` nodes.
 
@@ -127,11 +179,19 @@ class GrowingTree:
     """
 
     def __init__(self, fit: BoostingFit, layout: HistogramLayout, tree_no: int):
-        self._fit, self._layout, self._depth = fit, layout, 0
+        self._fit = fit
+        self._layout = layout
+        self._depth = 0
         self._random = np.random.default_rng([fit.seed, tree_no])
         self._features = self._draw(np.arange(len(layout.edges)), fit.tree_columns)
-        self._split, self._left, self._gain, self._value = [0], [0], [0.0], [0.0]
-        self._chosen, self._siblings, self._parent_sums = [], [], None
+        self._split = [0]
+        self._left = [0]
+        self._gain = [0.0]
+        self._value = [0.0]
+        self._chosen = []
+        self._siblings = []
+        self._parent_sums = None
+        self._smaller_side: dict[int, list[float]] = {}
         self.splits: list[Split] = []
         self.wanted = [0]
 
@@ -150,7 +210,9 @@ class GrowingTree:
 
         left = sums[:, np.arange(len(level)), best]
         sides = np.stack([left, sums[:, :, -1] - left], axis=2)
-        values, lighter = self._leaf_values(sides).tolist(), sides[-1].argmin(axis=1).tolist()
+        values = self._leaf_values(sides).tolist()
+        lighter = sides[-1].argmin(axis=1).tolist()
+        smaller = sides[1:].min(axis=2).T.tolist()
         chosen, parents = set(self._chosen), []
         last = self._chosen[-1] if chosen and len(chosen) + 1 == fit.leaves else None
         self.wanted, self._siblings = [], []
@@ -159,6 +221,7 @@ class GrowingTree:
                 continue
             first = self._left[node] = len(self._left)
             self.splits.append((node, *self._layout.cuts[self._split[node]], first))
+            self._smaller_side[node] = smaller[index]
             self._split += [0, 0]
             self._left += [0, 0]
             self._gain += [0.0, 0.0]
@@ -170,9 +233,18 @@ class GrowingTree:
                 self._siblings.append(first + 1 - lighter[index])
         self._parent_sums = sums[:, parents]
 
+    def suits(self, other: BoostingFit) -> bool:
+        """Whether a fit of the same family, on the same margins, would have grown this very tree."""
+        limits = (other.min_child_weight, other.min_leaf_rows)
+        own = (self._fit.min_child_weight, self._fit.min_leaf_rows)
+        if any(map(lt, limits, own)) or (other.min_leaf_rows and not self._fit.min_leaf_rows):
+            return False
+        return not any(any(map(lt, self._smaller_side[node], limits)) for node in self._chosen)
+
     def values(self) -> np.ndarray:
         """The log odds at each node; nodes under an undone split repeat its value."""
-        values, chosen = list(self._value), set(self._chosen)
+        values = list(self._value)
+        chosen = set(self._chosen)
         for node, first in enumerate(self._left):
             if first and node not in chosen:
                 values[first] = values[first + 1] = values[node]

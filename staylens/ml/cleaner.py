@@ -48,7 +48,8 @@ class TableCleaner(Stage, Estimator):
 
     def _fit(self, rows: DataFrame) -> TableCleanerModel:
         others = [self["key_col"], *self["keep_text"], *self["amounts"]]
-        names, flags = columns_with_role(rows, CATEGORICAL, NUMERIC, exclude=others), {}
+        names = columns_with_role(rows, CATEGORICAL, NUMERIC, exclude=others)
+        flags = {}
         if names:
             values = collapse_placeholders(melt(rows, names, "STRING").dropna(), exclude=["column_name"])
             # All other values count as one, so at most five per column are collected.

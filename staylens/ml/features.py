@@ -55,7 +55,8 @@ def learn_levels(rows: DataFrame, categories: Sequence[str]) -> list[Feature]:
     found = melt(rows, categories, "STRING").where("value IS NOT NULL").distinct().take(MOST_LEVELS + 1)
     if len(found) > MOST_LEVELS:
         raise ValueError(f"{', '.join(categories)} have over {MOST_LEVELS} levels; leave out columns of free text.")
-    return sorted((Feature(*pair) for pair in found), key=lambda feature: (categories.index(feature.column), feature.level))
+    levels = (Feature(column, level) for column, level in found)
+    return sorted(levels, key=lambda feature: (categories.index(feature.column), feature.level))
 
 
 class ColumnEncoderModel(Stage, Model):
@@ -82,6 +83,11 @@ class StandardScaler(Stage, Estimator):
         return ColumnEncoderModel(features=learn_scales(rows, self["columns"]), suffix="_scaled")
 
 
+def with_dummies(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Add a 0/1 column ``<column>_<level>`` for every level found, for exploring; models use ``OneHotEncoder``."""
+    return ColumnEncoderModel(features=learn_levels(rows, categories)).transform(rows)
+
+
 class FeatureModel(Stage, Model):
     """Adds a named vector: the base features, then the count of add-ons and the distance to each centre.
 
@@ -112,7 +118,8 @@ class FeatureModel(Stage, Model):
         return nearest.transform(self.without_engineering().transform(rows))
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        output, sources = self["output_col"], dict.fromkeys(feature.column for feature in self.base_features)
+        output = self["output_col"]
+        sources = dict.fromkeys(feature.column for feature in self.base_features)
         values = ", ".join(feature.sql for feature in self.base_features)
         parts = [F.col(output)]
         if self["counted"]:

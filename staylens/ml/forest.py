@@ -10,7 +10,7 @@ size of the node being split.
 import itertools
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -44,7 +44,7 @@ Crowns = dict[tuple[int, int], GrowingTree]
 
 # A generous estimate of what a crown takes while it grows, for each full subtree below it.
 _CROWN_BYTES_PER_SUBTREE = 128
-_ROWS_PER_GROWING_TASK = 2_000_000
+_ROWS_PER_GROWING_TASK = 500_000
 
 _CELL_KEY = ("fold", "tree", "slot", "cell")
 _CELL_COUNTS = ("n", "stayers", "leavers")
@@ -82,16 +82,17 @@ class ForestClassifier(Classifier):
         with Blocks.of(rows.select(*self._training_columns())) as blocks:
             seen = outline(blocks, SAMPLED_PER_BIN * self["bins"], left_out)
             edges = learn_bins(seen.sample, self["bins"])
-            candidates = min(self["split_features"] or math.isqrt(len(edges)), len(edges))
-            rules = {
-                fold: SplitRules(len(edges), candidates, seen.class_weights(fold, self["weighting"]), self["min_split"])
-                for fold in left_out
-            }
-            crown_bytes = _CROWN_BYTES_PER_SUBTREE * math.ceil(seen.rows / self["subtree_rows"])
-            trees = itertools.product(left_out, range(self["trees"]))
-            groups = itertools.batched(trees, max(1, CROWN_BYTES // crown_bytes))
-            with blocks.map(lambda block: {"codes": to_bins(block.pop("points"), edges)} | block) as binned:
-                pieces = reduce(DataFrame.union, (self._grow_group(binned, group, rules) for group in groups))
+            binned = blocks.map(partial(_with_bins, edges=edges), checkpoint=True)
+        candidates = min(self["split_features"] or math.isqrt(len(edges)), len(edges))
+        rules = {
+            fold: SplitRules(len(edges), candidates, seen.class_weights(fold, self["weighting"]), self["min_split"])
+            for fold in left_out
+        }
+        crown_bytes = _CROWN_BYTES_PER_SUBTREE * math.ceil(seen.rows / self["subtree_rows"])
+        trees = itertools.product(left_out, range(self["trees"]))
+        groups = itertools.batched(trees, max(1, CROWN_BYTES // crown_bytes))
+        with binned:
+            pieces = reduce(DataFrame.union, (self._grow_group(binned, group, rules) for group in groups))
         sizes = pieces.selectExpr("sum(length(packed))", f"max(IF(node = {CROWN}, length(packed), 0))").first()
         return ForestModel(
             {"pieces": pieces},
@@ -117,6 +118,11 @@ class ForestClassifier(Classifier):
         return materialise(subtrees.union(subtrees.sparkSession.createDataFrame(tops).coalesce(1)))
 
 
+def _with_bins(block: Block, edges: list[np.ndarray]) -> Block:
+    codes = to_bins(block.pop("points"), edges)
+    return block | {"codes": codes}
+
+
 def _split_open_nodes(blocks: Blocks, crowns: Crowns, rules: dict[int, SplitRules]) -> None:
     """Grow the crowns by one level in one scan. Only each node's best split is collected."""
     asked = {tree: (crown.nodes, crown.slots(), crown.candidates) for tree, crown in crowns.items()}
@@ -172,6 +178,7 @@ def _grow_subtrees(blocks: Blocks, crowns: Crowns, rules: dict[int, SplitRules])
         subtree = grow_subtree(keys[0], np.vstack(codes), np.concatenate(draws), rules[fold])
         return pa.table(piece(fold, tree, leaf, subtree))
 
-    tasks = max(task_count(blocks.frame.sparkSession), shuffled // _ROWS_PER_GROWING_TASK)
+    wave = task_count(blocks.frame.sparkSession)
+    tasks = wave * (1 + shuffled // (wave * _ROWS_PER_GROWING_TASK))
     dealt = blocks.emit(deal, PIECE_SCHEMA).repartition(tasks, *PIECE_KEY)
     return dealt.groupBy(*PIECE_KEY).applyInArrow(grow, PIECE_SCHEMA)

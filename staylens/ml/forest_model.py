@@ -65,7 +65,9 @@ class ForestModel(ClassifierModel):
         return (self._score_by_broadcast if is_small else self._score_by_join)(rows, fold, cuts, output)
 
     def _score_by_broadcast(self, rows: DataFrame, fold: str, cuts: list[Cut], output: str) -> DataFrame:
-        pieces, edges, votes = _broadcast(self.tables["pieces"]), list(map(np.array, self["edges"])), _voter(cuts)
+        pieces = _broadcast(self.tables["pieces"])
+        edges = list(map(np.array, self["edges"]))
+        votes = _voter(cuts)
         tree_counts = np.array([cut.trees for cut in cuts])
 
         def summed_votes(left_out: int, codes: np.ndarray) -> np.ndarray:
@@ -78,7 +80,8 @@ class ForestModel(ClassifierModel):
             return sums
 
         def forest_scores(points: np.ndarray, folds: np.ndarray) -> np.ndarray:
-            codes, sums = to_bins(points, edges), np.empty((len(points), len(tree_counts)))
+            codes = to_bins(points, edges)
+            sums = np.empty((len(points), len(tree_counts)))
             for left_out in np.unique(folds):
                 sums[folds == left_out] = summed_votes(left_out, codes[folds == left_out])
             return sums / tree_counts
@@ -86,7 +89,8 @@ class ForestModel(ClassifierModel):
         return rows.withColumn(output, vector_function(forest_scores, returns_vector=True)(self["features_col"], fold))
 
     def _score_by_join(self, rows: DataFrame, fold: str, cuts: list[Cut], output: str) -> DataFrame:
-        rows, votes = materialise(rows.withColumn("_row", F.monotonically_increasing_id())), _voter(cuts)
+        rows = materialise(rows.withColumn("_row", F.monotonically_increasing_id()))
+        votes = _voter(cuts)
         points = rows.select("_row", F.col(self["features_col"]).alias("point"), F.col(fold).alias("fold"))
         groups = itertools.batched(range(self["trees"]), max(1, CROWN_BYTES // self["crown_bytes"]))
         visitors = reduce(DataFrame.union, (self._down_the_crowns(points.dropna(), trees) for trees in groups))

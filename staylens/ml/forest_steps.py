@@ -45,7 +45,8 @@ def count_cells(
     codes: np.ndarray, draws: np.ndarray, slots: np.ndarray, candidates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The occupied cells, numbered by open node (``slot``), candidate feature and bin, and their counts."""
-    per_node, shift = candidates.shape[1], _BIN_BITS + _DRAW_BITS
+    per_node = candidates.shape[1]
+    shift = _BIN_BITS + _DRAW_BITS
     kind = np.int32 if candidates.size << shift < 2**31 else np.int64
     keys = codes.ravel()[candidates.T.take(slots, axis=1) + np.arange(len(slots)) * codes.shape[1]].astype(kind)
     keys <<= _DRAW_BITS
@@ -53,7 +54,8 @@ def count_cells(
     keys += np.arange(per_node, dtype=kind)[:, None] << shift
     keys = np.sort(keys, axis=None)
     runs = run_starts(keys)
-    cells, repeats = keys[runs] >> _DRAW_BITS, np.diff(runs, append=len(keys))
+    cells = keys[runs] >> _DRAW_BITS
+    repeats = np.diff(runs, append=len(keys))
     counts = _COUNTS_OF_DRAW.take(keys[runs] & (1 << _DRAW_BITS) - 1, axis=1) * repeats
     starts = run_starts(cells)
     ends = np.append(starts[1:], len(cells)) - 1
@@ -75,14 +77,17 @@ def best_splits(cells: np.ndarray, counts: np.ndarray, rules: SplitRules) -> np.
     right = running.take(np.repeat(starts + lengths, lengths - 1), axis=1) - middle
 
     def purity(side: np.ndarray) -> np.ndarray:
-        stayers, leavers = side[1] * rules.class_weights[0], side[2] * rules.class_weights[1]
+        stayers = side[1] * rules.class_weights[0]
+        leavers = side[2] * rules.class_weights[1]
         return (stayers * stayers + leavers * leavers) / (stayers + leavers)
 
-    merit, slots = purity(left) + purity(right), slot_of(cells[cuts], rules)
+    merit = purity(left) + purity(right)
+    slots = slot_of(cells[cuts], rules)
     nodes = run_starts(slots)
     best = np.flatnonzero(merit == np.repeat(np.maximum.reduceat(merit, nodes), np.diff(nodes, append=len(slots))))
     best = best[run_starts(slots[best])]
-    below, above = cells[cuts[best]], cells[cuts[best] + 1]
+    below = cells[cuts[best]]
+    above = cells[cuts[best] + 1]
     threshold = (below + above - 1) // 2 % (1 << _BIN_BITS)
     return np.column_stack([slots[best], (below >> _BIN_BITS) % rules.candidates, threshold, left[:, best].T])
 
@@ -100,7 +105,9 @@ class GrowingTree:
     """A tree that grows level by level. ``open`` lists the nodes that are still to be split."""
 
     def __init__(self, key: int, counts: np.ndarray, rules: SplitRules):
-        self.rules, self.keys, self.counts = rules, np.array([key], np.uint64), np.array([counts])
+        self.rules = rules
+        self.keys = np.array([key], np.uint64)
+        self.counts = np.array([counts])
         self.nodes = {name: np.zeros(1, np.intp) for name in ("feature", "threshold", "left")}
         self.open = np.flatnonzero(can_split(self.counts, rules))
         self._draw_candidates(np.zeros(len(self.open), int))
@@ -147,12 +154,15 @@ class GrowingTree:
 
 def grow_subtree(key: int, codes: np.ndarray, draws: np.ndarray, rules: SplitRules) -> Tree:
     """Grow everything below a node whose rows fit in one task."""
-    tree, position = GrowingTree(key, total_counts(draws), rules), 0
+    tree = GrowingTree(key, total_counts(draws), rules)
+    position = 0
     while tree.open.size:
         position = walk(tree.nodes, codes, position)
         slots = tree.slots()[position]
         busy = np.flatnonzero(slots >= 0)
-        codes, draws, position = codes.take(busy, axis=0), draws[busy], position[busy]
+        codes = codes.take(busy, axis=0)
+        draws = draws[busy]
+        position = position[busy]
         tree.split(best_splits(*count_cells(codes, draws, slots[busy], tree.candidates), rules))
     return tree.finished()
 

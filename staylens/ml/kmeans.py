@@ -128,7 +128,8 @@ class KMeansModel(Stage, Model):
     centres = Setting([], "coordinates of each centre")
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("distances", centre_distances(self["features_col"], np.array(self["centres"]))).withColumns(
+        distances = centre_distances(self["features_col"], np.array(self["centres"]))
+        return rows.withColumn("distances", distances).withColumns(
             {
                 "segment": F.expr("int(array_position(distances, array_min(distances)) - 1)"),
                 "distance": F.array_min("distances"),

@@ -42,7 +42,8 @@ def _derivatives(block: Block, problem: _Problem, weights: np.ndarray) -> np.nda
     used = block["fold"] != problem.left_out
     label = block["label"][used]
     points = np.column_stack([block["points"][used], np.ones(len(label))])
-    row_weights, margin = problem.class_weights[label.astype(int)], points @ weights
+    row_weights = problem.class_weights[label.astype(int)]
+    margin = points @ weights
     probability = logistic(margin)
     loss = row_weights @ np.logaddexp(0, np.where(label, -margin, margin))
     gradient = (row_weights * (probability - label)) @ points
@@ -52,7 +53,9 @@ def _derivatives(block: Block, problem: _Problem, weights: np.ndarray) -> np.nda
 
 def _minimise_quadratic(hessian: np.ndarray, linear: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The minimum of w'Hw / 2 + linear'w + l1'|w|, by feature-sign search (Lee et al., 2007)."""
-    weights, signs, penalised = start.copy(), np.sign(start), l1 > 0
+    weights = start.copy()
+    signs = np.sign(start)
+    penalised = l1 > 0
     for _ in range(20 * len(start)):
         free = (signs != 0) | ~penalised
         target = np.zeros_like(weights)
@@ -78,7 +81,8 @@ class _Newton:
     def __init__(self, problem: _Problem, width: int):
         self.problem, self.is_done = problem, False
         penalised = np.append(np.ones(width), 0)
-        self._l1, self._l2 = problem.l1 * penalised, problem.l2 * penalised
+        self._l1 = problem.l1 * penalised
+        self._l2 = problem.l2 * penalised
         self.trial = self._best = np.zeros(width + 1)
         self._objective = np.inf
 

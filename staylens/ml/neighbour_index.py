@@ -45,7 +45,8 @@ class NeighbourIndex(NamedTuple):
     @classmethod
     def build(cls, members: DataFrame, k: int, cell_rows: int = 0, most_children: int = MOST_CHILDREN) -> Self:
         """Index rows of ``id``, ``point``, ``label`` and ``fold`` for searches of up to ``k`` neighbours."""
-        cell_rows, tiers = cell_rows or max(CELL_ROWS, 10 * k), []
+        cell_rows = cell_rows or max(CELL_ROWS, 10 * k)
+        tiers = []
         members = materialise(_without_surplus_copies(members, k).selectExpr("'' AS cell", "*", "0D AS gap"))
         crowded = Summary(members.groupBy("cell").agg(F.count("*").alias("size")))
         if crowded.is_empty:
@@ -127,7 +128,8 @@ def _choose_pivots(members: DataFrame, cell_rows: int, most_children: int, tier:
     """Pivots for each crowded cell, from a bounded sample of it. They decide the speed, never the result."""
 
     def choose(sample: pa.Table) -> pa.Table:
-        cell, points = sample["cell"][0].as_py(), np.unique(to_matrix(sample["point"]), axis=0)
+        cell = sample["cell"][0].as_py()
+        points = np.unique(to_matrix(sample["point"]), axis=0)
         count = min(sample["children"][0].as_py(), len(points))
         return pa.table(
             {

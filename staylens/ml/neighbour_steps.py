@@ -18,7 +18,8 @@ _CHUNK_ROWS = 64
 
 def assign(members: pa.Table, children: pa.Table) -> pa.Table:
     """Move each member to the child with the nearest pivot, noting its ``gap`` to that pivot."""
-    points, pivots = to_matrix(members["point"]), to_matrix(children["pivot"])
+    points = to_matrix(members["point"])
+    pivots = to_matrix(children["pivot"])
     nearest = squared_distances(points, pivots).argmin(axis=1)
     gaps = np.linalg.norm(points - pivots[nearest], axis=1)
     return _with_columns(members, cell=children["child"].take(nearest), gap=gaps)
@@ -31,7 +32,8 @@ def go_home(queries: pa.Table, children: pa.Table, k: int) -> pa.Table:
 
 def go_within_radius(queries: pa.Table, children: pa.Table, k: int, reach: float) -> pa.Table:
     """Send each query home, and to every child that two lower bounds on its members' distance fail to rule out."""
-    pivots, radius = to_matrix(children["pivot"]), reach * queries["radius"].to_numpy()[:, None]
+    pivots = to_matrix(children["pivot"])
+    radius = reach * queries["radius"].to_numpy()[:, None]
     squares = squared_distances(to_matrix(queries["point"]), pivots)
     error = _PRODUCT_ERROR * squares.max(axis=1, keepdims=True) + _ROUNDING**2
     # A child's members lie within its extent of its pivot, and on its side of the plane to any other pivot.
@@ -52,8 +54,11 @@ def measure_radius(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
 
 def find_nearest(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """For each query with members of this cell within its radius: the nearest k of them, as ``found``."""
-    members, radii, pairs = members.sort_by("id"), queries["radius"].to_numpy(), []
-    points, others = to_matrix(queries["point"]), to_matrix(members["point"])
+    members = members.sort_by("id")
+    radii = queries["radius"].to_numpy()
+    pairs = []
+    points = to_matrix(queries["point"])
+    others = to_matrix(members["point"])
     for chunk, squares, error in _chunked_squares(queries, members):
         inside = squares < (np.square(radii[chunk]) + error)[:, None]
         many = np.flatnonzero(inside.sum(axis=1, dtype=np.int32) > 2 * k)
@@ -66,7 +71,8 @@ def find_nearest(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
         pairs.append((query[best] + chunk.start, member[best], distance[best]))
     query, member, distance = map(np.concatenate, zip(*pairs))
     fields = [distance, *(members[name].take(member).combine_chunks() for name in ("id", "label"))]
-    found, starts = pa.StructArray.from_arrays(fields, ["distance", "id", "label"]), run_starts(query)
+    found = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
+    starts = run_starts(query)
     offsets = np.append(starts, len(query)).astype(np.int32)
     return pa.table({"id": queries["id"].take(query[starts]), "found": pa.ListArray.from_arrays(offsets, found)})
 
@@ -83,10 +89,14 @@ def _homes(squares: np.ndarray, children: pa.Table, k: int) -> np.ndarray:
 
 def _chunked_squares(queries: pa.Table, members: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """For a few queries at a time: their squared distances, infinite within their own fold, and the error bound."""
-    points, others = to_matrix(queries["point"]), to_matrix(members["point"])
-    points, others = points - others.mean(axis=0), others - others.mean(axis=0)
-    lengths, other_lengths = np.square(points).sum(axis=1), np.square(others).sum(axis=1)
-    left, right = np.column_stack([points, lengths]), np.vstack([-2 * others.T, np.ones(len(others))])
+    points = to_matrix(queries["point"])
+    others = to_matrix(members["point"])
+    points = points - others.mean(axis=0)
+    others = others - others.mean(axis=0)
+    lengths = np.square(points).sum(axis=1)
+    other_lengths = np.square(others).sum(axis=1)
+    left = np.column_stack([points, lengths])
+    right = np.vstack([-2 * others.T, np.ones(len(others))])
     folds, fold_of = np.unique(queries["fold"].to_numpy(), return_inverse=True)
     bases = np.where(folds[:, None] == members["fold"].to_numpy(), np.inf, other_lengths)
     errors = _PRODUCT_ERROR * (lengths + other_lengths.max())

@@ -26,10 +26,13 @@ def votes(neighbours: str, rules: list[tuple[int, str]], decimals: int | None =
     widest = max(k for k, _ in rules)
 
     def neighbour_votes(lists: pa.Array) -> pa.Array:
-        found, lengths = lists.flatten(), lists.value_lengths().to_numpy()
+        found = lists.flatten()
+        lengths = lists.value_lengths().to_numpy()
         present = np.arange(max(widest, lengths.max(initial=0))) < lengths[:, None]
-        distance, left = np.full(present.shape, np.inf), np.zeros(present.shape)
-        distance[present], left[present] = found.field("distance"), found.field("label").to_numpy(False)
+        distance = np.full(present.shape, np.inf)
+        left = np.zeros(present.shape)
+        distance[present] = found.field("distance")
+        left[present] = found.field("label").to_numpy(False)
         inverse = np.divide(1, distance, out=(distance == 0).astype(float), where=distance[:, :1] > 0)
         shares = {
             name: (weight * left).cumsum(axis=1) / weight.cumsum(axis=1)

@@ -42,9 +42,14 @@ def uniform(keys: np.ndarray, salt: int) -> np.ndarray:
 
 def walk(tree: Tree, rows: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
     """The leaf that each row of the matrix reaches from ``start``: one node, one per row, or a column of several."""
-    feature, threshold, left = tree["feature"], tree["threshold"], tree["left"]
-    values, is_inner, reached = rows.ravel(), left > 0, np.zeros(len(rows), np.intp) + start
-    position, offsets = reached.ravel(), np.broadcast_to(np.arange(len(rows)) * rows.shape[1], reached.shape).ravel()
+    feature = tree["feature"]
+    threshold = tree["threshold"]
+    left = tree["left"]
+    values = rows.ravel()
+    is_inner = left > 0
+    reached = np.zeros(len(rows), np.intp) + start
+    position = reached.ravel()
+    offsets = np.broadcast_to(np.arange(len(rows)) * rows.shape[1], reached.shape).ravel()
     moving = is_inner.take(position).nonzero()[0]
     while moving.size:
         node = position.take(moving)

@@ -9,7 +9,9 @@ from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
 
 from staylens.functions.sql import all_filled, quoted, text
 
-NUMERIC, BINARY, CATEGORICAL = "numeric", "binary", "categorical"
+NUMERIC = "numeric"
+BINARY = "binary"
+CATEGORICAL = "categorical"
 _ROLES = ((NumericType, NUMERIC), (BooleanType, BINARY), (StringType, CATEGORICAL))
 
 

@@ -50,7 +50,8 @@ def correlation_matrix(rows: DataFrame, features: Mapping[str, str]) -> DataFram
 
     Each task reduces its rows to a few matrices, so the shuffle grows with the columns and not the rows.
     """
-    names, columns = list(features), [f"double({sql})" for sql in features.values()]
+    names = list(features)
+    columns = [f"double({sql})" for sql in features.values()]
     # Centring first keeps the sums of squares from cancelling when a column lies far from zero.
     means = rows.selectExpr(*(f"coalesce(avg({column}), 0D)" for column in columns)).first()
     centred = ", ".join(f"{column} - {double(mean)}" for column, mean in zip(columns, means))
@@ -89,7 +90,8 @@ def correlation_matrix(rows: DataFrame, features: Mapping[str, str]) -> DataFram
 def _pair_moments(values: np.ndarray) -> dict[str, np.ndarray]:
     """Entry (a, b) of each matrix describes column a over the rows where a and b both have a value."""
     present = ~np.isnan(values)
-    weights, filled = present.astype(float), np.where(present, values, 0.0)
+    weights = present.astype(float)
+    filled = np.where(present, values, 0.0)
     sums = {"n": weights.T @ weights, "x": filled.T @ weights, "xx": (filled**2).T @ weights, "xy": filled.T @ filled}
     for name, extreme, start in (("low", np.fmin, np.inf), ("high", np.fmax, -np.inf)):
         sums[name] = np.repeat(extreme.reduce(values, initial=start)[:, None], values.shape[1], axis=1)

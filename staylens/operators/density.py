@@ -157,7 +157,9 @@ def joint_density(
 def _spread_cells(cells: pa.Table, points: int) -> np.ndarray:
     """The summed kernels of some cells on the whole grid. Each touches only the grid points within its reach."""
     rho, width, x_step, y_step = (cells[name][0].as_py() for name in ("_rho", "_width", "_dx", "_dy"))
-    xs, ys, masses = np.arange(points) * x_step, np.arange(points) * y_step, np.zeros((points, points))
+    xs = np.arange(points) * x_step
+    ys = np.arange(points) * y_step
+    masses = np.zeros((points, points))
     for count, a, b in zip(*(cells[name].to_pylist() for name in ("_n", "_a", "_b"))):
         near_x = slice(*xs.searchsorted([a - _PLANE_REACH, a + _PLANE_REACH]))
         near_y = slice(*ys.searchsorted([b - _PLANE_REACH, b + _PLANE_REACH]))

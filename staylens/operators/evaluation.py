@@ -146,7 +146,8 @@ def with_decile(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFram
 
 def confusion_counts(score: str, label: str, threshold: float = DECISION_THRESHOLD) -> list[Column]:
     """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``, for batches and streams alike."""
-    flagged, left = f"({quoted(score)} > {double(threshold)})", quoted(label)
+    flagged = f"({quoted(score)} > {double(threshold)})"
+    left = quoted(label)
     return [
         F.expr(f"count_if({flagged} AND {left}) AS tp"),
         F.expr(f"count_if({flagged} AND NOT {left}) AS fp"),

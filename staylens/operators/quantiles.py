@@ -29,7 +29,8 @@ def quantiles(
 
     def quantile(share: float) -> str:
         position = f"({share}D * (total_n - 1))"
-        below, above = value_at(f"floor{position}"), value_at(f"ceil{position}")
+        below = value_at(f"floor{position}")
+        above = value_at(f"ceil{position}")
         return f"{below} + ({above} - {below}) * max({position} % 1)"
 
     return ranked.groupBy(*by).agg(

@@ -38,7 +38,8 @@ def with_class_weights(rows: DataFrame, label: str) -> DataFrame:
 
     ``balanced_weight`` averages 1 over all rows; ``ratio_weight`` is 1 for the negative class.
     """
-    rows, positive = drop_missing(rows, [label]), quoted(label)
+    rows = drop_missing(rows, [label])
+    positive = quoted(label)
     sizes = Summary(rows.selectExpr(f"count_if({positive}) AS _leavers", f"count_if(NOT {positive}) AS _stayers"))
     return sizes.attach(rows, []).selectExpr(
         *map(quoted, rows.columns),

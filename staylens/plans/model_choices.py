@@ -35,6 +35,15 @@ GRIDS = {
     ),
 }
 
+# The two settings by which each search is summarised.
+BAND_SETTINGS = {
+    "logistic": ("l1_ratio", "c"),
+    "neighbours": ("neighbours", "weights"),
+    "forest": ("trees", "min_split"),
+    "boosted": ("rounds", "max_depth"),
+    "leafwise": ("rounds", "leaves"),
+}
+
 
 def classifiers(settings: Mapping[str, Mapping] | None = None) -> dict[str, Classifier]:
     """The five by name. ``settings`` overrides some, as in ``{"forest": {"trees": 80}}``."""

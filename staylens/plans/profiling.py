@@ -54,7 +54,11 @@ def with_derived_columns(customers: DataFrame) -> DataFrame:
 def column_overview(customers: DataFrame) -> DataFrame:
     """Each attribute's role, description, null and distinct counts, and correlation with churn."""
     names = attributes(customers, NUMERIC, BINARY, CATEGORICAL)
-    fields = [(name, role_of(customers.schema[name].dataType), customers.schema[name].metadata.get("comment")) for name in names]
+    fields = [
+        (field.name, role_of(field.dataType), field.metadata.get("comment"))
+        for field in customers.schema
+        if field.name in names
+    ]
     correlations = target_correlations(customers, attributes(customers, NUMERIC, BINARY), LABEL)
     return (
         small_table(customers.sparkSession, fields, "column_name string, role string, description string")

@@ -1,4 +1,4 @@
-"""Jobs that train churn models and judge them on a holdout that no fit has seen."""
+"""Jobs that train churn models and measure them on a holdout that no fit has seen."""
 
 from collections.abc import Mapping, Sequence
 
@@ -15,8 +15,9 @@ from staylens.ml.tuning import Search, grid_search
 from staylens.operators.cleaning import RawLines
 from staylens.operators.evaluation import RankedScores, with_decile
 from staylens.operators.sampling import in_holdout, with_folds
+from staylens.operators.selection import score_bands
 from staylens.plans.evaluation import write_evaluation
-from staylens.plans.model_choices import GRIDS, NEEDS_SCALING, classifiers
+from staylens.plans.model_choices import BAND_SETTINGS, GRIDS, NEEDS_SCALING, classifiers
 from staylens.plans.reports import write_report
 from staylens.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, KEY, LABEL
 from staylens.session import map_concurrently, spread
@@ -27,7 +28,7 @@ from staylens.storage import materialise
 
 
 def labelled(customers: DataFrame) -> DataFrame:
-    """The customers that a model can learn from or be judged on: complete, and with a known outcome."""
+    """The customers that a model can learn from or be measured on: complete, and with a known outcome."""
     return customers.select(*CUSTOMER_COLUMNS).where(is_complete() & F.col(LABEL).isNotNull())
 
 
@@ -49,10 +50,25 @@ def fit_ridge_model(train: DataFrame) -> PipelineModel:
 def search_and_save(
     name: str, features: FeatureModel, matrix: DataFrame, output: str, grid: Sequence[dict] | None = None
 ) -> Search:
-    """Search one classifier's grid. Writes ``results``, and ``model``: the transform with the refitted winner."""
+    """Search a grid on a ``training_matrix`` and write what ``tune_classifier`` describes."""
     search = grid_search(classifiers()[name], grid or GRIDS[name], matrix)
     save_model(PipelineModel([features, search.model]), f"{output}/model")
-    return search._replace(results=write_table(search.results, f"{output}/results"))
+    searched = [setting for setting in BAND_SETTINGS[name] if setting in search.results.columns]
+    tables = {"results": lambda: search.results, "bands": lambda: score_bands(search.results, searched)}
+    return search._replace(results=write_report(matrix.sparkSession, output, tables)["results"])
+
+
+def tune_classifier(
+    spark: SparkSession, clean_csv: str, classifier: str, output: str, grid: list | None = None
+) -> DataFrame:
+    """Search the settings of one classifier: logistic, neighbours, forest, boosted or leafwise.
+
+    Writes the AUC of every candidate and fold (``results``), its mean and 95% band by the two main settings
+    (``bands``), and the feature transform with the refitted winner (``model``). Returns the results.
+    """
+    train, _ = train_and_holdout(materialise(read_csv(spark, clean_csv, CUSTOMER_SCHEMA)))
+    features = FeatureBuilder(scale=classifier in NEEDS_SCALING).fit(train)
+    return search_and_save(classifier, features, training_matrix(train, features), output, grid).results
 
 
 def fit_stack(train: DataFrame, settings: Mapping[str, Mapping] | None = None) -> PipelineModel:
@@ -92,7 +108,8 @@ def tune_and_stack(spark: SparkSession, clean_csv: str, output: str, grids: dict
         return search_and_save(name, *prepared, f"{output}/searches/{name}", (grids or {}).get(name))
 
     searches = dict(zip(GRIDS, map_concurrently(spark, search, GRIDS)))
-    weights, splits = weight_table(spark, searches["logistic"].model), split_table(spark, searches["leafwise"].model)
+    weights = weight_table(spark, searches["logistic"].model)
+    splits = split_table(spark, searches["leafwise"].model)
     write_table(importance_report(weights, splits), f"{output}/importances")
 
     # The served model has one transform, the scaled one, so the tree winners are fitted again on it.
@@ -125,6 +142,7 @@ def train_from_export(spark: SparkSession, export: str, output: str) -> DataFram
 def _save_and_score(stack: PipelineModel, holdout: DataFrame, output: str) -> DataFrame:
     """Score with the model as reloaded, so that the figures are those of what will be served."""
     save_model(stack, f"{output}/model")
-    scored = load_model(holdout.sparkSession, f"{output}/model").transform(holdout).withColumnRenamed("probability", "stack")
+    reloaded = load_model(holdout.sparkSession, f"{output}/model")
+    scored = reloaded.transform(holdout).withColumnRenamed("probability", "stack")
     scores = scored.unpivot([KEY, LABEL], [*GRIDS, "stack"], "model_name", "probability")
     return write_table(scores.select(KEY, "model_name", LABEL, "probability"), f"{output}/holdout_scores")

@@ -76,12 +76,14 @@ def auc_by_contract(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each model's AUC within each contract, which shows what it knows beyond the contract itself."""
     scores = drop_missing(_scores(spark, sf_dir), ["probability", LABEL]).drop("scored_at")
     joined = join_on_key(scores, subscribers(spark, sf_dir).select(KEY, "contract"), [KEY])
-    return RankedScores(materialise(joined.drop(KEY, "score_id")), "probability", LABEL, ["model_name", "contract"]).auc()
+    with_contract = materialise(joined.drop(KEY, "score_id"))
+    return RankedScores(with_contract, "probability", LABEL, ["model_name", "contract"]).auc()
 
 
 def scores_with_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every logged score with its customer's contract, tenure and monthly charge, if the customer is known."""
-    logged, terms = ["score_id", KEY, "model_name", "probability"], ["contract", "tenure", "monthly_charges"]
+    logged = ["score_id", KEY, "model_name", "probability"]
+    terms = ["contract", "tenure", "monthly_charges"]
     profiles = subscribers(spark, sf_dir).select(KEY, F.lit(True).alias("is_known"), *terms)
     joined = join_on_key(_scores(spark, sf_dir).select(*logged), profiles, [KEY])
     return joined.selectExpr(*logged, "is_known IS NOT NULL AS is_known", *terms)
@@ -96,7 +98,8 @@ def risk_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tenure_baseline_lift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The gain and lift of contacting the newest customers first: the baseline that a model has to beat."""
     customers = RawLines(load(spark, sf_dir, "subscriber_exports")).latest(["tenure", LABEL])
-    return RankedScores(materialise(customers.selectExpr("-double(tenure) AS score", LABEL)), "score", LABEL).gain_and_lift()
+    newest_first = materialise(customers.selectExpr("-double(tenure) AS score", LABEL))
+    return RankedScores(newest_first, "score", LABEL).gain_and_lift()
 
 
 def _scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ def fit_engineered_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's value of every feature, under the scaled and the unscaled transform."""
     usable, train = _usable_and_train(spark, sf_dir)
     builders = [FeatureBuilder(output_col="scaled"), FeatureBuilder(output_col="unscaled", scale=False)]
-    both = PipelineModel(map_concurrently(spark, lambda builder: builder.fit(train), builders)).transform(spread(usable))
+    transforms = map_concurrently(spark, lambda builder: builder.fit(train), builders)
+    both = PipelineModel(transforms).transform(spread(usable))
     values = feature_rows(both, [KEY, "is_holdout"], scaled_value="scaled", unscaled_value="unscaled")
     return values.select(KEY, "feature", "feature_no", "is_holdout", "scaled_value", "unscaled_value")
 

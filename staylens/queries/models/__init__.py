@@ -81,13 +81,15 @@ def blend_past_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     logged = load(spark, sf_dir, "past_scores").drop(LABEL).where(F.col("model_name").isin(*classifiers()))
     blend = stacking.fit_blend(latest_scores(logged).join(outcomes, KEY), list(classifiers()), LogisticClassifier())
     final = blend.stages[-1]
-    return weight_table(spark, final).selectExpr("feature AS term", "weight", f"{final['training_rows']}L AS training_rows")
+    weights = weight_table(spark, final)
+    return weights.selectExpr("feature AS term", "weight", f"{final['training_rows']}L AS training_rows")
 
 
 def model_save_and_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Holdout probabilities from a ridge model as fitted, and from the same model saved and reloaded."""
     train, holdout = split_subscribers(spark, sf_dir)
-    fitted, folder = training.fit_ridge_model(train), scratch_folder(spark)
+    fitted = training.fit_ridge_model(train)
+    folder = scratch_folder(spark)
     save_model(fitted, folder)
     scored = fitted.transform(holdout).withColumnRenamed("probability", "probability_fitted").drop("features")
     rescored = load_model(spark, folder).transform(scored)
@@ -114,7 +116,8 @@ def export_to_lift_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _with_saved_features(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
     """The training and the holdout customers under the saved feature transform."""
     features = load_features(spark, sf_dir)
-    return [features.transform(spread(part)).select(KEY, LABEL, "features") for part in split_subscribers(spark, sf_dir)]
+    parts = split_subscribers(spark, sf_dir)
+    return [features.transform(spread(part)).select(KEY, LABEL, "features") for part in parts]
 
 
 def _holdout_scores(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

@@ -23,7 +23,8 @@ def profile_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def service_dependencies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The use of each flag that the dictionary ties to phone or internet service."""
-    return profiling.service_dependencies(with_descriptions(subscribers(spark, sf_dir), load(spark, sf_dir, "column_notes")))
+    described = with_descriptions(subscribers(spark, sf_dir), load(spark, sf_dir, "column_notes"))
+    return profiling.service_dependencies(described)
 
 
 def class_balance(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -24,14 +24,16 @@ def score_subscribers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_saved_trees(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every customer's log odds and prediction from the saved boosted trees."""
     features = load_features(spark, sf_dir)
-    trees = read_tree_table(spark, sf_dir, features.names).using(margin_col="margin", probability_col="churn_probability")
+    trees = read_tree_table(spark, sf_dir, features.names).using(margin_col="margin")
     scored = trees.transform(features.transform(spread(subscribers(spark, sf_dir))))
-    return scored.select(KEY, "margin", "churn_probability", predicts_leaving("churn_probability").alias("churn_result"))
+    decided = scored.select(KEY, "margin", "probability", predicts_leaving("probability").alias("churn_result"))
+    return decided.withColumnRenamed("probability", "churn_probability")
 
 
 def saved_top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten features that the saved logistic model and the saved trees lean on most."""
-    return importance_report(load(spark, sf_dir, "model_weights"), load(spark, sf_dir, "model_trees").where("NOT is_leaf"))
+    splits = load(spark, sf_dir, "model_trees").where("NOT is_leaf")
+    return importance_report(load(spark, sf_dir, "model_weights"), splits)
 
 
 def promotion_contact_list(spark: SparkSession, sf_dir: str) -> DataFrame:

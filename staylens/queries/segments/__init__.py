@@ -33,7 +33,8 @@ def centre_distances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every complete customer's nearest saved centre and the distances to all of them."""
     features = load_features(spark, sf_dir)
     distances = (f"distances[{number}] AS distance_{number}" for number in range(len(features["centres"])))
-    return features.with_segments(subscribers(spark, sf_dir).where(is_complete())).selectExpr(KEY, "segment", *distances)
+    assigned = features.with_segments(subscribers(spark, sf_dir).where(is_complete()))
+    return assigned.selectExpr(KEY, "segment", *distances)
 
 
 def refine_saved_centres(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def segment_value_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def segment_violins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The density and quartiles of each number by saved segment and churn."""
-    return segmentation.segment_violins(materialise(_in_saved_segments(spark, sf_dir).select("segment", LABEL, *NUMBERS)))
+    assigned = _in_saved_segments(spark, sf_dir).select("segment", LABEL, *NUMBERS)
+    return segmentation.segment_violins(materialise(assigned))
 
 
 def _in_saved_segments(spark: SparkSession, sf_dir: str) -> DataFrame:

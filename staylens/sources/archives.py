@@ -87,7 +87,8 @@ class UnpackedArchives:
 
 def _archive_records(content: bytes | None, columns: list[str]) -> Iterator[tuple]:
     """Status, line number, the fields of a malformed record, and those of a whole one in the order of ``columns``."""
-    (status, header), blank = _inspect(content, columns), [""] * len(columns)
+    status, header = _inspect(content, columns)
+    blank = [""] * len(columns)
     yield status, None, None, blank
     if status != "ok":
         return

@@ -26,7 +26,8 @@ def save_model(model: Transformer, folder: str) -> None:
 
     Each version is a folder that ``PipelineModel.load`` reads; here the stages are handled side by side.
     """
-    spark, whole = SparkSession.active(), model if isinstance(model, PipelineModel) else PipelineModel([model])
+    spark = SparkSession.active()
+    whole = model if isinstance(model, PipelineModel) else PipelineModel([model])
 
     def write(path: str) -> None:
         listing = {"stageUids": [stage.uid for stage in whole.stages], "language": "Python"}
@@ -99,7 +100,8 @@ def read_tree_table(spark: SparkSession, folder: str, names: list[str]) -> Boost
 
 def _stage_paths(path: str, listing: dict) -> list[str]:
     uids = listing["stageUids"]
-    return [PipelineSharedReadWrite.getStagePath(uid, index, len(uids), f"{path}/stages") for index, uid in enumerate(uids)]
+    place = partial(PipelineSharedReadWrite.getStagePath, numStages=len(uids), stagesDir=f"{path}/stages")
+    return [place(uid, index) for index, uid in enumerate(uids)]
 
 
 def _feature_of(row: Row) -> Feature:

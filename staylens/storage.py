@@ -25,7 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``; a local session may leave that unset."""
     context = spark.sparkContext
     with _choosing_folder:
-        configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        in_use = context.getCheckpointDir()
         if configured:
             files, path = _locate(spark, configured)
             if in_use is None or not in_use.startswith(f"{files.makeQualified(path)}/"):
@@ -57,11 +58,15 @@ def versions(spark: SparkSession, folder: str) -> dict[int, str]:
     return {int(path.rsplit("/v", 1)[1].split("-")[0]): path for path in paths}
 
 
+def find_version(spark: SparkSession, folder: str, number: int) -> str | None:
+    files, pattern = _locate(spark, f"{folder}/v{number:08d}-*/{_COMPLETE}")
+    return next((str(marker.getPath().getParent()) for marker in files.globStatus(pattern) or []), None)
+
+
 def write_version(spark: SparkSession, folder: str, number: int, write: Callable[[str], None]) -> str:
     """Have ``write`` fill version ``number``, unless an earlier attempt completed it. Returns its path."""
-    files, pattern = _locate(spark, f"{folder}/v{number:08d}-*/{_COMPLETE}")
-    if complete := files.globStatus(pattern):
-        return str(complete[0].getPath().getParent())
+    if complete := find_version(spark, folder, number):
+        return complete
     path = f"{folder}/v{number:08d}-{uuid.uuid4().hex[:8]}"
     write(path)
     write_file(spark, f"{path}/{_COMPLETE}", "")
@@ -84,6 +89,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    files, path = _locate(spark, location)
+    return files.getContentSummary(path).getLength()
+
+
 def write_file(spark: SparkSession, location: str, content: str) -> None:
     """Create one small file, which must not exist yet."""
     files, path = _locate(spark, location)

@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.operators.joins import latest_per_key
-from staylens.storage import versions, write_version
+from staylens.storage import find_version, size_in_bytes, versions, write_version
+
+# A snapshot is rewritten only once the changes amount to this share of it, so rewriting stays in proportion.
+_STALE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -20,26 +23,35 @@ class KeyedTable:
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch with one row per changed key. Storing the same batch again changes nothing."""
-        spark, changes = changed.sparkSession, f"{self.folder}/changes"
-        if batch_id in versions(spark, changes):
+        spark = changed.sparkSession
+        if find_version(spark, f"{self.folder}/changes", batch_id):
             # Spark commits a batch's state only as its rows are consumed.
             changed.write.format("noop").mode("append").save()
-        write_version(spark, changes, batch_id, changed.withColumn("_batch", F.lit(batch_id).cast("long")).write.parquet)
+        else:
+            numbered = changed.withColumn("_batch", F.lit(batch_id).cast("long"))
+            write_version(spark, f"{self.folder}/changes", batch_id, numbered.write.parquet)
         if (batch_id + 1) % self.batches_per_snapshot == 0:
-            write_version(spark, f"{self.folder}/snapshots", batch_id, lambda path: self.read(spark).write.parquet(path))
+            settled, pending = (sum(size_in_bytes(spark, path) for path in paths) for paths in self._paths(spark))
+            if pending >= _STALE_SHARE * settled:
+                write_version(spark, f"{self.folder}/snapshots", batch_id, self.read(spark).write.parquet)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current row of every key."""
-        snapshots = versions(spark, f"{self.folder}/snapshots")
-        covered = max(snapshots, default=-1)
-        later = [path for batch, path in versions(spark, f"{self.folder}/changes").items() if batch > covered]
-        if not (snapshots or later):
+        snapshot, later = self._paths(spark)
+        if not (snapshot or later):
             raise FileNotFoundError(f"No batch has been stored in {self.folder}.")
         if not later:
-            return spark.read.parquet(snapshots[covered])
+            return spark.read.parquet(*snapshot)
         changed = latest_per_key(spark.read.parquet(*later), self.keys, ["_batch"]).drop("_batch")
-        if not snapshots:
+        if not snapshot:
             return changed
-        snapshot = spark.read.parquet(snapshots[covered])
-        same_key = [snapshot[key].eqNullSafe(changed[key]) for key in self.keys]
-        return snapshot.join(changed, same_key, "left_anti").unionByName(changed)
+        settled = spark.read.parquet(*snapshot)
+        same_key = [settled[key].eqNullSafe(changed[key]) for key in self.keys]
+        return settled.join(changed, same_key, "left_anti").unionByName(changed)
+
+    def _paths(self, spark: SparkSession) -> tuple[list[str], list[str]]:
+        """The newest snapshot, if there is one, and the changes since."""
+        snapshots = versions(spark, f"{self.folder}/snapshots")
+        covered = max(snapshots, default=-1)
+        later = [path for batch, path in versions(spark, f"{self.folder}/changes").items() if batch > covered]
+        return list(snapshots.values())[-1:], later

@@ -1,5 +1,6 @@
 """Reading a folder as a stream, and starting a query on it."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,6 +15,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -35,11 +37,12 @@ def start(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], progre
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
     settings = rows.sparkSession.conf
     # A query copies the session's settings as it starts, so the session itself can be left as it was.
-    unset = [name for name in _STATE_ON_DISK if settings.get(name, None) is None]
-    try:
-        for name in unset:
-            settings.set(name, _STATE_ON_DISK[name])
-        return writer.start(checkpointLocation=progress)
-    finally:
-        for name in unset:
-            settings.unset(name)
+    with _starting:
+        unset = [name for name in _STATE_ON_DISK if settings.get(name, None) is None]
+        try:
+            for name in unset:
+                settings.set(name, _STATE_ON_DISK[name])
+            return writer.start(checkpointLocation=progress)
+        finally:
+            for name in unset:
+                settings.unset(name)

@@ -24,15 +24,18 @@ def track_segments(
     names = features.without_engineering().names
 
     def state_before(batch_id: int) -> tuple[np.ndarray, np.ndarray]:
-        centres, members = np.array(features["centres"]), np.zeros(len(features["centres"]), np.int64)
+        centres = np.array(features["centres"])
+        members = np.zeros(len(features["centres"]), np.int64)
         if batch_id:
             for row in spark.read.parquet(versions(spark, output)[batch_id - 1]).collect():
-                centres[row.segment, names.index(row.feature)], members[row.segment] = row.centre, row.members
+                centres[row.segment, names.index(row.feature)] = row.centre
+                members[row.segment] = row.members
         return centres, members
 
     def write_batch(customers: DataFrame, batch_id: int) -> None:
         centres, members = state_before(batch_id)
-        assigned = features.using(centres=centres.tolist(), output_col="point").with_segments(customers.where(is_complete()))
+        so_far = features.using(centres=centres.tolist(), output_col="point")
+        assigned = so_far.with_segments(customers.where(is_complete()))
         sums = F.expr(f"array({', '.join(f'sum(point[{index}])' for index in range(len(names)))})")
         for segment, joined, total in assigned.groupBy("segment").agg(F.count("*"), sums).collect():
             centres[segment] = (centres[segment] * members[segment] + total) / (members[segment] + joined)

@@ -30,7 +30,9 @@ def daily_confusion_table(output: str) -> KeyedTable:
     return KeyedTable(output, ["model_name", "score_date"])
 
 
-def track_customers(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = Pace()) -> StreamingQuery:
+def track_customers(
+    spark: SparkSession, source: str, output: str, progress: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep each customer's newest sound export line, cleaned, in ``customers``; faulty lines go to ``quarantine``."""
     raw = RawLines(read_stream(spark, source, EXPORT_SCHEMA, pace))
     # Each faulty line is a key of its own, so that it passes through the same state and displaces nothing.
@@ -44,7 +46,9 @@ def track_customers(spark: SparkSession, source: str, output: str, progress: str
     return start(latest_per_key(keyed, [KEY, "_faulty_line"], EXPORT_ORDER), write_batch, progress, pace)
 
 
-def track_latest_scores(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = Pace()) -> StreamingQuery:
+def track_latest_scores(
+    spark: SparkSession, source: str, output: str, progress: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep each customer's newest probability from each model, and how often the model has scored them."""
     latest = (
         drop_missing(read_stream(spark, source, SCORE_SCHEMA, pace), [KEY, "probability"])
@@ -55,7 +59,9 @@ def track_latest_scores(spark: SparkSession, source: str, output: str, progress:
     return start(latest, latest_score_table(output).upsert, progress, pace)
 
 
-def track_daily_confusion(spark: SparkSession, source: str, output: str, progress: str, pace: Pace = Pace()) -> StreamingQuery:
+def track_daily_confusion(
+    spark: SparkSession, source: str, output: str, progress: str, pace: Pace = Pace()
+) -> StreamingQuery:
     """Keep each model's confusion counts per UTC day as scored outcomes arrive."""
     counts = (
         drop_missing(read_stream(spark, source, SCORE_SCHEMA, pace), ["probability", LABEL])

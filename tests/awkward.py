@@ -40,7 +40,8 @@ def write_awkward_tables(source: str, target: str) -> None:
     }
     for name, change in changes.items():
         table = pq.read_table(f"{source}/{name}.parquet")
-        rows, chance = table.to_pylist(), random.Random(name)
+        rows = table.to_pylist()
+        chance = random.Random(name)
         change(rows, chance)
         chance.shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), f"{target}/{name}.parquet")
@@ -94,9 +95,11 @@ def _scores(rows: list[dict], chance: random.Random) -> None:
         row["probability"] = 0.5
     for row in rows[: len(rows) // 3]:
         row[KEY] = rows[-1][KEY]
-    lopsided = [("only one", 0.3, True), *[("no leavers", 0.15, False)] * 3, ("no outcome", 1.0, None), ("no score", None, True)]
-    for number, (model, probability, churn) in enumerate(lopsided):
-        rows.append(rows[0] | {"score_id": -1 - number, KEY: None, "model_name": model, "probability": probability, "churn": churn})
+    lopsided = [("only one", 0.3, True), ("no outcome", 1.0, None), ("no score", None, True)]
+    lopsided += [("no leavers", 0.15, False)] * 3
+    for number, values in enumerate(lopsided):
+        planted = dict(zip(("model_name", "probability", "churn"), values))
+        rows.append(rows[0] | {"score_id": -1 - number, KEY: None} | planted)
 
 
 def _searches(rows: list[dict], chance: random.Random) -> None:

@@ -45,7 +45,8 @@ def assert_same_rows(actual: list[tuple] | DataFrame, expected: list[tuple] | Da
 
 
 def auc(scores, labels) -> float:
-    scores, labels = np.asarray(scores, float), np.asarray(labels, bool)
+    scores = np.asarray(scores, float)
+    labels = np.asarray(labels, bool)
     return float((np.sign(scores[labels, None] - scores[~labels]).mean() + 1) / 2)
 
 
@@ -62,9 +63,12 @@ def train_and_holdout(folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
 
 
 def encoded(rows: pd.DataFrame, learn_from: pd.DataFrame, scale: bool = True) -> pd.DataFrame:
-    numbers, known = rows[list(NUMBERS)].astype(float), learn_from[list(NUMBERS)].astype(float)
+    numbers = rows[list(NUMBERS)].astype(float)
+    known = learn_from[list(NUMBERS)].astype(float)
     levels = {f"{name}_{level}": rows[name] == level for name in CATEGORIES for level in sorted(set(learn_from[name]))}
-    parts = [(numbers - known.mean()) / known.std(ddof=0) if scale else numbers, rows[list(FLAGS)], pd.DataFrame(levels)]
+    if scale:
+        numbers = (numbers - known.mean()) / known.std(ddof=0)
+    parts = [numbers, rows[list(FLAGS)], pd.DataFrame(levels)]
     return pd.concat(parts, axis=1).astype(float)
 
 
@@ -74,9 +78,10 @@ def saved_centres(folder: str) -> pd.DataFrame:
 
 def saved_features(rows: pd.DataFrame, folder: str) -> pd.DataFrame:
     inputs = pd.read_parquet(f"{folder}/model_inputs.parquet").set_index("feature")
-    base = (encoded(rows, rows, scale=False).reindex(columns=inputs.index, fill_value=0.0) - inputs["mean"]) / inputs.deviation
-    gaps = distances(base, saved_centres(folder))
-    return base.assign(addon_count=rows[list(ADDONS)].sum(axis=1), **{f"distance_{n}": gaps[:, n] for n in range(8)}).astype(float)
+    raw = encoded(rows, rows, scale=False).reindex(columns=inputs.index, fill_value=0.0)
+    base = (raw - inputs["mean"]) / inputs.deviation
+    gaps = {f"distance_{number}": gap for number, gap in enumerate(distances(base, saved_centres(folder)).T)}
+    return base.assign(addon_count=rows[list(ADDONS)].sum(axis=1), **gaps).astype(float)
 
 
 def distances(points, others) -> np.ndarray:
@@ -102,7 +107,8 @@ def converged_loss(points: np.ndarray, k: int) -> float:
 def made_up_points(count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Numbers, flags, a constant and a collinear column, with a label that some of them explain."""
     random = np.random.default_rng(seed)
-    numbers, flags = random.normal(size=(count, 3)).round(1), (random.random((count, 7)) < 0.4).astype(float)
+    numbers = random.normal(size=(count, 3)).round(1)
+    flags = (random.random((count, 7)) < 0.4).astype(float)
     points = np.column_stack([numbers, flags, np.ones(count), 1 - flags[:, 0]])
     log_odds = 1.5 * numbers[:, 0] - numbers[:, 1] + 1.5 * flags[:, 0] * flags[:, 6] - 1.5
     return points, random.random(count) < 1 / (1 + np.exp(-log_odds))
@@ -111,9 +117,11 @@ def made_up_points(count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
 def training_rows(spark: SparkSession, points: np.ndarray, labels: np.ndarray, partitions: int = 3) -> DataFrame:
     """Rows keyed by their position, in three folds."""
     position = np.arange(len(points))
-    table = pa.table({KEY: position, LABEL: labels, "fold": (position % 3).astype(np.int32), "features": to_vectors(points)})
+    folds = (position % 3).astype(np.int32)
+    table = pa.table({KEY: position, LABEL: labels, "fold": folds, "features": to_vectors(points)})
     rows = spark.createDataFrame(table).repartition(partitions)
-    return materialise(rows.withColumn("features", named(rows.features, "features", [f"f{n}" for n in range(points.shape[1])])))
+    names = [f"f{number}" for number in range(points.shape[1])]
+    return materialise(rows.withColumn("features", named(rows.features, "features", names)))
 
 
 def column_by_key(rows: DataFrame, name: str) -> np.ndarray:

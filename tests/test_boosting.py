@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from staylens.ml import boosting
+from staylens.ml import boosting_scans
 from staylens.ml.boosting import BoostedTreesClassifier, LeafwiseTreesClassifier
 from tests.support import column_by_key, made_up_points, training_rows
 
@@ -10,20 +10,27 @@ def boosted_by_hand(points: np.ndarray, labels: np.ndarray, weights: np.ndarray,
     """Tries every threshold of every feature, and splits one leaf at a time."""
     margin = np.zeros(len(points))
 
+    def is_large_enough(rows: np.ndarray) -> bool:
+        return rows.sum() >= settings["min_leaf_rows"] and curvature[rows].sum() >= settings["min_child_weight"]
+
+    def merit(rows: np.ndarray) -> float:
+        return slope[rows].sum() ** 2 / (curvature[rows].sum() + settings["l2"])
+
     def best_split(rows: np.ndarray, depth: int) -> tuple:
         best = (1e-6, None)
         for values in points.T if depth != settings["max_depth"] else ():
             for threshold in np.unique(values[rows])[:-1]:
                 sides = [rows & (values <= threshold), rows & (values > threshold)]
-                if all(s.sum() >= settings["min_leaf_rows"] and curvature[s].sum() >= settings["min_child_weight"] for s in sides):
-                    left, right, whole = (slope[s].sum() ** 2 / (curvature[s].sum() + settings["l2"]) for s in (*sides, rows))
+                if all(map(is_large_enough, sides)):
+                    left, right, whole = map(merit, (*sides, rows))
                     if left + right - whole > best[0] + 1e-9:
                         best = (left + right - whole, sides)
         return (*best, rows, depth)
 
     for _ in range(settings["rounds"]):
         probability = 1 / (1 + np.exp(-margin))
-        slope, curvature = weights * (probability - labels), weights * probability * (1 - probability)
+        slope = weights * (probability - labels)
+        curvature = weights * probability * (1 - probability)
         leaves = [best_split(np.ones(len(points), bool), 0)]
         while len(leaves) != settings["leaves"] and leaves[-1][1]:
             _, sides, _, depth = leaves.pop()
@@ -58,21 +65,42 @@ def test_leaf_limited_trees_match_splitting_one_leaf_at_a_time(sample):
 @pytest.mark.parametrize(
     ("classifier", "candidates"),
     [
-        (BoostedTreesClassifier(row_share=0.8, tree_columns=0.7, level_columns=0.7), [{"rounds": 3}, {"rounds": 1, "max_depth": 2}]),
-        (LeafwiseTreesClassifier(rounds=3, leaves=5), [{}]),
+        (
+            BoostedTreesClassifier(row_share=0.8, tree_columns=0.7, level_columns=0.7),
+            [{"rounds": 3}, {"rounds": 1, "max_depth": 2}],
+        ),
+        (LeafwiseTreesClassifier(rounds=3, leaves=5), [{}, {"min_leaf_rows": 21}, {"min_leaf_rows": 90}]),
     ],
 )
 def test_partitioned_rows_give_the_same_trees_as_replicated_ones(spark, sample, classifier, candidates, monkeypatch):
-    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(boosting, "_FITS_PER_SCAN", 4)
+    monkeypatch.setattr(boosting_scans, "_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting_scans, "_FITS_PER_SCAN", 4)
     points, labels, rows = sample
-    by_scans = classifier.using(replicate_bytes=0).score_out_of_fold(training_rows(spark, points, labels, 5), candidates, 3)
+    reshuffled = training_rows(spark, points, labels, partitions=5)
+    by_scans = classifier.using(replicate_bytes=0).score_out_of_fold(reshuffled, candidates, 3)
     on_replicas = classifier.score_out_of_fold(rows, candidates, 3)
     np.testing.assert_array_equal(column_by_key(by_scans, "scores"), column_by_key(on_replicas, "scores"))
 
 
+@pytest.mark.parametrize(
+    ("classifier", "limit", "values"),
+    [
+        (BoostedTreesClassifier(rounds=12, max_depth=2), "min_child_weight", [6, 0.5, 1, 30]),
+        (LeafwiseTreesClassifier(rounds=12, leaves=4, learning_rate=0.5), "min_leaf_rows", [0, 1, 10, 40, 150]),
+    ],
+)
+def test_candidates_share_trees_only_while_their_leaf_limits_allow(sample, classifier, limit, values):
+    def scores(*chosen):
+        return column_by_key(classifier.score_out_of_fold(sample[2], [{limit: v} for v in chosen], [0]), "scores")
+
+    together = scores(*values)
+    np.testing.assert_array_equal(together, np.hstack([scores(value) for value in values]))
+    assert len(np.unique(together, axis=1).T) > 2
+
+
 def test_each_kind_of_sampling_changes_the_trees_but_row_share_needs_bagging(sample):
-    changes = [{}, {"row_share": 0.5, "bagging": False}, {"row_share": 0.5}, {"tree_columns": 0.5}, {"level_columns": 0.5}]
+    changes = [{}, {"row_share": 0.5, "bagging": False}]
+    changes += [{name: 0.5} for name in ("row_share", "tree_columns", "level_columns")]
     scores = column_by_key(BoostedTreesClassifier(rounds=5).score_out_of_fold(sample[2], changes, 3), "scores").T
     assert [np.array_equal(scores[0], other) for other in scores[1:]] == [True, False, False, False]
 

@@ -19,7 +19,10 @@ from tests.support import assert_same_rows, database, tuples
 @pytest.mark.parametrize(
     ("parser", "cases"),
     [
-        (parsing.category, {"No phone service": "No", "No": "No", "No ": "No ", "None": "None", "no phone": "no phone"}),
+        (
+            parsing.category,
+            {"No phone service": "No", "No": "No", "No ": "No ", "None": "None", "no phone": "no phone"},
+        ),
         (parsing.yes_no, {"Yes": True, "No": False, "No  ": False, "No ": None, "yes": None, "Yes ": None, "": None}),
         (parsing.one_zero, {"1": True, "0": False, "01": None, "9": None}),
         (parsing.integer, {"-12": -12, "007": 7, "1.0": None, " 1": None, "1\n": None, "9" * 30: None}),
@@ -47,8 +50,13 @@ def test_roles_follow_types_and_selection_follows_table_order(spark):
 
 @pytest.fixture
 def raw(spark):
-    lines = [("Yes", "No 1", 1, "Male", "red", " "), ("No TV service", "b", 0, "Female", "blue", "2.5"), (None, "c", None, None, None, None)]
-    return small_table(spark, lines, "tv string, customer_id string, senior int, gender string, colour string, total_charges string")
+    lines = [
+        ("Yes", "No 1", 1, "Male", "red", " "),
+        ("No TV service", "b", 0, "Female", "blue", "2.5"),
+        (None, "c", None, None, None, None),
+    ]
+    schema = "tv string, customer_id string, senior int, gender string, colour string, total_charges string"
+    return small_table(spark, lines, schema)
 
 
 def test_flags_are_two_valued_without_their_placeholders(raw):
@@ -59,7 +67,11 @@ def test_flags_are_two_valued_without_their_placeholders(raw):
 def test_the_learned_cleaner_converts_only_known_pairs_and_moves_flags_last(raw):
     cleaned = TableCleaner().fit(raw).transform(raw)
     assert cleaned.columns == ["customer_id", "gender", "colour", "total_charges", "tv", "senior"]
-    expected = [("No 1", "Male", "red", 0.0, True, True), ("b", "Female", "blue", 2.5, False, False), ("c", *[None] * 5)]
+    expected = [
+        ("No 1", "Male", "red", 0.0, True, True),
+        ("b", "Female", "blue", 2.5, False, False),
+        ("c", None, None, None, None, None),
+    ]
     assert_same_rows(cleaned, expected)
 
 
@@ -78,10 +90,12 @@ def test_distinct_counts_of_empty_text_zeros_and_nothing(spark):
 
 
 def test_estimated_distincts_are_close(spark, data):
-    estimates, connection = tuples(approx_export_distincts(spark, data)), database(data)
+    estimates = tuples(approx_export_distincts(spark, data))
+    connection = database(data)
     assert [name for name, *_ in estimates] == list(CUSTOMER_COLUMNS)
     for name, filled, estimate in estimates:
-        ((count, exact),) = connection.sql(f"SELECT count({name}), count(DISTINCT {name}) FROM subscriber_exports").fetchall()
+        counted = connection.sql(f"SELECT count({name}), count(DISTINCT {name}) FROM subscriber_exports")
+        ((count, exact),) = counted.fetchall()
         assert (filled, estimate) == (count, pytest.approx(exact, rel=0.03))
 
 
@@ -102,7 +116,8 @@ def test_every_line_is_accepted_or_quarantined_and_a_rerun_replaces_both(spark,
         clean = clean_export(spark, table_path(folder, "subscriber_exports"), str(tmp_path))
     quarantine = read_table(spark, f"{tmp_path}/quarantine")
     accepted = read_csv(spark, f"{tmp_path}/clean", clean.schema).count()
-    assert accepted + quarantine.where("reason LIKE 'invalid %'").count() == load(spark, awkward_data, "subscriber_exports").count()
+    rejected = quarantine.where("reason LIKE 'invalid %'").count()
+    assert accepted + rejected == load(spark, awkward_data, "subscriber_exports").count()
 
 
 def test_a_missing_column_is_named(spark, small_data):

@@ -10,23 +10,26 @@ from staylens.streaming.tracking import daily_confusion_table
 
 
 def test_a_batch_job_runs_and_a_rerun_replaces_its_output(spark, small_data, tmp_path, capsys):
-    command = ["score-customers", "--customers", table_path(small_data, "subscribers"), "--model", small_data, "--output", str(tmp_path)]
+    customers = table_path(small_data, "subscribers")
+    command = ["score-customers", "--customers", customers, "--model", small_data, "--output", str(tmp_path)]
     cli.main(command, spark)
     cli.main(command, spark)
     assert "churn_probability" in capsys.readouterr().out
-    assert read_records(spark, str(tmp_path), "customer_id string").count() == load(spark, small_data, "subscribers").count()
+    assert read_records(spark, str(tmp_path), "customer_id string").count() == spark.read.parquet(customers).count()
 
 
 def test_a_streaming_job_runs_until_it_has_caught_up(spark, small_data, tmp_path):
     load(spark, small_data, "past_scores").write.parquet(f"{tmp_path}/source")
-    cli.main(["track-daily-confusion", *(f"--{name}={tmp_path}/{name}" for name in ("source", "output", "progress"))], spark)
+    locations = [f"--{name}={tmp_path}/{name}" for name in ("source", "output", "progress")]
+    cli.main(["track-daily-confusion", *locations], spark)
     assert not daily_confusion_table(f"{tmp_path}/output").read(spark).isEmpty()
 
 
 def test_options_are_typed():
     parse = cli.build_parser().parse_args
     assert parse(["train-stack", "--clean-csv=a", "--output=b", '--settings={"forest": {}}']).settings == {"forest": {}}
-    assert parse(["track-customers", "--source=a", "--output=b", "--progress=c", "--interval=5 seconds"]).pace == Pace("5 seconds")
+    streaming = parse(["track-customers", "--source=a", "--output=b", "--progress=c", "--interval=5 seconds"])
+    assert streaming.pace == Pace("5 seconds")
     assert parse(["clean-archives", "--archives=a", "--output=b", "--zip-files"]).zip_files
 
 

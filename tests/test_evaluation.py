@@ -32,12 +32,14 @@ def test_measures_of_one_model(scored):
 
 
 def test_a_score_on_the_threshold_predicts_staying(scored):
-    assert sorted(tuples(confusion_matrices(scored, "score", "gone", [0.9, 0.5]))) == [(0.5, 3, 2, 1, 4), (0.9, 0, 0, 4, 6)]
+    counts = confusion_matrices(scored, "score", "gone", [0.9, 0.5])
+    assert sorted(tuples(counts)) == [(0.5, 3, 2, 1, 4), (0.9, 0, 0, 4, 6)]
 
 
 def test_folds_beyond_nine_count_and_a_failed_fold_disqualifies(spark):
     candidates = [(1, 0.9, None), (3, 0.7, 0.5), (2, 0.5, 0.7), (4, 0.5, 0.5)]
-    scores = fold_scores(small_table(spark, candidates, "id int, split0_test_score double, split10_test_score double"), ["id"])
+    saved = small_table(spark, candidates, "id int, split0_test_score double, split10_test_score double")
+    scores = fold_scores(saved, ["id"])
     assert {row.fold for row in scores.collect()} == {0, 10}
     assert tuples(best_candidates(scores, "id")) == [(2, 0.6, 3)]
 
@@ -64,7 +66,9 @@ def test_gain_is_exact_at_the_sketched_cutoffs(spark, log):
     gains = tuples(approx_gain(spark, folder))
     assert len(gains) == 10 * len(models)
     for name, decile, scored, cutoff, reached, gain in gains:
-        scores, left, share = models[name].probability, models[name].churn, 1 - decile / 10
+        scores = models[name].probability
+        left = models[name].churn
+        share = 1 - decile / 10
         assert scores.quantile(max(share - 0.001, 0), "lower") <= cutoff <= scores.quantile(share + 0.001, "higher")
         assert (scored, reached) == (len(scores), (scores >= cutoff).sum())
         assert gain == (left[scores >= cutoff].sum() / left.sum() if left.any() else None)

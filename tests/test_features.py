@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.vectors import as_mllib_vector, feature_names
 from staylens.ml import features
-from staylens.ml.features import FeatureBuilder, OneHotEncoder, StandardScaler
+from staylens.ml.features import FeatureBuilder, OneHotEncoder, StandardScaler, with_dummies
 from staylens.ml.function_stage import FunctionStage
 from staylens.queries.features import custom_feature_stage, fit_engineered_features
 from staylens.schema import ADDONS, FLAGS, KEY
@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, converged_loss, database, encoded, t
 @pytest.fixture(scope="module")
 def plans(spark):
     rows = [("a", "Monthly", True, 1, 0.1), ("b", "monthly", False, 2, 0.1), ("c", "Yearly", True, 3, 0.1)]
-    return small_table(spark, rows, "customer_id string, plan string, tech_support boolean, age int, fee double").coalesce(1)
+    schema = "customer_id string, plan string, tech_support boolean, age int, fee double"
+    return small_table(spark, rows, schema).coalesce(1)
 
 
 def test_scaling_uses_the_population_deviation_and_only_centres_a_constant(plans):
@@ -34,6 +35,12 @@ def test_an_unseen_level_sets_no_indicator_and_a_missing_one_gives_no_vector(spa
     assert dict(tuples(encoder.transform(later))) == {"monthly": [0, 0, 1], "MONTHLY": [0, 0, 0], None: None}
 
 
+def test_dummies_drop_no_level(plans):
+    widened = with_dummies(plans.select("plan").where("plan != 'monthly'"), ["plan"])
+    assert widened.columns == ["plan", "plan_Monthly", "plan_Yearly"]
+    assert tuples(widened) == [("Monthly", 1, 0), ("Yearly", 0, 1)]
+
+
 def test_free_text_is_refused_as_a_category(plans, monkeypatch):
     monkeypatch.setattr(features, "MOST_LEVELS", 2)
     with pytest.raises(ValueError, match="levels"):
@@ -46,7 +53,8 @@ def test_scaling_and_engineering_are_separate_and_names_reach_mllib(plans):
     engineered = FeatureBuilder(scale=False, segments=2).fit(plans).transform(plans.select(*reversed(plans.columns)))
     assert feature_names(engineered) == [*feature_names(plain), "addon_count", "distance_0", "distance_1"]
     sliced = VectorSlicer(inputCol="features", outputCol="picked", names=["age", "addon_count"])
-    assert [list(row.picked) for row in sliced.transform(as_mllib_vector(engineered)).collect()] == [[1, 1], [2, 0], [3, 1]]
+    picked = [list(row.picked) for row in sliced.transform(as_mllib_vector(engineered)).collect()]
+    assert picked == [[1, 1], [2, 0], [3, 1]]
 
 
 def test_engineered_features_match_those_made_by_hand(spark, awkward_data):
@@ -55,7 +63,8 @@ def test_engineered_features_match_those_made_by_hand(spark, awkward_data):
     everyone = pd.concat([train, holdout]).sort_index()
     names = list(values.sort_values("feature_no").feature.unique())
     for column, scale in (("scaled_value", True), ("unscaled_value", False)):
-        matrix, expected = values.pivot(index=KEY, columns="feature", values=column)[names], encoded(everyone, train, scale)
+        matrix = values.pivot(index=KEY, columns="feature", values=column)[names]
+        expected = encoded(everyone, train, scale)
         assert names == [*expected, "addon_count", *(f"distance_{number}" for number in range(8))]
         np.testing.assert_allclose(matrix[expected.columns], expected, atol=1e-9)
         assert matrix.addon_count.tolist() == everyone[list(ADDONS)].sum(axis=1).tolist()
@@ -65,7 +74,8 @@ def test_engineered_features_match_those_made_by_hand(spark, awkward_data):
 
 def test_reloaded_function_stages_convert_and_count_flags(spark, awkward_data):
     addons = " + ".join(f"coalesce({name}::INT, 0)" for name in ADDONS)
-    expected = database(awkward_data).sql(f"SELECT {KEY}, {', '.join(f'{name}::INT' for name in FLAGS)}, {addons} FROM subscribers")
+    flags = ", ".join(f"{name}::INT" for name in FLAGS)
+    expected = database(awkward_data).sql(f"SELECT {KEY}, {flags}, {addons} FROM subscribers")
     assert_same_rows(custom_feature_stage(spark, awkward_data), expected.fetchall())
 
 

@@ -19,8 +19,10 @@ def test_bootstrap_copies_are_poisson_and_skip_the_left_out_fold():
 
 def test_every_split_has_the_least_gini_impurity_and_every_leaf_a_reason():
     random = np.random.default_rng(0)
-    codes, copies = random.integers(0, 6, (400, 3), np.uint8), random.integers(1, 4, 400)
-    labels, class_weights = random.random(400) < codes[:, 0] / 8, np.array([0.7, 1.9])
+    codes = random.integers(0, 6, (400, 3), np.uint8)
+    copies = random.integers(1, 4, 400)
+    labels = random.random(400) < codes[:, 0] / 8
+    class_weights = np.array([0.7, 1.9])
     tree = grow_subtree(1, codes, (2 * copies + labels).astype(np.uint8), SplitRules(3, 3, class_weights, min_split=7))
     weights = copies * class_weights[labels.astype(int)]
 
@@ -56,12 +58,14 @@ def test_the_forest_is_the_same_however_it_is_grown_stored_and_applied(spark, sa
     in_pieces = classifier.using(subtree_rows=150).fit(training_rows(spark, points, labels, 2))
     assert in_pieces.tables["pieces"].count() > 4 * 4
     save_model(in_pieces, str(tmp_path))
-    np.testing.assert_array_equal(column_by_key(load_model(spark, str(tmp_path)).transform(gappy), "probability"), expected)
+    reloaded = load_model(spark, str(tmp_path)).transform(gappy)
+    np.testing.assert_array_equal(column_by_key(reloaded, "probability"), expected)
 
     for module in (forest, forest_model):
         monkeypatch.setattr(module, "CROWN_BYTES", 1)
     for model in (in_pieces, classifier.fit(rows)):
-        np.testing.assert_array_equal(column_by_key(model.using(broadcast_bytes=0).transform(gappy), "probability"), expected)
+        joined = model.using(broadcast_bytes=0).transform(gappy)
+        np.testing.assert_array_equal(column_by_key(joined, "probability"), expected)
     assert expected[0] is None
 
 

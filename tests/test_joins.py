@@ -68,5 +68,6 @@ def test_lanes_bound_the_visitors_and_repeat_the_hosts(skewed, accounts):
 
 
 def test_the_latest_row_is_taken_whole(spark):
-    rows = small_table(spark, [("a", 1, 9, "old"), ("a", 2, 1, "x"), ("a", 2, 2, None), (None, 1, 1, "y")], "id string, day int, line int, plan string")
+    lines = [("a", 1, 9, "old"), ("a", 2, 1, "x"), ("a", 2, 2, None), (None, 1, 1, "y")]
+    rows = small_table(spark, lines, "id string, day int, line int, plan string")
     assert_same_rows(latest_per_key(rows, ["id"], ["day", "line"]), [("a", 2, 2, None), (None, 1, 1, "y")])

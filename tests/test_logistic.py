@@ -13,7 +13,9 @@ from tests.support import column_by_key, made_up_points, saved_features, train_a
 
 def assert_optimal(points, labels, weights, intercept, c=1.0, l1_ratio=0.0) -> None:
     """No weight can move in a direction that lowers the class-balanced objective."""
-    points, labels, weights = np.asarray(points, float), np.asarray(labels, bool), np.asarray(weights)
+    points = np.asarray(points, float)
+    labels = np.asarray(labels, bool)
+    weights = np.asarray(weights)
     balance = np.where(labels, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     errors = c * balance * (1 / (1 + np.exp(-(points @ weights + intercept))) - labels)
     slope = errors @ points + (1 - l1_ratio) * weights
@@ -34,8 +36,10 @@ def test_weights_agree_with_mllib(spark):
     points, labels = made_up_points(400)
     rows = training_rows(spark, points[:, :5], labels, partitions=1)
     weighted = with_class_weights(as_mllib_vector(rows), LABEL).selectExpr("*", f"double({LABEL}) AS label")
-    other = LogisticRegression(regParam=1 / 400, elasticNetParam=0.4, standardization=False, weightCol="balanced_weight", tol=1e-10)
-    np.testing.assert_allclose(LogisticClassifier(l1_ratio=0.4).fit(rows)["weights"], other.fit(weighted).coefficients, atol=1e-4)
+    other = LogisticRegression(
+        regParam=1 / 400, elasticNetParam=0.4, standardization=False, weightCol="balanced_weight", tol=1e-10
+    ).fit(weighted)
+    np.testing.assert_allclose(LogisticClassifier(l1_ratio=0.4).fit(rows)["weights"], other.coefficients, atol=1e-4)
 
 
 def test_separable_rows_and_a_single_class_give_finite_probabilities(spark):
@@ -53,7 +57,8 @@ def test_fitting_no_rows_fails_plainly(spark):
 
 def test_ridge_weights_of_the_saved_features(spark, awkward_data):
     train, _ = train_and_holdout(awkward_data)
-    points, found = saved_features(train, awkward_data), ridge_logistic_weights(spark, awkward_data).toPandas().set_index("feature")
+    points = saved_features(train, awkward_data)
+    found = ridge_logistic_weights(spark, awkward_data).toPandas().set_index("feature")
     assert_optimal(points, train[LABEL], found.weight[points.columns], found.weight["intercept"])
     assert set(found.training_rows) == {len(train)}
     assert found.dropna().sort_values("rank_no").weight.abs().is_monotonic_decreasing

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.ml.neighbour_index import NeighbourIndex, knn_join
+from staylens.ml.neighbour_index import NeighbourIndex, as_points, knn_join
 from staylens.ml.neighbours import NeighboursClassifier
 from staylens.queries.models import approx_nearest_neighbours
 from staylens.schema import KEY, LABEL
@@ -11,13 +11,16 @@ from tests.support import distances, made_up_points, saved_features, train_and_h
 
 def test_a_tiered_index_finds_exactly_the_nearest_outside_each_fold(spark):
     points, labels = made_up_points(1_500)
-    points[:500], points[-1], points[-2] = points[0], 1e4, points[-3] + 1e-8
-    rows = training_rows(spark, points, labels).selectExpr(f"{KEY} AS id", "features AS point", f"{LABEL} AS label", "fold")
+    points[:500] = points[0]
+    points[-1] = 1e4
+    points[-2] = points[-3] + 1e-8
+    rows = as_points(training_rows(spark, points, labels), KEY, "features", F.col("fold"), LABEL)
     index = NeighbourIndex.build(rows, k=6, cell_rows=8, most_children=5)
     assert index.tiers > 1
     assert index.members.groupBy("cell").count().agg(F.max("count")).first()[0] <= 64
 
-    position, found = np.arange(1_500), dict(tuples(index.search(rows)))
+    position = np.arange(1_500)
+    found = dict(tuples(index.search(rows)))
     gaps = np.where(position[:, None] % 3 == position % 3, np.inf, distances(points, points).round(6))
     for query, own in enumerate(gaps):
         nearest = own.argsort(kind="stable")[:6]
@@ -46,8 +49,10 @@ def test_votes_and_that_an_identical_row_votes_alone(line):
 
 def test_approximate_neighbours_are_nearly_all_true_ones(spark, data):
     train, holdout = (saved_features(part, data) for part in train_and_holdout(data))
-    gaps, found = distances(holdout, train).round(6), approx_nearest_neighbours(spark, data).toPandas()
-    queries, members = holdout.index.get_indexer(found[KEY]), train.index.get_indexer(found.neighbour_id)
+    gaps = distances(holdout, train).round(6)
+    found = approx_nearest_neighbours(spark, data).toPandas()
+    queries = holdout.index.get_indexer(found[KEY])
+    members = train.index.get_indexer(found.neighbour_id)
     assert len(set(zip(queries, members))) == len(found) == 10 * len(holdout)
     np.testing.assert_allclose(found.distance, gaps[queries, members], atol=1e-9)
     assert (found.distance <= np.sort(gaps)[queries, 9]).mean() > 0.95

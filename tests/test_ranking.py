@@ -5,7 +5,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.operators.ranking import rank_by_score, running_share, running_totals, top_rows, with_midrank, with_position
+from staylens.operators.ranking import (
+    rank_by_score,
+    running_share,
+    running_totals,
+    top_rows,
+    with_midrank,
+    with_position,
+)
 from staylens.operators.sampling import in_holdout, with_class_weights, with_exact_holdout, with_folds
 from staylens.sources.tables import small_table
 from tests.support import assert_same_rows, tuples
@@ -70,7 +77,7 @@ def test_running_share_ends_at_one(spark):
 
 def test_top_share_is_rounded_up_without_floating_point_error(spark):
     rows = spark.range(100).selectExpr("id", "id % 2 AS score")
-    assert sorted(tuples(rank_by_score(rows, "score", "id", top_share=0.07))) == [(2 * n - 1, 1, n) for n in range(1, 8)]
+    assert_same_rows(rank_by_score(rows, "score", "id", top_share=0.07), [(2 * n - 1, 1, n) for n in range(1, 8)])
     assert tuples(top_rows(rows, [F.desc("score"), "id"], 2)) == [(1, 1, 1), (3, 1, 2)]
 
 
@@ -89,7 +96,8 @@ def test_hashed_holdout_takes_about_its_share(spark):
 
 
 def test_folds_have_the_same_class_mix(spark, uncoalesced):
-    sizes = Counter(tuples(with_folds(spark.range(503).selectExpr("id", "id % 4 = 0 AS gone"), "id", "gone").drop("id")))
+    rows = spark.range(503).selectExpr("id", "id % 4 = 0 AS gone")
+    sizes = Counter(tuples(with_folds(rows, "id", "gone").drop("id")))
     assert [sizes[True, fold] for fold in range(5)] == [26, 25, 25, 25, 25]
     assert [sizes[False, fold] for fold in range(5)] == [76, 76, 75, 75, 75]
 

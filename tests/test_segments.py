@@ -38,7 +38,8 @@ def test_more_centres_than_distinct_points(spark):
 
 
 def test_a_centre_without_rows_stays_and_ties_go_to_the_lowest(spark):
-    rows, start = training_rows(spark, np.array([[1.0], [1.0]]), np.ones(2, bool)), np.array([[0.0], [2.0], [9.0]])
+    rows = training_rows(spark, np.array([[1.0], [1.0]]), np.ones(2, bool))
+    start = np.array([[0.0], [2.0], [9.0]])
     refined = refine_centres(rows, start, passes=5)
     assert (refined.means.tolist(), refined.members.tolist()) == ([[1], [2], [9]], [2, 0, 0])
     assert refine_centres(rows.limit(0), start, passes=5).means.tolist() == start.tolist()

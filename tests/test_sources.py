@@ -33,7 +33,8 @@ def test_csv_gives_back_any_text_and_number(spark, tmp_path):
 
 
 def test_csv_types_are_judged_on_all_values(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b"flag,whole,number,code,day,blank\r\nTrue,1,1,1D,2025-01-01,\r\n,-2,2.5e3,2F,,\r\n")
+    lines = [b"flag,whole,number,code,day,blank", b"True,1,1,1D,2025-01-01,", b",-2,2.5e3,2F,,", b""]
+    (tmp_path / "a.csv").write_bytes(b"\r\n".join(lines))
     kinds = [kind for _, kind in read_csv(spark, str(tmp_path), line_end="\r\n").dtypes]
     assert kinds == ["boolean", "bigint", "double", "string", "string", "string"]
 
@@ -106,11 +107,13 @@ def test_each_archive_is_judged_on_its_own(spark):
         "column twice": (zipped(b"a,b,b\n"), "bad_header"),
         "not UTF-8": (zipped(b"a,b\n" + b"1,2\n" * 9_000 + b"\xe9,1\n"), "bad_header"),
     }
-    table = small_table(spark, [(name, case[0]) for name, case in archives.items()], "archive_id string, zip_bytes binary")
+    uploads = [(name, case[0]) for name, case in archives.items()]
+    table = small_table(spark, uploads, "archive_id string, zip_bytes binary")
     unpacked = UnpackedArchives(table, ["a", "b"])
     expected = [(name, *case[1:], None, None, None)[:5] for name, case in archives.items()]
     assert_same_rows(unpacked.audit(blanks=("b", " ")), expected)
-    assert_same_rows(unpacked.lines().where("archive_id != 'long'"), [("sound", 1, "x\r\ny", " "), ("sound", 2, 'q"q', None)])
+    lines = unpacked.lines().where("archive_id != 'long'")
+    assert_same_rows(lines, [("sound", 1, "x\r\ny", " "), ("sound", 2, 'q"q', None)])
 
 
 def cleaned_by_hand(line: dict) -> tuple | None:
@@ -172,7 +175,8 @@ def test_requests_are_refused_for_the_first_reason_that_applies(spark):
 
 
 def test_built_requests_decode_to_the_same_customers(spark, awkward_data):
-    requests, customers = build_score_requests(spark, awkward_data), load(spark, awkward_data, "subscribers").drop("churn")
+    requests = build_score_requests(spark, awkward_data)
+    customers = load(spark, awkward_data, "subscribers").drop("churn")
     assert_same_rows(request_items(parse_requests(requests), keep=[KEY]).drop("item_no"), customers)
     payloads = {key: json.loads(payload) for key, payload in tuples(requests)}
     for key, *values in tuples(customers):

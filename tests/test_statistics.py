@@ -36,8 +36,13 @@ def test_any_quantile_is_exact(spark):
 def test_density_is_exact_even_in_the_tails(spark, broadcast_rows, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
     random = np.random.default_rng(1)
-    samples = {"outlier": np.append(random.normal(size=900), 60), "tiny": 1e-9 * random.random(50), "pair": np.array([1.0, 3.0])}
-    rows = [(name, value) for name, values in samples.items() for value in values] + [("flat", 0.1)] * 3 + [(None, 1.0), ("pair", None)]
+    samples = {
+        "outlier": np.append(random.normal(size=900), 60),
+        "tiny": 1e-9 * random.random(50),
+        "pair": np.array([1.0, 3.0]),
+    }
+    rows = [(name, value) for name, values in samples.items() for value in values]
+    rows += [("flat", 0.1)] * 3 + [(None, 1.0), ("pair", None)]
     curves = density(small_table(spark, rows, "name string, v double"), "v", ["name"], share_within=[]).toPandas()
     assert set(curves.name) == set(samples)
     used = sum(None not in row for row in rows)
@@ -54,7 +59,8 @@ def assert_close_to_exact_density(cells: pd.DataFrame, points: np.ndarray, share
     kernel = np.cov(points.T) * len(points) ** (-1 / 3)
     reach = 3 * np.sqrt(kernel.diagonal())
     assert len(cells) == 200 * 200
-    np.testing.assert_allclose(cells[["x", "y"]].agg(["min", "max"]), [points.min(axis=0) - reach, points.max(axis=0) + reach])
+    corners = [points.min(axis=0) - reach, points.max(axis=0) + reach]
+    np.testing.assert_allclose(cells[["x", "y"]].agg(["min", "max"]), corners)
     checked = pd.concat([cells.nlargest(300, "density"), cells.sample(1_500, random_state=0)])
     gaps = checked[["x", "y"]].to_numpy()[:, None] - points
     heights = np.exp(-(gaps @ np.linalg.inv(kernel) * gaps).sum(axis=2) / 2).mean(axis=1)
@@ -66,14 +72,21 @@ def test_joint_density_of_the_customers(spark, data):
     used = pd.read_parquet(f"{data}/subscribers.parquet", columns=["tenure", "monthly_charges", "churn"]).dropna()
     cells = tenure_charge_density(spark, data).toArrow().to_pandas()
     for churn, own in used.groupby("churn"):
-        assert_close_to_exact_density(cells[cells.churn == churn], own.iloc[:, :2].to_numpy(float), len(own) / len(used))
+        points = own[["tenure", "monthly_charges"]].to_numpy(float)
+        assert_close_to_exact_density(cells[cells.churn == churn], points, len(own) / len(used))
 
 
 def test_joint_density_follows_a_narrow_ridge_and_skips_a_line(spark):
     x, noise = np.random.default_rng(2).normal(size=(2, 200))
-    samples = {"ridge": (x, -3 * x + 0.02 * noise), "line": (x, 0.1 * x + 7), "flat": (x, 0 * x + 0.1), "twice": (x[:2], noise[:2])}
+    samples = {
+        "ridge": (x, -3 * x + 0.02 * noise),
+        "line": (x, 0.1 * x + 7),
+        "flat": (x, 0 * x + 0.1),
+        "twice": (x[:2], noise[:2]),
+    }
     rows = [(name, *point) for name, axes in samples.items() for point in zip(*axes)]
-    cells = joint_density(small_table(spark, rows, "name string, a double, b double"), "a", "b", ["name"]).toArrow().to_pandas()
+    table = small_table(spark, rows, "name string, a double, b double")
+    cells = joint_density(table, "a", "b", ["name"]).toArrow().to_pandas()
     assert set(cells.name) == {"ridge"}
     assert_close_to_exact_density(cells, np.transpose(samples["ridge"]), 200 / 602)
 
@@ -110,9 +123,12 @@ def test_rank_test(spark, leavers, stayers, expected):
 def test_rank_test_of_charge_drift_matches_counting_pairs(spark, awkward_data):
     rows = pd.read_parquet(f"{awkward_data}/subscribers.parquet").query("tenure != 0")
     rows = rows.assign(drift=rows.monthly_charges - rows.total_charges / rows.tenure).dropna(subset=["drift", "churn"])
-    n, a, ties = len(rows), int(rows.churn.sum()), rows.drift.value_counts()
+    n = len(rows)
+    a = int(rows.churn.sum())
+    ties = rows.drift.value_counts()
     u = auc(rows.drift, rows.churn) * a * (n - a)
-    z = (abs(u - a * (n - a) / 2) - 0.5) / math.sqrt(a * (n - a) / 12 * (n + 1 - (ties**3 - ties).sum() / (n * (n - 1))))
+    variance = a * (n - a) / 12 * (n + 1 - (ties**3 - ties).sum() / (n * (n - 1)))
+    z = (abs(u - a * (n - a) / 2) - 0.5) / math.sqrt(variance)
     assert_same_rows(charge_drift_rank_test(spark, awkward_data), [(a, n - a, u, z, math.erfc(z / math.sqrt(2)))])
 
 

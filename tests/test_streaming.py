@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 from staylens.operators.cleaning import RawLines
 from staylens.plans.scoring import score_requests
 from staylens.plans.training import fit_stack
-from staylens.queries.definitions import sql_definitions
+from staylens.queries.catalogue import sql_definitions
 from staylens.queries.inputs import split_subscribers
 from staylens.sources.models import save_model
 from staylens.sources.tables import load, read_table, small_table, table_path
@@ -42,8 +42,10 @@ def run_with_crash(spark, tmp_path, monkeypatch):
 
 
 def test_each_request_is_answered_or_quarantined_once_across_a_crash(spark, awkward_data, run_with_crash):
-    output = run_with_crash(scoring, scoring.serve_requests, load(spark, awkward_data, "score_requests"), model=awkward_data)
-    answers, invalid = (database(awkward_data).sql(sql_definitions()[name]).fetchall() for name in ("score_requests_job", "request_quarantine"))
+    requests = load(spark, awkward_data, "score_requests")
+    output = run_with_crash(scoring, scoring.serve_requests, requests, model=awkward_data)
+    answers = database(awkward_data).sql(sql_definitions()["score_requests_job"]).fetchall()
+    invalid = database(awkward_data).sql(sql_definitions()["request_quarantine"]).fetchall()
     assert_same_rows(scoring.read_answers(spark, output), answers)
     assert_same_rows(scoring.read_quarantine(spark, output).select("request_id", "caller_id", "reason"), invalid)
 
@@ -64,7 +66,8 @@ def test_customers_and_their_faulty_lines_survive_a_crash(spark, awkward_data, r
 
 def test_streamed_centres_account_for_every_customer_once(spark, small_data, run_with_crash):
     output = run_with_crash(segments, segments.track_segments, load(spark, small_data, "subscribers"), model=small_data)
-    start, stored = support.saved_centres(small_data), read_table(spark, output).toPandas()
+    start = support.saved_centres(small_data)
+    stored = read_table(spark, output).toPandas()
     points = support.saved_features(support.complete_subscribers(small_data), small_data)[start.columns]
     centres = stored.pivot(index="segment", columns="feature", values="centre")[start.columns]
     members = stored.groupby("segment").members.first()
@@ -76,7 +79,8 @@ def test_streamed_centres_account_for_every_customer_once(spark, small_data, run
 
 def test_a_stack_answers_a_stream_exactly_as_one_batch(spark, small_data, tmp_path):
     save_model(fit_stack(split_subscribers(spark, small_data)[0]), f"{tmp_path}/model")
-    output = replay(load(spark, small_data, "score_requests"), scoring.serve_requests, deliveries=2, model=f"{tmp_path}/model")
+    requests = load(spark, small_data, "score_requests")
+    output = replay(requests, scoring.serve_requests, deliveries=2, model=f"{tmp_path}/model")
     at_once = score_requests(spark, table_path(small_data, "score_requests"), f"{tmp_path}/model", f"{tmp_path}/batch")
     assert sorted(scoring.read_answers(spark, output).collect()) == sorted(at_once.collect())
     assert at_once.select("churn_probability").distinct().count() > 100
@@ -95,7 +99,8 @@ def test_replaying_no_rows_leaves_an_empty_table_and_the_session_as_it_was(spark
 
 
 def test_upserts_read_the_same_before_and_after_a_snapshot(spark, tmp_path):
-    table, expected = KeyedTable(str(tmp_path), ["id"], batches_per_snapshot=2), {}
+    table = KeyedTable(str(tmp_path), ["id"], batches_per_snapshot=2)
+    expected = {}
     for batch_id, changes in enumerate([{"a": 1, None: 1}, {"a": 2, "b": 2}, {None: 3, "b": None}, {}, {"c": 5}]):
         table.upsert(small_table(spark, changes.items(), "id string, value int"), batch_id)
         expected |= changes

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from staylens.ml.logistic import LogisticModel
@@ -14,6 +15,7 @@ from staylens.queries.inputs import subscribers, subscribers_as_csv
 from staylens.schema import KEY, LABEL
 from staylens.sources.models import load_model, save_model
 from staylens.sources.tables import read_table, table_path
+from staylens.storage import current
 from tests.support import auc, train_and_holdout, tuples
 
 
@@ -27,7 +29,9 @@ def assert_beats_tenure(scores: pd.DataFrame, customers: pd.DataFrame, column: s
     return reached
 
 
-@pytest.mark.parametrize("query", [models.logistic_scores, models.forest_scores, models.boosted_scores, models.leafwise_scores])
+@pytest.mark.parametrize(
+    "query", [models.logistic_scores, models.forest_scores, models.boosted_scores, models.leafwise_scores]
+)
 def test_each_classifier_beats_contacting_the_newest_customers(spark, data, query):
     assert_beats_tenure(query(spark, data).toPandas(), train_and_holdout(data)[1])
 
@@ -42,11 +46,13 @@ def test_out_of_fold_scores_are_good_but_not_too_good(spark, data):
 
 
 def test_the_stack_keeps_up_with_its_best_member(spark, data, tmp_path):
-    scores = training.train_stack(spark, subscribers_as_csv(spark, data), str(tmp_path), {"forest": {"trees": 80}}).toPandas()
+    settings = {"forest": {"trees": 80}}
+    scores = training.train_stack(spark, subscribers_as_csv(spark, data), str(tmp_path), settings).toPandas()
     reached = {name: assert_beats_tenure(own, train_and_holdout(data)[1]) for name, own in scores.groupby("model_name")}
     assert set(reached) == {*GRIDS, "stack"}
     assert reached["stack"] > max(reached.values()) - 0.02
-    assert dict(tuples(read_table(spark, f"{tmp_path}/evaluation/headline").select("model_name", "auc"))) == pytest.approx(reached)
+    headline = read_table(spark, f"{tmp_path}/evaluation/headline")
+    assert dict(tuples(headline.select("model_name", "auc"))) == pytest.approx(reached)
 
 
 def test_a_full_run_saves_every_search_and_reports_every_model(spark, small_data, tmp_path):
@@ -56,10 +62,19 @@ def test_a_full_run_saves_every_search_and_reports_every_model(spark, small_data
     assert (headline.auc > 0.6).all() and set(headline.scored) == {len(train_and_holdout(small_data)[1])}
     for name in GRIDS:
         assert read_table(spark, f"{tmp_path}/searches/{name}/results").where("is_best").count() == 5
-    assert "probability" in load_model(spark, f"{tmp_path}/searches/boosted/model").transform(subscribers(spark, small_data)).columns
+    winner = load_model(spark, f"{tmp_path}/searches/boosted/model")
+    assert "probability" in winner.transform(subscribers(spark, small_data)).columns
     assert read_table(spark, f"{tmp_path}/importances").count() == 30
 
 
+def test_the_logistic_search_finds_a_good_penalty(spark, data, tmp_path):
+    results = training.tune_classifier(spark, subscribers_as_csv(spark, data), "logistic", str(tmp_path)).toPandas()
+    train, _ = train_and_holdout(data)
+    assert len(results) == 60
+    assert results[results.is_best].auc.mean() > auc(-train.tenure, train[LABEL]) + 0.05
+    assert read_table(spark, f"{tmp_path}/bands").where("scores = 5 AND band_low < band_high").count() == 12
+
+
 def test_a_reloaded_model_scores_the_same(spark, data):
     scores = models.model_save_and_reload(spark, data).toPandas()
     assert_beats_tenure(scores, train_and_holdout(data)[1], "probability_reloaded")
@@ -72,19 +87,24 @@ def test_saving_again_replaces_the_model_and_a_missing_one_fails(spark, tmp_path
     for intercept in (1.0, 2.0):
         save_model(LogisticModel(intercept=intercept), str(tmp_path))
     assert load_model(spark, str(tmp_path)).stages[0]["intercept"] == 2.0
+    assert PipelineModel.load(current(spark, str(tmp_path))).stages[0]["intercept"] == 2.0
 
 
 def test_holdout_customers_do_not_influence_the_model(spark, small_data):
-    customers, held_out = subscribers(spark, small_data), in_holdout(KEY)
+    customers = subscribers(spark, small_data)
+    held_out = in_holdout(KEY)
     changes = {LABEL: ~F.col(LABEL), "tenure": F.lit(999), "contract": F.lit("Lifetime")}
-    altered = customers.withColumns({name: F.when(held_out, value).otherwise(F.col(name)) for name, value in changes.items()})
-    first, second = (training.fit_ridge_model(training.train_and_holdout(rows)[0]) for rows in (customers, altered.repartition(3)))
+    altered = customers.withColumns(
+        {name: F.when(held_out, value).otherwise(F.col(name)) for name, value in changes.items()}
+    ).repartition(3)
+    first, second = (training.fit_ridge_model(training.train_and_holdout(rows)[0]) for rows in (customers, altered))
     np.testing.assert_allclose(first.stages[1]["weights"], second.stages[1]["weights"], atol=1e-8)
 
 
 def test_the_export_leads_to_deciles_with_lift(spark, data, tmp_path):
     scores = training.train_from_export(spark, table_path(data, "subscriber_exports"), str(tmp_path)).toPandas()
-    clean = read_table(spark, f"{tmp_path}/clean").where(in_holdout(KEY)).toPandas().dropna().set_index(KEY).sort_index()
+    held_out = read_table(spark, f"{tmp_path}/clean").where(in_holdout(KEY))
+    clean = held_out.toPandas().dropna().set_index(KEY).sort_index()
     assert_beats_tenure(scores, clean)
     at_or_below = scores.probability.rank(method="max")
     assert scores.decile.tolist() == np.maximum(1, 10 - 10 * (at_or_below - 1) // (len(scores) - 1)).tolist()

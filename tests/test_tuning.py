@@ -1,8 +1,8 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
+from staylens.ml import fold_auc
 from staylens.ml.boosting import BoostedTreesClassifier, LeafwiseTreesClassifier
 from staylens.ml.features import FeatureBuilder
 from staylens.ml.forest import ForestClassifier
@@ -28,7 +28,10 @@ def rows(spark):
     [
         (LogisticClassifier(), [{"c": 1.0}, {"c": 0.1, "l1_ratio": 1.0}]),
         (NeighboursClassifier(), [{"neighbours": 9}, {"neighbours": 4, "weights": "distance"}]),
-        (ForestClassifier(), [{"trees": 6, "min_split": 3}, {"trees": 2, "split_features": 1}, {"trees": 4, "min_split": 12}]),
+        (
+            ForestClassifier(),
+            [{"trees": 6, "min_split": 3}, {"trees": 2, "split_features": 1}, {"trees": 4, "min_split": 12}],
+        ),
         (BoostedTreesClassifier(row_share=0.9), [{"rounds": 6}, {"max_depth": 1}, {"rounds": 2}]),
         (LeafwiseTreesClassifier(), [{"rounds": 5}, {"rounds": 3, "row_share": 0.9}]),
     ],
@@ -44,15 +47,26 @@ def test_the_first_of_the_best_candidates_is_refitted_on_all_rows(rows):
     candidates = parameter_grid(c=[0.001, 1.0, 1.0], l1_ratio=[1.0])
     search = grid_search(LogisticClassifier(), candidates, rows, folds=3)
     results = search.results.toPandas().set_index(["candidate_no", "fold"]).sort_index()
-    scores, labels = column_by_key(LogisticClassifier().score_out_of_fold(rows, candidates, 3), "scores"), column_by_key(rows, LABEL)
-    np.testing.assert_allclose(results.auc, [auc(own[fold::3], labels[fold::3]) for own in scores.T for fold in range(3)])
+    scores = column_by_key(LogisticClassifier().score_out_of_fold(rows, candidates, 3), "scores")
+    labels = column_by_key(rows, LABEL)
+    expected = [auc(own[fold::3], labels[fold::3]) for own in scores.T for fold in range(3)]
+    np.testing.assert_allclose(results.auc, expected)
     assert results.is_best.tolist() == [False] * 3 + [True] * 3 + [False] * 3
     assert (search.best, search.model["training_rows"]) == (candidates[1], 600)
 
 
+def test_fold_aucs_are_exact_when_the_scores_are_cut_into_ranges(rows, monkeypatch):
+    monkeypatch.setattr(fold_auc, "_SCORES_PER_RANGE", 30)
+    scored = rows.selectExpr("*", f"array(features[0], features[0] + sin({KEY}), 0.5D) AS scores")
+    scores, labels = column_by_key(scored, "scores"), column_by_key(scored, LABEL)
+    expected = [(n, fold, auc(scores[fold::3, n], labels[fold::3])) for n in range(3) for fold in range(3)]
+    support.assert_same_rows(fold_auc.fold_aucs(scored, KEY, LABEL, rows_per_fold=200), expected)
+
+
 def test_features_can_be_learned_anew_without_each_fold(rows):
-    raw = rows.select(KEY, LABEL, (F.col("fold") % 2).alias("fold"), *(F.col("features")[n].alias(f"x{n}") for n in range(3)))
-    builder, classifier = FeatureBuilder(exclude=[LABEL, "fold"], engineer=False), LogisticClassifier(c=0.01)
+    raw = rows.selectExpr(KEY, LABEL, "fold % 2 AS fold", *(f"features[{n}] AS x{n}" for n in range(3)))
+    builder = FeatureBuilder(exclude=[LABEL, "fold"], engineer=False)
+    classifier = LogisticClassifier(c=0.01)
     search = grid_search(classifier, [{"l1_ratio": 0.5}], raw, folds=2, features=builder)
     featured = builder.fit(raw.where("fold = 0")).transform(raw)
     scored = classifier.using(l1_ratio=0.5).fit(featured.where("fold = 0")).transform(featured.where("fold = 1"))
@@ -69,7 +83,9 @@ def test_the_grids_are_whole_and_hold_the_usual_settings():
 
 def test_the_neighbour_search_matches_comparing_all_pairs(spark, awkward_data):
     train, _ = support.train_and_holdout(awkward_data)
-    points, labels, folds = support.saved_features(train, awkward_data), train[LABEL].to_numpy(), train.fold.to_numpy()
+    points = support.saved_features(train, awkward_data)
+    labels = train[LABEL].to_numpy()
+    folds = train.fold.to_numpy()
     gaps = np.where(folds[:, None] == folds, np.inf, support.distances(points, points).round(6))
     results = tune_neighbours(spark, awkward_data).toPandas()
     for k, weights, fold, measured, _ in results.itertuples(index=False):
