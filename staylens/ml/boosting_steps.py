@@ -13,8 +13,9 @@ from typing import NamedTuple
 import numpy as np
 
 from staylens.ml.blocks import Block
+from staylens.ml.draws import uniform
 from staylens.ml.logistic import logistic
-from staylens.ml.trees import to_bins, uniform
+from staylens.ml.trees import to_bins
 
 # A node, its feature, the last bin that goes left, and its left child, which the right one follows.
 Split = tuple[int, int, int, int]

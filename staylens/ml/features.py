@@ -128,7 +128,7 @@ class FeatureModel(Stage, Model):
             parts.append(centre_distances(output, np.array(self["centres"])))
         return (
             require_columns(rows, sources)
-            .withColumn(output, F.expr(f"IF({all_filled(sources)}, array({values}), NULL)"))
+            .withColumn(output, F.expr(f"IF({all_filled(sources)}, CAST(array({values}) AS ARRAY<DOUBLE>), NULL)"))
             .withColumn(output, named(F.concat(*parts), output, self.names))
         )
 
@@ -177,6 +177,7 @@ class FeatureBuilder(Stage, Estimator):
 def feature_rows(rows: DataFrame, keep: Sequence[str], **vectors: str) -> DataFrame:
     """One row per input row and ``feature``; each ``name=column`` adds that vector's entry as ``name``."""
     names = ", ".join(map(text, feature_names(rows, next(iter(vectors.values())))))
-    listed = rows.selectExpr(*keep, *vectors.values(), f"posexplode(array({names})) AS (feature_no, feature)")
+    numbered = f"posexplode(CAST(array({names}) AS ARRAY<STRING>)) AS (feature_no, feature)"
+    listed = rows.selectExpr(*keep, *vectors.values(), numbered)
     entries = (f"{column}[feature_no] AS {name}" for name, column in vectors.items())
     return listed.selectExpr(*keep, "feature", "feature_no", *entries)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from staylens.functions.vectors import to_vectors
 from staylens.ml.base import NO_FOLD, Classifier, Setting
 from staylens.ml.blocks import Block, Blocks, unpack
+from staylens.ml.draws import scramble
 from staylens.ml.forest_model import CROWN, CROWN_BYTES, PIECE_KEY, PIECE_SCHEMA, Cut, ForestModel, piece
 from staylens.ml.forest_steps import (
     GrowingTree,
@@ -35,7 +36,7 @@ from staylens.ml.forest_steps import (
     total_counts,
 )
 from staylens.ml.outline import outline
-from staylens.ml.trees import SAMPLED_PER_BIN, learn_bins, scramble, to_bins, walk
+from staylens.ml.trees import SAMPLED_PER_BIN, learn_bins, to_bins, walk
 from staylens.session import task_count
 from staylens.storage import materialise
 

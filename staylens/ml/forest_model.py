@@ -54,6 +54,9 @@ class ForestModel(ClassifierModel):
     crown_bytes = Setting(0, "most bytes in the crowns of one tree number")
     broadcast_bytes = Setting(128 << 20, "largest forest that is sent to every task")
 
+    # Sent to the executors once, however many batches of a stream are scored.
+    _sent: Broadcast | None = None
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         whole = Cut(self["trees"], min_split=0)
         scored = self.with_scores(rows.withColumn("_fold", F.lit(NO_FOLD)), "_fold", [whole], "_scores")
@@ -65,7 +68,7 @@ class ForestModel(ClassifierModel):
         return (self._score_by_broadcast if is_small else self._score_by_join)(rows, fold, cuts, output)
 
     def _score_by_broadcast(self, rows: DataFrame, fold: str, cuts: list[Cut], output: str) -> DataFrame:
-        pieces = _broadcast(self.tables["pieces"])
+        pieces = self._sent = self._sent or _broadcast(self.tables["pieces"])
         edges = list(map(np.array, self["edges"]))
         votes = _voter(cuts)
         tree_counts = np.array([cut.trees for cut in cuts])

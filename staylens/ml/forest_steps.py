@@ -12,7 +12,8 @@ import numpy as np
 from numpy.typing import ArrayLike
 
 from staylens.ml.blocks import Block, run_starts
-from staylens.ml.trees import Tree, scramble, uniform, walk
+from staylens.ml.draws import scramble, uniform
+from staylens.ml.trees import Tree, walk
 
 # How often a bootstrap draws a row is Poisson with mean 1. Over 15 copies has odds of 1e-14.
 _COPIES_AT_MOST = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(15)])

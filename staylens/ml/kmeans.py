@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staylens.functions.vectors import centre_distances, having_vector
 from staylens.ml.base import Setting, Stage
 from staylens.ml.blocks import Blocks
+from staylens.ml.draws import uniform
 from staylens.ml.outline import outline
 from staylens.schema import KEY, SEED
 
@@ -23,6 +24,7 @@ SEGMENTS = 8
 TOLERANCE = 1e-4
 MOST_PASSES = 30
 
+_TYPICAL_ROWS = 256
 _SEEDING_ROWS = 2048
 _SEEDING_RESTARTS = 3
 _SEEDING_STEPS = 10
@@ -56,39 +58,60 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
-def _cluster_sums(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """For each centre: the number of points nearest to it, their loss, and their coordinate sums."""
+def _cluster_sums(points: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """For each centre: the weight of the points nearest to it, their loss, and their coordinate sums."""
     squares = squared_distances(points, centres)
-    belongs = np.eye(len(centres))[squares.argmin(axis=1)]
+    belongs = np.zeros_like(squares)
+    belongs[np.arange(len(points)), squares.argmin(axis=1)] = weights
     return np.column_stack([belongs.sum(axis=0), np.einsum("ij,ij->j", belongs, squares), belongs.T @ points])
 
 
-def starting_centres(sample: np.ndarray, k: int, seed: int, restarts: int = _SEEDING_RESTARTS) -> np.ndarray:
-    """Good first centres from a small sample, which spare the full table most of its scans.
+def starting_centres(
+    sample: np.ndarray, weights: np.ndarray, k: int, seed: int, restarts: int = _SEEDING_RESTARTS
+) -> np.ndarray:
+    """Good first centres from a small weighted sample, which spare the full table most of its scans.
 
     This is greedy k-means++ (Arthur and Vassilvitskii, 2007), polished by a few Lloyd steps.
     """
     random = np.random.default_rng([seed, k])
+    centred = sample - sample.mean(axis=0)
+    lengths = np.square(centred).sum(axis=1)
 
     def attempt() -> Clustering:
-        chosen = [random.integers(len(sample))]
-        nearest = squared_distances(sample, sample[chosen])[:, 0]
-        for _ in range(k - 1):
-            odds = np.cumsum(nearest)
+        chosen, nearest, odds = [], np.inf, np.cumsum(weights)
+        for _ in range(k):
             trials = np.searchsorted(odds, random.random(2 + int(np.log(k))) * odds[-1])
-            outcomes = np.minimum(squared_distances(sample, sample[trials]), nearest[:, None])
-            best = outcomes.sum(axis=0).argmin()
+            outcomes = np.clip(lengths[trials, None] + lengths - 2 * centred[trials] @ centred.T, 0, nearest)
+            best = (outcomes @ weights).argmin()
             chosen.append(trials[best])
-            nearest = outcomes[:, best]
+            nearest = outcomes[best]
+            odds = np.cumsum(weights * nearest)
         centres = sample[chosen]
         for _ in range(_SEEDING_STEPS):
-            clustering = Clustering.from_sums(centres, _cluster_sums(sample, centres))
+            clustering = Clustering.from_sums(centres, _cluster_sums(sample, centres, weights))
             centres = clustering.means
         return clustering
 
     return min((attempt() for _ in range(restarts)), key=lambda clustering: clustering.loss).means
 
 
+def _seeding_sample(blocks: Blocks) -> tuple[np.ndarray, np.ndarray]:
+    """Points and weights that stand for all rows (Bachem, Lucic and Krause, Lightweight Coresets, 2018).
+
+    Distant rows are drawn more often. A plain sample would miss the few extreme ones that can dominate the loss.
+    """
+    typical = outline(blocks, _TYPICAL_ROWS).sample
+    middle = typical.mean(axis=0)
+    spread = typical.var(axis=0).sum() or 1.0
+
+    def appeal(points: np.ndarray) -> np.ndarray:
+        return 1 + np.square(points - middle).sum(axis=1) / spread
+
+    drawn = outline(blocks, _SEEDING_ROWS, lots=lambda block: uniform(block["lot"], 0) / appeal(block["points"]))
+    last_lot = drawn.lots[-1] if drawn.rows > _SEEDING_ROWS else np.inf
+    return drawn.sample, np.maximum(1, 1 / (last_lot * appeal(drawn.sample)))
+
+
 def lloyd(blocks: Blocks, starts: Sequence[np.ndarray], passes: int, tolerance: float) -> list[Clustering]:
     """Alternately assign all rows and move the centres, for every start at once; gives the last assignments."""
     results, moving = {}, dict(enumerate(starts))
@@ -109,8 +132,8 @@ def fit_clusterings(
     """One converged clustering of the non-null vectors for every k."""
     points = rows.select(F.col(features).alias("points"), F.xxhash64(key, F.lit(seed)).alias("lot"))
     with Blocks.of(having_vector(points, "points")) as blocks:
-        sample = outline(blocks, _SEEDING_ROWS).sample
-        return lloyd(blocks, [starting_centres(sample, k, seed) for k in ks], MOST_PASSES, TOLERANCE)
+        sample, weights = _seeding_sample(blocks)
+        return lloyd(blocks, [starting_centres(sample, weights, k, seed) for k in ks], MOST_PASSES, TOLERANCE)
 
 
 def refine_centres(rows: DataFrame, centres: np.ndarray, passes: int, features: str = "features") -> Clustering:

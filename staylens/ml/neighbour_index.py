@@ -135,7 +135,7 @@ def _choose_pivots(members: DataFrame, cell_rows: int, most_children: int, tier:
             {
                 "cell": [cell] * count,
                 "child": [f"{cell}/{number}" for number in range(count)],
-                "pivot": to_vectors(starting_centres(points, count, seed=tier, restarts=1)),
+                "pivot": to_vectors(starting_centres(points, np.ones(len(points)), count, seed=tier, restarts=1)),
                 "has_siblings": [count > 1] * count,
             }
         )

@@ -1,6 +1,7 @@
 """What a solver needs to know about its training rows before it starts, from a single scan."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -28,20 +29,25 @@ class Outline(NamedTuple):
         return np.array(choices[weighting])
 
 
-def outline(blocks: Blocks, sample_rows: int, left_out: Sequence[int] = ()) -> Outline:
-    """Lots are hashes of the rows' keys, so the sample is the same however the rows are partitioned."""
+def outline(
+    blocks: Blocks,
+    sample_rows: int,
+    left_out: Sequence[int] = (),
+    lots: Callable[[Block], np.ndarray] = itemgetter("lot"),
+) -> Outline:
+    """Lots derive from hashes of the rows' keys, so the sample is the same however the rows are partitioned."""
 
-    def trimmed(rows: int, lots: np.ndarray, points: np.ndarray, sizes: dict) -> tuple:
-        chosen = np.argsort(lots, kind="stable")[:sample_rows]
-        return rows, lots[chosen], points[chosen], sizes
+    def trimmed(rows: int, drawn: np.ndarray, points: np.ndarray, sizes: dict) -> tuple:
+        chosen = np.argsort(drawn, kind="stable")[:sample_rows]
+        return rows, drawn[chosen], points[chosen], sizes
 
     def describe(block: Block) -> tuple:
         sizes = {fold: np.bincount(block["label"][block["fold"] != fold], minlength=2) for fold in left_out}
-        return trimmed(len(block["lot"]), block["lot"], block["points"], sizes)
+        return trimmed(len(block["points"]), lots(block), block["points"], sizes)
 
     def merge(*parts: tuple) -> tuple:
-        rows, lots, points, sizes = zip(*parts)
+        rows, drawn, points, sizes = zip(*parts)
         summed = {fold: sum(each[fold] for each in sizes) for fold in left_out}
-        return trimmed(sum(rows), np.concatenate(lots), np.vstack(points), summed)
+        return trimmed(sum(rows), np.concatenate(drawn), np.vstack(points), summed)
 
     return Outline(*blocks.reduce(describe, merge))

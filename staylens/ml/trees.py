@@ -1,4 +1,4 @@
-"""What forests and boosted trees share: binned features, hashed randomness, and sending rows down a tree."""
+"""What forests and boosted trees share: binned features, and sending rows down a tree."""
 
 import numpy as np
 
@@ -28,18 +28,6 @@ def to_bins(points: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
     return np.column_stack([np.searchsorted(cuts, values).astype(np.uint8) for cuts, values in zip(edges, points.T)])
 
 
-def scramble(keys: np.ndarray, salt: int | np.ndarray = 0) -> np.ndarray:
-    """SplitMix64 of each key. Hashed draws are the same after a task is retried or the rows are repartitioned."""
-    mixed = keys.astype(np.uint64) + (np.atleast_1d(salt).astype(np.uint64) + 1) * 0x9E3779B97F4A7C15
-    mixed = (mixed ^ (mixed >> 30)) * 0xBF58476D1CE4E5B9
-    mixed = (mixed ^ (mixed >> 27)) * 0x94D049BB133111EB
-    return mixed ^ (mixed >> 31)
-
-
-def uniform(keys: np.ndarray, salt: int) -> np.ndarray:
-    return (scramble(keys, salt) >> 11) * 2.0**-53
-
-
 def walk(tree: Tree, rows: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
     """The leaf that each row of the matrix reaches from ``start``: one node, one per row, or a column of several."""
     feature = tree["feature"]

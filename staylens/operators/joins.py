@@ -52,7 +52,9 @@ def join_on_key(
         return counted.withColumn("_lane", F.expr(lane)).drop("_key", "_lanes")
 
     same_types = lookup.withColumns({name: F.col(quoted(name)).cast(rows.schema[name].dataType) for name in on})
-    salted = with_lane(rows, f"int(pmod(xxhash64({', '.join(map(quoted, rows.columns))}), _lanes))")
+    # The partition number parts even identical rows, and unlike a random salt it is the same in a retried task.
+    salt = f"xxhash64(spark_partition_id(), {', '.join(map(quoted, rows.columns))})"
+    salted = with_lane(rows, f"int(pmod({salt}, _lanes))")
     repeated = with_lane(same_types, "explode(sequence(0, _lanes - 1))")
     return salted.join(repeated, [*on, "_lane"], how).drop("_lane")
 

@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "back\\slash'",
     "${env:HOME}",
     "a.b`c",
-    "～ wide",
+    "\uff5e wide",
     "\U0001f4de astral",
 ]
 _UNCHANGED = ("export_archives", "column_notes", "model_inputs", "model_weights", "model_trees")
@@ -65,7 +65,7 @@ def _exports(rows: list[dict], chance: random.Random) -> None:
     lines = list({row["line_id"]: row for row in rows}.values())
     for line in lines[: len(lines) // 3]:
         line[KEY] = "reseller"
-    for text in [*ODD_TEXTS, " ", "-0", "1.", ".5", "1e3", "12\n", "١٢"]:
+    for text in [*ODD_TEXTS, " ", "-0", "1.", ".5", "1e3", "12\n", "\u0661\u0662"]:
         for name in ("payment_method", "partner", "total_charges"):
             chance.choice(lines)[name] = text
     lines[-1].update({name: None for name in lines[-1] if name not in ("line_id", "exported_at")})

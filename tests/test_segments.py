@@ -32,6 +32,13 @@ def test_the_loss_is_true_and_no_worse_than_mllibs(spark):
         assert fitted.loss < 1.02 * clustering.KMeans(k=k, seed=1).fit(as_mllib_vector(rows)).summary.trainingCost
 
 
+def test_a_few_extreme_rows_get_centres_of_their_own(spark):
+    points = np.random.default_rng(0).normal(size=(60_000, 2))
+    points[:3] = [[900, 0], [1_800, 0], [2_700, 0]]
+    (fitted,) = fit_clusterings(training_rows(spark, points, np.ones(60_000, bool)), [5])
+    assert sorted(fitted.members)[:3] == [1, 1, 1]
+
+
 def test_more_centres_than_distinct_points(spark):
     rows = training_rows(spark, np.array([[0.0, 1.0], [3.0, 5.0]] * 5), np.ones(10, bool))
     assert column_by_key(KMeans(k=4).fit(rows).transform(rows), "distance").tolist() == [0] * 10

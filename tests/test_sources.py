@@ -19,7 +19,7 @@ from staylens.schema import ATTRIBUTES, CATEGORIES, CUSTOMER_COLUMNS, KEY
 from staylens.sources.archives import UnpackedArchives
 from staylens.sources.csv_files import read_csv, write_csv
 from staylens.sources.json_files import read_dictionary, write_dictionary, write_records
-from staylens.sources.requests import parse_requests, request_items
+from staylens.sources.requests import invalid_requests, parse_requests, request_items
 from staylens.sources.tables import load, read_table, small_table, write_table
 from tests.awkward import ODD_TEXTS
 from tests.support import assert_same_rows, tuples
@@ -35,7 +35,7 @@ def test_csv_gives_back_any_text_and_number(spark, tmp_path):
 def test_csv_types_are_judged_on_all_values(spark, tmp_path):
     lines = [b"flag,whole,number,code,day,blank", b"True,1,1,1D,2025-01-01,", b",-2,2.5e3,2F,,", b""]
     (tmp_path / "a.csv").write_bytes(b"\r\n".join(lines))
-    kinds = [kind for _, kind in read_csv(spark, str(tmp_path), line_end="\r\n").dtypes]
+    kinds = [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes]
     assert kinds == ["boolean", "bigint", "double", "string", "string", "string"]
 
 
@@ -92,7 +92,7 @@ def zipped(*contents: bytes) -> bytes:
 
 def test_each_archive_is_judged_on_its_own(spark):
     # The damage to these archives is made up for the test.
-    sound = '﻿b,a\r\n" ","x\r\ny"\r\n\r\n,"q""q"\r\n1,2,3\r\n4\r\n'.encode()
+    sound = '\ufeffb,a\r\n" ","x\r\ny"\r\n\r\n,"q""q"\r\n1,2,3\r\n4\r\n'.encode()
     archives = {
         "sound": (zipped(sound), "ok", 4, 2, 1),
         "long": (zipped(b"a,b\n" + b"1,2\n" * 25_000), "ok", 25_000, 0, 0),
@@ -169,8 +169,9 @@ def test_requests_are_refused_for_the_first_reason_that_applies(spark):
         '{"n": [], "x": []}': "empty",
     }
     requests = small_table(spark, [(payload,) for payload in cases], "payload string")
-    parsed = parse_requests(requests, StructType.fromDDL("n bigint, x double"))
-    assert dict(tuples(parsed.select("payload", "reason"))) == cases
+    parsed = parse_requests(requests.selectExpr("payload", "payload AS sent"), StructType.fromDDL("n bigint, x double"))
+    assert dict(tuples(parsed.select("sent", "reason"))) == cases
+    assert {row.payload for row in invalid_requests(parsed).collect()} == set(filter(cases.get, cases))
     assert_same_rows(request_items(parsed, keep=[]), [(0, 1, 2.0), (1, None, 2.5), (0, 1, 1.0)])
 
 
