@@ -16,8 +16,8 @@ from staylens.functions.probability import sigmoid
 from staylens.functions.vectors import feature_names, vector_function
 from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
 from staylens.ml.blocks import Blocks
-from staylens.ml.boosting_scans import Ensemble, fit_ensembles
-from staylens.ml.boosting_steps import BoostingFit, HistogramLayout
+from staylens.ml.boosting.scans import Ensemble, fit_ensembles
+from staylens.ml.boosting.histograms import BoostingFit, HistogramLayout
 from staylens.ml.logistic import logistic
 from staylens.ml.outline import outline
 from staylens.ml.trees import SAMPLED_PER_BIN, learn_bins, walk

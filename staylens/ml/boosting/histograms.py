@@ -1,13 +1,7 @@
-"""The two halves of growing one boosted tree: rows give histograms, and summed histograms give splits.
+"""What a task does for boosting: sum the loss slopes of a block's rows by tree node, feature and bin."""
 
-Gains and leaf values are the second-order ones of Chen and Guestrin (2016); histograms, sibling subtraction
-and best-first growth follow Ke et al. (2017).
-"""
-
-import heapq
 import itertools
 from collections.abc import Sequence
-from operator import lt
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +14,9 @@ from staylens.ml.trees import to_bins
 # A node, its feature, the last bin that goes left, and its left child, which the right one follows.
 Split = tuple[int, int, int, int]
 
-_LEAST_GAIN = 1e-6
+# The figures of a histogram. Rows are counted only for fits that limit them.
+GRADIENT, CURVATURE, ROWS = range(3)
+
 # Slopes are rounded to this grid. Their sums are then exact, so partitioning cannot change a tree.
 _SLOPE_GRID = 2.0**20
 
@@ -68,7 +64,8 @@ class HistogramLayout:
     """Maps features to histogram columns. Flags share a column, one bit each, which more than halves the work."""
 
     def __init__(self, edges: list[np.ndarray], bins: int):
-        self.edges, self.bins = edges, bins
+        self.edges = edges
+        self.bins = bins
         self._wide = [feature for feature, cuts in enumerate(edges) if len(cuts) > 1]
         flags = [feature for feature, cuts in enumerate(edges) if len(cuts) == 1]
         bits = bins.bit_length() - 1
@@ -103,6 +100,7 @@ class _Leaves:
         self._masks = {0: np.ones(len(block["lot"]), bool)}
 
     def after(self, splits: list[Split]) -> dict[int, np.ndarray]:
+        """Each leaf's rows under ``splits``, of which only the new ones need to be applied."""
         for node, feature, threshold, first in splits[len(self._masks) - 1 :]:
             inside = self._masks.pop(node)
             self._masks[first] = inside & (self._codes[feature] <= threshold)
@@ -120,7 +118,8 @@ class _TreeRows:
 
     def __init__(self, block: Block, margin: np.ndarray, fit: BoostingFit, tree_no: int, bins: int):
         self.leaves = _Leaves(block)
-        self._cells, self._bins = block["cells"], bins
+        self._cells = block["cells"]
+        self._bins = bins
         self._counts_rows = fit.min_leaf_rows > 0
         self._used = block["fold"] != fit.left_out
         if fit.row_share < 1:
@@ -157,7 +156,9 @@ class BlockRows:
     """A block's rows, with their running log odds (``margins``) under each of several fits."""
 
     def __init__(self, block: Block, fits: Sequence[BoostingFit], bins: int):
-        self._block, self._fits, self._bins = block, fits, bins
+        self._block = block
+        self._fits = fits
+        self._bins = bins
         self._growing: dict[int, _TreeRows] = {}
         self.margins = np.zeros((len(fits), len(block["lot"]))) + block.get("margins", 0)
 
@@ -170,126 +171,3 @@ class BlockRows:
         for fits, splits, values in additions:
             leaves = self._growing.pop(fits[0]).leaves if fits[0] in self._growing else _Leaves(self._block)
             self.margins[fits] += leaves.log_odds(splits, values)
-
-
-class GrowingTree:
-    """A tree that grows by one level whenever it is given the histograms of its ``wanted`` nodes.
-
-    Under a leaf limit, every leaf that is among the best so far is split at once, and a split that is later
-    outranked is undone. That gives the tree of splitting one leaf at a time, in far fewer scans.
-    """
-
-    def __init__(self, fit: BoostingFit, layout: HistogramLayout, tree_no: int):
-        self._fit = fit
-        self._layout = layout
-        self._depth = 0
-        self._random = np.random.default_rng([fit.seed, tree_no])
-        self._features = self._draw(np.arange(len(layout.edges)), fit.tree_columns)
-        self._split = [0]
-        self._left = [0]
-        self._gain = [0.0]
-        self._value = [0.0]
-        self._chosen = []
-        self._siblings = []
-        self._parent_sums = None
-        self._smaller_side: dict[int, list[float]] = {}
-        self.splits: list[Split] = []
-        self.wanted = [0]
-
-    def grow(self, histograms: np.ndarray) -> None:
-        fit, level = self._fit, self.wanted + self._siblings
-        sums = self._layout.left_sums(histograms)
-        if self._siblings:
-            sums = np.concatenate([sums, self._parent_sums - sums], axis=1)
-        best, gains = self._best_splits(sums)
-        for node, split, gain in zip(level, best.tolist(), gains.tolist()):
-            self._split[node], self._gain[node] = split, gain
-        if not self._depth:
-            self._value[0] = float(self._leaf_values(sums[:, 0, -1]))
-        self._depth += 1
-        self._chosen = self._best_first()
-
-        left = sums[:, np.arange(len(level)), best]
-        sides = np.stack([left, sums[:, :, -1] - left], axis=2)
-        values = self._leaf_values(sides).tolist()
-        lighter = sides[-1].argmin(axis=1).tolist()
-        smaller = sides[1:].min(axis=2).T.tolist()
-        chosen, parents = set(self._chosen), []
-        last = self._chosen[-1] if chosen and len(chosen) + 1 == fit.leaves else None
-        self.wanted, self._siblings = [], []
-        for index, node in enumerate(level):
-            if node not in chosen:
-                continue
-            first = self._left[node] = len(self._left)
-            self.splits.append((node, *self._layout.cuts[self._split[node]], first))
-            self._smaller_side[node] = smaller[index]
-            self._split += [0, 0]
-            self._left += [0, 0]
-            self._gain += [0.0, 0.0]
-            self._value += values[index]
-            if self._depth != fit.max_depth and node != last:
-                # Only the lighter child is counted; its sibling is what remains of the parent.
-                parents.append(index)
-                self.wanted.append(first + lighter[index])
-                self._siblings.append(first + 1 - lighter[index])
-        self._parent_sums = sums[:, parents]
-
-    def suits(self, other: BoostingFit) -> bool:
-        """Whether a fit of the same family, on the same margins, would have grown this very tree."""
-        limits = (other.min_child_weight, other.min_leaf_rows)
-        own = (self._fit.min_child_weight, self._fit.min_leaf_rows)
-        if any(map(lt, limits, own)) or (other.min_leaf_rows and not self._fit.min_leaf_rows):
-            return False
-        return not any(any(map(lt, self._smaller_side[node], limits)) for node in self._chosen)
-
-    def values(self) -> np.ndarray:
-        """The log odds at each node; nodes under an undone split repeat its value."""
-        values = list(self._value)
-        chosen = set(self._chosen)
-        for node, first in enumerate(self._left):
-            if first and node not in chosen:
-                values[first] = values[first + 1] = values[node]
-        return np.array(values)
-
-    def finished(self) -> np.ndarray:
-        """The final nodes as rows of feature, unbinned threshold, left child, value and gain."""
-        listed, chosen, nodes = [0], set(self._chosen), []
-        for node in listed:
-            if node in chosen:
-                feature, last_bin = self._layout.cuts[self._split[node]]
-                nodes.append((feature, self._layout.edges[feature][last_bin], len(listed), 0.0, self._gain[node]))
-                listed += [self._left[node], self._left[node] + 1]
-            else:
-                nodes.append((0, 0.0, 0, self._value[node], 0.0))
-        return np.array(nodes)
-
-    def _best_splits(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        fit, right = self._fit, left[:, :, -1:] - left
-        offered = np.zeros(len(self._layout.edges), bool)
-        offered[self._draw(self._features, fit.level_columns)] = True
-        allowed = np.minimum(left[1], right[1]) >= max(fit.min_child_weight, 1 / _SLOPE_GRID)
-        if fit.min_leaf_rows:
-            allowed &= np.minimum(left[2], right[2]) >= fit.min_leaf_rows
-        allowed[:, :-1] &= offered[self._layout.cut_features]
-        merit = self._merit(left) + self._merit(right)
-        gains = (merit - merit[:, -1:]) * allowed
-        return gains[:, :-1].argmax(axis=1), gains.max(axis=1)
-
-    def _best_first(self) -> list[int]:
-        """The nodes to split, in the order in which growth by one leaf at a time would take them."""
-        chosen, leaves = [], [(-self._gain[0], 0)]
-        while leaves and -leaves[0][0] > _LEAST_GAIN and len(chosen) + 1 != self._fit.leaves:
-            chosen.append(heapq.heappop(leaves)[1])
-            if first := self._left[chosen[-1]]:
-                heapq.heappush(leaves, (-self._gain[first], first))
-                heapq.heappush(leaves, (-self._gain[first + 1], first + 1))
-        return chosen
-
-    def _merit(self, sums: np.ndarray) -> np.ndarray:
-        return np.square(sums[0]) / (sums[1] + (self._fit.l2 or 1e-12))
-
-    def _leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        return -self._fit.learning_rate * sums[0] / (sums[1] + (self._fit.l2 or 1e-12))
-
-    def _draw(self, features: np.ndarray, share: float) -> np.ndarray:
-        return features if share >= 1 else self._random.permutation(features)[: max(1, int(share * len(features)))]

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 from staylens.ml.blocks import Block, Blocks, pack, unpack
-from staylens.ml.boosting_steps import Addition, BlockRows, BoostingFit, GrowingTree, HistogramLayout, Question
+from staylens.ml.boosting.growth import GrowingTree
+from staylens.ml.boosting.histograms import Addition, BlockRows, BoostingFit, HistogramLayout, Question
 
 # One matrix per tree, with a row of feature, threshold, left child, value and gain for each node.
 Ensemble = list[np.ndarray]

@@ -22,8 +22,8 @@ from staylens.functions.vectors import to_vectors
 from staylens.ml.base import NO_FOLD, Classifier, Setting
 from staylens.ml.blocks import Block, Blocks, unpack
 from staylens.ml.draws import scramble
-from staylens.ml.forest_model import CROWN, CROWN_BYTES, PIECE_KEY, PIECE_SCHEMA, Cut, ForestModel, piece
-from staylens.ml.forest_steps import (
+from staylens.ml.forest.model import CROWN, CROWN_BYTES, PIECE_KEY, PIECE_SCHEMA, Cut, ForestModel, piece
+from staylens.ml.forest.steps import (
     GrowingTree,
     SplitRules,
     best_splits,
@@ -179,7 +179,6 @@ def _grow_subtrees(blocks: Blocks, crowns: Crowns, rules: dict[int, SplitRules])
         subtree = grow_subtree(keys[0], np.vstack(codes), np.concatenate(draws), rules[fold])
         return pa.table(piece(fold, tree, leaf, subtree))
 
-    wave = task_count(blocks.frame.sparkSession)
-    tasks = wave * (1 + shuffled // (wave * _ROWS_PER_GROWING_TASK))
+    tasks = task_count(blocks.frame.sparkSession, shuffled, _ROWS_PER_GROWING_TASK)
     dealt = blocks.emit(deal, PIECE_SCHEMA).repartition(tasks, *PIECE_KEY)
     return dealt.groupBy(*PIECE_KEY).applyInArrow(grow, PIECE_SCHEMA)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from staylens.functions.vectors import to_matrix, to_vectors, vector_function
 from staylens.ml.base import NO_FOLD, ClassifierModel, Setting
 from staylens.ml.blocks import pack, unpack
-from staylens.ml.forest_steps import leaf_values, rows_by_leaf, single_leaf
+from staylens.ml.forest.steps import leaf_values, rows_by_leaf, single_leaf
 from staylens.ml.trees import Tree, to_bins, walk
 from staylens.operators.joins import cogroup_in_lanes
 from staylens.storage import materialise

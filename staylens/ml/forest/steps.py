@@ -25,6 +25,8 @@ _SPLIT_FIELDS = 6
 
 
 class SplitRules(NamedTuple):
+    """How many ``features`` there are, how many ``candidates`` each node draws, and when it is split."""
+
     features: int
     candidates: int
     class_weights: np.ndarray
@@ -46,6 +48,7 @@ def count_cells(
     codes: np.ndarray, draws: np.ndarray, slots: np.ndarray, candidates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The occupied cells, numbered by open node (``slot``), candidate feature and bin, and their counts."""
+    # Deep levels have thousands of nearly empty histograms, so cell and draw are packed into one key and sorted.
     per_node = candidates.shape[1]
     shift = _BIN_BITS + _DRAW_BITS
     kind = np.int32 if candidates.size << shift < 2**31 else np.int64
@@ -82,6 +85,7 @@ def best_splits(cells: np.ndarray, counts: np.ndarray, rules: SplitRules) -> np.
         leavers = side[2] * rules.class_weights[1]
         return (stayers * stayers + leavers * leavers) / (stayers + leavers)
 
+    # The split with the greatest summed purity has the least weighted Gini impurity; the first wins ties.
     merit = purity(left) + purity(right)
     slots = slot_of(cells[cuts], rules)
     nodes = run_starts(slots)
@@ -89,6 +93,7 @@ def best_splits(cells: np.ndarray, counts: np.ndarray, rules: SplitRules) -> np.
     best = best[run_starts(slots[best])]
     below = cells[cuts[best]]
     above = cells[cuts[best] + 1]
+    # The threshold lies midway between the two occupied bins.
     threshold = (below + above - 1) // 2 % (1 << _BIN_BITS)
     return np.column_stack([slots[best], (below >> _BIN_BITS) % rules.candidates, threshold, left[:, best].T])
 
@@ -148,7 +153,9 @@ class GrowingTree:
         return compact | {"value": value.astype(np.float32), "rows": self.counts[:, 0].astype(np.float32)}
 
     def _draw_candidates(self, tried: np.ndarray) -> None:
-        features, self._tried = self.rules.features, tried
+        """Give each open node the next features in its own random order, after those it has ``tried``."""
+        self._tried = tried
+        features = self.rules.features
         order = scramble(self.keys[self.open, None], np.arange(features) + 2).argsort(axis=1)
         self.candidates = np.take_along_axis(order, (tried[:, None] + np.arange(self.rules.candidates)) % features, 1)
 

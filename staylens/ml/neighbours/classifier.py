@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.vectors import to_vectors
 from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
-from staylens.ml.neighbour_index import NeighbourIndex, as_points
+from staylens.ml.neighbours.index import NeighbourIndex, as_points
 from staylens.storage import materialise
 
 # Votes that are equal but for rounding error must tie when folds are ranked by them.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from staylens.functions.vectors import having_vector, to_matrix, to_vectors
 from staylens.ml.base import NO_FOLD
 from staylens.ml.kmeans import starting_centres
-from staylens.ml.neighbour_steps import assign, find_nearest, go_home, go_within_radius, measure_radius
+from staylens.ml.neighbours.steps import assign, find_nearest, go_home, go_within_radius, measure_radius
 from staylens.operators.joins import Summary, cogroup_in_lanes
 from staylens.storage import materialise
 

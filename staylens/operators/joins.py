@@ -19,6 +19,8 @@ _HOT_KEYS = 1_000
 # Keys are counted in a sample in which a full task's rows show up about this often.
 _SAMPLED_PER_TASK = 200
 
+_LANES_PER_TASK = 16
+
 
 def join_on_key(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", rows_per_task: int = ROWS_PER_TASK
@@ -97,12 +99,14 @@ def cogroup_in_lanes(
     The visitors of a busy key are cut into lanes of about ``lane_rows``, each with its own copy of the hosts.
     """
     visitors = materialise(visitors)
-    lanes = Summary(visitors.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {lane_rows})) AS _lanes")))
+    sizes = visitors.groupBy(*on).agg(F.count("*").alias("_visitors"))
+    lanes = Summary(sizes.selectExpr("*", f"int(ceil(_visitors / {lane_rows})) AS _lanes"))
+    total = lanes.frame.agg(F.sum("_visitors")).first()[0] or 0
+    tasks = task_count(visitors.sparkSession, total, _LANES_PER_TASK * lane_rows)
 
     def in_lanes(side: DataFrame, lane: str) -> GroupedData:
         laned = lanes.attach(side, on).selectExpr(*map(quoted, side.columns), f"{lane} AS _lane")
-        # The work is heavy for its bytes, so the partitions are fixed rather than left to be merged by size.
-        return laned.repartition(task_count(side.sparkSession), *on, "_lane").groupBy(*on, "_lane")
+        return laned.repartition(tasks, *on, "_lane").groupBy(*on, "_lane")
 
     visiting = in_lanes(visitors, f"int(pmod(xxhash64({quoted(visitor_id)}), _lanes))")
     together = visiting.cogroup(in_lanes(hosts, "explode(sequence(0, _lanes - 1))"))

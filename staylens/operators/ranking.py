@@ -66,7 +66,8 @@ def running_totals(
 
 def _range_limits(rows: DataFrame, value: str) -> list[float]:
     """Limits that cut the values into similar shares. They decide the balance, never the result."""
-    ranges = min(_RANGES_PER_TASK * task_count(rows.sparkSession), _MOST_RANGES)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = min(_RANGES_PER_TASK * max(tasks, task_count(rows.sparkSession)), _MOST_RANGES)
     shares = [step / ranges for step in range(1, ranges)]
     sketch = f"percentile_approx(double({quoted(value)}), array({', '.join(map(double, shares))}), {4 * ranges})"
     cuts = rows.sample(_SKETCHED_SHARE, seed=0).selectExpr(f"{sketch} AS cuts").first().cuts or []

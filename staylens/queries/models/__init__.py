@@ -7,7 +7,7 @@ from staylens.ml import stacking
 from staylens.ml.features import FeatureBuilder
 from staylens.ml.importance import split_importance, split_table, top_features, weight_importance, weight_table
 from staylens.ml.logistic import LogisticClassifier
-from staylens.ml.neighbour_index import APPROXIMATE_REACH, knn_join
+from staylens.ml.neighbours import APPROXIMATE_REACH, knn_join
 from staylens.operators.columns import drop_missing
 from staylens.plans import training
 from staylens.plans.evaluation import latest_scores

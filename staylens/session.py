@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MOST_TASKS = 200_000
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` is used."""
@@ -23,9 +25,10 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks a wide stage should have: the shuffle width, and at least one for every core."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, rows: int = 0, rows_per_task: int = 1) -> int:
+    """Tasks for work that is heavy for its bytes, which Spark would merge into too few: whole waves of all cores."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * (1 + rows // (cores * rows_per_task)), _MOST_TASKS)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reading a folder as a stream, and starting a query on it."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,15 @@ _starting = threading.Lock()
 
 @dataclass(frozen=True)
 class Pace:
-    """With an ``interval``, such as "10 seconds", a stream runs until stopped; without, until it has caught up."""
+    """How a stream works through its input.
+
+    With an ``interval``, such as "10 seconds", it runs until stopped; without, until it has caught up.
+    The ``partitions`` of its state are fixed by its first run, and default to ``spark.sql.shuffle.partitions``.
+    """
 
     interval: str | None = None
     files_per_batch: int = 1000
+    partitions: int | None = None
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, pace: Pace) -> DataFrame:
@@ -35,14 +41,25 @@ def start(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], progre
     """Start passing batches to ``write_batch``, which may be given its last batch again after a restart."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(write_batch).trigger(**trigger)
-    settings = rows.sparkSession.conf
-    # A query copies the session's settings as it starts, so the session itself can be left as it was.
+    with _stream_settings(rows.sparkSession, pace):
+        return writer.start(checkpointLocation=progress)
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the session can then be put back as it was."""
     with _starting:
-        unset = [name for name in _STATE_ON_DISK if settings.get(name, None) is None]
+        wanted = {name: spark.conf.get(name, usual) for name, usual in _STATE_ON_DISK.items()}
+        if pace.partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(pace.partitions)
+        before = {name: spark.conf.get(name, None) for name in wanted}
         try:
-            for name in unset:
-                settings.set(name, _STATE_ON_DISK[name])
-            return writer.start(checkpointLocation=progress)
+            for name, value in wanted.items():
+                spark.conf.set(name, value)
+            yield
         finally:
-            for name in unset:
-                settings.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

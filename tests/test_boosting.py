@@ -1,8 +1,7 @@
 import numpy as np
 import pytest
 
-from staylens.ml import boosting_scans
-from staylens.ml.boosting import BoostedTreesClassifier, LeafwiseTreesClassifier
+from staylens.ml.boosting import BoostedTreesClassifier, LeafwiseTreesClassifier, scans
 from tests.support import column_by_key, made_up_points, training_rows
 
 
@@ -73,8 +72,8 @@ def test_leaf_limited_trees_match_splitting_one_leaf_at_a_time(sample):
     ],
 )
 def test_partitioned_rows_give_the_same_trees_as_replicated_ones(spark, sample, classifier, candidates, monkeypatch):
-    monkeypatch.setattr(boosting_scans, "_TREES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(boosting_scans, "_FITS_PER_SCAN", 4)
+    monkeypatch.setattr(scans, "_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(scans, "_FITS_PER_SCAN", 4)
     points, labels, rows = sample
     reshuffled = training_rows(spark, points, labels, partitions=5)
     by_scans = classifier.using(replicate_bytes=0).score_out_of_fold(reshuffled, candidates, 3)

@@ -2,9 +2,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.ml import forest, forest_model
 from staylens.ml.forest import ForestClassifier
-from staylens.ml.forest_steps import SplitRules, bootstrap, grow_subtree
+from staylens.ml.forest.steps import SplitRules, bootstrap, grow_subtree
 from staylens.sources.models import load_model, save_model
 from tests.support import auc, column_by_key, made_up_points, training_rows
 
@@ -61,8 +60,8 @@ def test_the_forest_is_the_same_however_it_is_grown_stored_and_applied(spark, sa
     reloaded = load_model(spark, str(tmp_path)).transform(gappy)
     np.testing.assert_array_equal(column_by_key(reloaded, "probability"), expected)
 
-    for module in (forest, forest_model):
-        monkeypatch.setattr(module, "CROWN_BYTES", 1)
+    for module in ("classifier", "model"):
+        monkeypatch.setattr(f"staylens.ml.forest.{module}.CROWN_BYTES", 1)
     for model in (in_pieces, classifier.fit(rows)):
         joined = model.using(broadcast_bytes=0).transform(gappy)
         np.testing.assert_array_equal(column_by_key(joined, "probability"), expected)

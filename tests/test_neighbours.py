@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.ml.neighbour_index import NeighbourIndex, as_points, knn_join
+from staylens.ml.neighbours.index import NeighbourIndex, as_points, knn_join
 from staylens.ml.neighbours import NeighboursClassifier
 from staylens.queries.models import approx_nearest_neighbours
 from staylens.schema import KEY, LABEL
