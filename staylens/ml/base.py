@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.vectors import having_vector
+from staylens.operators.sampling import with_folds
 from staylens.schema import KEY, LABEL, SEED
-from staylens.storage import write_file
+from staylens.storage import materialise, write_file
 
 # The fold to leave out when a fit is to see every row.
 NO_FOLD = -1
@@ -108,6 +109,12 @@ class Classifier(Stage, Estimator):
     probability_col = Setting("probability", "column that the fitted model adds")
     seed = Setting(SEED, "seed of the random choices")
 
+    def in_folds(self, rows: DataFrame, folds: int) -> DataFrame:
+        """``rows`` as they are if they have a ``fold``; otherwise dealt into stratified folds and materialised."""
+        if "fold" in rows.columns:
+            return rows
+        return materialise(with_folds(rows, self["key_col"], self["label_col"], folds))
+
     def score_out_of_fold(self, rows: DataFrame, candidates: Sequence[dict], folds: int | list[int]) -> DataFrame:
         """Score each row by fits that left out its ``fold``; ``folds`` is their number, or a list of some.
 

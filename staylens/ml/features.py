@@ -150,7 +150,7 @@ class FeatureBuilder(Stage, Estimator):
     """Learns the whole transform, taking each column's role from its type: numbers, flags, then indicators."""
 
     key_col = Setting(KEY, "unique column, which is no feature")
-    exclude = Setting([LABEL], "other columns that are no features")
+    exclude = Setting([LABEL, "fold", "is_holdout"], "other columns that are no features")
     output_col = Setting("features", "column that the fitted model adds")
     scale = Setting(True, "whether to standardise the numbers")
     engineer = Setting(True, "whether to add the count of add-ons and the distances to k-means centres")

@@ -90,7 +90,7 @@ class NeighbourIndex(NamedTuple):
 
 def as_points(rows: DataFrame, key: str, features: str, fold: Column, label: str | None = None) -> DataFrame:
     """The rows that have a vector, in the form that the index takes."""
-    labels = [F.col(label).alias("label")] if label else []
+    labels = [F.col(label).cast("boolean").alias("label")] if label else []
     points = rows.select(F.col(key).alias("id"), F.col(features).alias("point"), fold.alias("fold"), *labels)
     return having_vector(points, "point")
 

@@ -1,5 +1,5 @@
 WITH samples AS (
-    SELECT struct_pack(model_name, contract) AS part, score, judged.churn
-    FROM {judged} judged LEFT JOIN subscribers USING (customer_id)
+    SELECT struct_pack(model_name, contract) AS part, score, with_outcome.churn
+    FROM {with_outcome} with_outcome LEFT JOIN subscribers USING (customer_id)
 )
 SELECT part.*, scored, leavers, auc FROM {aucs}

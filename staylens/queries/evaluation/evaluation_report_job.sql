@@ -1,4 +1,4 @@
-WITH samples AS {judged}
+WITH samples AS {with_outcome}
 SELECT
     model_name,
     scored,

@@ -1,5 +1,5 @@
 WITH latest AS (
-    SELECT * FROM {judged}
+    SELECT * FROM {with_outcome}
     WHERE customer_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY customer_id, model_name ORDER BY scored_at DESC, score_id DESC) = 1
 ), samples AS (

@@ -1,9 +1,9 @@
 WITH steps AS (
     SELECT model_name, probability AS threshold, count(*) FILTER (churn) AS tp, count(*) FILTER (NOT churn) AS fp
-    FROM {judged}
+    FROM {with_outcome}
     GROUP BY ALL
     UNION ALL
-    SELECT DISTINCT model_name, NULL, 0, 0 FROM {judged}
+    SELECT DISTINCT model_name, NULL, 0, 0 FROM {with_outcome}
 )
 SELECT
     model_name,

@@ -5,5 +5,5 @@ SELECT
     count(*) FILTER (probability > 0.5 AND NOT churn) AS fp,
     count(*) FILTER (probability <= 0.5 AND churn) AS fn,
     count(*) FILTER (probability <= 0.5 AND NOT churn) AS tn
-FROM {judged}
+FROM {with_outcome}
 GROUP BY ALL

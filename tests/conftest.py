@@ -11,6 +11,7 @@ from tests.awkward import write_awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
         "spark.driver.memory": "8g",
         # Hundreds of tiny jobs gain nothing from the JVM's optimising compiler, which competes with them for cores.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

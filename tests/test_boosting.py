@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from staylens.ml.blocks import Blocks
 from staylens.ml.boosting import BoostedTreesClassifier, LeafwiseTreesClassifier, scans
 from tests.support import column_by_key, made_up_points, training_rows
 
@@ -97,6 +98,19 @@ def test_candidates_share_trees_only_while_their_leaf_limits_allow(sample, class
     assert len(np.unique(together, axis=1).T) > 2
 
 
+def test_losing_the_cached_margins_does_not_change_the_trees(spark, sample, monkeypatch):
+    scan = Blocks.reduce
+
+    def scan_after_loss(blocks, *arguments):
+        spark.catalog.clearCache()
+        return scan(blocks, *arguments)
+
+    classifier = BoostedTreesClassifier(rounds=3, max_depth=1, row_share=0.8)
+    expected = classifier.fit(sample[2])["trees"]
+    monkeypatch.setattr(Blocks, "reduce", scan_after_loss)
+    assert classifier.using(replicate_bytes=0).fit(sample[2])["trees"] == expected
+
+
 def test_each_kind_of_sampling_changes_the_trees_but_row_share_needs_bagging(sample):
     changes = [{}, {"row_share": 0.5, "bagging": False}]
     changes += [{name: 0.5} for name in ("row_share", "tree_columns", "level_columns")]

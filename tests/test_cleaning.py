@@ -1,3 +1,5 @@
+"""The raw values in these tests, the faulty ones included, are made up."""
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 

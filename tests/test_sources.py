@@ -32,7 +32,7 @@ def test_csv_gives_back_any_text_and_number(spark, tmp_path):
     assert_same_rows(write_csv(small_table(spark, values, "a string, b double, c string"), str(tmp_path)), values)
 
 
-def test_csv_types_are_judged_on_all_values(spark, tmp_path):
+def test_csv_types_follow_from_all_values(spark, tmp_path):
     lines = [b"flag,whole,number,code,day,blank", b"True,1,1,1D,2025-01-01,", b",-2,2.5e3,2F,,", b""]
     (tmp_path / "a.csv").write_bytes(b"\r\n".join(lines))
     kinds = [kind for _, kind in read_csv(spark, str(tmp_path)).dtypes]
@@ -90,7 +90,7 @@ def zipped(*contents: bytes) -> bytes:
     return buffer.getvalue()
 
 
-def test_each_archive_is_judged_on_its_own(spark):
+def test_each_archive_is_checked_on_its_own(spark):
     # The damage to these archives is made up for the test.
     sound = '\ufeffb,a\r\n" ","x\r\ny"\r\n\r\n,"q""q"\r\n1,2,3\r\n4\r\n'.encode()
     archives = {
@@ -156,6 +156,7 @@ def test_uploads_are_cleaned_as_by_hand_from_a_table_or_from_files(spark, data,
 
 
 def test_requests_are_refused_for_the_first_reason_that_applies(spark):
+    # These payloads, the broken ones included, are made up for the test.
     cases = {
         '{"n": [1, null], "x": [2, 2.5e0], "other": 1}': None,
         '{"n": "first", "n": [1], "x": [1]}': None,

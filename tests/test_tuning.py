@@ -8,6 +8,7 @@ from staylens.ml.features import FeatureBuilder
 from staylens.ml.forest import ForestClassifier
 from staylens.ml.logistic import LogisticClassifier
 from staylens.ml.neighbours import NeighboursClassifier
+from staylens.ml.stacking import StackingClassifier
 from staylens.ml.tuning import grid_search, parameter_grid
 from staylens.plans.model_choices import GRIDS, classifiers
 from staylens.queries.tuning import tune_neighbours
@@ -75,6 +76,14 @@ def test_features_can_be_learned_anew_without_each_fold(rows):
     assert search.model.transform(raw).where("probability BETWEEN 0 AND 1").count() == 600
 
 
+def test_a_stack_cuts_its_own_folds_and_gives_little_weight_to_a_model_that_only_memorises(spark):
+    points, labels = made_up_points(500)
+    memory = NeighboursClassifier(neighbours=1)
+    stack = StackingClassifier({"line": LogisticClassifier(), "memory": memory}, folds=3)
+    weights = dict(stack.fit(training_rows(spark, points, labels).drop("fold")).stages[-1].terms())
+    assert weights["line"] > 5 * abs(weights["memory"])
+
+
 def test_the_grids_are_whole_and_hold_the_usual_settings():
     assert [len(grid) for grid in GRIDS.values()] == [12, 36, 16, 1_152, 504]
     for name, classifier in classifiers().items():
