@@ -54,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(option, action="store_true")
             elif argument.annotation is Pace:
                 hint = "time between batches, such as '10 seconds'; without it the job stops once it has caught up"
-                command.add_argument("--interval", dest=argument.name, type=Pace, default=Pace(), help=hint)
+                command.add_argument("--interval", dest="pace", metavar="TIME", type=Pace, default=Pace(), help=hint)
             else:
                 command.add_argument(option, type=json.loads, metavar="JSON")
     return parser

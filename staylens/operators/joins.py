@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from staylens.storage import materialise
 BROADCAST_ROWS = 50_000
 BROADCAST_BYTES = 16 << 20
 
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 250_000
 # A key outside the 1,000 largest holds under a thousandth of the rows, which adaptive execution can split.
 _HOT_KEYS = 1_000
 # Keys are counted in a sample in which a full task's rows show up about this often.
@@ -69,11 +70,15 @@ class Summary:
     """
 
     def __init__(self, groups: DataFrame):
-        head = groups.limit(BROADCAST_ROWS + 1).toArrow()
+        head = self._head = groups.limit(BROADCAST_ROWS + 1).toArrow()
         self.is_empty = not head.num_rows
         self.is_small = head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES
         self.frame = groups.sparkSession.createDataFrame(head, groups.schema) if self.is_small else materialise(groups)
 
+    def total(self, column: str) -> int:
+        summed = pc.sum(self._head[column]).as_py() if self.is_small else self.frame.agg(F.sum(column)).first()[0]
+        return summed or 0
+
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the summary's columns to ``rows``. Without keys its only row is added as constants."""
         if not on:
@@ -101,8 +106,7 @@ def cogroup_in_lanes(
     visitors = materialise(visitors)
     sizes = visitors.groupBy(*on).agg(F.count("*").alias("_visitors"))
     lanes = Summary(sizes.selectExpr("*", f"int(ceil(_visitors / {lane_rows})) AS _lanes"))
-    total = lanes.frame.agg(F.sum("_visitors")).first()[0] or 0
-    tasks = task_count(visitors.sparkSession, total, _LANES_PER_TASK * lane_rows)
+    tasks = task_count(visitors.sparkSession, lanes.total("_visitors"), _LANES_PER_TASK * lane_rows)
 
     def in_lanes(side: DataFrame, lane: str) -> GroupedData:
         laned = lanes.attach(side, on).selectExpr(*map(quoted, side.columns), f"{lane} AS _lane")
