@@ -58,12 +58,21 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum(squares, 0, out=squares)
 
 
-def _cluster_sums(points: np.ndarray, centres: np.ndarray, weights: np.ndarray | float = 1.0) -> np.ndarray:
-    """For each centre: the weight of the points nearest to it, their loss, and their coordinate sums."""
-    squares = squared_distances(points, centres)
-    belongs = np.zeros_like(squares)
-    belongs[np.arange(len(points)), squares.argmin(axis=1)] = weights
-    return np.column_stack([belongs.sum(axis=0), np.einsum("ij,ij->j", belongs, squares), belongs.T @ points])
+def _cluster_sums(points: np.ndarray, sets: list[np.ndarray], weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """For each centre of each set: the weight of the points nearest to it, their loss, and their coordinate sums."""
+    origin = points.mean(axis=0)
+    centred = points - origin
+    lengths = np.einsum("ij,ij->i", centred, centred)
+    rows, results = np.arange(len(points)), []
+    for centres in sets:
+        squares = centred @ (-2 * (centres - origin).T)
+        squares += np.square(centres - origin).sum(axis=1)
+        nearest = squares.argmin(axis=1)
+        losses = np.maximum(squares[rows, nearest] + lengths, 0)
+        belongs = np.zeros((len(centres), len(points)))
+        belongs[nearest, rows] = weights
+        results.append(np.column_stack([belongs.sum(axis=1), belongs @ losses, belongs @ points]))
+    return np.vstack(results)
 
 
 def starting_centres(
@@ -88,7 +97,7 @@ def starting_centres(
             odds = np.cumsum(weights * nearest)
         centres = sample[chosen]
         for _ in range(_SEEDING_STEPS):
-            clustering = Clustering.from_sums(centres, _cluster_sums(sample, centres, weights))
+            clustering = Clustering.from_sums(centres, _cluster_sums(sample, [centres], weights))
             centres = clustering.means
         return clustering
 
@@ -119,7 +128,7 @@ def lloyd(blocks: Blocks, starts: Sequence[np.ndarray], passes: int, tolerance:
         if not moving:
             break
         sets = list(moving.values())
-        sums = blocks.reduce(lambda block: np.vstack([_cluster_sums(block["points"], centres) for centres in sets]))
+        sums = blocks.reduce(lambda block: _cluster_sums(block["points"], sets))
         parts = np.split(sums, np.cumsum([len(centres) for centres in sets])[:-1])
         results.update(zip(moving, map(Clustering.from_sums, sets, parts)))
         moving = {index: results[index].means for index in moving if not results[index].is_settled(tolerance)}

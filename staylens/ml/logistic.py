@@ -4,6 +4,7 @@ Customer features are few and strongly collinear. Gradient methods such as MLlib
 for each fit on them; Newton's method needs about six, and each scan serves every candidate and fold.
 """
 
+import itertools
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -37,18 +38,22 @@ class _Problem(NamedTuple):
     l2: float
 
 
-def _derivatives(block: Block, problem: _Problem, weights: np.ndarray) -> np.ndarray:
-    """A block's loss, gradient and Hessian in one flat array. The intercept is the last weight."""
-    used = block["fold"] != problem.left_out
-    label = block["label"][used]
-    points = np.column_stack([block["points"][used], np.ones(len(label))])
-    row_weights = problem.class_weights[label.astype(int)]
-    margin = points @ weights
-    probability = logistic(margin)
-    loss = row_weights @ np.logaddexp(0, np.where(label, -margin, margin))
-    gradient = (row_weights * (probability - label)) @ points
-    points *= np.sqrt(row_weights * probability * (1 - probability))[:, None]
-    return np.concatenate([[loss], gradient, (points.T @ points).ravel()])
+def _derivatives(block: Block, trials: list[tuple[_Problem, np.ndarray]]) -> np.ndarray:
+    """For each problem and its weights, a row of the block's loss, gradient and Hessian. The intercept is last."""
+    rows = []
+    for left_out, alike in itertools.groupby(trials, key=lambda trial: trial[0].left_out):
+        used = block["fold"] != left_out
+        label = block["label"][used]
+        points = np.vstack([block["points"][used].T, np.ones(len(label))]).copy()
+        for problem, weights in alike:
+            row_weights = problem.class_weights.take(label)
+            margin = weights @ points
+            probability = logistic(margin)
+            loss = row_weights @ np.logaddexp(0, np.where(label, -margin, margin))
+            gradient = points @ (row_weights * (probability - label))
+            scaled = points * np.sqrt(row_weights * probability * (1 - probability))
+            rows.append(np.concatenate([[loss], gradient, (scaled @ scaled.T).ravel()]))
+    return np.array(rows)
 
 
 def _minimise_quadratic(hessian: np.ndarray, linear: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
@@ -109,7 +114,7 @@ def _solve(blocks: Blocks, problems: list[_Problem], width: int) -> np.ndarray:
         if not busy:
             break
         trials = [(solver.problem, solver.trial) for solver in busy]
-        sums = blocks.reduce(lambda block: np.array([_derivatives(block, *trial) for trial in trials]))
+        sums = blocks.reduce(lambda block: _derivatives(block, trials))
         for solver, derivatives in zip(busy, sums):
             solver.advance(derivatives)
     return np.array([solver.trial for solver in solvers])

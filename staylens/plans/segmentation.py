@@ -17,7 +17,7 @@ from staylens.schema import CATEGORIES, CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, FLAGS
 from staylens.session import spread
 from staylens.sources.csv_files import read_csv
 from staylens.sources.tables import small_table, write_table
-from staylens.storage import scratch_folder
+from staylens.storage import materialise, scratch_folder
 
 SEGMENT_COUNTS = range(4, 27)
 
@@ -63,7 +63,7 @@ def segment_customers(spark: SparkSession, clean_csv: str, output: str) -> DataF
 
     Writes ``loss_curve``, ``assignments``, ``churn_counts``, ``value_counts`` and ``violins``.
     """
-    customers = with_clustering_features(read_csv(spark, clean_csv, CUSTOMER_SCHEMA))
+    customers = with_clustering_features(materialise(read_csv(spark, clean_csv, CUSTOMER_SCHEMA)))
     clusterings = fit_clusterings(customers, SEGMENT_COUNTS)
     k = write_table(loss_curve(spark, clusterings), f"{output}/loss_curve").where("is_elbow").first().k
     chosen = KMeansModel(centres=clusterings[SEGMENT_COUNTS.index(k)].means.tolist())
