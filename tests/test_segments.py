@@ -6,9 +6,12 @@ from staylens.functions.vectors import as_mllib_vector
 from staylens.ml import blocks
 from staylens.ml.kmeans import KMeans, fit_clusterings, refine_centres
 from staylens.ml.outline import outline
-from staylens.plans.segmentation import segment_customers
-from staylens.queries.inputs import subscribers_as_csv
-from staylens.queries.segments import kmeans_segments, refine_saved_centres, segment_count_sweep
+from staylens.queries.segments import (
+    kmeans_segments,
+    refine_saved_centres,
+    segment_count_sweep,
+    segment_subscribers_job,
+)
 from staylens.schema import KEY
 from staylens.sources.tables import read_table
 from tests import support
@@ -80,7 +83,7 @@ def test_eight_segments_are_settled(spark, small_data, points):
     assert_settled(points, column_by_key(kmeans_segments(spark, small_data), "segment"), 8)
 
 
-def test_the_job_segments_at_the_elbow_of_the_sweep(spark, small_data, points, tmp_path):
+def test_the_job_segments_at_the_elbow_of_the_sweep(spark, small_data, points, job_folder):
     curve = sorted(tuples(segment_count_sweep(spark, small_data)))
     ks, customers, losses, _, is_elbow = zip(*curve)
     assert (ks, set(customers)) == (tuple(range(4, 27)), {len(points)})
@@ -88,13 +91,13 @@ def test_the_job_segments_at_the_elbow_of_the_sweep(spark, small_data, points, t
     elbow = 5 + np.diff(losses, 2).argmax()
     assert [k for k, marked in zip(ks, is_elbow) if marked] == [elbow]
 
-    assigned = segment_customers(spark, subscribers_as_csv(spark, small_data), str(tmp_path))
+    assigned = segment_subscribers_job(spark, small_data)
     assert assigned.columns == [KEY, "churn", "k", "segment"]
     assert set(column_by_key(assigned, "k")) == {elbow}
     assert_settled(points, column_by_key(assigned, "segment"), elbow)
     for name in ("churn_counts", "value_counts"):
-        assert read_table(spark, f"{tmp_path}/{name}").select("segment").distinct().count() == elbow
+        assert read_table(spark, f"{job_folder}/{name}").select("segment").distinct().count() == elbow
     customers = complete_subscribers(small_data).assign(segment=column_by_key(assigned, "segment"))
     tenures = customers.groupby(["segment", "churn"]).tenure.nunique()
-    violins = read_table(spark, f"{tmp_path}/violins").where("column_name = 'tenure' AND point_no = 0")
+    violins = read_table(spark, f"{job_folder}/violins").where("column_name = 'tenure' AND point_no = 0")
     assert set(tuples(violins.select("segment", "churn"))) == set(tenures[tenures > 1].index)

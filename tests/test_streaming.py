@@ -4,10 +4,10 @@ from pyspark.errors import StreamingQueryException
 
 from staylens.operators.cleaning import RawLines
 from staylens.plans.scoring import score_requests
-from staylens.plans.training import fit_stack
+from staylens.queries import streams
 from staylens.queries.catalogue import sql_definitions
-from staylens.queries.inputs import split_subscribers
-from staylens.sources.models import save_model
+from staylens.queries.scoring import decode_requests
+from staylens.schema import ATTRIBUTES
 from staylens.sources.tables import load, read_table, small_table, table_path
 from staylens.streaming import runner, scoring, segments, tracking
 from staylens.streaming.keyed_table import KeyedTable
@@ -67,23 +67,26 @@ def test_customers_and_their_faulty_lines_survive_a_crash(spark, awkward_data, r
 def test_streamed_centres_account_for_every_customer_once(spark, small_data, run_with_crash):
     output = run_with_crash(segments, segments.track_segments, load(spark, small_data, "subscribers"), model=small_data)
     start = support.saved_centres(small_data)
-    stored = read_table(spark, output).toPandas()
     points = support.saved_features(support.complete_subscribers(small_data), small_data)[start.columns]
-    centres = stored.pivot(index="segment", columns="feature", values="centre")[start.columns]
-    members = stored.groupby("segment").members.first()
-    assert members.sum() == len(points)
-    np.testing.assert_allclose(members @ centres, points.sum(), atol=1e-9)
-    before, after = (np.square(support.distances(each, points).min(axis=0)).sum() for each in (start, centres))
-    assert after < before
-
-
-def test_a_stack_answers_a_stream_exactly_as_one_batch(spark, small_data, tmp_path):
-    save_model(fit_stack(split_subscribers(spark, small_data)[0]), f"{tmp_path}/model")
-    requests = load(spark, small_data, "score_requests")
-    output = replay(requests, scoring.serve_requests, deliveries=2, model=f"{tmp_path}/model")
-    at_once = score_requests(spark, table_path(small_data, "score_requests"), f"{tmp_path}/model", f"{tmp_path}/batch")
-    assert sorted(scoring.read_answers(spark, output).collect()) == sorted(at_once.collect())
+    for result in (read_table(spark, output), streams.stream_minibatch_segments(spark, small_data)):
+        stored = result.toPandas()
+        centres = stored.pivot(index="segment", columns="feature", values="centre")[start.columns]
+        members = stored.groupby("segment").members.first()
+        assert members.sum() == len(points)
+        np.testing.assert_allclose(members @ centres, points.sum(), atol=1e-9)
+        before, after = (np.square(support.distances(each, points).min(axis=0)).sum() for each in (start, centres))
+        assert after < before
+
+
+def test_a_stack_answers_a_stream_exactly_as_one_batch(spark, small_data, job_folder, tmp_path):
+    streamed = streams.stream_trained_stack(spark, small_data)
+    at_once = score_requests(spark, table_path(small_data, "score_requests"), job_folder, f"{tmp_path}/batch")
+    assert sorted(streamed.drop("is_complete").collect()) == sorted(at_once.collect())
     assert at_once.select("churn_probability").distinct().count() > 100
+    items = streamed.join(decode_requests(spark, small_data), ["request_id", "item_no"]).toPandas()
+    assert items.is_complete.equals(items[list(ATTRIBUTES)].notna().all(axis=1))
+    risks = items.groupby("contract").churn_probability.mean()
+    assert risks["Month-to-month"] > risks["Two year"] + 0.1
 
 
 def test_serving_fails_at_once_without_a_model(spark, tmp_path):

@@ -10,11 +10,11 @@ from staylens.ml.logistic import LogisticModel
 from staylens.operators.sampling import in_holdout
 from staylens.plans import training
 from staylens.plans.model_choices import GRIDS
-from staylens.queries import models
+from staylens.queries import models, tuning
 from staylens.queries.inputs import subscribers, subscribers_as_csv
 from staylens.schema import KEY, LABEL
 from staylens.sources.models import load_model, save_model
-from staylens.sources.tables import read_table, table_path
+from staylens.sources.tables import read_table
 from staylens.storage import current
 from tests.support import auc, train_and_holdout, tuples
 
@@ -45,26 +45,26 @@ def test_out_of_fold_scores_are_good_but_not_too_good(spark, data):
         assert own.sort_values(KEY).fold.tolist() == train.fold.tolist()
 
 
-def test_the_stack_keeps_up_with_its_best_member(spark, data, tmp_path):
-    settings = {"forest": {"trees": 80}}
-    scores = training.train_stack(spark, subscribers_as_csv(spark, data), str(tmp_path), settings).toPandas()
+def test_the_stack_keeps_up_with_its_best_member(spark, data, job_folder):
+    scores = models.train_stack_job(spark, data).toPandas()
     reached = {name: assert_beats_tenure(own, train_and_holdout(data)[1]) for name, own in scores.groupby("model_name")}
     assert set(reached) == {*GRIDS, "stack"}
     assert reached["stack"] > max(reached.values()) - 0.02
-    headline = read_table(spark, f"{tmp_path}/evaluation/headline")
+    headline = read_table(spark, f"{job_folder}/evaluation/headline")
     assert dict(tuples(headline.select("model_name", "auc"))) == pytest.approx(reached)
 
 
-def test_a_full_run_saves_every_search_and_reports_every_model(spark, small_data, tmp_path):
-    corners = {name: [grid[0], grid[-1]] for name, grid in GRIDS.items()}
-    headline = training.tune_and_stack(spark, subscribers_as_csv(spark, small_data), str(tmp_path), corners).toPandas()
+def test_a_full_run_saves_every_search_and_reports_every_model(spark, small_data, job_folder, monkeypatch):
+    for name, grid in GRIDS.items():
+        monkeypatch.setitem(GRIDS, name, [grid[0], grid[-1]])
+    headline = tuning.tune_and_stack_job(spark, small_data).toPandas()
     assert set(headline.model_name) == {*GRIDS, "stack"}
     assert (headline.auc > 0.6).all() and set(headline.scored) == {len(train_and_holdout(small_data)[1])}
     for name in GRIDS:
-        assert read_table(spark, f"{tmp_path}/searches/{name}/results").where("is_best").count() == 5
-    winner = load_model(spark, f"{tmp_path}/searches/boosted/model")
+        assert read_table(spark, f"{job_folder}/searches/{name}/results").where("is_best").count() == 5
+    winner = load_model(spark, f"{job_folder}/searches/boosted/model")
     assert "probability" in winner.transform(subscribers(spark, small_data)).columns
-    assert read_table(spark, f"{tmp_path}/importances").count() == 30
+    assert read_table(spark, f"{job_folder}/importances").count() == 30
 
 
 def test_the_logistic_search_finds_a_good_penalty(spark, data, tmp_path):
@@ -75,6 +75,16 @@ def test_the_logistic_search_finds_a_good_penalty(spark, data, tmp_path):
     assert read_table(spark, f"{tmp_path}/bands").where("scores = 5 AND band_low < band_high").count() == 12
 
 
+@pytest.mark.parametrize("name", ["logistic", "forest", "boosted", "leafwise"])
+def test_each_whole_grid_is_searched_and_its_winner_beats_tenure(spark, small_data, name):
+    results = getattr(tuning, f"tune_{name}")(spark, small_data).toPandas().sort_values(["candidate_no", "fold"])
+    assert results[list(GRIDS[name][0])].to_dict("records") == [each for each in GRIDS[name] for _ in range(5)]
+    means = results.groupby("candidate_no").auc.mean().round(12)
+    assert results[results.is_best].candidate_no.tolist() == [means.idxmax()] * 5
+    train, _ = train_and_holdout(small_data)
+    assert means.max() > auc(-train.tenure, train[LABEL]) + 0.05
+
+
 def test_a_reloaded_model_scores_the_same(spark, data):
     scores = models.model_save_and_reload(spark, data).toPandas()
     assert_beats_tenure(scores, train_and_holdout(data)[1], "probability_reloaded")
@@ -101,14 +111,14 @@ def test_holdout_customers_do_not_influence_the_model(spark, small_data):
     np.testing.assert_allclose(first.stages[1]["weights"], second.stages[1]["weights"], atol=1e-8)
 
 
-def test_the_export_leads_to_deciles_with_lift(spark, data, tmp_path):
-    scores = training.train_from_export(spark, table_path(data, "subscriber_exports"), str(tmp_path)).toPandas()
-    held_out = read_table(spark, f"{tmp_path}/clean").where(in_holdout(KEY))
+def test_the_export_leads_to_deciles_with_lift(spark, data, job_folder):
+    scores = models.export_to_lift_job(spark, data).toPandas()
+    held_out = read_table(spark, f"{job_folder}/clean").where(in_holdout(KEY))
     clean = held_out.toPandas().dropna().set_index(KEY).sort_index()
     assert_beats_tenure(scores, clean)
     at_or_below = scores.probability.rank(method="max")
     assert scores.decile.tolist() == np.maximum(1, 10 - 10 * (at_or_below - 1) // (len(scores) - 1)).tolist()
-    assert read_table(spark, f"{tmp_path}/gain_and_lift").where("decile = 1").first().lift > 2
+    assert read_table(spark, f"{job_folder}/gain_and_lift").where("decile = 1").first().lift > 2
 
 
 def test_trees_split_mostly_on_numbers(spark, data):
