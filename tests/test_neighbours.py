@@ -47,6 +47,12 @@ def test_votes_and_that_an_identical_row_votes_alone(line):
     assert sorted(tuples(voted.select(KEY, "plain", "near"))) == expected
 
 
+def test_absurd_numbers_in_one_query_do_not_stop_the_others(spark, line):
+    queries = training_rows(spark, np.array([[6.0], [1e12], [1e200], [np.inf]]), np.zeros(4, bool), partitions=1)
+    scored = NeighboursClassifier(neighbours=2).fit(line[0]).transform(queries)
+    assert sorted(tuples(scored.select(KEY, "probability"))) == [(0, 0.5), (1, 0.5), (2, None), (3, None)]
+
+
 def test_approximate_neighbours_are_nearly_all_true_ones(spark, data):
     train, holdout = (saved_features(part, data) for part in train_and_holdout(data))
     gaps = distances(holdout, train).round(6)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from staylens import storage
 from staylens.plans.cleaning import clean_archives
 from staylens.queries.cleaning import archive_audit, clean_archives_job
+from staylens.queries.evaluation import gain_and_lift
 from staylens.queries.scoring import build_score_requests
 from staylens.schema import ATTRIBUTES, CATEGORIES, CUSTOMER_COLUMNS, KEY
 from staylens.sources.archives import UnpackedArchives
@@ -66,6 +67,12 @@ def test_a_stopped_write_leaves_the_earlier_output_in_place(spark, tmp_path):
     assert read_table(spark, str(tmp_path)).count() == 3
 
 
+def test_reads_are_pruned_and_filters_reach_the_scan(spark, small_data):
+    plan = gain_and_lift(spark, small_data)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<model_name:string,probability:double,churn:boolean>"}
+    assert "PushedFilters: [IsNotNull(churn), IsNotNull(probability)]" in plan
+
+
 def test_a_missing_input_fails(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         clean_archives(spark, f"{tmp_path}/absent", f"{tmp_path}/output")
