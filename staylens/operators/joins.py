@@ -26,7 +26,7 @@ _LANES_PER_TASK = 16
 def join_on_key(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
-    """Attach ``lookup``, which has one row per key, to ``rows``, which may have any number.
+    """Attach ``lookup``, which has one row per key or a few, to ``rows``, which may have any number.
 
     A key with more than ``rows_per_task`` rows, null included, is cut into lanes, and its lookup row is
     repeated once per lane. A sample finds those keys; it affects only the balance, never the result.
@@ -44,11 +44,12 @@ def join_on_key(
         .where("_lanes > 1")
         .orderBy(F.desc("_lanes"))
         .limit(_HOT_KEYS)
-        .toArrow()
+        .collect()
     )
-    if not hot.num_rows:
+    if not hot:
         return rows.join(lookup, on, how)
-    lanes = F.broadcast(rows.sparkSession.createDataFrame(hot))
+    listed = ", ".join(f"({hashed}L, {count})" for hashed, count in hot)
+    lanes = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS lanes(_key, _lanes)"))
 
     def with_lane(frame: DataFrame, lane: str) -> DataFrame:
         counted = frame.join(lanes, F.expr(f"{key} = _key"), "left").fillna({"_lanes": 1})
@@ -62,6 +63,14 @@ def join_on_key(
     return salted.join(repeated, [*on, "_lane"], how).drop("_lane")
 
 
+def join_measured(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stored ``lookup`` by broadcast if it measures within the limit, and as ``join_on_key`` does if not."""
+    size = lookup.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_on_key(rows, lookup, on, how)
+
+
 class Summary:
     """A table with one row per group, computed once and measured before it is joined back to the rows.
 

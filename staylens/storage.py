@@ -1,6 +1,7 @@
 """Where intermediate results and job outputs are kept.
 
 Intermediate results go to the shared folder named by ``spark.checkpoint.dir``, so they outlive executors.
+Each has a new subfolder of its own, which is removed when it has served, at the latest when the program ends.
 
 An output is never overwritten in place. Each write goes to a new numbered subfolder that counts only once
 it is marked complete, and readers take the newest one. A rerun thus replaces the output in one step, a
@@ -12,12 +13,14 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE = "_COMPLETE"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing_folder = threading.Lock()
 
 
@@ -51,6 +54,45 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder that lasts until the program ends.
+
+    Unlike a checkpoint the table is compressed, is read by column and tells Spark its true size. The shuffle
+    files behind it are freed at once, so a chain of large steps needs the disk of one step only.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    atexit.register(_remove_scratch, *_locate(rows.sparkSession, folder))
+    return _write_and_read(rows, folder)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``stage`` whose tables last only until the block is left."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        _remove_scratch(*_locate(spark, folder))
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(folder, compression="zstd")
+    finally:
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_scratch(files, path) -> None:
+    # The JVM may be gone already, and a folder left behind must not fail a finished job.
+    with suppress(Py4JError, ConnectionError):
+        files.delete(path, True)
+
+
 def versions(spark: SparkSession, folder: str) -> dict[int, str]:
     """The paths of the complete versions in ``folder``, by ascending number."""
     files, pattern = _locate(spark, f"{folder}/v[0-9]*-*/{_COMPLETE}")
