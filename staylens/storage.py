@@ -95,21 +95,20 @@ def _remove_scratch(files, path) -> None:
 
 def versions(spark: SparkSession, folder: str) -> dict[int, str]:
     """The paths of the complete versions in ``folder``, by ascending number."""
-    files, pattern = _locate(spark, f"{folder}/v[0-9]*-*/{_COMPLETE}")
-    paths = sorted(str(marker.getPath().getParent()) for marker in files.globStatus(pattern) or [])
-    return {int(path.rsplit("/v", 1)[1].split("-")[0]): path for path in paths}
+    paths = _complete(spark, f"{folder}/v{'[0-9]' * 8}")
+    return {int(path.split("/")[-2][1:]): path for path in paths}
 
 
 def find_version(spark: SparkSession, folder: str, number: int) -> str | None:
-    files, pattern = _locate(spark, f"{folder}/v{number:08d}-*/{_COMPLETE}")
-    return next((str(marker.getPath().getParent()) for marker in files.globStatus(pattern) or []), None)
+    """The path of one complete version. Only the attempts at that version are listed, however many others there are."""
+    return max(_complete(spark, f"{folder}/v{number:08d}"), default=None)
 
 
 def write_version(spark: SparkSession, folder: str, number: int, write: Callable[[str], None]) -> str:
     """Have ``write`` fill version ``number``, unless an earlier attempt completed it. Returns its path."""
     if complete := find_version(spark, folder, number):
         return complete
-    path = f"{folder}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    path = f"{folder}/v{number:08d}/{uuid.uuid4().hex[:8]}"
     write(path)
     write_file(spark, f"{path}/{_COMPLETE}", "")
     return path
@@ -153,6 +152,11 @@ def move(spark: SparkSession, source: str, target: str) -> bool:
     return True
 
 
+def _complete(spark: SparkSession, version: str) -> list[str]:
+    files, pattern = _locate(spark, f"{version}/*/{_COMPLETE}")
+    return sorted(str(marker.getPath().getParent()) for marker in files.globStatus(pattern) or [])
+
+
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location, so that every store Spark reads works here too."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

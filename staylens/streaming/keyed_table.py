@@ -1,5 +1,6 @@
 """A Parquet table that a stream upserts into."""
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ class KeyedTable:
     batches_per_snapshot: int = 20
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
-        """Store a batch with one row per changed key. Storing the same batch again changes nothing."""
+        """Store the next batch, counted from 0, with one row per changed key. Storing one again changes nothing."""
         spark = changed.sparkSession
         if find_version(spark, f"{self.folder}/changes", batch_id):
             # Spark commits a batch's state only as its rows are consumed.
@@ -52,6 +53,6 @@ class KeyedTable:
     def _paths(self, spark: SparkSession) -> tuple[list[str], list[str]]:
         """The newest snapshot, if there is one, and the changes since."""
         snapshots = versions(spark, f"{self.folder}/snapshots")
-        covered = max(snapshots, default=-1)
-        later = [path for batch, path in versions(spark, f"{self.folder}/changes").items() if batch > covered]
-        return list(snapshots.values())[-1:], later
+        batches = itertools.count(max(snapshots, default=-1) + 1)
+        later = (find_version(spark, f"{self.folder}/changes", batch) for batch in batches)
+        return list(snapshots.values())[-1:], list(itertools.takewhile(bool, later))

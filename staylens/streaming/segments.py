@@ -9,7 +9,7 @@ from staylens.functions.customer import is_complete
 from staylens.plans.segmentation import centre_table
 from staylens.schema import CUSTOMER_SCHEMA
 from staylens.sources.models import load_features
-from staylens.storage import versions, write_version
+from staylens.storage import find_version, write_version
 from staylens.streaming.runner import Pace, read_stream, start
 
 
@@ -27,7 +27,7 @@ def track_segments(
         centres = np.array(features["centres"])
         members = np.zeros(len(features["centres"]), np.int64)
         if batch_id:
-            for row in spark.read.parquet(versions(spark, output)[batch_id - 1]).collect():
+            for row in spark.read.parquet(find_version(spark, output, batch_id - 1)).collect():
                 centres[row.segment, names.index(row.feature)] = row.centre
                 members[row.segment] = row.members
         return centres, members

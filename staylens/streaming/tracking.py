@@ -35,15 +35,15 @@ def track_customers(
 ) -> StreamingQuery:
     """Keep each customer's newest sound export line, cleaned, in ``customers``; faulty lines go to ``quarantine``."""
     raw = RawLines(read_stream(spark, source, EXPORT_SCHEMA, pace))
-    # Each faulty line is a key of its own, so that it passes through the same state and displaces nothing.
-    keyed = raw.lines.withColumn("_faulty_line", F.when(~raw.is_sound(), F.col("line_id")))
+    # Faulty lines go round the state, so they displace nothing and are not remembered.
+    faulty = raw.lines.where(~raw.is_sound())
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        lines = RawLines(materialise(changed.drop("_faulty_line")))
-        faulty_line_table(output).upsert(lines.rejected(), batch_id)
+        lines = RawLines(materialise(changed))
+        faulty_line_table(output).upsert(lines.rejected().dropDuplicates(["line_id"]), batch_id)
         customer_table(output).upsert(lines.accepted(keep=EXPORT_ORDER), batch_id)
 
-    return start(latest_per_key(keyed, [KEY, "_faulty_line"], EXPORT_ORDER), write_batch, progress, pace)
+    return start(latest_per_key(raw.sound(), [KEY], EXPORT_ORDER).unionByName(faulty), write_batch, progress, pace)
 
 
 def track_latest_scores(
