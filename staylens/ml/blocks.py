@@ -14,12 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from staylens.functions.vectors import to_matrix
+from staylens.functions.vectors import feature_names, to_matrix
 from staylens.storage import materialise
 
 Block = dict[str, np.ndarray]
 
 _FAN_IN = 32
+_COLLECTED_BYTES = 64 << 20
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator:
@@ -45,12 +46,12 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 class Blocks:
     """A DataFrame with one block per row. Use it in a ``with`` statement to cache it for several passes."""
 
-    def __init__(self, frame: DataFrame, partitions: int):
-        self.frame, self.partitions = frame, partitions
+    def __init__(self, frame: DataFrame, partitions: int, width: int = 0):
+        self.frame, self.partitions, self.width = frame, partitions, width
 
     @classmethod
     def of(cls, rows: DataFrame) -> Self:
-        """Cache ``rows`` with each Arrow batch as one block; a vector column becomes a matrix."""
+        """Cache ``rows`` with each Arrow batch as one block; a vector column becomes a matrix, ``width`` wide."""
 
         def as_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -64,7 +65,7 @@ class Blocks:
         # Equal plans share one cache entry, and the first of two concurrent fits to finish would drop it.
         as_block.__name__ += f"_{uuid.uuid4().hex}"
         frame = rows.mapInArrow(as_block, "packed binary").persist()
-        return cls(frame, frame.rdd.getNumPartitions())
+        return cls(frame, frame.rdd.getNumPartitions(), max(len(feature_names(rows, name)) for name in rows.columns))
 
     def __enter__(self) -> Self:
         return self
@@ -75,10 +76,10 @@ class Blocks:
     def release(self) -> None:
         self.frame.unpersist()
 
-    def map(self, change: Callable[[Block], Block], checkpoint: bool = False) -> Self:
-        """Changed blocks, cached in their turn. A long chain of changes should ``checkpoint`` now and then."""
+    def map(self, change: Callable[[Block], Block]) -> Self:
+        """Changed blocks, checkpointed and cached in their turn."""
         frame = self.emit(lambda block: [pack(change(block))], "packed binary")
-        return type(self)((materialise(frame) if checkpoint else frame).persist(), self.partitions)
+        return type(self)(materialise(frame).persist(), self.partitions, self.width)
 
     def emit(self, rows_of: Callable[[Block], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that each block gives rise to."""
@@ -86,8 +87,13 @@ class Blocks:
             lambda batches: (rows for block in unpack(batches) for rows in rows_of(block)), schema
         )
 
-    def reduce[T](self, summarise: Callable[[Block], T], merge: Callable[[T, T], T] = np.add) -> T:
-        """Merge the summaries of all blocks. A summary's size must not depend on the number of rows."""
+    def reduce[T](
+        self, summarise: Callable[[Block], T], merge: Callable[[T, T], T] = np.add, summary_bytes: int = 0
+    ) -> T:
+        """Merge the summaries of all blocks. A summary's size must not depend on the number of rows.
+
+        Given their approximate size, large summaries are merged further before they are collected.
+        """
 
         def merged(values: Iterator[T]) -> Iterator[pa.RecordBatch]:
             for first in values:
@@ -95,7 +101,7 @@ class Blocks:
 
         partial = self.frame.mapInArrow(lambda batches: merged(map(summarise, unpack(batches))), "packed binary")
         remaining = self.partitions
-        while remaining > _FAN_IN:
+        while remaining > _FAN_IN or (remaining > 1 and remaining * summary_bytes > _COLLECTED_BYTES):
             remaining = -(-remaining // _FAN_IN)
             gathered = partial.repartition(remaining)
             partial = gathered.mapInArrow(lambda batches: merged(unpack(batches)), "packed binary")

@@ -5,25 +5,31 @@ models. Rows are binned once to a byte per feature, and trees are grown from his
 """
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.probability import sigmoid
 from staylens.functions.vectors import feature_names, vector_function
 from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
+from staylens.ml.bins import learn_bins
 from staylens.ml.blocks import Blocks
-from staylens.ml.boosting.scans import Ensemble, fit_ensembles
 from staylens.ml.boosting.histograms import BoostingFit, HistogramLayout
+from staylens.ml.boosting.scans import Ensemble, fit_ensembles
 from staylens.ml.logistic import logistic
 from staylens.ml.outline import outline
-from staylens.ml.trees import SAMPLED_PER_BIN, learn_bins, walk
+from staylens.ml.trees import walk
+from staylens.session import spread
+from staylens.storage import materialise
 
 # Small batches go down several trees together, in arrays that still fit the processor's cache.
 _PATHS_AT_ONCE = 12_000
+# The ensembles of a search are sent to the tasks in lots of about this size.
+_LOT_BYTES = 128 << 20
 
 
 def _running_margins(ensemble: Ensemble, points: np.ndarray) -> Iterator[np.ndarray]:
@@ -41,6 +47,24 @@ def _running_margins(ensemble: Ensemble, points: np.ndarray) -> Iterator[np.ndar
             yield margin
 
 
+def _staged_scores(shared: Broadcast, wanted: list[tuple[int, int]]) -> Callable[..., Column]:
+    """A column function of vector and fold that gives a score for each wanted ensemble and number of its trees."""
+
+    def boosted_scores(points: np.ndarray, fold: np.ndarray) -> np.ndarray:
+        margins, needed = np.empty((len(points), len(wanted))), set(wanted)
+        for number in np.unique(fold):
+            stages = {
+                (place, trees): margin
+                for place, ensemble in shared.value[number].items()
+                for trees, margin in enumerate(_running_margins(ensemble, points[fold == number]))
+                if (place, trees) in needed
+            }
+            margins[fold == number] = np.transpose([stages[stage] for stage in wanted])
+        return logistic(margins)
+
+    return vector_function(boosted_scores, returns_vector=True)
+
+
 class BoostedTreesModel(ClassifierModel):
     names = Setting([], "names of the features")
     trees = Setting([], "each tree's nodes as feature, threshold, left child (0 for a leaf), value and gain")
@@ -80,7 +104,6 @@ class BoostedTreesClassifier(Classifier):
     weighted = Setting(False, "whether the classes are weighted")
     weighting = Setting("ratio", "the class weights if so: balanced or ratio")
     bins = Setting(64, "most bins of a feature")
-    replicate_bytes = Setting(32 << 20, "most bytes of binned rows that are ever sent to a task; 0 always scans")
 
     def _fit_all(self, rows: DataFrame) -> BoostedTreesModel:
         ((ensemble,),), _ = self._fit_many(rows, [self], [NO_FOLD])
@@ -89,26 +112,20 @@ class BoostedTreesClassifier(Classifier):
 
     def _score_folds(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
         ensembles, places = self._fit_many(rows, variants, folds)
-        # The grid bounds the number and size of the trees, whatever the number of rows.
-        shared = rows.sparkSession.sparkContext.broadcast(ensembles)
-        wanted = [(place, variant["rounds"]) for place, variant in zip(places, variants)]
-
-        def boosted_scores(points: np.ndarray, fold: np.ndarray) -> np.ndarray:
-            margins = np.empty((len(points), len(wanted)))
-            for number, fitted in zip(folds, shared.value):
-                held_out = points[fold == number]
-                needed = set(wanted)
-                stages = {
-                    (place, trees): margin
-                    for place, ensemble in enumerate(fitted)
-                    for trees, margin in enumerate(_running_margins(ensemble, held_out))
-                    if (place, trees) in needed
-                }
-                margins[fold == number] = np.transpose([stages[stage] for stage in wanted])
-            return logistic(margins)
-
-        scores = vector_function(boosted_scores, returns_vector=True)
-        return held_out.withColumn("scores", scores(self["features_col"], "fold"))
+        sizes = [sum(tree.nbytes for tree in itertools.chain(*by_fold)) for by_fold in zip(*ensembles)]
+        lots = (np.cumsum(sizes) // _LOT_BYTES)[places]
+        for lot in np.unique(lots):
+            wanted = [(places[number], variants[number]["rounds"]) for number in np.flatnonzero(lots == lot)]
+            own = {fold: {place: fitted[place] for place, _ in wanted} for fold, fitted in zip(folds, ensembles)}
+            scores = _staged_scores(rows.sparkSession.sparkContext.broadcast(own), wanted)(self["features_col"], "fold")
+            if lot == lots.min():
+                held_out = held_out.withColumn("scores", scores)
+            else:
+                held_out = materialise(held_out).withColumn("scores", F.concat("scores", scores))
+        if lots.min() == lots.max():
+            return held_out
+        positions = F.lit(lots.argsort(kind="stable").argsort().tolist())
+        return materialise(held_out).withColumn("scores", F.transform(positions, lambda at: F.col("scores")[at]))
 
     def _fit_many(self, rows: DataFrame, variants: list[Self], left_out: list[int]) -> tuple[list[list], list[int]]:
         """For each left-out fold the distinct ensembles, and each variant's place among them.
@@ -121,19 +138,17 @@ class BoostedTreesClassifier(Classifier):
         longest = {}
         for recipe, variant in zip(recipes, variants):
             longest[recipe] = max(longest.get(recipe, 0), variant["rounds"])
-        with Blocks.of(rows.select(*self._training_columns())) as blocks:
-            seen = outline(blocks, SAMPLED_PER_BIN * self["bins"], left_out)
-            layout = HistogramLayout(learn_bins(seen.sample, self["bins"]), self["bins"])
-            binned = blocks.map(layout.encode, checkpoint=True)
-        by_fold = [
-            [
-                fit._replace(left_out=fold, class_weights=tuple(seen.class_weights(fold, weighting)), rounds=trees)
-                for (fit, weighting), trees in longest.items()
+        with Blocks.of(spread(rows.select(*self._training_columns()))) as blocks:
+            seen = outline(blocks, 1, left_out)
+            layout = HistogramLayout(learn_bins(blocks, self["bins"]), self["bins"])
+            by_fold = [
+                [
+                    fit._replace(left_out=fold, class_weights=tuple(seen.class_weights(fold, weighting)), rounds=trees)
+                    for (fit, weighting), trees in longest.items()
+                ]
+                for fold in left_out
             ]
-            for fold in left_out
-        ]
-        with binned:
-            fitted = fit_ensembles(binned, seen.rows, layout, sum(by_fold, []), self["replicate_bytes"])
+            fitted = fit_ensembles(blocks, seen.rows, layout, sum(by_fold, []))
         places = {recipe: place for place, recipe in enumerate(longest)}
         return [[fitted[fit] for fit in own] for own in by_fold], [places[recipe] for recipe in recipes]
 

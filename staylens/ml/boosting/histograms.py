@@ -6,10 +6,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+from staylens.ml.bins import to_bins
 from staylens.ml.blocks import Block
 from staylens.ml.draws import uniform
 from staylens.ml.logistic import logistic
-from staylens.ml.trees import to_bins
 
 # A node, its feature, the last bin that goes left, and its left child, which the right one follows.
 Split = tuple[int, int, int, int]
@@ -19,6 +19,7 @@ GRADIENT, CURVATURE, ROWS = range(3)
 
 # Slopes are rounded to this grid. Their sums are then exact, so partitioning cannot change a tree.
 _SLOPE_GRID = 2.0**20
+_UNITS = np.array([1 / _SLOPE_GRID, 1 / _SLOPE_GRID, 1])
 
 
 class BoostingFit(NamedTuple):
@@ -45,18 +46,18 @@ class BoostingFit(NamedTuple):
 
 
 class Question(NamedTuple):
-    """Asks for the histograms of some ``nodes`` of the tree that one fit has grown so far."""
+    """Asks for the histograms of some ``nodes`` of the tree that one fit has grown so far, one ``Split`` per row."""
 
     fit: int
-    splits: list[Split]
+    tree_no: int
+    splits: np.ndarray
     nodes: list[int]
 
 
-class Addition(NamedTuple):
-    """A finished tree, with a value for each node, and the fits whose margins it is added to."""
+class FinishedTree(NamedTuple):
+    """One ``Split`` per row, and the log odds at each node."""
 
-    fits: list[int]
-    splits: list[Split]
+    splits: np.ndarray
     values: np.ndarray
 
 
@@ -67,9 +68,10 @@ class HistogramLayout:
         self.edges = edges
         self.bins = bins
         self._wide = [feature for feature, cuts in enumerate(edges) if len(cuts) > 1]
-        flags = [feature for feature, cuts in enumerate(edges) if len(cuts) == 1]
+        flags = [feature for feature, cuts in enumerate(edges) if len(cuts) <= 1]
         bits = bins.bit_length() - 1
         self._bundles = [flags[start : start + bits] for start in range(0, len(flags), bits)]
+        self._columns = len(self._wide) + len(self._bundles)
         self._bit_is_clear = 1.0 - ((np.arange(bins)[:, None] >> np.arange(bits)) & 1)
         self._at_or_below = np.triu(np.ones((bins, bins)))
         # Every possible split, as a feature and the last bin that goes left.
@@ -82,6 +84,14 @@ class HistogramLayout:
         bundled = [(1 << np.arange(len(bundle))) @ codes[bundle] for bundle in self._bundles]
         return block | {"codes": codes, "cells": np.vstack([codes[self._wide], *bundled]).astype(np.uint8)}
 
+    def sums_per_node(self, fit: BoostingFit) -> int:
+        return (3 if fit.min_leaf_rows else 2) * self._columns * self.bins
+
+    def histograms(self, sums: np.ndarray, nodes: int) -> np.ndarray:
+        """The answer to one question from its part of ``sums_for``, indexed by figure, node, column and bin."""
+        figures = sums.reshape(-1, self._columns, nodes, self.bins).swapaxes(1, 2)
+        return figures * _UNITS[: len(figures), None, None, None]
+
     def left_sums(self, histograms: np.ndarray) -> np.ndarray:
         """What each possible split sends left, by figure and node. One more entry holds the node's total."""
         shape = (*histograms.shape[:2], -1)
@@ -92,82 +102,61 @@ class HistogramLayout:
         return np.concatenate([numbers, flags[:, :, :used], histograms[:, :, 0].sum(axis=2, keepdims=True)], axis=2)
 
 
-class _Leaves:
-    """Which of a block's rows lie in each leaf of a growing tree."""
-
-    def __init__(self, block: Block):
-        self._codes = block["codes"]
-        self._masks = {0: np.ones(len(block["lot"]), bool)}
-
-    def after(self, splits: list[Split]) -> dict[int, np.ndarray]:
-        """Each leaf's rows under ``splits``, of which only the new ones need to be applied."""
-        for node, feature, threshold, first in splits[len(self._masks) - 1 :]:
-            inside = self._masks.pop(node)
-            self._masks[first] = inside & (self._codes[feature] <= threshold)
-            self._masks[first + 1] = inside ^ self._masks[first]
-        return self._masks
-
-    def log_odds(self, splits: list[Split], values: np.ndarray) -> np.ndarray:
-        """Each row's value, given one for every node."""
-        numbers = np.arange(len(values), dtype=np.min_scalar_type(len(values)))
-        return values.take(sum(mask.view(np.uint8) * numbers[node] for node, mask in self.after(splits).items()))
-
-
-class _TreeRows:
-    """A block's rows while one tree is grown on them."""
-
-    def __init__(self, block: Block, margin: np.ndarray, fit: BoostingFit, tree_no: int, bins: int):
-        self.leaves = _Leaves(block)
-        self._cells = block["cells"]
-        self._bins = bins
-        self._counts_rows = fit.min_leaf_rows > 0
-        self._used = block["fold"] != fit.left_out
-        if fit.row_share < 1:
-            self._used &= uniform(block["lot"], tree_no) < fit.row_share
-        probability = logistic(margin)
-        weight = np.multiply(fit.class_weights, _SLOPE_GRID).take(block["label"]) * self._used
-        slopes = np.column_stack([weight * (probability - block["label"]), weight * probability * (1 - probability)])
-        # Gradient and curvature travel as one complex number, so that a single addition sums both.
-        self._slopes = (np.rint(slopes) * (1 / _SLOPE_GRID)).view(complex).ravel()
-
-    def histograms(self, splits: list[Split], nodes: list[int]) -> np.ndarray:
-        """Summed gradient, curvature and, if needed, rows; indexed by figure, node, column and bin."""
-        cells = self._cells
-        slopes = self._slopes
-        counted = None if self._used.all() else self._used
-        if splits:
-            masks = self.leaves.after(splits)
-            members = [(masks[node] & self._used).nonzero()[0] for node in nodes]
-            rows = np.concatenate(members)
-            offsets = (np.arange(len(nodes)) * self._bins).repeat(list(map(len, members)))
-            cells = cells.take(rows, axis=1) + offsets
-            slopes = slopes.take(rows)
-            counted = None
-        sums = np.zeros((len(cells), len(nodes) * self._bins), complex)
-        for column, column_cells in zip(sums, cells):
-            np.add.at(column, column_cells, slopes)
-        figures = [sums.real, sums.imag]
-        if self._counts_rows:
-            figures.append([np.bincount(column_cells, counted, sums.shape[1]) for column_cells in cells])
-        return np.array(figures).reshape(len(figures), len(cells), len(nodes), self._bins).swapaxes(1, 2)
-
-
-class BlockRows:
-    """A block's rows, with their running log odds (``margins``) under each of several fits."""
-
-    def __init__(self, block: Block, fits: Sequence[BoostingFit], bins: int):
-        self._block = block
-        self._fits = fits
-        self._bins = bins
-        self._growing: dict[int, _TreeRows] = {}
-        self.margins = np.zeros((len(fits), len(block["lot"]))) + block.get("margins", 0)
-
-    def histograms(self, questions: list[Question], tree_no: int) -> list[np.ndarray]:
-        for fit in {question.fit for question in questions} - self._growing.keys():
-            self._growing[fit] = _TreeRows(self._block, self.margins[fit], self._fits[fit], tree_no, self._bins)
-        return [self._growing[fit].histograms(splits, nodes) for fit, splits, nodes in questions]
-
-    def add(self, additions: list[Addition]) -> None:
-        for fits, splits, values in additions:
-            leaves = self._growing.pop(fits[0]).leaves if fits[0] in self._growing else _Leaves(self._block)
-            self.margins[fits] += leaves.log_odds(splits, values)
+def sums_for(block: Block, asked: Sequence[tuple[Question, BoostingFit, list[FinishedTree]]], bins: int) -> np.ndarray:
+    """A block's histograms for all questions, end to end. Each comes with its fit and that fit's recent trees."""
+    parts = [_histograms(block, question, fit, recent, bins) for question, fit, recent in asked]
+    return np.concatenate(list(map(_narrowed, parts)), axis=None)
+
+
+def add_sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _narrowed(np.add(left, right, dtype=np.int64))
+
+
+def margins_after(block: Block, fit: int, recent: list[FinishedTree]) -> np.ndarray:
+    """The rows' log odds under one fit: those stored in the block, if any, plus those of the recent trees."""
+    margin = block["margins"][fit] if "margins" in block else np.zeros(len(block["lot"]), np.float32)
+    for splits, values in recent:
+        margin = margin + values.take(_leaves(block["codes"], splits))
+    return margin
+
+
+def _narrowed(sums: np.ndarray) -> np.ndarray:
+    """Whole numbers in half the bytes, where that loses nothing."""
+    return sums.astype(np.int32 if max(sums.max(), -sums.min()) < 2**31 else np.int64)
+
+
+def _leaves(codes: np.ndarray, splits: np.ndarray) -> np.ndarray:
+    """The node that each row reaches."""
+    kind = np.min_scalar_type(2 * len(splits)).type
+    reached = np.zeros(codes.shape[1], kind)
+    for node, feature, last_bin, first in splits.tolist():
+        reached += (reached == node).view(np.uint8) * ((codes[feature] > last_bin).view(np.uint8) + kind(first - node))
+    return reached
+
+
+def _histograms(block: Block, question: Question, fit: BoostingFit, recent: list[FinishedTree], bins: int) -> np.ndarray:
+    """Summed gradient, curvature and, if needed, rows, in whole units; indexed by figure, column, node and bin."""
+    used = block["fold"] != fit.left_out
+    if fit.row_share < 1:
+        used &= uniform(block["lot"], question.tree_no) < fit.row_share
+    first_bins = np.full(2 * len(question.splits) + 1, -1)
+    first_bins[question.nodes] = np.arange(len(question.nodes)) * bins
+    offsets = first_bins.take(_leaves(block["codes"], question.splits))
+    rows = (used & (offsets >= 0)).nonzero()[0]
+    cells = block["cells"].take(rows, axis=1) + offsets.take(rows)
+
+    label = block["label"].take(rows)
+    probability = logistic(margins_after(block, question.fit, recent).take(rows).astype(float))
+    weight = np.multiply(fit.class_weights, _SLOPE_GRID).take(label)
+    # Gradient and curvature travel as one complex number, so that a single addition sums both.
+    slopes = np.empty(len(rows), complex)
+    slopes.real = np.rint(weight * (probability - label))
+    slopes.imag = np.rint(weight * probability * (1 - probability))
+
+    sums = np.zeros((len(cells), len(question.nodes) * bins), complex)
+    for column, column_cells in zip(sums, cells):
+        np.add.at(column, column_cells, slopes)
+    figures = [sums.real, sums.imag]
+    if fit.min_leaf_rows:
+        figures.append([np.bincount(column_cells, minlength=sums.shape[1]) for column_cells in cells])
+    return np.array(figures)

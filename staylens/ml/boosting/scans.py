@@ -1,142 +1,166 @@
-"""Running many boosting fits on binned rows.
+"""Running many boosting fits on rows that stay partitioned.
 
-The rows stay partitioned, and each tree level is one scan that sums histograms for a whole group of fits.
-Only rows that are smaller than the histograms those scans would move are sent to the fits instead, like the
-small side of a join, and the fits are divided among the tasks. The trees are the same either way.
+One scan sums histograms for the next tree level of a whole group of fits. The fits of a group do not wait for each
+other between trees, and several groups run side by side, so a grid of thousands of fits takes about as many scans in
+sequence as its deepest single fit.
 """
 
 import itertools
-import pickle
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
-from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 
 from staylens.ml.blocks import Block, Blocks, pack, unpack
 from staylens.ml.boosting.growth import GrowingTree
-from staylens.ml.boosting.histograms import Addition, BlockRows, BoostingFit, HistogramLayout, Question
+from staylens.ml.boosting.histograms import (
+    BoostingFit,
+    FinishedTree,
+    HistogramLayout,
+    Question,
+    add_sums,
+    margins_after,
+    sums_for,
+)
+from staylens.session import map_concurrently, task_count
+from staylens.storage import materialise
 
 # One matrix per tree, with a row of feature, threshold, left child, value and gain for each node.
 Ensemble = list[np.ndarray]
 
-# About the least that one fit's scans move in histograms, from each partition.
-_HISTOGRAM_BYTES_PER_FIT = 2 << 20
-# Bounds the histograms of a scan, and the running margins that are cached with each row.
-_FITS_PER_SCAN = 48
-_TREES_PER_CHECKPOINT = 8
+_GROUPS_AT_ONCE = 4
+_SMALLEST_GROUP = 48
+_LARGEST_GROUP = 512
+# Each row is cached with a margin for every running fit. Groups are sized to keep those within this number per core.
+_MARGINS_PER_CORE = 32_000_000
+_SUMS_PER_SCAN = 4_000_000
+# Trees travel with the scans until there are this many per fit, and at least the second number in all.
+_RECENT_TREES_PER_FIT = 3
+_FEWEST_RECENT_TREES = 16
+# A task's histograms are as large for few rows as for many, so thin partitions and blocks are joined up to this size.
+_ROWS_PER_BLOCK = 16_384
 
 
 def fit_ensembles(
-    blocks: Blocks, row_count: int, layout: HistogramLayout, fits: Sequence[BoostingFit], replicate_bytes: int
+    blocks: Blocks, row_count: int, layout: HistogramLayout, fits: Sequence[BoostingFit]
 ) -> dict[BoostingFit, Ensemble]:
-    # In this order, fits that share scans end together, and fits that are dealt to tasks load them evenly.
-    by_cost = sorted(fits, key=lambda fit: (-(fit.leaves or fit.max_depth), fit.min_child_weight, fit.min_leaf_rows))
+    """Bin the rows of ``blocks``, which are released then, and grow the ensemble of every fit."""
+    spark = blocks.frame.sparkSession
+    cores = task_count(spark)
+    groups = _in_groups(fits, affordable=cores * _MARGINS_PER_CORE // (row_count * _GROUPS_AT_ONCE))
+    tasks = max(2, cores // min(len(groups), _GROUPS_AT_ONCE), math.ceil(row_count / _ROWS_PER_BLOCK))
+
+    def run(group: list[BoostingFit]) -> list[Ensemble]:
+        with closing(_PartitionedRows(binned, group, layout)) as rows:
+            return _boost(rows, layout, group)
+
+    with _binned(blocks, layout, min(blocks.partitions, tasks)) as binned:
+        blocks.release()
+        fitted = map_concurrently(spark, run, groups, _GROUPS_AT_ONCE)
+    return dict(zip(itertools.chain(*groups), itertools.chain(*fitted)))
+
+
+def _in_groups(fits: Sequence[BoostingFit], affordable: int) -> list[list[BoostingFit]]:
+    """Groups of equal work that keep families together. Each lists its deepest fits first."""
     families = {}
-    for fit in by_cost:
+    for fit in sorted(fits, key=lambda fit: (-(fit.leaves or fit.max_depth), fit.min_child_weight, fit.min_leaf_rows)):
         families.setdefault(fit.family, []).append(fit)
-    if row_count * len(layout.edges) <= min(replicate_bytes, _HISTOGRAM_BYTES_PER_FIT * len(fits)):
-        return dict(_fit_on_replicas(blocks, layout, list(families.values())))
-    fitted = {}
-    for group in itertools.batched(itertools.chain(*families.values()), _FITS_PER_SCAN):
-        with closing(_PartitionedRows(blocks, group, layout.bins)) as rows:
-            fitted.update(_boost(rows, layout, group))
-    return fitted
+    size = max(_SMALLEST_GROUP, min(affordable, _LARGEST_GROUP, len(fits) / _GROUPS_AT_ONCE))
+    count = min(math.ceil(len(fits) / size), len(families))
+    return [list(itertools.chain(*list(families.values())[first::count])) for first in range(count)]
 
 
-class _Rows(Protocol):
-    """Training rows with their running margins under each fit."""
+def _binned(blocks: Blocks, layout: HistogramLayout, partitions: int) -> Blocks:
+    def joined(parts: list[Block]) -> pa.RecordBatch:
+        return pack({name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]})
 
-    def histograms(self, questions: list[Question], tree_no: int) -> list[np.ndarray]: ...
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for block in unpack(batches):
+            waiting.append(layout.encode(block))
+            if sum(len(part["lot"]) for part in waiting) >= _ROWS_PER_BLOCK:
+                yield joined(waiting)
+                waiting = []
+        if waiting:
+            yield joined(waiting)
 
-    def add(self, additions: list[Addition]) -> None: ...
+    encoded = blocks.frame.coalesce(partitions).mapInArrow(encode, "packed binary")
+    return Blocks(materialise(encoded).persist(), partitions)
 
 
 class _PartitionedRows:
-    """``BlockRows`` for a whole table: each question is one scan, and the margins are cached beside the rows."""
-
-    def __init__(self, blocks: Blocks, fits: Sequence[BoostingFit], bins: int):
-        self._rows_of = lambda block: BlockRows(block, fits, bins)
-        self._blocks = blocks
-        self._cached: list[Blocks] = []
-        self._trees = 0
-
-    def histograms(self, questions: list[Question], tree_no: int) -> list[np.ndarray]:
-        rows_of = self._rows_of
-        return self._blocks.reduce(
-            lambda block: rows_of(block).histograms(questions, tree_no),
-            lambda left, right: list(map(np.add, left, right)),
-        )
-
-    def add(self, additions: list[Addition]) -> None:
-        rows_of = self._rows_of
-
-        def with_trees_added(block: Block) -> Block:
-            rows = rows_of(block)
-            rows.add(additions)
-            return block | {"margins": rows.margins}
-
-        self._trees += 1
-        self._blocks = self._blocks.map(with_trees_added, checkpoint=self._trees % _TREES_PER_CHECKPOINT == 0)
-        self._cached.append(self._blocks)
-        # The newest margins are computed by the next scan, from the ones before them.
-        if len(self._cached) > 2:
-            self._cached.pop(0).release()
+    """The binned rows with their running margins under each fit: a cached part, plus that of the recent trees."""
+
+    def __init__(self, blocks: Blocks, fits: Sequence[BoostingFit], layout: HistogramLayout):
+        self._shared = self._blocks = blocks
+        self._fits = fits
+        self._layout = layout
+        self._recent: list[list[FinishedTree]] = [[] for _ in fits]
+
+    def histograms(self, questions: list[Question]) -> Iterator[np.ndarray]:
+        if sum(map(len, self._recent)) >= max(_FEWEST_RECENT_TREES, _RECENT_TREES_PER_FIT * len(self._fits)):
+            self._rewrite_margins()
+        bins = self._layout.bins
+        asked = [(question, self._fits[question.fit], self._recent[question.fit]) for question in questions]
+        sizes = [len(question.nodes) * self._layout.sums_per_node(fit) for question, fit, _ in asked]
+        sums = self._blocks.reduce(lambda block: sums_for(block, asked, bins), add_sums, 4 * sum(sizes))
+        parts = np.split(sums, np.cumsum(sizes[:-1], dtype=int))
+        return (self._layout.histograms(part, len(question.nodes)) for part, question in zip(parts, questions))
+
+    def add(self, fits: list[int], tree: FinishedTree) -> None:
+        for fit in fits:
+            self._recent[fit].append(tree)
 
     def close(self) -> None:
-        for blocks in reversed(self._cached):
-            blocks.release()
+        if self._blocks is not self._shared:
+            self._blocks.release()
+
+    def _rewrite_margins(self) -> None:
+        recent = self._recent
+
+        def brought_up_to_date(block: Block) -> Block:
+            return block | {"margins": np.array([margins_after(block, *own) for own in enumerate(recent)])}
+
+        rewritten = self._blocks.map(brought_up_to_date)
+        self.close()
+        self._blocks, self._recent = rewritten, [[] for _ in recent]
 
 
-def _boost(rows: _Rows, layout: HistogramLayout, fits: Sequence[BoostingFit]) -> list[tuple[BoostingFit, Ensemble]]:
+def _boost(rows: _PartitionedRows, layout: HistogramLayout, fits: Sequence[BoostingFit]) -> list[Ensemble]:
     """Grow the ensembles side by side.
 
-    Fits that differ only in their least leaf size grow one tree together until that limit first matters.
-    On a large table it seldom does.
+    Fits that differ only in their least leaf size form a team, which grows one tree for all of them until that limit
+    first matters. On a large table it seldom does. When a scan is full, the teams with the deepest trees go first.
     """
     ensembles = [[] for _ in fits]
-    teams = [list(team) for _, team in itertools.groupby(range(len(fits)), key=lambda index: fits[index].family)]
-    for tree_no in range(max(fit.rounds for fit in fits)):
-        waiting = [team for team in teams if tree_no < fits[team[0]].rounds]
-        additions = []
-        while waiting:
-            trees = {team[0]: GrowingTree(fits[team[0]], layout, tree_no) for team in waiting}
-            _grow(rows, trees, tree_no)
-            for team, tree in zip(waiting, trees.values()):
-                additions.append(Addition([i for i in team if tree.suits(fits[i])], tree.splits, tree.values()))
-                nodes = tree.finished()
-                for index in additions[-1].fits:
-                    ensembles[index].append(nodes)
-            waiting = [rest for team in waiting if (rest := [i for i in team if len(ensembles[i]) == tree_no])]
-        rows.add(additions)
-        teams = [addition.fits for addition in additions]
-    return list(zip(fits, ensembles))
-
-
-def _grow(rows: _Rows, trees: dict[int, GrowingTree], tree_no: int) -> None:
-    while questions := [Question(fit, tree.splits, tree.wanted) for fit, tree in trees.items() if tree.wanted]:
-        for question, histograms in zip(questions, rows.histograms(questions, tree_no)):
-            trees[question.fit].grow(histograms)
-
-
-def _fit_on_replicas(
-    blocks: Blocks, layout: HistogramLayout, families: list[list[BoostingFit]]
-) -> Iterator[tuple[BoostingFit, Ensemble]]:
-    lanes = min(len(families), blocks.frame.sparkSession.sparkContext.defaultParallelism)
-
-    def fit_family(parts: list[Block], family: list[BoostingFit]) -> pa.RecordBatch:
-        used = np.concatenate([part["fold"] for part in parts]) != family[0].left_out
-        block = {name: np.hstack([part[name] for part in parts]).compress(used, axis=-1) for name in parts[0]}
-        fitted = _boost(BlockRows(block, family, layout.bins), layout, family)
-        return pack([(tuple(fit), ensemble) for fit, ensemble in fitted])
-
-    def run_lane(replica: pa.Table) -> pa.Table:
-        parts = list(unpack(replica.to_batches()))
-        own = families[replica["lane"][0].as_py() :: lanes]
-        return pa.Table.from_batches([fit_family(parts, family) for family in own])
-
-    replicas = blocks.frame.selectExpr("packed", f"explode(sequence(0, {lanes - 1})) AS lane")
-    fitted = replicas.repartitionById(lanes, "lane").groupBy("lane").applyInArrow(run_lane, "packed binary")
-    for row in fitted.collect():
-        yield from ((BoostingFit(*fit), ensemble) for fit, ensemble in pickle.loads(row.packed))
+    growing: dict[tuple[int, ...], GrowingTree] = {}
+
+    def start_tree(team: tuple[int, ...]) -> None:
+        if team and (tree_no := len(ensembles[team[0]])) < fits[team[0]].rounds:
+            growing[team] = GrowingTree(fits[team[0]], layout, tree_no)
+
+    def finish_tree(team: tuple[int, ...]) -> None:
+        tree = growing.pop(team)
+        suited, nodes = [fit for fit in team if tree.suits(fits[fit])], tree.finished()
+        for fit in suited:
+            ensembles[fit].append(nodes)
+        rows.add(suited, FinishedTree(np.array(tree.splits, np.int32), tree.values().astype(np.float32)))
+        start_tree(tuple(suited))
+        start_tree(tuple(fit for fit in team if fit not in suited))
+
+    for _, family in itertools.groupby(range(len(fits)), key=lambda fit: fits[fit].family):
+        start_tree(tuple(family))
+    while growing:
+        teams, questions, room = sorted(growing), [], _SUMS_PER_SCAN
+        for team in teams:
+            tree, leader = growing[team], team[0]
+            questions.append(Question(leader, len(ensembles[leader]), np.array(tree.splits, np.int32), tree.wanted))
+            if (room := room - len(tree.wanted) * layout.sums_per_node(fits[leader])) <= 0:
+                break
+        for team, histograms in zip(teams, rows.histograms(questions)):
+            growing[team].grow(histograms)
+            if not growing[team].wanted:
+                finish_tree(team)
+    return ensembles

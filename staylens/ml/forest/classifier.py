@@ -20,9 +20,21 @@ from pyspark.sql import functions as F
 
 from staylens.functions.vectors import to_vectors
 from staylens.ml.base import NO_FOLD, Classifier, Setting
+from staylens.ml.bins import learn_bins, to_bins
 from staylens.ml.blocks import Block, Blocks, unpack
 from staylens.ml.draws import scramble
-from staylens.ml.forest.model import CROWN, CROWN_BYTES, PIECE_KEY, PIECE_SCHEMA, Cut, ForestModel, piece
+from staylens.ml.forest.model import (
+    CROWN,
+    NODE_BYTES,
+    PARCEL_SCHEMA,
+    PIECE_KEY,
+    PIECE_SCHEMA,
+    Cut,
+    ForestModel,
+    parcel,
+    piece,
+    trees_per_wave,
+)
 from staylens.ml.forest.steps import (
     GrowingTree,
     SplitRules,
@@ -33,12 +45,14 @@ from staylens.ml.forest.steps import (
     grow_subtree,
     rows_by_leaf,
     slot_of,
+    squeezed,
     total_counts,
+    unsqueezed,
 )
 from staylens.ml.outline import outline
-from staylens.ml.trees import SAMPLED_PER_BIN, learn_bins, to_bins, walk
+from staylens.ml.trees import walk
 from staylens.session import task_count
-from staylens.storage import materialise
+from staylens.storage import stage
 
 # Each tree's crown, by the fold that the tree leaves out and its number.
 Crowns = dict[tuple[int, int], GrowingTree]
@@ -81,9 +95,9 @@ class ForestClassifier(Classifier):
 
     def _grow(self, rows: DataFrame, left_out: list[int]) -> ForestModel:
         with Blocks.of(rows.select(*self._training_columns())) as blocks:
-            seen = outline(blocks, SAMPLED_PER_BIN * self["bins"], left_out)
-            edges = learn_bins(seen.sample, self["bins"])
-            binned = blocks.map(partial(_with_bins, edges=edges), checkpoint=True)
+            seen = outline(blocks, 1, left_out)
+            edges = learn_bins(blocks, self["bins"])
+            binned = blocks.map(partial(_with_bins, edges=edges))
         candidates = min(self["split_features"] or math.isqrt(len(edges)), len(edges))
         rules = {
             fold: SplitRules(len(edges), candidates, seen.class_weights(fold, self["weighting"]), self["min_split"])
@@ -91,10 +105,11 @@ class ForestClassifier(Classifier):
         }
         crown_bytes = _CROWN_BYTES_PER_SUBTREE * math.ceil(seen.rows / self["subtree_rows"])
         trees = itertools.product(left_out, range(self["trees"]))
-        groups = itertools.batched(trees, max(1, CROWN_BYTES // crown_bytes))
+        waves = itertools.batched(trees, trees_per_wave(rows.sparkSession, seen.rows * len(edges), crown_bytes))
         with binned:
-            pieces = reduce(DataFrame.union, (self._grow_group(binned, group, rules) for group in groups))
-        sizes = pieces.selectExpr("sum(length(packed))", f"max(IF(node = {CROWN}, length(packed), 0))").first()
+            pieces = reduce(DataFrame.union, (self._grow_wave(binned, wave, rules) for wave in waves))
+        size = f"size(value) * {NODE_BYTES}L"
+        sizes = pieces.selectExpr(f"sum({size})", f"max(IF(node = {CROWN}, {size}, 0))").first()
         return ForestModel(
             {"pieces": pieces},
             features_col=self["features_col"],
@@ -104,7 +119,7 @@ class ForestClassifier(Classifier):
             crown_bytes=sizes[1] * len(left_out),
         )
 
-    def _grow_group(self, blocks: Blocks, trees: tuple[tuple[int, int], ...], rules: dict) -> DataFrame:
+    def _grow_wave(self, blocks: Blocks, trees: tuple[tuple[int, int], ...], rules: dict) -> DataFrame:
         roots = blocks.reduce(lambda block: np.array([total_counts(bootstrap(block, *tree)[1]) for tree in trees]))
         keys = scramble(np.array([self["seed"]]), np.array([number for _, number in trees]))
         too_large = max(self["subtree_rows"] + 1, self["min_split"])
@@ -116,7 +131,7 @@ class ForestClassifier(Classifier):
             _split_open_nodes(blocks, growing, rules)
         tops = pa.table(pa.concat_batches([piece(*tree, CROWN, crown.finished()) for tree, crown in crowns.items()]))
         subtrees = _grow_subtrees(blocks, crowns, rules)
-        return materialise(subtrees.union(subtrees.sparkSession.createDataFrame(tops).coalesce(1)))
+        return stage(subtrees.union(subtrees.sparkSession.createDataFrame(tops).coalesce(1)))
 
 
 def _with_bins(block: Block, edges: list[np.ndarray]) -> Block:
@@ -171,14 +186,15 @@ def _grow_subtrees(blocks: Blocks, crowns: Crowns, rules: dict[int, SplitRules])
             codes, draws = bootstrap(block, *tree)
             for leaf, rows in rows_by_leaf(nodes, codes):
                 if grows[leaf]:
-                    yield piece(*tree, leaf, (keys[leaf], codes.take(rows, axis=0), draws[rows]))
+                    yield parcel(*tree, leaf, (keys[leaf], squeezed(codes.take(rows, axis=0)), draws[rows]))
 
     def grow(dealt: pa.Table) -> pa.Table:
         fold, tree, leaf = (dealt[name][0].as_py() for name in PIECE_KEY)
         keys, codes, draws = zip(*unpack(dealt.to_batches()))
-        subtree = grow_subtree(keys[0], np.vstack(codes), np.concatenate(draws), rules[fold])
+        codes = np.vstack([unsqueezed(*part) for part in codes])
+        subtree = grow_subtree(keys[0], codes, np.concatenate(draws), rules[fold])
         return pa.table(piece(fold, tree, leaf, subtree))
 
     tasks = task_count(blocks.frame.sparkSession, shuffled, _ROWS_PER_GROWING_TASK)
-    dealt = blocks.emit(deal, PIECE_SCHEMA).repartition(tasks, *PIECE_KEY)
+    dealt = blocks.emit(deal, PARCEL_SCHEMA).repartition(tasks, *PIECE_KEY)
     return dealt.groupBy(*PIECE_KEY).applyInArrow(grow, PIECE_SCHEMA)

@@ -1,7 +1,7 @@
 """A fitted random forest, kept as a table of pieces: each tree's crown, and the subtrees below its leaves.
 
 A forest within ``broadcast_bytes`` is sent to every task. For a larger one, rows go down the crowns and are
-then shuffled to the subtrees that they reach.
+shuffled in bundles to the subtrees that they reach, a wave of trees at a time.
 """
 
 import itertools
@@ -12,25 +12,37 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.functions.vectors import to_matrix, to_vectors, vector_function
 from staylens.ml.base import NO_FOLD, ClassifierModel, Setting
-from staylens.ml.blocks import pack, unpack
-from staylens.ml.forest.steps import leaf_values, rows_by_leaf, single_leaf
-from staylens.ml.trees import Tree, to_bins, walk
+from staylens.ml.bins import to_bins
+from staylens.ml.blocks import pack, run_starts, unpack
+from staylens.ml.forest.steps import leaf_values, rows_by_leaf, single_leaf, squeezed, unsqueezed
+from staylens.ml.trees import Tree
 from staylens.operators.joins import cogroup_in_lanes
-from staylens.storage import materialise
+from staylens.session import task_count
+from staylens.storage import materialise, stage, temporary_tables
 
 # A piece is known by the fold that its tree left out, the tree's number, and the crown leaf it hangs from.
 PIECE_KEY = ("fold", "tree", "node")
-PIECE_SCHEMA = "fold bigint, tree bigint, node bigint, packed binary"
+_KEY_SCHEMA = "fold bigint, tree bigint, node bigint"
+PIECE_SCHEMA = (
+    f"{_KEY_SCHEMA}, feature array<int>, threshold array<smallint>, left array<int>, value array<float>, "
+    "rows array<float>"
+)
+PARCEL_SCHEMA = f"{_KEY_SCHEMA}, packed binary"
 CROWN = -1
 
-# Crowns grow with the data, so trees are handled in groups whose crowns fit this size.
+_NODE_FIELDS = {"feature": np.int32, "threshold": np.int16, "left": np.int32, "value": np.float32, "rows": np.float32}
+NODE_BYTES = sum(np.dtype(kind).itemsize for kind in _NODE_FIELDS.values())
+
+# Crowns and shuffled rows both grow with the data, so trees are handled in waves that keep them within these sizes.
 CROWN_BYTES = 32 << 20
+_SHUFFLED_BYTES_PER_CORE = 256 << 20
 
+_ROWS_PER_BUNDLE = 8_192
 _ROWS_PER_LANE = 500_000
 
 
@@ -41,10 +53,22 @@ class Cut(NamedTuple):
     min_split: int
 
 
-def piece(fold: int, tree: int, node: int, content: object) -> pa.RecordBatch:
+def piece(fold: int, tree: int, node: int, nodes: Tree) -> pa.RecordBatch:
+    fields = {name: pa.array([nodes[name].astype(kind)]) for name, kind in _NODE_FIELDS.items()}
+    return pa.record_batch({"fold": [fold], "tree": [tree], "node": [node]} | fields)
+
+
+def parcel(fold: int, tree: int, node: int, content: object) -> pa.RecordBatch:
+    """Rows on their way to a piece."""
     return pa.record_batch({"fold": [fold], "tree": [tree], "node": [node], "packed": pack(content)["packed"]})
 
 
+def trees_per_wave(spark: SparkSession, binned_bytes: int, crown_bytes: int) -> int:
+    """How many trees to grow or apply at once. Each shuffles at most one copy of the binned rows."""
+    shuffles = task_count(spark) * _SHUFFLED_BYTES_PER_CORE // max(binned_bytes, 1)
+    return max(1, min(shuffles, CROWN_BYTES // crown_bytes))
+
+
 class ForestModel(ClassifierModel):
     """Scores by the mean over the trees of the weighted leaver share in a row's leaf."""
 
@@ -92,48 +116,73 @@ class ForestModel(ClassifierModel):
         return rows.withColumn(output, vector_function(forest_scores, returns_vector=True)(self["features_col"], fold))
 
     def _score_by_join(self, rows: DataFrame, fold: str, cuts: list[Cut], output: str) -> DataFrame:
+        spark = rows.sparkSession
         rows = materialise(rows.withColumn("_row", F.monotonically_increasing_id()))
-        votes = _voter(cuts)
-        points = rows.select("_row", F.col(self["features_col"]).alias("point"), F.col(fold).alias("fold"))
-        groups = itertools.batched(range(self["trees"]), max(1, CROWN_BYTES // self["crown_bytes"]))
-        visitors = reduce(DataFrame.union, (self._down_the_crowns(points.dropna(), trees) for trees in groups))
-
-        def meet(visiting: pa.Table, subtree: pa.Table) -> pa.Table:
-            below = next(unpack(subtree.to_batches()), single_leaf(visiting["value"][0].as_py()))
-            codes = np.frombuffer(b"".join(visiting["codes"].to_numpy()), np.uint8).reshape(len(visiting), -1)
-            cast = votes(below, visiting["tree"][0].as_py(), codes)
-            return pa.table({"_row": visiting["_row"], "votes": to_vectors(cast)})
-
-        schema = "_row bigint, votes array<double>"
-        met = cogroup_in_lanes(visitors, self.tables["pieces"], PIECE_KEY, "_row", meet, schema, _ROWS_PER_LANE)
+        points = rows.select("_row", F.col(self["features_col"]).alias("point"), F.col(fold).alias("fold")).dropna()
+        wave = trees_per_wave(spark, rows.count() * len(self["edges"]), self["crown_bytes"])
         means = ", ".join(f"sum(votes[{index}]) / {cut.trees}" for index, cut in enumerate(cuts))
-        scores = met.groupBy("_row").agg(F.expr(f"array({means})").alias(output))
+        with temporary_tables(spark) as store:
+            waves = [store(self._votes(points, trees, cuts)) for trees in itertools.batched(range(self["trees"]), wave)]
+            scores = stage(reduce(DataFrame.union, waves).groupBy("_row").agg(F.expr(f"array({means})").alias(output)))
         return rows.join(scores, "_row", "left").drop("_row")
 
-    def _down_the_crowns(self, points: DataFrame, trees: tuple[int, ...]) -> DataFrame:
-        """One row per point and tree, with its bins, the crown leaf that it reaches and that leaf's own value."""
-        crowns = _broadcast(self.tables["pieces"].where(f"node = {CROWN} AND tree BETWEEN {trees[0]} AND {trees[-1]}"))
+    def _votes(self, points: DataFrame, trees: tuple[int, ...], cuts: list[Cut]) -> DataFrame:
+        """Each point's summed ``votes`` from some trees. Points travel, and their votes return, bundle by bundle."""
+        votes = _voter(cuts)
+        pieces = self.tables["pieces"].where(F.col("tree").between(trees[0], trees[-1]))
+
+        def meet(visiting: pa.Table, subtree: pa.Table) -> pa.Table:
+            parcels = list(unpack(visiting.to_batches()))
+            below, tree = next(_trees_in(subtree), single_leaf(parcels[0][2])), visiting["tree"][0].as_py()
+            cast = (pack((seats, votes(below, tree, unsqueezed(*codes)).astype("f4"))) for seats, codes, _ in parcels)
+            return pa.Table.from_batches(cast).append_column("bundle", visiting["bundle"])
+
+        def total(returned: pa.Table) -> pa.Table:
+            sums, is_taken = np.zeros((_ROWS_PER_BUNDLE, len(cuts))), np.zeros(_ROWS_PER_BUNDLE, bool)
+            for seats, cast in unpack(returned.to_batches()):
+                sums[seats] += cast
+                is_taken[seats] = True
+            first_row = returned["bundle"][0].as_py() * _ROWS_PER_BUNDLE
+            return pa.table({"_row": first_row + np.flatnonzero(is_taken), "votes": to_vectors(sums[is_taken])})
+
+        visitors = self._down_the_crowns(points, _broadcast(pieces.where(F.col("node") == CROWN)))
+        schema = "packed binary, bundle bigint"
+        met = cogroup_in_lanes(visitors, pieces, PIECE_KEY, "bundle", meet, schema, _ROWS_PER_LANE, weight="size")
+        return met.groupBy("bundle").applyInArrow(total, "_row bigint, votes array<double>")
+
+    def _down_the_crowns(self, points: DataFrame, crowns: Broadcast) -> DataFrame:
+        """A parcel for each bundle and crown leaf that it reaches: the points' seats and bins, and the leaf's value."""
         edges = list(map(np.array, self["edges"]))
 
+        def parcels(numbers: np.ndarray, folds: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
+            bundle, seats = numbers[0] // _ROWS_PER_BUNDLE, (numbers % _ROWS_PER_BUNDLE).astype(np.uint16)
+            for (fold, tree, _), crown in crowns.value.items():
+                own = np.flatnonzero(folds == fold)
+                for leaf, reached in rows_by_leaf(crown, codes[own]):
+                    content = seats[own[reached]], squeezed(codes[own[reached]]), crown["value"][leaf]
+                    addressed = parcel(fold, tree, leaf, content)
+                    yield addressed.append_column("bundle", [bundle]).append_column("size", [len(reached)])
+
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                codes = to_bins(to_matrix(batch["point"]), edges)
-                as_bytes = pa.array(map(bytes, codes), pa.binary())
-                for (fold, tree, _), crown in crowns.value.items():
-                    own = batch["fold"].to_numpy() == fold
-                    leaves = walk(crown, codes[own])
-                    key = [np.full(len(leaves), fold), np.full(len(leaves), tree), leaves]
-                    carried = [batch["_row"].filter(own), as_bytes.filter(own), crown["value"][leaves]]
-                    yield pa.record_batch([*key, *carried], [*PIECE_KEY, "_row", "codes", "value"])
+                columns = batch["_row"].to_numpy(), batch["fold"].to_numpy(), to_bins(to_matrix(batch["point"]), edges)
+                starts = run_starts(columns[0] // _ROWS_PER_BUNDLE)
+                for bundle in zip(*(np.split(column, starts[1:]) for column in columns)):
+                    yield from parcels(*bundle)
+
+        return points.mapInArrow(route, f"{PARCEL_SCHEMA}, bundle bigint, size bigint")
+
 
-        return points.mapInArrow(route, "fold bigint, tree bigint, node bigint, _row bigint, codes binary, value float")
+def _trees_in(pieces: pa.Table) -> Iterator[Tree]:
+    for row in range(pieces.num_rows):
+        yield {name: pieces[name][row].values.to_numpy() for name in _NODE_FIELDS}
 
 
 def _broadcast(pieces: DataFrame) -> Broadcast:
     """Pieces by key. The caller has checked their size."""
     table = pieces.toArrow()
     keys = zip(*(table[name].to_pylist() for name in PIECE_KEY))
-    return pieces.sparkSession.sparkContext.broadcast(dict(zip(keys, unpack(table.to_batches()))))
+    return pieces.sparkSession.sparkContext.broadcast(dict(zip(keys, _trees_in(table))))
 
 
 def _voter(cuts: list[Cut]) -> Callable[[Tree, int, np.ndarray], np.ndarray]:

@@ -40,6 +40,18 @@ def bootstrap(block: Block, left_out: int, tree_no: int) -> tuple[np.ndarray, np
     return block["codes"].take(drawn, axis=0), (2 * copies + block["label"])[drawn].astype(np.uint8)
 
 
+def squeezed(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bins in the form in which they are shuffled, with a bit instead of a byte for each flag."""
+    is_wide = codes.max(axis=0) > 1
+    return is_wide, codes[:, is_wide], np.packbits(codes.compress(~is_wide, axis=1))
+
+
+def unsqueezed(is_wide: np.ndarray, wide: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    shape = (len(wide), len(is_wide) - wide.shape[1])
+    flags = np.unpackbits(bits, count=math.prod(shape)).reshape(shape)
+    return np.hstack([flags, wide]).take(is_wide.argsort(kind="stable").argsort(), axis=1)
+
+
 def total_counts(draws: np.ndarray) -> np.ndarray:
     return _COUNTS_OF_DRAW @ np.bincount(draws, minlength=1 << _DRAW_BITS)
 

@@ -49,13 +49,14 @@ class NeighboursModel(ClassifierModel):
 
     neighbours = Setting(60, "number of voting neighbours; at most the number that was fitted")
     weights = Setting("uniform", "uniform or distance")
+    reach = Setting(1.0, "share of a query's radius within which cells are searched; 1 is exact")
     tiers = Setting(1, "depth of the index")
 
     def with_votes(self, rows: DataFrame, **weights: str) -> DataFrame:
         """Add one column for each ``name=weights`` from a single search."""
         index = NeighbourIndex(self.tables["members"], self.tables["cells"], self["tiers"], self["neighbours"])
         rows = materialise(rows.withColumn("_row", F.monotonically_increasing_id()))
-        found = index.search(as_points(rows, "_row", self["features_col"], F.lit(NO_FOLD)))
+        found = index.search(as_points(rows, "_row", self["features_col"], F.lit(NO_FOLD)), self["reach"])
         shares = votes("neighbours", [(self["neighbours"], kind) for kind in weights.values()])
         voted = found.select(F.col("id").alias("_row"), shares.alias("_votes"))
         columns = {name: F.col("_votes")[place] for place, name in enumerate(weights)}
@@ -70,16 +71,21 @@ class NeighboursClassifier(Classifier):
 
     neighbours = Setting(60, "number of voting neighbours")
     weights = Setting("uniform", "uniform, or distance to weigh each neighbour by one over its distance")
+    reach = Setting(1.0, "share of a query's radius within which cells are searched; 1 is exact")
 
     def _fit_all(self, rows: DataFrame) -> NeighboursModel:
-        index = NeighbourIndex.build(self._points(rows), self["neighbours"])
+        index = NeighbourIndex.build(self._points(rows), self["neighbours"]).stored_by_cell()
         tables = {"members": index.members, "cells": index.cells}
-        return NeighboursModel(tables, neighbours=self["neighbours"], weights=self["weights"], tiers=index.tiers)
+        settings = {name: self[name] for name in ("neighbours", "weights", "reach")}
+        return NeighboursModel(tables, tiers=index.tiers, **settings)
 
     def _score_folds(self, rows: DataFrame, held_out: DataFrame, variants: list[Self], folds: list[int]) -> DataFrame:
         # One search at the largest k, in which every row skips its own fold, serves all variants and folds.
         rules = [(variant["neighbours"], variant["weights"]) for variant in variants]
-        found = NeighbourIndex.build(self._points(rows), max(k for k, _ in rules)).search(self._points(held_out))
+        if any(variant["reach"] != self["reach"] for variant in variants):
+            raise ValueError("All candidates share one search, so reach cannot be searched.")
+        index = NeighbourIndex.build(self._points(rows), max(k for k, _ in rules))
+        found = index.search(self._points(held_out), self["reach"])
         shares = votes("neighbours", rules, _VOTE_DECIMALS)
         scores = found.select(F.col("id").alias(self["key_col"]), shares.alias("scores"))
         return held_out.join(scores, self["key_col"], "left")

@@ -21,7 +21,7 @@ from staylens.ml.base import NO_FOLD
 from staylens.ml.kmeans import starting_centres
 from staylens.ml.neighbours.steps import assign, find_nearest, go_home, go_within_radius, measure_radius
 from staylens.operators.joins import Summary, cogroup_in_lanes
-from staylens.storage import materialise
+from staylens.storage import materialise, stage
 
 # The cells within this share of the radius are a fraction of all it reaches, and hold nearly all neighbours.
 APPROXIMATE_REACH = 0.4
@@ -32,6 +32,8 @@ MOST_CHILDREN = 512
 _CROWDED = 8
 _SAMPLED_PER_CHILD = 32
 _LANE_ROWS = 8_192
+# From this far out all members are equally distant to the last digit, and further out the squares would overflow.
+_FARTHEST = 1e100
 
 
 class NeighbourIndex(NamedTuple):
@@ -63,13 +65,18 @@ class NeighbourIndex(NamedTuple):
             crowded = Summary(too_large.selectExpr("child AS cell", "size"))
         return cls(members.drop("gap"), reduce(DataFrame.union, tiers), len(tiers), k)
 
+    def stored_by_cell(self) -> Self:
+        """The same index with each cell's members side by side, so that a small search reads only what it visits."""
+        return self._replace(members=stage(self.members.repartitionByRange("cell").sortWithinPartitions("cell")))
+
     def search(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
         """For rows of ``id``, ``point`` and ``fold``: their ``neighbours`` outside that fold, nearest first.
 
         Each neighbour is a struct of ``distance``, ``id`` and ``label``. A ``reach`` below 1 skips the cells
         beyond that share of the radius, which makes the search approximate; distances stay true.
         """
-        queries = queries.selectExpr("'' AS cell", "id", "point", "fold", "0D AS radius")
+        point = f"transform(point, value -> IF(abs(value) > {_FARTHEST}, sign(value) * {_FARTHEST}, value)) AS point"
+        queries = queries.selectExpr("'' AS cell", "id", point, "fold", "0D AS radius")
         at_home = self._route(queries, partial(go_home, k=self.k))
         bounded = self._visit(at_home, measure_radius, queries.schema.simpleString()).withColumn("cell", F.lit(""))
 

@@ -50,4 +50,4 @@ def outline(
         summed = {fold: sum(each[fold] for each in sizes) for fold in left_out}
         return trimmed(sum(rows), np.concatenate(drawn), np.vstack(points), summed)
 
-    return Outline(*blocks.reduce(describe, merge))
+    return Outline(*blocks.reduce(describe, merge, 8 * sample_rows * blocks.width))

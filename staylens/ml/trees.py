@@ -1,4 +1,4 @@
-"""What forests and boosted trees share: binned features, and sending rows down a tree."""
+"""What forests and boosted trees share: sending rows down a tree."""
 
 import numpy as np
 
@@ -6,27 +6,6 @@ import numpy as np
 # follows the left one. A row goes left when its ``feature`` is at or below the ``threshold``.
 Tree = dict[str, np.ndarray]
 
-SAMPLED_PER_BIN = 32
-
-
-def learn_bins(sample: np.ndarray, bins: int) -> list[np.ndarray]:
-    """Each feature's upper bin edges, which are its candidate thresholds."""
-    if not 2 <= bins <= 256:
-        raise ValueError("There must be between 2 and 256 bins.")
-
-    def edges(values: np.ndarray) -> np.ndarray:
-        distinct = np.unique(values)
-        if len(distinct) > bins:
-            return np.unique(np.quantile(values, np.arange(1, bins) / bins, method="lower"))
-        # A flag too rare for the sample looks constant. Its one edge still parts it in the full table.
-        return (distinct[:-1] + distinct[1:]) / 2 if len(distinct) > 1 else np.where(distinct == 1, 0.5, distinct)
-
-    return [edges(values) for values in sample.T]
-
-
-def to_bins(points: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
-    return np.column_stack([np.searchsorted(cuts, values).astype(np.uint8) for cuts, values in zip(edges, points.T)])
-
 
 def walk(tree: Tree, rows: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
     """The leaf that each row of the matrix reaches from ``start``: one node, one per row, or a column of several."""

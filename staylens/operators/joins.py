@@ -21,6 +21,7 @@ _HOT_KEYS = 1_000
 _SAMPLED_PER_TASK = 200
 
 _LANES_PER_TASK = 16
+_LISTED_KEYS = 2_000
 
 
 def join_on_key(
@@ -88,6 +89,12 @@ class Summary:
         summed = pc.sum(self._head[column]).as_py() if self.is_small else self.frame.agg(F.sum(column)).first()[0]
         return summed or 0
 
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """If the summary has few keys, filter ``rows`` by them, which lets a table stored by key skip the rest."""
+        if not self.is_small or self._head.num_rows > _LISTED_KEYS:
+            return rows
+        return rows.where(F.col(key).isin(self._head[key].unique().to_pylist()))
+
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Add the summary's columns to ``rows``. Without keys its only row is added as constants."""
         if not on:
@@ -107,13 +114,15 @@ def cogroup_in_lanes(
     meet: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
     lane_rows: int,
+    weight: str = "1",
 ) -> DataFrame:
     """Call ``meet(visitors, hosts)`` for each key, where a key has few hosts but any number of visitors.
 
     The visitors of a busy key are cut into lanes of about ``lane_rows``, each with its own copy of the hosts.
+    ``weight`` is the number of rows that a visitor stands for. Hosts that nobody visits are not shuffled.
     """
     visitors = materialise(visitors)
-    sizes = visitors.groupBy(*on).agg(F.count("*").alias("_visitors"))
+    sizes = visitors.groupBy(*on).agg(F.sum(F.expr(weight)).alias("_visitors"))
     lanes = Summary(sizes.selectExpr("*", f"int(ceil(_visitors / {lane_rows})) AS _lanes"))
     tasks = task_count(visitors.sparkSession, lanes.total("_visitors"), _LANES_PER_TASK * lane_rows)
 
@@ -122,7 +131,7 @@ def cogroup_in_lanes(
         return laned.repartition(tasks, *on, "_lane").groupBy(*on, "_lane")
 
     visiting = in_lanes(visitors, f"int(pmod(xxhash64({quoted(visitor_id)}), _lanes))")
-    together = visiting.cogroup(in_lanes(hosts, "explode(sequence(0, _lanes - 1))"))
+    together = visiting.cogroup(in_lanes(lanes.narrow(hosts, on[0]), "explode(sequence(0, _lanes - 1))"))
     return together.applyInArrow(lambda left, right: meet(left.drop("_lane"), right.drop("_lane")), schema)
 
 

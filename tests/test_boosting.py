@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
 
+from staylens.ml.bins import learn_bins
 from staylens.ml.blocks import Blocks
 from staylens.ml.boosting import BoostedTreesClassifier, LeafwiseTreesClassifier, scans
+from staylens.ml.forest import ForestClassifier
 from tests.support import column_by_key, made_up_points, training_rows
 
 
@@ -72,14 +74,50 @@ def test_leaf_limited_trees_match_splitting_one_leaf_at_a_time(sample):
         (LeafwiseTreesClassifier(rounds=3, leaves=5), [{}, {"min_leaf_rows": 21}, {"min_leaf_rows": 90}]),
     ],
 )
-def test_partitioned_rows_give_the_same_trees_as_replicated_ones(spark, sample, classifier, candidates, monkeypatch):
-    monkeypatch.setattr(scans, "_TREES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(scans, "_FITS_PER_SCAN", 4)
+def test_trees_do_not_depend_on_how_rows_fits_and_scans_are_divided(spark, sample, classifier, candidates, monkeypatch):
     points, labels, rows = sample
-    reshuffled = training_rows(spark, points, labels, partitions=5)
-    by_scans = classifier.using(replicate_bytes=0).score_out_of_fold(reshuffled, candidates, 3)
-    on_replicas = classifier.score_out_of_fold(rows, candidates, 3)
-    np.testing.assert_array_equal(column_by_key(by_scans, "scores"), column_by_key(on_replicas, "scores"))
+    undivided = column_by_key(classifier.score_out_of_fold(rows, candidates, 3), "scores")
+    limits = {"_SMALLEST_GROUP": 3, "_SUMS_PER_SCAN": 1_000, "_RECENT_TREES_PER_FIT": 0, "_FEWEST_RECENT_TREES": 2}
+    for name, limit in limits.items():
+        monkeypatch.setattr(scans, name, limit)
+    monkeypatch.setattr("staylens.ml.boosting.classifier._LOT_BYTES", 1)
+    divided = classifier.score_out_of_fold(training_rows(spark, points, labels, partitions=5), candidates, 3)
+    np.testing.assert_array_equal(column_by_key(divided, "scores"), undivided)
+
+
+def test_no_task_holds_all_training_rows(sample, monkeypatch):
+    scan, largest = Blocks.reduce, []
+
+    def measured_scan(blocks, *arguments):
+        largest.append(scan(blocks, lambda block: len(block["lot"]), max))
+        assert blocks.frame.rdd.getNumPartitions() > 1
+        return scan(blocks, *arguments)
+
+    monkeypatch.setattr(Blocks, "reduce", measured_scan)
+    BoostedTreesClassifier(rounds=1, max_depth=2).fit(sample[2])
+    assert 0 < max(largest) < 0.7 * len(sample[0])
+
+
+def test_thresholds_come_from_all_rows_so_a_rare_number_is_cut_where_it_matters(spark):
+    values = np.zeros((120_000, 1))
+    values[:199, 0] = np.arange(5, 1_000, 5)
+    rows = training_rows(spark, values, values[:, 0] > 500)
+    for classifier in (BoostedTreesClassifier(rounds=1, max_depth=1), ForestClassifier(trees=3)):
+        scored = classifier.fit(rows).transform(rows.where("features[0] > 0"))
+        assert abs((column_by_key(scored, "probability") > 0.5).sum() - 99) <= 2
+
+
+def test_bins_are_even_whatever_the_partitioning_and_a_heavy_value_has_its_own(spark):
+    values = np.random.default_rng(0).normal(size=(30_000, 1))
+    values[:10_000] = 0.25
+    found = []
+    for partitions in (1, 7):
+        rows = training_rows(spark, values, values[:, 0] > 0, partitions).selectExpr("features AS points")
+        with Blocks.of(rows) as blocks:
+            found += learn_bins(blocks, 64)
+    np.testing.assert_array_equal(*found)
+    *others, heaviest = np.sort(np.bincount(np.searchsorted(found[0], values[:, 0])))
+    assert len(others) > 60 and max(others) < 600 and heaviest < 10_200
 
 
 @pytest.mark.parametrize(
@@ -108,7 +146,7 @@ def test_losing_the_cached_margins_does_not_change_the_trees(spark, sample, monk
     classifier = BoostedTreesClassifier(rounds=3, max_depth=1, row_share=0.8)
     expected = classifier.fit(sample[2])["trees"]
     monkeypatch.setattr(Blocks, "reduce", scan_after_loss)
-    assert classifier.using(replicate_bytes=0).fit(sample[2])["trees"] == expected
+    assert classifier.fit(sample[2])["trees"] == expected
 
 
 def test_each_kind_of_sampling_changes_the_trees_but_row_share_needs_bagging(sample):

@@ -56,12 +56,13 @@ def test_the_forest_is_the_same_however_it_is_grown_stored_and_applied(spark, sa
 
     in_pieces = classifier.using(subtree_rows=150).fit(training_rows(spark, points, labels, 2))
     assert in_pieces.tables["pieces"].count() > 4 * 4
+    assert "binary" not in in_pieces.tables["pieces"].schema.simpleString()
     save_model(in_pieces, str(tmp_path))
     reloaded = load_model(spark, str(tmp_path)).transform(gappy)
     np.testing.assert_array_equal(column_by_key(reloaded, "probability"), expected)
 
-    for module in ("classifier", "model"):
-        monkeypatch.setattr(f"staylens.ml.forest.{module}.CROWN_BYTES", 1)
+    monkeypatch.setattr("staylens.ml.forest.model._SHUFFLED_BYTES_PER_CORE", points.size)
+    monkeypatch.setattr("staylens.ml.forest.model._ROWS_PER_BUNDLE", 128)
     for model in (in_pieces, classifier.fit(rows)):
         joined = model.using(broadcast_bytes=0).transform(gappy)
         np.testing.assert_array_equal(column_by_key(joined, "probability"), expected)

@@ -47,10 +47,20 @@ def test_votes_and_that_an_identical_row_votes_alone(line):
     assert sorted(tuples(voted.select(KEY, "plain", "near"))) == expected
 
 
-def test_absurd_numbers_in_one_query_do_not_stop_the_others(spark, line):
+def test_absurd_numbers_get_a_vote_and_do_not_stop_the_others(spark, line):
     queries = training_rows(spark, np.array([[6.0], [1e12], [1e200], [np.inf]]), np.zeros(4, bool), partitions=1)
     scored = NeighboursClassifier(neighbours=2).fit(line[0]).transform(queries)
-    assert sorted(tuples(scored.select(KEY, "probability"))) == [(0, 0.5), (1, 0.5), (2, None), (3, None)]
+    assert sorted(tuples(scored.select(KEY, "probability"))) == [(0, 0.5), (1, 0.5), (2, 0.5), (3, 0.5)]
+
+
+def test_a_small_search_asks_the_stored_members_for_its_own_cell_only(spark):
+    points = np.column_stack([np.arange(400) // 100 * 1_000, np.arange(400) % 100]).astype(float)
+    rows = as_points(training_rows(spark, points, points[:, 1] > 50), KEY, "features", F.col("fold"), LABEL)
+    index = NeighbourIndex.build(rows, k=2, cell_rows=100).stored_by_cell()
+    found = index.search(rows.where("id = 150"))
+    assert index.cells.count() == 4
+    assert "EqualTo(cell," in found._jdf.queryExecution().executedPlan().toString()
+    assert [neighbour.id for neighbour in found.first().neighbours] == [149, 151]
 
 
 def test_approximate_neighbours_are_nearly_all_true_ones(spark, data):
