@@ -17,14 +17,17 @@ from staylens.streaming.segments import track_segments
 JOBS = (
     cleaning.clean_export,
     cleaning.clean_archives,
+    cleaning.clean_raw_files,
     cleaning.list_export_faults,
     cleaning.upsert_customers,
     profiling.profile_customers,
+    profiling.encode_dummies,
     segmentation.segment_customers,
     training.train_from_export,
     training.train_stack,
     training.tune_classifier,
     training.tune_and_stack,
+    training.refresh_model,
     evaluation.evaluate_scores,
     scoring.build_requests,
     scoring.score_customers,

@@ -6,6 +6,7 @@ from staylens.functions.sql import quoted
 
 _INTEGER = r"r'\A-?[0-9]+\z'"
 _PLAIN_DECIMAL = r"r'\A-?[0-9]+(\.[0-9]+)?\z'"
+_NUMBER = r"r'\A[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z'"
 
 
 class Parsed(NamedTuple):
@@ -43,8 +44,13 @@ def decimal(name: str) -> Parsed:
     return Parsed(f"({quoted(name)} RLIKE {_PLAIN_DECIMAL})", f"try_cast({quoted(name)} AS DOUBLE)")
 
 
+def number(name: str) -> Parsed:
+    """A number as programs print it, perhaps with a sign or an exponent."""
+    return Parsed(f"({quoted(name)} RLIKE {_NUMBER})", f"try_cast({quoted(name)} AS DOUBLE)")
+
+
 def amount(name: str) -> Parsed:
     """A decimal, or 0 for the single space that billing writes before the first invoice."""
     is_blank = f"{quoted(name)} = ' '"
-    number = decimal(name)
-    return Parsed(f"({is_blank} OR {number.is_valid})", f"IF({is_blank}, 0D, {number.value})")
+    plain = decimal(name)
+    return Parsed(f"({is_blank} OR {plain.is_valid})", f"IF({is_blank}, 0D, {plain.value})")

@@ -13,7 +13,8 @@ def sigmoid(log_odds: Column) -> Column:
 
 
 def predicts_leaving(probability: str, threshold: float = DECISION_THRESHOLD) -> Column:
-    return F.col(probability) > threshold
+    """Null without a probability. Spark takes NaN for the greatest of all numbers, so that is ruled out first."""
+    return F.when(~F.isnan(probability), F.col(probability) > threshold)
 
 
 def two_sided_p_value(z: Column) -> Column:

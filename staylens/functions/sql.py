@@ -4,6 +4,7 @@ Expressions that repeat over dozens of columns are written as text: Spark parses
 every ``Column`` operator is a separate trip to the JVM.
 """
 
+import math
 from collections.abc import Iterable
 
 
@@ -20,6 +21,8 @@ def text(value: str) -> str:
 
 def double(value: float) -> str:
     """A finite double constant, exact to the last bit."""
+    if not math.isfinite(value):
+        raise ValueError(f"Expected a finite number, not {value}.")
     return f"({float(value)!r}D)"
 
 

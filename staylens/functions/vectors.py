@@ -70,6 +70,11 @@ def centre_distances(vectors: Column | str, centres: np.ndarray) -> Column:
     """
 
     def distances(points: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.column_stack([np.square(points - centre).sum(axis=1) for centre in centres]))
+        with np.errstate(over="ignore"):
+            found = np.sqrt(np.column_stack([np.square(points - centre).sum(axis=1) for centre in centres]))
+        # The squares of huge numbers overflow although their distances do not.
+        point, centre = np.isinf(found).nonzero()
+        found[point, centre] = np.hypot.reduce(points[point] - centres[centre], axis=1, initial=0)
+        return found
 
     return vector_function(distances, returns_vector=True)(vectors)

@@ -20,6 +20,10 @@ from staylens.storage import materialise, write_file
 NO_FOLD = -1
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit reached its limit of passes before it settled."""
+
+
 class Setting(Param):
     """A Spark ML parameter that is named by its attribute and declares its own default."""
 

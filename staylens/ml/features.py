@@ -1,5 +1,7 @@
 """From typed columns to named feature vectors."""
 
+import itertools
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,8 +18,12 @@ from staylens.ml.kmeans import SEGMENTS, KMeans, KMeansModel
 from staylens.operators.columns import BINARY, CATEGORICAL, NUMERIC, columns_with_role, melt, require_columns
 from staylens.schema import ADDONS, KEY, LABEL, SEED
 
-# Every level widens every row. A vocabulary beyond this is an identifier or free text, not a category.
-MOST_LEVELS = 5_000
+# A vocabulary beyond this size is searched as one constant, since code generated for each level would be too large.
+_SPELT_OUT_LEVELS = 64
+# Features stop here, which leaves weighted sums and distances room to stay finite.
+_LARGEST_VALUE = 1e300
+# Multiplying by this power of two is exact, and brings the square of any finite number within range.
+_SHRINK = 2.0**-600
 
 
 class Feature(NamedTuple):
@@ -43,22 +49,53 @@ class Feature(NamedTuple):
 
 def learn_scales(rows: DataFrame, numbers: Sequence[str]) -> list[Feature]:
     """Standardised features from each column's mean and population deviation; a constant column is only centred."""
-    figures = (f"struct(avg(double({n})), IF(min({n}) < max({n}), stddev_pop({n}), 1D))" for n in map(quoted, numbers))
-    learned = rows.selectExpr(*figures).first() if numbers else []
-    return [Feature(name, None, mean or 0.0, deviation or 1.0) for name, (mean, deviation) in zip(numbers, learned)]
+
+    def figures(name: str) -> str:
+        plain, shrunk = f"double({quoted(name)})", f"{quoted(name)} * {double(_SHRINK)}"
+        moments = ", ".join(f"avg({value}), stddev_pop({value})" for value in (plain, shrunk))
+        return f"struct(min({plain}) < max({plain}), {moments})"
+
+    def feature(name: str, varies: bool | None, *moments: float | None) -> Feature:
+        mean, deviation, *shrunk = (moment or 0.0 for moment in moments)
+        if not math.isfinite(mean + deviation):
+            mean, deviation = (moment / _SHRINK for moment in shrunk)
+        return Feature(name, None, mean, deviation if varies and deviation else 1.0)
+
+    learned = rows.selectExpr(*map(figures, numbers)).first() if numbers else []
+    return [feature(name, *found) for name, found in zip(numbers, learned)]
 
 
 def learn_levels(rows: DataFrame, categories: Sequence[str]) -> list[Feature]:
     """An indicator for every non-null level, in the order of the columns and then by code point."""
     if not categories:
         return []
-    found = melt(rows, categories, "STRING").where("value IS NOT NULL").distinct().take(MOST_LEVELS + 1)
-    if len(found) > MOST_LEVELS:
-        raise ValueError(f"{', '.join(categories)} have over {MOST_LEVELS} levels; leave out columns of free text.")
+    found = melt(rows, categories, "STRING").where("value IS NOT NULL").distinct().collect()
     levels = (Feature(column, level) for column, level in found)
     return sorted(levels, key=lambda feature: (categories.index(feature.column), feature.level))
 
 
+def _vector_sql(features: Sequence[Feature], unbounded: Sequence[str]) -> str:
+    """The features as one array. Those of the ``unbounded`` columns are kept finite."""
+
+    def entry(feature: Feature) -> str:
+        limit = double(_LARGEST_VALUE)
+        return f"least(greatest({feature.sql}, -{limit}), {limit})" if feature.column in unbounded else feature.sql
+
+    def vocabulary(feature: Feature) -> str | None:
+        return feature.column if feature.level is not None and (feature.mean, feature.deviation) == (0, 1) else None
+
+    parts = []
+    for column, run in itertools.groupby(features, vocabulary):
+        run = list(run)
+        if column and len(run) > _SPELT_OUT_LEVELS:
+            place = f"int(array_position(array({', '.join(text(each.level) for each in run)}), {quoted(column)}))"
+            indicators = f"array_insert(array_repeat(0D, {len(run) - 1}), greatest(_place, 1), double(_place > 0))"
+            parts.append(f"transform(array({place}), _place -> {indicators})[0]")
+        else:
+            parts.append(f"array({', '.join(map(entry, run))})")
+    return f"CAST(concat({', '.join(parts) or 'array()'}) AS ARRAY<DOUBLE>)"
+
+
 class ColumnEncoderModel(Stage, Model):
     """Adds one double column per learned feature."""
 
@@ -84,8 +121,17 @@ class StandardScaler(Stage, Estimator):
 
 
 def with_dummies(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Add a 0/1 column ``<column>_<level>`` for every level found, for exploring; models use ``OneHotEncoder``."""
-    return ColumnEncoderModel(features=learn_levels(rows, categories)).transform(rows)
+    """Add a 0/1 column ``<column>_<level>`` for every level found, for exploring; models use ``OneHotEncoder``.
+
+    Column names ignore case, so a name that is taken in any spelling gets the ending ``_2``, ``_3`` and so on.
+    """
+    taken, added = {name.casefold() for name in rows.columns}, []
+    for feature in learn_levels(rows, categories):
+        choices = itertools.chain([feature.name], (f"{feature.name}_{number}" for number in itertools.count(2)))
+        name = next(choice for choice in choices if choice.casefold() not in taken)
+        taken.add(name.casefold())
+        added.append(f"tinyint({feature.sql}) AS {quoted(name)}")
+    return rows.selectExpr("*", *added)
 
 
 class FeatureModel(Stage, Model):
@@ -120,7 +166,7 @@ class FeatureModel(Stage, Model):
     def _transform(self, rows: DataFrame) -> DataFrame:
         output = self["output_col"]
         sources = dict.fromkeys(feature.column for feature in self.base_features)
-        values = ", ".join(feature.sql for feature in self.base_features)
+        vector = _vector_sql(self.base_features, [name for name, kind in rows.dtypes if kind == "double"])
         parts = [F.col(output)]
         if self["counted"]:
             parts.append(F.array(count_true(self["counted"]).cast("double")))
@@ -128,7 +174,7 @@ class FeatureModel(Stage, Model):
             parts.append(centre_distances(output, np.array(self["centres"])))
         return (
             require_columns(rows, sources)
-            .withColumn(output, F.expr(f"IF({all_filled(sources)}, CAST(array({values}) AS ARRAY<DOUBLE>), NULL)"))
+            .withColumn(output, F.expr(f"IF({all_filled(sources)}, {vector}, NULL)"))
             .withColumn(output, named(F.concat(*parts), output, self.names))
         )
 

@@ -4,6 +4,7 @@ One scan advances any number of clusterings, so a sweep over k costs about as ma
 Unlike MLlib's k-means it can also start from given centres, which keeps the segments' numbers stable.
 """
 
+import warnings
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.vectors import centre_distances, having_vector
-from staylens.ml.base import Setting, Stage
+from staylens.ml.base import ConvergenceWarning, Setting, Stage
 from staylens.ml.blocks import Blocks
 from staylens.ml.draws import uniform
 from staylens.ml.outline import outline
@@ -22,12 +23,13 @@ from staylens.schema import KEY, SEED
 SEGMENTS = 8
 # A fit ends when moving the centres would lower the loss by less than this share.
 TOLERANCE = 1e-4
-MOST_PASSES = 30
+MOST_PASSES = 100
 
 _TYPICAL_ROWS = 256
 _SEEDING_ROWS = 2048
 _SEEDING_RESTARTS = 3
 _SEEDING_STEPS = 10
+_LARGEST_SQUARABLE = 1e150
 
 
 class Clustering(NamedTuple):
@@ -136,13 +138,23 @@ def lloyd(blocks: Blocks, starts: Sequence[np.ndarray], passes: int, tolerance:
 
 
 def fit_clusterings(
-    rows: DataFrame, ks: Sequence[int], features: str = "features", key: str = KEY, seed: int = SEED
+    rows: DataFrame,
+    ks: Sequence[int],
+    features: str = "features",
+    key: str = KEY,
+    seed: int = SEED,
+    most_passes: int = MOST_PASSES,
 ) -> list[Clustering]:
-    """One converged clustering of the non-null vectors for every k."""
+    """One clustering of the non-null vectors for every k. Warns of those that ``most_passes`` do not settle."""
     points = rows.select(F.col(features).alias("points"), F.xxhash64(key, F.lit(seed)).alias("lot"))
     with Blocks.of(having_vector(points, "points")) as blocks:
         sample, weights = _seeding_sample(blocks)
-        return lloyd(blocks, [starting_centres(sample, weights, k, seed) for k in ks], MOST_PASSES, TOLERANCE)
+        if not (largest := np.abs(sample).max()) < _LARGEST_SQUARABLE:
+            raise ValueError(f"A feature value of {largest:g} is too large to cluster; standardise the numbers first.")
+        fitted = lloyd(blocks, [starting_centres(sample, weights, k, seed) for k in ks], most_passes, TOLERANCE)
+    if moving := [k for k, clustering in zip(ks, fitted) if not clustering.is_settled(TOLERANCE)]:
+        warnings.warn(f"K-means has not converged in {most_passes} passes for k in {moving}.", ConvergenceWarning, 2)
+    return fitted
 
 
 def refine_centres(rows: DataFrame, centres: np.ndarray, passes: int, features: str = "features") -> Clustering:
@@ -176,7 +188,9 @@ class KMeans(Stage, Estimator):
     key_col = Setting(KEY, "unique column from which the seeding sample is drawn")
     k = Setting(SEGMENTS, "number of centres")
     seed = Setting(SEED, "seed of the first centres")
+    most_passes = Setting(MOST_PASSES, "scans after which an unsettled fit ends with a warning")
 
     def _fit(self, rows: DataFrame) -> KMeansModel:
-        (fitted,) = fit_clusterings(rows, [self["k"]], self["features_col"], self["key_col"], self["seed"])
+        settings = (self[name] for name in ("features_col", "key_col", "seed", "most_passes"))
+        (fitted,) = fit_clusterings(rows, [self["k"]], *settings)
         return KMeansModel(features_col=self["features_col"], centres=fitted.means.tolist())

@@ -2,27 +2,33 @@
 
 Customer features are few and strongly collinear. Gradient methods such as MLlib's need hundreds of scans
 for each fit on them; Newton's method needs about six, and each scan serves every candidate and fold.
+Its Hessian grows with the square of the features, so very wide vectors go to MLlib in sparse form, for the same minimum.
 """
 
 import itertools
+import warnings
 from typing import NamedTuple, Self
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.probability import sigmoid
 from staylens.functions.sql import double, quoted
-from staylens.functions.vectors import feature_names, vector_function
-from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
+from staylens.functions.vectors import as_mllib_vector, feature_names, vector_function
+from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, ConvergenceWarning, Setting
 from staylens.ml.blocks import Block, Blocks
 from staylens.ml.outline import Outline, outline
+from staylens.storage import materialise
 
 INTERCEPT = "intercept"
 
-_MOST_PASSES = 100
+_WIDEST_DENSE = 400
 # A fit ends with the step that promises less than this share of the objective.
 _TOLERANCE = 1e-10
+_SPARSE_TOLERANCE = 1e-6
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -56,8 +62,10 @@ def _derivatives(block: Block, trials: list[tuple[_Problem, np.ndarray]]) -> np.
     return np.array(rows)
 
 
-def _minimise_quadratic(hessian: np.ndarray, linear: np.ndarray, l1: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The minimum of w'Hw / 2 + linear'w + l1'|w|, by feature-sign search (Lee et al., 2007)."""
+def _minimise_quadratic(
+    hessian: np.ndarray, linear: np.ndarray, l1: np.ndarray, start: np.ndarray
+) -> tuple[np.ndarray, bool]:
+    """Minimise w'Hw / 2 + linear'w + l1'|w| by feature-sign search (Lee et al., 2007); tells whether that ended."""
     weights = start.copy()
     signs = np.sign(start)
     penalised = l1 > 0
@@ -75,9 +83,9 @@ def _minimise_quadratic(hessian: np.ndarray, linear: np.ndarray, l1: np.ndarray,
         weights, slope = target, hessian @ target + linear
         pull = np.where(free, 0, np.abs(slope) - l1 * (1 + 1e-7))
         if pull.max() <= 0:
-            break
+            return weights, True
         signs[pull.argmax()] = -np.sign(slope[pull.argmax()])
-    return weights
+    return weights, False
 
 
 class _Newton:
@@ -102,22 +110,46 @@ class _Newton:
         hessian = derivatives[size + 1 :].reshape(size, size)
         # Indicators sum to one, so without a ridge the Hessian is singular. Damping moves no fixed point.
         hessian = hessian + np.diag(self._l2 + 1e-11 * hessian.diagonal() + 1e-9)
-        self.trial = _minimise_quadratic(hessian, gradient - hessian @ weights, self._l1, weights)
+        self.trial, is_minimum = _minimise_quadratic(hessian, gradient - hessian @ weights, self._l1, weights)
         promised = gradient @ (weights - self.trial) + self._l1 @ (np.abs(weights) - np.abs(self.trial))
-        self.is_done = promised <= _TOLERANCE * max(objective, 1)
+        self.is_done = is_minimum and promised <= _TOLERANCE * max(objective, 1)
 
 
-def _solve(blocks: Blocks, problems: list[_Problem], width: int) -> np.ndarray:
+def _solve(blocks: Blocks, problems: list[_Problem], width: int, most_passes: int) -> list[tuple[np.ndarray, bool]]:
+    """Each problem's weights, and whether they have converged."""
     solvers = [_Newton(problem, width) for problem in problems]
-    for _ in range(_MOST_PASSES):
+    for _ in range(most_passes):
         busy = [solver for solver in solvers if not solver.is_done]
         if not busy:
             break
         trials = [(solver.problem, solver.trial) for solver in busy]
-        sums = blocks.reduce(lambda block: _derivatives(block, trials))
+        sums = blocks.reduce(lambda block: _derivatives(block, trials), summary_bytes=8 * len(busy) * width**2)
         for solver, derivatives in zip(busy, sums):
             solver.advance(derivatives)
-    return np.array([solver.trial for solver in solvers])
+    return [(solver.trial, solver.is_done) for solver in solvers]
+
+
+def _solve_sparse(rows: DataFrame, problems: list[_Problem], most_passes: int) -> list[tuple[np.ndarray, bool]]:
+    """Like ``_solve``, by MLlib's quasi-Newton method, which needs memory only in proportion to the features."""
+    compress = VectorAssembler(inputCols=["points"], outputCol="features")
+    sparse = materialise(compress.transform(as_mllib_vector(rows, "points")).select("features", "label", "fold"))
+
+    def solve(problem: _Problem) -> tuple[np.ndarray, bool]:
+        stayer, leaver = map(double, problem.class_weights)
+        used = sparse.where(F.col("fold") != problem.left_out).selectExpr(
+            "features", "double(label) AS label", f"IF(label, {leaver}, {stayer}) AS weight"
+        )
+        fitted = LogisticRegression(
+            regParam=1 / used.agg(F.sum("weight")).first()[0],
+            elasticNetParam=problem.l1,
+            standardization=False,
+            weightCol="weight",
+            maxIter=most_passes,
+            tol=_SPARSE_TOLERANCE,
+        ).fit(used)
+        return np.append(fitted.coefficients.toArray(), fitted.intercept), fitted.summary.totalIterations < most_passes
+
+    return list(map(solve, problems))
 
 
 class LogisticModel(ClassifierModel):
@@ -133,6 +165,9 @@ class LogisticModel(ClassifierModel):
     def _transform(self, rows: DataFrame) -> DataFrame:
         vector = quoted(self["features_col"])
         products = [f"{double(weight)} * {vector}[{index}]" for index, weight in enumerate(self["weights"])]
+        if len(products) > _WIDEST_DENSE:
+            terms = f"zip_with(array({', '.join(map(double, self['weights']))}), {vector}, (_w, _x) -> _w * _x)"
+            products = [f"aggregate({terms}, 0D, (_sum, _term) -> _sum + _term)"]
         log_odds = F.expr(" + ".join([double(self["intercept"]), *products]))
         return rows.withColumn(self["probability_col"], sigmoid(log_odds))
 
@@ -143,6 +178,7 @@ class LogisticClassifier(Classifier):
     c = Setting(1.0, "weight of the loss against the penalty")
     l1_ratio = Setting(0.0, "share of the penalty on absolute weights: 0 is ridge and 1 is lasso")
     weighting = Setting("balanced", "class weights: balanced, ratio or none")
+    most_passes = Setting(500, "steps after which an unsettled fit ends with a warning")
 
     def _fit_all(self, rows: DataFrame) -> LogisticModel:
         fitted, count = self._fit_many(rows, [self], [NO_FOLD])
@@ -166,11 +202,20 @@ class LogisticClassifier(Classifier):
 
     def _fit_many(self, rows: DataFrame, variants: list[Self], left_out: list[int]) -> tuple[np.ndarray, int]:
         """The weights, indexed by left-out fold, variant and feature; and the number of rows."""
-        with Blocks.of(rows.select(*self._training_columns())) as blocks:
+        training = rows.select(*self._training_columns())
+        is_wide = len(feature_names(rows, self["features_col"])) > _WIDEST_DENSE
+        with Blocks.of(training.withColumn("points", F.lit([0.0])) if is_wide else training) as blocks:
             seen = outline(blocks, 1, left_out)
             problems = [variant._problem(seen, fold) for fold in left_out for variant in variants]
-            weights = _solve(blocks, problems, width=seen.sample.shape[1])
-        return weights.reshape(len(left_out), len(variants), -1), seen.rows
+            if is_wide:
+                solved = _solve_sparse(training, problems, self["most_passes"])
+            else:
+                solved = _solve(blocks, problems, seen.sample.shape[1], self["most_passes"])
+        weights, converged = zip(*solved)
+        if unsettled := converged.count(False):
+            message = f"{unsettled} logistic fits have not converged in {self['most_passes']} passes."
+            warnings.warn(message, ConvergenceWarning, 2)
+        return np.reshape(weights, (len(left_out), len(variants), -1)), seen.rows
 
     def _problem(self, seen: Outline, left_out: int) -> _Problem:
         class_weights = self["c"] * seen.class_weights(left_out, self["weighting"])

@@ -1,6 +1,6 @@
 """From raw billing lines to typed customers."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,15 +19,16 @@ class RawLines:
     """Raw customer lines, parted into the sound and the faulty.
 
     A value is faulty when it is present but does not parse, and so is a missing key. ``tenure`` and
-    ``monthly_charges`` may come typed, as in the billing export, or as text, as in an uploaded file.
+    ``monthly_charges`` may come typed, as in the billing export, or as text, as in an uploaded file, where
+    ``charge`` parses it.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, charge: Callable[[str], parsing.Parsed] = parsing.decimal):
         self.lines = require_columns(lines, CUSTOMER_COLUMNS)
         textual = columns_with_role(lines, CATEGORICAL)
         parsers = dict.fromkeys(CATEGORIES, parsing.category) | dict.fromkeys([*FLAGS, LABEL], parsing.yes_no)
         parsers |= {"senior_citizen": parsing.one_zero, "total_charges": parsing.amount}
-        numbers = {"tenure": parsing.integer, "monthly_charges": parsing.decimal}
+        numbers = {"tenure": parsing.integer, "monthly_charges": charge}
         parsers |= {name: parser for name, parser in numbers.items() if name in textual}
 
         self._values = {name: parser(name).value for name, parser in parsers.items()}

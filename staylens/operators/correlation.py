@@ -7,9 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staylens.functions.sql import double, quoted
+from staylens.functions.sql import double, quoted, text
 from staylens.functions.vectors import to_matrix
 from staylens.operators.columns import drop_missing, melt
+from staylens.operators.ranking import rank_groups
+from staylens.storage import materialise
 
 
 def target_correlations(rows: DataFrame, names: Sequence[str], label: str) -> DataFrame:
@@ -45,6 +47,46 @@ def level_correlations(rows: DataFrame, categories: Sequence[str], label: str) -
     )
 
 
+def level_pair_correlations(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    """The rows of ``correlation_matrix`` for each level's indicator with every indicator and with the ``numbers``.
+
+    They follow from counts and sums by level, so no level is turned into a column and there may be any number.
+    """
+    values = [f"double({quoted(name)})" for name in numbers]
+    figures = (f"struct(count({x}), coalesce(avg({x}), 0D), IF(min({x}) < max({x}), stddev_pop({x}), 0D))" for x in values)
+    total, *overall = rows.selectExpr("double(count(*))", *figures).first()
+    held = ", ".join(f"concat({text(name)}, '_', {quoted(name)})" for name in categories)
+    centred = ", ".join(f"{value} - {double(mean)}" for value, (_, mean, _) in zip(values, overall))
+    listed = rows.selectExpr(f"array_compact(array({held})) AS levels", f"array({centred}) AS centred")
+    by_level = listed.withColumn("feature_a", F.explode("levels"))
+
+    sums = ", ".join(f"struct(count(centred[{at}]) AS n, sum(centred[{at}]) AS x)" for at in range(len(numbers)))
+    counted = by_level.groupBy("feature_a").agg(F.expr("double(count(*)) AS a"), F.expr(f"array({sums}) AS sums"))
+    levels = materialise(rank_groups(counted, ["feature_a"]))
+    together = by_level.withColumn("feature_b", F.explode("levels")).groupBy("feature_a", "feature_b").count()
+    n = double(total)
+    among_levels = (
+        levels.selectExpr("feature_a", "a", f"explode(sequence(1, {levels.count()})) AS rank_no")
+        .join(levels.selectExpr("rank_no", "feature_a AS feature_b", "a AS b"), "rank_no")
+        .join(together, ["feature_a", "feature_b"], "left")
+        .selectExpr(
+            "feature_a",
+            "feature_b",
+            f"bigint({n}) AS pairs",
+            f"try_divide({n} * coalesce(count, 0) - a * b, sqrt((a * ({n} - a)) * (b * ({n} - b)))) AS r",
+        )
+    )
+    if not numbers:
+        return among_levels
+    partners = (
+        f"struct({text(name)} AS feature_b, {pairs}L AS pairs, try_divide(sums[{at}].x, "
+        f"{double(deviation)} * sqrt(double(sums[{at}].n) * ({pairs}L - sums[{at}].n))) AS r)"
+        for at, (name, (pairs, _, deviation)) in enumerate(zip(numbers, overall))
+    )
+    with_numbers = levels.selectExpr("feature_a", f"inline(array({', '.join(partners)}))")
+    return among_levels.union(with_numbers).union(with_numbers.select("feature_b", "feature_a", "pairs", "r"))
+
+
 def correlation_matrix(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """``r`` and the number of ``pairs`` for every ordered pair of ``features``, given as name to SQL value.
 

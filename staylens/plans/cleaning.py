@@ -1,25 +1,68 @@
 """Jobs that turn raw billing data into the clean customer table."""
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from staylens.operators.cleaning import RawLines, merge_rows
-from staylens.operators.columns import require_columns
+from staylens.functions import parsing
+from staylens.functions.sql import quoted
+from staylens.ml.cleaner import TableCleaner
+from staylens.operators.cleaning import EXPORT_ORDER, RawLines, merge_rows
+from staylens.operators.columns import BINARY, columns_with_role, require_columns
+from staylens.operators.joins import latest_per_key
 from staylens.plans.reports import write_report
-from staylens.schema import CUSTOMER_COLUMNS, KEY
+from staylens.schema import CUSTOMER_COLUMNS, EXPORT_SCHEMA, KEY
+from staylens.session import map_concurrently
 from staylens.sources.archives import UnpackedArchives, read_archive_files
 from staylens.sources.csv_files import write_csv
+from staylens.sources.raw_files import read_raw_files
 from staylens.sources.tables import read_table, write_table
 
 
 def clean_export(spark: SparkSession, export: str, output: str) -> DataFrame:
     """Clean the billing export into typed CSV.
 
-    Writes ``clean``, with one row per sound line, and ``quarantine``, with the others and their reasons.
-    Returns the clean table as read back.
+    Writes ``clean``, with one row per sound line, ``customers``, with each customer's newest such line for
+    profiling and training, and ``quarantine``, with the other lines and their reasons. Returns ``clean`` as read back.
     """
     lines = RawLines(read_table(spark, export))
-    write_table(lines.rejected(), f"{output}/quarantine")
-    return write_csv(lines.accepted().replace("", None), f"{output}/clean")
+    order = [name for name in EXPORT_ORDER if name in lines.lines.columns]
+    accepted = lines.accepted(keep=order).replace("", None)
+    writes = [
+        lambda: write_csv(accepted.drop(*order), f"{output}/clean"),
+        lambda: write_csv(_newest(accepted, order).drop(*order), f"{output}/customers"),
+        lambda: write_table(lines.rejected(), f"{output}/quarantine"),
+    ]
+    return map_concurrently(spark, call, writes)[0]
+
+
+def clean_raw_files(
+    spark: SparkSession, files: str, key: str, output: str, mapping: dict | None = None, one_line_records: bool = False
+) -> DataFrame:
+    """Clean raw CSV and ZIP files that have their own header into one typed row per customer.
+
+    ``key`` names the files' customer column, and ``mapping`` renames others to those of the customer table. Further
+    columns are kept, as flags where all accepted lines show them to be such. A customer's newest line is the one
+    with the latest ``exported_at``, then the greatest ``line_id``, as far as the files have those.
+    Writes ``customers`` as CSV, and under ``quarantine`` the rejected lines and what could not be read.
+    """
+    raw = read_raw_files(spark, files, key, one_line_records)
+    names = [((mapping or {}) | {key: KEY}).get(name, name) for name in raw.lines.columns]
+    absent = [name for name in CUSTOMER_COLUMNS if name not in names]
+    if unmapped := [name for name in names if name.lower() in absent]:
+        raise ValueError(f"Map the columns {', '.join(unmapped)}: they differ from customer columns only in case.")
+    padded = raw.lines.toDF(*names).withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    lines = RawLines(padded, charge=parsing.number)
+    write_report(spark, f"{output}/quarantine", {"rejected_lines": lines.rejected, "unreadable": lambda: raw.unreadable})
+
+    order = [name for name in EXPORT_ORDER if name in names]
+    accepted = lines.accepted(keep=[quoted(name) for name in names if name not in CUSTOMER_COLUMNS]).drop(*absent)
+    typed = accepted.withColumns({name: F.col(name).try_cast(EXPORT_SCHEMA[name].dataType) for name in order})
+    cleaned = TableCleaner(keep_text=[*CUSTOMER_COLUMNS, *order], amounts=[]).fit(typed).transform(typed)
+    flags = columns_with_role(cleaned, BINARY)
+    flags_last = sorted(cleaned.columns, key=lambda name: name in flags)
+    return write_csv(_newest(cleaned, order).selectExpr(*map(quoted, flags_last)), f"{output}/customers")
 
 
 def list_export_faults(spark: SparkSession, export: str, output: str) -> DataFrame:
@@ -47,7 +90,18 @@ def upsert_customers(spark: SparkSession, export: str, table: str, quarantine: s
 
     The merged table is a new version, so a stopped run loses nothing, and a repeated one changes no value.
     """
+    return write_table(merge_export(spark, export, table, quarantine), table)
+
+
+def merge_export(spark: SparkSession, export: str, table: str, quarantine: str) -> DataFrame:
+    """The customer table with the export merged into it, after the faulty lines were written to ``quarantine``."""
     lines = RawLines(read_table(spark, export))
     stored = require_columns(read_table(spark, table), CUSTOMER_COLUMNS).select(*CUSTOMER_COLUMNS)
     write_table(lines.rejected(), quarantine)
-    return write_table(merge_rows(stored, lines.latest(), KEY), table)
+    return merge_rows(stored, lines.latest(), KEY)
+
+
+def _newest(lines: DataFrame, order: list[str]) -> DataFrame:
+    """One line per customer. The values decide where ``order`` does not, so that the choice is always the same."""
+    ranked = lines.withColumn("_lot", F.xxhash64(F.struct("*").cast("string")))
+    return latest_per_key(ranked, [KEY], [*order, "_lot"]).drop("_lot")

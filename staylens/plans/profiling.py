@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.customer import addon_count, charge_drift, is_premium, lifetime_average
 from staylens.functions.sql import quoted, text
-from staylens.ml.features import Feature, learn_levels
+from staylens.ml.features import with_dummies
 from staylens.operators.columns import (
     BINARY,
     CATEGORICAL,
@@ -19,18 +19,22 @@ from staylens.operators.columns import (
     role_of,
     with_descriptions,
 )
-from staylens.operators.correlation import correlation_matrix, level_correlations, target_correlations
+from staylens.operators.correlation import (
+    correlation_matrix,
+    level_correlations,
+    level_pair_correlations,
+    target_correlations,
+)
 from staylens.operators.counts import cross_counts, distinct_counts, joint_shares, value_counts
 from staylens.operators.density import density, joint_density, violin_stats
 from staylens.operators.evaluation import RankedScores
 from staylens.operators.quantiles import box_stats, outliers
 from staylens.operators.ranking import rank_groups
 from staylens.plans.reports import write_report
-from staylens.schema import CUSTOMER_SCHEMA, KEY, LABEL
-from staylens.sources.csv_files import read_csv
+from staylens.schema import KEY, LABEL
+from staylens.sources.customers import read_customers
 from staylens.sources.json_files import read_dictionary
-from staylens.sources.tables import small_table, write_table
-from staylens.storage import scratch_folder
+from staylens.sources.tables import read_table, small_table, write_table
 
 # Each service that other columns depend on, and the condition under which a customer lacks it.
 SERVICES = {"phone service": "NOT phone_service", "internet service": "internet_service = 'No'"}
@@ -142,9 +146,9 @@ def churn_correlations(customers: DataFrame) -> DataFrame:
 
 
 def feature_correlation_matrix(customers: DataFrame) -> DataFrame:
-    direct = map(Feature, attributes(customers, NUMERIC, BINARY))
-    features = [*direct, *learn_levels(customers, attributes(customers, CATEGORICAL))]
-    return correlation_matrix(customers, {feature.name: feature.sql for feature in features})
+    numbers, categories = attributes(customers, NUMERIC, BINARY), attributes(customers, CATEGORICAL)
+    among_numbers = correlation_matrix(customers, {name: quoted(name) for name in numbers})
+    return among_numbers.union(level_pair_correlations(customers, categories, numbers)) if categories else among_numbers
 
 
 def charge_drift_rank_test(customers: DataFrame) -> DataFrame:
@@ -173,10 +177,18 @@ REPORT_TABLES = (
 )
 
 
-def profile_customers(spark: SparkSession, clean_csv: str, dictionary: str, report: str) -> DataFrame:
+def profile_customers(
+    spark: SparkSession, clean_csv: str, dictionary: str, report: str, one_line_records: bool = False
+) -> DataFrame:
     """Write every table of the profile, each under its function's name, and return the column overview."""
-    # Each table reads a few columns, so one columnar copy is cheaper than parsing the CSV for all of them.
-    customers = write_table(read_csv(spark, clean_csv, CUSTOMER_SCHEMA), scratch_folder(spark))
+    customers = read_customers(spark, clean_csv, one_line_records)
     customers = with_descriptions(customers, read_dictionary(spark, dictionary))
     tables = {table.__name__: partial(table, customers) for table in REPORT_TABLES}
     return write_report(spark, report, tables)["column_overview"]
+
+
+def encode_dummies(spark: SparkSession, customers: str, output: str) -> DataFrame:
+    """Publish each customer's key, numbers and flags, with a 0/1 column for every level in place of the categories."""
+    table = read_table(spark, customers)
+    categories = attributes(table, CATEGORICAL)
+    return write_table(with_dummies(table, categories).drop(LABEL, *categories), output)

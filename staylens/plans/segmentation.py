@@ -13,11 +13,11 @@ from staylens.operators.counts import cross_counts, value_counts
 from staylens.operators.density import violin_stats
 from staylens.operators.selection import mark_elbows
 from staylens.plans.reports import write_report
-from staylens.schema import CATEGORIES, CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, FLAGS, KEY, LABEL, NUMBERS
+from staylens.schema import CATEGORIES, CUSTOMER_COLUMNS, FLAGS, KEY, LABEL, NUMBERS
 from staylens.session import spread
-from staylens.sources.csv_files import read_csv
+from staylens.sources.customers import read_customers
 from staylens.sources.tables import small_table, write_table
-from staylens.storage import materialise, scratch_folder
+from staylens.storage import temporary_tables
 
 SEGMENT_COUNTS = range(4, 27)
 
@@ -58,20 +58,21 @@ def segment_violins(assigned: DataFrame) -> DataFrame:
     return violin_stats(numbers, "value", ["column_name", "segment", LABEL])
 
 
-def segment_customers(spark: SparkSession, clean_csv: str, output: str) -> DataFrame:
+def segment_customers(spark: SparkSession, clean_csv: str, output: str, one_line_records: bool = False) -> DataFrame:
     """Choose the number of segments by the elbow rule, assign every complete customer and describe the segments.
 
     Writes ``loss_curve``, ``assignments``, ``churn_counts``, ``value_counts`` and ``violins``.
     """
-    customers = with_clustering_features(materialise(read_csv(spark, clean_csv, CUSTOMER_SCHEMA)))
+    customers = with_clustering_features(read_customers(spark, clean_csv, one_line_records))
     clusterings = fit_clusterings(customers, SEGMENT_COUNTS)
     k = write_table(loss_curve(spark, clusterings), f"{output}/loss_curve").where("is_elbow").first().k
     chosen = KMeansModel(centres=clusterings[SEGMENT_COUNTS.index(k)].means.tolist())
-    assigned = write_table(chosen.transform(customers).select(*CUSTOMER_COLUMNS, "segment"), scratch_folder(spark))
-    tables = {
-        "assignments": lambda: assigned.selectExpr(KEY, LABEL, f"{k} AS k", "segment"),
-        "churn_counts": lambda: segment_churn_counts(assigned),
-        "value_counts": lambda: segment_value_counts(assigned),
-        "violins": lambda: segment_violins(assigned),
-    }
-    return write_report(spark, output, tables)["assignments"]
+    with temporary_tables(spark) as store:
+        assigned = store(chosen.transform(customers).select(*CUSTOMER_COLUMNS, "segment"))
+        tables = {
+            "assignments": lambda: assigned.selectExpr(KEY, LABEL, f"{k} AS k", "segment"),
+            "churn_counts": lambda: segment_churn_counts(assigned),
+            "value_counts": lambda: segment_value_counts(assigned),
+            "violins": lambda: segment_violins(assigned),
+        }
+        return write_report(spark, output, tables)["assignments"]

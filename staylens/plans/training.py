@@ -16,15 +16,16 @@ from staylens.operators.cleaning import RawLines
 from staylens.operators.evaluation import RankedScores, with_decile
 from staylens.operators.sampling import in_holdout, with_folds
 from staylens.operators.selection import score_bands
+from staylens.plans.cleaning import merge_export
 from staylens.plans.evaluation import write_evaluation
 from staylens.plans.model_choices import BAND_SETTINGS, GRIDS, NEEDS_SCALING, classifiers
 from staylens.plans.reports import write_report
-from staylens.schema import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, KEY, LABEL
+from staylens.schema import CUSTOMER_COLUMNS, KEY, LABEL
 from staylens.session import map_concurrently, spread
-from staylens.sources.csv_files import read_csv
+from staylens.sources.customers import read_customers
 from staylens.sources.models import load_model, save_model
-from staylens.sources.tables import read_table, write_table
-from staylens.storage import materialise
+from staylens.sources.tables import read_table, small_table, write_table
+from staylens.storage import materialise, temporary_tables
 
 
 def labelled(customers: DataFrame) -> DataFrame:
@@ -37,9 +38,10 @@ def train_and_holdout(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable.where(~in_holdout(KEY)), usable.where(in_holdout(KEY))
 
 
-def training_matrix(train: DataFrame, features: FeatureModel) -> DataFrame:
-    """The key, label, ``fold`` and ``features`` of the training rows, computed once for many fits."""
-    return materialise(features.transform(spread(with_folds(train, KEY, LABEL))).select(KEY, LABEL, "fold", "features"))
+def training_matrix(train: DataFrame, *transforms: FeatureModel) -> DataFrame:
+    """The key, label, ``fold`` and each transform's vector of the training rows, computed once for many fits."""
+    rows = PipelineModel(list(transforms)).transform(spread(with_folds(train, KEY, LABEL)))
+    return materialise(rows.select(KEY, LABEL, "fold", *(transform["output_col"] for transform in transforms)))
 
 
 def fit_ridge_model(train: DataFrame) -> PipelineModel:
@@ -51,7 +53,7 @@ def search_and_save(
     name: str, features: FeatureModel, matrix: DataFrame, output: str, grid: Sequence[dict] | None = None
 ) -> Search:
     """Search a grid on a ``training_matrix`` and write what ``tune_classifier`` describes."""
-    search = grid_search(classifiers()[name], grid or GRIDS[name], matrix)
+    search = grid_search(classifiers()[name].using(features_col=features["output_col"]), grid or GRIDS[name], matrix)
     save_model(PipelineModel([features, search.model]), f"{output}/model")
     searched = [setting for setting in BAND_SETTINGS[name] if setting in search.results.columns]
     tables = {"results": lambda: search.results, "bands": lambda: score_bands(search.results, searched)}
@@ -59,14 +61,19 @@ def search_and_save(
 
 
 def tune_classifier(
-    spark: SparkSession, clean_csv: str, classifier: str, output: str, grid: list | None = None
+    spark: SparkSession,
+    clean_csv: str,
+    classifier: str,
+    output: str,
+    grid: list | None = None,
+    one_line_records: bool = False,
 ) -> DataFrame:
     """Search the settings of one classifier: logistic, neighbours, forest, boosted or leafwise.
 
     Writes the AUC of every candidate and fold (``results``), its mean and 95% band by the two main settings
     (``bands``), and the feature transform with the refitted winner (``model``). Returns the results.
     """
-    train, _ = train_and_holdout(materialise(read_csv(spark, clean_csv, CUSTOMER_SCHEMA)))
+    train, _ = train_and_holdout(read_customers(spark, clean_csv, one_line_records))
     features = FeatureBuilder(scale=classifier in NEEDS_SCALING).fit(train)
     return search_and_save(classifier, features, training_matrix(train, features), output, grid).results
 
@@ -78,48 +85,74 @@ def fit_stack(train: DataFrame, settings: Mapping[str, Mapping] | None = None) -
     return PipelineModel([features, *stack.stages])
 
 
-def train_stack(spark: SparkSession, clean_csv: str, output: str, settings: dict | None = None) -> DataFrame:
+def train_stack(
+    spark: SparkSession, clean_csv: str, output: str, settings: dict | None = None, one_line_records: bool = False
+) -> DataFrame:
     """Train the five classifiers and their stack with the given settings.
 
     Writes ``model``, ``holdout_scores`` and ``evaluation``, and returns each model's holdout scores.
     """
-    train, holdout = train_and_holdout(materialise(read_csv(spark, clean_csv, CUSTOMER_SCHEMA)))
+    train, holdout = train_and_holdout(read_customers(spark, clean_csv, one_line_records))
     scores = _save_and_score(fit_stack(train, settings), holdout, output)
     write_evaluation(scores, f"{output}/evaluation")
     return scores
 
 
-def tune_and_stack(spark: SparkSession, clean_csv: str, output: str, grids: dict | None = None) -> DataFrame:
+def tune_and_stack(
+    spark: SparkSession, clean_csv: str, output: str, grids: dict | None = None, one_line_records: bool = False
+) -> DataFrame:
     """Search all five grids, stack the winners and report on the holdout.
 
+    The saved stack holds the scaled and the unscaled transform, and each winner as it was tuned on one of them.
     ``grids`` replaces some of the usual grids by lists of settings. Writes ``searches``, ``model``,
     ``importances``, ``holdout_scores`` and ``evaluation``, and returns each model's headline figures.
     """
-    train, holdout = train_and_holdout(materialise(read_csv(spark, clean_csv, CUSTOMER_SCHEMA)))
-
-    def prepare(scale: bool) -> tuple[FeatureModel, DataFrame]:
-        features = FeatureBuilder(scale=scale).fit(train)
-        return features, training_matrix(train, features)
-
-    scaled, unscaled = map_concurrently(spark, prepare, [True, False])
+    train, holdout = train_and_holdout(read_customers(spark, clean_csv, one_line_records))
+    builders = [FeatureBuilder(), FeatureBuilder(scale=False, output_col="unscaled_features")]
+    scaled, unscaled = map_concurrently(spark, lambda builder: builder.fit(train), builders)
+    transforms = {name: scaled if name in NEEDS_SCALING else unscaled for name in GRIDS}
+    matrix = training_matrix(train, scaled, unscaled)
 
     def search(name: str) -> Search:
-        prepared = scaled if name in NEEDS_SCALING else unscaled
-        return search_and_save(name, *prepared, f"{output}/searches/{name}", (grids or {}).get(name))
+        return search_and_save(name, transforms[name], matrix, f"{output}/searches/{name}", (grids or {}).get(name))
 
     searches = dict(zip(GRIDS, map_concurrently(spark, search, GRIDS)))
-    weights = weight_table(spark, searches["logistic"].model)
-    splits = split_table(spark, searches["leafwise"].model)
-    write_table(importance_report(weights, splits), f"{output}/importances")
-
-    # The served model has one transform, the scaled one, so the tree winners are fitted again on it.
-    features, matrix = scaled
-    winners = classifiers({name: each.best for name, each in searches.items()})
-    stack = StackingClassifier(winners, fitted={name: searches[name].model for name in NEEDS_SCALING}).fit(matrix)
-    scores = _save_and_score(PipelineModel([features, *stack.stages]), holdout, output)
+    fitted = {name: each.model for name, each in searches.items()}
+    splits, gains = (split_table(spark, fitted[name]) for name in ("leafwise", "boosted"))
+    write_table(importance_report(weight_table(spark, fitted["logistic"]), splits, gains), f"{output}/importances")
+
+    winners = {name: each.best | {"features_col": transforms[name]["output_col"]} for name, each in searches.items()}
+    stack = StackingClassifier(classifiers(winners), fitted=fitted).fit(matrix)
+    scores = _save_and_score(PipelineModel([scaled, unscaled, *stack.stages]), holdout, output)
     return write_evaluation(scores, f"{output}/evaluation")
 
 
+def refresh_model(spark: SparkSession, customers: str, export: str, model: str, output: str) -> DataFrame:
+    """Refit a saved model on the customers merged with the newest export, and publish the better of the two.
+
+    The refit keeps the saved feature transform and learns ridge logistic weights. It is published only if its AUC
+    on the holdout is strictly higher. Writes ``quarantine``, ``comparison`` and ``model``; returns the comparison.
+    """
+    saved = load_model(spark, model)
+    features = saved.stages[0]
+    with temporary_tables(spark) as store:
+        train, holdout = train_and_holdout(store(merge_export(spark, export, customers, f"{output}/quarantine")))
+        ridge = LogisticClassifier(features_col=features["output_col"]).fit(features.transform(spread(train)))
+        rivals = {"saved": saved, "refitted": PipelineModel([features, ridge])}
+
+        def measure(name: str) -> tuple:
+            scores = store(rivals[name].transform(holdout).select("probability", LABEL))
+            scored, leavers, auc = RankedScores(scores, "probability", LABEL).auc().first()
+            return scored or 0, leavers or 0, auc
+
+        figures = dict(zip(rivals, map_concurrently(spark, measure, rivals)))
+    winner = max(rivals, key=lambda name: figures[name][-1] or 0.0)
+    save_model(rivals[winner], f"{output}/model")
+    rows = [(name, *figures[name], name == winner) for name in rivals]
+    schema = "model_name string, scored bigint, leavers bigint, auc double, is_published boolean"
+    return write_table(small_table(spark, rows, schema), f"{output}/comparison")
+
+
 def train_from_export(spark: SparkSession, export: str, output: str) -> DataFrame:
     """Go from the raw billing export to a saved ridge model and its gain and lift on the holdout.
 

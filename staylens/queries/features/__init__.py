@@ -4,15 +4,18 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staylens.functions.sql import quoted
 from staylens.ml.features import FeatureBuilder, OneHotEncoder, StandardScaler, feature_rows
 from staylens.ml.function_stage import FunctionStage, flags_as_integers, true_count
 from staylens.operators.columns import drop_missing
 from staylens.operators.sampling import in_holdout, with_class_weights, with_exact_holdout, with_folds
+from staylens.plans.profiling import encode_dummies
 from staylens.plans.training import labelled
 from staylens.queries.inputs import subscribers
 from staylens.schema import ADDONS, CATEGORIES, FLAGS, KEY, LABEL, NUMBERS
 from staylens.session import map_concurrently, spread
 from staylens.sources.models import load_model, save_model
+from staylens.sources.tables import table_path
 from staylens.storage import scratch_folder
 
 
@@ -45,6 +48,15 @@ def one_hot_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     return feature_rows(encoded, [KEY], indicator="indicators").withColumn("indicator", F.col("indicator").cast("int"))
 
 
+def dummy_encoded_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The published wide table. Its indicator columns vary with the data, so they are shown as a string of digits."""
+    wide = encode_dummies(spark, table_path(sf_dir, "subscribers"), scratch_folder(spark))
+    fixed = [KEY, *NUMBERS, *FLAGS]
+    indicators = [quoted(name) for name in wide.columns if name not in fixed]
+    digits = F.concat_ws("", *indicators).alias("indicators")
+    return wide.select(*fixed, F.lit(len(indicators)).alias("indicator_count"), digits)
+
+
 def fit_engineered_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's value of every feature, under the scaled and the unscaled transform."""
     usable, train = _usable_and_train(spark, sf_dir)

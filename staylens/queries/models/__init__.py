@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from staylens.ml import stacking
 from staylens.ml.features import FeatureBuilder
-from staylens.ml.importance import split_importance, split_table, top_features, weight_importance, weight_table
+from staylens.ml.importance import (
+    gain_ranking,
+    split_importance,
+    split_table,
+    top_features,
+    weight_importance,
+    weight_table,
+)
 from staylens.ml.logistic import LogisticClassifier
 from staylens.ml.neighbours import APPROXIMATE_REACH, knn_join
 from staylens.operators.columns import drop_missing
@@ -103,6 +110,21 @@ def trained_top_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_features(split_importance(split_table(spark, model)))
 
 
+def boosted_gain_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All features, ranked by the mean gain of their splits in freshly fitted depth-limited trees."""
+    train, _ = split_subscribers(spark, sf_dir)
+    model = classifiers()["boosted"].fit(FeatureBuilder(scale=False).fit(train).transform(train))
+    return gain_ranking(spark, model).selectExpr(
+        "feature", f"{train.count()}L AS training_rows", "splits", "mean_gain", "importance", "rank_no"
+    )
+
+
+def refresh_model_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The holdout AUC of the saved model and of its refit on the newest data, and which of them was published."""
+    customers, export = (table_path(sf_dir, name) for name in ("subscribers", "subscriber_exports"))
+    return training.refresh_model(spark, customers, export, sf_dir, scratch_folder(spark))
+
+
 def train_stack_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Holdout probabilities from the five classifiers and their stack, as saved and reloaded."""
     return training.train_stack(spark, subscribers_as_csv(spark, sf_dir), scratch_folder(spark))

@@ -71,7 +71,8 @@ def unseen_request_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def score_requests_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The saved logistic model's answer to every item of the valid requests, as published."""
-    return score_requests(spark, table_path(sf_dir, "score_requests"), sf_dir, scratch_folder(spark))
+    answers = score_requests(spark, table_path(sf_dir, "score_requests"), sf_dir, scratch_folder(spark))
+    return answers.drop("is_complete")
 
 
 def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:

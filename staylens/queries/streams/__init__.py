@@ -16,17 +16,15 @@ from staylens.streaming.segments import track_segments
 
 def score_requests_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The answers of the saved logistic model to the stream of requests."""
-    return read_answers(spark, replay(load(spark, sf_dir, "score_requests"), serve_requests, model=sf_dir))
+    output = replay(load(spark, sf_dir, "score_requests"), serve_requests, model=sf_dir)
+    return read_answers(spark, output).drop("is_complete")
 
 
 def stream_trained_stack(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The answers of a freshly trained and saved stack to the stream of requests."""
     model = scratch_folder(spark)
     save_model(fit_stack(split_subscribers(spark, sf_dir)[0]), model)
-    answers = read_answers(spark, replay(load(spark, sf_dir, "score_requests"), serve_requests, model=model))
-    return answers.selectExpr(
-        "request_id", "item_no", "churn_probability IS NOT NULL AS is_complete", "churn_result", "churn_probability"
-    )
+    return read_answers(spark, replay(load(spark, sf_dir, "score_requests"), serve_requests, model=model))
 
 
 def stream_clean_exports(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -33,6 +33,16 @@ def read_archive_files(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.format("binaryFile").load(pattern).selectExpr("path AS archive_id", "content AS zip_bytes")
 
 
+def archive_headers(archives: DataFrame) -> DataFrame:
+    """Each ``archive_id`` with the ``header`` of its file, which is empty if there is none to be read."""
+
+    @F.arrow_udf("array<string>")
+    def header(contents: pa.Array) -> pa.Array:
+        return pa.array([_inspect(content.as_py(), [])[1] for content in contents], pa.list_(pa.string()))
+
+    return archives.select("archive_id", header("zip_bytes").alias("header"))
+
+
 class UnpackedArchives:
     """The content of archives whose header must be exactly ``columns``, in any order.
 
@@ -54,9 +64,9 @@ class UnpackedArchives:
                     yield _as_batch(chunk, batch["archive_id"].type, columns)
 
         id_type = archives.schema["archive_id"].dataType.simpleString()
-        fields = ", ".join(f"{quoted(name)} string" for name in columns)
+        fields = "".join(f", {quoted(name)} string" for name in columns)
         self.records = spread(archives.select("archive_id", "zip_bytes")).mapInArrow(
-            unpack, f"archive_id {id_type}, status string, line_no bigint, loose_fields array<string>, {fields}"
+            unpack, f"archive_id {id_type}, status string, line_no bigint, loose_fields array<string>{fields}"
         )
 
     def materialised(self) -> Self:
@@ -115,19 +125,17 @@ def _inspect(content: bytes | None, columns: list[str]) -> tuple[str, list[str]]
     csv.field_size_limit(sys.maxsize)
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        if archive.testzip() is not None:
-            return "unreadable", []
+        if len(_files(archive)) != 1:
+            return "unreadable" if archive.testzip() else "not_one_file", []
+        try:
+            with _open_text(archive) as stream:
+                header = next(csv.reader(stream), [])
+                while stream.read(_CHUNK):
+                    pass
+        except UnicodeDecodeError:
+            return "unreadable" if archive.testzip() else "bad_header", []
     except _DAMAGE:
         return "unreadable", []
-    if len(_files(archive)) != 1:
-        return "not_one_file", []
-    try:
-        with _open_text(archive) as stream:
-            header = next(csv.reader(stream), [])
-            while stream.read(_CHUNK):
-                pass
-    except UnicodeDecodeError:
-        return "bad_header", []
     return "ok" if sorted(header) == sorted(columns) else "bad_header", header
 
 

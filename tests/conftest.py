@@ -28,7 +28,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def job_folder(tmp_path, monkeypatch) -> str:
     """Where the queries that run a job write its output, so that a test can look at all of it."""
-    for area in ("models", "segments", "streams", "tuning"):
+    for area in ("evaluation", "models", "segments", "streams", "tuning"):
         monkeypatch.setattr(f"staylens.queries.{area}.scratch_folder", lambda spark: f"{tmp_path}/job")
     return f"{tmp_path}/job"
 

@@ -1,7 +1,9 @@
 """The raw values in these tests, the faulty ones included, are made up."""
 
+import zipfile
+
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from staylens.functions import parsing
 from staylens.functions.sql import double, quoted, text
@@ -9,7 +11,7 @@ from staylens.ml.cleaner import TableCleaner
 from staylens.operators import columns
 from staylens.operators.cleaning import RawLines, detect_flags
 from staylens.operators.counts import approx_distinct_counts, distinct_counts
-from staylens.plans.cleaning import clean_export, upsert_customers
+from staylens.plans.cleaning import clean_export, clean_raw_files, upsert_customers
 from staylens.queries.cleaning import approx_export_distincts, infer_column_roles
 from staylens.schema import CUSTOMER_COLUMNS
 from staylens.sources.csv_files import read_csv
@@ -133,3 +135,42 @@ def test_merging_an_export_twice_changes_no_value(spark, awkward_data, tmp_path)
     first, second = (upsert_customers(spark, export, f"{tmp_path}/base", f"{tmp_path}/bad") for _ in range(2))
     assert_same_rows(second.drop("action"), first.drop("action"))
     assert second.where("action = 'inserted'").isEmpty()
+
+
+@pytest.fixture
+def raw_files(tmp_path) -> str:
+    folder = tmp_path / "raw files"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(
+        '\ufeffId,line_id,Total,Pet,Note\r\nA,1,1.5,Yes,old\r\nB,2, ,Yes,"é, ""x""\r\ny "\r\nC,3,abc,?,\r\nshort,4\r\n'.encode()
+    )
+    (folder / "b [2].csv").write_text('Total,line_id,Id,Note\n2,9,A,older\n3,10,A,""\n')
+    with zipfile.ZipFile(folder / "c.zip", "w") as archive:
+        archive.writestr("any.csv", "Pet,Id,line_id\nNo pets allowed,D,5\nNo,,6\n")
+    (folder / "d.zip").write_bytes(b"not an archive")
+    return str(folder)
+
+
+def test_raw_files_are_read_by_their_own_headers_and_give_one_row_per_customer(spark, raw_files, tmp_path):
+    customers = clean_raw_files(spark, raw_files, "Id", str(tmp_path), {"Total": "total_charges"})
+    assert customers.columns == ["customer_id", "total_charges", "line_id", "Note", "Pet"]
+    assert_same_rows(customers, [("A", 3.0, 10, None, None), ("B", 0.0, 2, 'é, "x"\r\ny ', True), ("D", None, 5, None, False)])
+    reasons = {
+        "rejected_lines": [("invalid total_charges",), ("invalid customer_id",)],
+        "unreadable": [("wrong field count",), ("unreadable",)],
+    }
+    for table, expected in reasons.items():
+        assert_same_rows(read_table(spark, f"{tmp_path}/quarantine/{table}").select("reason"), expected)
+
+
+def test_raw_files_must_exist_and_have_the_key(spark, raw_files, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        clean_raw_files(spark, f"{raw_files}/absent", "Id", str(tmp_path))
+    with pytest.raises(ValueError, match="Account"):
+        clean_raw_files(spark, f"{raw_files}/a.csv", "Account", str(tmp_path))
+
+
+def test_a_large_file_of_one_line_records_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("note\n" + f"{'x' * 1_000}\n" * 12_000)
+    rows = read_csv(spark, f"{tmp_path}/large.csv", "note string", one_line_records=True)
+    assert rows.count() == 12_000 and rows.rdd.getNumPartitions() > 1

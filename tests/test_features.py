@@ -6,13 +6,16 @@ from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import functions as F
 
 from staylens.functions.vectors import as_mllib_vector, feature_names
-from staylens.ml import features
+from staylens.ml.base import ConvergenceWarning
 from staylens.ml.features import FeatureBuilder, OneHotEncoder, StandardScaler, with_dummies
 from staylens.ml.function_stage import FunctionStage
+from staylens.ml.kmeans import KMeans
+from staylens.ml.logistic import LogisticClassifier
 from staylens.queries.features import custom_feature_stage, fit_engineered_features
 from staylens.schema import ADDONS, FLAGS, KEY
 from staylens.sources.models import load_model, save_model
-from staylens.sources.tables import small_table
+from staylens.sources.tables import small_table, write_table
+from tests import support
 from tests.support import assert_same_rows, converged_loss, database, encoded, train_and_holdout, tuples
 
 
@@ -35,16 +38,31 @@ def test_an_unseen_level_sets_no_indicator_and_a_missing_one_gives_no_vector(spa
     assert dict(tuples(encoder.transform(later))) == {"monthly": [0, 0, 1], "MONTHLY": [0, 0, 0], None: None}
 
 
-def test_dummies_drop_no_level(plans):
-    widened = with_dummies(plans.select("plan").where("plan != 'monthly'"), ["plan"])
-    assert widened.columns == ["plan", "plan_Monthly", "plan_Yearly"]
-    assert tuples(widened) == [("Monthly", 1, 0), ("Yearly", 0, 1)]
+def test_dummies_keep_levels_that_differ_only_in_case_and_can_be_written(plans, tmp_path):
+    widened = write_table(with_dummies(plans.select("plan"), ["plan"]), str(tmp_path))
+    assert widened.columns == ["plan", "plan_Monthly", "plan_Yearly", "plan_monthly_2"]
+    assert tuples(widened) == [("Monthly", 1, 0, 0), ("monthly", 0, 0, 1), ("Yearly", 0, 1, 0)]
 
 
-def test_free_text_is_refused_as_a_category(plans, monkeypatch):
-    monkeypatch.setattr(features, "MOST_LEVELS", 2)
-    with pytest.raises(ValueError, match="levels"):
-        OneHotEncoder(columns=["plan"]).fit(plans)
+def test_thousands_of_levels_are_encoded_and_fitted(spark):
+    rows = spark.range(6_000).selectExpr("id AS customer_id", "concat('shop ', id) AS dealer", "id % 3 = 0 AS churn")
+    encoder = OneHotEncoder(columns=["dealer"], output_col="features").fit(rows)
+    assert len(encoder.names) == 6_000
+    model = LogisticClassifier().fit(encoder.transform(rows))
+    scored = model.transform(encoder.transform(rows.where("id < 90")))
+    assert scored.where("(probability > 0.5) = churn").count() == 90
+
+
+def test_one_huge_value_does_not_stop_the_scaling(spark):
+    rows = small_table(spark, [(0.0,), (0.0,), (0.0,), (4e200,)], "fee double")
+    scaled = StandardScaler(columns=["fee"]).fit(rows).transform(rows).select("fee_scaled")
+    assert_same_rows(scaled, [(-(3**-0.5),)] * 3 + [(3**0.5,)])
+
+
+@pytest.mark.parametrize("learner", [KMeans(k=30, most_passes=1), LogisticClassifier(most_passes=1)])
+def test_a_fit_that_has_not_converged_says_so(spark, learner):
+    with pytest.warns(ConvergenceWarning):
+        learner.fit(support.training_rows(spark, *support.made_up_points(5_000)))
 
 
 def test_scaling_and_engineering_are_separate_and_names_reach_mllib(plans):

@@ -168,7 +168,12 @@ def test_requests_are_refused_for_the_first_reason_that_applies(spark):
         '{"n": [1, null], "x": [2, 2.5e0], "other": 1}': None,
         '{"n": "first", "n": [1], "x": [1]}': None,
         '{"n": [1], "x": [1]}]': "not_object",
+        '{"n": [1], "x": [1]}, 0] x': "not_object",
         '{"n": [1], "x": [NaN]}': "not_object",
+        "{'n': [1], 'x': [1]}": "not_object",
+        '{"n": {"a": 1, "a": 2}}': "missing_attribute",
+        '{"n": {"a": 1, "a": 2}, "x": [1]}': "not_list",
+        '{"n": [{"a": 1, "a": 2}], "x": [1]}': "wrong_type",
         '{"N": [1], "x": 1}': "missing_attribute",
         '{"n": null, "x": ["1"]}': "not_list",
         '{"n": [1.0], "x": []}': "wrong_type",

@@ -1,3 +1,5 @@
+import json
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,7 +9,7 @@ from staylens.plans.scoring import score_requests
 from staylens.queries import streams
 from staylens.queries.catalogue import sql_definitions
 from staylens.queries.scoring import decode_requests
-from staylens.schema import ATTRIBUTES
+from staylens.schema import ATTRIBUTES, REQUEST_SCHEMA
 from staylens.sources.tables import load, read_table, small_table, table_path
 from staylens.streaming import runner, scoring, segments, tracking
 from staylens.streaming.keyed_table import KeyedTable
@@ -46,10 +48,24 @@ def test_each_request_is_answered_or_quarantined_once_across_a_crash(spark, awkw
     output = run_with_crash(scoring, scoring.serve_requests, requests, model=awkward_data)
     answers = database(awkward_data).sql(sql_definitions()["score_requests_job"]).fetchall()
     invalid = database(awkward_data).sql(sql_definitions()["request_quarantine"]).fetchall()
-    assert_same_rows(scoring.read_answers(spark, output), answers)
+    assert_same_rows(scoring.read_answers(spark, output).drop("is_complete"), answers)
     assert_same_rows(scoring.read_quarantine(spark, output).select("request_id", "caller_id", "reason"), invalid)
 
 
+def test_huge_numbers_are_scored_and_forged_payloads_refused_in_batch_and_stream(spark, small_data, tmp_path):
+    # The absurd charges and the broken payload are made up for the test.
+    customer = load(spark, small_data, "subscribers").select(*ATTRIBUTES).dropna().first().asDict()
+    payload = json.dumps({name: [value] for name, value in (customer | {"total_charges": "?"}).items()})
+    payloads = [payload.replace('"?"', charge) for charge in ("1e45", "1e200", "1.7e308", "1e999")]
+    rows = [(number, 1, None, each) for number, each in enumerate([*payloads, payloads[0] + ", 0] x"])]
+    requests = small_table(spark, rows, REQUEST_SCHEMA.toDDL())
+    requests.write.parquet(f"{tmp_path}/requests")
+    at_once = score_requests(spark, f"{tmp_path}/requests", small_data, f"{tmp_path}/batch")
+    streamed = scoring.read_answers(spark, replay(requests, scoring.serve_requests, deliveries=1, model=small_data))
+    for answers in (at_once, streamed):
+        assert_same_rows(answers, [(number, 0, True, False, 0.0) for number in range(4)])
+
+
 def test_no_score_is_counted_twice_across_a_crash(spark, awkward_data, run_with_crash):
     output = run_with_crash(tracking, tracking.track_latest_scores, load(spark, awkward_data, "past_scores"))
     expected = database(awkward_data).sql(sql_definitions()["stream_latest_scores"]).fetchall()
@@ -81,7 +97,7 @@ def test_streamed_centres_account_for_every_customer_once(spark, small_data, run
 def test_a_stack_answers_a_stream_exactly_as_one_batch(spark, small_data, job_folder, tmp_path):
     streamed = streams.stream_trained_stack(spark, small_data)
     at_once = score_requests(spark, table_path(small_data, "score_requests"), job_folder, f"{tmp_path}/batch")
-    assert sorted(streamed.drop("is_complete").collect()) == sorted(at_once.collect())
+    assert sorted(streamed.collect()) == sorted(at_once.collect())
     assert at_once.select("churn_probability").distinct().count() > 100
     items = streamed.join(decode_requests(spark, small_data), ["request_id", "item_no"]).toPandas()
     assert items.is_complete.equals(items[list(ATTRIBUTES)].notna().all(axis=1))

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from staylens.ml.logistic import LogisticModel
 from staylens.operators.sampling import in_holdout
 from staylens.plans import training
+from staylens.plans.cleaning import clean_export
 from staylens.plans.model_choices import GRIDS
 from staylens.queries import models, tuning
 from staylens.queries.inputs import subscribers, subscribers_as_csv
 from staylens.schema import KEY, LABEL
-from staylens.sources.models import load_model, save_model
-from staylens.sources.tables import read_table
+from staylens.sources.customers import read_customers
+from staylens.sources.models import load_features, load_model, save_model
+from staylens.sources.tables import read_table, table_path
 from staylens.storage import current
 from tests.support import auc, train_and_holdout, tuples
 
@@ -60,11 +62,16 @@ def test_a_full_run_saves_every_search_and_reports_every_model(spark, small_data
     headline = tuning.tune_and_stack_job(spark, small_data).toPandas()
     assert set(headline.model_name) == {*GRIDS, "stack"}
     assert (headline.auc > 0.6).all() and set(headline.scored) == {len(train_and_holdout(small_data)[1])}
-    for name in GRIDS:
+    holdout = training.train_and_holdout(subscribers(spark, small_data))[1]
+    winners = {name: load_model(spark, f"{job_folder}/searches/{name}/model") for name in GRIDS}
+    for name, winner in winners.items():
         assert read_table(spark, f"{job_folder}/searches/{name}/results").where("is_best").count() == 5
-    winner = load_model(spark, f"{job_folder}/searches/boosted/model")
-    assert "probability" in winner.transform(subscribers(spark, small_data)).columns
-    assert read_table(spark, f"{job_folder}/importances").count() == 30
+        scores = winner.transform(holdout).select("probability", LABEL).toPandas()
+        assert headline.set_index("model_name").auc[name] == pytest.approx(auc(scores.probability, scores[LABEL]))
+    importances = read_table(spark, f"{job_folder}/importances")
+    assert importances.count() == 30
+    gains = pd.DataFrame(winners["boosted"].stages[1].splits()).groupby(0)[1].mean()
+    assert importances.where("measure = 'gain' AND rank_no = 1").first().feature == gains.idxmax()
 
 
 def test_the_logistic_search_finds_a_good_penalty(spark, data, tmp_path):
@@ -77,7 +84,10 @@ def test_the_logistic_search_finds_a_good_penalty(spark, data, tmp_path):
 
 @pytest.mark.parametrize("name", ["logistic", "forest", "boosted", "leafwise"])
 def test_each_whole_grid_is_searched_and_its_winner_beats_tenure(spark, small_data, name):
+    spark.sparkContext.setJobGroup(name, "a whole search")
     results = getattr(tuning, f"tune_{name}")(spark, small_data).toPandas().sort_values(["candidate_no", "fold"])
+    if name == "boosted":
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(name)) < 900
     assert results[list(GRIDS[name][0])].to_dict("records") == [each for each in GRIDS[name] for _ in range(5)]
     means = results.groupby("candidate_no").auc.mean().round(12)
     assert results[results.is_best].candidate_no.tolist() == [means.idxmax()] * 5
@@ -125,3 +135,30 @@ def test_trees_split_mostly_on_numbers(spark, data):
     ranks, names, splits = zip(*sorted(tuples(models.trained_top_features(spark, data))))
     assert ranks == tuple(range(1, 11)) and list(splits) == sorted(splits, reverse=True)
     assert "monthly_charges" in names
+
+
+def test_gain_importance_ranks_every_feature_and_favours_the_terms_of_service(spark, data):
+    ranked = models.boosted_gain_importance(spark, data).toPandas().sort_values("rank_no")
+    assert ranked.rank_no.tolist() == list(range(1, len(ranked) + 1)) and ranked.importance.is_monotonic_decreasing
+    assert len(ranked) >= 36 and ranked.splits.sum() <= 140 and ranked.mean_gain.gt(0).equals(ranked.splits.gt(0))
+    np.testing.assert_allclose(ranked.importance, ranked.mean_gain / ranked.mean_gain.sum())
+    assert set(ranked.training_rows) == {len(train_and_holdout(data)[0])}
+    assert ranked.importance[ranked.feature.str.startswith(("contract_", "internet_service_"))].sum() >= 0.2
+
+
+def test_from_cleaning_to_tuning_no_customer_lies_in_two_folds(spark, small_data, tmp_path):
+    clean_export(spark, table_path(small_data, "subscriber_exports"), str(tmp_path))
+    with pytest.raises(ValueError, match="one row for each"):
+        training.tune_classifier(spark, f"{tmp_path}/clean", "logistic", f"{tmp_path}/search")
+    train, _ = training.train_and_holdout(read_customers(spark, f"{tmp_path}/customers"))
+    keys = training.training_matrix(train, load_features(spark, small_data)).select(KEY)
+    assert keys.count() == keys.distinct().count() > 100
+
+
+def test_a_refit_is_published_only_if_it_is_strictly_better(spark, data, job_folder, tmp_path):
+    first = models.refresh_model_job(spark, data).toPandas().set_index("model_name")
+    assert first.is_published["refitted"] == (first.auc["refitted"] > first.auc["saved"]) != first.is_published["saved"]
+    assert first.auc["refitted"] > 0.75 and not read_table(spark, f"{job_folder}/quarantine").isEmpty()
+    tables = (table_path(data, name) for name in ("subscribers", "subscriber_exports"))
+    again = training.refresh_model(spark, *tables, f"{job_folder}/model", str(tmp_path)).where("is_published").first()
+    assert (again.model_name, again.auc) == ("saved", first.auc.max())
