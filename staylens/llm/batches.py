@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_LOW_HALF = np.uint64(0xFFFFFFFF)
+
 
 def pieces(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows with about ``size`` bytes in ``column``, to bound working memory."""
@@ -25,3 +27,15 @@ def joined_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``counts[i]`` consecutive numbers from each ``starts[i]``, end to end."""
     return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
+def leftmost_least(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For each run of ``width`` 64-bit hashes, the position of the first one whose upper half is least."""
+    least = hashes & ~_LOW_HALF
+    least |= np.arange(len(hashes), dtype=np.uint64)
+    covered = 1
+    while step := min(covered, width - covered):
+        least = np.minimum(least[:-step], least[step:], out=least[:-step])
+        covered += step
+    least &= _LOW_HALF
+    return least.view(np.int64)

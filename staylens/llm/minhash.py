@@ -18,6 +18,25 @@ _HALF = np.uint64(32)
 _SHINGLES_AT_ONCE = 4_096
 
 
+@dataclass(frozen=True)
+class Shingles:
+    """The hashes of several texts' shingles end to end, and where those of each text begin."""
+
+    hashes: np.ndarray
+    firsts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[list[bytes]], shingle_words: int) -> "Shingles":
+        """Each text is a list of words, at least one shingle long."""
+        lengths = np.fromiter(map(len, texts), np.int64)
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(texts)), np.uint64)
+        rolled = np.zeros(len(words) - shingle_words + 1, np.uint64)
+        for skip in range(shingle_words):
+            rolled = _mixed(rolled + words[skip : skip + len(rolled)])
+        counts = lengths - shingle_words + 1
+        return cls(rolled[ranges(np.cumsum(lengths) - lengths, counts)], np.cumsum(counts) - counts)
+
+
 @dataclass(frozen=True)
 class Banding:
     """Texts collide if all ``rows`` hashes of one of their ``bands`` agree."""
@@ -37,23 +56,14 @@ class Banding:
     def collision_chance(self, similarity: float) -> float:
         return 1 - math.pow(1 - similarity**self.rows, self.bands)
 
-    def keys(self, texts: Sequence[list[bytes]], shingle_words: int) -> np.ndarray:
-        """One row of band keys for each list of words, which must be at least one shingle long."""
-        lengths = np.fromiter(map(len, texts), np.int64)
-        words = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(texts)), np.uint64)
-        rolled = np.zeros(len(words) - shingle_words + 1, np.uint64)
-        for skip in range(shingle_words):
-            rolled = _mixed(rolled + words[skip : skip + len(rolled)])
-        counts = lengths - shingle_words + 1
-        hashed = rolled[ranges(np.cumsum(lengths) - lengths, counts)]
-
-        firsts = np.cumsum(counts) - counts
-        keys = np.empty((len(texts), self.bands), np.uint64)
+    def keys(self, shingles: Shingles) -> np.ndarray:
+        """One row of band keys for each text."""
+        keys = np.empty((len(shingles.firsts), self.bands), np.uint64)
         for band in range(self.bands):
-            key = np.full(len(texts), band, np.uint64)
+            key = np.full(len(keys), band, np.uint64)
             for row in range(self.rows):
                 permutation = np.uint64(xxhash.xxh3_64_intdigest(f"{band}:{row}".encode()) | 1)
-                key = _mixed(key + np.minimum.reduceat(hashed * permutation, firsts))
+                key = _mixed(key + np.minimum.reduceat(shingles.hashes * permutation, shingles.firsts))
             keys[:, band] = key
         return keys.view(np.int64)
 

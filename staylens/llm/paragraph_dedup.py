@@ -7,10 +7,14 @@ Of each connected component only the earliest paragraph stays.
 No bucket is expanded into all its pairs. Each member is first compared with the bucket's leader, which settles a
 bucket of true copies in linear time. Members unlike the leader, the *strays*, are then compared with all others in
 tiles of bounded size, which give out spanning links only. So a bucket of any size loses no link.
+
+The same pass over the texts samples the windows by which ``passages`` finds repeats within paragraphs that stay.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +25,18 @@ from pyspark.sql import functions as F
 from staylens.llm.arrays import let
 from staylens.llm.batches import pieces
 from staylens.llm.components import connected_components, merge_roots
-from staylens.llm.minhash import Banding, jaccard, jaccard_matrix, shingles_of, words_of
+from staylens.llm.minhash import Banding, Shingles, jaccard, jaccard_matrix, shingles_of, words_of
+from staylens.llm.passages import WINDOWS, repeated_windows, sampled_windows, stretches, window_words, without_words
 from staylens.operators.joins import join_on_key
 from staylens.session import task_count
 from staylens.storage import stage, temporary_tables
 
+Store = Callable[[DataFrame], DataFrame]
+
 _PLACE = "struct<doc_id: bigint, line: int>"
 _ARROW_PLACE = pa.struct({"doc_id": pa.int64(), "line": pa.int32()})
+_ARROW_PASSAGE = pa.struct(dict.fromkeys(("line", "start", "end"), pa.int32()))
+_ARROW_EDIT = pa.struct({"text": pa.binary(), "passages": pa.list_(_ARROW_PASSAGE)})
 _PIECE_BYTES = 1 << 19
 _LINKS_AT_ONCE = 10_000
 # A paragraph counts as at least so many words when tiles are cut, which also bounds their number of rows.
@@ -35,118 +44,135 @@ _LEAST_LOAD = 256
 _LOAD_PER_TASK = 20_000_000
 
 
-def remove_repeated_paragraphs(documents: DataFrame, **settings) -> DataFrame:
-    """Give each row its ``doc_id``, its ``text`` without repeated paragraphs, and the list of those ``removed``.
+@dataclass(frozen=True)
+class ParagraphRules:
+    """What counts as a repeat.
 
-    ``settings`` are those of ``repeated_paragraphs``. Each entry of the list has the paragraph's ``line`` and the place
-    of the copy that stays, ``kept_doc_id`` and ``kept_line``. A text that loses nothing, a null one included, comes
-    back as it was. Each copy of a repeated row gets the same result.
+    A paragraph is a line of at least ``min_words`` words; shorter ones repeat by chance and always stay. Two are
+    linked if the Jaccard similarity of their shingles is at least ``threshold``. The bands, of at most ``hashes``
+    hashes in all, are tuned so that a pair right at the threshold is compared with a chance of ``recall``, and closer
+    pairs more surely. A passage of ``passage_words`` that an earlier document has is found in any surroundings.
     """
-    removals = (
-        repeated_paragraphs(documents, **settings)
-        .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct("line", "kept_doc_id", "kept_line"))).alias("removed"))
-    )
 
-    def remaining(lines: Column) -> Column:
-        gone = F.col("removed.line")
-        stretches = F.zip_with(
-            F.array_prepend(gone, -1),
-            F.array_append(gone, F.size(lines)),
-            lambda after, before: F.when(before - after > 1, F.sequence(after + 1, before - 1)),
-        )
-        return F.array_join(F.transform(F.flatten(F.array_compact(stretches)), lambda line: lines[line]), "\n")
-
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
-    joined = documents.select("doc_id", "text").join(stage(removals), "doc_id", "left")
-    return joined.select("doc_id", text.alias("text"), F.coalesce("removed", F.array()).alias("removed"))
-
-
-def repeated_paragraphs(
-    documents: DataFrame,
-    threshold: float = 0.8,
-    shingle_words: int = 5,
-    min_words: int = 8,
-    recall: float = 0.9999,
-    hashes: int = 48,
-    tile_words: int = 131_072,
-) -> DataFrame:
-    """The ``doc_id`` and ``line`` of each paragraph to remove, with the ``kept_doc_id`` and ``kept_line`` of its class.
-
-    A paragraph is a line, counted from 0, of at least ``min_words`` words; shorter ones repeat by chance and always
-    stay. Two are linked if the Jaccard similarity of their shingles is at least ``threshold``. The bands are tuned so
-    that a pair right at the threshold is compared with a chance of ``recall``, and closer pairs more surely. Of each
-    component the paragraph with the smallest id and line stays.
-
-    Null texts and rows without an id have no paragraphs. A repeated row is no repeat of itself.
+    threshold: float = 0.8
+    shingle_words: int = 5
+    min_words: int = 8
+    recall: float = 0.9999
+    hashes: int = 48
+    passage_words: int = 50
+    tile_words: int = 131_072
+
+    def __post_init__(self):
+        if not 1 <= self.shingle_words <= min(self.min_words, window_words(self.passage_words)):
+            raise ValueError("Paragraphs and the windows of passages must hold a shingle of at least one word.")
+
+
+def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
+    """Give each row its ``doc_id``, its ``text`` without repeats, and the lists ``removed`` and ``passages``.
+
+    Of each component of paragraphs, that with the smallest id and line stays. ``removed`` gives the ``line`` of each
+    other one, counted from 0, with the ``kept_doc_id`` and ``kept_line`` of its component. ``passages`` gives the
+    ``line`` and the words from ``start`` to before ``end`` that were cut out of the remaining paragraphs.
+
+    A text that loses nothing comes back as it was; so do null texts and rows without an id. A repeated row is no
+    repeat of itself, and each of its copies gets the same result.
     """
-    if not 1 <= shingle_words <= min_words:
-        raise ValueError("A paragraph must hold at least one shingle of at least one word.")
-    banding = Banding.tuned(threshold, recall, hashes)
     texts = documents.select(F.col("doc_id").cast("bigint"), "text").dropna()
     with temporary_tables(documents.sparkSession) as store:
         signed = store(
             texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(
-                lambda rows: _sign(rows, banding, shingle_words, min_words),
-                f"place {_PLACE}, digest binary, words int, buckets array<bigint>",
+                lambda rows: _sign(rows, rules),
+                f"place {_PLACE}, digest binary, words int, buckets array<bigint>, windows {WINDOWS}",
             )
         )
-        distinct = store(
-            signed.groupBy("digest")
-            .agg(F.min(F.struct("place", "words", "buckets")).alias("first"), F.count("*").alias("copies"))
-            .select("digest", "copies", "first.*")
-        )
-        links = _verified_links(texts, store(_colliding(distinct, store)), threshold, shingle_words, tile_words, store)
-        classes = (
-            distinct.join(connected_components(links), F.col("place") == F.col("node"), "left")
-            .where("copies > 1 OR component IS NOT NULL")
-            .selectExpr("digest", "coalesce(component, place) AS kept")
+        paragraphs = _repeated_paragraphs(texts, signed, rules, store).selectExpr(
+            "place.doc_id", "struct(place.line, kept.doc_id AS kept_doc_id, kept.line AS kept_line) AS removed"
         )
-        repeats = join_on_key(signed.select("digest", "place"), classes, ["digest"], "inner").where("place != kept")
-        return stage(repeats.selectExpr("place.*", "kept.doc_id AS kept_doc_id", "kept.line AS kept_line"))
+        windows = repeated_windows(signed.select("place.*", F.inline("windows")), store)
+        cuts = paragraphs.unionByName(windows.selectExpr("doc_id", "struct(line, word) AS windows"), True)
+        lists = (F.sort_array(F.collect_set(name)).alias(name) for name in ("removed", "windows"))
+        by_document = stage(cuts.groupBy("doc_id").agg(*lists))
+    return _edited(documents.select("doc_id", "text").join(by_document, "doc_id", "left"), rules)
+
+
+def _edited(documents: DataFrame, rules: ParagraphRules) -> DataFrame:
+    def edit(text: bytes | None, removed: list[int], windows: list[dict]) -> tuple | None:
+        if text is None:
+            return None
+        lines, passages = dict(enumerate(text.split(b"\n"))), []
+        for line in removed:
+            lines.pop(line, None)
+        for line, own in groupby(windows, itemgetter("line")):
+            if line in lines:
+                runs = stretches(map(itemgetter("word"), own), window_words(rules.passage_words))
+                lines[line] = without_words(lines[line], runs)
+                passages += [(line, *run) for run in runs]
+        return b"\n".join(lines.values()), passages
+
+    @F.arrow_udf("struct<text: binary, passages: array<struct<line: int, start: int, end: int>>>")
+    def edit_texts(texts: pa.Array, removed: pa.Array, windows: pa.Array) -> pa.Array:
+        return pa.array([edit(*(value.as_py() for value in row)) for row in zip(texts, removed, windows)], _ARROW_EDIT)
+
+    affected = F.when(F.col("removed").isNotNull(), F.col("text").cast("binary"))
+    return documents.withColumn("edit", edit_texts(affected, "removed.line", "windows")).select(
+        "doc_id",
+        F.coalesce(F.col("edit.text").cast("string"), "text").alias("text"),
+        F.coalesce("removed", F.array()).alias("removed"),
+        F.coalesce("edit.passages", F.array()).alias("passages"),
+    )
 
 
-def _sign(
-    rows: Iterable[pa.RecordBatch], banding: Banding, shingle_words: int, min_words: int
-) -> Iterator[pa.RecordBatch]:
+def _sign(rows: Iterable[pa.RecordBatch], rules: ParagraphRules) -> Iterator[pa.RecordBatch]:
+    banding = Banding.tuned(rules.threshold, rules.recall, rules.hashes)
     for piece in pieces(rows, "text", _PIECE_BYTES):
         places, paragraphs = [], []
         for doc_id, text in zip(piece["doc_id"].to_pylist(), piece["text"].to_pylist()):
             for line, words in enumerate(map(words_of, text.split(b"\n"))):
-                if len(words) >= min_words:
+                if len(words) >= rules.min_words:
                     places.append((doc_id, line))
                     paragraphs.append(words)
         if paragraphs:
-            keys = pa.FixedSizeListArray.from_arrays(banding.keys(paragraphs, shingle_words).ravel(), banding.bands)
+            shingles = Shingles.of(paragraphs, rules.shingle_words)
+            keys = pa.FixedSizeListArray.from_arrays(banding.keys(shingles).ravel(), banding.bands)
             yield pa.record_batch(
                 {
                     "place": pa.array(places, _ARROW_PLACE),
                     "digest": [xxhash.xxh3_128_digest(b" ".join(words)) for words in paragraphs],
                     "words": pa.array(map(len, paragraphs), pa.int32()),
                     "buckets": keys.cast(pa.list_(pa.int64())),
+                    "windows": sampled_windows(paragraphs, shingles, rules.passage_words),
                 }
             )
 
 
-def _colliding(distinct: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _repeated_paragraphs(texts: DataFrame, signed: DataFrame, rules: ParagraphRules, store: Store) -> DataFrame:
+    """The ``place`` of each paragraph that is not the earliest of its component, and the place of that one, ``kept``."""
+    distinct = store(
+        signed.groupBy("digest")
+        .agg(F.min(F.struct("place", "words", "buckets")).alias("first"), F.count("*").alias("copies"))
+        .select("digest", "copies", "first.*")
+    )
+    links = _verified_links(texts, store(_colliding(distinct, store)), rules, store)
+    classes = (
+        distinct.join(connected_components(links), F.col("place") == F.col("node"), "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .selectExpr("digest", "coalesce(component, place) AS kept")
+    )
+    return join_on_key(signed.select("digest", "place"), classes, ["digest"], "inner").where("place != kept")
+
+
+def _colliding(distinct: DataFrame, store: Store) -> DataFrame:
     """The members of the buckets that hold more than one paragraph."""
     members = distinct.select(F.explode("buckets").alias("bucket"), "place", "words", "copies")
     shared = store(members.groupBy("bucket").count().where("count > 1").select("bucket"))
     return join_on_key(members, shared, ["bucket"], "inner")
 
 
-def _verified_links(
-    texts: DataFrame,
-    members: DataFrame,
-    threshold: float,
-    shingle_words: int,
-    tile_words: int,
-    store: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+def _verified_links(texts: DataFrame, members: DataFrame, rules: ParagraphRules, store: Store) -> DataFrame:
     @F.arrow_udf("boolean")
     def are_alike(ones: pa.Array, others: pa.Array) -> pa.Array:
-        sets = ((shingles_of(text.as_py(), shingle_words) for text in side) for side in (ones, others))
-        return pa.array([similarity >= threshold for similarity in map(jaccard, *sets)], pa.bool_())
+        sets = ((shingles_of(text.as_py(), rules.shingle_words) for text in side) for side in (ones, others))
+        return pa.array([similarity >= rules.threshold for similarity in map(jaccard, *sets)], pa.bool_())
 
     paragraphs = store(_paragraphs_at(texts, members))
     # The most copied member leads, since it is the likeliest original of the others.
@@ -161,8 +187,8 @@ def _verified_links(
         .select("place", "leader", are_alike("paragraph", "leading").alias("follows"))
     )
     unsettled = store(led.where("size > 2").join(verdicts, ["place", "leader"]))
-    among_strays = _in_tile_pairs(unsettled, paragraphs, tile_words, store).mapInArrow(
-        lambda rows: _link_within_tiles(rows, threshold, shingle_words), f"one {_PLACE}, other {_PLACE}"
+    among_strays = _in_tile_pairs(unsettled, paragraphs, rules.tile_words, store).mapInArrow(
+        lambda rows: _link_within_tiles(rows, rules), f"one {_PLACE}, other {_PLACE}"
     )
     return verdicts.where("follows").selectExpr("place AS one", "leader AS other").unionByName(among_strays)
 
@@ -179,9 +205,7 @@ def _paragraphs_at(texts: DataFrame, members: DataFrame) -> DataFrame:
     return texts.join(wanted, "doc_id").select(F.inline(let(F.split("text", "\n"), picked))).dropna()
 
 
-def _in_tile_pairs(
-    members: DataFrame, paragraphs: DataFrame, tile_words: int, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _in_tile_pairs(members: DataFrame, paragraphs: DataFrame, tile_words: int, store: Store) -> DataFrame:
     """Send each member to every pair of tiles that holds its own tile and a tile of strays; pairs come out in order."""
     load = F.greatest("words", F.lit(_LEAST_LOAD))
 
@@ -207,14 +231,12 @@ def _in_tile_pairs(
     )
 
 
-def _link_within_tiles(
-    batches: Iterable[pa.RecordBatch], threshold: float, shingle_words: int
-) -> Iterator[pa.RecordBatch]:
+def _link_within_tiles(batches: Iterable[pa.RecordBatch], rules: ParagraphRules) -> Iterator[pa.RecordBatch]:
     def links() -> Iterator[tuple[dict, dict]]:
         rows = (row for piece in pieces(batches, "paragraph", _PIECE_BYTES) for row in zip(*piece.to_pydict().values()))
-        for _, pair in groupby(rows, key=lambda row: row[0]):
+        for _, pair in groupby(rows, itemgetter(0)):
             _, places, texts = zip(*pair)
-            alike = np.triu(jaccard_matrix(texts, shingle_words) >= threshold, 1)
+            alike = np.triu(jaccard_matrix(texts, rules.shingle_words) >= rules.threshold, 1)
             roots = merge_roots(np.arange(len(places)), *np.nonzero(alike))
             yield from ((places[member], places[root]) for member, root in enumerate(roots) if member != root)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staylens.llm.chat import rotate_perspectives
 from staylens.llm.decontamination import contamination_report
 from staylens.llm.mixing import allocate_mix
-from staylens.llm.paragraph_dedup import remove_repeated_paragraphs
+from staylens.llm.paragraph_dedup import ParagraphRules, remove_repeated_paragraphs
 from staylens.llm.pii import find_personal_data
 from staylens.llm.quality import classify_quality
 from staylens.llm.simhash import near_duplicate_groups
@@ -96,9 +96,11 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def deduplicated_paragraphs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the paragraphs that repeat or nearly repeat an earlier one."""
-    cleaned = remove_repeated_paragraphs(corpus_table(spark, sf_dir, "documents"), threshold=0.8, shingle_words=5)
-    return cleaned.select("doc_id", F.size("removed").cast("bigint").alias("n_removed"), "removed", "text")
+    """Each document without the paragraphs that repeat or nearly repeat an earlier one, and without long passages."""
+    rules = ParagraphRules(threshold=0.8, shingle_words=5)
+    return remove_repeated_paragraphs(corpus_table(spark, sf_dir, "documents"), rules).selectExpr(
+        "doc_id", "bigint(size(removed) + size(passages)) AS n_removed", "removed", "passages", "text"
+    )
 
 
 def chat_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import let
-from staylens.llm.batches import joined_bytes, pieces
+from staylens.llm.batches import joined_bytes, leftmost_least, pieces
 from staylens.storage import stage
 
 SEGMENT_BYTES = 1 << 16
@@ -36,7 +36,6 @@ _LONGEST_KEY = 32
 _PIECE_BYTES = 1 << 19
 _REMEMBERED_KEYS = 1 << 16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 @dataclass(frozen=True)
@@ -127,16 +126,11 @@ def _minimisers(piece: pa.RecordBatch, min_bytes: int) -> np.ndarray:
     key_bytes = suffix_type["key"].itemsize
     data, limits = joined_bytes(piece["content"])
 
-    # Each position's hash, of at most eight bytes of its key, with the position below it to break ties leftwards.
+    # A suffix is hashed by at most eight bytes of its key.
     leading = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(7, np.uint8)]), strides=1)
-    least = leading & np.uint64((1 << 8 * min(key_bytes, 8)) - 1)
-    least *= _MIXER
-    least &= ~_LOW_HALF
-    least |= np.arange(len(data), dtype=np.uint64)
-    covered, choices = 1, min_bytes - key_bytes + 1
-    while step := min(covered, choices - covered):
-        least = np.minimum(least[:-step], least[step:], out=least[:-step])
-        covered += step
+    hashes = leading & np.uint64((1 << 8 * min(key_bytes, 8)) - 1)
+    hashes *= _MIXER
+    least = leftmost_least(hashes, min_bytes - key_bytes + 1)
 
     # A run of windows ends where the choice changes, and where windows begin to reach past their segment.
     beyond = limits[1:] - min_bytes + 1
@@ -149,7 +143,7 @@ def _minimisers(piece: pa.RecordBatch, min_bytes: int) -> np.ndarray:
     starts, rows = borders[:-1][inside], rows[inside]
 
     suffixes = np.empty(len(starts), suffix_type)
-    suffixes["key"] = sliding_window_view(data, key_bytes)[least[starts] & _LOW_HALF].view(suffix_type["key"])[:, 0]
+    suffixes["key"] = sliding_window_view(data, key_bytes)[least[starts]].view(suffix_type["key"])[:, 0]
     suffixes["doc_id"] = piece["doc_id"].to_numpy()[rows]
     suffixes["start"] = piece["offset"].to_numpy()[rows] + starts - limits[rows]
     suffixes["windows"] = np.diff(borders)[inside]

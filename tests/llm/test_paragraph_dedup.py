@@ -2,11 +2,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staylens.llm.minhash import Banding, jaccard, jaccard_matrix, shingles_of, words_of
-from staylens.llm.paragraph_dedup import remove_repeated_paragraphs
+from staylens.llm.minhash import Banding, Shingles, jaccard, jaccard_matrix, shingles_of, words_of
+from staylens.llm.paragraph_dedup import ParagraphRules, remove_repeated_paragraphs
 from staylens.llm.queries import deduplicated_paragraphs
 from tests.llm.corpus import documents, odd_rows, prose, reworded, smallest_reachable
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 
 def cleaned_by_hand(rows: list[tuple]) -> list[tuple]:
@@ -50,7 +50,18 @@ def test_removals_are_those_of_comparing_all_paragraphs(spark):
     ]
     texts = [f"{prose(100 + at, 20)}\nToo short to count.\n\n{each}\n" for at, each in enumerate(paragraphs)]
     rows = [*zip(range(len(texts), 0, -1), texts), (500, "\n".join([prose(3, 9)] * 3)), (501, chain), *odd_rows(1000)]
-    assert_same_rows(remove_repeated_paragraphs(documents(spark, rows), tile_words=2_000), cleaned_by_hand(rows))
+    cleaned = remove_repeated_paragraphs(documents(spark, rows), ParagraphRules(tile_words=2_000))
+    assert_same_rows(cleaned, [(*row, []) for row in cleaned_by_hand(rows)])
+
+
+def test_a_passage_is_cut_out_of_any_surroundings_but_stays_in_its_first_document(spark):
+    rows = [(at, f"Title\n {prose(100 + at, 60 + at)} {prose(at % 10, 50)} {prose(200 + at, 70)}") for at in range(30)]
+    cleaned = sorted(tuples(remove_repeated_paragraphs(documents(spark, rows))))
+    assert cleaned[:10] == [(*row, [], []) for row in rows[:10]]
+    for (at, given), (_, text, removed, (cut,)) in zip(rows[10:], cleaned[10:], strict=True):
+        assert not removed and cut["line"] == 1 and 60 + at <= cut["start"] <= cut["end"] - 33 and cut["end"] <= 110 + at
+        words = given.split()[1:]
+        assert text == "Title\n " + " ".join(words[: cut["start"]] + words[cut["end"] :])
 
 
 def test_bands_are_tuned_to_the_recall_that_they_then_reach():
@@ -58,7 +69,7 @@ def test_bands_are_tuned_to_the_recall_that_they_then_reach():
     assert banding == Banding(bands=6, rows=5)
     originals = [prose(seed, 49) for seed in range(1_500)]
     sides = (originals, [reworded(text, 20) for text in originals])
-    one, other = (banding.keys([words_of(text.encode()) for text in side], 5) for side in sides)
+    one, other = (banding.keys(Shingles.of([words_of(text.encode()) for text in side], 5)) for side in sides)
     assert (one == other).any(axis=1).mean() == pytest.approx(banding.collision_chance(0.8), abs=0.025)
     with pytest.raises(ValueError, match="recall"):
         Banding.tuned(0.1, recall=0.9999, hashes=8)
@@ -78,4 +89,8 @@ def test_no_documents_give_no_rows(spark):
 def test_the_query_cleans_the_whole_table(spark, small_data):
     texts = pd.read_parquet(f"{small_data}/documents.parquet")
     expected = cleaned_by_hand(list(zip(texts.doc_id, texts.text)))
-    assert_same_rows(deduplicated_paragraphs(spark, small_data).select("doc_id", "text", "removed"), expected)
+    found = sorted(tuples(deduplicated_paragraphs(spark, small_data)))
+    for (doc_id, count, removed, passages, text), row in zip(found, sorted(expected), strict=True):
+        assert (doc_id, removed, count) == (row[0], row[2], len(removed) + len(passages))
+        assert len(text.split()) + sum(cut["end"] - cut["start"] for cut in passages) == len(row[1].split())
+        assert passages or text == row[1]
