@@ -1,11 +1,13 @@
-"""From summed histograms to the splits of one boosted tree.
+"""From summed histograms to the splits of boosted trees.
 
 Gains and leaf values are the second-order ones of Chen and Guestrin (2016); sibling subtraction and best-first
 growth follow Ke et al. (2017).
 """
 
 import heapq
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,69 +17,51 @@ _LEAST_GAIN = 1e-6
 _TINY = 1e-12
 
 
-@dataclass
-class _Node:
-    """A node's value as a leaf and, once known, its best split and the smaller side of that."""
+class _Choice(NamedTuple):
+    """A node's best split: the values of the node and its sides as leaves, and the size of the smaller side."""
 
-    value: float
-    gain: float = 0.0
-    cut: int = 0
-    least_weight: float = 0.0
-    least_rows: float = 0.0
-    first_child: int = 0
+    gain: float
+    cut: int
+    own_value: float
+    side_values: list[float]
+    lighter_side: int
+    least_weight: float
+    least_rows: float
 
 
 class GrowingTree:
-    """A tree that grows by one level whenever it is given the histograms of its ``wanted`` nodes.
+    """A tree that grows by one level whenever ``grow`` is given the histograms of its ``wanted`` nodes.
 
     Under a leaf limit, every leaf that is among the best so far is split at once, and a split that is later
     outranked is undone. That gives the tree of splitting one leaf at a time, in far fewer scans.
     """
 
     def __init__(self, fit: BoostingFit, layout: HistogramLayout, tree_no: int):
+        self.fit = fit
         self.splits: list[Split] = []
         self.wanted = [0]
-        self._fit = fit
         self._layout = layout
-        self._random = np.random.default_rng([fit.seed, tree_no])
-        self._features = self._draw(np.arange(len(layout.edges)), fit.tree_columns)
+        self._tree_no = tree_no
         self._depth = 0
-        self._nodes: list[_Node] = []
-        self._chosen: list[int] = []
+        self._values: list[float] = []
+        self._choices: dict[int, _Choice] = {}
+        self._first_children: dict[int, int] = {}
+        self._chosen: dict[int, _Choice] = {}
         self._siblings: list[int] = []
         self._parent_sums = None
 
-    def grow(self, histograms: np.ndarray) -> None:
-        sums = self._layout.left_sums(histograms)
-        if self._depth:
-            sums = np.concatenate([sums, self._parent_sums - sums], axis=1)
-        else:
-            self._nodes.append(_Node(float(self._leaf_values(sums[:, 0, -1]))))
-        self._depth += 1
-
-        level = self.wanted + self._siblings
-        cuts, gains = self._best_cuts(sums)
-        for number, cut, gain in zip(level, cuts.tolist(), gains.tolist()):
-            self._nodes[number].cut = cut
-            self._nodes[number].gain = gain
-        self._chosen = self._best_first()
-
-        left = sums[:, np.arange(len(level)), cuts]
-        sides = np.stack([left, sums[:, :, -1] - left], axis=2)
-        self._parent_sums = sums[:, self._split_chosen(level, sides)]
-
     def suits(self, other: BoostingFit) -> bool:
         """Whether a fit of the same family, on the same margins, would have grown this very tree."""
-        if other.min_child_weight < self._fit.min_child_weight or other.min_leaf_rows < self._fit.min_leaf_rows:
+        if other.min_child_weight < self.fit.min_child_weight or other.min_leaf_rows < self.fit.min_leaf_rows:
             return False
         return all(
-            node.least_weight >= other.min_child_weight and node.least_rows >= other.min_leaf_rows
-            for node in (self._nodes[number] for number in self._chosen)
+            choice.least_weight >= other.min_child_weight and choice.least_rows >= other.min_leaf_rows
+            for choice in self._chosen.values()
         )
 
     def values(self) -> np.ndarray:
         """The log odds at each node; nodes under an undone split repeat its value."""
-        values = [node.value for node in self._nodes]
+        values = list(self._values)
         for number, _, _, first in self.splits:
             if number not in self._chosen:
                 values[first] = values[first + 1] = values[number]
@@ -87,66 +71,106 @@ class GrowingTree:
         """The final nodes as rows of feature, unbinned threshold, left child, value and gain."""
         listed, rows = [0], []
         for number in listed:
-            node = self._nodes[number]
-            if number in self._chosen:
-                feature, last_bin = self._layout.cuts[node.cut]
-                rows.append((feature, self._layout.edges[feature][last_bin], len(listed), 0.0, node.gain))
-                listed += [node.first_child, node.first_child + 1]
+            if choice := self._chosen.get(number):
+                feature, last_bin = self._layout.cuts[choice.cut]
+                rows.append((feature, self._layout.edges[feature][last_bin], len(listed), 0.0, choice.gain))
+                listed += [self._first_children[number], self._first_children[number] + 1]
             else:
-                rows.append((0, 0.0, 0, node.value, 0.0))
-        return np.array(rows)
-
-    def _best_cuts(self, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best allowed cut and its gain, which is 0 if there is none."""
-        right = left[:, :, -1:] - left
-        offered = np.zeros(len(self._layout.edges), bool)
-        offered[self._draw(self._features, self._fit.level_columns)] = True
-        allowed = np.minimum(left[CURVATURE], right[CURVATURE]) >= max(self._fit.min_child_weight, _TINY)
-        if self._fit.min_leaf_rows:
-            allowed &= np.minimum(left[ROWS], right[ROWS]) >= self._fit.min_leaf_rows
-        allowed[:, :-1] &= offered[self._layout.cut_features]
-        merit = self._merit(left) + self._merit(right)
-        gains = (merit - merit[:, -1:]) * allowed
-        return gains[:, :-1].argmax(axis=1), gains.max(axis=1)
-
-    def _best_first(self) -> list[int]:
-        """The nodes to split, in the order in which growth by one leaf at a time would take them."""
-        chosen, leaves = [], [(-self._nodes[0].gain, 0)]
-        while leaves and -leaves[0][0] > _LEAST_GAIN and len(chosen) + 1 != self._fit.leaves:
-            chosen.append(heapq.heappop(leaves)[1])
-            if first := self._nodes[chosen[-1]].first_child:
-                heapq.heappush(leaves, (-self._nodes[first].gain, first))
-                heapq.heappush(leaves, (-self._nodes[first + 1].gain, first + 1))
-        return chosen
+                rows.append((0, 0.0, 0, self._values[number], 0.0))
+        return np.array(rows, float)
+
+    def level_sums(self, counted: np.ndarray) -> np.ndarray:
+        """The left sums of the wanted nodes, followed by those of their siblings, which are the rest of the parents."""
+        return np.concatenate([counted, self._parent_sums - counted], axis=1) if self._depth else counted
+
+    def offered_cuts(self) -> np.ndarray:
+        fit = self.fit
+        return _offered_cuts(self._layout, fit.seed, self._tree_no, fit.tree_columns, fit.level_columns, self._depth)
+
+    def split_level(self, choices: Sequence[_Choice], sums: np.ndarray) -> None:
+        """Give the level's chosen nodes children, and want those that may be split in their turn."""
+        level = dict(zip(self.wanted + self._siblings, choices))
+        self._values = self._values or [choices[0].own_value]
+        self._choices |= level
+        self._depth += 1
+        if self.fit.leaves:
+            self._chosen = self._best_first()
+        else:
+            self._chosen |= {number: choice for number, choice in level.items() if choice.gain > _LEAST_GAIN}
 
-    def _split_chosen(self, level: list[int], sides: np.ndarray) -> list[int]:
-        """Give the level's chosen nodes children. Returns the places of those whose children may be split too."""
-        values = self._leaf_values(sides).tolist()
-        smaller = sides.min(axis=2).tolist()
-        lighter = sides[-1].argmin(axis=1).tolist()
-        last = self._chosen[-1:] if len(self._chosen) + 1 == self._fit.leaves else []
+        last = next(reversed(self._chosen), None) if len(self._chosen) + 1 == self.fit.leaves else None
         self.wanted, self._siblings, places = [], [], []
-        for place, number in enumerate(level):
+        for place, (number, choice) in enumerate(level.items()):
             if number not in self._chosen:
                 continue
-            node = self._nodes[number]
-            node.first_child = len(self._nodes)
-            node.least_weight = smaller[CURVATURE][place]
-            node.least_rows = smaller[ROWS][place] if self._fit.min_leaf_rows else 0
-            self._nodes += map(_Node, values[place])
-            self.splits.append((number, *self._layout.cuts[node.cut], node.first_child))
-            if self._depth != self._fit.max_depth and number not in last:
-                # Only the lighter child is counted; its sibling is what remains of the parent.
-                self.wanted.append(node.first_child + lighter[place])
-                self._siblings.append(node.first_child + 1 - lighter[place])
+            first = self._first_children[number] = len(self._values)
+            self._values += choice.side_values
+            self.splits.append((number, *self._layout.cuts[choice.cut], first))
+            if self._depth != self.fit.max_depth and number != last:
+                self.wanted.append(first + choice.lighter_side)
+                self._siblings.append(first + 1 - choice.lighter_side)
                 places.append(place)
-        return places
+        self._parent_sums = sums.take(places, axis=1)
 
-    def _merit(self, sums: np.ndarray) -> np.ndarray:
-        return np.square(sums[GRADIENT]) / (sums[CURVATURE] + (self._fit.l2 or _TINY))
+    def _best_first(self) -> dict[int, _Choice]:
+        """The nodes to split, in the order in which growth by one leaf at a time would take them."""
+        chosen, leaves = {}, [(-self._choices[0].gain, 0)]
+        while leaves and -leaves[0][0] > _LEAST_GAIN and len(chosen) + 1 != self.fit.leaves:
+            _, number = heapq.heappop(leaves)
+            chosen[number] = self._choices[number]
+            if (first := self._first_children.get(number)) in self._choices:
+                heapq.heappush(leaves, (-self._choices[first].gain, first))
+                heapq.heappush(leaves, (-self._choices[first + 1].gain, first + 1))
+        return chosen
 
-    def _leaf_values(self, sums: np.ndarray) -> np.ndarray:
-        return -self._fit.learning_rate * sums[GRADIENT] / (sums[CURVATURE] + (self._fit.l2 or _TINY))
 
-    def _draw(self, features: np.ndarray, share: float) -> np.ndarray:
-        return features if share >= 1 else self._random.permutation(features)[: max(1, int(share * len(features)))]
+def grow(trees: Sequence[GrowingTree], layout: HistogramLayout, histograms: np.ndarray) -> None:
+    """Grow several trees by one level, from the histograms of all their wanted nodes in order."""
+    counted = layout.left_sums(histograms)
+    ends = np.cumsum([len(tree.wanted) for tree in trees]).tolist()
+    levels = [tree.level_sums(counted[:, end - len(tree.wanted) : end]) for tree, end in zip(trees, ends)]
+    sizes = [level.shape[1] for level in levels]
+    fits = [tree.fit for tree in trees]
+    settings = [(fit.learning_rate, fit.l2 or _TINY, fit.min_child_weight or _TINY, fit.min_leaf_rows) for fit in fits]
+    offered = np.repeat([tree.offered_cuts() for tree in trees], sizes, axis=0)
+    choices = _best_choices(np.concatenate(levels, axis=1), offered, *np.repeat(settings, sizes, axis=0).T[:, :, None])
+    for tree, level, end in zip(trees, levels, np.cumsum(sizes).tolist()):
+        tree.split_level(choices[end - level.shape[1] : end], level)
+
+
+def _best_choices(
+    left: np.ndarray, allowed: np.ndarray, rate: np.ndarray, l2: np.ndarray, weight: np.ndarray, rows: np.ndarray
+) -> list[_Choice]:
+    """Each node's best cut among those ``allowed`` that leave both sides enough ``weight`` and ``rows``."""
+    right = left[:, :, -1:] - left
+    counts_rows = len(left) > ROWS
+    allowed &= np.minimum(left[CURVATURE], right[CURVATURE]) >= weight
+    if counts_rows:
+        allowed &= np.minimum(left[ROWS], right[ROWS]) >= rows
+    gains = np.square(left[GRADIENT]) / (left[CURVATURE] + l2)
+    gains += np.square(right[GRADIENT]) / (right[CURVATURE] + l2)
+    gains -= gains[:, -1:].copy()
+    gains *= allowed
+
+    nodes, cuts = np.arange(len(gains)), gains.argmax(axis=1)
+    parts = np.stack([left[:, nodes, cuts], right[:, nodes, cuts], left[:, :, -1]], axis=2)
+    values = -rate * parts[GRADIENT] / (parts[CURVATURE] + l2)
+    least = parts.min(axis=2)
+    sizes = least[CURVATURE], least[ROWS] if counts_rows else np.zeros(len(nodes))
+    fields = gains[nodes, cuts], cuts, values[:, 2], values[:, :2], parts[-1, :, :2].argmin(axis=1), *sizes
+    return list(map(_Choice, *(field.tolist() for field in fields)))
+
+
+@lru_cache(maxsize=4_096)
+def _offered_cuts(
+    layout: HistogramLayout, seed: int, tree_no: int, tree_share: float, level_share: float, depth: int
+) -> np.ndarray:
+    """Which left sums belong to the features that are drawn for one level of a tree."""
+    random = np.random.default_rng([seed, tree_no])
+
+    def draw(features: np.ndarray, share: float) -> np.ndarray:
+        return features if share >= 1 else random.permutation(features)[: max(1, int(share * len(features)))]
+
+    of_tree = draw(np.arange(len(layout.edges)), tree_share)
+    *_, of_level = (draw(of_tree, level_share) for _ in range(depth + 1))
+    return np.append(np.isin(layout.cut_features, of_level), False)

@@ -1,7 +1,9 @@
 """What a task does for boosting: sum the loss slopes of a block's rows by tree node, feature and bin."""
 
+import bisect
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +15,7 @@ from staylens.ml.logistic import logistic
 
 # A node, its feature, the last bin that goes left, and its left child, which the right one follows.
 Split = tuple[int, int, int, int]
+_SPLIT_BYTES = 16
 
 # The figures of a histogram. Rows are counted only for fits that limit them.
 GRADIENT, CURVATURE, ROWS = range(3)
@@ -21,6 +24,8 @@ GRADIENT, CURVATURE, ROWS = range(3)
 _SLOPE_GRID = 2.0**20
 _UNITS = np.array([1 / _SLOPE_GRID, 1 / _SLOPE_GRID, 1])
 
+_ROWS_AT_ONCE = 8_192
+
 
 class BoostingFit(NamedTuple):
     """All that determines one ensemble; see ``BoostedTreesClassifier`` for the settings."""
@@ -45,20 +50,22 @@ class BoostingFit(NamedTuple):
         return self._replace(min_child_weight=0, min_leaf_rows=0)
 
 
-class Question(NamedTuple):
-    """Asks for the histograms of some ``nodes`` of the tree that one fit has grown so far, one ``Split`` per row."""
+class FinishedTree(NamedTuple):
+    """A tree's splits, as ``packed_splits`` gives them, and the log odds at each node, as single-precision bytes."""
 
-    fit: int
-    tree_no: int
-    splits: np.ndarray
-    nodes: list[int]
+    splits: bytes
+    values: bytes
 
 
-class FinishedTree(NamedTuple):
-    """One ``Split`` per row, and the log odds at each node."""
+class Question(NamedTuple):
+    """Asks for the histograms of some ``nodes`` of the tree that the fit of that ``number`` has grown so far."""
 
-    splits: np.ndarray
-    values: np.ndarray
+    number: int
+    fit: BoostingFit
+    recent: list[FinishedTree]
+    tree_no: int
+    splits: bytes
+    nodes: list[int]
 
 
 class HistogramLayout:
@@ -71,7 +78,7 @@ class HistogramLayout:
         flags = [feature for feature, cuts in enumerate(edges) if len(cuts) <= 1]
         bits = bins.bit_length() - 1
         self._bundles = [flags[start : start + bits] for start in range(0, len(flags), bits)]
-        self._columns = len(self._wide) + len(self._bundles)
+        self.cells_per_node = (len(self._wide) + len(self._bundles)) * bins
         self._bit_is_clear = 1.0 - ((np.arange(bins)[:, None] >> np.arange(bits)) & 1)
         self._at_or_below = np.triu(np.ones((bins, bins)))
         # Every possible split, as a feature and the last bin that goes left.
@@ -84,28 +91,54 @@ class HistogramLayout:
         bundled = [(1 << np.arange(len(bundle))) @ codes[bundle] for bundle in self._bundles]
         return block | {"codes": codes, "cells": np.vstack([codes[self._wide], *bundled]).astype(np.uint8)}
 
-    def sums_per_node(self, fit: BoostingFit) -> int:
-        return (3 if fit.min_leaf_rows else 2) * self._columns * self.bins
-
-    def histograms(self, sums: np.ndarray, nodes: int) -> np.ndarray:
-        """The answer to one question from its part of ``sums_for``, indexed by figure, node, column and bin."""
-        figures = sums.reshape(-1, self._columns, nodes, self.bins).swapaxes(1, 2)
-        return figures * _UNITS[: len(figures), None, None, None]
-
     def left_sums(self, histograms: np.ndarray) -> np.ndarray:
         """What each possible split sends left, by figure and node. One more entry holds the node's total."""
-        shape = (*histograms.shape[:2], -1)
+        sums = histograms * _UNITS[: len(histograms), None, None, None]
+        shape = (*sums.shape[:2], -1)
         wide = len(self._wide)
-        numbers = (histograms[:, :, :wide] @ self._at_or_below).reshape(shape)
-        flags = (histograms[:, :, wide:] @ self._bit_is_clear).reshape(shape)
+        numbers = (sums[:, :, :wide] @ self._at_or_below).reshape(shape)
+        flags = (sums[:, :, wide:] @ self._bit_is_clear).reshape(shape)
         used = len(self.cuts) - numbers.shape[2]
-        return np.concatenate([numbers, flags[:, :, :used], histograms[:, :, 0].sum(axis=2, keepdims=True)], axis=2)
+        return np.concatenate([numbers, flags[:, :, :used], sums[:, :, 0].sum(axis=2, keepdims=True)], axis=2)
+
+
+def packed_splits(splits: list[Split]) -> bytes:
+    """Thousands of small trees travel with a scan, and bytes are pickled far faster than arrays."""
+    return np.array(splits, np.int32).tobytes()
+
+
+def in_lots[T](items: Iterable[T], size_of: Callable[[T], int], size: int) -> Iterator[list[T]]:
+    """Runs of items, each ending with the item that brings it to ``size``."""
+    lot, held = [], 0
+    for item in items:
+        lot.append(item)
+        if (held := held + size_of(item)) >= size:
+            yield lot
+            lot, held = [], 0
+    if lot:
+        yield lot
 
 
-def sums_for(block: Block, asked: Sequence[tuple[Question, BoostingFit, list[FinishedTree]]], bins: int) -> np.ndarray:
-    """A block's histograms for all questions, end to end. Each comes with its fit and that fit's recent trees."""
-    parts = [_histograms(block, question, fit, recent, bins) for question, fit, recent in asked]
-    return np.concatenate(list(map(_narrowed, parts)), axis=None)
+def histograms_for(block: Block, questions: Sequence[Question], bins: int, counts_rows: bool) -> np.ndarray:
+    """Summed gradient, curvature and perhaps rows, in whole units; indexed by figure, asked node, column and bin."""
+
+    @cache
+    def used(left_out: int, share: float, tree_no: int) -> np.ndarray:
+        return (block["fold"] != left_out) & (share >= 1 or uniform(block["lot"], tree_no) < share)
+
+    def members(question: Question) -> tuple:
+        """The rows in the asked nodes, with the place of each one's node, its margin and its weight."""
+        fit = question.fit
+        places = np.full(2 * len(question.splits) // _SPLIT_BYTES + 1, -1)
+        places[question.nodes] = range(len(question.nodes))
+        places = places.take(_leaves(block["codes"], question.splits))
+        rows = (used(fit.left_out, fit.row_share, question.tree_no) & (places >= 0)).nonzero()[0]
+        margins = margins_after(block, question.number, question.recent).take(rows)
+        weights = np.array(fit.class_weights).take(block["label"].take(rows))
+        return len(question.nodes), rows, places.take(rows), margins, weights
+
+    lots = in_lots(map(members, questions), lambda found: len(found[1]) + found[0] * bins, _ROWS_AT_ONCE)
+    return np.concatenate([_narrowed(_summed(block, lot, bins, counts_rows)) for lot in lots], axis=1)
 
 
 def add_sums(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -116,47 +149,47 @@ def margins_after(block: Block, fit: int, recent: list[FinishedTree]) -> np.ndar
     """The rows' log odds under one fit: those stored in the block, if any, plus those of the recent trees."""
     margin = block["margins"][fit] if "margins" in block else np.zeros(len(block["lot"]), np.float32)
     for splits, values in recent:
-        margin = margin + values.take(_leaves(block["codes"], splits))
+        margin = margin + np.frombuffer(values, np.float32).take(_leaves(block["codes"], splits))
     return margin
 
 
 def _narrowed(sums: np.ndarray) -> np.ndarray:
     """Whole numbers in half the bytes, where that loses nothing."""
-    return sums.astype(np.int32 if max(sums.max(), -sums.min()) < 2**31 else np.int64)
-
-
-def _leaves(codes: np.ndarray, splits: np.ndarray) -> np.ndarray:
-    """The node that each row reaches."""
-    kind = np.min_scalar_type(2 * len(splits)).type
-    reached = np.zeros(codes.shape[1], kind)
-    for node, feature, last_bin, first in splits.tolist():
-        reached += (reached == node).view(np.uint8) * ((codes[feature] > last_bin).view(np.uint8) + kind(first - node))
+    return sums.astype(np.int32 if max(sums.max(), -sums.min()) < 2**31 else np.int64, order="C")
+
+
+def _leaves(codes: np.ndarray, splits: bytes) -> np.ndarray:
+    """The node that each row reaches. Splits are listed level by level, and those of a level are applied together."""
+    nodes, features, last_bins, firsts = np.frombuffer(splits, np.int32).reshape(-1, 4).T
+    kind = np.min_scalar_type(2 * len(nodes))
+    goes_right = codes.take(features, axis=0) > last_bins.astype(np.uint8)[:, None]
+    children = goes_right.view(np.uint8) + firsts.astype(kind)[:, None]
+    parents, listed = nodes.astype(kind)[:, None], nodes.tolist()
+    reached, start = children[0] if listed else np.zeros(codes.shape[1], kind), 1
+    while start < len(listed):
+        end = bisect.bisect_left(listed, 2 * start + 1, start)
+        children[start:end] *= (reached == parents[start:end]).view(np.uint8)
+        children[start - 1] = reached
+        reached, start = np.maximum.reduce(children[start - 1 : end]), end
     return reached
 
 
-def _histograms(block: Block, question: Question, fit: BoostingFit, recent: list[FinishedTree], bins: int) -> np.ndarray:
-    """Summed gradient, curvature and, if needed, rows, in whole units; indexed by figure, column, node and bin."""
-    used = block["fold"] != fit.left_out
-    if fit.row_share < 1:
-        used &= uniform(block["lot"], question.tree_no) < fit.row_share
-    first_bins = np.full(2 * len(question.splits) + 1, -1)
-    first_bins[question.nodes] = np.arange(len(question.nodes)) * bins
-    offsets = first_bins.take(_leaves(block["codes"], question.splits))
-    rows = (used & (offsets >= 0)).nonzero()[0]
-    cells = block["cells"].take(rows, axis=1) + offsets.take(rows)
-
-    label = block["label"].take(rows)
-    probability = logistic(margins_after(block, question.fit, recent).take(rows).astype(float))
-    weight = np.multiply(fit.class_weights, _SLOPE_GRID).take(label)
+def _summed(block: Block, lot: list[tuple], bins: int, counts_rows: bool) -> np.ndarray:
+    sizes, *fields = zip(*lot)
+    rows, places, margins, weights = map(np.concatenate, fields)
+    first_bins = (places + np.repeat(np.cumsum(sizes) - sizes, list(map(len, fields[0])))) * bins
+    label, probability = block["label"].take(rows), logistic(margins.astype(float))
+    weights *= _SLOPE_GRID
     # Gradient and curvature travel as one complex number, so that a single addition sums both.
     slopes = np.empty(len(rows), complex)
-    slopes.real = np.rint(weight * (probability - label))
-    slopes.imag = np.rint(weight * probability * (1 - probability))
-
-    sums = np.zeros((len(cells), len(question.nodes) * bins), complex)
-    for column, column_cells in zip(sums, cells):
-        np.add.at(column, column_cells, slopes)
-    figures = [sums.real, sums.imag]
-    if fit.min_leaf_rows:
-        figures.append([np.bincount(column_cells, minlength=sums.shape[1]) for column_cells in cells])
-    return np.array(figures)
+    slopes.real = np.rint(weights * (probability - label))
+    slopes.imag = np.rint(weights * probability * (1 - probability))
+
+    columns = block["cells"].take(rows, axis=1)
+    sums, counts = np.zeros((len(columns), sum(sizes) * bins), complex), []
+    for column, cells in zip(sums, (first_bins + own for own in columns)):
+        np.add.at(column, cells, slopes)
+        if counts_rows:
+            counts.append(np.bincount(cells, minlength=len(column)))
+    figures = np.array([sums.real, sums.imag, counts] if counts_rows else [sums.real, sums.imag])
+    return figures.reshape(len(figures), len(columns), -1, bins).swapaxes(1, 2)

@@ -9,20 +9,23 @@ import itertools
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
 from staylens.ml.blocks import Block, Blocks, pack, unpack
-from staylens.ml.boosting.growth import GrowingTree
+from staylens.ml.boosting.growth import GrowingTree, grow
 from staylens.ml.boosting.histograms import (
     BoostingFit,
     FinishedTree,
     HistogramLayout,
     Question,
     add_sums,
+    histograms_for,
+    in_lots,
     margins_after,
-    sums_for,
+    packed_splits,
 )
 from staylens.session import map_concurrently, task_count
 from staylens.storage import materialise
@@ -35,7 +38,9 @@ _SMALLEST_GROUP = 48
 _LARGEST_GROUP = 512
 # Each row is cached with a margin for every running fit. Groups are sized to keep those within this number per core.
 _MARGINS_PER_CORE = 32_000_000
-_SUMS_PER_SCAN = 4_000_000
+_CELLS_PER_SCAN = 2_000_000
+# Splits are chosen for several trees at once, in arrays that still fit the processor's cache.
+_CELLS_AT_ONCE = 20_000
 # Trees travel with the scans until there are this many per fit, and at least the second number in all.
 _RECENT_TREES_PER_FIT = 3
 _FEWEST_RECENT_TREES = 16
@@ -73,18 +78,9 @@ def _in_groups(fits: Sequence[BoostingFit], affordable: int) -> list[list[Boosti
 
 
 def _binned(blocks: Blocks, layout: HistogramLayout, partitions: int) -> Blocks:
-    def joined(parts: list[Block]) -> pa.RecordBatch:
-        return pack({name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]})
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for block in unpack(batches):
-            waiting.append(layout.encode(block))
-            if sum(len(part["lot"]) for part in waiting) >= _ROWS_PER_BLOCK:
-                yield joined(waiting)
-                waiting = []
-        if waiting:
-            yield joined(waiting)
+        for parts in in_lots(map(layout.encode, unpack(batches)), lambda part: len(part["lot"]), _ROWS_PER_BLOCK):
+            yield pack({name: np.concatenate([part[name] for part in parts], axis=-1) for name in parts[0]})
 
     encoded = blocks.frame.coalesce(partitions).mapInArrow(encode, "packed binary")
     return Blocks(materialise(encoded).persist(), partitions)
@@ -95,37 +91,31 @@ class _PartitionedRows:
 
     def __init__(self, blocks: Blocks, fits: Sequence[BoostingFit], layout: HistogramLayout):
         self._shared = self._blocks = blocks
-        self._fits = fits
         self._layout = layout
-        self._recent: list[list[FinishedTree]] = [[] for _ in fits]
-
-    def histograms(self, questions: list[Question]) -> Iterator[np.ndarray]:
-        if sum(map(len, self._recent)) >= max(_FEWEST_RECENT_TREES, _RECENT_TREES_PER_FIT * len(self._fits)):
-            self._rewrite_margins()
-        bins = self._layout.bins
-        asked = [(question, self._fits[question.fit], self._recent[question.fit]) for question in questions]
-        sizes = [len(question.nodes) * self._layout.sums_per_node(fit) for question, fit, _ in asked]
-        sums = self._blocks.reduce(lambda block: sums_for(block, asked, bins), add_sums, 4 * sum(sizes))
-        parts = np.split(sums, np.cumsum(sizes[:-1], dtype=int))
-        return (self._layout.histograms(part, len(question.nodes)) for part, question in zip(parts, questions))
-
-    def add(self, fits: list[int], tree: FinishedTree) -> None:
-        for fit in fits:
-            self._recent[fit].append(tree)
+        self._counts_rows = any(fit.min_leaf_rows for fit in fits)
+        self.recent: list[list[FinishedTree]] = [[] for _ in fits]
+
+    def histograms(self, questions: list[Question]) -> np.ndarray:
+        summarise = partial(histograms_for, questions=questions, bins=self._layout.bins, counts_rows=self._counts_rows)
+        cells = self._layout.cells_per_node * sum(len(question.nodes) for question in questions)
+        return self._blocks.reduce(summarise, add_sums, 4 * (2 + self._counts_rows) * cells)
 
     def close(self) -> None:
         if self._blocks is not self._shared:
             self._blocks.release()
 
-    def _rewrite_margins(self) -> None:
-        recent = self._recent
+    def settle(self) -> None:
+        """Add the recent trees to the cached margins, once there are enough of them to be worth a rewrite."""
+        recent = self.recent
+        if sum(map(len, recent)) < max(_FEWEST_RECENT_TREES, _RECENT_TREES_PER_FIT * len(recent)):
+            return
 
         def brought_up_to_date(block: Block) -> Block:
             return block | {"margins": np.array([margins_after(block, *own) for own in enumerate(recent)])}
 
         rewritten = self._blocks.map(brought_up_to_date)
         self.close()
-        self._blocks, self._recent = rewritten, [[] for _ in recent]
+        self._blocks, self.recent = rewritten, [[] for _ in recent]
 
 
 def _boost(rows: _PartitionedRows, layout: HistogramLayout, fits: Sequence[BoostingFit]) -> list[Ensemble]:
@@ -144,23 +134,32 @@ def _boost(rows: _PartitionedRows, layout: HistogramLayout, fits: Sequence[Boost
     def finish_tree(team: tuple[int, ...]) -> None:
         tree = growing.pop(team)
         suited, nodes = [fit for fit in team if tree.suits(fits[fit])], tree.finished()
+        packed = FinishedTree(packed_splits(tree.splits), tree.values().astype(np.float32).tobytes())
         for fit in suited:
             ensembles[fit].append(nodes)
-        rows.add(suited, FinishedTree(np.array(tree.splits, np.int32), tree.values().astype(np.float32)))
+            rows.recent[fit].append(packed)
         start_tree(tuple(suited))
         start_tree(tuple(fit for fit in team if fit not in suited))
 
+    def question(team: tuple[int, ...]) -> Question:
+        tree, fit = growing[team], team[0]
+        return Question(fit, tree.fit, rows.recent[fit], len(ensembles[fit]), packed_splits(tree.splits), tree.wanted)
+
+    def cells(team: tuple[int, ...]) -> int:
+        return len(growing[team].wanted) * layout.cells_per_node
+
     for _, family in itertools.groupby(range(len(fits)), key=lambda fit: fits[fit].family):
         start_tree(tuple(family))
     while growing:
-        teams, questions, room = sorted(growing), [], _SUMS_PER_SCAN
-        for team in teams:
-            tree, leader = growing[team], team[0]
-            questions.append(Question(leader, len(ensembles[leader]), np.array(tree.splits, np.int32), tree.wanted))
-            if (room := room - len(tree.wanted) * layout.sums_per_node(fits[leader])) <= 0:
-                break
-        for team, histograms in zip(teams, rows.histograms(questions)):
-            growing[team].grow(histograms)
+        rows.settle()
+        asking = next(in_lots(sorted(growing), cells, _CELLS_PER_SCAN))
+        histograms = rows.histograms(list(map(question, asking)))
+        for teams in in_lots(asking, cells, _CELLS_AT_ONCE):
+            trees = [growing[team] for team in teams]
+            nodes = sum(len(tree.wanted) for tree in trees)
+            grow(trees, layout, histograms[:, :nodes])
+            histograms = histograms[:, nodes:]
+        for team in asking:
             if not growing[team].wanted:
                 finish_tree(team)
     return ensembles

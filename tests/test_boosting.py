@@ -77,7 +77,7 @@ def test_leaf_limited_trees_match_splitting_one_leaf_at_a_time(sample):
 def test_trees_do_not_depend_on_how_rows_fits_and_scans_are_divided(spark, sample, classifier, candidates, monkeypatch):
     points, labels, rows = sample
     undivided = column_by_key(classifier.score_out_of_fold(rows, candidates, 3), "scores")
-    limits = {"_SMALLEST_GROUP": 3, "_SUMS_PER_SCAN": 1_000, "_RECENT_TREES_PER_FIT": 0, "_FEWEST_RECENT_TREES": 2}
+    limits = {"_SMALLEST_GROUP": 3, "_CELLS_PER_SCAN": 500, "_RECENT_TREES_PER_FIT": 0, "_FEWEST_RECENT_TREES": 2}
     for name, limit in limits.items():
         monkeypatch.setattr(scans, name, limit)
     monkeypatch.setattr("staylens.ml.boosting.classifier._LOT_BYTES", 1)
