@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder with the other tables.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from staylens.llm.pii import redact_personal_data
 from staylens.llm.quality import drop_low_quality
 from staylens.llm.queries import BENCHMARK_WINDOW, MIX, SIMHASH, corpus_table, source_weight, training_labels
 from staylens.llm.simhash import drop_near_duplicates
-from staylens.sources.tables import load
+from staylens.session import get_session
+from staylens.sources.tables import load, write_table
 from staylens.storage import stage, temporary_tables
 
 
@@ -58,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, apply in earlier:
             docs = store(apply(spark, docs, sf_dir))
         return stage(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="folder in which to publish the mix")
+    options = parser.parse_args()
+    with get_session() as spark:
+        write_table(run(spark, options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
