@@ -48,7 +48,9 @@ def learn_bins(blocks: Blocks, bins: int) -> list[np.ndarray]:
         order = lows.argsort(kind="stable")
         return tuple(_Cells(max(ignored), lows[order], highs[order], counts[order]).coarsened(most))
 
-    features = blocks.reduce(lambda block: list(map(counted, block["points"].T)), lambda *both: list(map(merged, *both)))
+    features = blocks.reduce(
+        lambda block: list(map(counted, block["points"].T)), lambda left, right: list(map(merged, left, right))
+    )
     return [_edges(_Cells(*cells), bins) for cells in features]
 
 

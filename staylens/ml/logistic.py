@@ -2,7 +2,7 @@
 
 Customer features are few and strongly collinear. Gradient methods such as MLlib's need hundreds of scans
 for each fit on them; Newton's method needs about six, and each scan serves every candidate and fold.
-Its Hessian grows with the square of the features, so very wide vectors go to MLlib in sparse form, for the same minimum.
+Its Hessian grows with the square of the features, so very wide vectors go to MLlib in sparse form instead.
 """
 
 import itertools

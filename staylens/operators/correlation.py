@@ -53,7 +53,9 @@ def level_pair_correlations(rows: DataFrame, categories: Sequence[str], numbers:
     They follow from counts and sums by level, so no level is turned into a column and there may be any number.
     """
     values = [f"double({quoted(name)})" for name in numbers]
-    figures = (f"struct(count({x}), coalesce(avg({x}), 0D), IF(min({x}) < max({x}), stddev_pop({x}), 0D))" for x in values)
+    figures = (
+        f"struct(count({x}), coalesce(avg({x}), 0D), IF(min({x}) < max({x}), stddev_pop({x}), 0D))" for x in values
+    )
     total, *overall = rows.selectExpr("double(count(*))", *figures).first()
     held = ", ".join(f"concat({text(name)}, '_', {quoted(name)})" for name in categories)
     centred = ", ".join(f"{value} - {double(mean)}" for value, (_, mean, _) in zip(values, overall))

@@ -54,7 +54,8 @@ def clean_raw_files(
         raise ValueError(f"Map the columns {', '.join(unmapped)}: they differ from customer columns only in case.")
     padded = raw.lines.toDF(*names).withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     lines = RawLines(padded, charge=parsing.number)
-    write_report(spark, f"{output}/quarantine", {"rejected_lines": lines.rejected, "unreadable": lambda: raw.unreadable})
+    quarantine = {"rejected_lines": lines.rejected, "unreadable": lambda: raw.unreadable}
+    write_report(spark, f"{output}/quarantine", quarantine)
 
     order = [name for name in EXPORT_ORDER if name in names]
     accepted = lines.accepted(keep=[quoted(name) for name in names if name not in CUSTOMER_COLUMNS]).drop(*absent)

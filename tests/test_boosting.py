@@ -5,6 +5,7 @@ from staylens.ml.bins import learn_bins
 from staylens.ml.blocks import Blocks
 from staylens.ml.boosting import BoostedTreesClassifier, LeafwiseTreesClassifier, scans
 from staylens.ml.forest import ForestClassifier
+from staylens.session import map_concurrently
 from tests.support import column_by_key, made_up_points, training_rows
 
 
@@ -127,12 +128,12 @@ def test_bins_are_even_whatever_the_partitioning_and_a_heavy_value_has_its_own(s
         (LeafwiseTreesClassifier(rounds=12, leaves=4, learning_rate=0.5), "min_leaf_rows", [0, 1, 10, 40, 150]),
     ],
 )
-def test_candidates_share_trees_only_while_their_leaf_limits_allow(sample, classifier, limit, values):
-    def scores(*chosen):
+def test_candidates_share_trees_only_while_their_leaf_limits_allow(spark, sample, classifier, limit, values):
+    def scores(chosen):
         return column_by_key(classifier.score_out_of_fold(sample[2], [{limit: v} for v in chosen], [0]), "scores")
 
-    together = scores(*values)
-    np.testing.assert_array_equal(together, np.hstack([scores(value) for value in values]))
+    together, *apart = map_concurrently(spark, scores, [values, *([value] for value in values)])
+    np.testing.assert_array_equal(together, np.hstack(apart))
     assert len(np.unique(together, axis=1).T) > 2
 
 

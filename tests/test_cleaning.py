@@ -141,9 +141,8 @@ def test_merging_an_export_twice_changes_no_value(spark, awkward_data, tmp_path)
 def raw_files(tmp_path) -> str:
     folder = tmp_path / "raw files"
     folder.mkdir()
-    (folder / "a.csv").write_bytes(
-        '\ufeffId,line_id,Total,Pet,Note\r\nA,1,1.5,Yes,old\r\nB,2, ,Yes,"é, ""x""\r\ny "\r\nC,3,abc,?,\r\nshort,4\r\n'.encode()
-    )
+    lines = ["Id,line_id,Total,Pet,Note", "A,1,1.5,Yes,old", 'B,2, ,Yes,"é, ""x""\r\ny "', "C,3,abc,?,", "short,4", ""]
+    (folder / "a.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
     (folder / "b [2].csv").write_text('Total,line_id,Id,Note\n2,9,A,older\n3,10,A,""\n')
     with zipfile.ZipFile(folder / "c.zip", "w") as archive:
         archive.writestr("any.csv", "Pet,Id,line_id\nNo pets allowed,D,5\nNo,,6\n")
@@ -154,7 +153,8 @@ def raw_files(tmp_path) -> str:
 def test_raw_files_are_read_by_their_own_headers_and_give_one_row_per_customer(spark, raw_files, tmp_path):
     customers = clean_raw_files(spark, raw_files, "Id", str(tmp_path), {"Total": "total_charges"})
     assert customers.columns == ["customer_id", "total_charges", "line_id", "Note", "Pet"]
-    assert_same_rows(customers, [("A", 3.0, 10, None, None), ("B", 0.0, 2, 'é, "x"\r\ny ', True), ("D", None, 5, None, False)])
+    expected = [("A", 3.0, 10, None, None), ("B", 0.0, 2, 'é, "x"\r\ny ', True), ("D", None, 5, None, False)]
+    assert_same_rows(customers, expected)
     reasons = {
         "rejected_lines": [("invalid total_charges",), ("invalid customer_id",)],
         "unreadable": [("wrong field count",), ("unreadable",)],
