@@ -46,7 +46,7 @@ class Banding:
 
     @classmethod
     def tuned(cls, threshold: float, recall: float, hashes: int) -> "Banding":
-        """The most selective banding of at most ``hashes`` hashes that has ``recall`` at the similarity ``threshold``."""
+        """The most selective banding of at most ``hashes`` hashes that has ``recall`` at the ``threshold``."""
         for rows in range(hashes, 0, -1):
             for bands in range(1, hashes // rows + 1):
                 if cls(bands, rows).collision_chance(threshold) >= recall:

@@ -51,7 +51,10 @@ def mix_sources(
     size_bias: float = 0.5,
     seed: int = 0,
 ) -> DataFrame:
-    """The mix of ``allocate_mix`` itself: each document once per copy, numbered from 1 in the column ``epoch``."""
+    """The mix of ``allocate_mix`` itself: each document once per copy.
+
+    The column ``epoch`` numbers a document's copies from 1, and replaces any column of that name.
+    """
     with_copies = _plan(stage(_sized(documents, seed)), weight, budget, max_epochs, size_bias)
     allocated = with_copies(_sized(documents, seed, F.struct("*").alias("document")))
     repeated = allocated.select("document", F.posexplode(F.array_repeat(F.lit(0), "copies")))

@@ -110,7 +110,7 @@ def preference_pairs(verdicts: DataFrame, per_class: int, opponents: int = 5) ->
 
     def seated(quality: int, name: str) -> DataFrame:
         sample = verdicts.where(F.col("quality") == quality).orderBy(*lot).limit(per_class)
-        return stage(sample.select(F.col("doc_id").alias(name), F.row_number().over(Window.orderBy(*lot)).alias("seat")))
+        return stage(sample.select("doc_id", F.row_number().over(Window.orderBy(*lot))).toDF(name, "seat"))
 
     sides = [(side.count(), side) for side in (seated(1, "winner"), seated(0, "loser"))]
     (seats, fewer), (_, more) = sorted(sides, key=lambda side: side[0])

@@ -59,7 +59,8 @@ def test_a_passage_is_cut_out_of_any_surroundings_but_stays_in_its_first_documen
     cleaned = sorted(tuples(remove_repeated_paragraphs(documents(spark, rows))))
     assert cleaned[:10] == [(*row, [], []) for row in rows[:10]]
     for (at, given), (_, text, removed, (cut,)) in zip(rows[10:], cleaned[10:], strict=True):
-        assert not removed and cut["line"] == 1 and 60 + at <= cut["start"] <= cut["end"] - 33 and cut["end"] <= 110 + at
+        assert not removed and cut["line"] == 1
+        assert 60 + at <= cut["start"] <= cut["end"] - 33 and cut["end"] <= 110 + at
         words = given.split()[1:]
         assert text == "Title\n " + " ".join(words[: cut["start"]] + words[cut["end"] :])
 

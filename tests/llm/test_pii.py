@@ -44,7 +44,7 @@ def found_in(spark, texts: list[str]) -> list[list[dict]]:
 
 
 def test_the_fast_patterns_find_what_the_plain_ones_do(spark):
-    bits = [*"0129..--+@@() ax😀é\n", "4111 1111 1111 1111", "10.0.", "255", "256", "+44 20 7946", "b.org", "00000000000"]
+    bits = [*"0129..--+@@() ax😀é\n", "4111 1111 1111 1111", "10.0.", "255", "256", "+44 20 7946", "b.org", "0" * 11]
     draw = random.Random(0)
     rows = [*((doc_id, "".join(draw.choices(bits, k=60))) for doc_id in range(1500)), *odd_rows(2000)]
     found = find_personal_data(documents(spark, rows))
@@ -105,4 +105,5 @@ def test_the_query_counts_and_digests_the_spans(spark, data):
         return doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()
 
     texts = pd.read_parquet(f"{data}/documents.parquet")
-    assert_same_rows(personal_data(spark, data).drop("spans"), [*map(row, texts.doc_id, map(spans_by_hand, texts.text))])
+    expected = list(map(row, texts.doc_id, map(spans_by_hand, texts.text)))
+    assert_same_rows(personal_data(spark, data).drop("spans"), expected)

@@ -102,7 +102,8 @@ def test_every_odd_record_has_its_outcome(spark):
     given = documents(spark, list(enumerate(records)), "number int, record binary")
     derived = derive_records(given, carry=["number", "score"])
     both = [(number, kind, number != 4, None) for number in range(5) for kind in ("conversion", "metadata")]
-    faults = [(number, None, None, fault) for number, fault in enumerate("not_warc cut_off not_http bad_header".split(), 8)]
+    reasons = ["not_warc", "cut_off", "not_http", "bad_header"]
+    faults = [(number, None, None, reason) for number, reason in enumerate(reasons, 8)]
     outcomes = derived.select("number", "record_type", "digests_hold", "fault").orderBy("number", "record_type")
     assert tuples(outcomes) == [*both, (5, "metadata", True, None), (6, "metadata", True, "bad_encoding"), *faults]
     assert derived.where("number < 2 AND score = 'mine'").select("record").distinct().count() == 2
