@@ -92,7 +92,12 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = Par
         cuts = paragraphs.unionByName(windows.selectExpr("doc_id", "struct(line, word) AS windows"), True)
         lists = (F.sort_array(F.collect_set(name)).alias(name) for name in ("removed", "windows"))
         by_document = stage(cuts.groupBy("doc_id").agg(*lists))
-    return _edited(documents.select("doc_id", "text").join(by_document, "doc_id", "left"), rules)
+    return _edited(_beside_texts(documents.select("doc_id", "text"), by_document, "left"), rules)
+
+
+def _beside_texts(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
+    """Join lists that grow with the corpus. A hash join neither broadcasts them nor sorts the texts."""
+    return texts.join(lists.hint("shuffle_hash"), "doc_id", how)
 
 
 def _edited(documents: DataFrame, rules: ParagraphRules) -> DataFrame:
@@ -202,7 +207,7 @@ def _paragraphs_at(texts: DataFrame, members: DataFrame) -> DataFrame:
             lambda place: F.struct(place.alias("place"), F.get(lines, place.line).cast("binary").alias("paragraph")),
         )
 
-    return texts.join(wanted, "doc_id").select(F.inline(let(F.split("text", "\n"), picked))).dropna()
+    return _beside_texts(texts, wanted, "inner").select(F.inline(let(F.split("text", "\n"), picked))).dropna()
 
 
 def _in_tile_pairs(members: DataFrame, paragraphs: DataFrame, tile_words: int, store: Store) -> DataFrame:
