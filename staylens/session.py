@@ -1,7 +1,8 @@
 """Session settings, and helpers for keeping a cluster busy."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,22 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some SQL settings for a block, and then put back those that it changed."""
+    before = {name: own for name, value in settings.items() if (own := spark.conf.get(name, None)) != value}
+    try:
+        for name in before:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def task_count(spark: SparkSession, rows: int = 0, rows_per_task: int = 1) -> int:
     """Tasks for work that is heavy for its bytes, which Spark would merge into too few: whole waves of all cores."""
     cores = spark.sparkContext.defaultParallelism

@@ -19,8 +19,14 @@ from contextlib import closing, contextmanager, suppress
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from staylens.session import with_settings
+
 _COMPLETE = "_COMPLETE"
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STAGING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held several times over outside the executor's heap, and that memory is seldom given back.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _choosing_folder = threading.Lock()
 
 
@@ -77,13 +83,8 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with with_settings(spark, _WHILE_STAGING):
         rows.write.parquet(folder, compression="zstd")
-    finally:
-        if before != "true":
-            spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

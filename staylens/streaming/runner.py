@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from staylens.session import with_settings
+
 # State grows with the keys ever seen, so it must not be bound by the executors' heaps.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,14 +56,5 @@ def _stream_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
         wanted = {name: spark.conf.get(name, usual) for name, usual in _STATE_ON_DISK.items()}
         if pace.partitions:
             wanted["spark.sql.shuffle.partitions"] = str(pace.partitions)
-        before = {name: spark.conf.get(name, None) for name in wanted}
-        try:
-            for name, value in wanted.items():
-                spark.conf.set(name, value)
+        with with_settings(spark, wanted):
             yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
