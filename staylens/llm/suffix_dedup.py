@@ -43,7 +43,8 @@ def cut_repeats(documents: DataFrame, index: SuffixIndex, runs_per_group: int =
     without an id takes no part and stays whole.
     """
     with temporary_tables(documents.sparkSession) as store:
-        runs = store(_first_of_equal_runs(documents, index))
+        equal_runs = store(_fetched_runs(documents, index)).groupBy("family", "content")
+        runs = store(equal_runs.agg(F.min(F.struct("doc_id", "start")).alias("at")).select("family", "content", "at.*"))
         first_windows = _first_occurrences(runs, index.min_bytes, runs_per_group)
         spans = stage(_removed_spans(index.matches, first_windows, index.min_bytes))
     encoded = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("content"))
@@ -59,8 +60,8 @@ def cut_repeats(documents: DataFrame, index: SuffixIndex, runs_per_group: int =
     )
 
 
-def _first_of_equal_runs(documents: DataFrame, index: SuffixIndex) -> DataFrame:
-    """The ``content`` of the matched runs, each at the first place where it is a run. ``family`` stands for the key."""
+def _fetched_runs(documents: DataFrame, index: SuffixIndex) -> DataFrame:
+    """The ``content`` of each matched run, with a ``family`` that stands for its key."""
     offset = F.col("start") - F.col("start") % SEGMENT_BYTES
     wanted = index.matches.groupBy("doc_id", offset.alias("offset")).agg(
         F.collect_set(F.struct(F.xxhash64("key").alias("family"), "start", "windows")).alias("runs")
@@ -70,9 +71,7 @@ def _first_of_equal_runs(documents: DataFrame, index: SuffixIndex) -> DataFrame:
         segments(documents, index.min_bytes)
         .join(wanted, ["doc_id", "offset"])
         .select("doc_id", "offset", "content", F.inline("runs"))
-        .groupBy("family", F.expr(content).alias("content"))
-        .agg(F.min(F.struct("doc_id", "start")).alias("first"))
-        .select("family", "content", "first.*")
+        .selectExpr("family", f"{content} AS content", "doc_id", "start")
     )
 
 
