@@ -8,18 +8,18 @@ occurrences are minima, which Spark reduces before the shuffle however often a p
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm.arrays import let
 from staylens.llm.batches import joined_bytes, ranges
 from staylens.llm.suffix_index import SEGMENT_BYTES, SuffixIndex, segments
 from staylens.operators.joins import join_measured
-from staylens.session import task_count
 from staylens.storage import stage, temporary_tables
 
 _TEXT_BYTES_PER_SHARD = 4 << 20
 _RUNS_PER_GROUP = 4_000
+_GROUPS_PER_PARTITION = 6
 
 
 def remove_repeated_strings(documents: DataFrame, min_bytes: int = 100, batches: int = 8) -> DataFrame:
@@ -27,7 +27,7 @@ def remove_repeated_strings(documents: DataFrame, min_bytes: int = 100, batches:
     if min_bytes < 1 or batches < 1:
         raise ValueError("Both the length of a repeat and the number of batches must be at least 1.")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(size // _TEXT_BYTES_PER_SHARD, 8 * task_count(documents.sparkSession))
+    shards = _group_count(documents.sparkSession, size // _TEXT_BYTES_PER_SHARD)
     return cut_repeats(documents, SuffixIndex(shards, min_bytes).add(documents, batches, last=True))
 
 
@@ -60,6 +60,11 @@ def cut_repeats(documents: DataFrame, index: SuffixIndex, runs_per_group: int =
     )
 
 
+def _group_count(spark: SparkSession, needed: int) -> int:
+    """Groups are dealt to partitions by hash, which is even only if each partition gets several."""
+    return max(needed, _GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _fetched_runs(documents: DataFrame, index: SuffixIndex) -> DataFrame:
     """The ``content`` of each matched run, with a ``family`` that stands for its key."""
     offset = F.col("start") - F.col("start") % SEGMENT_BYTES
@@ -83,7 +88,7 @@ def _first_occurrences(runs: DataFrame, min_bytes: int, runs_per_group: int) ->
     """
     crowds = stage(runs.groupBy("family").count().where(F.col("count") > runs_per_group))
     marked = join_measured(runs, crowds, ["family"], "left")
-    groups = max(runs.count() // runs_per_group, 8 * task_count(runs.sparkSession))
+    groups = _group_count(runs.sparkSession, runs.count() // runs_per_group)
     of_small_families = (
         marked.where("count IS NULL")
         .select(*runs.columns, F.pmod("family", F.lit(groups)).alias("group"))
