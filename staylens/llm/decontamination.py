@@ -17,7 +17,8 @@ from staylens.llm.arrays import let
 from staylens.operators.joins import join_measured
 from staylens.storage import stage, temporary_tables
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks listed characters up in a table, which is twice as fast as testing ranges.
+_WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 2) -> DataFrame:
