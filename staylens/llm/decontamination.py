@@ -128,7 +128,11 @@ def _rarest_terms(phrases: DataFrame, postings: DataFrame) -> DataFrame:
         .selectExpr("phrase_id", "ranked[0] AS first", "coalesce(get(ranked, 1), ranked[0]) AS second")
         .where("first.frequency IS NOT NULL")
         .selectExpr(
-            "phrase_id", "first.term", "first.place", "second.term AS next_term", "second.place - first.place AS distance"
+            "phrase_id",
+            "first.term",
+            "first.place",
+            "second.term AS next_term",
+            "second.place - first.place AS distance",
         )
     )
 

@@ -151,7 +151,7 @@ def _sign(rows: Iterable[pa.RecordBatch], rules: ParagraphRules) -> Iterator[pa.
 
 
 def _repeated_paragraphs(texts: DataFrame, signed: DataFrame, rules: ParagraphRules, store: Store) -> DataFrame:
-    """The ``place`` of each paragraph that is not the earliest of its component, and the place of that one, ``kept``."""
+    """The ``place`` of each paragraph that is not the earliest of its component, and that one's place, ``kept``."""
     distinct = store(
         signed.groupBy("digest")
         .agg(F.min(F.struct("place", "words", "buckets")).alias("first"), F.count("*").alias("copies"))
