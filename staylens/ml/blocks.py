@@ -105,7 +105,7 @@ class Blocks:
             remaining = -(-remaining // _FAN_IN)
             gathered = partial.repartition(remaining)
             partial = gathered.mapInArrow(lambda batches: merged(unpack(batches)), "packed binary")
-        summaries = [pickle.loads(row.packed) for row in partial.collect()]
+        summaries = list(unpack(partial.toArrow().to_batches()))
         if not summaries:
             raise ValueError("There are no rows to learn from.")
         return reduce(merge, summaries)

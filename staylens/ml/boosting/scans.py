@@ -55,7 +55,7 @@ def fit_ensembles(
     spark = blocks.frame.sparkSession
     cores = task_count(spark)
     groups = _in_groups(fits, affordable=cores * _MARGINS_PER_CORE // (row_count * _GROUPS_AT_ONCE))
-    tasks = max(2, cores // min(len(groups), _GROUPS_AT_ONCE), math.ceil(row_count / _ROWS_PER_BLOCK))
+    tasks = max(2, math.ceil(row_count / _ROWS_PER_BLOCK))
 
     def run(group: list[BoostingFit]) -> list[Ensemble]:
         with closing(_PartitionedRows(binned, group, layout)) as rows:
