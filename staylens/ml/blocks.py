@@ -4,6 +4,7 @@ A pass maps every block to a small summary and merges the summaries in a tree of
 few reach the application, however many partitions there are.
 """
 
+import gc
 import pickle
 import uuid
 from collections.abc import Callable, Iterator
@@ -21,6 +22,17 @@ Block = dict[str, np.ndarray]
 
 _FAN_IN = 32
 _COLLECTED_BYTES = 64 << 20
+# The interpreter freezes a few hundred objects by itself; NumPy, pandas and Arrow bring over a hundred thousand.
+_FROZEN_AT_START = 10_000
+
+
+def freeze_imports() -> None:
+    """Exempt what a Python worker has imported from garbage collection, once in its life.
+
+    A reused worker collects its garbage after every task, and walking those objects takes longer than a short task.
+    """
+    if gc.get_freeze_count() < _FROZEN_AT_START:
+        gc.freeze()
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator:
@@ -96,6 +108,7 @@ class Blocks:
         """
 
         def merged(values: Iterator[T]) -> Iterator[pa.RecordBatch]:
+            freeze_imports()
             for first in values:
                 yield pack(reduce(merge, values, first))
 
