@@ -18,6 +18,27 @@ SUPPORT = 0.3
 DOUBT = 0.2
 MIN_SCORE = 0.5
 
+# The countries whose IBANs have each length (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+
 
 @dataclass(frozen=True)
 class Recogniser:
@@ -68,6 +89,13 @@ def is_iban(value: Column) -> Column:
     return let(F.regexp_extract_all(value, F.lit("[A-Z0-9]"), 0), passes)
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, so that a following ``BIC`` or amount does not spoil the checksum."""
+    known = (f"(?<=(?:{codes})..)(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+    accounts = "|".join([*known, "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"])
+    return f"[A-Z](?<![A-Za-z0-9]{{2}})[A-Z][0-9]{{2}}(?:{accounts})(?![A-Za-z0-9])"
+
+
 def is_ip_address(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
@@ -119,7 +147,7 @@ RECOGNISERS = (
     ),
     Recogniser(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         is_iban,
         score=0.8,
         supporting="iban|account|bank|transfer|konto|compte|cuenta",

@@ -107,3 +107,14 @@ def test_the_query_counts_and_digests_the_spans(spark, data):
     texts = pd.read_parquet(f"{data}/documents.parquet")
     expected = list(map(row, texts.doc_id, map(spans_by_hand, texts.text)))
     assert_same_rows(personal_data(spark, data).drop("spans"), expected)
+
+
+def test_an_account_number_ends_before_capitals_and_digits_that_follow_it(spark):
+    # Published example accounts. The last is of a country whose length is not listed.
+    accounts = ["BE68 5390 0754 7034", "AT611904300234573201", "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]
+    cases = [(account, after) for account in accounts for after in (" BIC ABCDEFGH", " 250 EUR", " SEPA", ".", "")]
+    cases.append(("SD21 2901 0501 2340 01", "."))
+    rows = [(at, f"Pay {account}{after}") for at, (account, after) in enumerate(cases)]
+    spans = find_personal_data(documents(spark, rows)).selectExpr("doc_id", "inline(spans)")
+    found = spans.where("kind = 'iban'").select("doc_id", "start", "end").collect()
+    assert sorted(found) == [(at, 4, 4 + len(account)) for at, (account, _) in enumerate(cases)]
