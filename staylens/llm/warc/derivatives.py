@@ -38,7 +38,8 @@ def derive_records(records: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     Both refer to the response by its id, address and date, and the metadata record names the conversion. It holds
     JSON with all WARC and HTTP fields of the source in their order, its digests, and the page's title and links. The
     conversion holds the page's text, and is made for HTML and plain text only, empty pages included. New ids follow
-    from the source's, so reruns, retried tasks and repeated rows give the same bytes.
+    from the source's, so reruns, retried tasks and repeated rows give the same bytes. The conversion is marked
+    ``WARC-Truncated`` if its source is, or if a compressed body breaks off.
 
     A row has the columns named in ``carry``, then ``record_type``, ``record_id``, ``refers_to``, ``target_uri``, the
     payload's ``source_digest``, ``digests_hold`` (null if the source declares none), ``fault`` and the ``record``.
@@ -75,9 +76,9 @@ def derivatives_of(data: bytes) -> list[tuple]:
         return [(None, None, None, None, None, None, str(reason), None)]
 
     entity = entity_of(response)
-    page, fault = None, None
+    page, is_whole, fault = None, True, None
     try:
-        page = _page(response, entity)
+        page, is_whole = _page(response, entity)
     except Fault as reason:
         fault = str(reason)
 
@@ -106,18 +107,21 @@ def derivatives_of(data: bytes) -> list[tuple]:
     linked = {"WARC-Concurrent-To": text_id, "Content-Type": "application/json"}
     rows = [row("metadata", _derived_id(source_id, "metadata"), linked, json.dumps(description))]
     if page:
-        rows.append(row("conversion", text_id, {"Content-Type": "text/plain; charset=utf-8"}, page.text))
+        truncated = source.get("WARC-Truncated") or (None if is_whole else "unspecified")
+        plain = {"WARC-Truncated": truncated, "Content-Type": "text/plain; charset=utf-8"}
+        rows.append(row("conversion", text_id, plain, page.text))
     return rows
 
 
-def _page(response: Message, entity: bytes) -> Page | None:
-    """A response that names no type is taken for HTML."""
+def _page(response: Message, entity: bytes) -> tuple[Page | None, bool]:
+    """The page, and whether its body is whole. A response that names no type is taken for HTML."""
     content_type = response.get("Content-Type") or _HTML_TYPES[0]
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in (*_HTML_TYPES, "text/plain"):
-        return None
-    text = decoded(inflated(entity, response.get("Content-Encoding")), content_type)
-    return read_html(text) if media_type in _HTML_TYPES else Page(text)
+        return None, True
+    content, is_whole = inflated(entity, response.get("Content-Encoding"))
+    text = decoded(content, content_type)
+    return (read_html(text) if media_type in _HTML_TYPES else Page(text)), is_whole
 
 
 def _digests(source: Message, response: Message, entity: bytes) -> dict:

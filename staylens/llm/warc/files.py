@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm.warc.records import RECORD_END, Message
+from staylens.llm.warc.records import GZIP_MAGIC, RECORD_END, Message
 from staylens.storage import current, publish
 
-_GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 8 << 20
 _LARGEST_RECORD = (1 << 31) - (1 << 20)
 
@@ -43,7 +42,7 @@ def write_warc(records: DataFrame, folder: str) -> str:
 
 def records_in(content: bytes | pa.Buffer) -> Iterator[bytes]:
     stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2).startswith(_GZIP_MAGIC):
+    if stream.peek(2).startswith(GZIP_MAGIC):
         stream = gzip.GzipFile(fileobj=stream)
     head = bytearray()
     try:

@@ -4,9 +4,11 @@ import base64
 import hashlib
 import re
 import zlib
+from contextlib import suppress
 from dataclasses import dataclass
 
 RECORD_END = b"\r\n\r\n"
+GZIP_MAGIC = b"\x1f\x8b"
 # A body that inflates beyond this is reported as a fault rather than allowed to exhaust an executor.
 LARGEST_BODY = 256 << 20
 
@@ -16,6 +18,7 @@ _STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})\b")
 _CHUNK = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]+)[^\n]*\n")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _DIGESTS = ("sha1", "sha256", "sha512", "md5")
+_INFLATED_AT_ONCE = 1 << 14
 
 
 class Fault(ValueError):
@@ -86,22 +89,31 @@ def entity_of(response: Message) -> bytes:
     return b"".join(chunks)
 
 
-def inflated(entity: bytes, encoding: str | None) -> bytes:
-    """The entity without its content encoding."""
+def inflated(entity: bytes, encoding: str | None) -> tuple[bytes, bool]:
+    """The entity without its content encoding, and whether that came to its proper end."""
     encoding = (encoding or "identity").lower()
-    if encoding == "identity":
-        return entity
+    if encoding == "identity" or not entity:
+        return entity, True
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise Fault("unknown_encoding")
     for window_bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-        try:
-            content = zlib.decompressobj(window_bits).decompress(entity, LARGEST_BODY + 1)
-        except zlib.error:
-            continue
+        with suppress(zlib.error):
+            return _inflated_members(entity, window_bits)
+    raise Fault("bad_encoding")
+
+
+def _inflated_members(entity: bytes, window_bits: int) -> tuple[bytes, bool]:
+    """A gzip body may hold several members in a row. Feeding it in pieces keeps the time linear however many."""
+    content, position, member = bytearray(), 0, zlib.decompressobj(window_bits)
+    while position < len(entity) and not member.eof:
+        piece = entity[position : position + _INFLATED_AT_ONCE]
+        content += member.decompress(piece)
         if len(content) > LARGEST_BODY:
             raise Fault("body_too_large")
-        return content
-    raise Fault("bad_encoding")
+        position += len(piece) - len(member.unused_data)
+        if member.eof and entity.startswith(GZIP_MAGIC, position):
+            member = zlib.decompressobj(window_bits)
+    return bytes(content), member.eof
 
 
 def digest_of(data: bytes) -> str:

@@ -12,7 +12,7 @@ from staylens.llm.warc import derive_records, read_warc, write_warc
 from staylens.llm.warc.derivatives import derivatives_of
 from staylens.llm.warc.files import records_in
 from staylens.llm.warc.pages import read_html
-from staylens.llm.warc.records import parse_record
+from staylens.llm.warc.records import Message, parse_record
 from tests.llm.corpus import documents
 from tests.support import tuples
 
@@ -21,6 +21,7 @@ PAGE = (
     """<P>One <b>bo</b>ld\n line<br>2 < 3 &amp; é</p><a title="a>b" HREF='/x?a=1&amp;b'>more</a><img src=pic.png>"""
 )
 TEXT = "Café\nOne bold line\n2 < 3 & é\nmore"
+ZIPPED_TEXT = "Content-Type: text/plain\r\nContent-Encoding: gzip"
 
 
 def sha1(data: bytes) -> str:
@@ -78,6 +79,32 @@ def test_encodings_are_undone(body, http):
     assert parse_record(derivatives_of(response(body, http))[1][-1]).body.decode() == TEXT
 
 
+def conversion_of(data: bytes) -> Message:
+    return parse_record(derivatives_of(data)[1][-1])
+
+
+def test_every_member_of_a_gzipped_body_is_read():
+    lines = [b"line %d\n" % number for number in range(5_000)]
+    body = b"".join(map(gzip.compress, lines)) + b"\r\n"
+    conversion = conversion_of(response(body, ZIPPED_TEXT))
+    assert conversion.body == b"".join(lines) and conversion.get("WARC-Truncated") is None
+
+
+def test_text_from_a_body_that_breaks_off_is_marked_as_truncated():
+    text = b" ".join(b"%d" % number for number in range(5_000))
+    broken_off = conversion_of(response(gzip.compress(text)[:2_000], ZIPPED_TEXT))
+    assert broken_off.body and text.startswith(broken_off.body) and broken_off.get("WARC-Truncated") == "unspecified"
+    declared = response(text).replace(b"WARC-Date", b"WARC-Truncated: length\r\nWARC-Date")
+    assert conversion_of(declared).get("WARC-Truncated") == "length"
+    assert conversion_of(response(b"", ZIPPED_TEXT)).get("WARC-Truncated") is None
+
+
+def test_members_that_are_too_large_together_are_a_fault(monkeypatch):
+    monkeypatch.setattr("staylens.llm.warc.records.LARGEST_BODY", 1_000)
+    ((*_, fault, _),) = derivatives_of(response(gzip.compress(bytes(600)) * 2, ZIPPED_TEXT))
+    assert fault == "body_too_large"
+
+
 @pytest.mark.parametrize("opener", ["<!--", "<script>", "<a b='", "<a ", "<", "&#1"])
 def test_endless_broken_markup_is_read_in_linear_time(opener):
     assert read_html("seen " + opener * 200_000 + "&#" + "1" * 5_000).text.startswith("seen")
