@@ -93,13 +93,14 @@ class HistogramLayout:
 
     def left_sums(self, histograms: np.ndarray) -> np.ndarray:
         """What each possible split sends left, by figure and node. One more entry holds the node's total."""
-        sums = histograms * _UNITS[: len(histograms), None, None, None]
-        shape = (*sums.shape[:2], -1)
+        shape = (*histograms.shape[:2], -1)
         wide = len(self._wide)
-        numbers = (sums[:, :, :wide] @ self._at_or_below).reshape(shape)
-        flags = (sums[:, :, wide:] @ self._bit_is_clear).reshape(shape)
+        numbers = histograms[:, :, :wide].cumsum(axis=3).reshape(shape)
+        flags = (histograms[:, :, wide:].reshape(-1, self.bins) @ self._bit_is_clear).reshape(shape)
         used = len(self.cuts) - numbers.shape[2]
-        return np.concatenate([numbers, flags[:, :, :used], sums[:, :, 0].sum(axis=2, keepdims=True)], axis=2)
+        sums = np.concatenate([numbers, flags[:, :, :used], histograms[:, :, 0].sum(axis=2, keepdims=True)], axis=2)
+        sums *= _UNITS[: len(sums), None, None]
+        return sums
 
 
 def packed_splits(splits: list[Split]) -> bytes:

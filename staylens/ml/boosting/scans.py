@@ -7,6 +7,7 @@ sequence as its deepest single fit.
 
 import itertools
 import math
+import threading
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import partial
@@ -46,6 +47,8 @@ _RECENT_TREES_PER_FIT = 3
 _FEWEST_RECENT_TREES = 16
 # A task's histograms are as large for few rows as for many, so thin partitions and blocks are joined up to this size.
 _ROWS_PER_BLOCK = 16_384
+# Groups take turns at choosing splits. Side by side they would hand the interpreter over at every small array step.
+_choosing_splits = threading.Lock()
 
 
 def fit_ensembles(
@@ -154,12 +157,13 @@ def _boost(rows: _PartitionedRows, layout: HistogramLayout, fits: Sequence[Boost
         rows.settle()
         asking = next(in_lots(sorted(growing), cells, _CELLS_PER_SCAN))
         histograms = rows.histograms(list(map(question, asking)))
-        for teams in in_lots(asking, cells, _CELLS_AT_ONCE):
-            trees = [growing[team] for team in teams]
-            nodes = sum(len(tree.wanted) for tree in trees)
-            grow(trees, layout, histograms[:, :nodes])
-            histograms = histograms[:, nodes:]
-        for team in asking:
-            if not growing[team].wanted:
-                finish_tree(team)
+        with _choosing_splits:
+            for teams in in_lots(asking, cells, _CELLS_AT_ONCE):
+                trees = [growing[team] for team in teams]
+                nodes = sum(len(tree.wanted) for tree in trees)
+                grow(trees, layout, histograms[:, :nodes])
+                histograms = histograms[:, nodes:]
+            for team in asking:
+                if not growing[team].wanted:
+                    finish_tree(team)
     return ensembles
