@@ -80,7 +80,6 @@ class HistogramLayout:
         self._bundles = [flags[start : start + bits] for start in range(0, len(flags), bits)]
         self.cells_per_node = (len(self._wide) + len(self._bundles)) * bins
         self._bit_is_clear = 1.0 - ((np.arange(bins)[:, None] >> np.arange(bits)) & 1)
-        self._at_or_below = np.triu(np.ones((bins, bins)))
         # Every possible split, as a feature and the last bin that goes left.
         self.cuts = [*itertools.product(self._wide, range(bins)), *itertools.product(flags, [0])]
         self.cut_features = np.array([feature for feature, _ in self.cuts])
