@@ -8,10 +8,10 @@ No bucket is expanded into all its pairs. Each member is first compared with the
 bucket of true copies in linear time. Members unlike the leader, the *strays*, are then compared with all others in
 tiles of bounded size, which give out spanning links only. So a bucket of any size loses no link.
 
-The same pass over the texts samples the windows by which ``passages`` finds repeats within paragraphs that stay.
+Long repeats within and across the lines that stay are found by ``passages``.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby
 from operator import itemgetter
@@ -26,13 +26,20 @@ from staylens.llm.arrays import let
 from staylens.llm.batches import pieces
 from staylens.llm.components import connected_components, merge_roots
 from staylens.llm.minhash import Banding, Shingles, jaccard, jaccard_matrix, shingles_of, words_of
-from staylens.llm.passages import WINDOWS, repeated_windows, sampled_windows, stretches, window_words, without_words
+from staylens.llm.passages import (
+    Store,
+    passages_in,
+    repeated_passages,
+    shared_spans,
+    stretches,
+    window_words,
+    within_lines,
+    without_words,
+)
 from staylens.operators.joins import join_on_key
 from staylens.session import task_count
 from staylens.storage import stage, temporary_tables
 
-Store = Callable[[DataFrame], DataFrame]
-
 _PLACE = "struct<doc_id: bigint, line: int>"
 _ARROW_PLACE = pa.struct({"doc_id": pa.int64(), "line": pa.int32()})
 _ARROW_PASSAGE = pa.struct(dict.fromkeys(("line", "start", "end"), pa.int32()))
@@ -51,7 +58,8 @@ class ParagraphRules:
     A paragraph is a line of at least ``min_words`` words; shorter ones repeat by chance and always stay. Two are
     linked if the Jaccard similarity of their shingles is at least ``threshold``. The bands, of at most ``hashes``
     hashes in all, are tuned so that a pair right at the threshold is compared with a chance of ``recall``, and closer
-    pairs more surely. A passage of ``passage_words`` that an earlier document has is found in any surroundings.
+    pairs more surely. A passage of ``passage_words`` that an earlier document has is cut whole, in any surroundings and
+    wherever the lines of either document break.
     """
 
     threshold: float = 0.8
@@ -72,7 +80,8 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = Par
 
     Of each component of paragraphs, that with the smallest id and line stays. ``removed`` gives the ``line`` of each
     other one, counted from 0, with the ``kept_doc_id`` and ``kept_line`` of its component. ``passages`` gives the
-    ``line`` and the words from ``start`` to before ``end`` that were cut out of the remaining paragraphs.
+    ``line`` and the words from ``start`` to before ``end`` that were cut out of the remaining lines, with one entry for
+    each line that a passage touches. A line that loses all its words is dropped.
 
     A text that loses nothing comes back as it was; so do null texts and rows without an id. A repeated row is no
     repeat of itself, and each of its copies gets the same result.
@@ -81,18 +90,26 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = Par
     with temporary_tables(documents.sparkSession) as store:
         signed = store(
             texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(
-                lambda rows: _sign(rows, rules),
-                f"place {_PLACE}, digest binary, words int, buckets array<bigint>, windows {WINDOWS}",
+                lambda rows: _sign(rows, rules), f"place {_PLACE}, digest binary, words int, buckets array<bigint>"
             )
         )
-        paragraphs = _repeated_paragraphs(texts, signed, rules, store).selectExpr(
+        distinct = store(
+            signed.groupBy("digest")
+            .agg(F.min(F.struct("place", "words", "buckets")).alias("first"), F.count("*").alias("copies"))
+            .select("digest", "copies", "first.*")
+        )
+        members = store(_colliding(distinct, store))
+        copied, doubtful = shared_spans(texts, rules.shingle_words, rules.passage_words, store)
+        excerpts = store(_excerpts(texts, members, doubtful, rules))
+        links = _verified_links(excerpts.select(F.inline("paragraphs")).dropna(), members, rules, store)
+        paragraphs = _repeated_paragraphs(signed, distinct, links).selectExpr(
             "place.doc_id", "struct(place.line, kept.doc_id AS kept_doc_id, kept.line AS kept_line) AS removed"
         )
-        windows = repeated_windows(signed.select("place.*", F.inline("windows")), store)
-        cuts = paragraphs.unionByName(windows.selectExpr("doc_id", "struct(line, word) AS windows"), True)
-        lists = (F.sort_array(F.collect_set(name)).alias(name) for name in ("removed", "windows"))
+        spans = copied.unionByName(repeated_passages(excerpts.select("doc_id", F.inline("passages")), store))
+        cuts = paragraphs.unionByName(spans.selectExpr("doc_id", "struct(start, words) AS spans"), True)
+        lists = (F.sort_array(F.collect_set(name)).alias(name) for name in ("removed", "spans"))
         by_document = stage(cuts.groupBy("doc_id").agg(*lists))
-    return _edited(_beside_texts(documents.select("doc_id", "text"), by_document, "left"), rules)
+    return _edited(_beside_texts(documents.select("doc_id", "text"), by_document, "left"))
 
 
 def _beside_texts(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
@@ -100,26 +117,28 @@ def _beside_texts(texts: DataFrame, lists: DataFrame, how: str) -> DataFrame:
     return texts.join(lists.hint("shuffle_hash"), "doc_id", how)
 
 
-def _edited(documents: DataFrame, rules: ParagraphRules) -> DataFrame:
-    def edit(text: bytes | None, removed: list[int], windows: list[dict]) -> tuple | None:
+def _edited(documents: DataFrame) -> DataFrame:
+    def edit(text: bytes | None, removed: list[int], spans: list[dict]) -> tuple | None:
         if text is None:
             return None
-        lines, passages = dict(enumerate(text.split(b"\n"))), []
+        given = text.split(b"\n")
+        lines = dict(enumerate(given))
         for line in removed:
             lines.pop(line, None)
-        for line, own in groupby(windows, itemgetter("line")):
-            if line in lines:
-                runs = stretches(map(itemgetter("word"), own), window_words(rules.passage_words))
-                lines[line] = without_words(lines[line], runs)
-                passages += [(line, *run) for run in runs]
+        runs = stretches(map(itemgetter("start", "words"), spans))
+        passages = [cut for cut in within_lines(given, runs) if cut[0] in lines]
+        for line, own in groupby(passages, itemgetter(0)):
+            lines[line] = without_words(lines[line], map(itemgetter(1, 2), own))
+            if not lines[line].strip():
+                del lines[line]
         return b"\n".join(lines.values()), passages
 
     @F.arrow_udf("struct<text: binary, passages: array<struct<line: int, start: int, end: int>>>")
-    def edit_texts(texts: pa.Array, removed: pa.Array, windows: pa.Array) -> pa.Array:
-        return pa.array([edit(*(value.as_py() for value in row)) for row in zip(texts, removed, windows)], _ARROW_EDIT)
+    def edit_texts(texts: pa.Array, removed: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([edit(*(value.as_py() for value in row)) for row in zip(texts, removed, spans)], _ARROW_EDIT)
 
     affected = F.when(F.col("removed").isNotNull(), F.col("text").cast("binary"))
-    return documents.withColumn("edit", edit_texts(affected, "removed.line", "windows")).select(
+    return documents.withColumn("edit", edit_texts(affected, "removed.line", "spans")).select(
         "doc_id",
         F.coalesce(F.col("edit.text").cast("string"), "text").alias("text"),
         F.coalesce("removed", F.array()).alias("removed"),
@@ -145,19 +164,12 @@ def _sign(rows: Iterable[pa.RecordBatch], rules: ParagraphRules) -> Iterator[pa.
                     "digest": [xxhash.xxh3_128_digest(b" ".join(words)) for words in paragraphs],
                     "words": pa.array(map(len, paragraphs), pa.int32()),
                     "buckets": keys.cast(pa.list_(pa.int64())),
-                    "windows": sampled_windows(paragraphs, shingles, rules.passage_words),
                 }
             )
 
 
-def _repeated_paragraphs(texts: DataFrame, signed: DataFrame, rules: ParagraphRules, store: Store) -> DataFrame:
+def _repeated_paragraphs(signed: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
     """The ``place`` of each paragraph that is not the earliest of its component, and that one's place, ``kept``."""
-    distinct = store(
-        signed.groupBy("digest")
-        .agg(F.min(F.struct("place", "words", "buckets")).alias("first"), F.count("*").alias("copies"))
-        .select("digest", "copies", "first.*")
-    )
-    links = _verified_links(texts, store(_colliding(distinct, store)), rules, store)
     classes = (
         distinct.join(connected_components(links), F.col("place") == F.col("node"), "left")
         .where("copies > 1 OR component IS NOT NULL")
@@ -173,13 +185,12 @@ def _colliding(distinct: DataFrame, store: Store) -> DataFrame:
     return join_on_key(members, shared, ["bucket"], "inner")
 
 
-def _verified_links(texts: DataFrame, members: DataFrame, rules: ParagraphRules, store: Store) -> DataFrame:
+def _verified_links(paragraphs: DataFrame, members: DataFrame, rules: ParagraphRules, store: Store) -> DataFrame:
     @F.arrow_udf("boolean")
     def are_alike(ones: pa.Array, others: pa.Array) -> pa.Array:
         sets = ((shingles_of(text.as_py(), rules.shingle_words) for text in side) for side in (ones, others))
         return pa.array([similarity >= rules.threshold for similarity in map(jaccard, *sets)], pa.bool_())
 
-    paragraphs = store(_paragraphs_at(texts, members))
     # The most copied member leads, since it is the likeliest original of the others.
     leaders = members.groupBy("bucket").agg(
         F.max(F.struct("copies", "place")).place.alias("leader"), F.count("*").alias("size")
@@ -188,7 +199,7 @@ def _verified_links(texts: DataFrame, members: DataFrame, rules: ParagraphRules,
     pairs = store(led.select("place", "leader").distinct()).join(paragraphs, "place")
     verdicts = store(
         join_on_key(pairs, paragraphs.toDF("leader", "leading"), ["leader"], "inner")
-        .repartition(task_count(texts.sparkSession, led.count() * _LEAST_LOAD, _LOAD_PER_TASK), "place")
+        .repartition(task_count(members.sparkSession, led.count() * _LEAST_LOAD, _LOAD_PER_TASK), "place")
         .select("place", "leader", are_alike("paragraph", "leading").alias("follows"))
     )
     unsettled = store(led.where("size > 2").join(verdicts, ["place", "leader"]))
@@ -198,8 +209,14 @@ def _verified_links(texts: DataFrame, members: DataFrame, rules: ParagraphRules,
     return verdicts.where("follows").selectExpr("place AS one", "leader AS other").unionByName(among_strays)
 
 
-def _paragraphs_at(texts: DataFrame, members: DataFrame) -> DataFrame:
-    wanted = members.groupBy("place.doc_id").agg(F.collect_set("place").alias("places"))
+def _excerpts(texts: DataFrame, members: DataFrame, spans: DataFrame, rules: ParagraphRules) -> DataFrame:
+    """By document, the members' ``paragraphs`` and the spans' ``passages``. One shuffle of the texts serves both."""
+    wanted = (
+        members.select("place.doc_id", "place")
+        .unionByName(spans.selectExpr("doc_id", "struct(start, words) AS span"), True)
+        .groupBy("doc_id")
+        .agg(F.collect_set("place").alias("places"), F.collect_set("span").alias("spans"))
+    )
 
     def picked(lines: Column) -> Column:
         return F.transform(
@@ -207,7 +224,11 @@ def _paragraphs_at(texts: DataFrame, members: DataFrame) -> DataFrame:
             lambda place: F.struct(place.alias("place"), F.get(lines, place.line).cast("binary").alias("paragraph")),
         )
 
-    return _beside_texts(texts, wanted, "inner").select(F.inline(let(F.split("text", "\n"), picked))).dropna()
+    return _beside_texts(texts, wanted, "inner").select(
+        "doc_id",
+        let(F.split("text", "\n"), picked).alias("paragraphs"),
+        passages_in(F.col("text"), F.col("spans"), rules.passage_words).alias("passages"),
+    )
 
 
 def _in_tile_pairs(members: DataFrame, paragraphs: DataFrame, tile_words: int, store: Store) -> DataFrame:

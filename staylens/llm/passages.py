@@ -1,25 +1,33 @@
-"""Long passages that documents share inside paragraphs which otherwise differ.
+"""Long passages that documents share, wherever their lines break and whatever surrounds them.
 
-Comparing whole paragraphs cannot see them. So long paragraphs also give windows of two thirds of a passage, starting
-at the shingle with the least hash among the places from which one would fit (winnowing; Schleimer, Wilkerson and Aiken
-2003). Every occurrence of a passage yields the same windows, and they cover it but for a few words at either end.
+A passage is any ``passage_words`` consecutive words of a document. Shuffling a digest of each would cost several times
+the corpus. So each passage picks a *window* of two thirds of its words, starting at the shingle with the least hash
+among the places from which one fits (winnowing; Schleimer, Wilkerson and Aiken 2003), and neighbours that pick the same
+one travel as a single *span*. Equal passages pick equal windows, so only spans with a shared window can hold a repeat.
+
+A span that an earlier document has is repeated whole. The others are compared passage by passage, but only if their
+window lies in spans that differ, as at the ends of a shared stretch. That gives the result of comparing all passages.
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.batches import leftmost_least, ranges
-from staylens.llm.minhash import Shingles
+from staylens.llm.batches import leftmost_least, pieces, ranges
+from staylens.llm.minhash import Shingles, words_of
 from staylens.operators.joins import join_on_key
 
-WINDOWS = "array<struct<word: int, digest: binary>>"
+Store = Callable[[DataFrame], DataFrame]
 
+_ARROW_PASSAGES = pa.list_(pa.struct({"start": pa.int32(), "words": pa.int32(), "digest": pa.binary()}))
+_PIECE_BYTES = 1 << 19
 _WORD_AND_SPACE = re.compile(rb"(\S+\s*)")
 
 
@@ -27,39 +35,103 @@ def window_words(passage_words: int) -> int:
     return passage_words * 2 // 3
 
 
-def sampled_windows(paragraphs: Sequence[list[bytes]], shingles: Shingles, passage_words: int) -> pa.ListArray:
-    """For each paragraph, the first ``word`` and the ``digest`` of its windows."""
-    length = window_words(passage_words)
-    passages = np.maximum(np.fromiter(map(len, paragraphs), np.int64) - passage_words + 1, 0)
-    chosen = np.unique(leftmost_least(shingles.hashes, passage_words - length + 1)[ranges(shingles.firsts, passages)])
-    rows = np.searchsorted(shingles.firsts, chosen, "right") - 1
-    words = (chosen - shingles.firsts[rows]).astype(np.int32)
-    contents = (b" ".join(paragraphs[row][word : word + length]) for row, word in zip(rows.tolist(), words.tolist()))
-    digests = pa.array(map(xxhash.xxh3_128_digest, contents), pa.binary())
-    offsets = np.searchsorted(rows, np.arange(len(paragraphs) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([words, digests], ["word", "digest"]))
-
-
-def repeated_windows(windows: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The windows that a document with a smaller ``doc_id`` has too."""
-    spread = windows.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+def shared_spans(texts: DataFrame, shingle_words: int, passage_words: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The spans that an earlier document has whole, and those whose passages must be compared one by one.
+
+    Each is given by its ``doc_id``, its ``start`` among the document's words and its number of ``words``.
+    """
+    spans = store(
+        texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(
+            lambda rows: _spans(rows, shingle_words, passage_words),
+            "doc_id bigint, start int, words int, window bigint, digest bigint",
+        )
+    )
+    shared = store(spans.groupBy("window").agg((F.min("doc_id") < F.max("doc_id")).alias("shared")).where("shared"))
+    met = store(join_on_key(spans, shared.select("window"), ["window"], "inner"))
+    forms = store(met.groupBy("window", "digest").agg(F.min("doc_id").alias("first")))
+    varied = store(forms.groupBy("window").count().where("count > 1").select("window"))
+    dated = store(join_on_key(met, forms, ["window", "digest"], "inner").drop("digest"))
+    doubtful = join_on_key(dated.where("doc_id = first"), varied, ["window"], "inner")
+    return dated.where("doc_id > first").drop("window", "first"), doubtful.drop("window", "first")
+
+
+def passages_in(text: Column, spans: Column, passage_words: int) -> Column:
+    """The ``start``, ``words`` and ``digest`` of every passage within some spans of a text."""
+
+    def passages(text: bytes | None, spans: list[dict]) -> list[tuple]:
+        words = words_of(text or b"")
+        return [
+            (start, passage_words, xxhash.xxh3_128_digest(b" ".join(words[start : start + passage_words])))
+            for span in spans
+            for start in range(span["start"], min(span["start"] + span["words"], len(words)) - passage_words + 1)
+        ]
+
+    @F.arrow_udf("array<struct<start: int, words: int, digest: binary>>")
+    def digest_passages(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array([passages(text.as_py(), own.as_py()) for text, own in zip(texts, spans)], _ARROW_PASSAGES)
+
+    return digest_passages(F.when(F.size(spans) > 0, text.cast("binary")), spans)
+
+
+def repeated_passages(passages: DataFrame, store: Store) -> DataFrame:
+    """The passages that a document with a smaller ``doc_id`` has too."""
+    spread = passages.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     shared = store(spread.where("first < last").drop("last"))
-    return join_on_key(windows, shared, ["digest"], "inner").where("doc_id > first").drop("digest", "first")
+    return join_on_key(passages, shared, ["digest"], "inner").where("doc_id > first").drop("digest", "first")
 
 
-def stretches(starts: Iterable[int], length: int) -> list[list[int]]:
-    """The start and end of each run of words that windows from ascending ``starts`` cover."""
+def stretches(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """The start and end of each run of words that spans cover, given each one's start and length in ascending order."""
     runs = []
-    for start in starts:
+    for start, length in spans:
         if runs and start <= runs[-1][1]:
-            runs[-1][1] = start + length
+            runs[-1][1] = max(runs[-1][1], start + length)
         else:
             runs.append([start, start + length])
     return runs
 
 
-def without_words(paragraph: bytes, runs: Iterable[list[int]]) -> bytes:
+def within_lines(lines: Sequence[bytes], runs: Iterable[list[int]]) -> Iterator[tuple[int, int, int]]:
+    """Part runs of a text's words at its line breaks: each part's line, and its start and end within that line."""
+    limits = list(accumulate((len(line.split()) for line in lines), initial=0))
+    for start, end in runs:
+        for line in range(bisect_right(limits, start) - 1, min(bisect_left(limits, end), len(lines))):
+            first, last = limits[line : line + 2]
+            if first < last:
+                yield line, max(start, first) - first, min(end, last) - first
+
+
+def without_words(paragraph: bytes, runs: Iterable[Sequence[int]]) -> bytes:
     """The paragraph without the words of ascending ``runs``, each with the space after it."""
     parts = _WORD_AND_SPACE.split(paragraph)
     limits = [0, *(2 * word + 1 for run in runs for word in run), len(parts)]
     return b"".join(part for start, end in zip(limits[::2], limits[1::2]) for part in parts[start:end])
+
+
+def _spans(rows: Iterable[pa.RecordBatch], shingle_words: int, passage_words: int) -> Iterator[pa.RecordBatch]:
+    length = window_words(passage_words)
+    for piece in pieces(rows, "text", _PIECE_BYTES):
+        documents = zip(piece["doc_id"].to_pylist(), map(words_of, piece["text"].to_pylist()))
+        if long_enough := [(doc_id, words) for doc_id, words in documents if len(words) >= passage_words]:
+            ids, texts = zip(*long_enough)
+            shingles = Shingles.of(texts, shingle_words)
+            passages = ranges(shingles.firsts, np.fromiter(map(len, texts), np.int64) - passage_words + 1)
+            picked = leftmost_least(shingles.hashes, passage_words - length + 1)[passages]
+            windows, firsts, counts = np.unique(picked, return_index=True, return_counts=True)
+            owners = np.searchsorted(shingles.firsts, windows, "right") - 1
+            windows, starts = windows - shingles.firsts[owners], passages[firsts] - shingles.firsts[owners]
+            sizes = counts + passage_words - 1
+            yield pa.record_batch(
+                {
+                    "doc_id": np.array(ids, np.int64)[owners],
+                    "start": starts.astype(np.int32),
+                    "words": sizes.astype(np.int32),
+                    "window": _hashes(texts, owners, windows, windows + length),
+                    "digest": _hashes(texts, owners, starts, starts + sizes),
+                }
+            )
+
+
+def _hashes(texts: Sequence[list[bytes]], owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    parts = (texts[owner][start:end] for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, map(b" ".join, parts)), np.uint64).view(np.int64)

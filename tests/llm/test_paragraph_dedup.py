@@ -1,3 +1,5 @@
+from itertools import batched
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -34,6 +36,40 @@ def cleaned_by_hand(rows: list[tuple]) -> list[tuple]:
     return [cleaned(*row) for row in rows]
 
 
+def repeated_words_by_hand(rows: list[tuple]) -> dict[int, set[tuple]]:
+    """For each document, the line and place of every word in 50 consecutive ones that an earlier document has."""
+    firsts, repeated = {}, {}
+    for doc_id, text in sorted(rows):
+        lines = [line.split() for line in (text or "").encode().lower().split(b"\n")]
+        words = [word for line in lines for word in line]
+        places = [(line, at) for line, own in enumerate(lines) for at in range(len(own))]
+        repeated[doc_id] = set()
+        for at in range(len(words) - 49):
+            if firsts.setdefault(b" ".join(words[at : at + 50]), doc_id) < doc_id:
+                repeated[doc_id].update(places[at : at + 50])
+    return repeated
+
+
+def assert_all_and_only_repeated_passages_are_cut(spark, rows: list[tuple]) -> None:
+    given, repeated = dict(rows), repeated_words_by_hand(rows)
+    cleaned = tuples(remove_repeated_paragraphs(documents(spark, rows)))
+    assert len(cleaned) == len(rows) and any(repeated.values())
+    for doc_id, text, removed, passages in cleaned:
+        gone = {each["line"] for each in removed}
+        cut = [(each["line"], at) for each in passages for at in range(each["start"], each["end"])]
+        assert cut == sorted(place for place in repeated[doc_id] if place[0] not in gone)
+        assert (text or "").encode().split() == [
+            word
+            for line, own in enumerate((given[doc_id] or "").encode().split(b"\n"))
+            for at, word in enumerate(own.split())
+            if line not in gone and (line, at) not in repeated[doc_id]
+        ]
+
+
+def wrapped(text: str, width: int, line_break: str = "\n") -> str:
+    return line_break.join(map(" ".join, batched(text.split(" "), width)))
+
+
 def test_removals_are_those_of_comparing_all_paragraphs(spark):
     chain, crowded, borderline = prose(0, 70), prose(1, 40), prose(2, 49)
     # These share buckets without being alike, and only some have a twin, so that the tiles must find the links.
@@ -65,6 +101,25 @@ def test_a_passage_is_cut_out_of_any_surroundings_but_stays_in_its_first_documen
         assert text == "Title\n " + " ".join(words[: cut["start"]] + words[cut["end"] :])
 
 
+def test_passages_are_those_of_a_full_search_wherever_the_lines_break(spark):
+    layouts = [(500, "\n"), (45, "\n"), (23, "\r\n"), (9, "\n\n"), (4, " \n\t"), (1, "\n")]
+    texts = [
+        wrapped(f"{prose(1000 * length + at, 20 + at)} {prose(length, length)} {prose(999 * length + at, 30)}", *layout)
+        for length in (40, 49, 50, 51, 65, 200)
+        for at, layout in enumerate(layouts)
+    ]
+    # Overlapping parts of one text, so that the passages of a span come from different documents.
+    story = prose(7, 160).split(" ")
+    texts += [wrapped(" ".join(story[start : start + 55]), 10 + start) for start in (60, 0, 3, 57, 100, 30, 64, 1)]
+    rows = list(enumerate([*texts, " ".join(story)]))
+    assert_all_and_only_repeated_passages_are_cut(spark, [*rows, rows[12], rows[-1]])
+
+
+def test_passages_in_the_table_are_those_of_a_full_search(spark, data):
+    texts = pd.read_parquet(f"{data}/documents.parquet")
+    assert_all_and_only_repeated_passages_are_cut(spark, list(zip(texts.doc_id, texts.text)))
+
+
 def test_bands_are_tuned_to_the_recall_that_they_then_reach():
     banding = Banding.tuned(0.8, recall=0.9, hashes=30)
     assert banding == Banding(bands=6, rows=5)
