@@ -13,7 +13,7 @@ Long repeats within and across the lines that stay are found by ``passages``.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
+from itertools import batched, compress, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +22,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.arrays import let
 from staylens.llm.batches import pieces
 from staylens.llm.components import connected_components, merge_roots
 from staylens.llm.minhash import Banding, Shingles, jaccard, jaccard_matrix, shingles_of, words_of
@@ -42,6 +41,7 @@ from staylens.storage import stage, temporary_tables
 
 _PLACE = "struct<doc_id: bigint, line: int>"
 _ARROW_PLACE = pa.struct({"doc_id": pa.int64(), "line": pa.int32()})
+_ARROW_PARAGRAPHS = pa.list_(pa.struct({"place": _ARROW_PLACE, "paragraph": pa.binary()}))
 _ARROW_PASSAGE = pa.struct(dict.fromkeys(("line", "start", "end"), pa.int32()))
 _ARROW_EDIT = pa.struct({"text": pa.binary(), "passages": pa.list_(_ARROW_PASSAGE)})
 _PIECE_BYTES = 1 << 19
@@ -55,11 +55,13 @@ _LOAD_PER_TASK = 20_000_000
 class ParagraphRules:
     """What counts as a repeat.
 
-    A paragraph is a line of at least ``min_words`` words; shorter ones repeat by chance and always stay. Two are
-    linked if the Jaccard similarity of their shingles is at least ``threshold``. The bands, of at most ``hashes``
-    hashes in all, are tuned so that a pair right at the threshold is compared with a chance of ``recall``, and closer
-    pairs more surely. A passage of ``passage_words`` that an earlier document has is cut whole, in any surroundings and
-    wherever the lines of either document break.
+    A paragraph is a line of at least ``min_words`` words, or a run of shorter lines, blank ones included, that have so
+    many together. Fewer words repeat by chance, and count only where they are all of a document and equal to another.
+
+    Two paragraphs are linked if the Jaccard similarity of their shingles is at least ``threshold``. The bands, of at
+    most ``hashes`` hashes in all, are tuned so that a pair right at the threshold is compared with a chance of
+    ``recall``, and closer pairs more surely. A passage of ``passage_words`` that an earlier document has is cut whole,
+    in any surroundings and wherever the lines of either document break.
     """
 
     threshold: float = 0.8
@@ -78,10 +80,10 @@ class ParagraphRules:
 def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = ParagraphRules()) -> DataFrame:
     """Give each row its ``doc_id``, its ``text`` without repeats, and the lists ``removed`` and ``passages``.
 
-    Of each component of paragraphs, that with the smallest id and line stays. ``removed`` gives the ``line`` of each
-    other one, counted from 0, with the ``kept_doc_id`` and ``kept_line`` of its component. ``passages`` gives the
-    ``line`` and the words from ``start`` to before ``end`` that were cut out of the remaining lines, with one entry for
-    each line that a passage touches. A line that loses all its words is dropped.
+    Of each component of paragraphs, that with the smallest id and line stays. ``removed`` gives each ``line`` of the
+    others that is not blank, counted from 0, with the ``kept_doc_id`` and the ``kept_line`` at which that one begins.
+    ``passages`` gives the ``line`` and the words from ``start`` to before ``end`` that were cut out of the remaining
+    lines, with one entry for each line that a passage touches. A line that loses all its words is dropped.
 
     A text that loses nothing comes back as it was; so do null texts and rows without an id. A repeated row is no
     repeat of itself, and each of its copies gets the same result.
@@ -90,7 +92,8 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = Par
     with temporary_tables(documents.sparkSession) as store:
         signed = store(
             texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(
-                lambda rows: _sign(rows, rules), f"place {_PLACE}, digest binary, words int, buckets array<bigint>"
+                lambda rows: _sign(rows, rules),
+                f"place {_PLACE}, lines array<int>, digest binary, words int, buckets array<bigint>",
             )
         )
         distinct = store(
@@ -101,9 +104,9 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: ParagraphRules = Par
         members = store(_colliding(distinct, store))
         copied, doubtful = shared_spans(texts, rules.shingle_words, rules.passage_words, store)
         excerpts = store(_excerpts(texts, members, doubtful, rules))
-        links = _verified_links(excerpts.select(F.inline("paragraphs")).dropna(), members, rules, store)
+        links = _verified_links(excerpts.select(F.inline("paragraphs")), members, rules, store)
         paragraphs = _repeated_paragraphs(signed, distinct, links).selectExpr(
-            "place.doc_id", "struct(place.line, kept.doc_id AS kept_doc_id, kept.line AS kept_line) AS removed"
+            "doc_id", "struct(line, kept.doc_id AS kept_doc_id, kept.line AS kept_line) AS removed"
         )
         spans = copied.unionByName(repeated_passages(excerpts.select("doc_id", F.inline("passages")), store))
         cuts = paragraphs.unionByName(spans.selectExpr("doc_id", "struct(start, words) AS spans"), True)
@@ -146,36 +149,53 @@ def _edited(documents: DataFrame) -> DataFrame:
     )
 
 
+def _paragraphs(text: bytes, min_words: int) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The numbers of each paragraph's lines that are not blank, and its words."""
+    lines = {line: words for line, words in enumerate(map(words_of, text.split(b"\n"))) if words}
+    for are_long, (*run,) in groupby(lines, lambda line: len(lines[line]) >= min_words):
+        if are_long:
+            yield from (([line], lines[line]) for line in run)
+        elif len(words := [word for line in run for word in lines[line]]) >= min_words or len(run) == len(lines):
+            yield run, words
+
+
 def _sign(rows: Iterable[pa.RecordBatch], rules: ParagraphRules) -> Iterator[pa.RecordBatch]:
     banding = Banding.tuned(rules.threshold, rules.recall, rules.hashes)
     for piece in pieces(rows, "text", _PIECE_BYTES):
-        places, paragraphs = [], []
-        for doc_id, text in zip(piece["doc_id"].to_pylist(), piece["text"].to_pylist()):
-            for line, words in enumerate(map(words_of, text.split(b"\n"))):
-                if len(words) >= rules.min_words:
-                    places.append((doc_id, line))
-                    paragraphs.append(words)
-        if paragraphs:
-            shingles = Shingles.of(paragraphs, rules.shingle_words)
-            keys = pa.FixedSizeListArray.from_arrays(banding.keys(shingles).ravel(), banding.bands)
+        found = [
+            ((doc_id, lines[0]), lines, words)
+            for doc_id, text in zip(piece["doc_id"].to_pylist(), piece["text"].to_pylist())
+            for lines, words in _paragraphs(text, rules.min_words)
+        ]
+        if found:
+            places, lines, paragraphs = zip(*found)
+            is_banded = [len(words) >= rules.min_words for words in paragraphs]
+            banded = list(compress(paragraphs, is_banded))
+            keys = banding.keys(Shingles.of(banded, rules.shingle_words)).ravel() if banded else np.empty(0, np.int64)
+            offsets = np.cumsum([0, *is_banded], dtype=np.int32) * banding.bands
             yield pa.record_batch(
                 {
                     "place": pa.array(places, _ARROW_PLACE),
+                    "lines": pa.array(lines, pa.list_(pa.int32())),
                     "digest": [xxhash.xxh3_128_digest(b" ".join(words)) for words in paragraphs],
                     "words": pa.array(map(len, paragraphs), pa.int32()),
-                    "buckets": keys.cast(pa.list_(pa.int64())),
+                    "buckets": pa.ListArray.from_arrays(offsets, keys),
                 }
             )
 
 
 def _repeated_paragraphs(signed: DataFrame, distinct: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``place`` of each paragraph that is not the earliest of its component, and that one's place, ``kept``."""
+    """Each ``line`` of each paragraph that is not the earliest of its component, and that one's place, ``kept``."""
     classes = (
         distinct.join(connected_components(links), F.col("place") == F.col("node"), "left")
         .where("copies > 1 OR component IS NOT NULL")
         .selectExpr("digest", "coalesce(component, place) AS kept")
     )
-    return join_on_key(signed.select("digest", "place"), classes, ["digest"], "inner").where("place != kept")
+    return (
+        join_on_key(signed.select("digest", "place", "lines"), classes, ["digest"], "inner")
+        .where("place != kept")
+        .select("place.doc_id", F.explode("lines").alias("line"), "kept")
+    )
 
 
 def _colliding(distinct: DataFrame, store: Store) -> DataFrame:
@@ -218,15 +238,17 @@ def _excerpts(texts: DataFrame, members: DataFrame, spans: DataFrame, rules: Par
         .agg(F.collect_set("place").alias("places"), F.collect_set("span").alias("spans"))
     )
 
-    def picked(lines: Column) -> Column:
-        return F.transform(
-            "places",
-            lambda place: F.struct(place.alias("place"), F.get(lines, place.line).cast("binary").alias("paragraph")),
-        )
+    def picked(text: bytes, places: list[dict]) -> list[dict]:
+        found = {lines[0]: words for lines, words in _paragraphs(text, rules.min_words)} if places else {}
+        return [{"place": at, "paragraph": b" ".join(found[at["line"]])} for at in places if at["line"] in found]
+
+    @F.arrow_udf(f"array<struct<place: {_PLACE}, paragraph: binary>>")
+    def pick_paragraphs(texts: pa.Array, places: pa.Array) -> pa.Array:
+        return pa.array([picked(text.as_py(), own.as_py()) for text, own in zip(texts, places)], _ARROW_PARAGRAPHS)
 
     return _beside_texts(texts, wanted, "inner").select(
         "doc_id",
-        let(F.split("text", "\n"), picked).alias("paragraphs"),
+        pick_paragraphs(F.col("text").cast("binary"), "places").alias("paragraphs"),
         passages_in(F.col("text"), F.col("spans"), rules.passage_words).alias("passages"),
     )
 

@@ -11,14 +11,30 @@ from tests.llm.corpus import documents, odd_rows, prose, reworded, smallest_reac
 from tests.support import assert_same_rows, tuples
 
 
+def paragraphs_by_hand(text: str) -> list[tuple[list[int], list[bytes]]]:
+    """The lines and words of each long line, of each long run of short lines, and of a whole short text."""
+    runs, follows_short = [], False
+    for line, content in enumerate(text.split("\n")):
+        if words := content.encode().lower().split():
+            if len(words) >= 8 or not follows_short:
+                runs.append(([], []))
+            runs[-1][0].append(line)
+            runs[-1][1].extend(words)
+            follows_short = len(words) < 8
+    return [run for run in runs if len(run[1]) >= 8 or len(runs) == 1]
+
+
 def cleaned_by_hand(rows: list[tuple]) -> list[tuple]:
     """Compares every paragraph with every other."""
-    shingles = {
-        (doc_id, line): {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+    paragraphs = {
+        (doc_id, lines[0]): (lines, words)
         for doc_id, text in rows
         if doc_id is not None
-        for line, paragraph in enumerate((text or "").split("\n"))
-        if len(words := paragraph.encode().lower().split()) >= 8
+        for lines, words in paragraphs_by_hand(text or "")
+    }
+    shingles = {
+        place: {tuple(words[at : at + 5]) for at in range(len(words) - 4)} if len(words) >= 8 else {b" ".join(words)}
+        for place, (_, words) in paragraphs.items()
     }
 
     def are_alike(one: tuple, other: tuple) -> bool:
@@ -26,6 +42,7 @@ def cleaned_by_hand(rows: list[tuple]) -> list[tuple]:
         return 5 * shared >= 4 * (len(shingles[one]) + len(shingles[other]) - shared)
 
     kept = {place: first for place, first in smallest_reachable(list(shingles), are_alike).items() if place != first}
+    kept = {(place[0], line): first for place, first in kept.items() for line in paragraphs[place][0]}
 
     def cleaned(doc_id: int, text: str) -> tuple:
         lines = dict(enumerate((text or "").split("\n")))
@@ -90,6 +107,31 @@ def test_removals_are_those_of_comparing_all_paragraphs(spark):
     assert_same_rows(cleaned, [(*row, []) for row in cleaned_by_hand(rows)])
 
 
+def test_copied_runs_of_short_lines_and_copied_short_texts_go_but_lone_short_lines_stay(spark):
+    verse, items = wrapped(prose(0, 8), 3, "\n\n"), prose(1, 40)
+    texts = [
+        verse,
+        wrapped(items, 5),
+        "Read more",
+        f"Read more\n{prose(2, 20)}\n{wrapped(prose(3, 7), 4)}",
+        f"Read more\n{prose(4, 20)}\n{wrapped(prose(3, 7), 4)}",
+        verse,
+        f"Read more\n{prose(5, 20)}\n{wrapped(reworded(items, 39), 7)}\n{prose(6, 20)}",
+        "Read more",
+    ]
+    cleaned = sorted(tuples(remove_repeated_paragraphs(documents(spark, list(enumerate(texts))))))
+
+    def removed(lines: range, kept: int) -> list[dict]:
+        return [{"line": line, "kept_doc_id": kept, "kept_line": 0} for line in lines]
+
+    assert cleaned == [
+        *((doc_id, text, [], []) for doc_id, text in enumerate(texts[:5])),
+        (5, "\n", removed(range(0, 5, 2), 0), []),
+        (6, f"Read more\n{prose(5, 20)}\n{prose(6, 20)}", removed(range(2, 8), 1), []),
+        (7, "", removed(range(1), 2), []),
+    ]
+
+
 def test_a_passage_is_cut_out_of_any_surroundings_but_stays_in_its_first_document(spark):
     rows = [(at, f"Title\n {prose(100 + at, 60 + at)} {prose(at % 10, 50)} {prose(200 + at, 70)}") for at in range(30)]
     cleaned = sorted(tuples(remove_repeated_paragraphs(documents(spark, rows))))
