@@ -7,7 +7,7 @@ few reach the application, however many partitions there are.
 import gc
 import pickle
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from typing import Self
 
@@ -122,3 +122,33 @@ class Blocks:
         if not summaries:
             raise ValueError("There are no rows to learn from.")
         return reduce(merge, summaries)
+
+    def reduce_parts[T, R](
+        self,
+        summarise: Callable[[Block], Iterable[T]],
+        merge: Callable[[T, T], T],
+        finish: Callable[[int, T], R],
+        tasks: int,
+    ) -> list[R]:
+        """Merge summaries part by part in a shuffle, and collect only what ``finish`` makes of each numbered total."""
+
+        def merged(parts: Iterable[tuple[int, T]]) -> Iterable[tuple[int, T]]:
+            freeze_imports()
+            totals = {}
+            for number, part in parts:
+                totals[number] = merge(totals[number], part) if number in totals else part
+            return totals.items()
+
+        def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, total in merged(part for block in unpack(batches) for part in enumerate(summarise(block))):
+                yield pack((number, total)).append_column("part", pa.array([number], pa.int32()))
+
+        def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, total in merged(unpack(batches)):
+                yield pack((number, finish(number, total)))
+
+        dealt = self.frame.mapInArrow(keyed, "packed binary, part int").repartition(tasks, "part")
+        results = dict(unpack(dealt.mapInArrow(finished, "packed binary").toArrow().to_batches()))
+        if not results:
+            raise ValueError("There are no rows to learn from.")
+        return [results[number] for number in range(len(results))]

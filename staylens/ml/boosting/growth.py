@@ -1,17 +1,17 @@
 """From summed histograms to the splits of boosted trees.
 
-Gains and leaf values are the second-order ones of Chen and Guestrin (2016); sibling subtraction and best-first
-growth follow Ke et al. (2017).
+Gains and leaf values are the second-order ones of Chen and Guestrin (2016); best-first growth follows
+Ke et al. (2017).
 """
 
 import heapq
 from collections.abc import Sequence
-from functools import lru_cache
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-from staylens.ml.boosting.histograms import CURVATURE, GRADIENT, ROWS, BoostingFit, HistogramLayout, Split
+from staylens.ml.boosting.histograms import CURVATURE, GRADIENT, ROWS, BoostingFit, HistogramLayout, Question, Split
 
 _LEAST_GAIN = 1e-6
 _TINY = 1e-12
@@ -30,25 +30,22 @@ class _Choice(NamedTuple):
 
 
 class GrowingTree:
-    """A tree that grows by one level whenever ``grow`` is given the histograms of its ``wanted`` nodes.
+    """A tree that grows by one level whenever ``split_level`` is given the best splits of its ``wanted`` nodes.
 
     Under a leaf limit, every leaf that is among the best so far is split at once, and a split that is later
     outranked is undone. That gives the tree of splitting one leaf at a time, in far fewer scans.
     """
 
-    def __init__(self, fit: BoostingFit, layout: HistogramLayout, tree_no: int):
+    def __init__(self, fit: BoostingFit, layout: HistogramLayout):
         self.fit = fit
         self.splits: list[Split] = []
         self.wanted = [0]
         self._layout = layout
-        self._tree_no = tree_no
-        self._depth = 0
+        self.depth = 0
         self._values: list[float] = []
         self._choices: dict[int, _Choice] = {}
         self._first_children: dict[int, int] = {}
         self._chosen: dict[int, _Choice] = {}
-        self._siblings: list[int] = []
-        self._parent_sums = None
 
     def suits(self, other: BoostingFit) -> bool:
         """Whether a fit of the same family, on the same margins, would have grown this very tree."""
@@ -79,38 +76,29 @@ class GrowingTree:
                 rows.append((0, 0.0, 0, self._values[number], 0.0))
         return np.array(rows, float)
 
-    def level_sums(self, counted: np.ndarray) -> np.ndarray:
-        """The left sums of the wanted nodes, followed by those of their siblings, which are the rest of the parents."""
-        return np.concatenate([counted, self._parent_sums - counted], axis=1) if self._depth else counted
-
-    def offered_cuts(self) -> np.ndarray:
-        fit = self.fit
-        return _offered_cuts(self._layout, fit.seed, self._tree_no, fit.tree_columns, fit.level_columns, self._depth)
-
-    def split_level(self, choices: Sequence[_Choice], sums: np.ndarray) -> None:
+    def split_level(self, choices: Sequence[tuple]) -> None:
         """Give the level's chosen nodes children, and want those that may be split in their turn."""
-        level = dict(zip(self.wanted + self._siblings, choices))
-        self._values = self._values or [choices[0].own_value]
+        level = dict(zip(self.wanted, map(_Choice._make, choices), strict=True))
+        self._values = self._values or [level[0].own_value]
         self._choices |= level
-        self._depth += 1
+        self.depth += 1
         if self.fit.leaves:
             self._chosen = self._best_first()
         else:
             self._chosen |= {number: choice for number, choice in level.items() if choice.gain > _LEAST_GAIN}
 
         last = next(reversed(self._chosen), None) if len(self._chosen) + 1 == self.fit.leaves else None
-        self.wanted, self._siblings, places = [], [], []
-        for place, (number, choice) in enumerate(level.items()):
+        lighter, heavier = [], []
+        for number, choice in level.items():
             if number not in self._chosen:
                 continue
             first = self._first_children[number] = len(self._values)
             self._values += choice.side_values
             self.splits.append((number, *self._layout.cuts[choice.cut], first))
-            if self._depth != self.fit.max_depth and number != last:
-                self.wanted.append(first + choice.lighter_side)
-                self._siblings.append(first + 1 - choice.lighter_side)
-                places.append(place)
-        self._parent_sums = sums.take(places, axis=1)
+            if self.depth != self.fit.max_depth and number != last:
+                lighter.append(first + choice.lighter_side)
+                heavier.append(first + 1 - choice.lighter_side)
+        self.wanted = lighter + heavier
 
     def _best_first(self) -> dict[int, _Choice]:
         """The nodes to split, in the order in which growth by one leaf at a time would take them."""
@@ -124,23 +112,24 @@ class GrowingTree:
         return chosen
 
 
-def grow(trees: Sequence[GrowingTree], layout: HistogramLayout, histograms: np.ndarray) -> None:
-    """Grow several trees by one level, from the histograms of all their wanted nodes in order."""
-    counted = layout.left_sums(histograms)
-    ends = np.cumsum([len(tree.wanted) for tree in trees]).tolist()
-    levels = [tree.level_sums(counted[:, end - len(tree.wanted) : end]) for tree, end in zip(trees, ends)]
-    sizes = [level.shape[1] for level in levels]
-    fits = [tree.fit for tree in trees]
+def choose_splits(questions: Sequence[Question], layout: HistogramLayout, histograms: np.ndarray) -> list[list[tuple]]:
+    """For each question the best split of each node, from the histograms of all their nodes in order."""
+    sizes = [len(question.nodes) for question in questions]
+    fits = [question.fit for question in questions]
     settings = [(fit.learning_rate, fit.l2 or _TINY, fit.min_child_weight or _TINY, fit.min_leaf_rows) for fit in fits]
-    offered = np.repeat([tree.offered_cuts() for tree in trees], sizes, axis=0)
-    choices = _best_choices(np.concatenate(levels, axis=1), offered, *np.repeat(settings, sizes, axis=0).T[:, :, None])
-    for tree, level, end in zip(trees, levels, np.cumsum(sizes).tolist()):
-        tree.split_level(choices[end - level.shape[1] : end], level)
+    offered_cuts = cache(_offered_cuts)
+    offered = [
+        offered_cuts(layout, fit.seed, question.tree_no, fit.tree_columns, fit.level_columns, question.depth)
+        for fit, question in zip(fits, questions)
+    ]
+    by_node = np.repeat(settings, sizes, axis=0).T[:, :, None]
+    choices = _best_choices(layout.left_sums(histograms), np.repeat(offered, sizes, axis=0), *by_node)
+    return [choices[end - size : end] for size, end in zip(sizes, np.cumsum(sizes).tolist())]
 
 
 def _best_choices(
     left: np.ndarray, allowed: np.ndarray, rate: np.ndarray, l2: np.ndarray, weight: np.ndarray, rows: np.ndarray
-) -> list[_Choice]:
+) -> list[tuple]:
     """Each node's best cut among those ``allowed`` that leave both sides enough ``weight`` and ``rows``."""
     right = left[:, :, -1:] - left
     counts_rows = len(left) > ROWS
@@ -158,10 +147,10 @@ def _best_choices(
     least = parts.min(axis=2)
     sizes = least[CURVATURE], least[ROWS] if counts_rows else np.zeros(len(nodes))
     fields = gains[nodes, cuts], cuts, values[:, 2], values[:, :2], parts[-1, :, :2].argmin(axis=1), *sizes
-    return list(map(_Choice, *(field.tolist() for field in fields)))
+    # Plain tuples, because a task gets this package's classes by value and cannot pickle them by name.
+    return list(zip(*(field.tolist() for field in fields)))
 
 
-@lru_cache(maxsize=4_096)
 def _offered_cuts(
     layout: HistogramLayout, seed: int, tree_no: int, tree_share: float, level_share: float, depth: int
 ) -> np.ndarray:

@@ -58,12 +58,13 @@ class FinishedTree(NamedTuple):
 
 
 class Question(NamedTuple):
-    """Asks for the histograms of some ``nodes`` of the tree that the fit of that ``number`` has grown so far."""
+    """Asks for the best splits of some ``nodes`` of the tree that the fit of that ``number`` has grown so far."""
 
     number: int
     fit: BoostingFit
     recent: list[FinishedTree]
     tree_no: int
+    depth: int
     splits: bytes
     nodes: list[int]
 

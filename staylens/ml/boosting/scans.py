@@ -2,21 +2,20 @@
 
 One scan sums histograms for the next tree level of a whole group of fits. The fits of a group do not wait for each
 other between trees, and several groups run side by side, so a grid of thousands of fits takes about as many scans in
-sequence as its deepest single fit.
+sequence as its deepest single fit. The histograms meet in a shuffle keyed by fit, whose tasks choose the splits; only
+those are collected.
 """
 
 import itertools
 import math
-import threading
 from collections.abc import Iterator, Sequence
 from contextlib import closing
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
 from staylens.ml.blocks import Block, Blocks, pack, unpack
-from staylens.ml.boosting.growth import GrowingTree, grow
+from staylens.ml.boosting.growth import GrowingTree, choose_splits
 from staylens.ml.boosting.histograms import (
     BoostingFit,
     FinishedTree,
@@ -47,8 +46,6 @@ _RECENT_TREES_PER_FIT = 3
 _FEWEST_RECENT_TREES = 16
 # A task's histograms are as large for few rows as for many, so thin partitions and blocks are joined up to this size.
 _ROWS_PER_BLOCK = 16_384
-# Groups take turns at choosing splits. Side by side they would hand the interpreter over at every small array step.
-_choosing_splits = threading.Lock()
 
 
 def fit_ensembles(
@@ -98,10 +95,21 @@ class _PartitionedRows:
         self._counts_rows = any(fit.min_leaf_rows for fit in fits)
         self.recent: list[list[FinishedTree]] = [[] for _ in fits]
 
-    def histograms(self, questions: list[Question]) -> np.ndarray:
-        summarise = partial(histograms_for, questions=questions, bins=self._layout.bins, counts_rows=self._counts_rows)
-        cells = self._layout.cells_per_node * sum(len(question.nodes) for question in questions)
-        return self._blocks.reduce(summarise, add_sums, 4 * (2 + self._counts_rows) * cells)
+    def best_splits(self, questions: list[Question]) -> list[list[tuple]]:
+        """For each question, the best split of each of its nodes."""
+        layout, counts_rows = self._layout, self._counts_rows
+        bare = (question._replace(recent=[], splits=b"") for question in questions)
+        lots = list(in_lots(bare, lambda question: len(question.nodes) * layout.cells_per_node, _CELLS_AT_ONCE))
+        ends = np.cumsum([sum(len(question.nodes) for question in lot) for lot in lots])
+
+        def summarise(block: Block) -> list[np.ndarray]:
+            return np.split(histograms_for(block, questions, layout.bins, counts_rows), ends[:-1], axis=1)
+
+        def choose(lot: int, histograms: np.ndarray) -> list[list[tuple]]:
+            return choose_splits(lots[lot], layout, histograms)
+
+        tasks = min(len(lots), math.ceil(task_count(self._blocks.frame.sparkSession) / _GROUPS_AT_ONCE))
+        return list(itertools.chain(*self._blocks.reduce_parts(summarise, add_sums, choose, tasks)))
 
     def close(self) -> None:
         if self._blocks is not self._shared:
@@ -131,8 +139,8 @@ def _boost(rows: _PartitionedRows, layout: HistogramLayout, fits: Sequence[Boost
     growing: dict[tuple[int, ...], GrowingTree] = {}
 
     def start_tree(team: tuple[int, ...]) -> None:
-        if team and (tree_no := len(ensembles[team[0]])) < fits[team[0]].rounds:
-            growing[team] = GrowingTree(fits[team[0]], layout, tree_no)
+        if team and len(ensembles[team[0]]) < fits[team[0]].rounds:
+            growing[team] = GrowingTree(fits[team[0]], layout)
 
     def finish_tree(team: tuple[int, ...]) -> None:
         tree = growing.pop(team)
@@ -146,7 +154,8 @@ def _boost(rows: _PartitionedRows, layout: HistogramLayout, fits: Sequence[Boost
 
     def question(team: tuple[int, ...]) -> Question:
         tree, fit = growing[team], team[0]
-        return Question(fit, tree.fit, rows.recent[fit], len(ensembles[fit]), packed_splits(tree.splits), tree.wanted)
+        splits = packed_splits(tree.splits)
+        return Question(fit, tree.fit, rows.recent[fit], len(ensembles[fit]), tree.depth, splits, tree.wanted)
 
     def cells(team: tuple[int, ...]) -> int:
         return len(growing[team].wanted) * layout.cells_per_node
@@ -156,14 +165,8 @@ def _boost(rows: _PartitionedRows, layout: HistogramLayout, fits: Sequence[Boost
     while growing:
         rows.settle()
         asking = next(in_lots(sorted(growing), cells, _CELLS_PER_SCAN))
-        histograms = rows.histograms(list(map(question, asking)))
-        with _choosing_splits:
-            for teams in in_lots(asking, cells, _CELLS_AT_ONCE):
-                trees = [growing[team] for team in teams]
-                nodes = sum(len(tree.wanted) for tree in trees)
-                grow(trees, layout, histograms[:, :nodes])
-                histograms = histograms[:, nodes:]
-            for team in asking:
-                if not growing[team].wanted:
-                    finish_tree(team)
+        for team, choices in zip(asking, rows.best_splits(list(map(question, asking))), strict=True):
+            growing[team].split_level(choices)
+            if not growing[team].wanted:
+                finish_tree(team)
     return ensembles

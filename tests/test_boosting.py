@@ -87,18 +87,35 @@ def test_trees_do_not_depend_on_how_rows_fits_and_scans_are_divided(spark, sampl
 
 
 def test_no_task_holds_all_training_rows(sample, monkeypatch):
-    scan, largest = Blocks.reduce, []
+    scan, largest = Blocks.reduce_parts, []
 
     def measured_scan(blocks, *arguments):
-        largest.append(scan(blocks, lambda block: len(block["lot"]), max))
+        largest.append(blocks.reduce(lambda block: len(block["lot"]), max))
         assert blocks.frame.rdd.getNumPartitions() > 1
         return scan(blocks, *arguments)
 
-    monkeypatch.setattr(Blocks, "reduce", measured_scan)
+    monkeypatch.setattr(Blocks, "reduce_parts", measured_scan)
     BoostedTreesClassifier(rounds=1, max_depth=2).fit(sample[2])
     assert 0 < max(largest) < 0.7 * len(sample[0])
 
 
+def test_scans_collect_best_splits_and_no_histograms(sample, monkeypatch):
+    frame = type(sample[2])
+    boost, collect, sizes = scans._boost, frame.toArrow, []
+
+    def measured_collect(rows):
+        sizes.append((table := collect(rows)).nbytes)
+        return table
+
+    def measured_boost(*arguments):
+        monkeypatch.setattr(frame, "toArrow", measured_collect)
+        return boost(*arguments)
+
+    monkeypatch.setattr(scans, "_boost", measured_boost)
+    BoostedTreesClassifier(rounds=1, max_depth=2).fit(sample[2])
+    assert len(sizes) == 2 and max(sizes) < 500
+
+
 def test_thresholds_come_from_all_rows_so_a_rare_number_is_cut_where_it_matters(spark):
     values = np.zeros((120_000, 1))
     values[:199, 0] = np.arange(5, 1_000, 5)
@@ -138,7 +155,7 @@ def test_candidates_share_trees_only_while_their_leaf_limits_allow(spark, sample
 
 
 def test_losing_the_cached_margins_does_not_change_the_trees(spark, sample, monkeypatch):
-    scan = Blocks.reduce
+    scan = Blocks.reduce_parts
 
     def scan_after_loss(blocks, *arguments):
         spark.catalog.clearCache()
@@ -146,7 +163,7 @@ def test_losing_the_cached_margins_does_not_change_the_trees(spark, sample, monk
 
     classifier = BoostedTreesClassifier(rounds=3, max_depth=1, row_share=0.8)
     expected = classifier.fit(sample[2])["trees"]
-    monkeypatch.setattr(Blocks, "reduce", scan_after_loss)
+    monkeypatch.setattr(Blocks, "reduce_parts", scan_after_loss)
     assert classifier.fit(sample[2])["trees"] == expected
 
 
