@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylens.functions.vectors import to_vectors
 from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
 from staylens.ml.neighbours.index import NeighbourIndex, as_points
-from staylens.storage import materialise
+from staylens.storage import materialise, temporary_tables
 
 # Votes that are equal but for rounding error must tie when folds are ranked by them.
 _VOTE_DECIMALS = 9
@@ -49,16 +49,18 @@ class NeighboursModel(ClassifierModel):
 
     neighbours = Setting(60, "number of voting neighbours; at most the number that was fitted")
     weights = Setting("uniform", "uniform or distance")
-    reach = Setting(1.0, "share of a query's radius within which cells are searched; 1 is exact")
+    reach = Setting(1.0, "nearest share of the neighbours that is surely found; 1 is exact")
     tiers = Setting(1, "depth of the index")
 
     def with_votes(self, rows: DataFrame, **weights: str) -> DataFrame:
         """Add one column for each ``name=weights`` from a single search."""
         index = NeighbourIndex(self.tables["members"], self.tables["cells"], self["tiers"], self["neighbours"])
         rows = materialise(rows.withColumn("_row", F.monotonically_increasing_id()))
-        found = index.search(as_points(rows, "_row", self["features_col"], F.lit(NO_FOLD)), self["reach"])
+        queries = as_points(rows, "_row", self["features_col"], F.lit(NO_FOLD))
         shares = votes("neighbours", [(self["neighbours"], kind) for kind in weights.values()])
-        voted = found.select(F.col("id").alias("_row"), shares.alias("_votes"))
+        with temporary_tables(rows.sparkSession) as store:
+            found = index.search(queries, self["reach"], store)
+            voted = materialise(found.select(F.col("id").alias("_row"), shares.alias("_votes")))
         columns = {name: F.col("_votes")[place] for place, name in enumerate(weights)}
         return rows.join(voted, "_row", "left").withColumns(columns).drop("_row", "_votes")
 
@@ -71,7 +73,7 @@ class NeighboursClassifier(Classifier):
 
     neighbours = Setting(60, "number of voting neighbours")
     weights = Setting("uniform", "uniform, or distance to weigh each neighbour by one over its distance")
-    reach = Setting(1.0, "share of a query's radius within which cells are searched; 1 is exact")
+    reach = Setting(1.0, "nearest share of the neighbours that is surely found; 1 is exact")
 
     def _fit_all(self, rows: DataFrame) -> NeighboursModel:
         index = NeighbourIndex.build(self._points(rows), self["neighbours"]).stored_by_cell()

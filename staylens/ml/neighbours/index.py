@@ -1,8 +1,11 @@
 """An exact nearest-neighbour join that does not compare all pairs (after Lu et al., VLDB 2012).
 
-Members are parted into cells around pivots, and crowded cells are parted again, tier by tier, until every
-cell fits a task. A query first searches one cell near it. The k-th distance found there is a radius within
-which all its true neighbours lie, so it then visits only the cells that this radius reaches.
+Members are parted into cells by one feature at a time, and crowded cells are parted again, tier by tier, until
+every cell fits a task. A query first searches its home cell. The k-th distance found there is a radius within
+which all its true neighbours lie, so it then visits only the cells whose bounding box this radius reaches.
+What it finds there is sent home, where most of its neighbours are; those are never shuffled.
+
+Cells are large, so that a query is copied to few of them. The task that searches one parts it further.
 
 Distances are Euclidean and rounded to six decimals; ties go to the smaller member id.
 """
@@ -13,31 +16,39 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staylens.functions.vectors import having_vector, to_matrix, to_vectors
 from staylens.ml.base import NO_FOLD
-from staylens.ml.kmeans import starting_centres
-from staylens.ml.neighbours.steps import assign, find_nearest, go_home, go_within_radius, measure_radius
+from staylens.ml.neighbours.boxes import parted
+from staylens.ml.neighbours.steps import assign, enclose, find_at_home, find_away, go_home, go_within_scope, measure
 from staylens.operators.joins import Summary, cogroup_in_lanes
-from staylens.storage import materialise, stage
+from staylens.session import task_count
+from staylens.storage import Store, stage, temporary_tables
 
-# The cells within this share of the radius are a fraction of all it reaches, and hold nearly all neighbours.
+# The cells that could hold this nearest share of the neighbours are fewer than all, and hold nearly all the others too.
 APPROXIMATE_REACH = 0.4
 
-CELL_ROWS = 1_536
+# Between these sizes, cells are as large as gives every core two of them.
+FEWEST_CELL_ROWS, MOST_CELL_ROWS = 1_536, 32_768
 MOST_CHILDREN = 512
 # A cell of this many times the intended size is parted again.
-_CROWDED = 8
+_CROWDED = 3
 _SAMPLED_PER_CHILD = 32
-_LANE_ROWS = 8_192
+_LISTED_CHILDREN = 2_048
+_LANE_ROWS = 49_152
+# Away from home a query finds little, so a task can take more of them.
+_AWAY_LANE_ROWS = 131_072
+_ROUTED_ROWS = 8_192
+_BOX_SCHEMA = "child string, size bigint, low array<double>, high array<double>"
 # From this far out all members are equally distant to the last digit, and further out the squares would overflow.
 _FARTHEST = 1e100
 
 
 class NeighbourIndex(NamedTuple):
-    """``members`` by ``cell``, and ``cells``: for each tier and parted cell, its children's pivot, size and extent."""
+    """``members`` by ``cell``, and ``cells``: for each tier and parted cell, its children's borders, size and box."""
 
     members: DataFrame
     cells: DataFrame
@@ -47,52 +58,58 @@ class NeighbourIndex(NamedTuple):
     @classmethod
     def build(cls, members: DataFrame, k: int, cell_rows: int = 0, most_children: int = MOST_CHILDREN) -> Self:
         """Index rows of ``id``, ``point``, ``label`` and ``fold`` for searches of up to ``k`` neighbours."""
-        cell_rows = cell_rows or max(CELL_ROWS, 10 * k)
         tiers = []
-        members = materialise(_without_surplus_copies(members, k).selectExpr("'' AS cell", "*", "0D AS gap"))
-        crowded = Summary(members.groupBy("cell").agg(F.count("*").alias("size")))
-        if crowded.is_empty:
-            raise ValueError("There are no rows to find neighbours among.")
-        while not crowded.is_empty:
-            tier = len(tiers)
-            pivots = Summary(_choose_pivots(crowded.attach(members, ["cell"]), cell_rows, most_children, tier))
-            members = materialise(_descend(members, pivots.frame, tier, assign))
-            children = members.groupBy(F.col("cell").alias("child")).agg(
-                F.count("*").alias("size"), F.max("gap").alias("extent"), F.lit(tier).alias("tier")
-            )
-            tiers.append(Summary(pivots.attach(children, ["child"])).frame)
-            too_large = tiers[-1].where(f"size > {_CROWDED * cell_rows} AND has_siblings")
-            crowded = Summary(too_large.selectExpr("child AS cell", "size"))
-        return cls(members.drop("gap"), reduce(DataFrame.union, tiers), len(tiers), k)
+        with temporary_tables(members.sparkSession) as store:
+            members = store(_without_surplus_copies(members, k).selectExpr("'' AS cell", "*"))
+            crowded = Summary(members.groupBy("cell").agg(F.count("*").alias("size")))
+            if crowded.is_empty:
+                raise ValueError("There are no rows to find neighbours among.")
+            even = crowded.total("size") // (2 * task_count(members.sparkSession))
+            cell_rows = cell_rows or max(FEWEST_CELL_ROWS, 10 * k, min(even, MOST_CELL_ROWS))
+            while not crowded.is_empty:
+                tier = len(tiers)
+                borders = Summary(_choose_borders(crowded.attach(members, ["cell"]), cell_rows, most_children, tier))
+                members = stage(_descend(members, borders.frame, tier, assign))
+                tiers.append(Summary(borders.attach(_boxes(members), ["child"]).withColumn("tier", F.lit(tier))).frame)
+                too_large = tiers[-1].where(f"size > {_CROWDED * cell_rows} AND has_siblings")
+                crowded = Summary(too_large.selectExpr("child AS cell", "size"))
+        return cls(members, reduce(DataFrame.union, tiers), len(tiers), k)
 
     def stored_by_cell(self) -> Self:
         """The same index with each cell's members side by side, so that a small search reads only what it visits."""
         return self._replace(members=stage(self.members.repartitionByRange("cell").sortWithinPartitions("cell")))
 
-    def search(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
+    def search(self, queries: DataFrame, reach: float = 1.0, store: Store = stage) -> DataFrame:
         """For rows of ``id``, ``point`` and ``fold``: their ``neighbours`` outside that fold, nearest first.
 
-        Each neighbour is a struct of ``distance``, ``id`` and ``label``. A ``reach`` below 1 skips the cells
-        beyond that share of the radius, which makes the search approximate; distances stay true.
+        Each neighbour is a struct of ``distance``, ``id`` and ``label``. A ``reach`` below 1 visits only the cells
+        that could hold that nearest share of the neighbours, which makes the rest approximate; distances stay true.
+        The result reads tables that ``store`` keeps.
         """
         point = f"transform(point, value -> IF(abs(value) > {_FARTHEST}, sign(value) * {_FARTHEST}, value)) AS point"
-        queries = queries.selectExpr("'' AS cell", "id", point, "fold", "0D AS radius")
-        at_home = self._route(queries, partial(go_home, k=self.k))
-        bounded = self._visit(at_home, measure_radius, queries.schema.simpleString()).withColumn("cell", F.lit(""))
-
+        queries = queries.selectExpr("'' AS cell", "id", point, "fold", "0D AS radius", "0D AS scope")
         query_id, member_id = (rows.schema["id"].dataType.simpleString() for rows in (queries, self.members))
-        schema = f"id {query_id}, found array<struct<distance: double, id: {member_id}, label: boolean>>"
-        visiting = self._route(bounded, partial(go_within_radius, k=self.k, reach=reach))
-        nearest = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, self.k)
-        return self._visit(visiting, find_nearest, schema).groupBy("id").agg(nearest.alias("neighbours"))
+        schema = f"id {query_id}, neighbours array<struct<distance: double, id: {member_id}, label: boolean>>"
+        with temporary_tables(queries.sparkSession) as briefly:
+            at_home = briefly(self._route(queries, partial(go_home, k=self.k)))
+            bounded = store(self._visit(at_home, partial(measure, reach=reach), queries.schema.simpleString()))
+
+        leaving = bounded.withColumnRenamed("cell", "home").withColumn("cell", F.lit(""))
+        away = self._route(leaving, go_within_scope).where("cell != home").drop("scope")
+        sent_home = store(self._visit(away, find_away, f"cell string, {schema}", _AWAY_LANE_ROWS))
+        return self._visit(bounded.unionByName(sent_home, allowMissingColumns=True), find_at_home, schema)
 
     def _route(self, rows: DataFrame, router: Callable) -> DataFrame:
         for tier in range(self.tiers):
             rows = _descend(rows, self.cells.where(f"tier = {tier}"), tier, router)
         return rows
 
-    def _visit(self, queries: DataFrame, step: Callable, schema: str) -> DataFrame:
-        return cogroup_in_lanes(queries, self.members, ["cell"], "id", partial(step, k=self.k), schema, _LANE_ROWS)
+    def _visit(self, queries: DataFrame, step: Callable, schema: str, lane_rows: int = _LANE_ROWS) -> DataFrame:
+        """``queries`` follow from a stored table, so their copies are made twice rather than stored as well."""
+        meet = partial(step, k=self.k)
+        return cogroup_in_lanes(
+            queries, self.members, ["cell"], "id", meet, schema, lane_rows, is_stored=True, task_per_lane=True
+        )
 
 
 def as_points(rows: DataFrame, key: str, features: str, fold: Column, label: str | None = None) -> DataFrame:
@@ -121,7 +138,7 @@ def knn_join(
 
 
 def _without_surplus_copies(members: DataFrame, k: int) -> DataFrame:
-    """Of many equal points only the first k can be anyone's neighbours, and no pivot could part the rest."""
+    """Of many equal points only the first k can be anyone's neighbours, and no cut could part the rest."""
     copies = Window.partitionBy("_hash", "_second_hash", "fold").orderBy("id")
     return (
         members.selectExpr("*", "xxhash64(point) AS _hash", "xxhash64(1, point) AS _second_hash")
@@ -131,27 +148,44 @@ def _without_surplus_copies(members: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _choose_pivots(members: DataFrame, cell_rows: int, most_children: int, tier: int) -> DataFrame:
-    """Pivots for each crowded cell, from a bounded sample of it. They decide the speed, never the result."""
+def _boxes(members: DataFrame) -> DataFrame:
+    """Each cell as a ``child``, with its size and the corners of the box around its members."""
+
+    def enclose_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = []
+        for cells, points in (batch.columns for batch in batches):
+            own = pa.table({"child": cells, "size": np.ones(len(cells), np.int64), "low": points, "high": points})
+            so_far = [enclose(pa.concat_tables([*so_far, enclose(own)]))]
+        for boxes in so_far:
+            yield from boxes.to_batches()
+
+    by_task = members.select("cell", "point").mapInArrow(enclose_own, _BOX_SCHEMA)
+    return by_task.groupBy("child").applyInArrow(enclose, _BOX_SCHEMA)
+
+
+def _choose_borders(members: DataFrame, cell_rows: int, most_children: int, tier: int) -> DataFrame:
+    """The children of each crowded cell, from a bounded sample of it. They decide the speed, never the result."""
 
     def choose(sample: pa.Table) -> pa.Table:
         cell = sample["cell"][0].as_py()
-        points = np.unique(to_matrix(sample["point"]), axis=0)
-        count = min(sample["children"][0].as_py(), len(points))
+        points = to_matrix(sample.sort_by("id")["point"])
+        paths, _, floors, ceilings = zip(*parted(points, sample["children"][0].as_py()))
         return pa.table(
             {
-                "cell": [cell] * count,
-                "child": [f"{cell}/{number}" for number in range(count)],
-                "pivot": to_vectors(starting_centres(points, np.ones(len(points)), count, seed=tier, restarts=1)),
-                "has_siblings": [count > 1] * count,
+                "cell": [cell] * len(paths),
+                "child": [f"{cell}/{path}" for path in paths],
+                "floor": to_vectors(np.array(floors)),
+                "ceiling": to_vectors(np.array(ceilings)),
+                "has_siblings": [len(paths) > 1] * len(paths),
             }
         )
 
+    schema = "cell string, child string, floor array<double>, ceiling array<double>, has_siblings boolean"
     return (
         members.withColumn("children", F.expr(f"least(ceil(size / {cell_rows}), {most_children})"))
         .where(f"pmod(xxhash64(id, {tier}), size) < children * {_SAMPLED_PER_CHILD}")
         .groupBy("cell")
-        .applyInArrow(choose, "cell string, child string, pivot array<double>, has_siblings boolean")
+        .applyInArrow(choose, schema)
     )
 
 
@@ -159,16 +193,18 @@ def _descend(rows: DataFrame, children: DataFrame, tier: int, router: Callable)
     """Move rows from the cells that were parted on this tier into children. Rows of other cells stay."""
 
     def route(some: pa.Table, choices: pa.Table) -> pa.Table:
-        return router(some, choices.sort_by("child")) if len(choices) else some
-
-    if tier:
-        return cogroup_in_lanes(rows, children, ["cell"], "id", route, rows.schema.simpleString(), _LANE_ROWS)
+        # Rebuilt like the routed ones, since all batches of a task must agree on which fields may be null.
+        return router(some, choices.sort_by("child")) if len(choices) else pa.table(some.columns, some.column_names)
 
-    # The first tier holds the children of one cell, which are few enough to go with the tasks.
-    first_tier = children.toArrow()
+    # The children of one cell, or of a few, go with the tasks.
+    listed = (children.limit(_LISTED_CHILDREN + 1) if tier else children).toArrow()
+    if tier and len(listed) > _LISTED_CHILDREN:
+        return cogroup_in_lanes(rows, children, ["cell"], "id", route, rows.schema.simpleString(), _ROUTED_ROWS)
 
     def route_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from route(pa.table(batch), first_tier).to_batches(_LANE_ROWS)
+        for some in map(pa.table, batches):
+            for cell in some["cell"].unique():
+                own, choices = (table.filter(pc.equal(table["cell"], cell)) for table in (some, listed))
+                yield from route(own, choices).to_batches(_ROUTED_ROWS)
 
     return rows.mapInArrow(route_in_place, rows.schema)

@@ -1,114 +1,221 @@
 """What one task does in a nearest-neighbour join: route rows among a cell's children, or search one cell."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from staylens.functions.vectors import to_matrix
+from staylens.functions.vectors import to_matrix, to_vectors
 from staylens.ml.blocks import run_starts
-from staylens.ml.kmeans import squared_distances
+from staylens.ml.neighbours.boxes import box_squares, boxes_within, holders, parted
 
 _DECIMALS = 6
 _ROUNDING = 2 * 10.0**-_DECIMALS
 # Squared distances by matrix product are off by less than this share of the squared lengths involved.
 _PRODUCT_ERROR = 1e-12
-_CHUNK_ROWS = 64
+_CHUNK_ROWS = 256
+_QUERIES_AT_ONCE = 8_192
+_PAIRS_AT_ONCE = 1_500_000
+_LEAF_ROWS = 384
+# The nearer leaves are searched first, which shrinks the radius before it is tried on the others.
+_RADIUS_SHARES = (0.65, 1.0)
+
+# Pairs as three arrays: the query's number, the member's number and their distance.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def assign(members: pa.Table, children: pa.Table) -> pa.Table:
-    """Move each member to the child with the nearest pivot, noting its ``gap`` to that pivot."""
-    points = to_matrix(members["point"])
-    pivots = to_matrix(children["pivot"])
-    nearest = squared_distances(points, pivots).argmin(axis=1)
-    gaps = np.linalg.norm(points - pivots[nearest], axis=1)
-    return _with_columns(members, cell=children["child"].take(nearest), gap=gaps)
+    """Move each member to the child in which it lies."""
+    return _with_columns(members, cell=children["child"].take(_holders(to_matrix(members["point"]), children)))
+
+
+def enclose(boxes: pa.Table) -> pa.Table:
+    """For each ``child``, the summed ``size`` of its rows and the box around their ``low`` and ``high`` corners."""
+    boxes = boxes.sort_by("child")
+    starts = run_starts(boxes["child"].combine_chunks().dictionary_encode().indices.to_numpy())
+    return pa.table(
+        {
+            "child": boxes["child"].take(starts),
+            "size": np.add.reduceat(boxes["size"].to_numpy(), starts),
+            "low": to_vectors(np.minimum.reduceat(to_matrix(boxes["low"]), starts)),
+            "high": to_vectors(np.maximum.reduceat(to_matrix(boxes["high"]), starts)),
+        }
+    )
 
 
 def go_home(queries: pa.Table, children: pa.Table, k: int) -> pa.Table:
-    squares = squared_distances(to_matrix(queries["point"]), to_matrix(children["pivot"]))
-    return _with_columns(queries, cell=children["child"].take(_homes(squares, children, k)))
-
-
-def go_within_radius(queries: pa.Table, children: pa.Table, k: int, reach: float) -> pa.Table:
-    """Send each query home, and to every child that two lower bounds on its members' distance fail to rule out."""
-    pivots = to_matrix(children["pivot"])
-    radius = reach * queries["radius"].to_numpy()[:, None]
-    squares = squared_distances(to_matrix(queries["point"]), pivots)
-    error = _PRODUCT_ERROR * squares.max(axis=1, keepdims=True) + _ROUNDING**2
-    # A child's members lie within its extent of its pivot, and on its side of the plane to any other pivot.
-    meets_ball = squares - error <= np.square(radius + children["extent"].to_numpy())
-    spacing = np.sqrt(squared_distances(pivots, pivots)[squares.argmin(axis=1)] + error)
-    crosses_plane = squares - squares.min(axis=1, keepdims=True) - error <= 2 * spacing * radius
-    visits = meets_ball & crosses_plane
-    visits[np.arange(len(visits)), _homes(squares, children, k)] = True
-    visitor, child = visits.nonzero()
-    return _with_columns(queries.take(visitor), cell=children["child"].take(child))
-
-
-def measure_radius(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Give each query a ``radius`` that holds k of these members."""
-    radii = [_kth_radius(squares, error, k) for _, squares, error in _chunked_squares(queries, members)]
-    return _with_columns(queries, radius=np.concatenate(radii))
-
-
-def find_nearest(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """For each query with members of this cell within its radius: the nearest k of them, as ``found``."""
-    members = members.sort_by("id")
-    radii = queries["radius"].to_numpy()
-    pairs = []
-    points = to_matrix(queries["point"])
-    others = to_matrix(members["point"])
-    for chunk, squares, error in _chunked_squares(queries, members):
-        inside = squares < (np.square(radii[chunk]) + error)[:, None]
-        many = np.flatnonzero(inside.sum(axis=1, dtype=np.int32) > 2 * k)
-        inside[many] = squares[many] < (np.square(_kth_radius(squares[many], error[many], k)) + error[many])[:, None]
-        query, member = np.divmod(np.flatnonzero(inside), len(others))
-        # The few remaining pairs are measured directly, so a distance never depends on its cell or batch.
-        gaps = points[chunk].take(query, axis=0) - others.take(member, axis=0)
-        distance = np.sqrt(np.square(gaps, out=gaps).sum(axis=1)).round(_DECIMALS)
-        best = np.lexsort((distance, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
-        pairs.append((query[best] + chunk.start, member[best], distance[best]))
+    """Send each query to the nearest child among those large enough to hold k members outside any one fold."""
+    points, sizes = to_matrix(queries["point"]), children["size"].to_numpy()
+    homes = _holders(points, children)
+    large = np.flatnonzero(sizes >= min(2 * k, sizes.max()))
+    if (strays := ~np.isin(homes, large)).any():
+        boxes = zip(to_matrix(children["low"])[large], to_matrix(children["high"])[large])
+        homes[strays] = large[np.argmin([box_squares(points[strays], *box) for box in boxes], axis=0)]
+    return _with_columns(queries, cell=children["child"].take(homes))
+
+
+def go_within_scope(queries: pa.Table, children: pa.Table) -> pa.Table:
+    """Send each query to every child whose members' box lies within its ``scope``."""
+    paths = [child.rpartition("/")[2] for child in children["child"].to_pylist()]
+    boxes = paths, to_matrix(children["low"]), to_matrix(children["high"])
+    visits = dict(boxes_within(to_matrix(queries["point"]), queries["scope"].to_numpy(), *boxes))
+    if not visits:
+        return queries.slice(0, 0)
+    child = np.repeat(list(visits), list(map(len, visits.values())))
+    return _with_columns(queries.take(np.concatenate(list(visits.values()))), cell=children["child"].take(child))
+
+
+def measure(queries: pa.Table, members: pa.Table, k: int, reach: float) -> pa.Table:
+    """Give each query a ``radius`` that holds k of these members, and a ``scope`` that holds the share ``reach``."""
+    cell = _Cell(members, k)
+    points, folds = to_matrix(queries["point"]), queries["fold"].to_numpy()
+    ranks = k, min(max(math.ceil(reach * k), 1), k)
+    lots = (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(points), _QUERIES_AT_ONCE))
+    least = (cell.least_squares(points[lot], folds[lot]) for lot in lots)
+    radius, scope = np.hstack([[_kth_radius(squares, rank) for rank in ranks] for squares in least])
+    return _with_columns(queries, radius=radius, scope=scope)
+
+
+def find_away(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """For each query with members of this cell within its radius: the nearest k, addressed to its ``home``."""
+    nothing = (np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))
+    lots = _nearest_lists(queries, np.arange(len(queries)), _Cell(members, k), members, nothing)
+    return pa.concat_tables(
+        pa.table({"cell": queries["home"].take(served), "id": queries["id"].take(served), "neighbours": lists})
+        for served, lists in lots
+    )
+
+
+def find_at_home(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Each query's nearest k among this cell's members and the ``neighbours`` that other cells sent for its id."""
+    ids = visitors["id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    numbers = ids.indices.to_numpy().astype(np.intp)
+    lists = visitors["neighbours"].combine_chunks()
+    sent = pa.Table.from_struct_array(lists.flatten())
+    pool = pa.concat_tables([members.select(["id", "label"]), sent.select(["id", "label"])], promote_options="default")
+    owners = numbers.repeat(lists.value_lengths().fill_null(0).to_numpy())
+    known = owners, len(members) + np.arange(len(sent)), sent["distance"].to_numpy()
+    asking = np.flatnonzero(visitors["point"].is_valid())
+    queries = visitors.select(["point", "fold", "radius"]).take(asking)
+    lots = _nearest_lists(queries, numbers[asking], _Cell(members, k), pool, known)
+    return pa.concat_tables(pa.table({"id": ids.dictionary.take(served), "neighbours": own}) for served, own in lots)
+
+
+class _Cell:
+    """A cell's members, parted into small leaves so that a query is compared with few of them."""
+
+    def __init__(self, members: pa.Table, k: int):
+        self.k = k
+        points, folds = to_matrix(members["point"]), members["fold"].to_numpy()
+        paths, self._rows, *self._borders = zip(*parted(points, len(points), max(_LEAF_ROWS, 6 * k)))
+        self._points = [points[rows] for rows in self._rows]
+        self._folds = [folds[rows] for rows in self._rows]
+        self._boxes = paths, *(np.array([end(leaf, axis=0) for leaf in self._points]) for end in (np.min, np.max))
+
+    def least_squares(self, points: np.ndarray, folds: np.ndarray) -> np.ndarray:
+        """For each query, upper bounds on the squared distances of its k nearest members, in no order."""
+        least, radii = np.full((len(points), self.k), np.inf), np.full(len(points), np.inf)
+        is_seen = np.arange(len(self._rows))[:, None] == holders(points, *self._borders)
+
+        def look(leaf: int, visitors: np.ndarray) -> None:
+            for rows, squares, error in self._chunked_squares(leaf, points, visitors):
+                squares += error[:, None]
+                np.putmask(squares, folds[rows, None] == self._folds[leaf], np.inf)
+                both = np.hstack([least[rows], squares])
+                both.partition(self.k - 1, axis=1)
+                least[rows] = both[:, : self.k]
+                radii[rows] = np.fmin(radii[rows], np.sqrt(both[:, self.k - 1]))
+
+        for leaf, own in enumerate(is_seen):
+            look(leaf, np.flatnonzero(own))
+        for share in _RADIUS_SHARES:
+            radii[:] = share * np.sqrt(least[:, -1])
+            for leaf, visitors in boxes_within(points, radii, *self._boxes):
+                look(leaf, visitors[~is_seen[leaf, visitors]])
+                is_seen[leaf, visitors] = True
+        return least
+
+    def pairs_within(self, points: np.ndarray, folds: np.ndarray, radii: np.ndarray) -> Iterator[Pairs]:
+        """Pairs that include, for each query, its k nearest members within its radius and outside its fold."""
+        radii = radii.copy()
+        for leaf, visitors in boxes_within(points, radii, *self._boxes):
+            for rows, squares, error in self._chunked_squares(leaf, points, visitors):
+                inside = ~(squares > (np.square(radii[rows]) + error)[:, None])
+                inside &= folds[rows, None] != self._folds[leaf]
+                if (many := np.flatnonzero(inside.sum(axis=1, dtype=np.int32) > 2 * self.k)).size:
+                    radius = _kth_radius(np.where(inside[many], squares[many] + error[many, None], np.inf), self.k)
+                    radii[rows[many]] = np.minimum(radii[rows[many]], radius)
+                    inside[many] &= ~(squares[many] > (np.square(radius) + error[many])[:, None])
+                query, member = np.divmod(np.flatnonzero(inside), inside.shape[1])
+                # The few remaining pairs are measured directly, so a distance never depends on its cell or batch.
+                gaps = points.take(rows[query], axis=0)
+                gaps -= self._points[leaf].take(member, axis=0)
+                distance = np.sqrt(np.square(gaps, out=gaps).sum(axis=1)).round(_DECIMALS)
+                yield rows[query], self._rows[leaf][member], distance
+
+    def _chunked_squares(self, leaf: int, points: np.ndarray, visitors: np.ndarray) -> Iterator[tuple]:
+        """A few visitors at a time, their squared distances to a leaf's members, and the bound on the error."""
+        if not visitors.size:
+            return
+        origin = self._points[leaf][0]
+        others = self._points[leaf] - origin
+        other_lengths = np.einsum("ij,ij->i", others, others)
+        right = np.column_stack([-2 * others, np.ones(len(others)), other_lengths]).T
+        for start in range(0, len(visitors), _CHUNK_ROWS):
+            rows = visitors[start : start + _CHUNK_ROWS]
+            own = points.take(rows, axis=0) - origin
+            lengths = np.einsum("ij,ij->i", own, own)
+            squares = np.column_stack([own, lengths, np.ones(len(rows))]) @ right
+            yield rows, squares, _PRODUCT_ERROR * (lengths + other_lengths.max())
+
+
+def _nearest_lists(
+    queries: pa.Table, numbers: np.ndarray, cell: _Cell, pool: pa.Table, known: Pairs
+) -> Iterator[tuple[np.ndarray, pa.Array]]:
+    """Lot by lot, the ``numbers`` of the queries that have neighbours, and the list of each.
+
+    ``pool`` has the id and label of the cell's members, followed by those of the members in the ``known`` pairs.
+    """
+    points, folds, radii = to_matrix(queries["point"]), queries["fold"].to_numpy(), queries["radius"].to_numpy()
+    ids, labels = (pool[name].combine_chunks() for name in ("id", "label"))
+    distinct = ids.dictionary_encode(null_encoding="encode")
+    ranks = pc.rank(distinct.dictionary, null_placement="at_start").take(distinct.indices).to_numpy().astype(np.intp)
+    ranks = 2 * ranks + labels.fill_null(False).to_numpy(False)
+    for lot in range(numbers.max() // _QUERIES_AT_ONCE + 1):
+        own, sent = (np.flatnonzero(each // _QUERIES_AT_ONCE == lot) for each in (numbers, known[0]))
+        pairs, held = [tuple(field[sent] for field in known)], 0
+        for query, member, distance in cell.pairs_within(points[own], folds[own], radii[own]):
+            pairs.append((numbers[own[query]], member, distance))
+            if (held := held + len(query)) > _PAIRS_AT_ONCE:
+                pairs, held = [_nearest(pairs, ranks, cell.k)], 0
+        query, member, distance = _nearest(pairs, ranks, cell.k)
+        fields = [distance, ids.take(member), labels.take(member)]
+        found = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
+        starts = run_starts(query)
+        yield query[starts], pa.ListArray.from_arrays(np.append(starts, len(query)).astype(np.int32), found)
+
+
+def _nearest(pairs: list[Pairs], ranks: np.ndarray, k: int) -> Pairs:
+    """Each query's first k pairs by distance, and then by the member's rank."""
     query, member, distance = map(np.concatenate, zip(*pairs))
-    fields = [distance, *(members[name].take(member).combine_chunks() for name in ("id", "label"))]
-    found = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
-    starts = run_starts(query)
-    offsets = np.append(starts, len(query)).astype(np.int32)
-    return pa.table({"id": queries["id"].take(query[starts]), "found": pa.ListArray.from_arrays(offsets, found)})
+    distinct, places = np.unique(distance, return_inverse=True)
+    seats = query % _QUERIES_AT_ONCE
+    order = ((seats * len(distinct) + places) * (ranks.max() + 1) + ranks[member]).argsort()
+    counts = np.bincount(seats)
+    best = order[np.arange(len(order)) - (counts.cumsum() - counts).repeat(counts) < k]
+    return query[best], member[best], distance[best]
 
 
 def _with_columns(rows: pa.Table, **changes: object) -> pa.Table:
     return pa.table(dict(zip(rows.column_names, rows.columns)) | changes)
 
 
-def _homes(squares: np.ndarray, children: pa.Table, k: int) -> np.ndarray:
-    """The nearest child among those large enough to hold k members outside any one fold."""
-    sizes = children["size"].to_numpy()
-    return np.where(sizes >= min(2 * k, sizes.max()), squares, np.inf).argmin(axis=1)
-
-
-def _chunked_squares(queries: pa.Table, members: pa.Table) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """For a few queries at a time: their squared distances, infinite within their own fold, and the error bound."""
-    points = to_matrix(queries["point"])
-    others = to_matrix(members["point"])
-    points = points - others.mean(axis=0)
-    others = others - others.mean(axis=0)
-    lengths = np.square(points).sum(axis=1)
-    other_lengths = np.square(others).sum(axis=1)
-    left = np.column_stack([points, lengths])
-    right = np.vstack([-2 * others.T, np.ones(len(others))])
-    folds, fold_of = np.unique(queries["fold"].to_numpy(), return_inverse=True)
-    bases = np.where(folds[:, None] == members["fold"].to_numpy(), np.inf, other_lengths)
-    errors = _PRODUCT_ERROR * (lengths + other_lengths.max())
-    for start in range(0, len(points), _CHUNK_ROWS):
-        chunk = slice(start, start + _CHUNK_ROWS)
-        squares = left[chunk] @ right
-        squares += bases[fold_of[chunk]] if len(folds) > 1 else bases
-        yield chunk, squares, errors[chunk]
-
-
-def _kth_radius(squares: np.ndarray, error: np.ndarray, k: int) -> np.ndarray:
+def _holders(points: np.ndarray, children: pa.Table) -> np.ndarray:
+    return holders(points, to_matrix(children["floor"]), to_matrix(children["ceiling"]))
+
+
+def _kth_radius(squares: np.ndarray, k: int) -> np.ndarray:
     """A radius that surely holds k members and all that tie with them once rounded; infinite if there are fewer."""
-    if squares.shape[1] < k:
-        return np.full(len(squares), np.inf)
-    return np.sqrt(np.maximum(np.partition(squares, k - 1, axis=1)[:, k - 1] + error, 0)) + _ROUNDING
+    return np.fmin(np.sqrt(np.partition(squares, k - 1, axis=1)[:, k - 1]) + _ROUNDING, np.inf)

@@ -115,16 +115,20 @@ def cogroup_in_lanes(
     schema: str,
     lane_rows: int,
     weight: str = "1",
+    is_stored: bool = False,
+    task_per_lane: bool = False,
 ) -> DataFrame:
     """Call ``meet(visitors, hosts)`` for each key, where a key has few hosts but any number of visitors.
 
     The visitors of a busy key are cut into lanes of about ``lane_rows``, each with its own copy of the hosts.
     ``weight`` is the number of rows that a visitor stands for. Hosts that nobody visits are not shuffled.
+    Visitors are read twice, and checkpointed for that unless ``is_stored``. ``task_per_lane`` suits large lanes.
     """
-    visitors = materialise(visitors)
+    visitors = visitors if is_stored else materialise(visitors)
     sizes = visitors.groupBy(*on).agg(F.sum(F.expr(weight)).alias("_visitors"))
     lanes = Summary(sizes.selectExpr("*", f"int(ceil(_visitors / {lane_rows})) AS _lanes"))
-    tasks = task_count(visitors.sparkSession, lanes.total("_visitors"), _LANES_PER_TASK * lane_rows)
+    counted, per_task = ("_lanes", 1) if task_per_lane else ("_visitors", _LANES_PER_TASK * lane_rows)
+    tasks = task_count(visitors.sparkSession, lanes.total(counted), per_task)
 
     def in_lanes(side: DataFrame, lane: str) -> GroupedData:
         laned = lanes.attach(side, on).selectExpr(*map(quoted, side.columns), f"{lane} AS _lane")

@@ -21,6 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staylens.session import with_settings
 
+# Computes rows once and gives them back as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 _COMPLETE = "_COMPLETE"
 _WHILE_STAGING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -72,7 +75,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """Gives a function like ``stage`` whose tables last only until the block is left."""
     folder = scratch_folder(spark)
     try:

@@ -2,6 +2,8 @@
 
 import hashlib
 import math
+import os
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -126,3 +128,13 @@ def training_rows(spark: SparkSession, points: np.ndarray, labels: np.ndarray, p
 
 def column_by_key(rows: DataFrame, name: str) -> np.ndarray:
     return np.array([value for _, value in sorted(tuples(rows.select(KEY, name)))])
+
+
+def folder_bytes(folder: str) -> int:
+    """The size of the files under a local folder, skipping those that vanish meanwhile."""
+    total = 0
+    for parent, _, names in os.walk(folder.removeprefix("file:")):
+        for name in names:
+            with suppress(FileNotFoundError):
+                total += os.path.getsize(os.path.join(parent, name))
+    return total

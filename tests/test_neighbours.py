@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +8,16 @@ from staylens.ml.neighbours.index import NeighbourIndex, as_points, knn_join
 from staylens.ml.neighbours import NeighboursClassifier
 from staylens.queries.models import approx_nearest_neighbours
 from staylens.schema import KEY, LABEL
-from tests.support import distances, made_up_points, saved_features, train_and_holdout, training_rows, tuples
+from staylens.storage import shared_folder
+from tests.support import (
+    distances,
+    folder_bytes,
+    made_up_points,
+    saved_features,
+    train_and_holdout,
+    training_rows,
+    tuples,
+)
 
 
 def test_a_tiered_index_finds_exactly_the_nearest_outside_each_fold(spark):
@@ -72,3 +83,18 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark, data):
     assert len(set(zip(queries, members))) == len(found) == 10 * len(holdout)
     np.testing.assert_allclose(found.distance, gaps[queries, members], atol=1e-9)
     assert (found.distance <= np.sort(gaps)[queries, 9]).mean() > 0.95
+
+
+def test_a_search_keeps_no_copy_of_a_query_for_each_cell_that_it_visits(spark):
+    points, labels = made_up_points(20_000)
+    rows = as_points(training_rows(spark, points, labels), KEY, "features", F.col("fold"), LABEL)
+    index = NeighbourIndex.build(rows, k=20, cell_rows=2_000)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    found = index.search(rows)
+    assert sum(folder_bytes(str(folder)) for folder in set(shared.iterdir()) - before) < 2 * points.nbytes
+
+    position = np.arange(len(points))
+    for query, neighbours in tuples(found.where("id % 500 = 0")):
+        own = np.where(position % 3 == query % 3, np.inf, distances(points[[query]], points)[0].round(6))
+        assert [each["id"] for each in neighbours] == own.argsort(kind="stable")[:20].tolist()
