@@ -1,7 +1,8 @@
 """Training rows cached as blocks of NumPy arrays, for solvers that scan them many times.
 
 A pass maps every block to a small summary and merges the summaries in a tree of shuffles. Only the last
-few reach the application, however many partitions there are.
+few reach the application, however many partitions there are. Blocks go to Python one or two at a time, so a
+worker's memory does not follow the size of its partition.
 """
 
 import gc
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from staylens.functions.vectors import feature_names, to_matrix
+from staylens.session import SMALL_BATCHES, with_settings
 from staylens.storage import materialise
 
 Block = dict[str, np.ndarray]
@@ -91,7 +93,8 @@ class Blocks:
     def map(self, change: Callable[[Block], Block]) -> Self:
         """Changed blocks, checkpointed and cached in their turn."""
         frame = self.emit(lambda block: [pack(change(block))], "packed binary")
-        return type(self)(materialise(frame).persist(), self.partitions, self.width)
+        with with_settings(frame.sparkSession, SMALL_BATCHES):
+            return type(self)(materialise(frame).persist(), self.partitions, self.width)
 
     def emit(self, rows_of: Callable[[Block], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         """The rows that each block gives rise to."""
@@ -118,7 +121,8 @@ class Blocks:
             remaining = -(-remaining // _FAN_IN)
             gathered = partial.repartition(remaining)
             partial = gathered.mapInArrow(lambda batches: merged(unpack(batches)), "packed binary")
-        summaries = list(unpack(partial.toArrow().to_batches()))
+        with with_settings(partial.sparkSession, SMALL_BATCHES):
+            summaries = list(unpack(partial.toArrow().to_batches()))
         if not summaries:
             raise ValueError("There are no rows to learn from.")
         return reduce(merge, summaries)

@@ -1,4 +1,5 @@
 import gc
+import pickle
 
 from staylens.ml.blocks import Blocks
 
@@ -9,3 +10,16 @@ def test_a_scan_freezes_the_imports_of_its_workers_but_not_of_the_application(sp
         assert blocks.reduce(lambda block: gc.get_freeze_count(), min) > 10_000
         assert blocks.reduce(lambda block: block["id"].sum()) == sum(range(100))
     assert gc.get_freeze_count() < before + 10_000
+
+
+def test_a_scan_does_not_hold_a_whole_partition_in_its_worker(spark, monkeypatch):
+    def batch_sizes(batches):
+        for batch in batches:
+            for value in batch.column("packed"):
+                unpacked = pickle.loads(value.as_buffer())
+                yield batch.nbytes if isinstance(unpacked, dict) else unpacked
+
+    monkeypatch.setattr("staylens.ml.blocks.unpack", batch_sizes)
+    rows = spark.range(0, 100_000, numPartitions=1).selectExpr("array_repeat(double(id), 36) AS points")
+    with Blocks.of(rows) as blocks:
+        assert blocks.reduce(int, max) < 8 << 20
