@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staylens.ml.forest import ForestClassifier
+from staylens.ml.forest import classifier as forest
 from staylens.ml.forest.steps import SplitRules, bootstrap, grow_subtree
 from staylens.sources.models import load_model, save_model
 from tests.support import auc, column_by_key, made_up_points, training_rows
@@ -73,3 +74,16 @@ def test_the_forest_ranks_unseen_rows(spark, sample):
     points, labels = made_up_points(800, seed=1)
     scored = ForestClassifier(trees=40).fit(sample[2]).transform(training_rows(spark, points, labels))
     assert auc(column_by_key(scored, "probability"), labels) > 0.8
+
+
+def test_small_waves_add_no_scans_for_the_crowns(sample, monkeypatch):
+    scan, sizes = forest._split_open_nodes, []
+
+    def counted_scan(blocks, crowns, *arguments):
+        sizes.append(len(crowns))
+        scan(blocks, crowns, *arguments)
+
+    monkeypatch.setattr(forest, "_split_open_nodes", counted_scan)
+    monkeypatch.setattr("staylens.ml.forest.model._SHUFFLED_BYTES_PER_CORE", 1)
+    ForestClassifier(trees=3, subtree_rows=400).fit(sample[2])
+    assert sizes[0] == 3 and sizes == sorted(sizes, reverse=True)
