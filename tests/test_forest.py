@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from staylens.ml.forest import ForestClassifier
 from staylens.ml.forest import classifier as forest
+from staylens.ml.forest import model as forest_model
 from staylens.ml.forest.steps import SplitRules, bootstrap, grow_subtree
 from staylens.sources.models import load_model, save_model
 from tests.support import auc, column_by_key, made_up_points, training_rows
@@ -87,3 +88,16 @@ def test_small_waves_add_no_scans_for_the_crowns(sample, monkeypatch):
     monkeypatch.setattr("staylens.ml.forest.model._SHUFFLED_BYTES_PER_CORE", 1)
     ForestClassifier(trees=3, subtree_rows=400).fit(sample[2])
     assert sizes[0] == 3 and sizes == sorted(sizes, reverse=True)
+
+
+def test_a_partition_sends_one_parcel_to_each_subtree_that_scores_it(spark, sample, monkeypatch):
+    join, counts = forest_model.cogroup_in_lanes, []
+
+    def counted_join(visitors, *arguments, **settings):
+        counts.append(visitors.count())
+        return join(visitors, *arguments, **settings)
+
+    monkeypatch.setattr(forest_model, "cogroup_in_lanes", counted_join)
+    model = ForestClassifier(trees=2).fit(sample[2]).using(broadcast_bytes=0)
+    model.transform(training_rows(spark, *made_up_points(25_000), partitions=1))
+    assert counts == [2]
