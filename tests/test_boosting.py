@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 
@@ -6,6 +8,7 @@ from staylens.ml.blocks import Blocks
 from staylens.ml.boosting import BoostedTreesClassifier, LeafwiseTreesClassifier, scans
 from staylens.ml.forest import ForestClassifier
 from staylens.session import map_concurrently
+from staylens.storage import shared_folder
 from tests.support import column_by_key, made_up_points, training_rows
 
 
@@ -178,3 +181,17 @@ def test_rows_that_cannot_be_parted_share_one_leaf(spark):
     rows = training_rows(spark, np.zeros((50, 2)), np.arange(50) < 10)
     probabilities = column_by_key(BoostedTreesClassifier(rounds=40).fit(rows).transform(rows), "probability")
     np.testing.assert_allclose(probabilities, 0.2, atol=1e-3)
+
+
+def test_rewritten_margins_leave_no_checkpoints_behind(spark, sample, monkeypatch):
+    monkeypatch.setattr(scans, "_FEWEST_RECENT_TREES", 1)
+    monkeypatch.setattr(scans, "_RECENT_TREES_PER_FIT", 1)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    classifier = LeafwiseTreesClassifier(rounds=5, leaves=3)
+    trees = classifier.fit(sample[2])["trees"]
+    assert len(set(shared.iterdir()) - before) <= 1
+
+    monkeypatch.setattr(scans, "_REWRITES_IN_LINEAGE", 2)
+    monkeypatch.setattr(scans, "_SCANS_IN_LINEAGE", 1)
+    assert classifier.fit(sample[2])["trees"] == trees
