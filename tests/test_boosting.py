@@ -195,3 +195,15 @@ def test_rewritten_margins_leave_no_checkpoints_behind(spark, sample, monkeypatc
     monkeypatch.setattr(scans, "_REWRITES_IN_LINEAGE", 2)
     monkeypatch.setattr(scans, "_SCANS_IN_LINEAGE", 1)
     assert classifier.fit(sample[2])["trees"] == trees
+
+
+def test_a_level_sums_only_one_side_of_each_split(sample, monkeypatch):
+    ask, asked = scans._PartitionedRows.best_splits, []
+
+    def noted(rows, questions):
+        asked.extend((len(question.nodes), len(question.counted)) for question in questions)
+        return ask(rows, questions)
+
+    monkeypatch.setattr(scans._PartitionedRows, "best_splits", noted)
+    BoostedTreesClassifier(rounds=1, max_depth=3).fit(sample[2])
+    assert asked == [(1, 1), (2, 1), (4, 2)]
