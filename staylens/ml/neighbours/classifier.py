@@ -1,23 +1,24 @@
 """Classification by the vote of the nearest training rows."""
 
+from collections.abc import Callable
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staylens.functions.vectors import to_vectors
 from staylens.ml.base import NO_FOLD, Classifier, ClassifierModel, Setting
 from staylens.ml.neighbours.index import NeighbourIndex, as_points
-from staylens.storage import materialise, temporary_tables
+from staylens.storage import materialise, temporary_tables, working_tables
 
 # Votes that are equal but for rounding error must tie when folds are ranked by them.
 _VOTE_DECIMALS = 9
 
 
-def votes(neighbours: str, rules: list[tuple[int, str]], decimals: int | None = None) -> Column:
-    """The leaver share among the first k neighbours, for each rule of k and ``uniform`` or ``distance``.
+def votes(rules: list[tuple[int, str]], decimals: int | None = None) -> Callable[[pa.Array], pa.Array]:
+    """Gives the leaver share among the first k of a list, for each rule of k and ``uniform`` or ``distance``.
 
     Under ``distance`` each weighs one over its distance; neighbours at distance 0, if any, vote alone.
     """
@@ -41,7 +42,7 @@ def votes(neighbours: str, rules: list[tuple[int, str]], decimals: int | None =
         scores = np.column_stack([shares[weights][:, k - 1] for k, weights in rules])
         return to_vectors(scores if decimals is None else scores.round(decimals))
 
-    return F.arrow_udf(neighbour_votes, "array<double>")(neighbours)
+    return neighbour_votes
 
 
 class NeighboursModel(ClassifierModel):
@@ -57,10 +58,10 @@ class NeighboursModel(ClassifierModel):
         index = NeighbourIndex(self.tables["members"], self.tables["cells"], self["tiers"], self["neighbours"])
         rows = materialise(rows.withColumn("_row", F.monotonically_increasing_id()))
         queries = as_points(rows, "_row", self["features_col"], F.lit(NO_FOLD))
-        shares = votes("neighbours", [(self["neighbours"], kind) for kind in weights.values()])
+        shares = votes([(self["neighbours"], kind) for kind in weights.values()])
         with temporary_tables(rows.sparkSession) as store:
-            found = index.search(queries, self["reach"], store)
-            voted = materialise(found.select(F.col("id").alias("_row"), shares.alias("_votes")))
+            found = index.search(queries, self["reach"], store, shares)
+            voted = materialise(found.select(F.col("id").alias("_row"), F.col("scores").alias("_votes")))
         columns = {name: F.col("_votes")[place] for place, name in enumerate(weights)}
         return rows.join(voted, "_row", "left").withColumns(columns).drop("_row", "_votes")
 
@@ -76,7 +77,8 @@ class NeighboursClassifier(Classifier):
     reach = Setting(1.0, "nearest share of the neighbours that is surely found; 1 is exact")
 
     def _fit_all(self, rows: DataFrame) -> NeighboursModel:
-        index = NeighbourIndex.build(self._points(rows), self["neighbours"]).stored_by_cell()
+        with working_tables(rows.sparkSession) as keep:
+            index = NeighbourIndex.build(self._points(rows), self["neighbours"]).stored_by_cell(keep)
         tables = {"members": index.members, "cells": index.cells}
         settings = {name: self[name] for name in ("neighbours", "weights", "reach")}
         return NeighboursModel(tables, tiers=index.tiers, **settings)
@@ -86,10 +88,10 @@ class NeighboursClassifier(Classifier):
         rules = [(variant["neighbours"], variant["weights"]) for variant in variants]
         if any(variant["reach"] != self["reach"] for variant in variants):
             raise ValueError("All candidates share one search, so reach cannot be searched.")
-        index = NeighbourIndex.build(self._points(rows), max(k for k, _ in rules))
-        found = index.search(self._points(held_out), self["reach"])
-        shares = votes("neighbours", rules, _VOTE_DECIMALS)
-        scores = found.select(F.col("id").alias(self["key_col"]), shares.alias("scores"))
+        with working_tables(rows.sparkSession) as keep:
+            index = NeighbourIndex.build(self._points(rows), max(k for k, _ in rules))
+            found = index.search(self._points(held_out), self["reach"], score=votes(rules, _VOTE_DECIMALS))
+            scores = keep(found).withColumnRenamed("id", self["key_col"])
         return held_out.join(scores, self["key_col"], "left")
 
     def _points(self, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ every cell fits a task. A query first searches its home cell. The k-th distance
 which all its true neighbours lie, so it then visits only the cells whose bounding box this radius reaches.
 What it finds there is sent home, where most of its neighbours are; those are never shuffled.
 
-Cells are large, so that a query is copied to few of them. The task that searches one parts it further.
+Cells are large, so that a query is copied to few of them. The task that searches one parts it further. The copies
+travel packed and in waves, so the disk holds only a few of them for each row at any time.
 
 Distances are Euclidean and rounded to six decimals; ties go to the smaller member id.
 """
@@ -20,11 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from staylens.functions.vectors import having_vector, to_matrix, to_vectors
+from staylens.functions.vectors import having_vector, to_vectors
 from staylens.ml.base import NO_FOLD
 from staylens.ml.neighbours.boxes import parted
+from staylens.ml.neighbours.points import packed, unpack_points
 from staylens.ml.neighbours.steps import assign, enclose, find_at_home, find_away, go_home, go_within_scope, measure
-from staylens.operators.joins import Summary, cogroup_in_lanes
+from staylens.operators.joins import Summary, cogroup_in_lanes, cogroup_in_waves
 from staylens.session import task_count
 from staylens.storage import Store, stage, temporary_tables
 
@@ -32,15 +34,19 @@ from staylens.storage import Store, stage, temporary_tables
 APPROXIMATE_REACH = 0.4
 
 # Between these sizes, cells are as large as gives every core two of them.
-FEWEST_CELL_ROWS, MOST_CELL_ROWS = 1_536, 32_768
+FEWEST_CELL_ROWS, MOST_CELL_ROWS = 1_536, 65_536
 MOST_CHILDREN = 512
 # A cell of this many times the intended size is parted again.
 _CROWDED = 3
 _SAMPLED_PER_CHILD = 32
 _LISTED_CHILDREN = 2_048
-_LANE_ROWS = 49_152
+_LANE_ROWS = 114_688
 # Away from home a query finds little, so a task can take more of them.
-_AWAY_LANE_ROWS = 131_072
+_AWAY_LANE_ROWS = 196_608
+# A task that returns the neighbours themselves takes only as many queries as have this many.
+_LANE_NEIGHBOURS = 4_000_000
+# A wave has as many visits as there are members or queries, and at least this many for each core.
+_WAVE_ROWS_PER_CORE = 524_288
 _ROUTED_ROWS = 8_192
 _BOX_SCHEMA = "child string, size bigint, low array<double>, high array<double>"
 # From this far out all members are equally distant to the last digit, and further out the squares would overflow.
@@ -60,6 +66,7 @@ class NeighbourIndex(NamedTuple):
         """Index rows of ``id``, ``point``, ``label`` and ``fold`` for searches of up to ``k`` neighbours."""
         tiers = []
         with temporary_tables(members.sparkSession) as store:
+            members = members.withColumn("point", packed("point"))
             members = store(_without_surplus_copies(members, k).selectExpr("'' AS cell", "*"))
             crowded = Summary(members.groupBy("cell").agg(F.count("*").alias("size")))
             if crowded.is_empty:
@@ -75,19 +82,22 @@ class NeighbourIndex(NamedTuple):
                 crowded = Summary(too_large.selectExpr("child AS cell", "size"))
         return cls(members, reduce(DataFrame.union, tiers), len(tiers), k)
 
-    def stored_by_cell(self) -> Self:
+    def stored_by_cell(self, store: Store = stage) -> Self:
         """The same index with each cell's members side by side, so that a small search reads only what it visits."""
-        return self._replace(members=stage(self.members.repartitionByRange("cell").sortWithinPartitions("cell")))
+        return self._replace(members=store(self.members.repartitionByRange("cell").sortWithinPartitions("cell")))
 
-    def search(self, queries: DataFrame, reach: float = 1.0, store: Store = stage) -> DataFrame:
+    def search(
+        self, queries: DataFrame, reach: float = 1.0, store: Store = stage, score: Callable | None = None
+    ) -> DataFrame:
         """For rows of ``id``, ``point`` and ``fold``: their ``neighbours`` outside that fold, nearest first.
 
         Each neighbour is a struct of ``distance``, ``id`` and ``label``. A ``reach`` below 1 visits only the cells
         that could hold that nearest share of the neighbours, which makes the rest approximate; distances stay true.
-        The result reads tables that ``store`` keeps.
+        The result reads tables that ``store`` keeps. ``score`` turns an Arrow array of such lists into one of vectors,
+        which are returned as ``scores`` in their place, so that the lists never leave their task.
         """
-        point = f"transform(point, value -> IF(abs(value) > {_FARTHEST}, sign(value) * {_FARTHEST}, value)) AS point"
-        queries = queries.selectExpr("'' AS cell", "id", point, "fold", "0D AS radius", "0D AS scope")
+        point = packed("point", _FARTHEST).alias("point")
+        queries = queries.select("id", point, "fold").selectExpr("'' AS cell", "*", "0D AS radius", "0D AS scope")
         query_id, member_id = (rows.schema["id"].dataType.simpleString() for rows in (queries, self.members))
         schema = f"id {query_id}, neighbours array<struct<distance: double, id: {member_id}, label: boolean>>"
         with temporary_tables(queries.sparkSession) as briefly:
@@ -96,8 +106,15 @@ class NeighbourIndex(NamedTuple):
 
         leaving = bounded.withColumnRenamed("cell", "home").withColumn("cell", F.lit(""))
         away = self._route(leaving, go_within_scope).where("cell != home").drop("scope")
-        sent_home = store(self._visit(away, find_away, f"cell string, {schema}", _AWAY_LANE_ROWS))
-        return self._visit(bounded.unionByName(sent_home, allowMissingColumns=True), find_at_home, schema)
+        rows = max(bounded.count(), self.members.count(), task_count(queries.sparkSession) * _WAVE_ROWS_PER_CORE)
+        meet, addressed = partial(find_away, k=self.k), f"cell string, {schema}"
+        waves = cogroup_in_waves(
+            away, self.members, ["cell"], "id", meet, addressed, _AWAY_LANE_ROWS, task_per_lane=True, wave_rows=rows
+        )
+        gathered = bounded.unionByName(reduce(DataFrame.union, map(store, waves)), allowMissingColumns=True)
+        if score:
+            return self._visit(gathered, partial(find_at_home, score=score), f"id {query_id}, scores array<double>")
+        return self._visit(gathered, find_at_home, schema, min(_LANE_ROWS, 1 + _LANE_NEIGHBOURS // self.k))
 
     def _route(self, rows: DataFrame, router: Callable) -> DataFrame:
         for tier in range(self.tiers):
@@ -153,7 +170,8 @@ def _boxes(members: DataFrame) -> DataFrame:
 
     def enclose_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         so_far = []
-        for cells, points in (batch.columns for batch in batches):
+        for batch in batches:
+            cells, points = batch["cell"], to_vectors(unpack_points(batch["point"]))
             own = pa.table({"child": cells, "size": np.ones(len(cells), np.int64), "low": points, "high": points})
             so_far = [enclose(pa.concat_tables([*so_far, enclose(own)]))]
         for boxes in so_far:
@@ -168,7 +186,7 @@ def _choose_borders(members: DataFrame, cell_rows: int, most_children: int, tier
 
     def choose(sample: pa.Table) -> pa.Table:
         cell = sample["cell"][0].as_py()
-        points = to_matrix(sample.sort_by("id")["point"])
+        points = unpack_points(sample.sort_by("id")["point"])
         paths, _, floors, ceilings = zip(*parted(points, sample["children"][0].as_py()))
         return pa.table(
             {

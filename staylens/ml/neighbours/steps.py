@@ -1,7 +1,7 @@
 """What one task does in a nearest-neighbour join: route rows among a cell's children, or search one cell."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from staylens.functions.vectors import to_matrix, to_vectors
 from staylens.ml.blocks import run_starts
 from staylens.ml.neighbours.boxes import box_squares, boxes_within, holders, parted
+from staylens.ml.neighbours.points import unpack_points
 
 _DECIMALS = 6
 _ROUNDING = 2 * 10.0**-_DECIMALS
@@ -19,6 +20,8 @@ _CHUNK_ROWS = 256
 _QUERIES_AT_ONCE = 8_192
 _PAIRS_AT_ONCE = 1_500_000
 _LEAF_ROWS = 384
+# Below this many steps of the last decimal, a distance and the number of its query fit one sort key.
+_MOST_STEPS = 2**48
 # The nearer leaves are searched first, which shrinks the radius before it is tried on the others.
 _RADIUS_SHARES = (0.65, 1.0)
 
@@ -28,7 +31,7 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def assign(members: pa.Table, children: pa.Table) -> pa.Table:
     """Move each member to the child in which it lies."""
-    return _with_columns(members, cell=children["child"].take(_holders(to_matrix(members["point"]), children)))
+    return _with_columns(members, cell=children["child"].take(_holders(unpack_points(members["point"]), children)))
 
 
 def enclose(boxes: pa.Table) -> pa.Table:
@@ -47,7 +50,7 @@ def enclose(boxes: pa.Table) -> pa.Table:
 
 def go_home(queries: pa.Table, children: pa.Table, k: int) -> pa.Table:
     """Send each query to the nearest child among those large enough to hold k members outside any one fold."""
-    points, sizes = to_matrix(queries["point"]), children["size"].to_numpy()
+    points, sizes = unpack_points(queries["point"]), children["size"].to_numpy()
     homes = _holders(points, children)
     large = np.flatnonzero(sizes >= min(2 * k, sizes.max()))
     if (strays := ~np.isin(homes, large)).any():
@@ -60,7 +63,7 @@ def go_within_scope(queries: pa.Table, children: pa.Table) -> pa.Table:
     """Send each query to every child whose members' box lies within its ``scope``."""
     paths = [child.rpartition("/")[2] for child in children["child"].to_pylist()]
     boxes = paths, to_matrix(children["low"]), to_matrix(children["high"])
-    visits = dict(boxes_within(to_matrix(queries["point"]), queries["scope"].to_numpy(), *boxes))
+    visits = dict(boxes_within(unpack_points(queries["point"]), queries["scope"].to_numpy(), *boxes))
     if not visits:
         return queries.slice(0, 0)
     child = np.repeat(list(visits), list(map(len, visits.values())))
@@ -70,37 +73,50 @@ def go_within_scope(queries: pa.Table, children: pa.Table) -> pa.Table:
 def measure(queries: pa.Table, members: pa.Table, k: int, reach: float) -> pa.Table:
     """Give each query a ``radius`` that holds k of these members, and a ``scope`` that holds the share ``reach``."""
     cell = _Cell(members, k)
-    points, folds = to_matrix(queries["point"]), queries["fold"].to_numpy()
     ranks = k, min(max(math.ceil(reach * k), 1), k)
-    lots = (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(points), _QUERIES_AT_ONCE))
-    least = (cell.least_squares(points[lot], folds[lot]) for lot in lots)
-    radius, scope = np.hstack([[_kth_radius(squares, rank) for rank in ranks] for squares in least])
+    radius, scope = np.empty((2, len(queries)))
+    for rows, points, folds in cell.in_lots(queries):
+        squares = cell.least_squares(points, folds)
+        radius[rows], scope[rows] = (_kth_radius(squares, rank) for rank in ranks)
     return _with_columns(queries, radius=radius, scope=scope)
 
 
 def find_away(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     """For each query with members of this cell within its radius: the nearest k, addressed to its ``home``."""
+    cell, radii, found = _Cell(members, k), queries["radius"].to_numpy(), []
+    homes, ids = (queries[name].combine_chunks() for name in ("home", "id"))
     nothing = (np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))
-    lots = _nearest_lists(queries, np.arange(len(queries)), _Cell(members, k), members, nothing)
-    return pa.concat_tables(
-        pa.table({"cell": queries["home"].take(served), "id": queries["id"].take(served), "neighbours": lists})
-        for served, lists in lots
-    )
+    for rows, points, folds in cell.in_lots(queries):
+        served, lists = _nearest_lists(cell.pairs_within(points, folds, radii[rows]), nothing, cell.members, k)
+        found.append(pa.table({"cell": homes.take(rows[served]), "id": ids.take(rows[served]), "neighbours": lists}))
+    return pa.concat_tables(found)
+
 
+def find_at_home(
+    visitors: pa.Table, members: pa.Table, k: int, score: Callable[[pa.Array], pa.Array] | None = None
+) -> pa.Table:
+    """Each query's nearest k among this cell's members and the ``neighbours`` that other cells sent for its id.
 
-def find_at_home(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
-    """Each query's nearest k among this cell's members and the ``neighbours`` that other cells sent for its id."""
+    Given ``score``, only the ``scores`` that it makes of each list are kept.
+    """
+    cell, found = _Cell(members, k), []
     ids = visitors["id"].combine_chunks().dictionary_encode(null_encoding="encode")
-    numbers = ids.indices.to_numpy().astype(np.intp)
-    lists = visitors["neighbours"].combine_chunks()
-    sent = pa.Table.from_struct_array(lists.flatten())
-    pool = pa.concat_tables([members.select(["id", "label"]), sent.select(["id", "label"])], promote_options="default")
-    owners = numbers.repeat(lists.value_lengths().fill_null(0).to_numpy())
-    known = owners, len(members) + np.arange(len(sent)), sent["distance"].to_numpy()
-    asking = np.flatnonzero(visitors["point"].is_valid())
-    queries = visitors.select(["point", "fold", "radius"]).take(asking)
-    lots = _nearest_lists(queries, numbers[asking], _Cell(members, k), pool, known)
-    return pa.concat_tables(pa.table({"id": ids.dictionary.take(served), "neighbours": own}) for served, own in lots)
+    numbers, is_query = ids.indices.to_numpy(), visitors["point"].is_valid().to_numpy()
+    queries = visitors.select(["point", "fold", "radius"]).filter(is_query).combine_chunks()
+    asking, radii = numbers[is_query], queries["radius"].to_numpy()
+    for rows, points, folds in cell.in_lots(queries, asking):
+        own, seats = np.unique(asking[rows], return_inverse=True)
+        is_sent = np.isin(numbers, own) & ~is_query
+        lists = visitors["neighbours"].filter(is_sent).combine_chunks()
+        sent = pa.table(pa.RecordBatch.from_struct_array(lists.flatten()))
+        pool = pa.concat_tables([cell.members, sent.select(["id", "label"])], promote_options="default")
+        owners = own.searchsorted(numbers[is_sent]).repeat(lists.value_lengths().to_numpy())
+        known = owners, len(members) + np.arange(len(sent)), sent["distance"].to_numpy()
+        pairs = ((seats[query], *rest) for query, *rest in cell.pairs_within(points, folds, radii[rows]))
+        served, lists = _nearest_lists(pairs, known, pool, k)
+        result = {"scores": score(lists)} if score else {"neighbours": lists}
+        found.append(pa.table({"id": ids.dictionary.take(own[served])} | result))
+    return pa.concat_tables(found)
 
 
 class _Cell:
@@ -108,12 +124,32 @@ class _Cell:
 
     def __init__(self, members: pa.Table, k: int):
         self.k = k
-        points, folds = to_matrix(members["point"]), members["fold"].to_numpy()
+        self.members = members.select(["id", "label"]).combine_chunks()
+        points, folds = unpack_points(members["point"]), members["fold"].to_numpy()
         paths, self._rows, *self._borders = zip(*parted(points, len(points), max(_LEAF_ROWS, 6 * k)))
-        self._points = [points[rows] for rows in self._rows]
+        # One large array goes back to the system when it is freed, whereas many small ones stay with the worker.
+        self._points = np.split(points[np.concatenate(self._rows)], np.cumsum(list(map(len, self._rows)))[:-1])
         self._folds = [folds[rows] for rows in self._rows]
         self._boxes = paths, *(np.array([end(leaf, axis=0) for leaf in self._points]) for end in (np.min, np.max))
 
+    def in_lots(self, queries: pa.Table, numbers: np.ndarray | None = None) -> Iterator[tuple]:
+        """The rows, points and folds of a few queries at a time, which lie close together and so visit the same leaves.
+
+        Queries with equal ``numbers`` stay in one lot.
+        """
+        points, folds = queries["point"].combine_chunks(), queries["fold"].to_numpy()
+        starts = np.arange(0, len(points), _QUERIES_AT_ONCE)
+        slices = (unpack_points(points.slice(start, _QUERIES_AT_ONCE)) for start in starts)
+        places = np.concatenate([holders(some, *self._borders) for some in slices])
+        firsts = np.arange(len(points))
+        if numbers is not None:
+            _, distinct, own = np.unique(numbers, return_index=True, return_inverse=True)
+            firsts = distinct[own]
+        keys = places[firsts] * len(points) + firsts
+        order = keys.argsort()
+        for rows in np.split(order, np.unique(keys[order].searchsorted(keys[order[starts]]))[1:]):
+            yield rows, unpack_points(points.take(rows)), folds[rows]
+
     def least_squares(self, points: np.ndarray, folds: np.ndarray) -> np.ndarray:
         """For each query, upper bounds on the squared distances of its k nearest members, in no order."""
         least, radii = np.full((len(points), self.k), np.inf), np.full(len(points), np.inf)
@@ -171,39 +207,36 @@ class _Cell:
             yield rows, squares, _PRODUCT_ERROR * (lengths + other_lengths.max())
 
 
-def _nearest_lists(
-    queries: pa.Table, numbers: np.ndarray, cell: _Cell, pool: pa.Table, known: Pairs
-) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """Lot by lot, the ``numbers`` of the queries that have neighbours, and the list of each.
+def _nearest_lists(found: Iterator[Pairs], known: Pairs, pool: pa.Table, k: int) -> tuple[np.ndarray, pa.Array]:
+    """The queries of a lot that have neighbours, and the list of each.
 
     ``pool`` has the id and label of the cell's members, followed by those of the members in the ``known`` pairs.
     """
-    points, folds, radii = to_matrix(queries["point"]), queries["fold"].to_numpy(), queries["radius"].to_numpy()
-    ids, labels = (pool[name].combine_chunks() for name in ("id", "label"))
-    distinct = ids.dictionary_encode(null_encoding="encode")
-    ranks = pc.rank(distinct.dictionary, null_placement="at_start").take(distinct.indices).to_numpy().astype(np.intp)
-    ranks = 2 * ranks + labels.fill_null(False).to_numpy(False)
-    for lot in range(numbers.max() // _QUERIES_AT_ONCE + 1):
-        own, sent = (np.flatnonzero(each // _QUERIES_AT_ONCE == lot) for each in (numbers, known[0]))
-        pairs, held = [tuple(field[sent] for field in known)], 0
-        for query, member, distance in cell.pairs_within(points[own], folds[own], radii[own]):
-            pairs.append((numbers[own[query]], member, distance))
-            if (held := held + len(query)) > _PAIRS_AT_ONCE:
-                pairs, held = [_nearest(pairs, ranks, cell.k)], 0
-        query, member, distance = _nearest(pairs, ranks, cell.k)
-        fields = [distance, ids.take(member), labels.take(member)]
-        found = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
-        starts = run_starts(query)
-        yield query[starts], pa.ListArray.from_arrays(np.append(starts, len(query)).astype(np.int32), found)
-
-
-def _nearest(pairs: list[Pairs], ranks: np.ndarray, k: int) -> Pairs:
-    """Each query's first k pairs by distance, and then by the member's rank."""
+    pairs, held = [known], 0
+    for some in found:
+        pairs.append(some)
+        if (held := held + len(some[0])) > _PAIRS_AT_ONCE:
+            pairs, held = [_nearest(pairs, pool, k)], 0
+    query, member, distance = _nearest(pairs, pool, k)
+    fields = [distance, *(column.combine_chunks().take(member) for column in pool.columns)]
+    nearest = pa.StructArray.from_arrays(fields, ["distance", "id", "label"])
+    starts = run_starts(query)
+    return query[starts], pa.ListArray.from_arrays(np.append(starts, len(query)).astype(np.int32), nearest)
+
+
+def _nearest(pairs: list[Pairs], pool: pa.Table, k: int) -> Pairs:
+    """Each query's first k pairs by distance, and then by the member's id and label."""
     query, member, distance = map(np.concatenate, zip(*pairs))
-    distinct, places = np.unique(distance, return_inverse=True)
-    seats = query % _QUERIES_AT_ONCE
-    order = ((seats * len(distinct) + places) * (ranks.max() + 1) + ranks[member]).argsort()
-    counts = np.bincount(seats)
+    steps = np.rint(distance * 10**_DECIMALS)
+    places = steps.astype(np.int64) if (steps < _MOST_STEPS).all() else np.unique(distance, return_inverse=True)[1]
+    keys = query * _MOST_STEPS + places
+    order = keys.argsort()
+    repeats = np.diff(keys[order], prepend=-1, append=-1) == 0
+    if (tied := np.flatnonzero(repeats[:-1] | repeats[1:])).size:
+        rivals = pool.take(member[order[tied]]).add_column(0, "key", pa.array(keys[order[tied]]))
+        ascending = [(name, "ascending") for name in rivals.column_names]
+        order[tied] = order[tied[pc.sort_indices(rivals, ascending, null_placement="at_start").to_numpy()]]
+    counts = np.bincount(query)
     best = order[np.arange(len(order)) - (counts.cumsum() - counts).repeat(counts) < k]
     return query[best], member[best], distance[best]
 

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +22,8 @@ _HOT_KEYS = 1_000
 _SAMPLED_PER_TASK = 200
 
 _LANES_PER_TASK = 16
+# Lanes are dealt by hash. Spare tasks cost little, and make it rare that two large lanes share one.
+_TASKS_PER_LARGE_LANE = 4
 _LISTED_KEYS = 2_000
 
 
@@ -125,18 +128,52 @@ def cogroup_in_lanes(
     Visitors are read twice, and checkpointed for that unless ``is_stored``. ``task_per_lane`` suits large lanes.
     """
     visitors = visitors if is_stored else materialise(visitors)
+    (met,) = cogroup_in_waves(visitors, hosts, on, visitor_id, meet, schema, lane_rows, weight, task_per_lane)
+    return met
+
+
+def cogroup_in_waves(
+    visitors: DataFrame,
+    hosts: DataFrame,
+    on: Sequence[str],
+    visitor_id: str,
+    meet: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    lane_rows: int,
+    weight: str = "1",
+    task_per_lane: bool = False,
+    wave_rows: float = math.inf,
+) -> Iterator[DataFrame]:
+    """The result of ``cogroup_in_lanes`` in parts, each of which shuffles about ``wave_rows`` of the visitors.
+
+    Storing one part after the other needs the shuffle files of only one. Each part reads the visitors again.
+    """
     sizes = visitors.groupBy(*on).agg(F.sum(F.expr(weight)).alias("_visitors"))
     lanes = Summary(sizes.selectExpr("*", f"int(ceil(_visitors / {lane_rows})) AS _lanes"))
-    counted, per_task = ("_lanes", 1) if task_per_lane else ("_visitors", _LANES_PER_TASK * lane_rows)
-    tasks = task_count(visitors.sparkSession, lanes.total(counted), per_task)
-
-    def in_lanes(side: DataFrame, lane: str) -> GroupedData:
+    rows = lanes.total("_visitors")
+    waves = max(1, math.ceil(rows / wave_rows))
+    if task_per_lane:
+        wanted = max(lanes.total("_lanes"), _TASKS_PER_LARGE_LANE * rows // lane_rows)
+    else:
+        wanted = rows // (_LANES_PER_TASK * lane_rows)
+    tasks = task_count(visitors.sparkSession, wanted // waves)
+
+    def in_lanes(side: DataFrame, lane: str, wave: int) -> GroupedData:
         laned = lanes.attach(side, on).selectExpr(*map(quoted, side.columns), f"{lane} AS _lane")
+        if waves > 1:
+            laned = laned.where(F.pmod(F.pmod(F.xxhash64(*on), waves) + F.col("_lane"), waves) == wave)
         return laned.repartition(tasks, *on, "_lane").groupBy(*on, "_lane")
 
-    visiting = in_lanes(visitors, f"int(pmod(xxhash64({quoted(visitor_id)}), _lanes))")
-    together = visiting.cogroup(in_lanes(lanes.narrow(hosts, on[0]), "explode(sequence(0, _lanes - 1))"))
-    return together.applyInArrow(lambda left, right: meet(left.drop("_lane"), right.drop("_lane")), schema)
+    def meet_lane(left: pa.Table, right: pa.Table) -> pa.Table:
+        met = meet(left.drop("_lane"), right.drop("_lane"))
+        # An idle worker would otherwise keep the memory of its largest lane.
+        pa.default_memory_pool().release_unused()
+        return met
+
+    for wave in range(waves):
+        visiting = in_lanes(visitors, f"int(pmod(xxhash64({quoted(visitor_id)}), _lanes))", wave)
+        together = visiting.cogroup(in_lanes(lanes.narrow(hosts, on[0]), "explode(sequence(0, _lanes - 1))", wave))
+        yield together.applyInArrow(meet_lane, schema)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

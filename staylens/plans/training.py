@@ -25,7 +25,7 @@ from staylens.session import map_concurrently, spread
 from staylens.sources.customers import read_customers
 from staylens.sources.models import load_model, save_model
 from staylens.sources.tables import read_table, small_table, write_table
-from staylens.storage import materialise, temporary_tables
+from staylens.storage import materialise, stage, temporary_tables
 
 
 def labelled(customers: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def train_and_holdout(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
 def training_matrix(train: DataFrame, *transforms: FeatureModel) -> DataFrame:
     """The key, label, ``fold`` and each transform's vector of the training rows, computed once for many fits."""
     rows = PipelineModel(list(transforms)).transform(spread(with_folds(train, KEY, LABEL)))
-    return materialise(rows.select(KEY, LABEL, "fold", *(transform["output_col"] for transform in transforms)))
+    return stage(rows.select(KEY, LABEL, "fold", *(transform["output_col"] for transform in transforms)))
 
 
 def fit_ridge_model(train: DataFrame) -> PipelineModel:

@@ -15,6 +15,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,7 @@ Store = Callable[[DataFrame], DataFrame]
 _COMPLETE = "_COMPLETE"
 _WHILE_STAGING = SMALL_BATCHES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _choosing_folder = threading.Lock()
+_working_store: ContextVar[Store | None] = ContextVar("working_store", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,7 +66,24 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint the table is compressed, is read by column and tells Spark its true size. The shuffle
     files behind it are freed at once, so a chain of large steps needs the disk of one step only.
+    Within ``working_tables`` the table lasts only as long as that block.
     """
+    return (_working_store.get() or _stage_until_exit)(rows)
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """Remove all that this thread stages in the block when it is left. Gives the ``stage`` for what must outlast it."""
+    lasting = _working_store.get() or _stage_until_exit
+    with temporary_tables(spark) as store:
+        before = _working_store.set(store)
+        try:
+            yield lasting
+        finally:
+            _working_store.reset(before)
+
+
+def _stage_until_exit(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession)
     atexit.register(_remove_scratch, *_locate(rows.sparkSession, folder))
     return _write_and_read(rows, folder)

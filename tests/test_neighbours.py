@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 
 from staylens.ml.neighbours.index import NeighbourIndex, as_points, knn_join
 from staylens.ml.neighbours import NeighboursClassifier
+from staylens.ml.neighbours.points import pack_points, unpack_points
 from staylens.queries.models import approx_nearest_neighbours
 from staylens.schema import KEY, LABEL
-from staylens.storage import shared_folder
+from staylens.storage import shared_folder, stage
 from tests.support import (
+    column_by_key,
     distances,
     folder_bytes,
     made_up_points,
@@ -98,3 +100,43 @@ def test_a_search_keeps_no_copy_of_a_query_for_each_cell_that_it_visits(spark):
     for query, neighbours in tuples(found.where("id % 500 = 0")):
         own = np.where(position % 3 == query % 3, np.inf, distances(points[[query]], points)[0].round(6))
         assert [each["id"] for each in neighbours] == own.argsort(kind="stable")[:20].tolist()
+
+
+def test_packed_points_are_exact_and_flags_take_little_room():
+    points = np.zeros((3, 36))
+    points[0, :30] = 1
+    points[1, :6] = np.nan, np.inf, -1, 5e-324, 1 + 2**-52, 1
+    points[2] = np.arange(36) / 7
+    packed = pack_points(points)
+    np.testing.assert_array_equal(unpack_points(packed), points)
+    np.testing.assert_array_equal(unpack_points(packed[1:]), points[1:])
+    assert len(packed[0].as_py()) == 16
+
+
+def test_visits_in_waves_lanes_and_lots_find_exactly_the_nearest(spark, monkeypatch):
+    limits = {"index._WAVE_ROWS_PER_CORE": 1, "index._AWAY_LANE_ROWS": 200, "steps._QUERIES_AT_ONCE": 32}
+    for name, limit in limits.items():
+        monkeypatch.setattr(f"staylens.ml.neighbours.{name}", limit)
+    points, labels = made_up_points(600)
+    points = points.round()
+    rows = as_points(training_rows(spark, points, labels), KEY, "features", F.col("fold"), LABEL)
+    stored = []
+
+    def noted(table):
+        stored.append(table.columns)
+        return stage(table)
+
+    found = dict(tuples(NeighbourIndex.build(rows, k=20, cell_rows=150).search(rows, store=noted)))
+    assert stored.count(["cell", "id", "neighbours"]) > 1
+    position = np.arange(len(points))
+    gaps = np.where(position[:, None] % 3 == position % 3, np.inf, distances(points, points).round(6))
+    assert [[each["id"] for each in found[query]] for query in position] == gaps.argsort(kind="stable")[:, :20].tolist()
+
+
+def test_scoring_the_folds_leaves_only_the_scores_on_disk(spark):
+    rows = training_rows(spark, *made_up_points(300))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    scored = NeighboursClassifier(neighbours=5).score_out_of_fold(rows, [{}], 3)
+    assert len(set(shared.iterdir()) - before) == 1
+    assert column_by_key(scored, "scores").shape == (300, 1)
