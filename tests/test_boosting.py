@@ -5,7 +5,7 @@ import pytest
 
 from staylens.ml.bins import learn_bins
 from staylens.ml.blocks import Blocks
-from staylens.ml.boosting import BoostedTreesClassifier, LeafwiseTreesClassifier, scans
+from staylens.ml.boosting import BoostedTreesClassifier, LeafwiseTreesClassifier, histograms, scans
 from staylens.ml.forest import ForestClassifier
 from staylens.session import map_concurrently
 from staylens.storage import shared_folder
@@ -207,3 +207,20 @@ def test_a_level_sums_only_one_side_of_each_split(sample, monkeypatch):
     monkeypatch.setattr(scans._PartitionedRows, "best_splits", noted)
     BoostedTreesClassifier(rounds=1, max_depth=3).fit(sample[2])
     assert asked == [(1, 1), (2, 1), (4, 2)]
+
+
+def test_related_columns_are_summed_jointly_and_get_their_own_sums():
+    random = np.random.default_rng(0)
+    number, other = random.integers(0, 64, (2, 6_000), np.uint8)
+    block = histograms.with_joint_cells({"cells": np.array([number, other, number // 2, 63 - number])})
+    assert sorted(sorted(columns) for columns, _, _ in block["joints"]) == [[0, 2, 3], [1]]
+    rows, places, values = np.arange(0, 6_000, 2), random.integers(0, 3, 3_000), random.integers(-9, 9, 3_000)
+    expected = [np.bincount(places * 64 + column[rows], values, 3 * 64) for column in block["cells"]]
+    np.testing.assert_array_equal(histograms._by_column(block, rows, places, values, 3, 64), expected)
+
+
+def test_sets_of_rows_follow_a_tree_with_more_leaves_than_a_byte_can_number():
+    values = np.random.default_rng(0).integers(0, 301, 1_003)
+    sets = histograms.RowSets(values[None])
+    leaves = sets.by_leaf(histograms.packed_splits([(2 * cut, 0, cut, 2 * cut + 1) for cut in range(300)]))
+    np.testing.assert_array_equal(sets.places(list(leaves.values())), values)
