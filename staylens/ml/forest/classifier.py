@@ -42,7 +42,7 @@ from staylens.ml.forest.steps import (
     best_splits,
     bootstrap,
     can_split,
-    count_cells,
+    count_node,
     grow_subtree,
     samples_by_node,
     squeezed,
@@ -110,7 +110,7 @@ class ForestClassifier(Classifier):
         with binned, with_settings(spark, SMALL_BATCHES):
             # A level of all crowns takes one scan. Only the subtrees, whose rows are shuffled, need small waves.
             for together in itertools.batched(trees, max(1, CROWN_BYTES // crown_bytes)):
-                for crowns in itertools.batched(self._grow_crowns(binned, together, rules, widths).items(), wave):
+                for crowns in itertools.batched(self._grow_crowns(binned, together, rules).items(), wave):
                     grown.append(_grow_subtrees(binned, dict(crowns), rules, widths))
         pieces = reduce(DataFrame.union, grown)
         size = f"size(value) * {NODE_BYTES}L"
@@ -124,7 +124,7 @@ class ForestClassifier(Classifier):
             crown_bytes=sizes[1] * len(left_out),
         )
 
-    def _grow_crowns(self, blocks: Blocks, trees: tuple[tuple, ...], rules: dict, widths: np.ndarray) -> Crowns:
+    def _grow_crowns(self, blocks: Blocks, trees: tuple[tuple, ...], rules: dict) -> Crowns:
         roots = blocks.reduce(lambda block: np.array([total_counts(bootstrap(block, *tree)[1]) for tree in trees]))
         keys = scramble(np.array([self["seed"]]), np.array([number for _, number in trees]))
         too_large = max(self["subtree_rows"] + 1, self["min_split"])
@@ -133,7 +133,7 @@ class ForestClassifier(Classifier):
             for (fold, number), key, counts in zip(trees, keys, roots)
         }
         while growing := {tree: crown for tree, crown in crowns.items() if crown.open.size}:
-            _split_open_nodes(blocks, growing, rules, widths)
+            _split_open_nodes(blocks, growing, rules)
         return crowns
 
 
@@ -158,15 +158,15 @@ def _sample_rows(crowns: Crowns) -> int:
     return max(int(crown.counts[0, 0]) for crown in crowns.values())
 
 
-def _split_open_nodes(blocks: Blocks, crowns: Crowns, rules: dict[int, SplitRules], widths: np.ndarray) -> None:
+def _split_open_nodes(blocks: Blocks, crowns: Crowns, rules: dict[int, SplitRules]) -> None:
     """Grow the crowns by one level in one scan. Only each node's best split is collected."""
     asked = {tree: (crown.nodes, crown.slots(), crown.candidates) for tree, crown in crowns.items()}
 
     def count(block: Block) -> Iterator[pa.RecordBatch]:
         for tree, (nodes, slots, candidates) in asked.items():
             found = {}
-            for node, codes, draws in samples_by_node(block, *tree, nodes, slots >= 0):
-                counted = count_cells(codes, draws, np.zeros(len(draws), np.intp), candidates[[slots[node]]], widths)
+            for node, rows, draws in samples_by_node(block, *tree, nodes, slots >= 0):
+                counted = count_node(block["columns"], rows, draws, candidates[slots[node]])
                 found[slots[node]] = [field.astype(np.min_scalar_type(field.max())) for field in counted]
             yield parcels(*tree, found)
 
@@ -201,10 +201,10 @@ def _grow_subtrees(blocks: Blocks, crowns: Crowns, rules: dict[int, SplitRules],
         shuffled += int(crown.counts[grows, 0].sum())
 
     def deal(block: Block) -> Iterator[pa.RecordBatch]:
-        block = block | {"codes": squeezed(block["codes"], widths)}
+        codes = squeezed(block["codes"], widths)
         for tree, (nodes, keys, grows) in routes.items():
             samples = samples_by_node(block, *tree, nodes, grows)
-            yield parcels(*tree, {leaf: (keys[leaf], codes, draws) for leaf, codes, draws in samples})
+            yield parcels(*tree, {leaf: (keys[leaf], codes.take(rows, axis=0), draws) for leaf, rows, draws in samples})
 
     def grow(dealt: pa.Table) -> pa.Table:
         fold, tree, leaf = (dealt[name][0].as_py() for name in PIECE_KEY)

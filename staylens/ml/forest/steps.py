@@ -29,7 +29,7 @@ _SPLIT_FIELDS = 6
 _COUNT_BITS, _ROWS_PER_SUM = 21, 1 << 17
 _COUNT_SHIFTS = _COUNT_BITS * np.arange(3)[:, None]
 _PACKED_COUNTS = (_COUNTS_OF_DRAW << _COUNT_SHIFTS).sum(axis=0)
-_ROWS_AT_ONCE = 8_192
+_ROWS_AT_ONCE, _DRAWN_AT_ONCE = 8_192, 16_000
 _TABLE_CELLS = 2_000_000
 
 
@@ -44,23 +44,32 @@ class SplitRules(NamedTuple):
 
 def bootstrap(block: Block, left_out: int, tree_no: int) -> tuple[np.ndarray, np.ndarray]:
     """The bins and the draws of the rows in a tree's sample."""
-    chances = uniform(block["lot"], tree_no)
-    copies = sum((chances > limit).view(np.uint8) for limit in _COPIES_AT_MOST[:_USUAL_COPIES])
-    more = np.flatnonzero(copies == _USUAL_COPIES)
-    copies[more] = np.searchsorted(_COPIES_AT_MOST, chances[more])
-    drawn = np.flatnonzero((copies > 0) & (block["fold"] != left_out))
-    return block["codes"].take(drawn, axis=0), (2 * copies + block["label"]).take(drawn)
+    drawn, draws = _sample(block, left_out, tree_no)
+    return block["codes"].take(drawn, axis=0), draws.take(drawn)
 
 
 def samples_by_node(
     block: Block, left_out: int, tree_no: int, crown: Tree, wanted: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each ``wanted`` leaf that the block's rows in a tree's sample reach, with their bins and draws."""
-    for node, rows in rows_by_leaf(crown, block["columns"].T, wanted):
-        own = {name: block[name].take(rows) for name in ("lot", "fold", "label")}
-        drawn, draws = bootstrap(own | {"codes": rows}, left_out, tree_no)
-        if drawn.size:
-            yield node, block["codes"].take(drawn, axis=0), draws
+    """Each ``wanted`` leaf that the block's rows in a tree's sample reach, with those rows and their draws."""
+    drawn, draws = _sample(block, left_out, tree_no)
+    for node, rows in rows_by_leaf(crown, block["columns"].T, wanted, drawn):
+        yield node, rows, draws.take(rows)
+
+
+def _sample(block: Block, left_out: int, tree_no: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in a tree's sample, and the draw of every row of the block."""
+
+    def copies_of(lots: np.ndarray) -> np.ndarray:
+        chances = uniform(lots, tree_no)
+        copies = sum((chances > limit).view(np.uint8) for limit in _COPIES_AT_MOST[:_USUAL_COPIES])
+        more = np.flatnonzero(copies == _USUAL_COPIES)
+        copies[more] = np.searchsorted(_COPIES_AT_MOST, chances[more])
+        return copies
+
+    parts = np.array_split(block["lot"], 1 + len(block["lot"]) // _DRAWN_AT_ONCE)
+    copies = np.concatenate(list(map(copies_of, parts)))
+    return np.flatnonzero((copies > 0) & (block["fold"] != left_out)), 2 * copies + block["label"]
 
 
 def squeezed(codes: np.ndarray, widths: np.ndarray) -> np.ndarray:
@@ -80,6 +89,22 @@ def total_counts(draws: np.ndarray) -> np.ndarray:
     return _COUNTS_OF_DRAW @ np.bincount(draws, minlength=1 << _DRAW_BITS)
 
 
+def count_node(
+    columns: np.ndarray, rows: np.ndarray, draws: np.ndarray, candidates: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``count_cells`` for the ``rows`` of one large node, reading only the ``columns`` of its candidates."""
+    counts = np.zeros((3, len(candidates) << _BIN_BITS), np.int64)
+    for start in range(0, len(rows), _ROWS_PER_SUM):
+        lot = slice(start, start + _ROWS_PER_SUM)
+        packed = _PACKED_COUNTS.take(draws[lot]).view(np.int64)
+        table = np.zeros((len(candidates), 1 << _BIN_BITS), np.int64)
+        for sums, feature in zip(table, candidates):
+            np.add.at(sums, columns[feature].take(rows[lot]), packed)
+        counts += table.ravel() >> _COUNT_SHIFTS & (1 << _COUNT_BITS) - 1
+    cells = np.flatnonzero(counts[0])
+    return cells, counts.take(cells, axis=1)
+
+
 def count_cells(
     codes: np.ndarray, draws: np.ndarray, slots: np.ndarray, candidates: np.ndarray, widths: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -230,17 +255,20 @@ def single_leaf(value: float) -> Tree:
     return dict.fromkeys(("feature", "threshold", "left", "rows"), np.zeros(1, int)) | {"value": np.array([value])}
 
 
-def rows_by_leaf(tree: Tree, codes: np.ndarray, wanted: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+def rows_by_leaf(
+    tree: Tree, codes: np.ndarray, wanted: np.ndarray | None = None, among: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
     """The rows in each leaf of a small tree. Given a mask of ``wanted`` leaves, other branches are not followed."""
     feature, threshold, left = (tree[name].tolist() for name in ("feature", "threshold", "left"))
     leads_on = [True] * len(left) if wanted is None else wanted.tolist()
     for node in np.flatnonzero(tree["left"])[::-1].tolist():
         leads_on[node] = leads_on[left[node]] or leads_on[left[node] + 1]
-    pending = [(0, np.arange(len(codes)))] if leads_on[0] else []
+    pending = [(0, np.arange(len(codes)) if among is None else among)] if leads_on[0] else []
     while pending:
         node, rows = pending.pop()
         if rows.size and left[node]:
-            goes_right = codes[:, feature[node]][rows] > threshold[node]
+            column = codes[:, feature[node]]
+            goes_right = (column.take(rows) if column.flags.contiguous else column[rows]) > threshold[node]
             sides = (left[node], ~goes_right), (left[node] + 1, goes_right)
             pending += [(child, rows.compress(own)) for child, own in sides if leads_on[child]]
         elif rows.size:

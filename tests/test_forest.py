@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from staylens.ml.forest import ForestClassifier
 from staylens.ml.forest import classifier as forest
 from staylens.ml.forest import model as forest_model
-from staylens.ml.forest.steps import SplitRules, bootstrap, grow_subtree
+from staylens.ml.forest.steps import SplitRules, bootstrap, count_cells, count_node, grow_subtree
 from staylens.sources.models import load_model, save_model
 from tests.support import auc, column_by_key, made_up_points, training_rows
 
@@ -101,3 +101,12 @@ def test_a_partition_sends_one_parcel_to_each_subtree_that_scores_it(spark, samp
     model = ForestClassifier(trees=2).fit(sample[2]).using(broadcast_bytes=0)
     model.transform(training_rows(spark, *made_up_points(25_000), partitions=1))
     assert counts == [2]
+
+
+def test_a_large_node_is_counted_from_its_candidate_columns_alone():
+    random = np.random.default_rng(0)
+    codes, rows = random.integers(0, 200, (300_000, 5), np.uint8), np.arange(0, 300_000, 2)
+    draws, candidates = random.integers(2, 32, len(rows), np.uint8), np.array([3, 1])
+    counted = count_node({feature: codes[:, feature] for feature in candidates}, rows, draws, candidates)
+    expected = count_cells(codes[rows], draws, np.zeros(len(rows), np.intp), candidates[None], np.full(5, 200))
+    np.testing.assert_array_equal(np.vstack(counted), np.vstack(expected))
