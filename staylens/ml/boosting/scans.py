@@ -30,7 +30,7 @@ from staylens.ml.boosting.histograms import (
     packed_splits,
     with_joint_cells,
 )
-from staylens.session import map_concurrently, task_count
+from staylens.session import SMALL_BATCHES, map_concurrently, task_count, with_settings
 from staylens.storage import materialise
 
 # One matrix per tree, with a row of feature, threshold, left child, value and gain for each node.
@@ -90,7 +90,8 @@ def _binned(blocks: Blocks, layout: HistogramLayout, partitions: int) -> Blocks:
             yield pack(with_joint_cells(joined))
 
     encoded = blocks.frame.coalesce(partitions).mapInArrow(encode, "packed binary")
-    return Blocks(materialise(encoded).persist(), partitions)
+    with with_settings(encoded.sparkSession, SMALL_BATCHES):
+        return Blocks(materialise(encoded).persist(), partitions)
 
 
 class _PartitionedRows:

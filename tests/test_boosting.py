@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from staylens.ml.bins import learn_bins
-from staylens.ml.blocks import Blocks
+from staylens.ml.blocks import Blocks, unpack
 from staylens.ml.boosting import BoostedTreesClassifier, LeafwiseTreesClassifier, histograms, scans
 from staylens.ml.forest import ForestClassifier
 from staylens.session import map_concurrently
@@ -224,3 +224,14 @@ def test_sets_of_rows_follow_a_tree_with_more_leaves_than_a_byte_can_number():
     sets = histograms.RowSets(values[None])
     leaves = sets.by_leaf(histograms.packed_splits([(2 * cut, 0, cut, 2 * cut + 1) for cut in range(300)]))
     np.testing.assert_array_equal(sets.places(list(leaves.values())), values)
+
+
+def test_binning_does_not_hold_a_whole_partition_in_its_worker(spark, monkeypatch):
+    def with_batch_sizes(batches):
+        return (block | {"batch": np.array([batch.nbytes])} for batch in batches for block in unpack([batch]))
+
+    monkeypatch.setattr(scans, "unpack", with_batch_sizes)
+    rows = spark.range(0, 100_000, numPartitions=1).selectExpr("array_repeat(double(id), 36) AS points", "id AS lot")
+    layout = histograms.HistogramLayout([np.array([0.5])] * 36, 64)
+    with Blocks.of(rows) as blocks, scans._binned(blocks, layout, 1) as binned:
+        assert binned.reduce(lambda block: block["batch"].max(), max) < 8 << 20
