@@ -66,8 +66,8 @@ class NeighbourIndex(NamedTuple):
         """Index rows of ``id``, ``point``, ``label`` and ``fold`` for searches of up to ``k`` neighbours."""
         tiers = []
         with temporary_tables(members.sparkSession) as store:
-            members = members.withColumn("point", packed("point"))
-            members = store(_without_surplus_copies(members, k).selectExpr("'' AS cell", "*"))
+            members = store(members.withColumn("point", packed("point")))
+            members = _without_surplus_copies(members, k, store).selectExpr("'' AS cell", "*")
             crowded = Summary(members.groupBy("cell").agg(F.count("*").alias("size")))
             if crowded.is_empty:
                 raise ValueError("There are no rows to find neighbours among.")
@@ -154,15 +154,20 @@ def knn_join(
     )
 
 
-def _without_surplus_copies(members: DataFrame, k: int) -> DataFrame:
-    """Of many equal points only the first k can be anyone's neighbours, and no cut could part the rest."""
-    copies = Window.partitionBy("_hash", "_second_hash", "fold").orderBy("id")
-    return (
-        members.selectExpr("*", "xxhash64(point) AS _hash", "xxhash64(1, point) AS _second_hash")
-        .withColumn("_copy", F.row_number().over(copies))
-        .where(f"_copy <= {k}")
-        .select(*members.columns)
-    )
+def _without_surplus_copies(members: DataFrame, k: int, store: Store) -> DataFrame:
+    """Of many equal points only the first k can be anyone's neighbours, and no cut could part the rest.
+
+    Hashes are counted first, so that only the frequent points are shuffled.
+    """
+    hashed = members.withColumn("_hash", F.xxhash64("point", "fold"))
+    frequent = Summary(hashed.groupBy("_hash").count().where(f"count > {k}"))
+    if frequent.is_empty:
+        return members
+    marked = frequent.attach(hashed, ["_hash"], "left")
+    marked = marked if frequent.is_small else store(marked)
+    copy = F.row_number().over(Window.partitionBy("point", "fold").orderBy("id"))
+    firsts = marked.where("count IS NOT NULL").withColumn("_copy", copy).where(f"_copy <= {k}")
+    return marked.where("count IS NULL").select(*members.columns).union(store(firsts.select(*members.columns)))
 
 
 def _boxes(members: DataFrame) -> DataFrame:

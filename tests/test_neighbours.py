@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from staylens.ml.neighbours.index import NeighbourIndex, as_points, knn_join
+from staylens.ml.neighbours.index import NeighbourIndex, _without_surplus_copies, as_points, knn_join
 from staylens.ml.neighbours import NeighboursClassifier
 from staylens.ml.neighbours.points import pack_points, unpack_points
 from staylens.queries.models import approx_nearest_neighbours
@@ -140,3 +140,16 @@ def test_scoring_the_folds_leaves_only_the_scores_on_disk(spark):
     scored = NeighboursClassifier(neighbours=5).score_out_of_fold(rows, [{}], 3)
     assert len(set(shared.iterdir()) - before) == 1
     assert column_by_key(scored, "scores").shape == (300, 1)
+
+
+def test_only_frequent_points_are_ranked_to_drop_their_surplus_copies(spark):
+    members = spark.range(100).selectExpr("id", "array(double(greatest(id, 9))) AS point", "0 AS fold")
+    ranked = []
+
+    def noted(table):
+        ranked.append(table.count())
+        return table
+
+    kept = _without_surplus_copies(members, 3, noted)
+    assert sorted(row.id for row in kept.collect()) == [0, 1, 2, *range(10, 100)]
+    assert ranked == [3]
