@@ -226,6 +226,23 @@ def test_sets_of_rows_follow_a_tree_with_more_leaves_than_a_byte_can_number():
     np.testing.assert_array_equal(sets.places(list(leaves.values())), values)
 
 
+def test_scans_read_only_joint_cells_and_get_a_block_array_by_array(spark):
+    rows = spark.range(0, 50_000, numPartitions=1).selectExpr("array_repeat(id % 9D, 36) AS points", "id AS lot")
+    layout = histograms.HistogramLayout([np.arange(8) + 0.5] * 12 + [np.array([3.5])] * 24, 64)
+
+    def with_margins(block):
+        return block | {"margins": {fit: np.full(50_000, fit, np.float32) for fit in range(40)}}
+
+    with Blocks.of(rows) as blocks, scans._binned(blocks, layout, 1) as binned:
+        assert binned.frame.selectExpr("sum(length(packed))").first()[0] < 50_000 * 12
+        with binned.map_lazily(with_margins, checkpoint=False) as changed:
+            assert changed._pieces.map(len).max() <= 50_000 * 8
+            (block,) = changed.values().collect()
+    assert [set(margins) for margins in block["margins"].values()] == [{fit} for fit in range(40)]
+    number = np.arange(50_000) % 9
+    np.testing.assert_array_equal(layout.expand(block)["codes"], [number] * 12 + [number > 3] * 24)
+
+
 def test_binning_does_not_hold_a_whole_partition_in_its_worker(spark, monkeypatch):
     def with_batch_sizes(batches):
         return (block | {"batch": np.array([batch.nbytes])} for batch in batches for block in unpack([batch]))

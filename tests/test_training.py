@@ -10,7 +10,7 @@ from staylens.ml.logistic import LogisticModel
 from staylens.operators.sampling import in_holdout
 from staylens.plans import training
 from staylens.plans.cleaning import clean_export
-from staylens.plans.model_choices import GRIDS
+from staylens.plans.model_choices import GRIDS, classifiers
 from staylens.queries import models, tuning
 from staylens.queries.inputs import subscribers, subscribers_as_csv
 from staylens.schema import KEY, LABEL
@@ -74,6 +74,21 @@ def test_a_full_run_saves_every_search_and_reports_every_model(spark, small_data
     assert importances.where("measure = 'gain' AND rank_no = 1").first().feature == gains.idxmax()
 
 
+def test_a_full_run_fits_the_folds_of_each_classifier_only_once(spark, small_data, tmp_path, monkeypatch):
+    fitted = []
+
+    def noted(name, score_folds):
+        return lambda *arguments: fitted.append(name) or score_folds(*arguments)
+
+    for name, kind, score_folds in [(name, type(own), type(own)._score_folds) for name, own in classifiers().items()]:
+        monkeypatch.setattr(kind, "_score_folds", noted(name, score_folds))
+    grids = {"logistic": [{"c": 1.0}], "neighbours": [{"neighbours": 10}], "forest": [{"trees": 2}]}
+    grids |= dict.fromkeys(("boosted", "leafwise"), [{"rounds": 1}])
+    headline = training.tune_and_stack(spark, subscribers_as_csv(spark, small_data), str(tmp_path), grids)
+    assert sorted(fitted) == sorted(GRIDS)
+    assert {row.model_name for row in headline.collect()} == {*GRIDS, "stack"}
+
+
 def test_the_logistic_search_finds_a_good_penalty(spark, data, tmp_path):
     results = training.tune_classifier(spark, subscribers_as_csv(spark, data), "logistic", str(tmp_path)).toPandas()
     train, _ = train_and_holdout(data)

@@ -56,6 +56,32 @@ def test_the_first_of_the_best_candidates_is_refitted_on_all_rows(rows):
     assert (search.best, search.model["training_rows"]) == (candidates[1], 600)
 
 
+@pytest.mark.parametrize(
+    ("classifier", "candidates"),
+    [
+        (LogisticClassifier(), [{"c": 0.001, "l1_ratio": 1.0}, {"c": 1.0}]),
+        (NeighboursClassifier(), [{"neighbours": 400}, {"neighbours": 25, "weights": "distance"}]),
+        (ForestClassifier(), [{"trees": 1, "min_split": 2}, {"trees": 8, "min_split": 20}]),
+        (BoostedTreesClassifier(row_share=0.9), [{"rounds": 1, "max_depth": 1}, {"rounds": 3}]),
+    ],
+    ids=lambda value: type(value).__name__,
+)
+def test_a_search_keeps_the_out_of_fold_scores_that_its_winner_gets_alone(rows, classifier, candidates):
+    search = grid_search(classifier, candidates, rows, folds=3)
+    alone = classifier.score_out_of_fold(rows, candidates[1:], 3)
+    assert search.best == candidates[1] and search.out_of_fold.columns == alone.columns
+    np.testing.assert_allclose(column_by_key(search.out_of_fold, "scores"), column_by_key(alone, "scores"), atol=1e-8)
+
+
+@pytest.mark.parametrize("scores_per_range", [30, 1_000])
+def test_fold_aucs_are_exact_for_more_candidates_than_are_sorted_at_once(rows, scores_per_range, monkeypatch):
+    monkeypatch.setattr(fold_auc, "_SCORES_PER_RANGE", scores_per_range)
+    scored = rows.selectExpr("*", f"transform(sequence(0, 39), n -> n + features[0] + round(sin(n * {KEY}))) AS scores")
+    scores, labels = column_by_key(scored, "scores"), column_by_key(scored, LABEL)
+    expected = [(n, fold, auc(scores[fold::3, n], labels[fold::3])) for n in range(40) for fold in range(3)]
+    support.assert_same_rows(fold_auc.fold_aucs(scored, KEY, LABEL, rows_per_fold=200), expected)
+
+
 def test_fold_aucs_are_exact_when_the_scores_are_cut_into_ranges(rows, monkeypatch):
     monkeypatch.setattr(fold_auc, "_SCORES_PER_RANGE", 30)
     scored = rows.selectExpr("*", f"array(features[0], features[0] + sin({KEY}), 0.5D) AS scores")
